@@ -21,7 +21,7 @@ def open_tables(data_dir):
     for name in SCHEMAS:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path}'")
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}', can_have_nan = true)")
     return connection
 
 

@@ -1,4 +1,4 @@
-"""Joins and unions. The join strategy is left to Spark, which knows the sizes at run time."""
+"""Joins and unions. Whether a side is broadcast is left to Spark, which checks its size at run time."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -6,18 +6,67 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.runtime import materialize_counted
+
+HOT_KEY_ROWS = 2_000_000
+MAX_HOT_KEYS = 2_000
+
 
 def keep_matching(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows whose key occurs in ``other``."""
     return df.join(other, list(on), "left_semi").select(*df.columns)
 
 
-def enrich(df: DataFrame, other: DataFrame, on: Sequence[str], match_nulls: bool = False) -> DataFrame:
-    """Append the columns of ``other``, null where no key matches; ``match_nulls`` lets null keys match."""
+def _join(df: DataFrame, other: DataFrame, on: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
+    if not match_nulls:
+        return df.join(other, list(on), how)
     aliases = {name: f"_other_{name}" for name in on}
-    equals = "<=>" if match_nulls else "="
-    condition = F.expr(" and ".join(f"`{name}` {equals} `{alias}`" for name, alias in aliases.items()))
-    return df.join(other.withColumnsRenamed(aliases), condition, "left").drop(*aliases.values())
+    condition = F.expr(" and ".join(f"`{name}` <=> `{alias}`" for name, alias in aliases.items()))
+    return df.join(other.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def enrich(df: DataFrame, other: DataFrame, on: Sequence[str], match_nulls: bool = False) -> DataFrame:
+    """Add the columns of ``other``, null where no key matches; ``match_nulls`` lets null keys match."""
+    return _join(df, other, on, "left", match_nulls)
+
+
+class SaltedTable:
+    """A stored table whose hot keys are spread over many tasks whenever it is joined.
+
+    Adaptive execution cannot split a skewed partition when the other side is a fresh aggregate, which is
+    the usual case in iterative jobs. A key is hot if it holds over ``HOT_KEY_ROWS`` rows and over one
+    ``MAX_HOT_KEYS``-th of the table, so the list of hot keys is short by construction.
+    """
+
+    def __init__(self, rows: DataFrame, count: int):
+        self.rows = rows
+        self.count = count
+        self._hot_keys: dict[tuple[str, ...], dict[int, int]] = {}
+
+    @classmethod
+    def of(cls, df: DataFrame) -> "SaltedTable":
+        """Materialize ``df`` for repeated joins."""
+        return cls(*materialize_counted(df))
+
+    def join(self, other: DataFrame, on: Sequence[str], how: str = "inner", match_nulls: bool = False) -> DataFrame:
+        """Inner or left join with ``other``, whose rows for a hot key are repeated once per salt."""
+        hot = self._salts_per_hot_key(tuple(on))
+        if not hot:
+            return _join(self.rows, other, on, how, match_nulls)
+        key_hash = F.xxhash64(*(F.col(name).cast(self.rows.schema[name].dataType) for name in on))
+        salts = F.when(key_hash.isin(*hot), max(hot.values())).otherwise(1)
+        left = self.rows.withColumn("_salt", F.pmod(F.hash(*self.rows.columns), salts))
+        right = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return _join(left, right, [*on, "_salt"], how, match_nulls).drop("_salt")
+
+    def _salts_per_hot_key(self, on: tuple[str, ...]) -> dict[int, int]:
+        limit = max(HOT_KEY_ROWS, self.count // MAX_HOT_KEYS)
+        if self.count <= limit:
+            return {}
+        if on not in self._hot_keys:
+            sizes = self.rows.groupBy(F.xxhash64(*on)).count().where(F.col("count") > limit).collect()
+            self._hot_keys[on] = {key_hash: size // limit + 1 for key_hash, size in sizes}
+        return self._hot_keys[on]
 
 
 def append(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.operators.joins import enrich
+from tidewell.operators.joins import SaltedTable
 from tidewell.runtime import materialize
 
 Order = Sequence[Column | str]
@@ -33,7 +33,7 @@ def with_position(
     numbered = stored.withColumn("_row", offset + F.col("_slot").bitwiseAND((1 << ROW_BITS) - 1))
     if keys:
         groups = numbered.groupBy(*keys).agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
-        numbered = enrich(numbered, groups, keys, match_nulls=True)
+        numbered = SaltedTable(numbered, offsets[-1]).join(groups, keys, match_nulls=True)
     else:
         numbered = numbered.withColumns({"_first": F.lit(0), "_size": F.lit(offsets[-1]).cast("bigint")})
     sizes = [F.col("_size").alias(size)] if size else []
