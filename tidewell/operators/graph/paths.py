@@ -1,0 +1,110 @@
+"""Measures of unweighted shortest paths, from breadth-first searches that run side by side.
+
+Searching from every node is exact and quadratic. Searching from a fixed number of pivots, chosen by hash,
+estimates the same measures at a cost linear in the size of the graph.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewell.operators.graph.components import membership_components
+from tidewell.operators.graph.network import Network
+from tidewell.operators.joins import SaltedTable, append
+from tidewell.operators.ordering import top_per_group, with_position
+from tidewell.runtime import discard, materialize, materialize_counted, materialize_measured
+
+
+def _distance_totals(members: SaltedTable, sources: DataFrame) -> DataFrame:
+    """For every node, count the other sources that reach it, and sum and maximise their distances.
+
+    Sources are numbered by ``position``, which must be unique within a component. Each is one bit of a
+    64-bit word, so a bitwise OR advances 64 searches, from nodes to their groups and back.
+    """
+    bit = ["(position - 1) div 64 as word", "shiftleft(1L, int((position - 1) % 64)) as fresh"]
+    state = sources.selectExpr("id", *bit).selectExpr("*", "fresh as seen", "0L as reached", "0L as total", "0 as far")
+    kept = [F.expr(f"coalesce(max({name}), 0) as {name}") for name in ("seen", "reached", "total", "far")]
+    for distance in count(1):
+        frontier = state.where("fresh != 0").select("id", "word", "fresh")
+        at_groups = members.join(frontier, ["id"]).groupBy("grp", "word").agg(F.bit_or("fresh").alias("heard"))
+        heard = members.join(at_groups, ["grp"]).select("id", "word", "heard")
+        merged = (
+            heard.unionByName(state, allowMissingColumns=True)
+            .groupBy("id", "word")
+            .agg(F.expr("coalesce(bit_or(heard), 0) as heard"), *kept)
+            .withColumn("fresh", F.expr("heard & ~seen"))
+            .selectExpr(
+                "id",
+                "word",
+                "fresh",
+                "seen | fresh as seen",
+                "reached + bit_count(fresh) as reached",
+                f"total + {distance}L * bit_count(fresh) as total",
+                f"if(fresh != 0, {distance}, far) as far",
+            )
+        )
+        previous = state
+        state, measured = materialize_measured(merged, moving=F.expr("count_if(fresh != 0)"))
+        discard(previous)
+        if not measured["moving"]:
+            break
+    return state.groupBy("id").agg(
+        F.sum("reached").alias("n_reached"), F.sum("total").alias("total_distance"), F.max("far").alias("eccentricity")
+    )
+
+
+def closeness(members: SaltedTable) -> DataFrame:
+    """Return exact distance totals, ``eccentricity`` and ``closeness``, scaled down in small components."""
+    nodes = with_position(members.rows.select("id").distinct(), ["id"])
+    score = F.expr(f"n_reached / total_distance * (n_reached / {nodes.count() - 1})")
+    return _distance_totals(members, nodes).withColumn("closeness", score)
+
+
+def estimate_closeness(members: SaltedTable, pivots: int = 256) -> DataFrame:
+    """Estimate ``closeness`` from the mean distance to ``pivots`` nodes per component (Eppstein and Wang, 2004).
+
+    It is exact in components of at most that many nodes.
+    """
+    nodes, n = materialize_counted(membership_components(members))
+    sources = materialize(top_per_group(nodes, ["component"], [F.xxhash64("id"), "id"], pivots))
+    score = f"n_reached / total_distance * ((component_size - 1) / {n - 1}) as closeness"
+    return _distance_totals(members, sources).join(nodes, "id").selectExpr("id", score)
+
+
+def _path_counts(network: Network, sources: DataFrame) -> list[DataFrame]:
+    """Return, for each distance from 0 on, the number of shortest ``paths`` from every source to the nodes there."""
+    levels = [materialize(sources.selectExpr("id as source", "id", "home", "1D as paths"))]
+    while True:
+        offered = network.send(levels[-1].withColumnRenamed("paths", "value"), ["source"])
+        # In an undirected graph, a neighbour that was seen before lies on one of the last two levels.
+        seen = append(levels[-2:])
+        arrivals = offered.unionByName(seen, allowMissingColumns=True).groupBy("source", "id", "home")
+        fresh = arrivals.agg(F.sum("value").alias("value"), F.count("paths").alias("seen")).where("seen = 0")
+        level, size = materialize_counted(fresh.selectExpr("source", "id", "home", "value as paths"))
+        if not size:
+            return levels
+        levels.append(level)
+
+
+def betweenness(network: Network, pivots: int | None = None) -> DataFrame:
+    """Return the normalised ``betweenness`` of every node, exactly or from ``pivots`` sources (Brandes, 2001).
+
+    A path counts for a node in proportion to how far along it the node lies (Geisberger, Sanders and
+    Schultes, 2008). That changes nothing over all sources, but keeps a pivot's neighbours from being overrated.
+    """
+    nodes, n = network.nodes.rows, network.nodes.count
+    n_sources = min(pivots or n, n)
+    levels = _path_counts(network, nodes if n_sources == n else nodes.orderBy(F.xxhash64("id"), "id").limit(n_sources))
+
+    shares = [nodes.selectExpr("id", "0D as share")]
+    beyond = levels[-1].withColumn("onward", F.lit(0.0))
+    for distance in range(len(levels) - 2, 0, -1):
+        owed = F.expr(f"1 / ({distance + 1} * paths) + onward")
+        returned = network.send(beyond.withColumn("value", owed), ["source"])
+        arrivals = returned.unionByName(levels[distance], allowMissingColumns=True).groupBy("source", "id", "home")
+        summed = arrivals.agg(F.max("paths").alias("paths"), F.expr("coalesce(sum(value), 0D) as onward"))
+        beyond = materialize(summed.dropna(subset="paths"))
+        shares.append(beyond.selectExpr("id", f"2 * {distance} * paths * onward as share"))
+    scale = n / n_sources / ((n - 1) * (n - 2)) if n >= 3 else 0.0
+    return append(shares).groupBy("id").agg((F.sum("share") * scale).alias("betweenness"))
