@@ -83,3 +83,18 @@ def carry_forward(
         .where("not _seed")
         .drop("_chunk", "_seed")
     )
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Column]) -> DataFrame:
+    """Add the running sum of every expression in ``totals`` along a total ``order`` within non-null ``keys``.
+
+    Each range of rows is summed on its own and then raised by the subtotals of the ranges before it.
+    """
+    ranges = materialize(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy(*keys, "_range").agg(
+        *(F.coalesce(F.sum(F.sum(term)).over(earlier), F.lit(0)).alias(name) for name, term in totals.items())
+    )
+    so_far = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.col(name) + F.sum(term).over(so_far) for name, term in totals.items()}
+    return ranges.join(offsets, [*keys, "_range"]).withColumns(sums).drop("_range")

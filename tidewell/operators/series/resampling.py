@@ -61,13 +61,18 @@ def steady_mean(value: Column | str) -> Column:
     return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value))
 
 
-def daily_mean(readings: DataFrame, keys: Sequence[str], value: str, mean: str) -> DataFrame:
-    """Average ``value`` per key and ``day`` into ``mean``, counting the values that are present."""
-    days = readings.groupBy(*keys, "day").agg(
-        F.count("day").alias("n_dated"), F.count(value).alias("n_readings"), steady_mean(value).alias(mean)
+def daily_totals(readings: DataFrame, keys: Sequence[str], value: str, mean: str) -> DataFrame:
+    """Average ``value`` per key and ``day`` into ``mean``; readings without a day are counted in a null day."""
+    counts = {"n_rows": "*", "n_dated": "day", "n_readings": value}
+    return readings.groupBy(*keys, "day").agg(
+        *(F.count(column).alias(name) for name, column in counts.items()), steady_mean(value).alias(mean)
     )
+
+
+def dated_days(totals: DataFrame) -> DataFrame:
+    """Keep the daily means of real days."""
     # A filter on the day itself would be pushed below the aggregate and parse every time twice.
-    return days.where("n_dated > 0").drop("n_dated")
+    return totals.where("n_dated > 0").drop("n_rows", "n_dated")
 
 
 def weekly_mean(daily: DataFrame, keys: Sequence[str], mean: str) -> DataFrame:

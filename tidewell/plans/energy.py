@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewell.operators import summaries, tables
 from tidewell.operators.joins import append_named, enrich, keep_matching
 from tidewell.operators.ordering import first_per_key, with_position
-from tidewell.runtime import scratch_path
+from tidewell.runtime import materialize, scratch_path
 from tidewell.sources.files import store
 from tidewell.sources.tables import (
     CONSUMED_SOURCES,
@@ -63,12 +63,12 @@ def _mix_columns(panel: DataFrame) -> DataFrame:
 
 def class_table(panel: DataFrame) -> DataFrame:
     """Label high emitters and scale the electricity per capita of each source to [0, 1]."""
-    return tables.minmax_scale(_class_columns(panel), CLASS_FEATURES)
+    return tables.minmax_scale(materialize(_class_columns(panel)), CLASS_FEATURES)
 
 
 def mix_table(panel: DataFrame) -> DataFrame:
     """Scale the emission factor and the electricity share of each source to [0, 1]."""
-    return tables.minmax_scale(_mix_columns(panel), MIX_FEATURES)
+    return tables.minmax_scale(materialize(_mix_columns(panel)), MIX_FEATURES)
 
 
 def energy_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

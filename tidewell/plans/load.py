@@ -2,15 +2,15 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.times import parse_day
 from tidewell.operators.series import diagnostics, forecasting
 from tidewell.operators.series.arima import Order
-from tidewell.operators.series.resampling import Series, daily_mean, weekly_mean, with_empty_weeks
+from tidewell.operators.series.resampling import Series, daily_totals, dated_days, weekly_mean, with_empty_weeks
 from tidewell.operators.series.stationarity import adf_test
-from tidewell.runtime import collect_bounded, local_table, materialize, scratch_path
+from tidewell.runtime import collect_bounded, materialize, scratch_path
 from tidewell.sources.files import store, write_reports
 from tidewell.sources.tables import load
 from tidewell.streaming.inbox import backfill, read_inbox
@@ -32,7 +32,7 @@ def parse_readings(readings: DataFrame) -> DataFrame:
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = parse_readings(load(spark, data_dir, "load_readings"))
-    return weekly_mean(daily_mean(readings, ZONE, "load_mw", "mean_mw"), ZONE, "mean_mw")
+    return weekly_mean(dated_days(daily_totals(readings, ZONE, "load_mw", "mean_mw")), ZONE, "mean_mw")
 
 
 def _zone_series(weeks: DataFrame, value: str = "mean_mw") -> Series:
@@ -48,14 +48,11 @@ def _stored_series(spark: SparkSession, data_dir: str, out_dir: str) -> Series:
 def load_daily_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the mean load per zone and day as CSV, and report how many readings had no valid time."""
     out_dir = out_dir or scratch_path(spark)
-    quality = Observation()
-    readings = parse_readings(load(spark, data_dir, "load_readings")).observe(
-        quality, F.count("*").alias("n_rows"), F.expr("count_if(day is null) as n_invalid_times")
-    )
-    daily = store(daily_mean(readings, ZONE, "load_mw", "mean_mw"), f"{out_dir}/daily", "csv")
-    counts = [(quality.get.get("n_rows", 0), quality.get.get("n_invalid_times", 0))]
-    write_reports(out_dir, reading_quality=local_table(spark, counts, "n_rows bigint, n_invalid_times bigint"))
-    return daily
+    readings = parse_readings(load(spark, data_dir, "load_readings"))
+    days = materialize(daily_totals(readings, ZONE, "load_mw", "mean_mw"))
+    counts = ["coalesce(sum(n_rows), 0) as n_rows", "coalesce(sum(n_rows - n_dated), 0) as n_invalid_times"]
+    write_reports(out_dir, reading_quality=days.selectExpr(*counts))
+    return store(dated_days(days), f"{out_dir}/daily", "csv")
 
 
 def load_weekly_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

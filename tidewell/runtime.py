@@ -10,8 +10,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,17 +65,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
-def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``df`` and compute the aggregates in ``metrics`` during the same pass."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, *(metric.alias(name) for name, metric in metrics.items())))
-    return stored, observation.get
+def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
+    """Materialize ``df`` and return it with the aggregates in ``metrics``."""
+    # An Observation would save this scan, but in Spark 4.1 using one breaks MLlib's transform for the whole session.
+    stored = materialize(df)
+    return stored, stored.agg(*(metric.alias(name) for name, metric in metrics.items())).collect()[0]
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``df`` and return it with its number of rows."""
-    stored, measured = materialize_measured(df, rows=F.count("*"))
-    return stored, measured["rows"]
+    stored = materialize(df)
+    return stored, stored.count()
 
 
 def discard(*tables: DataFrame) -> None:
