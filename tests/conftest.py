@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.plain_text import Lists
 from tests.support import open_tables
 from tidewell.session import build_session
 
@@ -39,3 +40,8 @@ def data_dir(request):
 @pytest.fixture(scope="session")
 def duck(data_dir):
     return open_tables(data_dir)
+
+
+@pytest.fixture(scope="session")
+def lists(data_dir):
+    return Lists(data_dir)

@@ -11,6 +11,11 @@ def let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def once(value: Column) -> Column:
+    """Select a costly value as a one-row generator, which Spark cannot copy into later filters or functions."""
+    return F.explode(F.array(value))
+
+
 def or_empty(values: Column | str) -> Column:
     """Replace a null array by an empty one."""
     return F.coalesce(values, F.array())
@@ -41,3 +46,39 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     """Return the size of the intersection over the size of the union, and 0 for two empty arrays."""
     ratio = F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right)))
     return F.coalesce(ratio, F.lit(0.0))
+
+
+def term_counts(tokens: Column | str) -> Column:
+    """Return the distinct tokens in sorted order as structs of ``term`` and ``term_count``."""
+
+    def count_runs(ordered: Column) -> Column:
+        last_places = F.transform(ordered, lambda token, i: F.when(~token.eqNullSafe(F.get(ordered, i + 1)), i))
+        return let(
+            F.array_compact(last_places),
+            lambda ends: F.transform(
+                ends,
+                lambda end, i: F.struct(
+                    ordered[end].alias("term"), (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).alias("term_count")
+                ),
+            ),
+        )
+
+    return let(F.sort_array(tokens), count_runs)
+
+
+def word_grams(tokens: Column | str, shortest: int, longest: int) -> Column:
+    """Join every run of ``shortest`` to ``longest`` consecutive tokens with spaces, shorter runs first."""
+
+    def runs(items: Column, length: int) -> Column:
+        starts = F.slice(items, 1, F.greatest(F.size(items) - (length - 1), F.lit(0)))
+        return F.transform(starts, lambda _, i: F.array_join(F.slice(items, i + 1, length), " "))
+
+    return let(tokens, lambda items: F.concat(*(runs(items, length) for length in range(shortest, longest + 1))))
+
+
+def distinct_by_first_field(structs: Column, field: str) -> Column:
+    """Keep one struct per value of its first ``field``; sorting avoids the quadratic cost of ``array_distinct``."""
+    return let(
+        F.sort_array(structs),
+        lambda items: F.filter(items, lambda item, i: ~item[field].eqNullSafe(F.get(items, i - 1)[field])),
+    )

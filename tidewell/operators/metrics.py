@@ -27,6 +27,17 @@ def accuracy(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return scored.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.expr("avg(int(label = prediction)) as accuracy"))
 
 
+def binary_summary(scored: DataFrame, positive_weight: float = 1.0) -> DataFrame:
+    """Return the mean weighted cross-entropy, and the precision and recall of label 1 at one half."""
+    surprise = "-ln(greatest(if(label = 1, probability, 1 - probability), 1e-15))"
+    hits = "count_if(label = 1 and probability >= 0.5)"
+    return scored.selectExpr(
+        f"avg(if(label = 1, {positive_weight}D, 1) * {surprise}) as loss",
+        f"try_divide({hits}, count_if(probability >= 0.5)) as precision",
+        f"try_divide({hits}, count_if(label = 1)) as recall",
+    )
+
+
 def fold_accuracies(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Return each fold's accuracy, with the plain mean and the population deviation over the folds."""
     folds = Window.partitionBy(*keys).orderBy("fold").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
