@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.plain_text import Lists
+from tests.plain_travel import Replay
 from tests.support import open_tables
 from tidewell.session import build_session
 
@@ -45,3 +46,8 @@ def duck(data_dir):
 @pytest.fixture(scope="session")
 def lists(data_dir):
     return Lists(data_dir)
+
+
+@pytest.fixture(scope="session")
+def replay(data_dir):
+    return Replay(data_dir)

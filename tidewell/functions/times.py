@@ -24,7 +24,11 @@ def week_end(day: Column | str) -> Column:
     return F.date_add(day, 6 - F.weekday(day))
 
 
-def time_bucket(ts: Column, width: timedelta) -> Column:
+def elapsed_seconds(ts: str) -> Column:
+    """Return the whole seconds from the start of the calendar to a zoneless time."""
+    return F.expr(f"cast(`{ts}` - TIMESTAMP_NTZ '0001-01-01 00:00:00' as bigint)")
+
+
+def time_bucket(ts: str, width: timedelta) -> Column:
     """Number consecutive periods of ``width``."""
-    seconds = (ts - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")).cast("bigint")
-    return F.floor(seconds / width.total_seconds())
+    return F.floor(elapsed_seconds(ts) / width.total_seconds())

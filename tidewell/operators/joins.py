@@ -69,9 +69,9 @@ class SaltedTable:
         return self._hot_keys[on]
 
 
-def append(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables with the same column names, keeping repeated rows."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+def append(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """Stack tables by column name, keeping repeated rows; ``fill`` gives nulls where a table lacks a column."""
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=fill), frames)
 
 
 def append_named(frames: Mapping[str | int, DataFrame], column: str) -> DataFrame:

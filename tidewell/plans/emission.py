@@ -198,3 +198,23 @@ def emission_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
         for number, (stump, accuracy) in enumerate(zip(model.stumps, model.accuracies), start=1)
     ]
     return local_table(spark, stumps, BOOSTING_SCHEMA)
+
+
+JOBS = [
+    emission_gaussian_nb,
+    emission_knn,
+    emission_knn_approx,
+    emission_random_forest,
+    emission_confusion_matrix,
+    emission_class_report,
+    emission_threshold_curves,
+    emission_cross_validation,
+    emission_model_correlation,
+    emission_classifier_comparison,
+    emission_soft_vote,
+    emission_grid_search,
+    emission_learning_curve,
+    emission_logistic,
+    emission_decision_tree,
+    emission_adaboost,
+]

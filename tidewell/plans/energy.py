@@ -154,3 +154,18 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def energy_mix_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the electricity mixes in one and two dimensions: the data of a scatter matrix."""
     return summaries.pair_density(mix_table(analysis_panel(spark, data_dir)), MIX_FEATURES)
+
+
+JOBS = [
+    energy_panel_build,
+    energy_panel_profile,
+    renewable_share_stack,
+    consumption_by_source,
+    top_electricity_producers,
+    top_biofuel_shares,
+    country_map_metrics,
+    emission_class_features,
+    energy_mix_features,
+    feature_correlations,
+    energy_mix_pair_density,
+]

@@ -155,3 +155,20 @@ def load_order_selection(spark: SparkSession, data_dir: str, out_dir: str | None
         **diagnostics.residual_charts(residuals),
     )
     return trials
+
+
+JOBS = [
+    load_daily_means,
+    load_weekly_means,
+    load_daily_upsert,
+    follow_readings,
+    load_weekly_stream,
+    load_stationarity_test,
+    load_autocorrelation,
+    load_seasonal_decomposition,
+    load_residual_diagnostics,
+    load_baseline_backtest,
+    load_arima_forecast,
+    load_integrated_forecast,
+    load_order_selection,
+]

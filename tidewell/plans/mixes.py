@@ -37,3 +37,6 @@ def energy_mix_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def energy_mix_dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dense groups of similar mixes, and the outliers that belong to none."""
     return dbscan(_points(spark, data_dir), radius=0.05, min_points=5).withColumnRenamed("id", "row_id")
+
+
+JOBS = [energy_mix_kmeans, energy_mix_silhouette, energy_mix_dbscan]

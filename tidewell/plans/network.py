@@ -181,3 +181,23 @@ def costar_betweenness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def costar_closeness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every actor's closeness from their distances to a set of pivots in their component."""
     return _by_actor(paths.estimate_closeness(_all_actors(spark, data_dir)))
+
+
+JOBS = [
+    cohort_edges_build,
+    cohort_graph_summary,
+    cohort_betweenness,
+    cohort_closeness,
+    cohort_maximum_clique,
+    costar_edges_upsert,
+    costar_top_edges,
+    costar_degree_ranking,
+    costar_components,
+    costar_clustering,
+    costar_eigenvector,
+    costar_k_core,
+    costar_ego_networks,
+    costar_communities,
+    costar_betweenness_approx,
+    costar_closeness_approx,
+]

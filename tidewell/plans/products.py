@@ -149,3 +149,18 @@ def product_word_network(spark: SparkSession, data_dir: str, out_dir: str | None
 def product_subword_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Categorise all products with a network on subword vectors, and store its test report."""
     return _network_job(spark, data_dir, out_dir or scratch_path(spark), _subword_means)
+
+
+JOBS = [
+    product_text_clean,
+    product_stratified_split,
+    product_tfidf,
+    product_naive_bayes,
+    product_classifier_comparison,
+    follow_products,
+    product_scoring_stream,
+    product_word_embeddings,
+    product_subword_embeddings,
+    product_word_network,
+    product_subword_network,
+]

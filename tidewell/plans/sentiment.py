@@ -102,3 +102,13 @@ def score_posts_with_model(spark: SparkSession, data_dir: str, model_path: str)
     posts = _encoded(_cleaned(spark, data_dir).dropna(subset="clean_text"), data_dir)
     scored = score_with_onnx(posts, model_path, INPUT_LENGTH)
     return metrics.with_prediction(scored.selectExpr(KEY, "label", "probabilities[1] as probability"))
+
+
+JOBS = [
+    sentiment_label_audit,
+    sentiment_posts_clean,
+    sentiment_corpus_encode,
+    sentiment_epoch_selection,
+    sentiment_classifier,
+    score_posts_with_model,
+]

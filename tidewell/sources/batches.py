@@ -75,7 +75,7 @@ class KeyedTable(BatchTable):
         """Return the current rows, or only those whose key columns occur in ``matching``."""
         history = self._scan(self._folders(before))
         if matching is not None:
-            history = history.join(matching, matching.columns, "left_semi")
+            history = history.join(matching.distinct(), matching.columns, "left_semi")
         return self._newest(history).drop("_batch", "_deleted")
 
     def _folders(self, before: int | None) -> list[str]:
