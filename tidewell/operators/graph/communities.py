@@ -22,11 +22,11 @@ def _sweep(cells: SaltedTable, state: DataFrame, total: float, sweep: int) -> tu
 
     ``cells`` has the ``mass`` of each node in each group, and ``state`` its ``label`` and ``strength``.
     """
-    placed = cells.join(state, ["id"])
-    tallies = placed.groupBy("grp", F.col("label").alias("target")).agg(F.sum("mass").alias("present"))
-    volumes = state.groupBy(F.col("label").alias("target")).agg(F.sum("strength").alias("volume"))
+    volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
+    placed = cells.join(SaltedTable(state, cells.count).join(volumes, ["label"]), ["id"])
+    tallies = placed.groupBy("grp", F.col("label").alias("target"), "volume").agg(F.sum("mass").alias("present"))
     pulls = (
-        cells.join(tallies.join(volumes, "target"), ["grp"])
+        cells.join(tallies, ["grp"])
         .groupBy("id", "target", "volume")
         .agg(F.expr("sum(weight * mass * present) as pull"), F.expr("sum(weight * mass * mass) as own_pull"))
     )

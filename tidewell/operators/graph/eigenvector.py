@@ -1,55 +1,38 @@
 """Weighted eigenvector centrality by power iteration on the memberships."""
 
-import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.operators.graph.memberships import Relay
 from tidewell.operators.joins import SaltedTable
-from tidewell.runtime import discard, materialize_counted, materialize_measured
+from tidewell.runtime import discard, materialize_measured
 
-STEPS_PER_JOB = 5
-
-
-def _multiply(factor: SaltedTable, state: DataFrame, step: int) -> DataFrame:
-    """Append ``x<step + 1> = (A + I) x<step>``; earlier columns ride along in each node's private group."""
-    history = [f"x{index}" for index in range(step + 1)]
-    totals = (
-        factor.join(state, ["id"])
-        .groupBy("slot")
-        .agg(
-            F.expr(f"sum(weight * x{step}) as total"),
-            *(F.expr(f"max(if(private, {name}, null)) as {name}") for name in history),
-        )
-    )
-    kept = (F.expr(f"max({name}) as {name}") for name in history)
-    return factor.join(totals, ["slot"]).groupBy("id").agg(*kept, F.expr(f"sum(total) as x{step + 1}"))
+STEPS_PER_JOB = 8
 
 
 def eigenvector_centrality(members: SaltedTable, max_steps: int = 1000, tolerance: float = 1e-6) -> DataFrame:
     """Iterate on A + I from equal values until the unit vector moves by less than ``n * tolerance`` in sum.
 
-    A node's neighbour sum is the total of each of its groups less its own part, so a step costs one row per
-    membership and no pair. A private group per node holds that correction. Scaling commutes with the steps,
-    so one job takes several of them and the stopping rule is checked for each afterwards.
+    Scaling commutes with the steps, so one job takes several of them unscaled, and the stopping rule is
+    checked for each afterwards.
     """
-    nodes, n = materialize_counted(members.rows.groupBy("id").agg((1 - F.sum("weight")).alias("weight")))
-    shared = members.rows.selectExpr("id", "weight", "grp", "false as private")
-    both = shared.unionByName(nodes.selectExpr("*", "id as owner", "true as private"), allowMissingColumns=True)
-    factor = SaltedTable.of(both.selectExpr("id", "weight", "private", "struct(grp, owner) as slot"))
-
-    state, done = nodes.select("id", F.lit(1 / max(n, 1)).alias("x0")), 0
-    stored, converged = None, n == 0
+    relay = Relay(members)
+    n = relay.nodes.count()
+    state = stored = relay.nodes.withColumn("x0", F.lit(1 / max(n, 1)))
+    done, converged = 0, n == 0
     while not converged and done < max_steps:
-        steps, previous = range(1, min(STEPS_PER_JOB, max_steps - done) + 1), stored
+        steps = range(1, min(STEPS_PER_JOB, max_steps - done) + 1)
         for step in steps:
-            state = _multiply(factor, state, step - 1)
-        stored, squares = materialize_measured(state, **{f"x{step}": F.expr(f"sum(x{step} * x{step})") for step in steps})
-        unit = [F.col("x0"), *(F.col(f"x{step}") / math.sqrt(squares[f"x{step}"]) for step in steps)]
-        changes = stored.agg(*(F.sum(F.abs(unit[step] - unit[step - 1])) for step in steps)).first()
+            state = relay.step(state, "sum", f"weight * x{step - 1}").withColumnRenamed("heard", f"x{step}")
+        previous = stored
+        stored, norms = materialize_measured(state, **{f"x{s}": F.expr(f"sqrt(sum(x{s} * x{s}))") for s in steps})
+        discard(previous)
+
+        unit = ["x0", *(f"x{step} / {norm}D" for step, norm in zip(steps, norms))]
+        changes = stored.selectExpr(*(f"sum(abs({new} - {old}))" for old, new in pairwise(unit))).first()
         settled = [step for step, change in zip(steps, changes) if change < n * tolerance]
         last, converged = min(settled, default=steps[-1]), bool(settled)
-        state, done = stored.select("id", unit[last].alias("x0")), done + last
-        if previous:
-            discard(previous)
+        state, done = stored.selectExpr("id", f"{unit[last]} as x0"), done + last
     return state.toDF("id", "centrality").withColumns({"n_rounds": F.lit(done), "converged": F.lit(converged)})

@@ -4,11 +4,13 @@ Two nodes are linked by every group that they share. The links of a group grow w
 size, so the measures in this package work on the memberships and list pairs only where they must.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.joins import SaltedTable, keep_matching
-from tidewell.runtime import discard, parallelism
+from tidewell.runtime import discard, materialize, parallelism
 
 TILE_MEMBERS = 512
 
@@ -27,10 +29,37 @@ def group_memberships(members: DataFrame, weight: int = 1) -> SaltedTable:
 
 def edge_memberships(edges: DataFrame) -> SaltedTable:
     """Store a simple weighted edge list as memberships: every edge is a group of two."""
-    groups = edges.withColumn("grp", F.struct("src", "dst"))
+    groups = edges.withColumn("grp", F.monotonically_increasing_id())
     return SaltedTable.of(groups.selectExpr("grp", "explode(array(src, dst)) as id", "2L as size", "weight"))
 
 
+class Relay:
+    """Passes values from nodes to their groups and back, at the cost of one row per membership.
+
+    Every node also has a private group that carries its own state along. A step therefore reads the state only
+    once, and several steps can be chained in one job, which shares the shuffles of the memberships.
+    """
+
+    def __init__(self, members: SaltedTable):
+        # The private weight cancels what a node hears of itself through its groups, and adds its value once.
+        private = members.rows.groupBy("id").agg((1 - F.sum("weight")).alias("weight"))
+        shared = members.rows.selectExpr("id", "weight", "grp", "false as private")
+        self._table = SaltedTable.of(shared.union(private.selectExpr("id", "weight", "id", "true")))
+        self.nodes = self._table.rows.where("private").select("id")
+
+    def step(self, state: DataFrame, combine: str, sent: str, keys: Sequence[str] = ()) -> DataFrame:
+        """Add ``heard``: the SQL aggregate ``combine`` of the expression ``sent`` over all of a node's groups."""
+        carried = [name for name in state.columns if name not in ("id", *keys)]
+        at_groups = (
+            self._table.join(state, ["id"])
+            .where(f"private or {sent} != 0")
+            .groupBy("grp", "private", *keys)
+            .agg(F.expr(f"{combine}({sent}) heard"), *(F.expr(f"max(if(private, {c}, null)) {c}") for c in carried))
+        )
+        at_nodes = self._table.join(at_groups, ["grp", "private"]).groupBy("id", *keys)
+        return at_nodes.agg(F.expr(f"{combine}(heard) heard"), *(F.expr(f"max({c}) {c}") for c in carried))
+
+
 def undirected(edges: DataFrame, order: Column) -> DataFrame:
     """Keep one edge ``src < dst`` per pair of different nodes, with the weight that comes last in ``order``."""
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
@@ -40,8 +69,10 @@ def undirected(edges: DataFrame, order: Column) -> DataFrame:
 
 def expand_cohort(members: DataFrame, seed_groups: DataFrame) -> DataFrame:
     """Return the memberships that the members of the seed groups have in all other groups."""
-    cohort = keep_matching(members, seed_groups, ["grp"])
-    return keep_matching(members, cohort, ["id"]).join(seed_groups, "grp", "left_anti")
+    # Stored, both lists have a known size, so the memberships are not shuffled while the lists are small.
+    seeds = materialize(seed_groups.select("grp").distinct())
+    cohort = materialize(keep_matching(members, seeds, ["grp"]).select("id").distinct())
+    return keep_matching(members, cohort, ["id"]).join(seeds, "grp", "left_anti")
 
 
 def partners(members: DataFrame, active: Column) -> DataFrame:

@@ -31,6 +31,5 @@ def fit_each(series: Series, fit: Callable[..., dict], schema: str, settings: Se
         for batch in batches:
             yield pa.RecordBatch.from_pylist([fit_row(row) for row in batch.to_pylist()], arrow_schema)
 
-    spread = series.rows.repartition(parallelism(series.rows.sparkSession), *keys)
-    packed = spread.groupBy(*keys, *settings).agg(collect_in_order("value", series.time).alias("values"))
-    return packed.mapInArrow(fit_batches, result)
+    packed = series.rows.groupBy(*keys, *settings).agg(collect_in_order("value", series.time).alias("values"))
+    return packed.repartition(parallelism(packed.sparkSession)).mapInArrow(fit_batches, result)

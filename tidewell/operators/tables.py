@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewell.runtime import collect_bounded
 
-MAX_LABELS = 10_000
+MAX_LABELS = 1_000
 
 
 def project(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

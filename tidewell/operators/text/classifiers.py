@@ -9,7 +9,7 @@ from tidewell.operators.joins import append_named
 from tidewell.operators.learning.examples import held_out, model_outputs, prepared, shuffled, task_count
 from tidewell.operators.learning.networks import NetworkSettings, fit_network
 from tidewell.operators.tables import decode_labels, distinct_labels, encode_labels
-from tidewell.operators.text.tfidf import NaiveBayes, fit_vocabulary, sparse_vector, weigh
+from tidewell.operators.text.tfidf import NaiveBayes, fit_vocabulary, sparse_vector, term_index, weigh
 from tidewell.runtime import concurrently, materialize, materialize_counted
 
 TYPICAL_TERMS_PER_TEXT = 100
@@ -26,7 +26,7 @@ def compare_tfidf_classifiers(texts: DataFrame, key: str, c: float = 1.0) -> Dat
     spark, is_train = texts.sparkSession, F.col("split") == "train"
     labels, n_train = distinct_labels(texts.where(is_train)), texts.where(is_train).count()
     vocabulary, n_terms = materialize_counted(fit_vocabulary(texts.where(is_train)))
-    weighted = materialize(weigh(texts, key, vocabulary).drop("clean_text"))
+    weighted = materialize(weigh(texts, key, term_index(vocabulary)).drop("clean_text"))
     vectors = encode_labels(weighted, labels).withColumn("features", sparse_vector(max(n_terms, 1)))
     training = vectors.where(is_train).select(F.col(key).alias("id"), F.col("label_index").alias("label"), "features")
     # MLlib penalises the mean loss, where C weighs the summed loss against the penalty.

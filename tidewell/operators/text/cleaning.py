@@ -34,16 +34,18 @@ def map_labels(posts: DataFrame, column: str, emotions: DataFrame) -> DataFrame:
     return scored.withColumn("label", F.coalesce(F.col("score").try_cast("int"), F.lit(UNMAPPED_LABEL)))
 
 
-def clean_catalog(
-    products: DataFrame, key: str, stop_words: DataFrame, lemmas: DataFrame, max_words: int = 100
-) -> DataFrame:
+def catalog_rules(stop_words: DataFrame, lemmas: DataFrame) -> Lexicon:
+    """Prepare the word lists for ``clean_catalog``, in which a lemma always stays one word."""
+    return normaliser(stop_words, lemmas.withColumn("lemma", F.replace("lemma", F.lit(" "))))
+
+
+def clean_catalog(products: DataFrame, key: str, rules: Lexicon, max_words: int = 100) -> DataFrame:
     """Replace non-null ``text`` by ``clean_text``: up to ``max_words`` lemmas of a to z, without stop words or links.
 
     The word lists apply before lower-casing, so a capitalised or punctuated stop word survives.
     """
-    one_word_lemmas = lemmas.withColumn("lemma", F.replace("lemma", F.lit(" ")))
     split = products.dropna(subset="text").withColumn("text", words("text"))
-    replaced = replace_tokens(split, key, "text", normaliser(stop_words, one_word_lemmas))
+    replaced = replace_tokens(split, key, "text", rules)
     letters = F.regexp_replace(F.lower(F.array_join("text", " ")), "[^a-z ]+", "")
     kept = find_all(F.regexp_replace(letters, "(?:http|www)[a-z]+", ""), "[a-z]+")
     return replaced.withColumn("clean_text", F.array_join(F.slice(kept, 1, max_words), " ")).drop("text")

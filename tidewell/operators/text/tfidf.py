@@ -5,9 +5,10 @@ Only fitting shuffles. Weighing and scoring happen within each row.
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,9 +38,13 @@ def fit_vocabulary(texts: DataFrame, size: int = 5000) -> DataFrame:
     return frequent.limit(size).select("term", index.alias("index"), idf.alias("idf"))
 
 
-def weigh(texts: DataFrame, key: str, vocabulary: DataFrame) -> DataFrame:
+def term_index(vocabulary: DataFrame) -> Lexicon:
+    """Prepare a fitted vocabulary for ``weigh``."""
+    return Lexicon(vocabulary.select("term", F.struct("index", "idf").alias("value")))
+
+
+def weigh(texts: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
     """Add ``weights``: each vocabulary term of ``clean_text`` with its count, index and weight, of unit length."""
-    lexicon = Lexicon(vocabulary.select("term", F.struct("index", "idf").alias("value")))
     looked_up = lexicon.lookup(texts.withColumn("_counts", _counted_terms()), key, "_counts.term", "_entries")
     raw = F.expr(
         "filter(zip_with(_counts, _entries, (c, e) -> struct(c.term as term, c.term_count as term_count, "
@@ -94,10 +99,15 @@ class NaiveBayes:
         priors = read_table(spark, f"{folder}/priors", PRIOR_SCHEMA)
         return cls(priors, read_table(spark, f"{folder}/likelihoods", LIKELIHOOD_SCHEMA))
 
+    @cached_property
+    def _prepared(self) -> tuple[list[Row], Lexicon]:
+        priors = sorted(collect_bounded(self.priors, MAX_LABELS, "labels"))
+        return priors, Lexicon(self.likelihoods.toDF("term", "value"))
+
     def predict(self, weighted: DataFrame, key: str) -> DataFrame:
         """Replace ``weights`` by the most probable label, ties to the smaller, and its ``probability``."""
-        priors = sorted(collect_bounded(self.priors, MAX_LABELS, "labels"))
-        looked_up = Lexicon(self.likelihoods.toDF("term", "value")).lookup(weighted, key, "weights.term", "_logs")
+        priors, likelihoods = self._prepared
+        looked_up = likelihoods.lookup(weighted, key, "weights.term", "_logs")
         scores = F.aggregate(
             F.expr("zip_with(weights, _logs, (term, logs) -> transform(logs, x -> term.weight * x))"),
             F.lit([row.log_prior for row in priors]).cast("array<double>"),

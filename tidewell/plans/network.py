@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators.graph import network, paths
+from tidewell.operators.graph import network
+from tidewell.operators.graph.betweenness import betweenness
 from tidewell.operators.graph.cliques import maximum_clique
+from tidewell.operators.graph.closeness import closeness, estimate_closeness
 from tidewell.operators.graph.communities import louvain
 from tidewell.operators.graph.components import membership_components
 from tidewell.operators.graph.eigenvector import eigenvector_centrality
@@ -43,12 +45,12 @@ def _cohort(spark: SparkSession, data_dir: str) -> SaltedTable:
     """The actors of the seed films, in all their other films."""
     cast = _credits(spark, data_dir)
     seed_films = keep_matching(cast, word_list(spark, data_dir, "cohort_film").toDF("film"), ["film"])
-    return group_memberships(expand_cohort(cast, seed_films.select("grp").distinct()), WEIGHT_PER_FILM)
+    return group_memberships(expand_cohort(cast, seed_films), WEIGHT_PER_FILM)
 
 
 def _with_names(edges: DataFrame, cast: DataFrame) -> DataFrame:
     """Name both ends of the edges by the actor's smallest spelling."""
-    names = cast.groupBy("id").agg(F.min("actor"))
+    names = materialize(cast.groupBy("id").agg(F.min("actor").alias("name")))
     for end in ("dst", "src"):
         edges = enrich(edges, names.toDF(end, f"{end}_name"), [end])
     return edges
@@ -73,7 +75,7 @@ def cohort_edges_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def graph_summary(edges: DataFrame) -> DataFrame:
     """Sum up a simple edge list in one row; radius, diameter and periphery are null unless it is connected."""
-    measures = [lambda: network.clustering(Network.from_edges(edges)), lambda: paths.closeness(edge_memberships(edges))]
+    measures = [lambda: network.clustering(Network.from_edges(edges)), lambda: closeness(edge_memberships(edges))]
     local, distances = concurrently(edges.sparkSession, lambda measure: measure(), measures)
     rings = local.join(distances, "id").groupBy("eccentricity")
     totals = ["count(*) n", "sum(degree) ends", "min(n_reached) reached", "sum(clustering) clustering"]
@@ -101,12 +103,12 @@ def cohort_graph_summary(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def cohort_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the cohort's actors by the exact share of shortest paths that run through them."""
-    return _ranked(paths.betweenness(Network.from_memberships(_cohort(spark, data_dir))), "betweenness")
+    return _ranked(betweenness(Network.from_memberships(_cohort(spark, data_dir))), "betweenness")
 
 
 def cohort_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the cohort's actors by their exact closeness to all the others, and give their eccentricity."""
-    return _ranked(paths.closeness(_cohort(spark, data_dir)), "closeness")
+    return _ranked(closeness(_cohort(spark, data_dir)), "closeness")
 
 
 def cohort_maximum_clique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,12 +177,12 @@ def costar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def costar_betweenness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every actor's betweenness from the shortest paths that start at a set of pivots."""
-    return _by_actor(paths.betweenness(Network.from_memberships(_all_actors(spark, data_dir)), BETWEENNESS_PIVOTS))
+    return _by_actor(betweenness(Network.from_memberships(_all_actors(spark, data_dir)), BETWEENNESS_PIVOTS))
 
 
 def costar_closeness_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every actor's closeness from their distances to a set of pivots in their component."""
-    return _by_actor(paths.estimate_closeness(_all_actors(spark, data_dir)))
+    return _by_actor(estimate_closeness(_all_actors(spark, data_dir)))
 
 
 JOBS = [

@@ -1,6 +1,6 @@
 """Categorising shop descriptions, from cleaning through features to fitted classifiers."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from fractions import Fraction
 from functools import partial
 
@@ -12,26 +12,26 @@ from tidewell.operators import metrics
 from tidewell.operators.splits import HOLDOUT_70_15_15, HOLDOUT_70_30, random_split
 from tidewell.operators.tables import distinct_labels, encode_labels
 from tidewell.operators.text.classifiers import classify_embeddings, compare_tfidf_classifiers
-from tidewell.operators.text.cleaning import clean_catalog
+from tidewell.operators.text.cleaning import catalog_rules, clean_catalog
 from tidewell.operators.text.embeddings import WordVectors, mean_embedding, subword_embedding
-from tidewell.operators.text.tfidf import VOCABULARY_SCHEMA, NaiveBayes, fit_vocabulary, weigh
+from tidewell.operators.text.lexicon import Lexicon
+from tidewell.operators.text.tfidf import VOCABULARY_SCHEMA, NaiveBayes, fit_vocabulary, term_index, weigh
 from tidewell.runtime import materialize, scratch_path
 from tidewell.sources.files import read_table, store, write_reports, write_table
 from tidewell.sources.tables import load, word_list
 from tidewell.streaming.inbox import backfill, read_inbox
-from tidewell.streaming.products import append_predictions
+from tidewell.streaming.products import Categoriser, append_predictions
 
 KEY = "product_id"
 LABELLED = "label is not null"
 
 
-def _clean(products: DataFrame, lookups_dir: str) -> DataFrame:
-    lists = partial(word_list, products.sparkSession, lookups_dir)
-    return clean_catalog(products, KEY, lists("stop"), lists("lemma", "lemma"))
+def _rules(spark: SparkSession, folder: str) -> Lexicon:
+    return catalog_rules(word_list(spark, folder, "stop"), word_list(spark, folder, "lemma", "lemma"))
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _clean(load(spark, data_dir, "product_texts", spread=True), data_dir)
+    return clean_catalog(load(spark, data_dir, "product_texts", spread=True), KEY, _rules(spark, data_dir))
 
 
 def _split(texts: DataFrame, parts: Mapping[str, Fraction]) -> DataFrame:
@@ -54,7 +54,7 @@ def _weighted(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFram
     """Store the vocabulary of the labelled texts in ``folder``; return the weights of all texts, and it."""
     texts = materialize(_cleaned(spark, data_dir))
     vocabulary = store(fit_vocabulary(texts.where(LABELLED)), f"{folder}/vocabulary")
-    return weigh(texts, KEY, vocabulary).drop("clean_text"), vocabulary
+    return weigh(texts, KEY, term_index(vocabulary)).drop("clean_text"), vocabulary
 
 
 def _fit_naive_bayes(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, NaiveBayes]:
@@ -106,22 +106,25 @@ def save_product_model(spark: SparkSession, data_dir: str, model_dir: str) -> No
     write_table(load(spark, data_dir, "lookups").where("list_name in ('stop', 'lemma')"), f"{model_dir}/lookups.parquet")
 
 
-def follow_products(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
-    """Categorise the new products in ``<inbox>/product_texts`` with the model saved in ``<out_dir>/model``."""
-    model_dir = f"{out_dir}/model"
-    model, vocabulary = NaiveBayes.load(spark, model_dir), read_table(spark, f"{model_dir}/vocabulary", VOCABULARY_SCHEMA)
+def load_product_model(spark: SparkSession, model_dir: str) -> Categoriser:
+    """Reload a saved model as a function that cleans, weighs and categorises raw products."""
+    rules, model = _rules(spark, model_dir), NaiveBayes.load(spark, model_dir)
+    terms = term_index(read_table(spark, f"{model_dir}/vocabulary", VOCABULARY_SCHEMA))
+    return lambda products: model.predict(weigh(clean_catalog(products, KEY, rules), KEY, terms), KEY)
 
-    def categorise(products: DataFrame) -> DataFrame:
-        return model.predict(weigh(_clean(products, model_dir), KEY, vocabulary), KEY)
 
-    return append_predictions(read_inbox(spark, inbox, "product_texts"), categorise, out_dir).read()
+def follow_products(spark: SparkSession, inbox: str, out_dir: str, model: Categoriser | None = None) -> DataFrame:
+    """Categorise the new products in ``<inbox>/product_texts``, by default with the model in ``<out_dir>/model``."""
+    model = model or load_product_model(spark, f"{out_dir}/model")
+    return append_predictions(read_inbox(spark, inbox, "product_texts"), model, out_dir).read()
 
 
 def product_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save a model, then backfill the streamed predictions by replaying the stored products through it."""
     out_dir = out_dir or scratch_path(spark)
     save_product_model(spark, data_dir, f"{out_dir}/model")
-    return backfill(spark, data_dir, out_dir, follow_products, product_texts=F.col(KEY))
+    follow = partial(follow_products, model=load_product_model(spark, f"{out_dir}/model"))
+    return backfill(spark, data_dir, out_dir, follow, product_texts=F.col(KEY))
 
 
 def product_word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +137,7 @@ def product_subword_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _subword_means(_cleaned(spark, data_dir), data_dir)
 
 
-def _network_job(spark: SparkSession, data_dir: str, out_dir: str, embed) -> DataFrame:
+def _network_job(spark: SparkSession, data_dir: str, out_dir: str, embed: Callable[..., DataFrame]) -> DataFrame:
     texts = materialize(embed(_split(product_text_clean(spark, data_dir, out_dir), HOLDOUT_70_30), data_dir))
     scored = store(classify_embeddings(texts, KEY), f"{out_dir}/predictions")
     write_reports(out_dir, **metrics.evaluation_tables(scored.where("split = 'test'"), distinct_labels(scored)))

@@ -23,7 +23,7 @@ _scratch_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDict
 
 def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Return the Hadoop file system that serves ``path``, and the path as its own type."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -52,6 +52,12 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_roots[application]}/{uuid.uuid4().hex}"
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of all files in a folder."""
+    files, location = file_system(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to shared scratch space and reading it back.
 
@@ -110,7 +116,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def parallelism(spark: SparkSession) -> int:
     """Return the number of partitions for a step whose cost is far above the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.runtime import file_system
+from tidewell.runtime import stored_bytes
 from tidewell.sources.files import find, read_csv_by_header, read_table
 
 ELECTRICITY_SOURCES = ["biofuel", "coal", "gas", "hydro", "nuclear", "oil", "solar", "wind"]
@@ -66,12 +66,11 @@ def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) ->
     ``spread`` deals a small table out to all cores ahead of costly per-row work; a large one is left as it is.
     """
     path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    files, location = file_system(spark, path)
-    if not files.exists(location) and find(spark, csv_path):
+    if find(spark, csv_path) and not find(spark, path):
         return read_csv_by_header(spark, csv_path, SCHEMAS[name], multiline=name not in SINGLE_LINE_TABLES)
     table = read_table(spark, path, SCHEMAS[name])
     if spread:
-        size, cores = files.getContentSummary(location).getLength(), spark.sparkContext.defaultParallelism
+        size, cores = stored_bytes(spark, path), spark.sparkContext.defaultParallelism
         if 2 * SPREAD_BYTES_PER_TASK <= size < cores * MIN_SPLIT_BYTES:
             return table.repartition(min(cores, size // SPREAD_BYTES_PER_TASK), table.columns[0])
     return table

@@ -9,8 +9,10 @@ from tidewell.streaming.inbox import drain
 
 PREDICTION_SCHEMA = "product_id bigint, prediction string, probability double"
 
+Categoriser = Callable[[DataFrame], DataFrame]
 
-def append_predictions(products: DataFrame, categorise: Callable[[DataFrame], DataFrame], out_dir: str) -> BatchTable:
+
+def append_predictions(products: DataFrame, categorise: Categoriser, out_dir: str) -> BatchTable:
     """Append, exactly once, what ``categorise`` makes of the unlabelled products that have arrived."""
     table = BatchTable(products.sparkSession, f"{out_dir}/predictions", PREDICTION_SCHEMA)
     checkpoint = f"{out_dir}/checkpoints/predictions"
