@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,6 +10,8 @@ from tests.plain_travel import Replay
 from tests.support import open_tables
 from tidewell.session import build_session
 
+RESULT_INPUTS = {"result": "data_dir", "odd_result": "odd_inputs"}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="folder under TEST_DATA_DIR that the jobs are checked on")
@@ -51,3 +55,36 @@ def lists(data_dir):
 @pytest.fixture(scope="session")
 def replay(data_dir):
     return Replay(data_dir)
+
+
+@pytest.fixture(scope="module")
+def finished(request, spark, tmp_path_factory):
+    """Run the jobs that a module's selected tests need, several at a time, since none fills the machine alone."""
+
+    def run(job, inputs, folder):
+        stores_tables = "out_dir" in inspect.signature(job).parameters
+        return job(spark, inputs, str(folder)) if stores_tables else job(spark, inputs), folder
+
+    needed = dict.fromkeys(
+        (test.callspec.params["job"], request.getfixturevalue(inputs))
+        for test in request.session.items
+        for fixture, inputs in RESULT_INPUTS.items()
+        if test.module is request.module and fixture in test.fixturenames
+    )
+    with ThreadPoolExecutor(4) as pool:
+        return {call: pool.submit(run, *call, tmp_path_factory.mktemp("out")) for call in needed}
+
+
+@pytest.fixture
+def result(finished, job, data_dir):
+    return finished[job, data_dir].result()[0]
+
+
+@pytest.fixture
+def out_dir(finished, job, data_dir):
+    return finished[job, data_dir].result()[1]
+
+
+@pytest.fixture
+def odd_result(finished, job, odd_inputs):
+    return finished[job, odd_inputs].result()[0]

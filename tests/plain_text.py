@@ -21,7 +21,8 @@ class Lists:
                 lists[row["list_name"]][row["term"]] = value
         for row in read_rows(f"{data_dir}/word_vectors.parquet"):
             lists[row["kind"]][row["token"]] = np.array(row["vector"])
-        self.stop, self.lemma, self.emotion, self.banned = (lists[name] for name in ("stop", "lemma", "emotion", "banned"))
+        self.stop, self.lemma = lists["stop"], lists["lemma"]
+        self.emotion, self.banned = lists["emotion"], lists["banned"]
         self.piece, self.word, self.gram = lists["piece"], lists["word"], lists["gram"]
         self.zeros = 0 * next(iter(self.word.values()))
 
@@ -33,7 +34,8 @@ class Lists:
 
     def embed_subwords(self, word):
         grams = [f"<{word}>"[i : i + n] for n in (3, 4, 5, 6) for i in range(len(word) + 3 - n)]
-        return self.mean([self.gram[gram] for gram in grams if gram in self.gram] + [self.word.get(word)] * (word in self.word))
+        own = [self.word[word]] if word in self.word else []
+        return self.mean(own + [self.gram[gram] for gram in grams if gram in self.gram])
 
     def product_words(self, text):
         tokens = [self.lemma.get(token, token).lower() for token in text.split() if token not in self.stop]
@@ -43,21 +45,26 @@ class Lists:
     def clean_post(self, text):
         if text is None:
             return None
-        kept = "".join(c for c in text if ord(c) < 0x10000 and (c.isalnum() or c.isspace() or c == "_") and not c.isdecimal())
+        allowed = (c for c in text if c.isalnum() or c.isspace() or c == "_")
+        kept = "".join(c for c in allowed if ord(c) < 0x10000 and not c.isdecimal())
         return " ".join(word for word in kept.split() if word.lower() not in map(str.lower, self.banned))
 
     def post_score(self, name):
-        scores = [score for term, score in self.emotion.items() if name and term.strip().lower() == name.strip().lower()]
-        return max(scores, default=None)
+        wanted = name and name.strip().lower()
+        return max((score for term, score in self.emotion.items() if term.strip().lower() == wanted), default=None)
 
     def codes(self, words, unknown):
         codes = []
         for word in words:
             rest, found = word, []
-            while rest and found != [unknown]:
-                mark = "##" * bool(found)
+            while rest:
+                mark = "##" if found else ""
                 fits = [size for size in range(1, len(rest) + 1) if mark + rest[:size] in self.piece]
-                found, rest = ([*found, self.piece[mark + rest[: fits[-1]]]], rest[fits[-1] :]) if fits else ([unknown], "")
+                if not fits:
+                    found = [unknown]
+                    break
+                found.append(self.piece[mark + rest[: fits[-1]]])
+                rest = rest[fits[-1] :]
             codes += found
         return codes
 
@@ -84,7 +91,8 @@ def tfidf(texts, labels):
     """Return the count and weight of every vocabulary term in each text."""
     counts = {key: Counter(word for word in words if len(word) > 1) for key, words in texts.items()}
     fitted = [counts[key] for key in texts if labels[key] is not None]
-    totals, spread = Counter(term for text in fitted for term in text.elements()), Counter(t for text in fitted for t in text)
+    totals = Counter(term for text in fitted for term in text.elements())
+    spread = Counter(term for text in fitted for term in text)
     vocabulary = sorted(totals, key=lambda term: (-totals[term], term))[:5000]
     idf = {term: math.log((1 + len(fitted)) / (1 + spread[term])) + 1 for term in vocabulary}
     result = {}

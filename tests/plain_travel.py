@@ -48,7 +48,8 @@ def read_message(text):
     if not text.startswith("/"):
         return MARK.sub(r"\1", text), None, [(name, value) for value, name in MARK.findall(text) if name]
     intent, brace, rest = text[1:].partition("{")
-    return None, intent, [pair for pair in parse(brace + rest, object_pairs_hook=list) or [] if isinstance(pair[1], str)]
+    members = parse(brace + rest, object_pairs_hook=list) or []
+    return None, intent, [(name, value) for name, value in members if isinstance(value, str)]
 
 
 def judge(name, text, people):
@@ -63,7 +64,17 @@ def judge(name, text, people):
         return None, "not_integer"
     if int(text) < 1:
         return None, "not_positive"
-    return (None, "too_many_rooms") if name == "rooms" and people and int(text) > int(people) else (str(int(text)), None)
+    if name == "rooms" and people and int(text) > int(people):
+        return None, "too_many_rooms"
+    return str(int(text)), None
+
+
+def first_problem(otherwise, **problems):
+    return next((name for name, applies in problems.items() if applies), otherwise)
+
+
+def present(value, path, field):
+    return [at(item, field) for item in items(value, path) if at(item, field) is not None]
 
 
 def short_name(hotel):
@@ -96,7 +107,9 @@ class Replay:
         self.scripts = defaultdict(list)
         for step in table("bot_training", "kind", "title", "step"):
             self.scripts[step.kind, step.title].append((step.event_type, step.name))
-        self.forms = {title: [slot for _, slot in steps] for (kind, title), steps in self.scripts.items() if kind == "form"}
+        self.forms = {
+            title: [slot for _, slot in steps] for (kind, title), steps in self.scripts.items() if kind == "form"
+        }
         for response in self.responses:
             response.json = parse(response.body)
         for event in self.events:
@@ -137,11 +150,18 @@ class Replay:
     def hotel_listings(self):
         for response in self.usable("hotels"):
             for place, hotel in enumerate(items(response.json, "data.hotels")[:10]):
-                label, facts = pick(hotel, "accessibilityLabel", "property")
-                text = label and " ".join(x for x in label.split("\n")[2:] if not re.search("eur|recensioni|prezzo", x.lower()))
-                prices = pick(at(facts, "priceBreakdown"), "grossPrice.value", "grossPrice.currency", "strikethroughPrice.value")
-                rest = *pick(facts, *TIMES, "reviewScoreWord", "reviewScore", "reviewCount"), *prices, at(facts, "photoUrls.0")
-                yield response.request_id, place, at(hotel, "hotel_id"), short_name(hotel), text, *rest
+                label, facts, prices = pick(hotel, "accessibilityLabel", "property", "property.priceBreakdown")
+                lines = [x for x in (label or "").split("\n")[2:] if not re.search("eur|recensioni|prezzo", x.lower())]
+                yield (
+                    response.request_id,
+                    place,
+                    at(hotel, "hotel_id"),
+                    short_name(hotel),
+                    label and " ".join(lines),
+                    *pick(facts, *TIMES, "reviewScoreWord", "reviewScore", "reviewCount"),
+                    *pick(prices, "grossPrice.value", "grossPrice.currency", "strikethroughPrice.value"),
+                    at(facts, "photoUrls.0"),
+                )
 
     def hotel_details(self):
         for response in self.usable("details"):
@@ -163,13 +183,17 @@ class Replay:
             for place, block in enumerate(items(response.json, "data.block")):
                 if str(at(block, "room_id")) in rooms:
                     room = rooms.pop(str(block["room_id"]))
-                    amount = at(block, "product_price_breakdown.all_inclusive_amount_hotel_currency.amount_unrounded")
-                    policies, highlights = (
-                        [at(x, field) for x in items(source, path) if at(x, field) is not None]
-                        for source, path, field in [(block, "block_text.policies", "content"), (room, "highlights", "translated_name")]
+                    yield (
+                        response.request_id,
+                        block["room_id"],
+                        place,
+                        at(block, "name_without_policy"),
+                        at(block, "product_price_breakdown.all_inclusive_amount_hotel_currency.amount_unrounded"),
+                        present(block, "block_text.policies", "content"),
+                        at(room, "description"),
+                        present(room, "highlights", "translated_name"),
+                        at(room, "photos.0.url_original"),
                     )
-                    about = at(room, "description"), highlights, at(room, "photos.0.url_original")
-                    yield response.request_id, block["room_id"], place, at(block, "name_without_policy"), amount, policies, *about
 
     def nearby_landmarks(self):
         for response in self.usable("landmarks"):
@@ -187,8 +211,9 @@ class Replay:
 
     def flight_segments(self):
         for key, offer, segment, legs in self.segments():
-            stops, carrier = len(legs) - 1 if legs else None, at(legs, "0.carriersData.0.name") if len(legs) == 1 else None
-            yield *key, *hop(key[2], segment), stops, carrier, price(offer), at(offer, "priceBreakdown.total.currencyCode")
+            carrier = at(legs, "0.carriersData.0.name") if len(legs) == 1 else None
+            currency = at(offer, "priceBreakdown.total.currencyCode")
+            yield *key, *hop(key[2], segment), len(legs) - 1 if legs else None, carrier, price(offer), currency
 
     def flight_legs(self):
         for key, _, _, legs in self.segments():
@@ -196,7 +221,8 @@ class Replay:
                 yield *key, place, *hop(key[2], leg), at(leg, "carriersData.0.name")
 
     def airport_directed_degrees(self):
-        ends = (pick(leg, "departureAirport.name", "arrivalAirport.name") for *_, legs in self.segments() for leg in legs)
+        flown = [leg for *_, legs in self.segments() for leg in legs]
+        ends = (pick(leg, "departureAirport.name", "arrivalAirport.name") for leg in flown)
         edges = {(a, b) for a, b in ends if None not in (a, b) and a != b}
         airports = {airport for edge in edges for airport in edge}
         for airport in airports:
@@ -208,7 +234,7 @@ class Replay:
         for trip in (event for event in self.events if event.step == ("action", "plan_trip")):
             fares = [price(offer) for offer in flights.get(trip.event_id, [])]
             rates = [at(hotel, "property.priceBreakdown.grossPrice.value") for hotel in hotels.get(trip.event_id, [])]
-            fare, rate = (min((value for value in values if value is not None), default=None) for values in (fares, rates))
+            fare, rate = (min(set(prices) - {None}, default=None) for prices in (fares, rates))
             if fare is not None and rate is not None:
                 hotel = pick(hotels[trip.event_id][rates.index(rate)], "hotel_id", "property.name")
                 yield trip.event_id, trip.conversation_id, fares.index(fare), fare, rates.index(rate), *hotel, rate
@@ -228,7 +254,7 @@ class Replay:
         for event in (e for e in self.events if e.event_type == "slot" and e.name in PLACES and e.text is not None):
             name = event.text.strip().lower()
             found = known.get((event.name, name)) if name else None
-            yield event.event_id, event.name, found, "empty" if not name else "not_found" if found is None else "resolved"
+            yield event.event_id, event.name, found, first_problem("resolved", empty=not name, not_found=found is None)
 
     def questions(self, intents, slot, search, answers):
         for event, memory in self.all_steps():
@@ -244,7 +270,7 @@ class Replay:
             listed = [hotel for hotel in (shown or [])[:10] if wanted is not None and at(hotel, "hotel_id") is not None]
             matches = [x for x in listed if short_name(x) is not None and short_name(x).lower() == wanted.lower()]
             matches += [x for x in listed if str(x["hotel_id"]) == wanted]
-            status = "no_search" if not shown else "no_name" if wanted is None else "resolved" if matches else "not_found"
+            status = first_problem("resolved", no_search=not shown, no_name=wanted is None, not_found=not matches)
             yield event.event_id, wanted, at(matches, "0.hotel_id"), status
 
     def booking_checks(self):
@@ -253,10 +279,12 @@ class Replay:
             first, offers = dict(reversed(found)), {str(place): offer for place, offer in enumerate(shown or [])}
             wanted = first.get("offer_index", remembered if event.name == "book_flight" else None)
             direct = all(len(items(segment, "legs")) < 2 for segment in items(offers.get(wanted), "segments"))
-            problems = {"no_search": shown is None, "not_found": wanted not in offers, "no_stops": event.name == "show_stops" and direct}
+            pointless = event.name == "show_stops" and direct
+            unknown = wanted not in offers
+            status = first_problem("accepted", no_search=shown is None, not_found=unknown, no_stops=pointless)
             if event.name == "book_room":
-                wanted, problems = first.get("room_id"), {"not_found": "room_id" not in first}
-            yield event.event_id, event.name, wanted, next(filter(problems.get, problems), "accepted")
+                wanted, status = first.get("room_id"), first_problem("accepted", not_found="room_id" not in first)
+            yield event.event_id, event.name, wanted, status
 
     def next_action_audit(self):
         prescribed = defaultdict(list)
@@ -281,7 +309,8 @@ class Replay:
     def slot_state(self):
         for events in self.conversations():
             *_, (_, memory) = self.walk(events)
-            yield from ((e.conversation_id, e.name, e.text, e.event_id, e.ts) for e in memory.raw.values() if e.text is not None)
+            for entry in (entry for entry in memory.raw.values() if entry.text is not None):
+                yield entry.conversation_id, entry.name, entry.text, entry.event_id, entry.ts
 
     def form_progress(self):
         for events in self.conversations():
@@ -289,7 +318,8 @@ class Replay:
             opened = [event.name for event in events if event.event_type == "action" and event.name in self.forms]
             for form, slots in self.forms.items():
                 missing = [slot for slot in slots if memory.valid.get(slot) is None]
-                yield last.conversation_id, form, len(slots) - len(missing), at(missing, "0"), not missing, opened[-1:] == [form]
+                progress = len(slots) - len(missing), at(missing, "0"), not missing
+                yield last.conversation_id, form, *progress, opened[-1:] == [form]
 
     def completed_requests(self, punctual=False):
         done = set()

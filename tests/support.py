@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,11 @@ SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_nt
 UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
 
 
+def runs(*jobs):
+    """Repeat a test for each job; the ``result`` fixture then holds what the job returned."""
+    return pytest.mark.parametrize("job", jobs)
+
+
 def open_tables(data_dir):
     """Return a DuckDB connection with a view for every input table in the folder."""
     connection = duckdb.connect()

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.plain_travel import Replay
-from tests.support import assert_rows, read_rows, write_inputs
+from tests.support import assert_rows, read_rows, runs, write_inputs
 from tidewell.operators.dialogue.slots import validate
 from tidewell.plans import assistant
 from tidewell.sources.tables import load
@@ -38,8 +38,9 @@ ENTRIES = {
 }
 ACTIONS = ["reset_slots", "stay_form", "short_form", "search_hotels", "search_flights", "reply"]
 INTENTS = ["hotel_info", "book_room", "book_flight", "show_stops"]
+HOTELS = [{"property": {"name": "Inn"}}, {"hotel_id": 7, "property": {"name": "Inn - Old"}}]
 ANSWERS = {
-    "hotels": [None, {}, {"hotels": [{"property": {"name": "Inn"}}, {"hotel_id": 7, "property": {"name": "Inn - Old"}}]}],
+    "hotels": [None, {}, {"hotels": HOTELS}],
     "flights": [None, {}, {"flightOffers": [{}, {"segments": [{}, {"legs": [{}, {}]}]}]}],
     "places": [None, [], [{"id": "A"}], [{"dest_id": "1"}], [{"dest_id": "2"}]],
 }
@@ -57,7 +58,8 @@ def random_log(draw):
         ts += timedelta(minutes=draw.choice([0, 0, 0, 0, 1, 10, 30, 60]))
         slot = draw.choice([*ENTRIES, "people", "rooms"])
         entry = "slot", slot, draw.choice(ENTRIES[slot])
-        step = draw.choice([entry, entry, ("action", draw.choice(ACTIONS)), ("user", draw.choice(INTENTS), draw.choice(MESSAGES))])
+        action, message = ("action", draw.choice(ACTIONS)), ("user", draw.choice(INTENTS), draw.choice(MESSAGES))
+        step = draw.choice([entry, entry, action, message])
         delay = timedelta(hours=draw.choice([0, 0, 0, 0, 0, 5, 24, 25, -30]))
         events += [(event_id, draw.choice([1, 1, 1, 2]), ts, ts + delay, *step)] * draw.choice([1, 1, 2])
     return sorted(events, key=lambda event: event[3])
@@ -68,10 +70,10 @@ def odd_inputs(tmp_path_factory):
     draw = random.Random(7)
     events = random_log(draw)
     calls = [(event[0], kind) for event in events if event[4] == "action" for kind in ANSWERS]
-    responses = [
-        (number, 1, event_id, kind, draw.choice([None, " bree", ""]), START, json.dumps({"data": draw.choice(ANSWERS[kind])}))
-        for number, (event_id, kind) in enumerate(calls)
-    ]
+    responses = []
+    for number, (event_id, kind) in enumerate(calls):
+        asked, data = draw.choice([None, " bree", ""]), draw.choice(ANSWERS[kind])
+        responses.append((number, 1, event_id, kind, asked, START, json.dumps({"data": data})))
     turns = [event[4:6] for event in sorted(set(events), key=lambda e: (e[1], e[2], e[0])) if event[4] != "slot"]
     scripts = SCRIPTS | {("story", f"story {start}"): turns[start : start + 9] for start in range(0, 600, 20)}
     training = [(*script, number, *step) for script, steps in scripts.items() for number, step in enumerate(steps, 1)]
@@ -79,14 +81,14 @@ def odd_inputs(tmp_path_factory):
     return write_inputs(folder, dialogue_events=events, api_responses=responses, bot_training=training)
 
 
-@pytest.mark.parametrize("job", [*BATCH_JOBS, *STREAM_JOBS])
-def test_job_matches_plain_python(spark, data_dir, replay, job):
-    assert_rows(job(spark, data_dir), getattr(replay, job.__name__)())
+@runs(*BATCH_JOBS, *STREAM_JOBS)
+def test_job_matches_plain_python(result, replay, job):
+    assert_rows(result, getattr(replay, job.__name__)())
 
 
-@pytest.mark.parametrize("job", [*BATCH_JOBS, assistant.slot_state_stream])
-def test_random_odd_log(spark, odd_inputs, job):
-    assert_rows(job(spark, odd_inputs), getattr(Replay(odd_inputs), job.__name__)())
+@runs(*BATCH_JOBS, assistant.slot_state_stream)
+def test_random_odd_log(odd_result, odd_inputs, job):
+    assert_rows(odd_result, getattr(Replay(odd_inputs), job.__name__)())
 
 
 @pytest.mark.parametrize(
@@ -96,9 +98,10 @@ def test_random_odd_log(spark, odd_inputs, job):
         (assistant.follow_requests, "requests", Replay.completed_requests_stream),
     ],
 )
-def test_settling_survives_a_lost_commit_and_copies_in_two_batches(spark, odd_inputs, tmp_path, follow, folder, expected):
+def test_streams_survive_a_lost_commit_and_split_copies(spark, odd_inputs, tmp_path, follow, folder, expected):
     events = read_rows(f"{odd_inputs}/dialogue_events.parquet")
-    cut = next(i for i in range(900, 2000) if events[i - 1] == events[i] and events[i]["ts"] == events[i]["received_at"])
+    between_copies = (i for i in range(900, len(events)) if events[i - 1] == events[i])
+    cut = next(i for i in between_copies if events[i]["ts"] == events[i]["received_at"])
     write_inputs(tmp_path / "inbox", bot_training=read_rows(f"{odd_inputs}/bot_training.parquet"))
     write_inputs(tmp_path / "inbox/dialogue_events/first", dialogue_events=events[:cut])
     follow(spark, f"{tmp_path}/inbox", str(tmp_path))
@@ -112,14 +115,16 @@ def test_settling_survives_a_lost_commit_and_copies_in_two_batches(spark, odd_in
 
 
 def test_strict_validation_wants_real_dates_in_order(spark, tmp_path):
-    entries = [("depart_date", "2025-13-45"), ("depart_date", "2025-05-02"), ("return_date", "2025-05-01"), ("return_date", None)]
+    entries = [("depart_date", "2025-13-45"), ("depart_date", "2025-05-02")]
+    entries += [("return_date", "2025-05-01"), ("return_date", None)]
     inputs = write_inputs(tmp_path, dialogue_events=[(i, 1, START, START, "slot", *x) for i, x in enumerate(entries)])
     judged = validate(load(spark, inputs, "dialogue_events"), strict=True).select("event_id", "reason")
     assert_rows(judged, [(0, "bad_date"), (1, None), (2, "before_departure"), (3, None)])
 
 
-def test_intents(spark, data_dir, replay):
-    rows = assistant.intent_classification(spark, data_dir).toPandas()
+@runs(assistant.intent_classification)
+def test_intents(result, replay):
+    rows = result.toPandas()
     assert set(rows.event_id) == {row[0] for row in replay.utterance_entities() if row[1] is not None}
     assert sum(rows.split == "train") == len(rows) * 4 // 5
     unsure = (rows.confidence < 0.3) | (rows.confidence - rows.runner_up < 0.1)

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import assert_matches_sql, open_tables, physical_plan, read_rows, write_inputs
+from tests.support import assert_matches_sql, open_tables, physical_plan, read_rows, runs, write_inputs
 from tidewell.plans import energy, energy_sql
 
 CASES = [
@@ -19,8 +19,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_sql(spark, data_dir, duck, job, sql):
-    assert_matches_sql(job(spark, data_dir), duck, sql)
+def test_job_matches_sql(result, duck, sql):
+    assert_matches_sql(result, duck, sql)
 
 
 def test_panel_is_built_from_csv_and_overwrites_an_earlier_run(spark, tmp_path):
@@ -54,7 +54,8 @@ def test_panel_is_built_from_csv_and_overwrites_an_earlier_run(spark, tmp_path):
     assert len(read_rows(tmp_path / "out/merged_panel")) == 3
 
 
-def test_a_report_reads_only_its_columns_and_years(spark, data_dir):
-    plan = physical_plan(energy.top_biofuel_shares(spark, data_dir))
+@runs(energy.top_biofuel_shares)
+def test_a_report_reads_only_its_columns_and_years(result):
+    plan = physical_plan(result)
     assert "coal_consumption" not in plan
     assert "GreaterThanOrEqual(year" in plan

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, open_tables, read_rows, write_inputs
+from tests.support import assert_matches_sql, assert_rows, open_tables, read_rows, runs, write_inputs
 from tidewell.functions.times import parse_day, parse_time
 from tidewell.operators.series import forecasting
 from tidewell.operators.series.arima import Order, fit_arima
@@ -47,8 +47,8 @@ def series_of(spark, **values):
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_sql(spark, data_dir, duck, job, sql):
-    assert_matches_sql(job(spark, data_dir), duck, sql, tolerance=1e-8)
+def test_job_matches_sql(result, duck, sql):
+    assert_matches_sql(result, duck, sql, tolerance=1e-8)
 
 
 def test_only_real_times_in_the_one_format_parse(spark):
@@ -81,7 +81,8 @@ def test_upsert_resumes_after_a_torn_delivery(spark, tmp_path):
     assert len(read_rows(out / "daily_totals/batch=2025")) == 1
 
 
-def test_autocorrelation_matches_direct_solution(spark, data_dir, zones):
+@runs(load.load_autocorrelation)
+def test_autocorrelation_matches_direct_solution(result, zones):
     expected = []
     for zone, values in zones.items():
         x = np.diff(values)
@@ -93,7 +94,7 @@ def test_autocorrelation_matches_direct_solution(spark, data_dir, zones):
                 partial = np.linalg.solve(toeplitz, r[1 : lag + 1])[-1]
                 band = 1.96 * math.sqrt((1 + 2 * r[1:lag] @ r[1:lag]) / len(x))
                 expected.append((zone, lag, r[lag], band, partial, 1.96 / math.sqrt(len(x))))
-    assert_rows(load.load_autocorrelation(spark, data_dir), expected, tolerance=1e-8)
+    assert_rows(result, expected, tolerance=1e-8)
 
 
 def dickey_fuller(values, lags, skip):
@@ -106,8 +107,9 @@ def dickey_fuller(values, lags, skip):
     return n * math.log(error / n) + 2 * k, coefficients[0] / math.sqrt(error / (n - k) * inverse[0] @ inverse[0])
 
 
-def test_stationarity_matches_plain_regressions(spark, data_dir, zones):
-    rows = {row.zone_id: row for row in load.load_stationarity_test(spark, data_dir).collect()}
+@runs(load.load_stationarity_test)
+def test_stationarity_matches_plain_regressions(result, zones):
+    rows = {row.zone_id: row for row in result.collect()}
     assert set(rows) == {zone for zone, values in zones.items() if len(values) >= 30 and np.ptp(values) > 0}
     for zone, row in rows.items():
         values, n = zones[zone], len(zones[zone])
@@ -129,9 +131,9 @@ def test_unit_roots_and_differences_of_known_processes(spark):
     assert_rows(choose_differences(series, 12), [("noise", 0, 0), ("walk", 0, 1), ("season", 1, 0), ("line", 0, 1)])
 
 
-@pytest.mark.parametrize("job", [load.load_arima_forecast, load.load_integrated_forecast])
-def test_forecasts_keep_up_with_the_baseline(spark, data_dir, duck, zones, tmp_path, job):
-    forecasts = job(spark, data_dir, str(tmp_path)).toPandas().sort_values(["zone_id", "week_end"])
+@runs(load.load_arima_forecast, load.load_integrated_forecast)
+def test_forecasts_keep_up_with_the_baseline(result, out_dir, duck, zones):
+    forecasts = result.toPandas().sort_values(["zone_id", "week_end"])
     baseline = dict(duck.execute(f"SELECT zone_id, mae FROM ({load_sql.BASELINE_BACKTEST})").fetchall())
     assert set(forecasts.zone_id) == {zone for zone, values in zones.items() if len(values) >= 200}
     ratios = []
@@ -143,21 +145,32 @@ def test_forecasts_keep_up_with_the_baseline(spark, data_dir, duck, zones, tmp_p
             assert (np.diff(rows.upper_95 - rows.lower_95) >= -1e-9).all()
             ratios.append((rows.actual - rows.forecast).abs().mean() / baseline[zone])
     assert np.median(ratios) <= 1.4
-    assert len(read_rows(tmp_path / "test_metrics")) == len(ratios)
-    assert len(read_rows(tmp_path / "skipped_zones")) == len(zones) - len(ratios)
+    assert len(read_rows(out_dir / "test_metrics")) == len(ratios)
+    assert len(read_rows(out_dir / "skipped_zones")) == len(zones) - len(ratios)
 
 
-def test_order_search_ends_in_a_local_minimum(spark, data_dir, zones, tmp_path):
-    trials = load.load_order_selection(spark, data_dir, str(tmp_path)).toPandas()
+@runs(load.load_forecast_comparison)
+def test_comparison_marks_the_lowest_error_of_each_zone(result, duck):
+    scores = result.toPandas()
+    baseline = dict(duck.execute(f"SELECT zone_id, mae FROM ({load_sql.BASELINE_BACKTEST})").fetchall())
+    assert set(scores.model) == {"baseline", "level", "integrated"}
+    assert scores[scores.model == "baseline"].set_index("zone_id").mae.to_dict() == pytest.approx(baseline)
+    assert scores[scores.is_best].set_index("zone_id").mae.to_dict() == scores.groupby("zone_id").mae.min().to_dict()
+
+
+@runs(load.load_order_selection)
+def test_order_search_ends_in_a_local_minimum(result, out_dir, zones):
+    trials = result.toPandas()
     assert set(trials.zone_id) == {zone for zone, values in zones.items() if len(values) >= 200 and np.ptp(values) > 0}
     for _, rows in trials.groupby("zone_id"):
         orders = rows[list(forecasting.SEARCHED_ORDERS)].to_numpy()
         (best,) = orders[rows.chosen]
         assert rows.aic[rows.chosen].item() == rows.aic.min()
         neighbours = {tuple(best + step) for step in [*np.eye(4, dtype=int), *-np.eye(4, dtype=int)]}
-        assert {(1, 1, 1, 1)} | {near for near in neighbours if 0 <= min(near) <= max(near) <= 7} <= set(map(tuple, orders))
+        required = {(1, 1, 1, 1)} | {near for near in neighbours if 0 <= min(near) <= max(near) <= 7}
+        assert required <= set(map(tuple, orders))
         assert rows.d.nunique() == rows.seasonal_d.nunique() == 1
-    assert len(read_rows(tmp_path / "chosen_orders")) == len(read_rows(tmp_path / "residual_summary"))
+    assert len(read_rows(out_dir / "chosen_orders")) == len(read_rows(out_dir / "residual_summary"))
 
 
 def test_arima_recovers_the_process_behind_a_series():

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain_graph as plain
-from tests.support import assert_matches_sql, assert_rows, open_tables, read_rows, write_inputs
+from tests.support import assert_matches_sql, assert_rows, open_tables, read_rows, runs, write_inputs
 from tidewell.operators import joins
-from tidewell.operators.graph import memberships
+from tidewell.operators.graph import betweenness, memberships
 from tidewell.operators.graph.components import connected_components
 from tidewell.operators.graph.network import Network, clustering
 from tidewell.plans import network, network_sql
@@ -44,52 +44,70 @@ def ranked(rows):
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_sql(spark, data_dir, duck, job, sql):
-    assert_matches_sql(job(spark, data_dir), duck, sql)
+def test_job_matches_sql(result, duck, sql):
+    assert_matches_sql(result, duck, sql)
 
 
-def test_cohort_summary(spark, data_dir, cohort):
+@runs(network.cohort_graph_summary)
+def test_cohort_summary(result, cohort):
     n, m = len(cohort), sum(map(len, cohort.values())) // 2
     connected = len(set(plain.components(cohort).values())) == 1
     far = [row[2] for row in plain.closeness(cohort).values()]
     extent = (min(far), max(far), far.count(max(far))) if connected else (None, None, None)
     closed = [np.mean([b in cohort[a] for a, b in combinations(near, 2)] or [0]) for near in cohort.values()]
     expected = (n, m, 2 * m / (n * (n - 1)), connected, *extent, np.mean(closed))
-    assert_rows(network.cohort_graph_summary(spark, data_dir), [expected])
+    assert_rows(result, [expected])
 
 
-def test_cohort_betweenness(spark, data_dir, cohort):
-    assert_rows(network.cohort_betweenness(spark, data_dir), ranked(plain.betweenness(cohort).items()))
+@runs(network.cohort_betweenness)
+def test_cohort_betweenness(result, cohort):
+    assert_rows(result, ranked(plain.betweenness(cohort).items()))
 
 
-def test_cohort_closeness(spark, data_dir, cohort):
+@runs(network.cohort_closeness)
+def test_cohort_closeness(result, cohort):
     expected = ranked([(node, *row) for node, row in plain.closeness(cohort).items()])
-    assert_rows(network.cohort_closeness(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_cohort_clique(spark, data_dir, cohort):
+@runs(network.cohort_centralities)
+def test_cohort_centralities(result, cohort):
+    between, close = plain.betweenness(cohort), plain.closeness(cohort)
+    expected = [
+        (node, len(cohort[node]) / (len(cohort) - 1), between[node], close[node][-1], score)
+        for node, score, _, _ in plain.eigenvector(cohort)
+    ]
+    assert_rows(result, expected)
+
+
+@runs(network.cohort_maximum_clique)
+def test_cohort_clique(result, cohort):
     clique = plain.maximum_clique(cohort)
     expected = [(a, b, cohort[a][b], len(clique)) for a, b in combinations(clique, 2)]
-    assert_rows(network.cohort_maximum_clique(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_components(spark, data_dir, costars):
+@runs(network.costar_components)
+def test_components(result, costars):
     expected = [(node, *row) for node, row in plain.components(costars).items()]
-    assert_rows(network.costar_components(spark, data_dir), expected)
+    assert_rows(result, expected)
 
 
-def test_eigenvector(spark, data_dir, costars):
-    assert_rows(network.costar_eigenvector(spark, data_dir), plain.eigenvector(costars))
+@runs(network.costar_eigenvector)
+def test_eigenvector(result, costars):
+    assert_rows(result, plain.eigenvector(costars))
 
 
-def test_k_core(spark, data_dir, costars, tmp_path):
+@runs(network.costar_k_core)
+def test_k_core(result, out_dir, costars):
     expected = plain.k_core(costars, 15)
-    assert_rows(network.costar_k_core(spark, data_dir, str(tmp_path)), expected)
-    assert 2 * len(read_rows(tmp_path / "core_edges")) == sum(row[1] for row in expected)
+    assert_rows(result, expected)
+    assert 2 * len(read_rows(out_dir / "core_edges")) == sum(row[1] for row in expected)
 
 
-def test_communities_come_close_to_sequential_louvain(spark, data_dir, costars):
-    rows = network.costar_communities(spark, data_dir).collect()
+@runs(network.costar_communities)
+def test_communities_come_close_to_sequential_louvain(result, costars):
+    rows = result.collect()
     label, component = {row.actor_id: row.community for row in rows}, plain.components(costars)
     sizes = Counter(label.values())
     assert len(rows) == len(costars)
@@ -100,16 +118,18 @@ def test_communities_come_close_to_sequential_louvain(spark, data_dir, costars):
     assert rows[0].modularity >= 0.95 * plain.louvain_modularity(costars)
 
 
-def test_estimated_betweenness(spark, data_dir, costars):
-    estimates, exact = dict(network.costar_betweenness_approx(spark, data_dir).collect()), plain.betweenness(costars)
+@runs(network.costar_betweenness_approx)
+def test_estimated_betweenness(result, costars):
+    estimates, exact = dict(result.collect()), plain.betweenness(costars)
     assert estimates.keys() == exact.keys()
     assert all(abs(estimates[node] - value) <= 0.03 and (value or not estimates[node]) for node, value in exact.items())
     top = sorted(exact, key=exact.get)[-100:]
     assert sum(abs(estimates[node] - exact[node]) for node in top) <= 0.25 * sum(exact[node] for node in top)
 
 
-def test_estimated_closeness(spark, data_dir, costars):
-    estimates, exact = dict(network.costar_closeness_approx(spark, data_dir).collect()), plain.closeness(costars)
+@runs(network.costar_closeness_approx)
+def test_estimated_closeness(result, costars):
+    estimates, exact = dict(result.collect()), plain.closeness(costars)
     assert estimates.keys() == exact.keys()
     assert np.mean([abs(estimates[node] / row[-1] - 1) <= 0.05 for node, row in exact.items()]) >= 0.95
 
@@ -127,6 +147,15 @@ def test_summary_by_hand(spark, edges, expected):
     assert_rows(network.graph_summary(edge_table(spark, edges)), [expected])
 
 
+def test_betweenness_of_a_graph_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(betweenness, "MAX_BROADCAST_ROWS", 0)
+    groups = [(1, 2, 3, 4), (3, 4, 5), (5, 6), (2, 7), (7, 5), (8, 9), (9, 10)]
+    members = local_table(spark, [(node, n) for n, group in enumerate(groups) for node in group], "id long, grp long")
+    graph = plain.graph_of((a, b, 1) for group in groups for a, b in combinations(group, 2))
+    scores = betweenness.betweenness(Network.from_memberships(memberships.group_memberships(members)))
+    assert_rows(scores, plain.betweenness(graph).items())
+
+
 def test_the_last_weight_of_a_pair_wins(spark):
     edges = local_table(spark, [(1, 2, 5, 0), (2, 1, 3, 1), (4, 4, 9, 2)], "src long, dst long, weight long, line int")
     assert_rows(memberships.undirected(edges, F.col("line")), [(1, 2, 3)])

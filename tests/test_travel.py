@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.plain_travel import Replay
-from tests.support import assert_rows, physical_plan, read_rows, write_inputs
+from tests.support import assert_rows, physical_plan, read_rows, runs, write_inputs
 from tidewell.plans import travel
 
 NOW = datetime(2025, 3, 1)
@@ -30,8 +30,8 @@ ODD_DOCUMENTS = [
     {"data": "sorry"},
     {"data": {"hotels": [None, {}, {"accessibilityLabel": "a\nb\nAmatEUR\n\nkept", "property": {"name": "- x"}}] * 4}},
     {"block": [], "data": {"block": [{"block_text": {"policies": [{"content": "x"}]}}], "rooms": {"9": {}, "1": {}}}},
-    {"data": {"block": [None, {"room_id": 2}, {"room_id": 1}, {"room_id": 2}, {"room_id": 3}], "rooms": {"2": None, "1": {}}}},
-    {"data": {"popular_landmarks": [], "closest_landmarks": [{"distance": 1.005}, {"distance": 2.675}, None, {"distance": 3}]}},
+    {"data": {"block": [None, *({"room_id": room} for room in (2, 1, 2, 3))], "rooms": {"2": None, "1": {}}}},
+    {"data": {"popular_landmarks": [], "closest_landmarks": [None, *({"distance": km} for km in (1.005, 2.675, 3))]}},
     {"data": {"flightOffers": [{}, None, {"segments": [{"totalTime": 9000, "legs": [{}, None]}, {"legs": []}, None]}]}},
 ]
 
@@ -54,14 +54,14 @@ def odd_inputs(tmp_path_factory):
     return write_inputs(tmp_path_factory.mktemp("odd"), api_responses=rows * 2, dialogue_events=[], bot_training=[])
 
 
-@pytest.mark.parametrize("job", [*FLAT_JOBS, travel.cheapest_itinerary, travel.cheapest_itinerary_stream])
-def test_job_matches_plain_python(spark, data_dir, replay, job):
-    assert_rows(job(spark, data_dir), getattr(replay, job.__name__)())
+@runs(*FLAT_JOBS, travel.cheapest_itinerary, travel.cheapest_itinerary_stream)
+def test_job_matches_plain_python(result, replay, job):
+    assert_rows(result, getattr(replay, job.__name__)())
 
 
-@pytest.mark.parametrize("job", FLAT_JOBS)
-def test_odd_bodies(spark, odd_inputs, job):
-    assert_rows(job(spark, odd_inputs), getattr(Replay(odd_inputs), job.__name__)())
+@runs(*FLAT_JOBS)
+def test_odd_bodies(odd_result, odd_inputs, job):
+    assert_rows(odd_result, getattr(Replay(odd_inputs), job.__name__)())
 
 
 def test_ingest_stores_every_request_once_even_when_rerun(spark, odd_inputs, tmp_path):
@@ -72,8 +72,9 @@ def test_ingest_stores_every_request_once_even_when_rerun(spark, odd_inputs, tmp
     assert {row["body"] for row in read_rows(tmp_path / "quarantine")} == {*BROKEN_BODIES, "{}", '{"data": null}'}
 
 
-def test_the_kind_filter_reaches_the_scan_and_no_filter_parses_again(spark, data_dir):
-    plan = physical_plan(travel.flight_legs(spark, data_dir))
+@runs(travel.flight_legs)
+def test_the_kind_filter_reaches_the_scan_and_no_filter_parses_again(result):
+    plan = physical_plan(result)
     assert "EqualTo(kind,flights)" in plan
     assert sum("from_json" in line for line in plan.splitlines()) == 1
 

@@ -37,15 +37,15 @@ def _per_form(forms: Forms, expression: str) -> Column:
 
 def form_progress(events: DataFrame, forms: Forms) -> DataFrame:
     """Tell for every conversation and form how many slots hold a valid value, and which to ask for next."""
-    place = F.expr("struct(struct(ts, event_id) as place, name, value)")
+    event = F.expr("struct(struct(ts, event_id) as place, name, value)")
     watched = {column: is_event("slot", slot) for slot, column in _slot_columns(forms).items()}
     watched |= {"reset": F.expr(IS_RESET), "opened": is_event("action", *forms)}
-    latest = validate(events).groupBy(CONVERSATION)
-    latest = latest.agg(*(F.max(F.when(condition, place)).alias(name) for name, condition in watched.items()))
+    latest = [F.max(F.when(condition, event)).alias(name) for name, condition in watched.items()]
+    conversations = validate(events).groupBy(CONVERSATION).agg(*latest)
 
     values = _per_form(forms, "if(reset.place > {0}.place, null, {0}.value)")
+    rows = conversations.select(CONVERSATION, "opened", F.explode(values).alias("form", "values"))
     required = F.create_map(*(F.lit(item) for form, slots in forms.items() for item in (form, list(slots))))
-    rows = latest.select(CONVERSATION, "opened", F.explode(values).alias("form", "values"))
     slots = required.cast("map<string, array<string>>")[F.col("form")]
     return rows.withColumn("missing", F.filter(slots, lambda _, i: F.get("values", i).isNull())).selectExpr(
         CONVERSATION,
@@ -94,6 +94,5 @@ def completed_requests(stretches: DataFrame) -> DataFrame:
 
 def compacted_log(stretches: DataFrame) -> DataFrame:
     """Give each conversation the few ``events`` that recreate its final state: filled slots and a form still open."""
-    still_open = "if(completion is null, opened, null)"
-    events = f"max_by(array_compact(array_append(last.entries, {still_open})), struct(last.ts, last.event_id)) as events"
-    return stretches.groupBy(CONVERSATION).agg(F.expr(events))
+    events = "array_compact(array_append(last.entries, if(completion is null, opened, null)))"
+    return stretches.groupBy(CONVERSATION).agg(F.expr(f"max_by({events}, (last.ts, last.event_id)) as events"))

@@ -6,13 +6,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.arrays import once, or_empty
+from tidewell.functions.arrays import argmax, once, or_empty
 from tidewell.functions.documents import parse_object
 from tidewell.functions.strings import character_grams, find_all, words
 from tidewell.operators.learning.examples import shuffled, task_count
 from tidewell.operators.tables import decode_labels, distinct_labels, encode_labels
-from tidewell.operators.text.classifiers import argmax
-from tidewell.runtime import materialize_counted
+from tidewell.runtime import materialize_counted, parallelism
 
 MARK = r"\[([^\[\]]*)\]\(([^()]*)\)"
 FALLBACK = "fallback"
@@ -69,7 +68,9 @@ def classify_intents(training: DataFrame, messages: DataFrame) -> DataFrame:
         learner = LogisticRegression(labelCol="label_index", weightCol="count", family="multinomial", maxIter=15)
         with shuffled(rows, task_count(rows, n_texts, TYPICAL_FEATURES_PER_MESSAGE)) as cached:
             model = learner.setRegParam(0.1).fit(cached)
-        scored = model.transform(_with_features(messages)).withColumn("p", once(vector_to_array("probability")))
+        # Scoring a message costs far more than moving it.
+        spread = messages.repartition(parallelism(messages.sparkSession))
+        scored = model.transform(_with_features(spread)).withColumn("p", once(vector_to_array("probability")))
     ranked = scored.select(
         *messages.columns,
         argmax("p").alias("top_intent"),

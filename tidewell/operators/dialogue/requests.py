@@ -47,7 +47,9 @@ def _in_context(
 
 def resolve_hotels(events: DataFrame, searches: DataFrame) -> DataFrame:
     """Find the listed hotel that each question means, by name in any case or else by id."""
-    listed = F.transform(shown_hotels(), lambda x: F.struct(x.hotel_id.alias("id"), F.lower(x.short_name).alias("name")))
+    listed = F.transform(
+        shown_hotels(), lambda hotel: F.struct(hotel.hotel_id.alias("id"), F.lower(hotel.short_name).alias("name"))
+    )
     by_name = "filter(shown, x -> x.id is not null and x.name = lower(wanted))"
     status = """case
         when coalesce(array_size(shown), 0) = 0 then 'no_search'

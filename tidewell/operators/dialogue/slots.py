@@ -19,12 +19,8 @@ def _as_number(digits: Column) -> Column:
     return F.struct(F.length(digits).alias("length"), digits.alias("digits"))
 
 
-def validate(events: DataFrame, strict: bool = False) -> DataFrame:
-    """Add the normalised ``value`` of every slot event, or the ``reason`` for rejecting it; other events pass.
-
-    Dates need only have the right shape, unless ``strict``: then they must exist, and a return may not come
-    before the departure.
-    """
+def _check_shapes(events: DataFrame, strict: bool) -> DataFrame:
+    """Judge every slot entry on its own."""
     text, is_count = F.col("text"), is_event("slot", *COUNT_SLOTS)
     is_date = text.rlike(DATE_SHAPE) & (text.try_cast("date").isNotNull() if strict else F.lit(True))
     reason = (
@@ -34,18 +30,32 @@ def validate(events: DataFrame, strict: bool = False) -> DataFrame:
         .when(is_count & ~text.rlike(POSITIVE_DIGITS), "not_positive")
     )
     entered = F.when(is_count, F.regexp_extract(text, POSITIVE_DIGITS, 1)).when(F.col("event_type") == "slot", text)
-    checked = events.withColumn("reason", reason).withColumn("value", F.when(F.isnull("reason"), entered))
+    return events.withColumn("reason", reason).withColumn("value", F.when(F.isnull("reason"), entered))
+
 
-    # Only the few slots that limit each other need the conversation's history.
+def _check_limits(events: DataFrame, strict: bool) -> DataFrame:
+    """Judge entries against the valid value that another slot has at that moment."""
     value, limits = F.col("value"), ["people", "depart_date"] if strict else ["people"]
-    related = is_event("slot", *COUNT_SLOTS, *(DATE_SLOTS if strict else ())) | F.expr(IS_RESET)
-    with_limits = since_reset(checked.where(related), {slot: (is_event("slot", slot), value) for slot in limits})
-    exceeds = F.isnotnull("people") & (_as_number(value) > _as_number(F.col("people")))
-    conflict = F.when(is_event("slot", "rooms") & exceeds, "too_many_rooms")
+    exceeds_people = F.isnotnull("people") & (_as_number(value) > _as_number(F.col("people")))
+    conflict = F.when(is_event("slot", "rooms") & exceeds_people, "too_many_rooms")
     if strict:
         conflict = conflict.when(is_event("slot", "return_date") & (value < F.col("depart_date")), "before_departure")
-    judged = with_limits.withColumns({"reason": F.coalesce("reason", conflict), "value": F.when(conflict.isNull(), value)})
-    return judged.drop(*limits).unionByName(checked.where(~related))
+    return (
+        since_reset(events, {slot: (is_event("slot", slot), value) for slot in limits})
+        .withColumns({"reason": F.coalesce("reason", conflict), "value": F.when(conflict.isNull(), value)})
+        .drop(*limits)
+    )
+
+
+def validate(events: DataFrame, strict: bool = False) -> DataFrame:
+    """Add the normalised ``value`` of every slot event, or the ``reason`` for rejecting it; other events pass.
+
+    Dates need only have the right shape, unless ``strict``: then they must exist, and a return may not come
+    before the departure. Only the slots that limit each other are shuffled.
+    """
+    checked = _check_shapes(events, strict)
+    related = is_event("slot", *COUNT_SLOTS, *(DATE_SLOTS if strict else ())) | F.expr(IS_RESET)
+    return _check_limits(checked.where(related), strict).unionByName(checked.where(~related))
 
 
 def last_writes(events: DataFrame) -> DataFrame:

@@ -50,8 +50,9 @@ def _distance_totals(members: SaltedTable, sources: DataFrame) -> DataFrame:
 def closeness(members: SaltedTable) -> DataFrame:
     """Return exact distance totals, ``eccentricity`` and ``closeness``, scaled down in small components."""
     nodes = with_position(members.rows.select("id").distinct(), ["id"])
-    totals = _distance_totals(members, nodes).selectExpr("id", "n_sources - 1 n_reached", "total_distance", "eccentricity")
-    return totals.withColumn("closeness", F.expr(f"n_reached / total_distance * (n_reached / {nodes.count() - 1})"))
+    totals = _distance_totals(members, nodes).withColumn("n_reached", F.expr("n_sources - 1"))
+    score = f"n_reached / total_distance * (n_reached / {nodes.count() - 1}) as closeness"
+    return totals.selectExpr("id", "n_reached", "total_distance", "eccentricity", score)
 
 
 def estimate_closeness(members: SaltedTable, pivots: int = 256) -> DataFrame:

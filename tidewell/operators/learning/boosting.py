@@ -60,7 +60,8 @@ def _best_stump(histogram: np.ndarray, thresholds: np.ndarray) -> Stump:
     best = np.unravel_index(errors.argmin(), errors.shape)
     error = float(errors[best])
     alpha = float(np.log((1 - error) / error)) if error else 1.0
-    return Stump(int(best[0]), float(thresholds[best]), int(left[best].argmax()), int(right[best].argmax()), error, alpha)
+    majorities = int(left[best].argmax()), int(right[best].argmax())
+    return Stump(int(best[0]), float(thresholds[best]), *majorities, error, alpha)
 
 
 def fit_adaboost(examples: Examples, n_stumps: int = 50) -> dict[int, BoostedStumps]:

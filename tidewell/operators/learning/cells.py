@@ -7,10 +7,11 @@ again inside a task, keep the work within a large cell near-linear.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrow import to_lists, to_matrix
@@ -23,6 +24,14 @@ MAX_CELLS = 1 << 15
 SAMPLE_PER_CELL = 32
 
 
+class Distances(NamedTuple):
+    """The squared distances between some queries and some points, both given by their row numbers."""
+
+    queries: np.ndarray
+    points: np.ndarray
+    squares: np.ndarray
+
+
 @dataclass(frozen=True)
 class Cells:
     """A complete binary tree of cuts: node ``i`` sends points with ``x[axes[i]] <= cuts[i]`` to node ``2i``."""
@@ -47,13 +56,18 @@ class Cells:
 
     @classmethod
     def for_table(cls, points: DataFrame, n_points: int) -> "Cells":
-        """Choose task-sized cells for distinct ``features`` from a sample of bounded size."""
+        """Choose task-sized cells for rows of ``id`` and ``features`` from a repeatable sample of bounded size."""
         spread = min(parallelism(points.sparkSession), n_points // (2 * POINTS_PER_BLOCK))
         n_cells = min(max(spread, n_points // POINTS_PER_TASK, 1), MAX_CELLS)
         size = n_cells * SAMPLE_PER_CELL
-        sample = points.select("features").sample(min(size / max(n_points, 1), 1.0), seed=0).limit(2 * size).toArrow()
+        is_drawn = F.xxhash64("id") / 2.0**64 + 0.5 < size / max(n_points, 1)
+        sample = points.where(is_drawn).select("id", "features").limit(4 * size).toArrow().sort_by("id")
         return cls.fit(to_matrix(sample["features"]), n_cells if len(sample) else 1)
 
+    def grouped(self, placed: DataFrame) -> GroupedData:
+        """Group rows by ``cell`` over enough tasks, since the work in a cell far outweighs its size."""
+        return placed.repartition(max(parallelism(placed.sparkSession), len(self.cuts)), "cell").groupBy("cell")
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """Return the cell that holds each point."""
         nodes = np.ones(len(points), int)
@@ -105,17 +119,17 @@ class BlockIndex:
         self.cells = Cells.fit(points, len(points) / POINTS_PER_BLOCK)
         self.blocks = _by_cell(np.arange(len(points)), self.cells.home(points))
 
-    def at_home(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield query numbers, point numbers and their squared distances, for the block that holds each query."""
+    def at_home(self, queries: np.ndarray) -> Iterator[Distances]:
+        """Measure each query against the block that holds it."""
         return self._measure(queries, np.arange(len(queries)), self.cells.home(queries))
 
-    def around(self, queries: np.ndarray, squared_radii: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Yield the same for the other blocks within each query's radius."""
+    def around(self, queries: np.ndarray, squared_radii: np.ndarray) -> Iterator[Distances]:
+        """Measure each query against the other blocks within its radius."""
         return self._measure(queries, *self.cells.nearby(queries, squared_radii))
 
-    def _measure(self, queries: np.ndarray, owners: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _measure(self, queries: np.ndarray, owners: np.ndarray, cells: np.ndarray) -> Iterator[Distances]:
         for cell, visitors in _by_cell(owners, cells).items():
             if cell in self.blocks:
                 for asking in np.array_split(visitors, math.ceil(len(visitors) / QUERIES_PER_BLOCK)):
                     axes = zip(queries[asking].T, self.points[self.blocks[cell]].T)
-                    yield asking, self.blocks[cell], sum(np.subtract.outer(a, b) ** 2 for a, b in axes)
+                    yield Distances(asking, self.blocks[cell], sum(np.subtract.outer(a, b) ** 2 for a, b in axes))

@@ -16,7 +16,7 @@ from tidewell.functions.arrow import to_matrix
 from tidewell.operators.graph.components import connected_components, smallest_connected
 from tidewell.operators.joins import SaltedTable
 from tidewell.operators.learning.cells import BlockIndex, Cells
-from tidewell.runtime import materialize, materialize_counted, parallelism
+from tidewell.runtime import materialize, materialize_counted
 
 # Widens the search a little, so that rounding never hides a neighbour exactly on the radius.
 MARGIN = 1 + 1e-9
@@ -74,8 +74,7 @@ def dbscan(rows: DataFrame, radius: float, min_points: int) -> DataFrame:
     def per_cell(df: DataFrame, work: Callable[[pa.Table, float], pa.Table], schema: str) -> DataFrame:
         visited = F.array_prepend(cells.nearby_column(F.lit(radius**2 * MARGIN)), cells.home_column())
         placed = df.select("*", F.posexplode(visited).alias("visit", "cell")).withColumn("at_home", F.expr("visit = 0"))
-        groups = placed.repartition(max(parallelism(df.sparkSession), len(cells.cuts)), "cell").groupBy("cell")
-        return materialize(groups.applyInArrow(lambda cell: work(cell, radius), schema))
+        return materialize(cells.grouped(placed).applyInArrow(lambda cell: work(cell, radius), schema))
 
     counted = per_cell(points, _count_neighbours, "id bigint, features array<double>, n_neighbours bigint")
     counted = counted.withColumn("is_core", F.col("n_neighbours") >= min_points)

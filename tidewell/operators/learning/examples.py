@@ -99,7 +99,7 @@ class Examples:
 
         return add_partials(self.rows.mapInArrow(summarize_task, PARTIAL_SCHEMA), self.tasks)
 
-    def sum_per_run(self, shape: tuple[int, ...], term: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    def sum_per_run(self, shape: tuple[int, ...], term: Callable[..., np.ndarray]) -> np.ndarray:
         """Make one pass that adds up ``term(run, features, labels)`` over the training rows of every run."""
         runs = self.runs
 

@@ -19,17 +19,18 @@ MAX_ATTEMPTS = 4
 
 def kmeans(rows: DataFrame, ks: Sequence[int], width: int, seed: int = 0) -> DataFrame:
     """Cluster (``id``, ``features``) rows once for every ``k``, repeatably, and add ``k`` and ``cluster``."""
-    n_rows, n_points = rows.agg(F.count("*"), F.count_distinct("features")).first()
+    n_rows = rows.count()
     with shuffled(rows.withColumn("vector", array_to_vector("features")), task_count(rows, n_rows, width)) as vectors:
 
         def assign(k: int) -> DataFrame:
-            if n_points < 2:
+            if not n_rows:
                 return vectors.withColumn("cluster", F.lit(0))
             # Many copies of a point can starve the start of candidates, and a cluster can run empty; both are rare.
             for attempt in range(MAX_ATTEMPTS):
                 estimator = KMeans(k=k, maxIter=100, tol=1e-3, seed=seed + attempt, initSteps=2 + attempt * k)
                 model = estimator.setFeaturesCol("vector").setPredictionCol("cluster").fit(vectors)
-                if np.count_nonzero(model.summary.clusterSizes) == min(k, n_points):
+                filled = np.count_nonzero(model.summary.clusterSizes)
+                if filled == k or filled == vectors.select("features").distinct().count():
                     break
             return model.transform(vectors)
 

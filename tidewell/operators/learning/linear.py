@@ -61,18 +61,36 @@ class LinearModel:
         return sigmoid(self.margin(features))
 
 
-def _newton_target(weights, gradient, hessian, l1, l2) -> np.ndarray:
-    """Minimise the penalised quadratic model of every fit, by coordinate descent where L1 is involved."""
-    identity = np.eye(weights.shape[-1])
-    gradient, hessian = gradient + l2 * weights, hessian + identity * (l2[..., None] + 1e-9)
-    smooth = weights - np.linalg.solve(hessian, gradient[..., None])[..., 0]
-    target = weights.copy()
+def _derivatives(loss: Loss, weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """For each row of ``weights``, return the summed loss, its gradient and its flattened Hessian."""
+    x, signs = np.column_stack([features, np.ones(len(labels))]), 2.0 * labels - 1
+    return np.array(
+        [
+            np.r_[values.sum(), (slopes * signs) @ x, (x.T * curvatures @ x).ravel()]
+            for values, slopes, curvatures in zip(*loss(weights @ x.T * signs))
+        ]
+    )
+
+
+def _newton_step(
+    weights: np.ndarray, derivatives: np.ndarray, l1: np.ndarray, l2: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Minimise the penalised quadratic model of every fit; return the new weights and the decrease they promise.
+
+    The model is solved directly, or by coordinate descent where L1 is involved (Friedman et al., 2010).
+    """
+    size = weights.shape[-1]
+    gradient = derivatives[..., 1 : size + 1] + l2 * weights
+    hessian = derivatives[..., size + 1 :].reshape(*weights.shape, size) + np.eye(size) * (l2[..., None] + 1e-9)
+    sparse = weights.copy()
     for _ in range(COORDINATE_SWEEPS if l1.any() else 0):
-        for j in range(len(identity)):
+        for j in range(size):
             curvature = hessian[..., j, j]
-            free = target[..., j] - (gradient[..., j] + (hessian[..., j] * (target - weights)).sum(-1)) / curvature
-            target[..., j] = np.sign(free) * np.maximum(np.abs(free) - l1[..., j] / curvature, 0)
-    return np.where(l1.any(axis=-1, keepdims=True), target, smooth)
+            free = sparse[..., j] - (gradient[..., j] + (hessian[..., j] * (sparse - weights)).sum(-1)) / curvature
+            sparse[..., j] = np.sign(free) * np.maximum(np.abs(free) - l1[..., j] / curvature, 0)
+    smooth = weights - np.linalg.solve(hessian, gradient[..., None])[..., 0]
+    target = np.where(l1.any(axis=-1, keepdims=True), sparse, smooth)
+    return target, (gradient * (weights - target) + l1 * (np.abs(weights) - np.abs(target))).sum(axis=-1)
 
 
 def _fit(
@@ -87,20 +105,16 @@ def _fit(
     accepted = weights = np.zeros((len(place), len(penalties), size))
     lowest = np.full(weights.shape[:2], np.inf)
 
-    def derivatives(run: int, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        x, sign = np.column_stack([expand[run](features), np.ones(len(labels))]), 2.0 * labels - 1
-        parts = zip(*loss(weights[place[run]] @ x.T * sign))
-        return np.array([np.r_[value.sum(), (slope * sign) @ x, (x.T * bend @ x).ravel()] for value, slope, bend in parts])
+    def at_current_weights(run: int, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return _derivatives(loss, weights[place[run]], expand[run](features), labels)
 
     for _ in range(MAX_PASSES):
-        sums = examples.sum_per_run((len(penalties), 1 + size + size * size), derivatives)
-        gradient, hessian = sums[..., 1 : size + 1], sums[..., size + 1 :].reshape(*weights.shape, size)
-        objective = sums[..., 0] + (l1 * np.abs(weights) + l2 * weights**2 / 2).sum(axis=-1)
-        improved = (objective <= lowest + 1e-9)[..., None]
+        derivatives = examples.sum_per_run((len(penalties), 1 + size + size * size), at_current_weights)
+        objective = derivatives[..., 0] + (l1 * np.abs(weights) + l2 * weights**2 / 2).sum(axis=-1)
+        improved = (objective <= lowest * (1 + 1e-12))[..., None]
         accepted, lowest = np.where(improved, weights, accepted), np.minimum(objective, lowest)
-        target = np.where(improved, _newton_target(weights, gradient, hessian, l1, l2), (weights + accepted) / 2)
-        promise = ((gradient + l2 * weights) * (weights - target) + l1 * (np.abs(weights) - np.abs(target))).sum(axis=-1)
-        weights = target
+        target, promise = _newton_step(weights, derivatives, l1, l2)
+        weights = np.where(improved, target, (weights + accepted) / 2)
         if improved.all() and np.all(promise <= tolerance * (1 + lowest)):
             accepted = weights
             break

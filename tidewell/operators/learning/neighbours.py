@@ -4,19 +4,20 @@ A query first meets the points of its own cell, which bounds its k-th distance,
 within that bound. Copies of a point are searched for once, and at most k of them per fold are candidates.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrow import to_lists, to_matrix
 from tidewell.operators.joins import SaltedTable
-from tidewell.operators.learning.cells import BlockIndex, Cells
+from tidewell.operators.learning.cells import BlockIndex, Cells, Distances
 from tidewell.operators.learning.examples import Examples
 from tidewell.operators.ordering import top_per_group
-from tidewell.runtime import materialize, materialize_counted, parallelism
+from tidewell.runtime import materialize, materialize_counted
 
 FOUND_SCHEMA = "features array<double>, run int, found array<struct<distance:double, id:bigint, label:int>>"
 
@@ -32,16 +33,17 @@ class Search:
     reach: float = 1.0
     decimals: int = 12
 
-    def radius(self, kth_distance):
-        """Return the squared radius to search, as a NumPy array or a column like ``kth_distance``."""
+    def radius(self, kth_distance: np.ndarray | Column) -> np.ndarray | Column:
+        """Return the squared radius to search, wide enough to meet all ties."""
         return kth_distance * self.reach**2 + 10.0**-self.decimals
 
     def in_cell(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Find each query's nearest ``candidates`` from other folds, no farther than its ``bound``."""
-        shape, ids = (len(queries), self.k), candidates["id"].to_numpy()
-        best, distances = np.zeros(shape, int), np.full(shape, np.inf)
+        points, ids = to_matrix(queries["features"]), candidates["id"].to_numpy()
+        runs, folds = queries["run"].to_numpy(), candidates["fold"].to_numpy()
+        best, distances = np.zeros((len(queries), self.k), int), np.full((len(queries), self.k), np.inf)
 
-        def improve(blocks) -> None:
+        def improve(blocks: Iterator[Distances]) -> None:
             for asking, offered, squares in blocks:
                 squares = np.where(runs[asking, None] == folds[offered], np.inf, squares.round(self.decimals))
                 squares = np.hstack([distances[asking], squares])
@@ -50,8 +52,7 @@ class Search:
                 best[asking], distances[asking] = (np.take_along_axis(x, order, 1) for x in (numbers, squares))
 
         if len(queries) and len(candidates):
-            points, index = to_matrix(queries["features"]), BlockIndex(to_matrix(candidates["features"]))
-            runs, folds = queries["run"].to_numpy(), candidates["fold"].to_numpy()
+            index = BlockIndex(to_matrix(candidates["features"]))
             improve(index.at_home(points))
             improve(index.around(points, self.radius(np.minimum(distances[:, -1], queries["bound"].to_numpy()))))
         real = np.isfinite(distances)
@@ -61,19 +62,19 @@ class Search:
 
 
 def nearest_neighbours(examples: Examples, search: Search = Search()) -> DataFrame:
-    """Give every row its ``neighbours`` among its run's training rows, and their share of label 1 as ``probability``."""
+    """Give every row its ``neighbours`` among its run's training rows; ``probability`` is their share of label 1."""
     points, n_points = materialize_counted(top_per_group(examples.rows, ["features", "fold", "run"], ["id"], search.k))
-    cells, tasks = Cells.for_table(points, n_points), parallelism(points.sparkSession)
-    candidates = points.select("id", "label", "fold", "features", cells.home_column().alias("cell"))
+    cells = Cells.for_table(points, n_points)
+    candidates = cells.grouped(points.select("id", "label", "fold", "features", cells.home_column().alias("cell")))
 
     def meet(queries: DataFrame) -> DataFrame:
-        sides = [side.repartition(max(tasks, len(cells.cuts)), "cell").groupBy("cell") for side in (queries, candidates)]
-        return sides[0].cogroup(sides[1]).applyInArrow(lambda left, right: search.in_cell(left, right), FOUND_SCHEMA)
+        pairs = cells.grouped(queries).cogroup(candidates)
+        return pairs.applyInArrow(lambda left, right: search.in_cell(left, right.sort_by("id")), FOUND_SCHEMA)
 
     unbounded = F.lit(float("inf"))
     queries = points.select("features", "run").distinct()
     at_home = materialize(meet(queries.withColumns({"bound": unbounded, "cell": cells.home_column()})))
-    bounded = at_home.select("features", "run", F.coalesce(F.get("found.distance", search.k - 1), unbounded).alias("bound"))
+    bounded = at_home.withColumn("bound", F.coalesce(F.get("found.distance", search.k - 1), unbounded)).drop("found")
     elsewhere = meet(bounded.withColumn("cell", F.explode(cells.nearby_column(search.radius(F.col("bound"))))))
 
     nearest = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {search.k}) as found")

@@ -15,6 +15,9 @@ from pyspark import TaskContext
 
 from tidewell.operators.learning.examples import Block, Examples
 
+# The decay rates of Adam (Kingma and Ba, 2015).
+MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -100,11 +103,12 @@ class _LocalTrainer:
 
     def _step(self) -> None:
         self.steps += 1
-        self.mean += 0.1 * (self.gradient - self.mean)
-        self.square += 0.001 * (self.gradient**2 - self.square)
+        self.mean += (1 - MEAN_DECAY) * (self.gradient - self.mean)
+        self.square += (1 - SQUARE_DECAY) * (self.gradient**2 - self.square)
+        unbias = math.sqrt(1 - SQUARE_DECAY**self.steps) / (1 - MEAN_DECAY**self.steps)
         weights, rate = self.network.weights, self.settings.learning_rate
         weights *= 1 - rate * self.settings.weight_decay
-        weights -= rate * math.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps) * self.mean / (np.sqrt(self.square) + 1e-8)
+        weights -= rate * unbias * self.mean / (np.sqrt(self.square) + 1e-8)
 
 
 def _train_task(

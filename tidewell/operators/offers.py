@@ -134,12 +134,12 @@ def hotel_details(details: DataFrame) -> DataFrame:
 
 def room_offers(room_lists: DataFrame) -> DataFrame:
     """Return the first price block of every described room of each response."""
-    blocks = F.expr("transform(data.block, (x, i) -> struct(x.room_id as room_id, i as position, x as block))")
-    described = F.filter(
-        distinct_by_first_field(blocks, "room_id"),
-        lambda offer: F.array_contains(F.map_keys("data.rooms"), offer.room_id.cast("string")),
+    blocks = F.expr(
+        "transform(data.block, (x, i) -> struct(x.room_id as room_id, i as position, x as block, "
+        "array_position(map_keys(data.rooms), string(x.room_id)) as room_number))"
     )
-    offers = F.transform(described, lambda x: x.withField("room", F.try_element_at("data.rooms", x.room_id.cast("string"))))
+    described = F.filter(distinct_by_first_field(blocks, "room_id"), lambda offer: offer.room_number > 0)
+    offers = F.transform(described, lambda x: x.withField("room", F.map_values("data.rooms")[x.room_number - 1]))
     columns = {
         "name": "block.name_without_policy",
         "price_text": "block.product_price_breakdown.all_inclusive_amount_hotel_currency.amount_unrounded",
@@ -200,10 +200,16 @@ def trip_choices(events: DataFrame, flights: DataFrame, hotels: DataFrame) -> Da
     """
 
     def cheapest(responses: DataFrame, entries: str, fields: Mapping[str, str], name: str) -> DataFrame:
-        priced = f"filter(transform({entries}, (x, i) -> struct({', '.join(_named(fields))})), x -> x.price is not null)"
-        return responses.selectExpr("event_id", f"struct(request_id, array_min({priced}) as best) as {name}")
-
-    hotel = {"price": "x.property.priceBreakdown.grossPrice.value", "index": "i", "id": "x.hotel_id", "name": "x.property.name"}
+        described = f"transform({entries}, (x, i) -> struct({', '.join(_named(fields))}))"
+        best = f"array_min(filter({described}, x -> x.price is not null))"
+        return responses.selectExpr("event_id", f"struct(request_id, {best} as best) as {name}")
+
+    hotel = {
+        "price": "x.property.priceBreakdown.grossPrice.value",
+        "index": "i",
+        "id": "x.hotel_id",
+        "name": "x.property.name",
+    }
     parts = [
         events.where("event_type = 'action' and name = 'plan_trip'").select("event_id", "conversation_id"),
         cheapest(flights, "data.flightOffers", {"price": _exact_price("x"), "index": "i"}, "flight"),

@@ -1,14 +1,15 @@
 """Multi-class text classifiers: linear models on TF-IDF weights and networks on embeddings."""
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.functions.arrays import argmax
 from tidewell.operators.joins import append_named
 from tidewell.operators.learning.examples import held_out, model_outputs, prepared, shuffled, task_count
 from tidewell.operators.learning.networks import NetworkSettings, fit_network
-from tidewell.operators.tables import decode_labels, distinct_labels, encode_labels
+from tidewell.operators.tables import decode_labels, distinct_labels, encode_labels, project
 from tidewell.operators.text.tfidf import NaiveBayes, fit_vocabulary, sparse_vector, term_index, weigh
 from tidewell.runtime import concurrently, materialize, materialize_counted
 
@@ -16,11 +17,6 @@ TYPICAL_TERMS_PER_TEXT = 100
 EMBEDDING_NETWORK = NetworkSettings(hidden=(512, 256), dropout=0.5, passes=5, min_steps=20, learning_rate=0.001)
 
 
-def argmax(values: Column | str) -> Column:
-    """Return the place, from 0, of an array's first largest value."""
-    return F.array_position(values, F.array_max(values)) - 1
-
-
 def compare_tfidf_classifiers(texts: DataFrame, key: str, c: float = 1.0) -> DataFrame:
     """Fit naive Bayes, logistic regression and a linear SVM on the train ``split``, and predict all rows with each."""
     spark, is_train = texts.sparkSession, F.col("split") == "train"
@@ -39,7 +35,7 @@ def compare_tfidf_classifiers(texts: DataFrame, key: str, c: float = 1.0) -> Dat
         model = LogisticRegression(family="multinomial", **penalty).fit(cached)
         return decode_labels(model.transform(vectors), labels, "prediction")
 
-    def one_against_rest(index: int):
+    def one_against_rest(index: int) -> LinearSVCModel:
         return LinearSVC(maxIter=40, **penalty).fit(cached.withColumn("label", F.expr(f"int(label = {index})")))
 
     def linear_svm() -> DataFrame:
@@ -62,7 +58,7 @@ def classify_embeddings(texts: DataFrame, key: str, settings: NetworkSettings =
     training = texts.where("split = 'train'")
     labels, probabilities = distinct_labels(training), F.lit(None).cast("array<double>")
     if labels:
-        rows = encode_labels(training, labels).selectExpr(f"{key} as id", "label_index as label", "embedding as features")
+        rows = project(encode_labels(training, labels), {"id": key, "label": "label_index", "features": "embedding"})
         with prepared(held_out(rows)) as examples:
             network = fit_network(examples, settings, len(labels))[0]
         probabilities = model_outputs({0: [network]}, "embedding", F.lit(0))

@@ -42,7 +42,8 @@ class WordPieces:
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             cut = lru_cache(1 << 18)(lambda word: _cut_word(word, shared.value, longest, unknown))
             for texts in batches:
-                yield pa.array([[c for word in text for c in cut(word)] for text in texts.to_pylist()], pa.list_(pa.int32()))
+                encoded = [[code for word in text for code in cut(word)] for text in texts.to_pylist()]
+                yield pa.array(encoded, pa.list_(pa.int32()))
 
         self._encode = F.arrow_udf(encode, "array<int>")
 
@@ -59,6 +60,12 @@ def pad(encoded: DataFrame, length: int) -> DataFrame:
     return encoded.withColumns({name: F.expr(f"concat({codes}, {zeros})") for name, codes in padded.items()})
 
 
+def length_summary(encoded: DataFrame, length: Column, max_length: int) -> DataFrame:
+    """Count the texts and those that fill all of ``max_length``, to judge whether that limit is generous enough."""
+    lengths = encoded.select(length.alias("n"))
+    return lengths.selectExpr("count(*) n_texts", "avg(n) mean_length", f"count_if(n >= {max_length}) n_at_limit")
+
+
 def score_with_onnx(encoded: DataFrame, model_path: str, length: int, batch_size: int = 64) -> DataFrame:
     """Add the class ``probabilities`` from an ONNX model that maps input_ids and attention_mask to logits.
 
@@ -76,7 +83,8 @@ def score_with_onnx(encoded: DataFrame, model_path: str, length: int, batch_size
 
         def predict(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
             given = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-            logits = session.run(None, {feed.name: given[feed.name].astype(np.int64) for feed in session.get_inputs()})[0]
+            wanted = {feed.name: given[feed.name].astype(np.int64) for feed in session.get_inputs()}
+            logits = session.run(None, wanted)[0]
             odds = np.exp(logits.astype(np.float64) - logits.max(axis=1, keepdims=True))
             return odds / odds.sum(axis=1, keepdims=True)
 

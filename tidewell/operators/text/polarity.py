@@ -51,7 +51,9 @@ class _Texts:
         return np.bincount(self.rows, self.values * weights[self.buckets])
 
 
-def _run_epoch(blocks: Iterator[pa.RecordBatch], start: np.ndarray, rate: float, schema: pa.Schema):
+def _run_epoch(
+    blocks: Iterator[pa.RecordBatch], start: np.ndarray, rate: float, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """Log one task's batches while descending at ``rate``; a last row has its row count and weighted result."""
     weights, task, n_rows, n_batches = start.copy(), TaskContext.get().partitionId(), 0, 0
     for block in blocks:
@@ -87,7 +89,8 @@ class PolarityModel:
     def run_epoch(self, rows: DataFrame, rate: float) -> DataFrame:
         """Pass over ``rows`` in batches; a ``rate`` of 0 only measures."""
         schema = StructType.fromDDL(EPOCH_SCHEMA)
-        return rows.mapInArrow(partial(_run_epoch, start=self.weights, rate=rate, schema=to_arrow_schema(schema)), schema)
+        one_task = partial(_run_epoch, start=self.weights, rate=rate, schema=to_arrow_schema(schema))
+        return rows.mapInArrow(one_task, schema)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the non-zero weights as a table."""

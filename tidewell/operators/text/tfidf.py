@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewell.functions.arrays import let, term_counts, total
+from tidewell.functions.arrays import argmax, let, term_counts, total
 from tidewell.functions.strings import find_all
 from tidewell.operators.tables import MAX_LABELS, decode_labels
 from tidewell.operators.text.lexicon import Lexicon
@@ -84,8 +84,9 @@ class NaiveBayes:
             F.lit([n_terms + row.mass for row in labels]).cast("array<double>"),
             lambda label, whole: F.log((1 + F.coalesce(F.try_element_at("masses", label), F.lit(0.0))) / whole),
         )
+        priors = [(row.label, math.log(row.n / n_texts)) for row in labels]
         return cls(
-            local_table(weighted.sparkSession, [(row.label, math.log(row.n / n_texts)) for row in labels], PRIOR_SCHEMA),
+            local_table(weighted.sparkSession, priors, PRIOR_SCHEMA),
             vocabulary.join(by_term, "term", "left").select("term", likelihoods.alias("log_likelihoods")),
         )
 
@@ -116,8 +117,7 @@ class NaiveBayes:
 
         def verdict(values: Column) -> Column:
             odds = let(F.array_max(values), lambda best: total(F.transform(values, lambda x: F.exp(x - best))))
-            place = F.array_position(values, F.array_max(values)) - 1
-            return F.struct(place.alias("prediction"), F.try_divide(F.lit(1.0), odds).alias("probability"))
+            return F.struct(argmax(values).alias("prediction"), F.try_divide(F.lit(1.0), odds).alias("probability"))
 
         judged = looked_up.select(*weighted.drop("weights").columns, F.inline(F.transform(F.array(scores), verdict)))
         return decode_labels(judged, [row.label for row in priors], "prediction")

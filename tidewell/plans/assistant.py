@@ -31,7 +31,7 @@ def utterance_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the plain text and the entities of every annotated message and button payload."""
     texts = messages.plain_text().alias("plain_text"), messages.payload_intent().alias("payload_intent")
     parsed = _messages(spark, data_dir).select("event_id", *texts, messages.entities().alias("found"))
-    return parsed.withColumns({"entity_names": F.col("found.name"), "entity_values": F.col("found.value")}).drop("found")
+    return parsed.selectExpr("* except (found)", "found.name as entity_names", "found.value as entity_values")
 
 
 def intent_classification(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Classifying country-years as high or low emitters from their electricity per capita by source."""
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,7 +61,8 @@ def _by_row(df: DataFrame) -> DataFrame:
 
 
 def _with_split(scored: DataFrame) -> DataFrame:
-    return _by_row(scored.withColumn("fold", F.expr("if(fold < 0, 'train', 'test')"))).withColumnRenamed("fold", "split")
+    renamed = scored.withColumnsRenamed({"id": "row_id", "fold": "split"})
+    return renamed.withColumn("split", F.expr("if(split < 0, 'train', 'test')"))
 
 
 def _out_of_fold(spark: SparkSession, data_dir: str, models: list[str]) -> DataFrame:
@@ -144,7 +146,7 @@ def emission_soft_vote(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Average a kernel machine and a network, storing the vote's test curves and its cross-validated accuracy."""
     rows = _rows(spark, data_dir)
 
-    def vote(lay_out) -> DataFrame:
+    def vote(lay_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
         with prepared(lay_out(rows)) as examples:
             return selection.soft_vote(examples).withColumn("model", F.lit("soft_vote"))
 

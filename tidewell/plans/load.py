@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.times import parse_day
+from tidewell.operators.joins import append_named
 from tidewell.operators.series import diagnostics, forecasting
 from tidewell.operators.series.arima import Order
 from tidewell.operators.series.resampling import Series, daily_totals, dated_days, weekly_mean, with_empty_weeks
@@ -138,6 +139,23 @@ def load_integrated_forecast(spark: SparkSession, data_dir: str, out_dir: str |
     return _backtest(spark, data_dir, out_dir or scratch_path(spark), INTEGRATED_MODEL, stable=False)
 
 
+def load_forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the baseline and both ARIMA models on each zone's last fifth, and mark the one to use there."""
+    series = _stored_series(spark, data_dir, scratch_path(spark))
+
+    def backtest(order: Order, stable: bool) -> DataFrame:
+        models = materialize(forecasting.fit_models(series, order, MIN_WEEKS_FOR_MODELS, stable))
+        return forecasting.held_out_forecasts(series, models)
+
+    forecasts = {
+        "baseline": forecasting.seasonal_naive_forecast(series, WEEKS_PER_YEAR),
+        "level": backtest(LEVEL_MODEL, stable=True),
+        "integrated": backtest(INTEGRATED_MODEL, stable=False),
+    }
+    scores = append_named({name: forecasting.forecast_metrics(rows, ZONE) for name, rows in forecasts.items()}, "model")
+    return scores.withColumn("is_best", F.row_number().over(Window.partitionBy(ZONE).orderBy("mae", "model")) == 1)
+
+
 def load_order_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the seasonal ARIMA orders tried for each zone, and store the best with its residual checks."""
     out_dir = out_dir or scratch_path(spark)
@@ -170,5 +188,6 @@ JOBS = [
     load_baseline_backtest,
     load_arima_forecast,
     load_integrated_forecast,
+    load_forecast_comparison,
     load_order_selection,
 ]

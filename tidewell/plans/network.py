@@ -20,7 +20,7 @@ from tidewell.operators.graph.memberships import (
 from tidewell.operators.graph.network import Network
 from tidewell.operators.joins import SaltedTable, enrich, keep_matching
 from tidewell.operators.ordering import top_k, with_position
-from tidewell.runtime import concurrently, materialize, scratch_path
+from tidewell.runtime import materialize, scratch_path, side_by_side
 from tidewell.sources.files import store, write_table
 from tidewell.sources.tables import load, word_list
 from tidewell.streaming.inbox import REPLAY_BATCHES
@@ -75,8 +75,11 @@ def cohort_edges_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def graph_summary(edges: DataFrame) -> DataFrame:
     """Sum up a simple edge list in one row; radius, diameter and periphery are null unless it is connected."""
-    measures = [lambda: network.clustering(Network.from_edges(edges)), lambda: closeness(edge_memberships(edges))]
-    local, distances = concurrently(edges.sparkSession, lambda measure: measure(), measures)
+    local, distances = side_by_side(
+        edges.sparkSession,
+        lambda: network.clustering(Network.from_edges(edges)),
+        lambda: closeness(edge_memberships(edges)),
+    )
     rings = local.join(distances, "id").groupBy("eccentricity")
     totals = ["count(*) n", "sum(degree) ends", "min(n_reached) reached", "sum(clustering) clustering"]
     connected = "min(reached) = sum(n) - 1"
@@ -111,6 +114,18 @@ def cohort_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ranked(closeness(_cohort(spark, data_dir)), "closeness")
 
 
+def cohort_centralities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set degree, betweenness, closeness and eigenvector centrality of the cohort's actors side by side."""
+    members = _cohort(spark, data_dir)
+    graph = Network.from_memberships(members)
+    between, close, eigenvector = side_by_side(
+        spark, lambda: betweenness(graph), lambda: closeness(members), lambda: eigenvector_centrality(members)
+    )
+    joined = network.degrees(graph).join(between, "id").join(close, "id").join(eigenvector, "id")
+    degree = f"degree / {graph.nodes.count - 1} as degree_centrality"
+    return joined.selectExpr("id as actor_id", degree, "betweenness", "closeness", "centrality as eigenvector")
+
+
 def cohort_maximum_clique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the edges of the largest group of cohort actors who have all worked with each other."""
     edges = materialize(cooccurrence_edges(_cohort(spark, data_dir).rows))
@@ -124,7 +139,8 @@ def costar_edges_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     stored, cast = StoredNetwork(spark, out_dir or scratch_path(spark)), _credits(spark, data_dir)
     for batch in range(REPLAY_BATCHES):
         stored.merge(batch, cast.where(F.pmod(F.xxhash64(*cast.columns), REPLAY_BATCHES) == batch))
-    return stored.edges.read().selectExpr("src", "dst", "shared as shared_films", f"{WEIGHT_PER_FILM} * shared as weight")
+    edges = stored.edges.read().withColumnRenamed("shared", "shared_films")
+    return edges.withColumn("weight", WEIGHT_PER_FILM * F.col("shared_films"))
 
 
 def costar_top_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +206,7 @@ JOBS = [
     cohort_graph_summary,
     cohort_betweenness,
     cohort_closeness,
+    cohort_centralities,
     cohort_maximum_clique,
     costar_edges_upsert,
     costar_top_edges,

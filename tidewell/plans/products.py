@@ -103,7 +103,8 @@ def save_product_model(spark: SparkSession, data_dir: str, model_dir: str) -> No
     """Fit naive Bayes on all labelled products, and save it with its vocabulary and its word lists."""
     _, model = _fit_naive_bayes(spark, data_dir, model_dir)
     model.save(model_dir)
-    write_table(load(spark, data_dir, "lookups").where("list_name in ('stop', 'lemma')"), f"{model_dir}/lookups.parquet")
+    word_lists = load(spark, data_dir, "lookups").where("list_name in ('stop', 'lemma')")
+    write_table(word_lists, f"{model_dir}/lookups.parquet")
 
 
 def load_product_model(spark: SparkSession, model_dir: str) -> Categoriser:

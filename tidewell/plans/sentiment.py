@@ -5,16 +5,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.functions.arrays import total
 from tidewell.functions.strings import fold_name, words
 from tidewell.operators import metrics
 from tidewell.operators.joins import append_named
 from tidewell.operators.splits import HOLDOUT_80_20, ordered_split, random_split
 from tidewell.operators.summaries import label_counts, value_counts
 from tidewell.operators.text.cleaning import UNMAPPED_LABEL, clean_social, map_labels
-from tidewell.operators.text.encoding import WordPieces, pad, score_with_onnx
+from tidewell.operators.text.encoding import WordPieces, length_summary, pad, score_with_onnx
 from tidewell.operators.text.polarity import PolarityModel, train_by_epochs
 from tidewell.runtime import materialize, scratch_path
-from tidewell.sources.files import store, store_corpus, write_reports
+from tidewell.sources.files import read_corpus, store, store_corpus, write_reports
 from tidewell.sources.tables import load, word_list
 
 KEY = "post_id"
@@ -78,7 +79,11 @@ def sentiment_posts_clean(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def sentiment_corpus_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the usable posts as fixed-length token codes with attention masks, one folder per split."""
-    return store_corpus(_encoded(_corpus(spark, data_dir), data_dir), f"{out_dir or scratch_path(spark)}/encoded_posts")
+    out_dir = out_dir or scratch_path(spark)
+    corpus = store_corpus(_encoded(_corpus(spark, data_dir), data_dir), f"{out_dir}/encoded_posts")
+    train = read_corpus(spark, f"{out_dir}/encoded_posts", corpus.schema, "train")
+    write_reports(out_dir, train_lengths=length_summary(train, total("attention_mask"), INPUT_LENGTH))
+    return corpus
 
 
 def sentiment_epoch_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -120,7 +120,12 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Return ``action(item)`` for every item, submitting their Spark jobs side by side."""
+    """Return ``action(item)`` for every item, submitting their Spark jobs at the same time."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time and return their results."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -64,6 +64,6 @@ def store_corpus(df: DataFrame, path: str) -> DataFrame:
     return read_table(df.sparkSession, path, df.schema).select(*df.columns)
 
 
-def read_corpus(spark: SparkSession, path: str, split: str) -> DataFrame:
-    """Read one split of a stored corpus without touching the folders of the others."""
-    return spark.read.parquet(f"{path}/split={split}").withColumn("split", F.lit(split))
+def read_corpus(spark: SparkSession, path: str, schema: str | StructType, split: str) -> DataFrame:
+    """Read one split of a stored corpus; the files of the others are never opened."""
+    return read_table(spark, path, schema).where(F.col("split") == split)

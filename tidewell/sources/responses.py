@@ -1,6 +1,6 @@
 """The declared schemas of the travel service's responses, and their decoding."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrays import let, once
@@ -87,6 +87,13 @@ def decode(responses: DataFrame, kind: str) -> DataFrame:
     return decoded.where("document is not null").select(*others, "document.*")
 
 
+def read_response_files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """Decode responses of one kind that were landed as one file each, keeping the raw body of unusable ones."""
+    files = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path", "value as body")
+    decoded = files.select("*", F.inline(F.array(decode_body("body", BODY_SCHEMAS[kind]))))
+    return decoded.selectExpr("file_path", "status", "if(status = 'ok', null, body) as body", "document.*")
+
+
 def decode_requests(responses: DataFrame, kind: str) -> DataFrame:
     """Decode the usable responses of one kind, each ``request_id`` once."""
     return decode(responses.where(F.col("kind") == kind).select("request_id", "kind", "body").distinct(), kind)

@@ -7,7 +7,7 @@ from tidewell.operators.dialogue.forms import Forms, compacted_log, completed_re
 from tidewell.operators.dialogue.log import CONVERSATION, EVENT_COLUMNS
 from tidewell.operators.dialogue.sessions import IDLE_GAP, event_spans, merge_spans
 from tidewell.operators.dialogue.slots import apply_resets, last_writes
-from tidewell.runtime import concurrently, discard, materialize
+from tidewell.runtime import discard, materialize, side_by_side
 from tidewell.sources.batches import BatchTable, KeyedTable
 from tidewell.streaming.inbox import drain
 from tidewell.streaming.settling import SettlingStream
@@ -75,6 +75,9 @@ class RequestStream(SettlingStream):
         earlier = self._states.read(before=step, matching=events.select(CONVERSATION))
         log = events.select(*EVENT_COLUMNS).unionByName(earlier.select(CONVERSATION, F.inline("events")))
         stretches = materialize(replay_forms(log, self._forms))
-        writes = {self.requests.write: completed_requests(stretches), self._states.upsert: compacted_log(stretches)}
-        concurrently(self.spark, lambda write: write(step, writes[write]), writes)
+        side_by_side(
+            self.spark,
+            lambda: self.requests.write(step, completed_requests(stretches)),
+            lambda: self._states.upsert(step, compacted_log(stretches)),
+        )
         discard(stretches)

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.runtime import concurrently
+from tidewell.runtime import side_by_side
 from tidewell.sources.batches import BatchTable
 from tidewell.sources.tables import SCHEMAS
 from tidewell.streaming.inbox import drain
@@ -61,7 +61,11 @@ class SettlingStream(ABC):
         waiting, settled_until = self._waiting(step)
         is_late = (F.col("received_at") > F.col("ts") + ALLOWED_DELAY) | (F.col("ts") < settled_until)
         # A copy arrives at the same time as its original, so the original is still waiting.
-        parts = {self._held: waiting.unionByName(arrived.where(~is_late)).distinct(), self.too_late: arrived.where(is_late)}
-        held, _ = concurrently(self.spark, lambda table: table.write(step, parts[table]), parts)
+        counted = waiting.unionByName(arrived.where(~is_late)).distinct()
+        held, _ = side_by_side(
+            self.spark,
+            lambda: self._held.write(step, counted),
+            lambda: self.too_late.write(step, arrived.where(is_late)),
+        )
         horizon = _horizon(held)
         self.apply(step, held.where(F.col("ts") < horizon), horizon)
