@@ -68,12 +68,12 @@ def _add_group(group: pa.Table) -> pa.Table:
     return pa.table({"task": pa.array([group["task"][0].as_py() // FAN_IN], pa.int32()), "partial": [total.tobytes()]})
 
 
-def add_partials(partials: DataFrame, tasks: int) -> np.ndarray:
+def add_partials(partials: DataFrame, tasks: int, shape: tuple[int, ...]) -> np.ndarray:
     """Add up one array per task in a fixed order, as a tree, so that no node holds over ``FAN_IN`` of them."""
     while tasks > FAN_IN:
         partials = partials.groupBy(F.expr(f"task div {FAN_IN}")).applyInArrow(_add_group, PARTIAL_SCHEMA)
         tasks = math.ceil(tasks / FAN_IN)
-    return sum(np.frombuffer(partial) for _, partial in sorted(partials.collect()))
+    return sum((np.frombuffer(partial).reshape(shape) for _, partial in sorted(partials.collect())), np.zeros(shape))
 
 
 @dataclass(frozen=True)
@@ -90,14 +90,14 @@ class Examples:
         """Count the rows that a run learns from, or those of one label among them."""
         return sum(n for (fold, value), n in self.counts.items() if fold != run and label in (None, value))
 
-    def sum_over_tasks(self, summarize: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
-        """Make one pass: every task sums up its blocks in a model-sized array, and the flat total is returned."""
+    def sum_over_tasks(self, shape: tuple[int, ...], summarize: Callable[[Iterator[Block]], np.ndarray]) -> np.ndarray:
+        """Make one pass: every task sums up its blocks in a model-sized array, and their total is returned."""
 
         def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = (Block(to_matrix(b["features"]), b["label"].to_numpy(), b["fold"].to_numpy()) for b in batches)
             yield partial_batch(summarize(blocks))
 
-        return add_partials(self.rows.mapInArrow(summarize_task, PARTIAL_SCHEMA), self.tasks)
+        return add_partials(self.rows.mapInArrow(summarize_task, PARTIAL_SCHEMA), self.tasks, shape)
 
     def sum_per_run(self, shape: tuple[int, ...], term: Callable[..., np.ndarray]) -> np.ndarray:
         """Make one pass that adds up ``term(run, features, labels)`` over the training rows of every run."""
@@ -110,7 +110,7 @@ class Examples:
                     total += term(run, *block.training(run))
             return totals
 
-        return self.sum_over_tasks(summarize).reshape(len(runs), *shape)
+        return self.sum_over_tasks((len(runs), *shape), summarize)
 
     def feature_moments(self) -> tuple[np.ndarray, np.ndarray]:
         """Return the means and the population variances of the features, one row per run."""

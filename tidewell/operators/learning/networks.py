@@ -138,7 +138,7 @@ def fit_network(
     for done in range(settings.passes if networks else 0):
         rate = settings.learning_rate * (1 - done / settings.passes)
         this_pass = replace(settings, learning_rate=rate, seed=settings.seed + done)
-        sums = examples.sum_over_tasks(partial(_train_task, networks=networks, settings=this_pass, repeats=repeats))
-        for run, total in zip(examples.runs, sums.reshape(len(networks), -1)):
+        train = partial(_train_task, networks=networks, settings=this_pass, repeats=repeats)
+        for run, total in zip(examples.runs, examples.sum_over_tasks((len(networks), 1 + len(start)), train)):
             networks[run] = replace(networks[run], weights=np.float32(total[1:] / max(total[0], 1)))
     return networks

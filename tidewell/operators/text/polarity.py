@@ -119,7 +119,7 @@ def train_by_epochs(
     with shuffled(fitting, tasks) as cached:
         for epoch in range(1, n_epochs + 1):
             trained = materialize(model.run_epoch(cached, LEARNING_RATE * (1 - (epoch - 1) / n_epochs)))
-            total = add_partials(trained.select("task", "partial").dropna(), tasks)
+            total = add_partials(trained.select("task", "partial").dropna(), tasks, (1 + N_BUCKETS,))
             models[epoch] = model = PolarityModel(total[1:] / max(total[0], 1))
             logs[epoch] = append_named({"train": trained, "validation": model.run_epoch(validation, 0.0)}, "phase")
     return models, append_named(logs, "epoch").drop("partial").dropna()
