@@ -51,11 +51,11 @@ def validate(events: DataFrame, strict: bool = False) -> DataFrame:
     """Add the normalised ``value`` of every slot event, or the ``reason`` for rejecting it; other events pass.
 
     Dates need only have the right shape, unless ``strict``: then they must exist, and a return may not come
-    before the departure. Only the slots that limit each other are shuffled.
+    before the departure. Only the slots that limit each other are shuffled, and their copies dropped.
     """
     checked = _check_shapes(events, strict)
     related = is_event("slot", *COUNT_SLOTS, *(DATE_SLOTS if strict else ())) | F.expr(IS_RESET)
-    return _check_limits(checked.where(related), strict).unionByName(checked.where(~related))
+    return _check_limits(checked.where(related).distinct(), strict).unionByName(checked.where(~related))
 
 
 def last_writes(events: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def tree_probabilities(examples: Examples) -> DataFrame:
 def forest_probabilities(examples: Examples, n_trees: int = 100) -> DataFrame:
     """Score every row with the forest of its run: bootstrapped Gini trees on square-root feature subsets."""
     forest = RandomForestClassifier(numTrees=n_trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=0)
-    return _probabilities(examples, forest)
+    return _probabilities(examples, forest.setCacheNodeIds(True))
 
 
 def tree_rules(examples: Examples, names: Sequence[str], model_path: str) -> DataFrame:

@@ -13,16 +13,17 @@ from tidewell.sources.tables import load
 from tidewell.streaming.inbox import backfill, read_inbox
 from tidewell.streaming.travel import update_itineraries
 
+RESPONSES = "api_responses"
 REQUEST_COLUMNS = ["request_id", "conversation_id", "event_id", "asked", "fetched_at"]
 
 
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "api_responses", spread=True)
+def _requests(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return decode_requests(load(spark, data_dir, RESPONSES), kind)
 
 
 def responses_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one typed table per kind of response, quarantine the unusable ones, and return each one's status."""
-    decoded = materialize(offers.decode_all_kinds(_responses(spark, data_dir).distinct()))
+    decoded = materialize(offers.decode_all_kinds(load(spark, data_dir, RESPONSES).distinct()))
     write_reports(
         out_dir or scratch_path(spark),
         quarantine=decoded.where("status != 'ok'").select(*REQUEST_COLUMNS, "kind", "status", "body"),
@@ -34,43 +35,43 @@ def responses_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def hotel_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the first ten hotels of every search, with short name, description, review and price."""
-    return offers.hotel_listings(decode_requests(_responses(spark, data_dir), "hotels"))
+    return offers.hotel_listings(_requests(spark, data_dir, "hotels"))
 
 
 def hotel_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every hotel detail response into one row of address, review, facility and policy facts."""
-    return offers.hotel_details(decode_requests(_responses(spark, data_dir), "details"))
+    return offers.hotel_details(_requests(spark, data_dir, "details"))
 
 
 def room_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match price blocks to room descriptions, keeping the first offer for each room of a response."""
-    return offers.room_offers(decode_requests(_responses(spark, data_dir), "rooms"))
+    return offers.room_offers(_requests(spark, data_dir, "rooms"))
 
 
 def nearby_landmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List up to ten sights per landmark response, falling back from the popular to the closest ones."""
-    return offers.nearby_landmarks(decode_requests(_responses(spark, data_dir), "landmarks"))
+    return offers.nearby_landmarks(_requests(spark, data_dir, "landmarks"))
 
 
 def flight_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the outbound and return segments of all flight offers, with duration, stops, carrier and price."""
-    return offers.flight_segments(decode_requests(_responses(spark, data_dir), "flights"))
+    return offers.flight_segments(_requests(spark, data_dir, "flights"))
 
 
 def flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the single legs of every offered flight segment that has a stop."""
-    return offers.flight_legs(decode_requests(_responses(spark, data_dir), "flights"))
+    return offers.flight_legs(_requests(spark, data_dir, "flights"))
 
 
 def airport_directed_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many airports each airport has offered legs to and from."""
-    legs = offers.flight_legs(decode(_responses(spark, data_dir), "flights"), min_legs=1)
+    legs = offers.flight_legs(decode(load(spark, data_dir, RESPONSES, spread=True), "flights"), min_legs=1)
     return directed_degrees(legs.selectExpr("from_airport src", "to_airport dst")).withColumnRenamed("id", "airport")
 
 
 def cheapest_itinerary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the cheapest flight and the cheapest hotel of every planned trip, and report trips that lack one."""
-    out_dir, responses = out_dir or scratch_path(spark), _responses(spark, data_dir)
+    out_dir, responses = out_dir or scratch_path(spark), load(spark, data_dir, RESPONSES, spread=True)
     events = load(spark, data_dir, "dialogue_events")
     trips = materialize(offers.trip_choices(events, decode(responses, "flights"), decode(responses, "hotels")))
     lacking = ["flight_price is null as lacks_flight", "hotel_price is null as lacks_hotel"]

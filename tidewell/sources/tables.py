@@ -72,7 +72,7 @@ def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) ->
     if spread:
         size, cores = stored_bytes(spark, path), spark.sparkContext.defaultParallelism
         if 2 * SPREAD_BYTES_PER_TASK <= size < cores * MIN_SPLIT_BYTES:
-            return table.repartition(min(cores, size // SPREAD_BYTES_PER_TASK), table.columns[0])
+            return table.repartition(min(cores, size // SPREAD_BYTES_PER_TASK))
     return table
 
 
