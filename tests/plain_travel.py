@@ -52,7 +52,7 @@ def read_message(text):
     return None, intent, [(name, value) for name, value in members if isinstance(value, str)]
 
 
-def judge(name, text, people):
+def check_entry(name, text, people):
     """Return the validated value of a slot entry and the reason for rejecting it."""
     if text == "" and name in PLACES:
         return None, "empty"
@@ -133,7 +133,7 @@ class Replay:
                 memory = SimpleNamespace(raw={}, valid={}, reason=None, actions=[])
             if event.event_type == "slot":
                 memory.raw[event.name] = event
-                memory.valid[event.name], memory.reason = judge(event.name, event.text, memory.valid.get("people"))
+                memory.valid[event.name], memory.reason = check_entry(event.name, event.text, memory.valid.get("people"))
             if event.event_type == "action":
                 memory.actions.append(event)
             yield event, memory

@@ -79,7 +79,8 @@ def test_running_totals_cross_range_boundaries(spark):
 
 
 def test_values_carry_over_chunks_without_any(spark):
-    rows = local_table(spark, [(1, 0, None), (1, 1, "a"), (1, 15, None), (1, 47, None), (2, 48, None)], "k int, t int, v string")
+    values = [(1, 0, None), (1, 1, "a"), (1, 15, None), (1, 47, None), (2, 48, None)]
+    rows = local_table(spark, values, "k int, t int, v string")
     carried = ordering.carry_forward(rows, ["k"], ["t"], F.expr("t div 10"), {"last": F.col("v")})
     assert_rows(carried.select("t", "last"), [(0, None), (1, "a"), (15, "a"), (47, "a"), (48, None)])
 
@@ -111,4 +112,5 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
 def test_fold_deviation_is_that_of_the_population(spark):
     rows = [("m", 0, 1, 1), ("m", 1, 1, 1), ("m", 1, 1, 0)]
     scored = local_table(spark, rows, "model string, fold int, label int, prediction int")
-    assert_rows(metrics.fold_accuracies(scored, ["model"]), [("m", 0, 1, 1.0, 0.75, 0.25), ("m", 1, 2, 0.5, 0.75, 0.25)])
+    folds = metrics.fold_accuracies(scored, ["model"])
+    assert_rows(folds, [("m", 0, 1, 1.0, 0.75, 0.25), ("m", 1, 2, 0.5, 0.75, 0.25)])

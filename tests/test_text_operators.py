@@ -45,7 +45,8 @@ def test_array_and_string_expressions(spark):
         jaccard(tokens, F.lit(["b", "c"])),
         jaccard(words(F.lit("")), words(F.lit(None))),
     )
-    assert_rows(found, [([("a", 1), ("b", 2)], ["b a", "a b", "b a b"], ["🙂a", "ab", "🙂ab"], ["a", "", "B"], 1 / 3, 0.0)])
+    grams = ["b a", "a b", "b a b"], ["🙂a", "ab", "🙂ab"]
+    assert_rows(found, [([("a", 1), ("b", 2)], *grams, ["a", "", "B"], 1 / 3, 0.0)])
 
 
 def test_social_cleaning(spark, joined):
@@ -69,10 +70,12 @@ def test_catalog_cleaning(spark, joined):
 
 
 def test_embeddings(spark, joined):
-    rows = [("a", "word", [3.0, 0.0]), ("b", "word", [0.0, 3.0]), ("<a>", "gram", [1.0, 0.0]), ("zzz", "gram", [0.0, 4.0])]
+    rows = [("a", "word", [3.0, 0.0]), ("b", "word", [0.0, 3.0])]
+    rows += [("<a>", "gram", [1.0, 0.0]), ("zzz", "gram", [0.0, 4.0])]
     vectors = local_table(spark, rows, "token string, kind string, vector array<float>")
     documents, tokens = texts(spark, "a a b zzzz", "q", None), words("text")
-    by_word = embeddings.mean_embedding(documents, ["id"], tokens, embeddings.WordVectors(vectors.where("kind = 'word'")))
+    whole_words = embeddings.WordVectors(vectors.where("kind = 'word'"))
+    by_word = embeddings.mean_embedding(documents, ["id"], tokens, whole_words)
     assert_rows(by_word.drop("text"), [(0, 3, [2.0, 1.0]), (1, 0, [0.0, 0.0]), (2, 0, [0.0, 0.0])])
     by_piece = embeddings.subword_embedding(documents, ["id"], tokens, vectors)
     assert_rows(by_piece.drop("text"), [(0, 4, [1.0, 1.75]), (1, 1, [0.0, 0.0]), (2, 0, [0.0, 0.0])])
@@ -85,7 +88,8 @@ def test_word_pieces_are_greedy_and_a_stuck_word_is_unknown(spark):
 
 
 def test_naive_bayes_ties_go_to_the_smaller_label_and_no_labels_give_nulls(spark):
-    rows = local_table(spark, [(1, "b", "x"), (2, "a", ""), (3, None, "new")], "id int, label string, clean_text string")
+    wordless = [(1, "b", "x"), (2, "a", ""), (3, None, "new")]
+    rows = local_table(spark, wordless, "id int, label string, clean_text string")
     for training, verdict in [(rows.dropna(), ("a", 0.5)), (rows.limit(0), (None, None))]:
         vocabulary = fit_vocabulary(training)
         index = term_index(vocabulary)
@@ -99,11 +103,13 @@ def test_keyphrases_of_awkward_papers(spark, joined):
         (2, None, None, None, ["P"]),
         (3, "solo", "", [], None),
     ]
-    papers, rules = local_table(spark, rows, PAPER_SCHEMA), lexicon.normaliser(terms(spark, "of"), lemmas(spark, nets="net"))
+    papers = local_table(spark, rows, PAPER_SCHEMA)
+    rules = lexicon.normaliser(terms(spark, "of"), lemmas(spark, nets="net"))
     vectors = local_table(spark, [("deep", [1.0, 0.0]), ("x", [0.0, 2.0])], "token string, vector array<float>")
     annotated = keyphrases.with_terms(keyphrases.with_gold(papers, rules), rules)
 
     candidates = keyphrases.labelled_candidates(annotated, embeddings.WordVectors(vectors))
     phrases = ["deep net", "net deep", "deep net deep", "net deep net"]
     assert_rows(candidates, [(1, phrase, round(np.sqrt(0.5), 6), phrase == "deep net") for phrase in phrases])
-    assert_rows(keyphrases.textrank(papers, rules), [(1, "deep net", 1, 2 / 3), (1, "x", 2, 1 / 3), (3, "solo", 1, 0.15)])
+    ranked = keyphrases.textrank(papers, rules)
+    assert_rows(ranked, [(1, "deep net", 1, 2 / 3), (1, "x", 2, 1 / 3), (3, "solo", 1, 0.15)])

@@ -20,7 +20,7 @@ def _as_number(digits: Column) -> Column:
 
 
 def _check_shapes(events: DataFrame, strict: bool) -> DataFrame:
-    """Judge every slot entry on its own."""
+    """Check every slot entry on its own."""
     text, is_count = F.col("text"), is_event("slot", *COUNT_SLOTS)
     is_date = text.rlike(DATE_SHAPE) & (text.try_cast("date").isNotNull() if strict else F.lit(True))
     reason = (
@@ -34,7 +34,7 @@ def _check_shapes(events: DataFrame, strict: bool) -> DataFrame:
 
 
 def _check_limits(events: DataFrame, strict: bool) -> DataFrame:
-    """Judge entries against the valid value that another slot has at that moment."""
+    """Check entries against the valid value that another slot has at that moment."""
     value, limits = F.col("value"), ["people", "depart_date"] if strict else ["people"]
     exceeds_people = F.isnotnull("people") & (_as_number(value) > _as_number(F.col("people")))
     conflict = F.when(is_event("slot", "rooms") & exceeds_people, "too_many_rooms")

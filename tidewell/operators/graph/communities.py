@@ -23,17 +23,17 @@ def _sweep(cells: SaltedTable, state: DataFrame, total: float, sweep: int) -> tu
     ``cells`` has the ``mass`` of each node in each group, and ``state`` its ``label`` and ``strength``.
     """
     volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
-    placed = cells.join(SaltedTable(state, cells.count).join(volumes, ["label"]), ["id"])
-    tallies = placed.groupBy("grp", F.col("label").alias("target"), "volume").agg(F.sum("mass").alias("present"))
+    placed = cells.extend(SaltedTable(state, cells.count).join(volumes, ["label"]), ["id"])
+    tallies = placed.rows.groupBy("grp", "label", "volume").agg(F.sum("mass"))
     pulls = (
-        cells.join(tallies, ["grp"])
-        .groupBy("id", "target", "volume")
-        .agg(F.expr("sum(weight * mass * present) as pull"), F.expr("sum(weight * mass * mass) as own_pull"))
+        placed.join(tallies.toDF("grp", "target", "target_volume", "present"), ["grp"])
+        .withColumn("others", F.expr("present - if(target = label, mass, 0)"))
+        .groupBy("id", "label", "strength", "target", "target_volume")
+        .agg(F.expr("sum(weight * mass * others) as pull"))
     )
-    score = f"pull - if(target = label, own_pull, 0) - strength * (volume - if(target = label, strength, 0)) / {total}D"
+    score = f"pull - strength * (target_volume - if(target = label, strength, 0)) / {total}D"
     choices = (
-        pulls.join(state, "id")
-        .withColumn("score", F.expr(score))
+        pulls.withColumn("score", F.expr(score))
         .groupBy("id", "label", "strength")
         .agg(F.expr("max(struct(score, target)) as best"), F.expr("max(if(target = label, score, null)) as staying"))
     )

@@ -22,9 +22,9 @@ def group_memberships(members: DataFrame, weight: int = 1) -> SaltedTable:
     """
     distinct = SaltedTable.of(members.select("id", "grp").dropna().distinct())
     sizes = distinct.rows.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1")
-    stored = SaltedTable.of(distinct.join(sizes, ["grp"]).withColumn("weight", F.lit(weight).cast("bigint")))
+    stored = materialize(distinct.join(sizes, ["grp"]).withColumn("weight", F.lit(weight).cast("bigint")))
     discard(distinct.rows)
-    return stored
+    return SaltedTable(stored, distinct.count)
 
 
 def edge_memberships(edges: DataFrame) -> SaltedTable:
@@ -44,7 +44,8 @@ class Relay:
         # The private weight cancels what a node hears of itself through its groups, and adds its value once.
         private = members.rows.groupBy("id").agg((1 - F.sum("weight")).alias("weight"))
         shared = members.rows.selectExpr("id", "weight", "grp", "false as private")
-        self._table = SaltedTable.of(shared.union(private.selectExpr("id", "weight", "id", "true")))
+        both = shared.union(private.selectExpr("id", "weight", "id", "true"))
+        self._table = SaltedTable(materialize(both), 2 * members.count)
         self.nodes = self._table.rows.where("private").select("id")
 
     def step(self, state: DataFrame, combine: str, sent: str, keys: Sequence[str] = ()) -> DataFrame:

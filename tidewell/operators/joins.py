@@ -36,6 +36,7 @@ class SaltedTable:
     Adaptive execution cannot split a skewed partition when the other side is a fresh aggregate, which is
     the usual case in iterative jobs. A key is hot if it holds over ``HOT_KEY_ROWS`` rows and over one
     ``MAX_HOT_KEYS``-th of the table, so the list of hot keys is short by construction.
+    ``count`` is the number of rows, or an upper bound on it.
     """
 
     def __init__(self, rows: DataFrame, count: int):
@@ -59,6 +60,12 @@ class SaltedTable:
         right = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return _join(left, right, [*on, "_salt"], how, match_nulls).drop("_salt")
 
+    def extend(self, other: DataFrame, on: Sequence[str]) -> "SaltedTable":
+        """Add the columns of a table with one row per key; the hot keys stay the same and are not sought again."""
+        extended = SaltedTable(self.join(other, on), self.count)
+        extended._hot_keys = self._hot_keys
+        return extended
+
     def _salts_per_hot_key(self, on: tuple[str, ...]) -> dict[int, int]:
         limit = max(HOT_KEY_ROWS, self.count // MAX_HOT_KEYS)
         if self.count <= limit:

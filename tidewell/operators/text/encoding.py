@@ -61,7 +61,7 @@ def pad(encoded: DataFrame, length: int) -> DataFrame:
 
 
 def length_summary(encoded: DataFrame, length: Column, max_length: int) -> DataFrame:
-    """Count the texts and those that fill all of ``max_length``, to judge whether that limit is generous enough."""
+    """Count the texts and those that fill all of ``max_length``, to tell whether that limit is generous enough."""
     lengths = encoded.select(length.alias("n"))
     return lengths.selectExpr("count(*) n_texts", "avg(n) mean_length", f"count_if(n >= {max_length}) n_at_limit")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators import summaries, tables
-from tidewell.operators.joins import append_named, enrich, keep_matching
+from tidewell.operators.joins import append_named, keep_matching
 from tidewell.operators.ordering import first_per_key, with_position
 from tidewell.runtime import materialize, scratch_path
 from tidewell.sources.files import store
