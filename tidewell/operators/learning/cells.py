@@ -7,7 +7,6 @@ again inside a task, keep the work within a large cell near-linear.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +18,11 @@ from tidewell.runtime import parallelism
 
 POINTS_PER_BLOCK = 128
 POINTS_PER_TASK = 100_000
-QUERIES_PER_BLOCK = 4_096
+QUERIES_PER_CHUNK = 4_096
 MAX_CELLS = 1 << 15
 SAMPLE_PER_CELL = 32
 
 
-class Distances(NamedTuple):
-    """The squared distances between some queries and some points, both given by their row numbers."""
-
-    queries: np.ndarray
-    points: np.ndarray
-    squares: np.ndarray
-
-
 @dataclass(frozen=True)
 class Cells:
     """A complete binary tree of cuts: node ``i`` sends points with ``x[axes[i]] <= cuts[i]`` to node ``2i``."""
@@ -111,25 +102,55 @@ def _by_cell(numbers: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(names, np.split(numbers[order], starts[1:])))
 
 
+@dataclass(frozen=True)
+class Meeting:
+    """Some queries and one block of points, with their row numbers."""
+
+    query_rows: np.ndarray
+    point_rows: np.ndarray
+    queries: np.ndarray
+    points: np.ndarray
+
+    def squared_distances(self) -> np.ndarray:
+        """Return the matrix of distances, from differences rather than dot products, so that ties are exact."""
+        squares = np.zeros((len(self.queries), len(self.points)))
+        for query_axis, point_axis in zip(self.queries.T.copy(), self.points.T.copy()):
+            squares += np.subtract.outer(query_axis, point_axis) ** 2
+        return squares
+
+    def squared_span(self) -> float:
+        """Return an upper bound on those distances."""
+        return float(np.sum(np.ptp(np.vstack([self.queries, self.points]), axis=0) ** 2))
+
+
 class BlockIndex:
-    """One task's points in small blocks, against which queries are measured a bounded matrix at a time."""
+    """One task's points in small blocks, which queries meet a bounded number at a time."""
 
     def __init__(self, points: np.ndarray):
         self.points = points
         self.cells = Cells.fit(points, len(points) / POINTS_PER_BLOCK)
         self.blocks = _by_cell(np.arange(len(points)), self.cells.home(points))
 
-    def at_home(self, queries: np.ndarray) -> Iterator[Distances]:
-        """Measure each query against the block that holds it."""
-        return self._measure(queries, np.arange(len(queries)), self.cells.home(queries))
-
-    def around(self, queries: np.ndarray, squared_radii: np.ndarray) -> Iterator[Distances]:
-        """Measure each query against the other blocks within its radius."""
-        return self._measure(queries, *self.cells.nearby(queries, squared_radii))
-
-    def _measure(self, queries: np.ndarray, owners: np.ndarray, cells: np.ndarray) -> Iterator[Distances]:
-        for cell, visitors in _by_cell(owners, cells).items():
-            if cell in self.blocks:
-                for asking in np.array_split(visitors, math.ceil(len(visitors) / QUERIES_PER_BLOCK)):
-                    axes = zip(queries[asking].T, self.points[self.blocks[cell]].T)
-                    yield Distances(asking, self.blocks[cell], sum(np.subtract.outer(a, b) ** 2 for a, b in axes))
+    def at_home(self, queries: np.ndarray) -> Iterator[Meeting]:
+        """Bring each query together with the block that holds it."""
+        for chunk in self._chunks(queries):
+            for visitors, block in self._visits(chunk, self.cells.home(queries[chunk])):
+                yield Meeting(visitors, block, queries[visitors], self.points[block])
+
+    def around(self, queries: np.ndarray, squared_radii: np.ndarray) -> Iterator[Meeting]:
+        """Bring each query together with the other blocks whose bounding box lies within its radius."""
+        for chunk in self._chunks(queries):
+            owners, cells = self.cells.nearby(queries[chunk], squared_radii[chunk])
+            for visitors, block in self._visits(chunk[owners], cells):
+                asking, points = queries[visitors], self.points[block]
+                gaps = asking - asking.clip(points.min(axis=0), points.max(axis=0))
+                near = (gaps**2).sum(axis=1) <= squared_radii[visitors]
+                if near.any():
+                    yield Meeting(visitors[near], block, asking[near], points)
+
+    def _chunks(self, queries: np.ndarray) -> list[np.ndarray]:
+        by_place = np.argsort(self.cells.home(queries), kind="stable")
+        return np.array_split(by_place, len(queries) // QUERIES_PER_CHUNK + 1)
+
+    def _visits(self, numbers: np.ndarray, cells: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [(rows, self.blocks[cell]) for cell, rows in _by_cell(numbers, cells).items() if cell in self.blocks]

@@ -5,58 +5,64 @@ it, and the local clusters are then merged through the points that they share.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrow import to_matrix
 from tidewell.operators.graph.components import connected_components, smallest_connected
 from tidewell.operators.joins import SaltedTable
-from tidewell.operators.learning.cells import BlockIndex, Cells
+from tidewell.operators.learning.cells import BlockIndex, Cells, Meeting
 from tidewell.runtime import materialize, materialize_counted
 
 # Widens the search a little, so that rounding never hides a neighbour exactly on the radius.
 MARGIN = 1 + 1e-9
 
 
-def _neighbourhoods(asking: pa.Table, among: pa.Table, radius: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield row numbers of both tables with the matrix that tells which of them are neighbours."""
+def _meetings(asking: pa.Table, among: pa.Table, radius: float) -> Iterator[Meeting]:
     if len(asking) and len(among):
         queries, index = to_matrix(asking["features"]), BlockIndex(to_matrix(among["features"]))
-        blocks = chain(index.at_home(queries), index.around(queries, np.full(len(queries), radius**2 * MARGIN)))
-        for rows, columns, squares in blocks:
-            yield rows, columns, np.sqrt(squares) <= radius
+        yield from index.at_home(queries)
+        yield from index.around(queries, np.full(len(queries), radius**2 * MARGIN))
+
+
+def _are_neighbours(meeting: Meeting, radius: float) -> np.ndarray:
+    return np.sqrt(meeting.squared_distances()) <= radius
 
 
 def _count_neighbours(cell: pa.Table, radius: float) -> pa.Table:
+    """Count the neighbours of a cell's own points; a block that is wholly within reach counts unmeasured."""
     own = cell.filter(cell["at_home"])
     copies, counts = cell["copies"].to_numpy(), np.zeros(len(own), np.int64)
-    for rows, columns, close in _neighbourhoods(own, cell, radius):
-        counts[rows] += close @ copies[columns]
+    for meeting in _meetings(own, cell, radius):
+        weights, all_close = copies[meeting.point_rows], meeting.squared_span() * MARGIN < radius**2
+        counts[meeting.query_rows] += weights.sum() if all_close else _are_neighbours(meeting, radius) @ weights
     return own.select(["id", "features"]).append_column("n_neighbours", pa.array(counts))
 
 
+def _core_roots(cores: pa.Table, radius: float) -> np.ndarray:
+    """Give each core point the first row of its local cluster; blocks already in one cluster are not measured."""
+    own, roots = np.flatnonzero(cores["at_home"]), np.arange(len(cores))
+    for meeting in _meetings(cores.take(own), cores, radius):
+        left, right = roots[own[meeting.query_rows]], roots[meeting.point_rows]
+        if np.ptp(np.r_[left, right]):
+            a, b = np.nonzero(_are_neighbours(meeting, radius) & (left[:, None] != right))
+            roots = smallest_connected(len(cores), left[a], right[b])[roots] if len(a) else roots
+    return roots
+
+
 def _local_clusters(cell: pa.Table, radius: float) -> pa.Table:
     """Link every core point to its local cluster, and the cell's other points to the local clusters next to them."""
-    is_core, at_home = cell["is_core"].to_numpy(), cell["at_home"].to_numpy()
-    cores, others = cell.filter(is_core), cell.filter(at_home & ~is_core)
-    own = np.flatnonzero(at_home[is_core])
-    left, right = [own], [own]
-    for rows, columns, close in _neighbourhoods(cores.take(own), cores, radius):
-        # A dense block is reduced to one link per point before it is kept.
-        members, (a, b) = np.r_[own[rows], columns], np.nonzero(close)
-        left.append(members)
-        right.append(members[smallest_connected(len(members), a, b + len(rows))])
+    cores, others = cell.filter(cell["is_core"]), cell.filter(pc.and_not(cell["at_home"], cell["is_core"]))
     core_ids, other_ids = cores["id"].to_numpy(), others["id"].to_numpy()
-    anchors = core_ids[smallest_connected(len(cores), np.concatenate(left), np.concatenate(right))]
-
+    anchors = core_ids[_core_roots(cores, radius)]
     links = [np.column_stack([core_ids, anchors])]
-    for rows, columns, close in _neighbourhoods(others, cores, radius):
-        a, b = np.nonzero(close)
-        links.append(np.column_stack([other_ids[rows[a]], anchors[columns[b]]]))
+    for meeting in _meetings(others, cores, radius):
+        a, b = np.nonzero(_are_neighbours(meeting, radius))
+        links.append(np.column_stack([other_ids[meeting.query_rows[a]], anchors[meeting.point_rows[b]]]))
     src, dst = np.concatenate(links).T
     return pa.table({"src": src, "dst": dst, "is_core": np.arange(len(src)) < len(cores)})
 

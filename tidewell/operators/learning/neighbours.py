@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.arrow import to_lists, to_matrix
 from tidewell.operators.joins import SaltedTable
-from tidewell.operators.learning.cells import BlockIndex, Cells, Distances
+from tidewell.operators.learning.cells import BlockIndex, Cells, Meeting
 from tidewell.operators.learning.examples import Examples
 from tidewell.operators.ordering import top_per_group
 from tidewell.runtime import materialize, materialize_counted
@@ -43,8 +43,9 @@ class Search:
         runs, folds = queries["run"].to_numpy(), candidates["fold"].to_numpy()
         best, distances = np.zeros((len(queries), self.k), int), np.full((len(queries), self.k), np.inf)
 
-        def improve(blocks: Iterator[Distances]) -> None:
-            for asking, offered, squares in blocks:
+        def improve(meetings: Iterator[Meeting]) -> None:
+            for meeting in meetings:
+                asking, offered, squares = meeting.query_rows, meeting.point_rows, meeting.squared_distances()
                 squares = np.where(runs[asking, None] == folds[offered], np.inf, squares.round(self.decimals))
                 squares = np.hstack([distances[asking], squares])
                 numbers = np.hstack([best[asking], np.tile(offered, (len(asking), 1))])
