@@ -132,8 +132,8 @@ class Replay:
             if memory is None or event.step == ("action", "reset_slots"):
                 memory = SimpleNamespace(raw={}, valid={}, reason=None, actions=[])
             if event.event_type == "slot":
-                memory.raw[event.name] = event
-                memory.valid[event.name], memory.reason = check_entry(event.name, event.text, memory.valid.get("people"))
+                memory.raw[event.name], people = event, memory.valid.get("people")
+                memory.valid[event.name], memory.reason = check_entry(event.name, event.text, people)
             if event.event_type == "action":
                 memory.actions.append(event)
             yield event, memory

@@ -21,14 +21,19 @@ N_FEATURES = 1 << 14
 TYPICAL_FEATURES_PER_MESSAGE = 150
 
 
+def is_payload() -> Column:
+    """Tell whether a message was sent by a button rather than typed."""
+    return F.col("text").startswith("/")
+
+
 def plain_text() -> Column:
     """A message with each ``[value](entity)`` mark replaced by its value; null for a ``/intent{json}`` payload."""
-    return F.when(~F.col("text").startswith("/"), F.regexp_replace("text", MARK, "$1"))
+    return F.when(~is_payload(), F.regexp_replace("text", MARK, "$1"))
 
 
 def payload_intent() -> Column:
     """The intent that a button payload names."""
-    return F.expr("if(startswith(text, '/'), substring_index(substr(text, 2), '{', 1), null)")
+    return F.when(is_payload(), F.substring_index(F.substr("text", F.lit(2)), "{", 1))
 
 
 def entities() -> Column:
@@ -42,7 +47,7 @@ def entities() -> Column:
     strings = F.filter(members, lambda member: F.schema_of_variant(member.value) == "STRING")
     from_payload = F.transform(strings, lambda member: entity(member.key, member.value.cast("string")))
     from_marks = F.filter(marks, lambda mark: mark["name"] != "")
-    return or_empty(F.when(F.col("text").startswith("/"), from_payload).otherwise(from_marks))
+    return or_empty(F.when(is_payload(), from_payload).otherwise(from_marks))
 
 
 def entity_values(name: Column | str) -> Column:

@@ -41,9 +41,9 @@ class Block(NamedTuple):
 
 
 def task_count(df: DataFrame, n_rows: int, width: int) -> int:
-    """Return how many tasks should share a table of ``n_rows`` by ``width`` numbers."""
+    """Return how many tasks should share a table of ``n_rows`` by ``width`` numbers; never just one."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows * width / MAX_VALUES_PER_TASK))
+    return max(2, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows * width / MAX_VALUES_PER_TASK))
 
 
 @contextmanager

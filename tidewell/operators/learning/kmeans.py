@@ -5,16 +5,17 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrays import squared_distance
 from tidewell.operators.joins import append_named
 from tidewell.operators.learning.bayes import moment_columns
 from tidewell.operators.learning.examples import shuffled, task_count
-from tidewell.runtime import concurrently, materialize
+from tidewell.runtime import concurrently, local_table, materialize
 
 MAX_ATTEMPTS = 4
+VERDICT_SCHEMA = "k int, mean_silhouette double, is_best boolean"
 
 
 def kmeans(rows: DataFrame, ks: Sequence[int], width: int, seed: int = 0) -> DataFrame:
@@ -47,7 +48,7 @@ def silhouettes(assigned: DataFrame, width: int) -> DataFrame:
     """Give every row its silhouette under squared Euclidean distance, with the mean of its ``k`` and the best ``k``.
 
     The mean squared distance to a cluster's rows is the squared distance to its centre plus its variance,
-    so no pair of rows is needed. Both broadcast tables have one row per ``k``.
+    so no pair of rows is needed. What is broadcast or collected has one row per ``k``.
     """
     cluster = F.expr("struct(cluster, n, means, aggregate(variances, 0D, (total, x) -> total + x) as variance)")
     clusters = cluster_moments(assigned, width).groupBy("k").agg(F.collect_list(cluster).alias("clusters"))
@@ -60,6 +61,6 @@ def silhouettes(assigned: DataFrame, width: int) -> DataFrame:
         .withColumn("b", F.expr("array_min(filter(gaps, c -> c.cluster != cluster).gap)"))
         .selectExpr("k", "id", "cluster", "coalesce(try_divide(b - a, greatest(a, b)), 0D) as silhouette")
     )
-    means = scored.groupBy("k").agg(F.avg("silhouette").alias("mean_silhouette"))
-    is_best = F.row_number().over(Window.orderBy(F.desc("mean_silhouette"), "k")) == 1
-    return scored.join(F.broadcast(means.withColumn("is_best", is_best)), "k")
+    means = dict(scored.groupBy("k").avg("silhouette").collect())
+    verdicts = [(k, mean, k == max(sorted(means), key=means.get)) for k, mean in means.items()]
+    return scored.join(local_table(scored.sparkSession, verdicts, VERDICT_SCHEMA), "k")

@@ -5,13 +5,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tidewell.functions.arrays import collect_in_order
+from tidewell.functions.arrays import collect_in_order, total
 from tidewell.operators.ordering import running_totals
-from tidewell.operators.summaries import pearson
 from tidewell.runtime import materialize
 
 CLASS_MEASURES = ["precision", "recall", "f1"]
@@ -118,10 +117,24 @@ def threshold_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def model_correlation(folds: DataFrame) -> DataFrame:
-    """Correlate the fold accuracies of every ordered pair of models."""
-    a, b = (folds.selectExpr("fold", f"model as model_{side}", f"accuracy as {side}") for side in "ab")
-    lists = [collect_in_order(side, "fold").alias(f"accuracies_{side}") for side in "ab"]
-    return a.join(b, "fold").groupBy("model_a", "model_b").agg(*lists, pearson("a", "b").alias("r"))
+    """Correlate the ``fold_accuracies`` of every ordered pair of models; null if either has the same in all folds."""
+    whole = Window.partitionBy("model")
+    is_constant = F.min("accuracy").over(whole) == F.max("accuracy").over(whole)
+    centred = folds.withColumn("offset", F.when(~is_constant, F.col("accuracy") - F.col("mean_accuracy")))
+    a, b = (centred.selectExpr("fold", f"struct(model, accuracy, offset) as {side}") for side in "ab")
+
+    def product_sum(left: str, right: str) -> Column:
+        # Summed in fold order, the matrix is symmetric to the last digit.
+        return total(collect_in_order(F.expr(f"{left}.offset * {right}.offset"), "fold"))
+
+    return (
+        a.join(b, "fold")
+        .groupBy(*(F.col(f"{side}.model").alias(f"model_{side}") for side in "ab"))
+        .agg(
+            *(collect_in_order(f"{side}.accuracy", "fold").alias(f"accuracies_{side}") for side in "ab"),
+            (product_sum("a", "b") / F.sqrt(product_sum("a", "a") * product_sum("b", "b"))).alias("r"),
+        )
+    )
 
 
 def summarize_epochs(batch_log: DataFrame) -> DataFrame:
@@ -131,5 +144,5 @@ def summarize_epochs(batch_log: DataFrame) -> DataFrame:
         F.expr("avg(loss) filter (where phase = 'validation') as validation_loss"),
         F.expr("avg(accuracy) filter (where phase = 'validation') as validation_accuracy"),
     )
-    best_first = Window.orderBy(F.asc_nulls_last("validation_loss"), "epoch")
-    return epochs.withColumn("is_best", F.row_number().over(best_first) == 1)
+    best = epochs.selectExpr("min_by(epoch, (validation_loss, epoch))").scalar()
+    return epochs.withColumn("is_best", F.col("epoch") == best)

@@ -1,7 +1,7 @@
 """A positive-or-negative text classifier trained by epochs, with a log of every batch.
 
 The model is a logistic regression on hashed words, so its size is fixed whatever the corpus. In each epoch
-every task runs mini-batch gradient descent over its own rows and the results are averaged (Zinkevich et al., 2010).
+every task runs mini-batch AdaGrad over its own rows and the results are averaged (Zinkevich et al., 2010).
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,7 @@ from tidewell.sources.files import read_table, write_table
 
 N_BUCKETS = 1 << 18
 BATCH_SIZE = 16
-LEARNING_RATE = 4.0
+LEARNING_RATE = 0.5
 TYPICAL_WORDS_PER_TEXT = 30
 WEIGHT_SCHEMA = "bucket int, weight double"
 EPOCH_SCHEMA = "task int, batch int, loss double, accuracy double, partial binary"
@@ -50,12 +50,18 @@ class _Texts:
     def margins(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.buckets])
 
+    def gradient(self, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the buckets that occur and the slope of the mean loss for each."""
+        buckets, places = np.unique(self.buckets, return_inverse=True)
+        return buckets, np.bincount(places, errors[self.rows] * self.values) / len(errors)
+
 
 def _run_epoch(
     blocks: Iterator[pa.RecordBatch], start: np.ndarray, rate: float, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     """Log one task's batches while descending at ``rate``; a last row has its row count and weighted result."""
-    weights, task, n_rows, n_batches = start.copy(), TaskContext.get().partitionId(), 0, 0
+    weights, squared_slopes = start.copy(), np.full(len(start), 1e-4)
+    task, n_rows, n_batches = TaskContext.get().partitionId(), 0, 0
     for block in blocks:
         log = []
         for offset in range(0, len(block), BATCH_SIZE):
@@ -64,8 +70,9 @@ def _run_epoch(
             margins = texts.margins(weights)
             loss, accuracy = np.logaddexp(0, margins * (1 - 2 * labels)).mean(), np.mean((margins > 0) == labels)
             log.append({"task": task, "batch": n_batches + len(log), "loss": loss, "accuracy": accuracy})
-            errors = (sigmoid(margins) - labels)[texts.rows]
-            np.subtract.at(weights, texts.buckets, rate / BATCH_SIZE * errors * texts.values)
+            buckets, slopes = texts.gradient(sigmoid(margins) - labels)
+            squared_slopes[buckets] += slopes**2
+            weights[buckets] -= rate * slopes / np.sqrt(squared_slopes[buckets])
         n_rows, n_batches = n_rows + len(block), n_batches + len(log)
         yield pa.RecordBatch.from_pylist(log, schema)
     if rate:

@@ -37,7 +37,8 @@ def utterance_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def intent_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn intents from the example messages and 80% of the log, and classify all typed messages."""
     labelled = F.col("name").alias("label"), messages.plain_text().alias("plain_text")
-    typed = random_split(_messages(spark, data_dir).select("event_id", *labelled).dropna(), "event_id", HOLDOUT_80_20)
+    logged = _messages(spark, data_dir).where(~messages.is_payload()).select("event_id", *labelled)
+    typed = random_split(logged, "event_id", HOLDOUT_80_20)
     examples = load(spark, data_dir, "bot_training").where("kind = 'example'").select(*labelled).dropna()
     understood = typed.where((F.col("split") == "train") & (F.col("label") != messages.FALLBACK))
     training = examples.unionByName(understood.select(*examples.columns))

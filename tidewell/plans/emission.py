@@ -148,7 +148,7 @@ def emission_soft_vote(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     def vote(lay_out: Callable[[DataFrame], DataFrame]) -> DataFrame:
         with prepared(lay_out(rows)) as examples:
-            return selection.soft_vote(examples).withColumn("model", F.lit("soft_vote"))
+            return selection.soft_vote(examples)
 
     once, by_fold = concurrently(spark, vote, [_in_train_and_test, _in_folds])
     test = _with_split(once).where("split = 'test'")

@@ -21,14 +21,12 @@ def merge_delivery(table: KeyedTable, delivery: int, readings: DataFrame) -> Non
     """Add a delivery of parsed readings to the days that it touches; a repeated delivery is ignored."""
     if not table.is_new(delivery):
         return
-    totals = readings.dropna(subset="day").groupBy(*table.keys)
-    added = materialize(
-        totals.agg(
-            F.count("load_mw").alias("n_readings"),
-            F.sum("load_mw").alias("total_mw"),
-            F.max("delivered_on").alias("last_delivered_on"),
-        )
+    totals = readings.groupBy(*table.keys).agg(
+        F.count("load_mw").alias("n_readings"),
+        F.sum("load_mw").alias("total_mw"),
+        F.expr("max(if(day is null, null, delivered_on)) as last_delivered_on"),
     )
+    added = materialize(totals.where("last_delivered_on is not null"))
     both = added.unionByName(table.read(before=delivery, matching=added.select(*table.keys)))
     merged = both.groupBy(*table.keys).agg(
         F.sum("n_readings").alias("n_readings"),
@@ -48,10 +46,10 @@ def update_weekly_means(readings: DataFrame, out_dir: str) -> KeyedTable:
     table = KeyedTable(readings.sparkSession, f"{out_dir}/weekly_means", WEEKLY_SCHEMA, ["zone_id", "week_end"])
     day_means = ", ".join(f"avg(if(weekday(day) = {weekday}, load_mw, null))" for weekday in range(7))
     weeks = (
-        readings.dropna(subset=["day", "load_mw"])
-        .groupBy("zone_id", week_end("day").alias("week_end"))
+        readings.groupBy("zone_id", week_end("day").alias("week_end"))
         .agg(F.expr(f"array_compact(array({day_means})) as day_means"))
         .withColumn("n_days", F.size("day_means"))
+        .where("n_days > 0")
         .withColumn("mean_mw", F.expr("aggregate(day_means, 0D, (total, mean) -> total + mean) / n_days"))
     )
     drain(weeks, f"{out_dir}/checkpoints/weekly_means", lambda changed, batch: table.upsert(batch, changed), "update")
