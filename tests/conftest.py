@@ -5,13 +5,12 @@ from pathlib import Path
 
 import pytest
 
+from tests.built_tables import build_tables
 from tests.plain_text import Lists
 from tests.plain_travel import Replay
 from tests.support import open_tables
 from tidewell.session import build_session
 
-RESULT_INPUTS = {"result": "data_dir", "odd_result": "odd_inputs"}
-
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="folder under TEST_DATA_DIR that the jobs are checked on")
@@ -38,53 +37,52 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
+def built_dir(tmp_path_factory):
+    return build_tables(tmp_path_factory.mktemp("built"))
+
+
+@pytest.fixture(scope="module", params=["built", "given"])
+def data_dir(request, built_dir):
+    """Every job is checked twice: on small odd tables that the tests build, and on the given tables."""
+    if request.param == "built":
+        return built_dir
     return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def duck(data_dir):
     return open_tables(data_dir)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def lists(data_dir):
     return Lists(data_dir)
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="module")
 def replay(data_dir):
     return Replay(data_dir)
 
 
 @pytest.fixture(scope="module")
-def finished(request, spark, tmp_path_factory):
+def finished(request, spark, data_dir, tmp_path_factory):
     """Run the jobs that a module's selected tests need, several at a time, since none fills the machine alone."""
 
-    def run(job, inputs, folder):
+    def run(job, folder):
         stores_tables = "out_dir" in inspect.signature(job).parameters
-        return job(spark, inputs, str(folder)) if stores_tables else job(spark, inputs), folder
-
-    needed = dict.fromkeys(
-        (test.callspec.params["job"], request.getfixturevalue(inputs))
-        for test in request.session.items
-        for fixture, inputs in RESULT_INPUTS.items()
-        if test.module is request.module and fixture in test.fixturenames
-    )
-    with ThreadPoolExecutor(4) as pool:
-        return {call: pool.submit(run, *call, tmp_path_factory.mktemp("out")) for call in needed}
-
+        return job(spark, data_dir, str(folder)) if stores_tables else job(spark, data_dir), folder
 
-@pytest.fixture
-def result(finished, job, data_dir):
-    return finished[job, data_dir].result()[0]
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+        return {job: pool.submit(run, job, tmp_path_factory.mktemp("out")) for job in jobs}
 
 
 @pytest.fixture
-def out_dir(finished, job, data_dir):
-    return finished[job, data_dir].result()[1]
+def result(finished, job):
+    return finished[job].result()[0]
 
 
 @pytest.fixture
-def odd_result(finished, job, odd_inputs):
-    return finished[job, odd_inputs].result()[0]
+def out_dir(finished, job):
+    return finished[job].result()[1]

@@ -1,16 +1,14 @@
-import json
-import random
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import pytest
 
+from tests.built_tables import START
 from tests.plain_travel import Replay
 from tests.support import assert_rows, read_rows, runs, write_inputs
 from tidewell.operators.dialogue.slots import validate
 from tidewell.plans import assistant
 from tidewell.sources.tables import load
 
-START = datetime(2025, 3, 29)
 BATCH_JOBS = [
     assistant.utterance_entities,
     assistant.place_resolution,
@@ -25,72 +23,12 @@ BATCH_JOBS = [
 ]
 STREAM_JOBS = [assistant.slot_state_stream, assistant.dialogue_sessions_stream, assistant.completed_requests_stream]
 
-# Made-up chat turns, slot entries and service answers for a random log.
-MESSAGES = [None, "", "[Inn](hotel_name) or [a[7](hotel_name) [x]()", "[01](offer_index)[1](offer_index)", "/", "/go{"]
-MESSAGES += ['/go{"offer_index": 1, "offer_index": "0", "room_id": "\\u00e9", "x": null}', '/go{"hotel_name": "7"} x']
-ENTRIES = {
-    "people": [None, "2", " +03 ", "0", "-1", "1.0", "٣", "2\n", "9" * 30],
-    "rooms": [None, "1", "3", "10", "", "9" * 29],
-    "place": [None, "", " ", "Bree", " BREE\t"],
-    "depart_date": ["2025-13-45", "2025-1-01", "2025-01-01\n"],
-    "hotel_name": [None, "INN", "7"],
-    "flight_index": [None, "0", "1", "01", "2"],
-}
-ACTIONS = ["reset_slots", "stay_form", "short_form", "search_hotels", "search_flights", "reply"]
-INTENTS = ["hotel_info", "book_room", "book_flight", "show_stops"]
-HOTELS = [{"property": {"name": "Inn"}}, {"hotel_id": 7, "property": {"name": "Inn - Old"}}]
-ANSWERS = {
-    "hotels": [None, {}, {"hotels": HOTELS}],
-    "flights": [None, {}, {"flightOffers": [{}, {"segments": [{}, {"legs": [{}, {}]}]}]}],
-    "places": [None, [], [{"id": "A"}], [{"dest_id": "1"}], [{"dest_id": "2"}]],
-}
-SCRIPTS = {
-    ("form", "stay_form"): [("slot", "place"), ("slot", "people"), ("slot", "rooms")],
-    ("form", "short_form"): [("slot", "rooms")],
-    ("rule", "info"): [("user", "hotel_info"), ("action", "reply")],
-}
-
-
-def random_log(draw):
-    """A dense log with ties, pauses of exactly an hour, delays of exactly a day, early arrivals and copies."""
-    events, ts = [], START
-    for event_id in draw.sample(range(5000), 1500):
-        ts += timedelta(minutes=draw.choice([0, 0, 0, 0, 1, 10, 30, 60]))
-        slot = draw.choice([*ENTRIES, "people", "rooms"])
-        entry = "slot", slot, draw.choice(ENTRIES[slot])
-        action, message = ("action", draw.choice(ACTIONS)), ("user", draw.choice(INTENTS), draw.choice(MESSAGES))
-        step = draw.choice([entry, entry, action, message])
-        delay = timedelta(hours=draw.choice([0, 0, 0, 0, 0, 5, 24, 25, -30]))
-        events += [(event_id, draw.choice([1, 1, 1, 2]), ts, ts + delay, *step)] * draw.choice([1, 1, 2])
-    return sorted(events, key=lambda event: event[3])
-
-
-@pytest.fixture(scope="module")
-def odd_inputs(tmp_path_factory):
-    draw = random.Random(7)
-    events = random_log(draw)
-    calls = [(event[0], kind) for event in events if event[4] == "action" for kind in ANSWERS]
-    responses = []
-    for number, (event_id, kind) in enumerate(calls):
-        asked, data = draw.choice([None, " bree", ""]), draw.choice(ANSWERS[kind])
-        responses.append((number, 1, event_id, kind, asked, START, json.dumps({"data": data})))
-    turns = [event[4:6] for event in sorted(set(events), key=lambda e: (e[1], e[2], e[0])) if event[4] != "slot"]
-    scripts = SCRIPTS | {("story", f"story {start}"): turns[start : start + 9] for start in range(0, 600, 20)}
-    training = [(*script, number, *step) for script, steps in scripts.items() for number, step in enumerate(steps, 1)]
-    folder = tmp_path_factory.mktemp("odd")
-    return write_inputs(folder, dialogue_events=events, api_responses=responses, bot_training=training)
-
 
 @runs(*BATCH_JOBS, *STREAM_JOBS)
 def test_job_matches_plain_python(result, replay, job):
     assert_rows(result, getattr(replay, job.__name__)())
 
 
-@runs(*BATCH_JOBS, assistant.slot_state_stream)
-def test_random_odd_log(odd_result, odd_inputs, job):
-    assert_rows(odd_result, getattr(Replay(odd_inputs), job.__name__)())
-
-
 @pytest.mark.parametrize(
     "follow, folder, expected",
     [
@@ -98,18 +36,18 @@ def test_random_odd_log(odd_result, odd_inputs, job):
         (assistant.follow_requests, "requests", Replay.completed_requests_stream),
     ],
 )
-def test_streams_survive_a_lost_commit_and_split_copies(spark, odd_inputs, tmp_path, follow, folder, expected):
-    events = read_rows(f"{odd_inputs}/dialogue_events.parquet")
+def test_streams_survive_a_lost_commit_and_split_copies(spark, built_dir, tmp_path, follow, folder, expected):
+    events = read_rows(f"{built_dir}/dialogue_events.parquet")
     between_copies = (i for i in range(900, len(events)) if events[i - 1] == events[i])
     cut = next(i for i in between_copies if events[i]["ts"] == events[i]["received_at"])
-    write_inputs(tmp_path / "inbox", bot_training=read_rows(f"{odd_inputs}/bot_training.parquet"))
+    write_inputs(tmp_path / "inbox", bot_training=read_rows(f"{built_dir}/bot_training.parquet"))
     write_inputs(tmp_path / "inbox/dialogue_events/first", dialogue_events=events[:cut])
     follow(spark, f"{tmp_path}/inbox", str(tmp_path))
     for commit in (tmp_path / folder / "checkpoint/commits").iterdir():
         commit.unlink()
     write_inputs(tmp_path / "inbox/dialogue_events/second", dialogue_events=events[cut:])
 
-    assert_rows(follow(spark, f"{tmp_path}/inbox", str(tmp_path), final=True), expected(Replay(odd_inputs)))
+    assert_rows(follow(spark, f"{tmp_path}/inbox", str(tmp_path), final=True), expected(Replay(built_dir)))
     too_late = {event["event_id"] for event in events if event["received_at"] - event["ts"] > timedelta(hours=24)}
     assert {event["event_id"] for event in read_rows(tmp_path / folder / "too_late")} == too_late
 

@@ -2,9 +2,7 @@ import json
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
-
-from tests.plain_travel import Replay
+from tests.built_tables import BROKEN_BODIES
 from tests.support import assert_rows, physical_plan, read_rows, runs, write_inputs
 from tidewell.plans import travel
 
@@ -20,21 +18,6 @@ FLAT_JOBS = [
     travel.airport_directed_degrees,
 ]
 
-# Made-up bodies: broken ones of every sort, then well-formed ones with awkward contents.
-BROKEN_BODIES = [None, "", "null", "[]", '[{"data": {}}]', "<html>", '{"data": {}', '{"data": {}}}', '{"data": {}} x']
-BROKEN_BODIES += ['{"data": {}}{"data": {}}', '{"data": {}},{"data": {}}', '{"data": {}}]', "{'data': {}}"]
-ODD_DOCUMENTS = [
-    {},
-    {"data": None},
-    {"data": {}},
-    {"data": "sorry"},
-    {"data": {"hotels": [None, {}, {"accessibilityLabel": "a\nb\nAmatEUR\n\nkept", "property": {"name": "- x"}}] * 4}},
-    {"block": [], "data": {"block": [{"block_text": {"policies": [{"content": "x"}]}}], "rooms": {"9": {}, "1": {}}}},
-    {"data": {"block": [None, *({"room_id": room} for room in (2, 1, 2, 3))], "rooms": {"2": None, "1": {}}}},
-    {"data": {"popular_landmarks": [], "closest_landmarks": [None, *({"distance": km} for km in (1.005, 2.675, 3))]}},
-    {"data": {"flightOffers": [{}, None, {"segments": [{"totalTime": 9000, "legs": [{}, None]}, {"legs": []}, None]}]}},
-]
-
 
 def flights(*fares):
     totals = [{"priceBreakdown": {"total": {"units": units, "nanos": nanos}}} for units, nanos in fares]
@@ -46,34 +29,21 @@ def hotels(*rates):
     return json.dumps({"data": {"hotels": entries}})
 
 
-@pytest.fixture(scope="module")
-def odd_inputs(tmp_path_factory):
-    bodies = [*BROKEN_BODIES, *map(json.dumps, ODD_DOCUMENTS)]
-    kinds = ["places", "hotels", "details", "rooms", "landmarks", "flights", "weather"]
-    rows = [(i, 1, 1, kind, None, NOW, body) for i, (kind, body) in enumerate((k, b) for k in kinds for b in bodies)]
-    return write_inputs(tmp_path_factory.mktemp("odd"), api_responses=rows * 2, dialogue_events=[], bot_training=[])
-
-
 @runs(*FLAT_JOBS, travel.cheapest_itinerary, travel.cheapest_itinerary_stream)
 def test_job_matches_plain_python(result, replay, job):
     assert_rows(result, getattr(replay, job.__name__)())
 
 
-@runs(*FLAT_JOBS)
-def test_odd_bodies(odd_result, odd_inputs, job):
-    assert_rows(odd_result, getattr(Replay(odd_inputs), job.__name__)())
-
-
-def test_ingest_stores_every_request_once_even_when_rerun(spark, odd_inputs, tmp_path):
-    travel.responses_ingest(spark, odd_inputs, str(tmp_path))
-    statuses = travel.responses_ingest(spark, odd_inputs, str(tmp_path)).collect()
+def test_ingest_stores_every_request_once_even_when_rerun(spark, built_dir, tmp_path):
+    travel.responses_ingest(spark, built_dir, str(tmp_path))
+    statuses = travel.responses_ingest(spark, built_dir, str(tmp_path)).collect()
     stored = [row["request_id"] for table in tmp_path.iterdir() for row in read_rows(table)]
     assert sorted(stored) == sorted(row.request_id for row in statuses)
     assert {row["body"] for row in read_rows(tmp_path / "quarantine")} == {*BROKEN_BODIES, "{}", '{"data": null}'}
 
 
-def test_the_kind_filter_reaches_the_scan_and_no_filter_parses_again(spark, data_dir):
-    plan = physical_plan(travel.flight_legs(spark, data_dir))
+def test_the_kind_filter_reaches_the_scan_and_no_filter_parses_again(spark, built_dir):
+    plan = physical_plan(travel.flight_legs(spark, built_dir))
     assert "EqualTo(kind,flights)" in plan
     assert sum("from_json" in line for line in plan.splitlines()) == 1
 

@@ -1,4 +1,4 @@
-"""Joins and unions. Whether a side is broadcast is left to Spark, which checks its size at run time."""
+"""Joins and unions. A side is broadcast only if Spark, or a count made earlier, has shown it to be small."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -10,6 +10,12 @@ from tidewell.runtime import materialize_counted
 
 HOT_KEY_ROWS = 2_000_000
 MAX_HOT_KEYS = 2_000
+MAX_HINTED_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
+    """Broadcast a narrow table whose row count is known, and small, where Spark can only guess its size."""
+    return F.broadcast(df) if n_rows <= MAX_HINTED_ROWS else df
 
 
 def keep_matching(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -69,13 +69,14 @@ def decompose(series: Series, period: int) -> DataFrame:
         .withColumn("phase_mean", F.expr("avg(value - trend)").over(Window.partitionBy(*series.keys, "phase")))
         .withColumn("centre", F.expr(f"avg(if(position < {period}, phase_mean, null))").over(series.whole))
     )
+    # In this order of terms, the residuals of a series of just two periods are exactly equal, as they are in theory.
     return rows.select(
         *series.keys,
         series.time,
         F.col("value").alias("observed"),
         "trend",
         _without_rounding_noise(F.expr("phase_mean - centre")).alias("seasonal"),
-        _without_rounding_noise(F.expr("value - trend - (phase_mean - centre)")).alias("residual"),
+        _without_rounding_noise(F.expr("value - trend - phase_mean + centre")).alias("residual"),
     )
 
 

@@ -39,11 +39,11 @@ trends AS (
     FROM series a JOIN series b ON a.zone_id = b.zone_id AND abs(a.i - b.i) <= 26 GROUP BY ALL
 ),
 phases AS (
-    SELECT zone_id, phase, avg(y - trend) - avg(avg(y - trend)) OVER (PARTITION BY zone_id) AS season
+    SELECT zone_id, phase, avg(y - trend) AS mean, avg(avg(y - trend)) OVER (PARTITION BY zone_id) AS centre
     FROM trends GROUP BY zone_id, phase
 )
-SELECT zone_id, week_end, y AS observed, trend, if(abs(season) < 1e-6, 0, season) AS seasonal,
-       if(abs(y - trend - season) < 1e-6, 0, y - trend - season) AS residual
+SELECT zone_id, week_end, y AS observed, trend, if(abs(mean - centre) < 1e-6, 0, mean - centre) AS seasonal,
+       if(abs(y - trend - mean + centre) < 1e-6, 0, y - trend - mean + centre) AS residual
 FROM trends JOIN phases USING (zone_id, phase)
 """
 
