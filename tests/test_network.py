@@ -11,6 +11,7 @@ from tests.support import assert_matches_sql, assert_rows, open_tables, read_row
 from tidewell.operators import joins
 from tidewell.operators.graph import betweenness, memberships
 from tidewell.operators.graph.components import connected_components
+from tidewell.operators.graph.eigenvector import eigenvector_centrality
 from tidewell.operators.graph.network import Network, clustering
 from tidewell.plans import network, network_sql
 from tidewell.runtime import local_table
@@ -156,6 +157,14 @@ def test_betweenness_of_a_graph_too_large_to_broadcast(spark, monkeypatch):
     assert_rows(scores, plain.betweenness(graph).items())
 
 
+def test_eigenvector_reports_running_out_of_steps(spark):
+    edges = [(1, 2, 1000), (3, 4, 1001), (4, 5, 1)]
+    members = memberships.edge_memberships(local_table(spark, edges, "src long, dst long, weight long"))
+    expected = plain.eigenvector(plain.graph_of(edges))
+    assert expected[0][2:] == (1000, False)
+    assert_rows(eigenvector_centrality(members), expected)
+
+
 def test_the_last_weight_of_a_pair_wins(spark):
     edges = local_table(spark, [(1, 2, 5, 0), (2, 1, 3, 1), (4, 4, 9, 2)], "src long, dst long, weight long, line int")
     assert_rows(memberships.undirected(edges, F.col("line")), [(1, 2, 3)])

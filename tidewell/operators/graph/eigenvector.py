@@ -1,38 +1,114 @@
-"""Weighted eigenvector centrality by power iteration on the memberships."""
+"""Weighted eigenvector centrality by power iteration on the memberships.
 
-from itertools import pairwise
+Iterates are kept as combinations of a few stored vectors, the columns ``x0``, ``x1``, ... of a table. That lets
+one job take several steps, and lets hundreds of slow final steps be read off a dozen passes over the graph.
+"""
 
+import json
+from typing import NamedTuple
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.graph.memberships import Relay
 from tidewell.operators.joins import SaltedTable
-from tidewell.runtime import discard, materialize_measured
+from tidewell.runtime import discard, materialize
 
 STEPS_PER_JOB = 8
+DIRECT_STEPS = 16
+MAX_BASIS = 30
+MAX_DRIFT = 1e-10
 
 
-def eigenvector_centrality(members: SaltedTable, max_steps: int = 1000, tolerance: float = 1e-6) -> DataFrame:
-    """Iterate on A + I from equal values until the unit vector moves by less than ``n * tolerance`` in sum.
+class Iterates(NamedTuple):
+    """Consecutive iterates, starting with ``x0``: each is a row of ``coordinates`` over the columns of ``basis``."""
+
+    basis: DataFrame
+    coordinates: np.ndarray
+
+
+def _combination(coordinates: np.ndarray) -> str:
+    return " + ".join(f"{float(factor)}D * x{index}" for index, factor in enumerate(coordinates))
+
+
+def _multiplied(relay: Relay, vectors: DataFrame, last: int) -> DataFrame:
+    """Append A + I times column ``x<last>`` as the next column."""
+    return relay.step(vectors, "sum", f"weight * x{last}").withColumnRenamed("heard", f"x{last + 1}")
+
+
+def _direct_steps(relay: Relay, start: DataFrame, n_steps: int) -> Iterates:
+    """Take the steps in one job; scaling commutes with them, so it can wait until the end."""
+    for step in range(n_steps):
+        start = _multiplied(relay, start, step)
+    basis = materialize(start)
+    squares = basis.selectExpr(*(f"sum(x{step} * x{step})" for step in range(1, n_steps + 1))).first()
+    return Iterates(basis, np.diag(np.r_[1, 1 / np.sqrt(squares)]))
+
+
+def _steps_within(action: np.ndarray, gram: np.ndarray, max_steps: int, settled: float) -> tuple[np.ndarray, bool]:
+    """Iterate in a basis on which the matrix acts as ``action``, whose last row is what leaves the basis.
 
-    Scaling commutes with the steps, so one job takes several of them unscaled, and the stopping rule is
-    checked for each afterwards.
+    Stops before that loss adds up to ``MAX_DRIFT``, and tells whether the iteration has come to its end by then.
     """
+    path, drift = [np.eye(len(gram))[0]], 0.0
+    while len(path) <= max_steps:
+        *inside, lost = action @ path[-1]
+        norm = np.sqrt(inside @ gram @ inside)
+        drift += abs(lost) / norm
+        if drift > MAX_DRIFT:
+            return np.array(path), False
+        path.append(inside / norm)
+        move = path[-1] - path[-2]
+        if move @ gram @ move < settled**2:
+            break
+    return np.array(path), True
+
+
+def _krylov_steps(relay: Relay, start: DataFrame, max_steps: int, settled: float) -> Iterates:
+    """Grow a basis by Arnoldi's method until it holds all iterates up to a Euclidean move below ``settled``."""
+    action, gram = np.zeros((MAX_BASIS + 1, MAX_BASIS)), np.zeros((MAX_BASIS, MAX_BASIS))
+    basis = stored = start
+    for size in range(1, MAX_BASIS + 1):
+        previous, stored = stored, materialize(_multiplied(relay, basis, size - 1))
+        discard(previous)
+        products = [f"sum(x{column} * x{index})" for column in (size - 1, size) for index in range(size)]
+        with_last, with_image = np.reshape(stored.selectExpr(*products).first(), (2, size))
+        gram[size - 1, :size] = gram[:size, size - 1] = with_last
+
+        inside = np.linalg.solve(gram[:size, :size], with_image)
+        remainder = F.expr(_combination(np.r_[-inside, 1]))
+        outside = stored.select(F.sqrt(F.sum(remainder**2))).first()[0]
+        action[: size + 1, size - 1] = *inside, outside
+        coordinates, finished = _steps_within(action[: size + 1, :size], gram[:size, :size], max_steps, settled)
+        if finished:
+            break
+        basis = stored.withColumn(f"x{size}", remainder / outside)
+    return Iterates(stored, coordinates)
+
+
+def _changes(iterates: Iterates) -> list[float]:
+    """Return the summed absolute change of every step."""
+    moves = np.diff(iterates.coordinates, axis=0)
+    steps = F.posexplode(F.from_json(F.lit(json.dumps(moves.tolist())), "array<array<double>>")).alias("step", "move")
+    change = " + ".join(f"move[{index}] * x{index}" for index in range(moves.shape[1]))
+    totals = iterates.basis.select("*", steps).groupBy("step").agg(F.expr(f"sum(abs({change}))"))
+    return [total for _, total in sorted(totals.collect())]
+
+
+def eigenvector_centrality(members: SaltedTable, max_steps: int = 1000, tolerance: float = 1e-6) -> DataFrame:
+    """Iterate on A + I from equal values until the unit vector moves by less than ``n * tolerance`` in sum."""
     relay = Relay(members)
     n = relay.nodes.count()
-    state = stored = relay.nodes.withColumn("x0", F.lit(1 / max(n, 1)))
-    done, converged = 0, n == 0
+    state, done, converged = relay.nodes.withColumn("x0", F.lit(1 / max(n, 1))), 0, n == 0
     while not converged and done < max_steps:
-        steps = range(1, min(STEPS_PER_JOB, max_steps - done) + 1)
-        for step in steps:
-            state = relay.step(state, "sum", f"weight * x{step - 1}").withColumnRenamed("heard", f"x{step}")
-        previous = stored
-        stored, norms = materialize_measured(state, **{f"x{s}": F.expr(f"sqrt(sum(x{s} * x{s}))") for s in steps})
-        discard(previous)
-
-        unit = ["x0", *(f"x{step} / {norm}D" for step, norm in zip(steps, norms))]
-        changes = stored.selectExpr(*(f"sum(abs({new} - {old}))" for old, new in pairwise(unit))).first()
-        settled = [step for step, change in zip(steps, changes) if change < n * tolerance]
-        last, converged = min(settled, default=steps[-1]), bool(settled)
-        state, done = stored.selectExpr("id", f"{unit[last]} as x0"), done + last
-    return state.toDF("id", "centrality").withColumns({"n_rounds": F.lit(done), "converged": F.lit(converged)})
+        if done < DIRECT_STEPS:
+            iterates = _direct_steps(relay, state, min(STEPS_PER_JOB, max_steps - done))
+        else:
+            iterates = _krylov_steps(relay, state, max_steps - done, settled=np.sqrt(n) * tolerance)
+        small = [change < n * tolerance for change in _changes(iterates)]
+        converged, taken = any(small), small.index(True) + 1 if any(small) else len(small)
+        state = iterates.basis.selectExpr("id", f"{_combination(iterates.coordinates[taken])} as x0")
+        done += taken
+    outcome = {"n_rounds": F.lit(done), "converged": F.lit(converged)}
+    return state.selectExpr("id", "greatest(x0, 0D) as centrality").withColumns(outcome)
