@@ -81,6 +81,16 @@ def test_upsert_resumes_after_a_torn_delivery(spark, tmp_path):
     assert len(read_rows(out / "daily_totals/batch=2025")) == 1
 
 
+def test_weekly_stream_redoes_an_uncommitted_batch_without_doubling(spark, tmp_path):
+    write_inputs(tmp_path / "inbox/load_readings/first", load_readings=READINGS[:1])
+    load.follow_readings(spark, f"{tmp_path}/inbox", str(tmp_path))
+    for commit in (tmp_path / "checkpoints/weekly_means/commits").iterdir():
+        commit.unlink()
+    write_inputs(tmp_path / "inbox/load_readings/second", load_readings=READINGS[1:])
+    weeks = load.follow_readings(spark, f"{tmp_path}/inbox", str(tmp_path))
+    assert_rows(weeks, [(1, date(2024, 1, 7), 2, 35.0), (1, date(2024, 1, 21), 1, 7.0)])
+
+
 @runs(load.load_autocorrelation)
 def test_autocorrelation_matches_direct_solution(result, zones):
     expected = []

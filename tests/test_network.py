@@ -13,6 +13,7 @@ from tidewell.operators.graph import betweenness, memberships
 from tidewell.operators.graph.components import connected_components
 from tidewell.operators.graph.eigenvector import eigenvector_centrality
 from tidewell.operators.graph.network import Network, clustering
+from tidewell.operators.graph.summary import graph_summary
 from tidewell.plans import network, network_sql
 from tidewell.runtime import local_table
 
@@ -145,7 +146,7 @@ def test_estimated_closeness(result, costars):
     ids=["connected", "disconnected", "empty"],
 )
 def test_summary_by_hand(spark, edges, expected):
-    assert_rows(network.graph_summary(edge_table(spark, edges)), [expected])
+    assert_rows(graph_summary(edge_table(spark, edges)), [expected])
 
 
 def test_betweenness_of_a_graph_too_large_to_broadcast(spark, monkeypatch):

@@ -53,22 +53,37 @@ def jaccard(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(ratio, F.lit(0.0))
 
 
+def _runs(items: Column, is_end: Callable[[Column, Column], Column], describe: Callable[..., Column]) -> Column:
+    """Cut an array after each element where ``is_end(element, place)``, and ``describe(start, length)`` every run."""
+
+    def describe_all(ends: Column) -> Column:
+        starts = F.slice(F.array_prepend(ends, 0), 1, F.size(ends))
+        return F.zip_with(starts, ends, lambda start, end: describe(start, end - start))
+
+    return let(F.array_compact(F.transform(items, lambda item, i: F.when(is_end(item, i), i + 1))), describe_all)
+
+
 def term_counts(tokens: Column | str) -> Column:
     """Return the distinct tokens in sorted order as structs of ``term`` and ``term_count``."""
+    return let(
+        F.sort_array(tokens),
+        lambda ordered: _runs(
+            ordered,
+            lambda token, i: ~token.eqNullSafe(F.get(ordered, i + 1)),
+            lambda start, length: F.struct(ordered[start].alias("term"), length.alias("term_count")),
+        ),
+    )
 
-    def count_runs(ordered: Column) -> Column:
-        last_places = F.transform(ordered, lambda token, i: F.when(~token.eqNullSafe(F.get(ordered, i + 1)), i))
-        return let(
-            F.array_compact(last_places),
-            lambda ends: F.transform(
-                ends,
-                lambda end, i: F.struct(
-                    ordered[end].alias("term"), (end - F.coalesce(F.get(ends, i - 1), F.lit(-1))).alias("term_count")
-                ),
-            ),
-        )
-
-    return let(F.sort_array(tokens), count_runs)
+
+def split_at(tokens: Column | str, separator: str) -> Column:
+    """Cut an array of tokens at every ``separator`` into its non-empty parts."""
+    parts = let(
+        F.array_append(tokens, separator),
+        lambda items: _runs(
+            items, lambda item, _: item == separator, lambda start, length: F.slice(items, start + 1, length - 1)
+        ),
+    )
+    return F.filter(parts, lambda part: F.size(part) > 0)
 
 
 def word_grams(tokens: Column | str, shortest: int, longest: int) -> Column:

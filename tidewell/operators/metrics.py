@@ -54,38 +54,42 @@ def confusion(scored: DataFrame, labels: Sequence, keys: Sequence[str] = ()) ->
     return grid.selectExpr(*keys, "label", "prediction", "coalesce(cells[(label, prediction)], 0) as n_rows")
 
 
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def _class_scores(matrix: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Count each cell once for its true class and once for its predicted class, and score the classes."""
+    sides = "stack(2, label, n_rows, 0L, prediction, 0L, n_rows) as (entry, actual, predicted)"
+    classes = matrix.selectExpr("*", sides).groupBy(*keys, F.expr("string(entry) as entry"))
+    hits, actual, predicted = F.expr("sum(if(label = prediction, actual, 0))"), F.sum("actual"), F.sum("predicted")
+    return classes.agg(
+        _ratio(hits, predicted).alias("precision"),
+        _ratio(hits, actual).alias("recall"),
+        _ratio(2 * hits, actual + predicted).alias("f1"),
+        actual.alias("support"),
+        hits.alias("hits"),
+    )
+
+
 def class_report(matrix: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Turn a confusion matrix into precision, recall and F1 per class, with their macro and weighted means.
 
     A ratio without a denominator is 0.
     """
 
-    def ratio(part: str, whole: str) -> str:
-        return f"coalesce(try_divide({part}, {whole}), 0D)"
+    def mean_entry(name: str, weight: Column) -> Column:
+        means = [_ratio(F.sum(weight * F.col(measure)), F.sum(weight)).alias(measure) for measure in CLASS_MEASURES]
+        return F.struct(F.lit(name).alias("entry"), *means, F.sum("support").alias("support"))
 
-    def mean_entry(name: str, weight: str) -> str:
-        means = ", ".join(f"{ratio(f'sum({weight} * {m})', f'sum({weight})')} as {m}" for m in CLASS_MEASURES)
-        return f"struct('{name}' as entry, {means}, sum(support) as support)"
-
-    sides = "stack(2, label, n_rows, 0L, prediction, 0L, n_rows) as (entry, actual, predicted)"
-    hits = "sum(if(label = prediction, actual, 0))"
-    classes = (
-        matrix.selectExpr(*keys, "label", "prediction", sides)
-        .groupBy(*keys, F.expr("string(entry) as entry"))
-        .agg(
-            F.expr(f"{ratio(hits, 'sum(predicted)')} as precision"),
-            F.expr(f"{ratio(hits, 'sum(actual)')} as recall"),
-            F.expr(f"{ratio(f'2 * {hits}', 'sum(actual + predicted)')} as f1"),
-            F.expr("sum(actual) as support"),
-            F.expr(f"{hits} as hits"),
-        )
-    )
-    means = f"array({mean_entry('macro', '1')}, {mean_entry('weighted', 'support')})"
-    report = classes.groupBy(*keys).agg(
-        F.expr(f"concat(collect_list(struct(entry, precision, recall, f1, support)), {means}) as entries"),
-        F.expr(f"{ratio('sum(hits)', 'sum(support)')} as accuracy"),
+    per_class = F.collect_list(F.struct("entry", *CLASS_MEASURES, "support"))
+    overall = F.array(mean_entry("macro", F.lit(1)), mean_entry("weighted", F.col("support")))
+    return (
+        _class_scores(matrix, keys)
+        .groupBy(*keys)
+        .agg(F.concat(per_class, overall).alias("entries"), _ratio(F.sum("hits"), F.sum("support")).alias("accuracy"))
+        .select(*keys, F.inline("entries"), "accuracy")
     )
-    return report.select(*keys, F.inline("entries"), "accuracy")
 
 
 def evaluation_tables(scored: DataFrame, labels: Sequence, keys: Sequence[str] = ()) -> dict[str, DataFrame]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.arrays import once
 from tidewell.functions.strings import find_all, fold_name, words
-from tidewell.operators.text.lexicon import Lexicon, normaliser, replace_tokens
+from tidewell.operators.text.lexicon import Lexicon, normaliser, replace_nested_tokens, replace_tokens
 
 UNMAPPED_LABEL = -1
 
@@ -53,9 +53,6 @@ def clean_catalog(products: DataFrame, key: str, rules: Lexicon, max_words: int
 
 def lemmatize(df: DataFrame, key: str, texts: Column, lemmas: Lexicon, output: str) -> DataFrame:
     """Add ``output``: an array of ``texts`` in lower case, each run of letters replaced by its lemma."""
-    pieces = df.withColumn("_pieces", F.transform(texts, lambda text: find_all(F.lower(text), r"\p{L}+|\P{L}+")))
-    replaced = replace_tokens(pieces.withColumn("_flat", F.flatten("_pieces")), key, "_flat", lemmas)
-    starts = "aggregate(_pieces, array(1), (s, piece) -> array_append(s, element_at(s, -1) + size(piece)))"
-    rejoined = "transform(_pieces, (piece, i) -> array_join(slice(bound.flat, bound.starts[i], size(piece)), ''))"
-    bound = f"array(named_struct('flat', _flat, 'starts', {starts}))"
-    return replaced.selectExpr(*df.columns, f"explode(transform({bound}, bound -> {rejoined})) as {output}")
+    pieces = df.withColumn(output, F.transform(texts, lambda text: find_all(F.lower(text), r"\p{L}+|\P{L}+")))
+    replaced = replace_nested_tokens(pieces, key, output, lemmas)
+    return replaced.withColumn(output, once(F.transform(output, lambda parts: F.array_join(parts, ""))))

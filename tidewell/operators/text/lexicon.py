@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
-from tidewell.functions.arrays import collect_in_order, or_empty
+from tidewell.functions.arrays import collect_in_order, let, or_empty
 from tidewell.operators.joins import append
 from tidewell.runtime import collect_if_small, materialize
 
@@ -50,6 +50,17 @@ def replace_tokens(df: DataFrame, key: str, column: str, replacements: Lexicon)
     return looked_up.withColumn(column, F.zip_with("_replacements", column, F.nvl)).drop("_replacements")
 
 
+def replace_nested_tokens(df: DataFrame, key: str, column: str, replacements: Lexicon) -> DataFrame:
+    """Do the same for an array of token arrays, keeping its shape."""
+
+    def regroup(flat: Column, lists: Column) -> Column:
+        starts = F.aggregate(lists, F.lit([1]), lambda s, x: F.array_append(s, F.element_at(s, -1) + F.size(x)))
+        return F.zip_with(lists, F.slice(starts, 1, F.size(lists)), lambda x, start: F.slice(flat, start, F.size(x)))
+
+    replaced = replace_tokens(df.withColumn("_flat", F.flatten(column)), key, "_flat", replacements)
+    return replaced.withColumn(column, let("_flat", lambda flat: regroup(flat, F.col(column)))).drop("_flat")
+
+
 def normaliser(stop_words: DataFrame | None = None, lemmas: DataFrame | None = None) -> Lexicon:
     """Combine stop words (term), which become "", and lemmas (term, lemma); a stop word goes before its lemma."""
     parts = [(stop_words, "'' as value"), (lemmas, "lemma as value")]

@@ -10,14 +10,9 @@ from tidewell.operators.graph.closeness import closeness, estimate_closeness
 from tidewell.operators.graph.communities import louvain
 from tidewell.operators.graph.components import membership_components
 from tidewell.operators.graph.eigenvector import eigenvector_centrality
-from tidewell.operators.graph.memberships import (
-    cooccurrence_edges,
-    edge_memberships,
-    expand_cohort,
-    group_memberships,
-    undirected,
-)
+from tidewell.operators.graph.memberships import cooccurrence_edges, expand_cohort, group_memberships, undirected
 from tidewell.operators.graph.network import Network
+from tidewell.operators.graph.summary import graph_summary
 from tidewell.operators.joins import SaltedTable, enrich, keep_matching
 from tidewell.operators.ordering import top_k, with_position
 from tidewell.runtime import materialize, scratch_path, side_by_side
@@ -73,28 +68,6 @@ def cohort_edges_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store(listed, f"{out_dir or scratch_path(spark)}/cohort_edges", "csv")
 
 
-def graph_summary(edges: DataFrame) -> DataFrame:
-    """Sum up a simple edge list in one row; radius, diameter and periphery are null unless it is connected."""
-    local, distances = side_by_side(
-        edges.sparkSession,
-        lambda: network.clustering(Network.from_edges(edges)),
-        lambda: closeness(edge_memberships(edges)),
-    )
-    rings = local.join(distances, "id").groupBy("eccentricity")
-    totals = ["count(*) n", "sum(degree) ends", "min(n_reached) reached", "sum(clustering) clustering"]
-    connected = "min(reached) = sum(n) - 1"
-    return rings.agg(*map(F.expr, totals)).selectExpr(
-        "coalesce(sum(n), 0) as n_nodes",
-        "coalesce(sum(ends), 0) div 2 as n_edges",
-        "sum(ends) / sum(n) / (sum(n) - 1) as density",
-        f"{connected} as connected",
-        f"if({connected}, min(eccentricity), null) as radius",
-        f"if({connected}, max(eccentricity), null) as diameter",
-        f"if({connected}, max_by(n, eccentricity), null) as n_periphery",
-        "sum(clustering) / sum(n) as mean_clustering",
-    )
-
-
 def cohort_graph_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the stored cohort network and store its size, extent and clustering, and its ten heaviest edges."""
     out_dir = out_dir or scratch_path(spark)
