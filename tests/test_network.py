@@ -171,6 +171,14 @@ def test_the_last_weight_of_a_pair_wins(spark):
     assert_rows(memberships.undirected(edges, F.col("line")), [(1, 2, 3)])
 
 
+def test_named_nodes_are_numbered_in_order(spark):
+    rows = [("Cy", "Al", 2), ("Bo", "Cy", 4), (None, "Al", 2)]
+    named = local_table(spark, rows, "src string, dst string, weight int")
+    edges, names = memberships.number_nodes(named)
+    assert_rows(names, [("Al", 1), ("Bo", 2), ("Cy", 3)])
+    assert_rows(edges, [(3, 1, 2), (2, 3, 4)])
+
+
 def test_a_long_path_scattered_over_tasks_is_one_component(spark):
     ids = random.Random(0).sample(range(-500, 500), 1000)
     edges = edge_table(spark, [*zip(ids, ids[1:]), (700, 701), (701, 700), (900, 900)]).repartition(16)

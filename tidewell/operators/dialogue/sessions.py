@@ -9,12 +9,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.arrays import or_empty
 from tidewell.functions.times import time_bucket
 from tidewell.operators.dialogue.log import CONVERSATION, IS_RESET
 
 IDLE_GAP = timedelta(minutes=60)
-SESSION = [CONVERSATION, "session_number"]
 
 
 def _period() -> Column:
@@ -33,9 +31,9 @@ def _numbered(spans: DataFrame) -> DataFrame:
     return flagged.withColumn("session_number", (F.count_if("is_later").over(in_order) + 1).cast("int"))
 
 
-def _sum_up(numbered: DataFrame) -> DataFrame:
+def _span_of_spans(counts: Column | bool = True) -> list[Column]:
     totals = {"started_at": F.min, "ended_at": F.max, "n_events": F.sum, "n_messages": F.sum}
-    return numbered.groupBy(SESSION).agg(*(total(name).alias(name) for name, total in totals.items()))
+    return [total(F.when(F.lit(counts), F.col(name))).alias(name) for name, total in totals.items()]
 
 
 def event_spans(events: DataFrame) -> DataFrame:
@@ -45,7 +43,7 @@ def event_spans(events: DataFrame) -> DataFrame:
 
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Merge spans, which may be earlier sessions and may overlap, into sessions."""
-    return _sum_up(_numbered(spans)).drop("session_number")
+    return _numbered(spans).groupBy(CONVERSATION, "session_number").agg(*_span_of_spans()).drop("session_number")
 
 
 def sessionize(events: DataFrame) -> DataFrame:
@@ -61,11 +59,11 @@ def sessionize(events: DataFrame) -> DataFrame:
         F.expr("min(if(is_reset, session_number, null))").over(from_the_end),
         F.max("session_number").over(from_the_end),
     )
-    carried = (
+    reach = "sequence(session_number, if(slot is not null and last.is_set, until, session_number))"
+    carried = F.expr("sort_array(collect_list(if(sessions_later > 0, slot, null))) as carried_slots")
+    return (
         spans.withColumn("until", until)
-        .where("slot is not null and last.is_set and until > session_number")
-        .selectExpr(CONVERSATION, "explode(sequence(session_number + 1, until)) as session_number", "slot")
-        .groupBy(SESSION)
-        .agg(F.sort_array(F.collect_list("slot")).alias("carried_slots"))
+        .selectExpr("* except (session_number)", f"posexplode({reach}) as (sessions_later, reached)")
+        .groupBy(CONVERSATION, F.col("reached").alias("session_number"))
+        .agg(*_span_of_spans(F.col("sessions_later") == 0), carried)
     )
-    return _sum_up(spans).join(carried, SESSION, "left").withColumn("carried_slots", or_empty("carried_slots"))

@@ -56,7 +56,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to it, and keeps the edges between different centres. Ranks are drawn afresh each time, so the number
     of nodes falls geometrically whatever the diameter.
     """
-    remaining, steps = edges.select("src", "dst"), []
+    remaining, steps = edges.selectExpr("bigint(src) as src", "bigint(dst) as dst"), []
     for draw in count():
         ranks = {f"{end}_rank": F.xxhash64(F.lit(draw), end) for end in ("src", "dst")}
         stars = materialize(remaining.withColumns(ranks).mapInArrow(_local_stars, "id long, centre long, rank long"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.joins import SaltedTable, keep_matching
+from tidewell.operators.ordering import with_position
 from tidewell.runtime import discard, materialize, parallelism
 
 TILE_MEMBERS = 512
@@ -20,7 +21,7 @@ def group_memberships(members: DataFrame, weight: int = 1) -> SaltedTable:
 
     Each shared group adds ``weight`` to the edge between two nodes.
     """
-    distinct = SaltedTable.of(members.select("id", "grp").dropna().distinct())
+    distinct = SaltedTable.of(members.selectExpr("bigint(id) as id", "bigint(grp) as grp").dropna().distinct())
     sizes = distinct.rows.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1")
     stored = materialize(distinct.join(sizes, ["grp"]).withColumn("weight", F.lit(weight).cast("bigint")))
     discard(distinct.rows)
@@ -30,7 +31,17 @@ def group_memberships(members: DataFrame, weight: int = 1) -> SaltedTable:
 def edge_memberships(edges: DataFrame) -> SaltedTable:
     """Store a simple weighted edge list as memberships: every edge is a group of two."""
     groups = edges.withColumn("grp", F.monotonically_increasing_id())
-    return SaltedTable.of(groups.selectExpr("grp", "explode(array(src, dst)) as id", "2L as size", "weight"))
+    return SaltedTable.of(groups.selectExpr("grp", "explode(array(bigint(src), dst)) as id", "2L as size", "weight"))
+
+
+def number_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give named nodes the integer ids that the measures need, in name order; return the edges and (name, id)."""
+    names = edges.selectExpr("explode(array(src, dst)) as name").dropna().distinct()
+    numbered = with_position(names, ["name"], position="id")
+    named = edges.selectExpr("src as src_name", "dst as dst_name", "weight")
+    for end in ("src", "dst"):
+        named = named.join(numbered.toDF(f"{end}_name", end), f"{end}_name")
+    return named.select("src", "dst", "weight"), numbered
 
 
 class Relay:

@@ -47,11 +47,17 @@ def fold_accuracies(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def confusion(scored: DataFrame, labels: Sequence, keys: Sequence[str] = ()) -> DataFrame:
     """Count the rows for every pair of true and predicted value in ``labels``, empty cells included."""
-    cells = scored.groupBy(*keys, "label", "prediction").count()
-    counts = cells.groupBy(*keys).agg(F.expr("map_from_entries(collect_list(((label, prediction), count))) as cells"))
-    every_label = F.explode(F.lit(list(labels)).cast(ArrayType(scored.schema["label"].dataType)))
-    grid = counts.withColumn("label", every_label).withColumn("prediction", every_label)
-    return grid.selectExpr(*keys, "label", "prediction", "coalesce(cells[(label, prediction)], 0) as n_rows")
+    known = F.lit(list(labels)).cast(ArrayType(scored.schema["label"].dataType))
+    empty_cells = "flatten(transform(known, a -> transform(known, b -> struct(a as label, b as prediction, 0L as n))))"
+    return (
+        scored.groupBy(*keys, "label", "prediction")
+        .agg(F.count("*").alias("n"))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("label", "prediction", "n")).alias("cells"), known.alias("known"))
+        .selectExpr(*keys, f"inline(concat(cells, {empty_cells}))")
+        .groupBy(*keys, "label", "prediction")
+        .agg(F.sum("n").alias("n_rows"))
+    )
 
 
 def _ratio(part: Column, whole: Column) -> Column:

@@ -8,7 +8,12 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Streams that accept any lateness keep one state row per key for good, more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs cycle through more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -11,6 +11,9 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # With a null marker that no field holds, an empty field reads as null and a quoted one as "".
 CSV_READING = {**CSV_DIALECT, "nullValue": "\u0000"}
 
+# Resuming relies on the marker of a finished write, which some clusters switch off.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern."""
@@ -42,7 +45,8 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: str, multiline: b
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a stage output, replacing whatever an earlier run left of it."""
-    df.write.mode("overwrite").format(fmt).options(**(CSV_DIALECT if fmt == "csv" else {})).save(path)
+    options = {**MARK_SUCCESS, **(CSV_DIALECT if fmt == "csv" else {})}
+    df.write.mode("overwrite").format(fmt).options(**options).save(path)
 
 
 def store(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
