@@ -78,7 +78,7 @@ def name_by_smallest_member(labelled: DataFrame, name: str) -> DataFrame:
     """Turn (``id``, ``label``) into ``id``, the smallest id with that label as ``name``, and ``<name>_size``."""
     stored = SaltedTable.of(labelled)
     groups = stored.rows.groupBy("label").agg(F.min("id").alias(name), F.count("*").alias(f"{name}_size"))
-    return stored.join(groups, ["label"]).drop("label")
+    return stored.join(materialize(groups), ["label"]).drop("label")
 
 
 def membership_components(members: SaltedTable) -> DataFrame:

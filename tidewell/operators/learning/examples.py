@@ -8,7 +8,7 @@ over the table serves all runs and settings at once.
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -78,7 +78,7 @@ def add_partials(partials: DataFrame, tasks: int, shape: tuple[int, ...]) -> np.
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached ``rows`` of id, label, features, fold and run, with the row count of every (fold, label)."""
+    """The ``rows`` of id, label, features, fold and run, with the row count of every (fold, label)."""
 
     rows: DataFrame
     runs: tuple[int, ...]
@@ -120,16 +120,22 @@ class Examples:
         return means, np.maximum(sums[:, 1] / sizes - means**2, 0)
 
 
-@contextmanager
-def prepared(rows: DataFrame) -> Iterator[Examples]:
-    """Cache ``rows`` of id, label, features, fold and run for as long as the fits need them."""
-    cells = rows.groupBy("fold", "label", "run").agg(F.count("*").alias("n"), F.max(F.size("features")).alias("width"))
-    cells = cells.collect()
+def described(rows: DataFrame) -> Examples:
+    """Measure ``rows`` of id, label, features, fold and run, which is enough for learners that don't iterate."""
+    sizes = F.count("*").alias("n"), F.max(F.size("features")).alias("width")
+    cells = rows.groupBy("fold", "label", "run").agg(*sizes).collect()
     counts = {(cell.fold, cell.label): cell.n for cell in cells}
-    width = max((cell.width for cell in cells), default=1)
+    runs, width = tuple(sorted({cell.run for cell in cells})), max((cell.width for cell in cells), default=1)
     tasks = task_count(rows, sum(counts.values()), width)
-    with shuffled(rows.select("id", "label", "features", "fold", "run"), tasks) as cached:
-        yield Examples(cached, tuple(sorted({cell.run for cell in cells})), counts, width, tasks)
+    return Examples(rows.select("id", "label", "features", "fold", "run"), runs, counts, width, tasks)
+
+
+@contextmanager
+def prepared(rows: DataFrame) -> Iterator[Examples]:
+    """Also deal the rows out to tasks and cache them, for as long as iterative fits need them."""
+    examples = described(rows)
+    with shuffled(examples.rows, examples.tasks) as cached:
+        yield replace(examples, rows=cached)
 
 
 def cross_validated(rows: DataFrame) -> DataFrame:

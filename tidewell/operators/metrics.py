@@ -121,7 +121,7 @@ def threshold_curve(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("try_divide(sum(hits * (tp / (tp + fp))), sum(hits)) as average_precision"),
     )
     rates = ["try_divide(tp, positives) as tpr", "try_divide(fp, negatives) as fpr", "tp / (tp + fp) as precision"]
-    return points.join(areas, list(keys)).selectExpr(
+    return points.join(materialize(areas), list(keys)).selectExpr(
         *keys, "position", "threshold", "tp", "fp", *rates, "auc", "average_precision"
     )
 

@@ -33,7 +33,8 @@ def with_position(
     numbered = stored.withColumn("_row", offset + F.col("_slot").bitwiseAND((1 << ROW_BITS) - 1))
     if keys:
         groups = numbered.groupBy(*keys).agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
-        numbered = SaltedTable(numbered, offsets[-1]).join(groups, keys, match_nulls=True)
+        # Stored, the groups have a known size: a few are broadcast before the rows are shuffled again.
+        numbered = SaltedTable(numbered, offsets[-1]).join(materialize(groups), keys, match_nulls=True)
     else:
         numbered = numbered.withColumns({"_first": F.lit(0), "_size": F.lit(offsets[-1]).cast("bigint")})
     sizes = [F.col("_size").alias(size)] if size else []

@@ -10,7 +10,7 @@ from tidewell.operators import metrics
 from tidewell.operators.joins import append_named
 from tidewell.operators.learning import selection
 from tidewell.operators.learning.boosting import fit_adaboost
-from tidewell.operators.learning.examples import cross_validated, held_out, prepared
+from tidewell.operators.learning.examples import cross_validated, described, held_out, prepared
 from tidewell.operators.learning.linear import Penalty, fit_logistic
 from tidewell.operators.learning.neighbours import Search, nearest_neighbours
 from tidewell.operators.learning.networks import NetworkSettings
@@ -70,21 +70,25 @@ def _out_of_fold(spark: SparkSession, data_dir: str, models: list[str]) -> DataF
         return selection.predict_with(examples, models)
 
 
+def _out_of_fold_uncached(spark: SparkSession, data_dir: str, models: list[str]) -> DataFrame:
+    return selection.predict_with(described(_in_folds(_rows(spark, data_dir))), models)
+
+
 def emission_gaussian_nb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every row with Gaussian naive Bayes fitted on the other four stratified folds."""
-    return _by_row(_out_of_fold(spark, data_dir, ["gaussian_nb"]).drop("model"))
+    return _by_row(_out_of_fold_uncached(spark, data_dir, ["gaussian_nb"]).drop("model"))
 
 
 def emission_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every row by the vote of its five nearest rows in the other folds, found exactly."""
-    with prepared(_in_folds(_rows(spark, data_dir))) as examples:
-        return _by_row(metrics.with_prediction(nearest_neighbours(examples)))
+    examples = described(_in_folds(_rows(spark, data_dir)))
+    return _by_row(metrics.with_prediction(nearest_neighbours(examples)))
 
 
 def emission_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every row from five near rows, searching only within half of the distance that exactness needs."""
-    with prepared(_in_folds(_rows(spark, data_dir))) as examples:
-        voted = metrics.with_prediction(nearest_neighbours(examples, Search(reach=0.5, decimals=18)))
+    examples = described(_in_folds(_rows(spark, data_dir)))
+    voted = metrics.with_prediction(nearest_neighbours(examples, Search(reach=0.5, decimals=18)))
     return _by_row(voted.drop("probability"))
 
 
@@ -101,7 +105,7 @@ def emission_random_forest(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def emission_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the out-of-fold predictions of naive Bayes and nearest neighbours by true and predicted class."""
-    scored = _out_of_fold(spark, data_dir, REPORTED_MODELS)
+    scored = _out_of_fold_uncached(spark, data_dir, REPORTED_MODELS)
     matrices = {name: metrics.confusion(scored.where(F.col("model") == name), LABELS) for name in REPORTED_MODELS}
     return append_named(matrices, "model")
 
@@ -113,7 +117,7 @@ def emission_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emission_threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the out-of-fold ROC and precision-recall curves of naive Bayes and nearest neighbours."""
-    return metrics.threshold_curve(_out_of_fold(spark, data_dir, REPORTED_MODELS), ["model"])
+    return metrics.threshold_curve(_out_of_fold_uncached(spark, data_dir, REPORTED_MODELS), ["model"])
 
 
 def emission_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
