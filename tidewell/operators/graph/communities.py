@@ -1,8 +1,12 @@
 """Communities of high modularity: the Louvain method (Blondel et al., 2008) with simultaneous moves.
 
 Nodes are weighed against the communities present in their groups, never against single other members.
+At every level, ``cells`` has the ``mass`` of each node in each group, and a state has each node's community
+``label`` and its ``strength``, the sum of its edge weights.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,77 +17,97 @@ from tidewell.runtime import discard, materialize, materialize_measured
 MAX_SWEEPS = 6
 MAX_LEVELS = 20
 
-# A level is finished when all the moves on offer would together add less modularity than this.
+# A level is finished when all the moves on offer would together raise the modularity by no more than this share.
 MIN_GAIN = 0.01
 
 
-def _sweep(cells: SaltedTable, state: DataFrame, total: float, sweep: int) -> tuple[DataFrame, float]:
-    """Move nodes to their best community, and return the new state with the modularity that was on offer.
+class Assessment(NamedTuple):
+    """A state with each node's best ``target``; ``quality`` is its modularity and ``gain`` what all moves promise."""
 
-    ``cells`` has the ``mass`` of each node in each group, and ``state`` its ``label`` and ``strength``.
-    """
+    state: DataFrame
+    quality: float
+    gain: float
+
+    @property
+    def is_settled(self) -> bool:
+        """Tell whether too little is on offer for another sweep."""
+        return self.gain <= MIN_GAIN * max(self.quality, 0)
+
+
+def _assess(cells: SaltedTable, state: DataFrame, total: float) -> Assessment:
+    """Score every node in its own community and in each one that it shares a group with."""
     volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
     placed = cells.extend(SaltedTable(state, cells.count).join(volumes, ["label"]), ["id"])
     tallies = placed.rows.groupBy("grp", "label", "volume").agg(F.sum("mass"))
-    pulls = (
+    pull = "sum(weight * mass * (present - if(target = label, mass, 0)))"
+    expected = f"strength * (target_volume + if(target = label, 0, strength)) / {total}D"
+    choices = (
         placed.join(tallies.toDF("grp", "target", "target_volume", "present"), ["grp"])
-        .withColumn("others", F.expr("present - if(target = label, mass, 0)"))
         .groupBy("id", "label", "strength", "target", "target_volume")
-        .agg(F.expr("sum(weight * mass * others) as pull"))
-    )
-    score = f"pull - strength * (target_volume - if(target = label, strength, 0)) / {total}D"
-    choices = (
-        pulls.withColumn("score", F.expr(score))
+        .agg(F.expr(f"{pull} - {expected} as score"), F.expr("sum(weight * mass * (mass - 1)) as inside"))
         .groupBy("id", "label", "strength")
-        .agg(F.expr("max(struct(score, target)) as best"), F.expr("max(if(target = label, score, null)) as staying"))
-    )
-    # Moves go one way along a random order of the communities, turn about, so that two never swap members.
-    upward = F.xxhash64("best.target") > F.xxhash64("label")
-    moves = F.expr("best.score > staying") & (upward == (sweep % 2 == 0))
-    moved = choices.select(
-        "id",
-        F.when(moves, F.col("best.target")).otherwise(F.col("label")).alias("label"),
-        "strength",
-        F.expr("best.score - staying as gain"),
+        .agg(
+            F.expr("max(struct(score, target)).target as target"),
+            F.expr("max(if(target = label, score + inside, null)) as quality"),
+            F.expr("2 * (max(score) - max(if(target = label, score, null))) as gain"),
+        )
     )
-    stored, measured = materialize_measured(moved, gain=F.expr("coalesce(sum(gain), 0)"))
-    return stored, 2 * measured["gain"] / total
+    # Rounding keeps the order of summation from steering the search.
+    sums = {name: F.expr(f"round(coalesce(sum({name}) / {total}D, 0), 12)") for name in ("quality", "gain")}
+    stored, measured = materialize_measured(choices, **sums)
+    return Assessment(stored, *measured)
 
 
-def modularity(members: SaltedTable, labelled: DataFrame) -> float | None:
-    """Return the modularity of a division of the nodes by ``label``."""
-    cells = members.join(labelled, ["id"]).groupBy("label", "grp", "size", "weight").agg(F.expr("double(count(*)) n"))
-    communities = cells.groupBy("label").agg(
-        F.expr("sum(weight * n * (n - 1)) as inside"), F.expr("sum(weight * n * (size - 1)) as volume")
-    )
-    return communities.selectExpr("sum(inside) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2)").first()[0]
+def _moved(state: DataFrame, draw: int, share: float) -> DataFrame:
+    """Move a ``share`` of the nodes that gain, and only up a random order of communities, so that none swap."""
+    is_upward = F.xxhash64(F.lit(draw), "target") > F.xxhash64(F.lit(draw), "label")
+    is_drawn = F.xxhash64("id", F.lit(draw)) / 2.0**64 + 0.5 <= share
+    label = F.when((F.col("gain") > 0) & is_upward & is_drawn, F.col("target")).otherwise(F.col("label"))
+    return state.select("id", label.alias("label"), "strength")
+
+
+def _improve(cells: SaltedTable, best: Assessment, total: float) -> Assessment:
+    """Sweep while moves are on offer. Moves that are each good can be bad together; then fewer are tried."""
+    share = 1.0
+    for draw in range(MAX_SWEEPS):
+        if best.is_settled:
+            break
+        trial = _assess(cells, _moved(best.state, draw, share), total)
+        if trial.quality >= best.quality:
+            best, trial = trial, best
+        else:
+            share /= 2
+        discard(trial.state)
+    return best
+
+
+def _contract(cells: SaltedTable, state: DataFrame) -> tuple[SaltedTable, DataFrame]:
+    """Turn every community into one node, in a community of its own."""
+    merged = cells.join(state, ["id"]).groupBy(F.col("label").alias("id"), "grp", "size", "weight")
+    strengths = state.groupBy("label").agg(F.sum("strength").alias("strength"))
+    return SaltedTable.of(merged.agg(F.sum("mass").alias("mass"))), strengths.withColumn("id", F.col("label"))
 
 
 def louvain(members: SaltedTable) -> DataFrame:
-    """Give every node its ``community``, named by the smallest member, its size and the overall ``modularity``."""
+    """Give every node its ``community``, named by the smallest member, its size and the overall ``modularity``.
+
+    Nodes start in the community of their largest group, and may move once more after all merging is done.
+    """
     start = members.rows.groupBy("id").agg(
         F.max(F.struct("size", "grp"))["grp"].alias("label"), F.expr("sum(double(weight) * (size - 1)) as strength")
     )
-    state, measured = materialize_measured(start, total=F.expr("coalesce(sum(strength), 1)"))
-    cells, levels = SaltedTable(members.rows.withColumn("mass", F.lit(1.0)), members.count), []
-    for level in range(MAX_LEVELS):
-        for sweep in range(MAX_SWEEPS):
-            previous = state
-            state, gain = _sweep(cells, state, measured["total"], sweep)
-            discard(previous)
-            if gain < MIN_GAIN:
-                break
-        levels.append(state.select("id", "label"))
-        if level > 0 and sweep == 0:
+    start, (total,) = materialize_measured(start, total=F.expr("coalesce(sum(strength), 1)"))
+    cells = finest = SaltedTable(members.rows.withColumn("mass", F.lit(1.0)), members.count)
+    nodes = state = _improve(cells, _assess(cells, start, total), total).state
+    for _ in range(MAX_LEVELS):
+        cells, singletons = _contract(cells, state)
+        apart = _assess(cells, singletons, total)
+        if apart.is_settled:
             break
-        merged = cells.join(state, ["id"]).groupBy(F.col("label").alias("id"), "grp", "size", "weight")
-        cells = SaltedTable.of(merged.agg(F.sum("mass").alias("mass")))
-        strengths = state.groupBy("label").agg(F.sum("strength").alias("strength"))
-        state = materialize(strengths.withColumn("id", F.col("label")))
-
-    labelled = levels.pop()
-    for finer in reversed(levels):
-        labelled = finer.toDF("id", "parent").join(labelled.toDF("parent", "label"), "parent").select("id", "label")
-    named = name_by_smallest_member(labelled, "community")
-    score = modularity(members, named.selectExpr("id", "community as label"))
-    return named.withColumn("modularity", F.lit(score).cast("double"))
+        state = _improve(cells, apart, total).state
+        merged_into = state.selectExpr("id as label", "label as merged")
+        nodes = materialize(nodes.join(merged_into, "label").selectExpr("id", "merged as label", "strength"))
+
+    final = _improve(finest, _assess(finest, nodes.select("id", "label", "strength"), total), total)
+    named = name_by_smallest_member(final.state.select("id", "label"), "community")
+    return named.withColumn("modularity", F.lit(final.quality))
