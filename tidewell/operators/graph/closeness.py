@@ -55,7 +55,7 @@ def closeness(members: SaltedTable) -> DataFrame:
     return totals.selectExpr("id", "n_reached", "total_distance", "eccentricity", score)
 
 
-def estimate_closeness(members: SaltedTable, pivots: int = 256) -> DataFrame:
+def estimate_closeness(members: SaltedTable, pivots: int = 384) -> DataFrame:
     """Estimate ``closeness`` from the mean distance to ``pivots`` nodes per component (Eppstein and Wang, 2004).
 
     It is exact in components of at most that many nodes.

@@ -28,7 +28,7 @@ def kmeans(rows: DataFrame, ks: Sequence[int], width: int, seed: int = 0) -> Dat
                 return vectors.withColumn("cluster", F.lit(0))
             # Many copies of a point can starve the start of candidates, and a cluster can run empty; both are rare.
             for attempt in range(MAX_ATTEMPTS):
-                estimator = KMeans(k=k, maxIter=100, tol=1e-3, seed=seed + attempt, initSteps=2 + attempt * k)
+                estimator = KMeans(k=k, maxIter=100, seed=seed + attempt, initSteps=2 + attempt * k)
                 model = estimator.setFeaturesCol("vector").setPredictionCol("cluster").fit(vectors)
                 filled = np.count_nonzero(model.summary.clusterSizes)
                 if filled == k or filled == vectors.select("features").distinct().count():
