@@ -24,6 +24,7 @@ CASES = [
     (load.load_baseline_backtest, load_sql.BASELINE_BACKTEST),
 ]
 
+# Made-up readings, some of them broken on purpose.
 READINGS = [
     (1, "2024-01-06 01:00:00", 10.0, date(2024, 1, 7)),
     (1, "2024-1-6 2:0:0", 30.0, date(2025, 3, 1)),

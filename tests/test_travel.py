@@ -20,11 +20,13 @@ FLAT_JOBS = [
 
 
 def flights(*fares):
+    """Make up a flight response for the test."""
     totals = [{"priceBreakdown": {"total": {"units": units, "nanos": nanos}}} for units, nanos in fares]
     return json.dumps({"data": {"flightOffers": totals}})
 
 
 def hotels(*rates):
+    """Make up a hotel response for the test."""
     entries = [{"hotel_id": 7, "property": {"priceBreakdown": {"grossPrice": {"value": rate}}}} for rate in rates]
     return json.dumps({"data": {"hotels": entries}})
 

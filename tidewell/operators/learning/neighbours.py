@@ -38,7 +38,7 @@ class Search:
         return kth_distance * self.reach**2 + 10.0**-self.decimals
 
     def in_cell(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Find each query's nearest ``candidates`` from other folds, no farther than its ``bound``."""
+        """Find each query's nearest ``candidates`` from other folds, looking only as far as its ``bound``."""
         points, ids = to_matrix(queries["features"]), candidates["id"].to_numpy()
         runs, folds = queries["run"].to_numpy(), candidates["fold"].to_numpy()
         best, distances = np.zeros((len(queries), self.k), int), np.full((len(queries), self.k), np.inf)
@@ -70,7 +70,7 @@ def nearest_neighbours(examples: Examples, search: Search = Search()) -> DataFra
 
     def meet(queries: DataFrame) -> DataFrame:
         pairs = cells.grouped(queries).cogroup(candidates)
-        return pairs.applyInArrow(lambda left, right: search.in_cell(left, right.sort_by("id")), FOUND_SCHEMA)
+        return pairs.applyInArrow(lambda left, right: search.in_cell(left, right), FOUND_SCHEMA)
 
     unbounded = F.lit(float("inf"))
     queries = points.select("features", "run").distinct()
