@@ -24,8 +24,9 @@ FOUND_SCHEMA = "features array<double>, run int, found array<struct<distance:dou
 
 @dataclass(frozen=True)
 class Search:
-    """How to search: ``reach`` below 1 skips cells beyond that share of the k-th distance, trading recall for time.
+    """How to search; within a cell the search is always exact.
 
+    A ``reach`` below 1 skips the cells beyond that share of the k-th distance, trading recall for a smaller shuffle.
     Squared distances that agree to ``decimals`` places are tied, and ties go to the smaller id.
     """
 
@@ -35,7 +36,7 @@ class Search:
 
     def radius(self, kth_distance: np.ndarray | Column) -> np.ndarray | Column:
         """Return the squared radius to search, wide enough to meet all ties."""
-        return kth_distance * self.reach**2 + 10.0**-self.decimals
+        return kth_distance + 10.0**-self.decimals
 
     def in_cell(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Find each query's nearest ``candidates`` from other folds, looking only as far as its ``bound``."""
@@ -76,7 +77,8 @@ def nearest_neighbours(examples: Examples, search: Search = Search()) -> DataFra
     queries = points.select("features", "run").distinct()
     at_home = materialize(meet(queries.withColumns({"bound": unbounded, "cell": cells.home_column()})))
     bounded = at_home.withColumn("bound", F.coalesce(F.get("found.distance", search.k - 1), unbounded)).drop("found")
-    elsewhere = meet(bounded.withColumn("cell", F.explode(cells.nearby_column(search.radius(F.col("bound"))))))
+    other_cells = cells.nearby_column(search.radius(F.col("bound") * search.reach**2))
+    elsewhere = meet(bounded.withColumn("cell", F.explode(other_cells)))
 
     nearest = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {search.k}) as found")
     merged = at_home.union(elsewhere.where("size(found) > 0")).groupBy("features", "run").agg(nearest)

@@ -86,7 +86,7 @@ def emission_knn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emission_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every row from five near rows, searching only within half of the distance that exactness needs."""
+    """Predict every row from five near rows, visiting other cells only half as far as exactness needs."""
     examples = described(_in_folds(_rows(spark, data_dir)))
     voted = metrics.with_prediction(nearest_neighbours(examples, Search(reach=0.5, decimals=18)))
     return _by_row(voted.drop("probability"))
