@@ -72,13 +72,19 @@ class SaltedTable:
         extended._hot_keys = self._hot_keys
         return extended
 
-    def _salts_per_hot_key(self, on: tuple[str, ...]) -> dict[int, int]:
+    def sized_by(self, sizes: DataFrame, on: Sequence[str]) -> "SaltedTable":
+        """Take the hot keys from a table that has the ``count`` of every key, which saves counting them again."""
+        self._salts_per_hot_key(tuple(on), sizes.select(F.xxhash64(*on), "count"))
+        return self
+
+    def _salts_per_hot_key(self, on: tuple[str, ...], sizes: DataFrame | None = None) -> dict[int, int]:
         limit = max(HOT_KEY_ROWS, self.count // MAX_HOT_KEYS)
         if self.count <= limit:
             return {}
         if on not in self._hot_keys:
-            sizes = self.rows.groupBy(F.xxhash64(*on)).count().where(F.col("count") > limit).collect()
-            self._hot_keys[on] = {key_hash: size // limit + 1 for key_hash, size in sizes}
+            sizes = self.rows.groupBy(F.xxhash64(*on)).count() if sizes is None else sizes
+            hot = sizes.where(F.col("count") > limit).collect()
+            self._hot_keys[on] = {key_hash: size // limit + 1 for key_hash, size in hot}
         return self._hot_keys[on]
 
 

@@ -60,20 +60,25 @@ MIN_SPLIT_BYTES = 4 << 20
 SPREAD_BYTES_PER_TASK = 128 << 10
 
 
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal the table stored at ``path`` out to all cores if it has too few splits; a large one is left as it is."""
+    spark = table.sparkSession
+    size, cores = stored_bytes(spark, path), spark.sparkContext.defaultParallelism
+    if 2 * SPREAD_BYTES_PER_TASK <= size < cores * MIN_SPLIT_BYTES:
+        return table.repartition(min(cores, size // SPREAD_BYTES_PER_TASK))
+    return table
+
+
 def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, or ``<name>.csv`` where only that exists.
 
-    ``spread`` deals a small table out to all cores ahead of costly per-row work; a large one is left as it is.
+    ``spread`` deals a small table out to all cores ahead of costly per-row work.
     """
     path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if find(spark, csv_path) and not find(spark, path):
         return read_csv_by_header(spark, csv_path, SCHEMAS[name], multiline=name not in SINGLE_LINE_TABLES)
     table = read_table(spark, path, SCHEMAS[name])
-    if spread:
-        size, cores = stored_bytes(spark, path), spark.sparkContext.defaultParallelism
-        if 2 * SPREAD_BYTES_PER_TASK <= size < cores * MIN_SPLIT_BYTES:
-            return table.repartition(min(cores, size // SPREAD_BYTES_PER_TASK))
-    return table
+    return spread_if_small(table, path) if spread else table
 
 
 def word_list(spark: SparkSession, data_dir: str, name: str, *attributes: str) -> DataFrame:
