@@ -41,12 +41,13 @@ FINDINGS = "doc_id long, start long, length long, repeat_id binary, text binary"
 
 
 class _Pieces(NamedTuple):
-    """Maximal runs of windows with one anchor: the section of each, its first window there, and their number."""
+    """Maximal runs of windows with one anchor; it ``recurs`` within a run where the text is periodic."""
 
     section: np.ndarray
     first: np.ndarray
     n_windows: np.ndarray
     anchor: np.ndarray
+    recurs: np.ndarray
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,16 +75,19 @@ class _Router:
         found, n_before = [], 0
         for rows in text_slices(sections.to_batches(), 1 << 15):
             data, bounds = flat_bytes(rows["text"])
-            width = self.min_length - self.anchor_length + 1
-            anchors = _sliding_minimum(window_hashes(data, self.anchor_length), width)
+            hashes = window_hashes(data, self.anchor_length)
+            anchors = _sliding_minimum(hashes, self.min_length - self.anchor_length + 1)
             window_ends = bounds[1:] - self.min_length + 1
             is_edge = np.r_[True, anchors[1:] != anchors[:-1]]
             is_edge[bounds[:-1]] = is_edge[window_ends] = True
             edges = np.flatnonzero(is_edge)
             section = np.searchsorted(bounds, edges[:-1], "right") - 1
             real = edges[:-1] < window_ends[section]
-            section, first = section[real], edges[:-1][real]
-            found.append((section + n_before, first - bounds[section], np.diff(edges)[real], anchors[first]))
+            section, first, n_windows = section[real], edges[:-1][real], np.diff(edges)[real]
+            # If a window's anchor lies at its very start and the next window has the same one, that is a second.
+            outlasts = (hashes[: len(anchors)] == anchors) & ~np.roll(is_edge, -1)
+            recurs = np.logical_or.reduceat(outlasts, edges)[:-1][real]
+            found.append((section + n_before, first - bounds[section], n_windows, anchors[first], recurs))
             n_before += len(rows)
         return _Pieces(*map(np.concatenate, zip(*found)))
 
@@ -92,6 +96,7 @@ class _Router:
         pieces = self.pieces(sections)
         numbers = sections["doc_id"].to_numpy() + sections["start"].to_numpy() * SECTION_STRIDE & (1 << 62) - 1
         anchors, places, counts = np.unique(pieces.anchor, return_inverse=True, return_counts=True)
+        counts[places[pieces.recurs]] += 1
         smallest = np.full(len(anchors), 1 << 62)
         np.minimum.at(smallest, places, numbers[pieces.section])
         return packets.pack(anchors, smallest << 1 | (counts > 1), self.n_shards, sections["block"][0].as_py())
