@@ -36,7 +36,8 @@ class Rules:
 
     A document fails outright with under ``min_words`` words, or if over ``max_repeat_percent`` of them lie in
     repeated runs of three. The two distances are judged from ``min_characters`` and ``min_words_for_usage`` on, and
-    only if the language's profile rests on ``min_profile_words``.
+    only if the language's profile rests on ``min_profile_words``. Their maxima are the axes of an ellipse, so a
+    document that is fairly far off in both fails too.
     """
 
     min_words: int = 50
@@ -177,9 +178,10 @@ def judge(measured: DataFrame, profiles: DataFrame, rules: Rules = Rules()) -> D
         "character_distance": F.when(has_characters, jensen_shannon("characters", "usual_characters")),
         "word_distance": F.when(has_words, jensen_shannon("usage", "usual_usage")),
     }
-    is_far = f"character_distance > {rules.max_character_distance} or word_distance > {rules.max_word_distance}"
+    limits = {"character_distance": rules.max_character_distance, "word_distance": rules.max_word_distance}
+    is_near = F.hypot(*(F.coalesce(name, F.lit(0.0)) / limit for name, limit in limits.items())) <= 1
     compared = _per_language(measured, profiles).withColumns(distances).drop("usual_characters", "usual_usage")
-    return compared.withColumn("kept", F.expr(f"not base_failed and ({is_far}) is not true"))
+    return compared.withColumn("kept", ~F.col("base_failed") & is_near)
 
 
 def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
