@@ -205,7 +205,7 @@ def with_site_posteriors(scored: DataFrame, base_rate: float) -> DataFrame:
     paths = SaltedTable.of(rows.rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("p_clean").alias("clean")))
     hosts, overall = materialize_measured(
         paths.rows.groupBy("host").agg(F.sum("n").alias("n"), F.sum("clean").alias("clean")),
-        n=F.coalesce(F.sum("n"), F.lit(0)),
+        n=F.coalesce(F.sum("n"), F.lit(1)),
         clean=F.coalesce(F.sum("clean"), F.lit(0.0)),
     )
     sites = materialize(paths.join(hosts.toDF("host", "parent_n", "parent_clean"), ["host"], match_nulls=True))
