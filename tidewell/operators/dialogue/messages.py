@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.arrays import argmax, once, or_empty
 from tidewell.functions.documents import parse_object
 from tidewell.functions.strings import character_grams, find_all, words
+from tidewell.operators.convergence import report_limit
 from tidewell.operators.learning.examples import shuffled, task_count
 from tidewell.operators.tables import decode_labels, distinct_labels, encode_labels
 from tidewell.runtime import materialize_counted, parallelism
@@ -63,16 +64,18 @@ def _with_features(messages: DataFrame) -> DataFrame:
     return hashing.transform(messages.withColumn("tokens", tokens)).drop("tokens")
 
 
-def classify_intents(training: DataFrame, messages: DataFrame) -> DataFrame:
+def classify_intents(training: DataFrame, messages: DataFrame, max_iterations: int = 200) -> DataFrame:
     """Learn ``label`` from ``plain_text``, and give each message its likeliest intent, or the fallback if unsure."""
     texts, n_texts = materialize_counted(training.groupBy("label", "plain_text").count())
     labels = distinct_labels(texts)
     scored = messages.withColumn("p", F.lit([1.0] * len(labels)).cast("array<double>"))
     if len(labels) > 1:
         rows = _with_features(encode_labels(texts, labels).withColumn("id", F.struct("label", "plain_text")))
-        learner = LogisticRegression(labelCol="label_index", weightCol="count", family="multinomial", maxIter=15)
-        with shuffled(rows, task_count(rows, n_texts, TYPICAL_FEATURES_PER_MESSAGE)) as cached:
-            model = learner.setRegParam(0.1).fit(cached)
+        learner = LogisticRegression(labelCol="label_index", weightCol="count", family="multinomial", tol=1e-3)
+        with shuffled(rows, task_count(n_texts, TYPICAL_FEATURES_PER_MESSAGE)) as cached:
+            model = learner.setRegParam(0.1).setMaxIter(max_iterations).fit(cached)
+        if model.summary.totalIterations >= max_iterations:
+            report_limit("The intent classifier", max_iterations=max_iterations)
         # Scoring a message costs far more than moving it.
         spread = messages.repartition(parallelism(messages.sparkSession))
         scored = model.transform(_with_features(spread)).withColumn("p", once(vector_to_array("probability")))

@@ -5,18 +5,17 @@ At every level, ``cells`` has the ``mass`` of each node in each group, and a sta
 ``label`` and its ``strength``, the sum of its edge weights.
 """
 
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.operators.convergence import report_limit
 from tidewell.operators.graph.components import name_by_smallest_member
 from tidewell.operators.joins import SaltedTable
 from tidewell.runtime import discard, materialize, materialize_measured
 
-MAX_SWEEPS = 6
-MAX_LEVELS = 20
-
 # A level is finished when all the moves on offer would together raise the modularity by no more than this share.
 MIN_GAIN = 0.01
 
@@ -28,10 +27,9 @@ class Assessment(NamedTuple):
     quality: float
     gain: float
 
-    @property
-    def is_settled(self) -> bool:
-        """Tell whether too little is on offer for another sweep."""
-        return self.gain <= MIN_GAIN * max(self.quality, 0)
+    def is_settled(self, share: float = 1.0) -> bool:
+        """Tell whether too little is on offer for a sweep that makes a ``share`` of the moves."""
+        return share * self.gain <= MIN_GAIN * max(self.quality, MIN_GAIN)
 
 
 def _assess(cells: SaltedTable, state: DataFrame, total: float) -> Assessment:
@@ -66,11 +64,14 @@ def _moved(state: DataFrame, draw: int, share: float) -> DataFrame:
     return state.select("id", label.alias("label"), "strength")
 
 
-def _improve(cells: SaltedTable, best: Assessment, total: float) -> Assessment:
+def _improve(cells: SaltedTable, best: Assessment, total: float, max_sweeps: int) -> Assessment:
     """Sweep while moves are on offer. Moves that are each good can be bad together; then fewer are tried."""
     share = 1.0
-    for draw in range(MAX_SWEEPS):
-        if best.is_settled:
+    for draw in count():
+        if best.is_settled(share):
+            break
+        if draw == max_sweeps:
+            report_limit("Moving nodes between communities", max_sweeps=max_sweeps)
             break
         trial = _assess(cells, _moved(best.state, draw, share), total)
         if trial.quality >= best.quality:
@@ -88,7 +89,7 @@ def _contract(cells: SaltedTable, state: DataFrame) -> tuple[SaltedTable, DataFr
     return SaltedTable.of(merged.agg(F.sum("mass").alias("mass"))), strengths.withColumn("id", F.col("label"))
 
 
-def louvain(members: SaltedTable) -> DataFrame:
+def louvain(members: SaltedTable, max_sweeps: int = 100, max_levels: int = 100) -> DataFrame:
     """Give every node its ``community``, named by the smallest member, its size and the overall ``modularity``.
 
     Nodes start in the community of their largest group, and may move once more after all merging is done.
@@ -98,16 +99,18 @@ def louvain(members: SaltedTable) -> DataFrame:
     )
     start, (total,) = materialize_measured(start, total=F.expr("coalesce(sum(strength), 1)"))
     cells = finest = SaltedTable(members.rows.withColumn("mass", F.lit(1.0)), members.count)
-    nodes = state = _improve(cells, _assess(cells, start, total), total).state
-    for _ in range(MAX_LEVELS):
+    nodes = state = _improve(cells, _assess(cells, start, total), total, max_sweeps).state
+    for _ in range(max_levels):
         cells, singletons = _contract(cells, state)
         apart = _assess(cells, singletons, total)
-        if apart.is_settled:
+        if apart.is_settled():
             break
-        state = _improve(cells, apart, total).state
+        state = _improve(cells, apart, total, max_sweeps).state
         merged_into = state.selectExpr("id as label", "label as merged")
         nodes = materialize(nodes.join(merged_into, "label").selectExpr("id", "merged as label", "strength"))
+    else:
+        report_limit("Merging communities", max_levels=max_levels)
 
-    final = _improve(finest, _assess(finest, nodes.select("id", "label", "strength"), total), total)
+    final = _improve(finest, _assess(finest, nodes.select("id", "label", "strength"), total), total, max_sweeps)
     named = name_by_smallest_member(final.state.select("id", "label"), "community")
     return named.withColumn("modularity", F.lit(final.quality))

@@ -5,96 +5,68 @@ again inside a task, keep the work within a large cell near-linear.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
-from pyspark.sql import functions as F
-
-from tidewell.functions.arrow import to_lists, to_matrix
-from tidewell.runtime import parallelism
 
 POINTS_PER_BLOCK = 128
-POINTS_PER_TASK = 100_000
 QUERIES_PER_CHUNK = 4_096
-MAX_CELLS = 1 << 15
-SAMPLE_PER_CELL = 32
 
 
 @dataclass(frozen=True)
 class Cells:
-    """A complete binary tree of cuts: node ``i`` sends points with ``x[axes[i]] <= cuts[i]`` to node ``2i``."""
-
-    axes: np.ndarray
-    cuts: np.ndarray
-
-    @classmethod
-    def fit(cls, points: np.ndarray, n_cells: float) -> "Cells":
-        """Halve ``points`` along their widest axis until there are at least ``n_cells`` boxes."""
-        size = 1 << math.ceil(math.log2(max(n_cells, 1)))
-        axes, cuts, parts = np.zeros(size, int), np.full(size, np.inf), {1: points}
-        for node in range(1, size):
-            part = parts.pop(node)
-            if len(part):
-                axes[node] = part.var(axis=0).argmax()
-                values = part[:, axes[node]]
-                cuts[node] = np.median(values) if np.median(values) < values.max() else values.mean()
-            above = part[:, axes[node]] > cuts[node]
-            parts[2 * node], parts[2 * node + 1] = part[~above], part[above]
-        return cls(axes, cuts)
-
-    @classmethod
-    def for_table(cls, points: DataFrame, n_points: int) -> "Cells":
-        """Choose task-sized cells for rows of ``id`` and ``features`` from a repeatable sample of bounded size."""
-        spread = min(parallelism(points.sparkSession), n_points // (2 * POINTS_PER_BLOCK))
-        n_cells = min(max(spread, n_points // POINTS_PER_TASK, 1), MAX_CELLS)
-        size = n_cells * SAMPLE_PER_CELL
-        is_drawn = F.xxhash64("id") / 2.0**64 + 0.5 < size / max(n_points, 1)
-        sample = points.where(is_drawn).select("id", "features").limit(4 * size).toArrow().sort_by("id")
-        return cls.fit(to_matrix(sample["features"]), n_cells if len(sample) else 1)
-
-    def grouped(self, placed: DataFrame) -> GroupedData:
-        """Group rows by ``cell`` over enough tasks, since the work in a cell far outweighs its size."""
-        return placed.repartition(max(parallelism(placed.sparkSession), len(self.cuts)), "cell").groupBy("cell")
+    """A binary tree of cuts whose leaves are the cells; by default all of space is the one cell 0.
+
+    Node ``i`` sends points with ``x[axes[i]] <= cuts[i]`` to node ``lower[i]`` and the others to the node after that.
+    A leaf has itself as ``lower`` and an infinite cut.
+    """
+
+    axes: np.ndarray = field(default_factory=lambda: np.zeros(1, int))
+    cuts: np.ndarray = field(default_factory=lambda: np.full(1, np.inf))
+    lower: np.ndarray = field(default_factory=lambda: np.zeros(1, int))
+
+    def split(self, points: np.ndarray, n_parts: Mapping[int, float]) -> "Cells":
+        """Halve the ``points`` of some cells along their widest axis until each has its ``n_parts``, if they differ."""
+        axes, cuts, lower = self.axes.tolist(), self.cuts.tolist(), self.lower.tolist()
+        members = _by_cell(np.arange(len(points)), self.home(points))
+        pending = [(cell, points[rows], n_parts.get(cell, 1)) for cell, rows in members.items()]
+        while pending:
+            node, part, n = pending.pop()
+            values = part[:, (axis := part.var(axis=0).argmax())]
+            if n > 1 and values.min() < values.max():
+                axes[node], lower[node] = axis, len(lower)
+                cuts[node] = min(np.median(values), values[values < values.max()].max())
+                for side in (values <= cuts[node], values > cuts[node]):
+                    pending.append((len(lower), part[side], n / 2))
+                    lower.append(len(lower))
+                axes += [0, 0]
+                cuts += [math.inf, math.inf]
+        return Cells(np.array(axes), np.array(cuts), np.array(lower))
+
+    def is_leaf(self, nodes: np.ndarray) -> np.ndarray:
+        """Tell which of the nodes are cells."""
+        return self.lower[nodes] == nodes
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """Return the cell that holds each point."""
-        nodes = np.ones(len(points), int)
-        for _ in range(len(self.cuts).bit_length() - 1):
-            nodes = 2 * nodes + (points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes])
+        nodes = np.zeros(len(points), int)
+        while not self.is_leaf(nodes).all():
+            nodes = self.lower[nodes] + (points[np.arange(len(points)), self.axes[nodes]] > self.cuts[nodes])
         return nodes
 
     def nearby(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the pairs of point number and cell, other than its home, that lie within the point's radius."""
-        owners, nodes, gaps = np.arange(len(points)), np.ones(len(points), int), np.zeros(points.shape)
-        for _ in range(len(self.cuts).bit_length() - 1):
+        owners, nodes, gaps = np.arange(len(points)), np.zeros(len(points), int), np.zeros(points.shape)
+        while not (is_leaf := self.is_leaf(nodes)).all():
             offset = points[owners, self.axes[nodes]] - self.cuts[nodes]
             across = gaps.copy()
             across[np.arange(len(owners)), self.axes[nodes]] = offset**2
-            reached = across.sum(axis=1) <= squared_radii[owners]
-            nodes = np.r_[2 * nodes + (offset > 0), (2 * nodes + (offset <= 0))[reached]]
+            reached = (across.sum(axis=1) <= squared_radii[owners]) & ~is_leaf
+            nodes = np.r_[self.lower[nodes] + (offset > 0), (self.lower[nodes] + (offset <= 0))[reached]]
             owners, gaps = np.r_[owners, owners[reached]], np.vstack([gaps, across[reached]])
         return owners[len(points) :], nodes[len(points) :]
 
-    def home_column(self) -> Column:
-        """The cell of each row's ``features``."""
-
-        def locate(features: pa.Array) -> pa.Array:
-            return pa.array(self.home(to_matrix(features)))
-
-        return F.arrow_udf(locate, "bigint")("features")
-
-    def nearby_column(self, squared_radius: Column) -> Column:
-        """The array of other cells within a radius of each row's ``features``."""
-
-        def locate(features: pa.Array, squared_radii: pa.Array) -> pa.Array:
-            owners, cells = self.nearby(to_matrix(features), squared_radii.to_numpy())
-            return to_lists(cells[np.argsort(owners)], np.bincount(owners, minlength=len(features)))
-
-        return F.arrow_udf(locate, "array<bigint>")("features", squared_radius)
-
 
 def _by_cell(numbers: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(cells, kind="stable")
@@ -128,7 +100,7 @@ class BlockIndex:
 
     def __init__(self, points: np.ndarray):
         self.points = points
-        self.cells = Cells.fit(points, len(points) / POINTS_PER_BLOCK)
+        self.cells = Cells().split(points, {0: len(points) / POINTS_PER_BLOCK})
         self.blocks = _by_cell(np.arange(len(points)), self.cells.home(points))
 
     def at_home(self, queries: np.ndarray) -> Iterator[Meeting]:

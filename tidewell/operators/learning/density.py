@@ -1,10 +1,12 @@
-"""DBSCAN (Ester et al., 1996) over cells with a margin, without listing the pairs of neighbours.
+"""DBSCAN (Ester et al., 1996) as a spatial join, without listing the pairs of neighbours.
 
-Copies of a point are one weighted point. Every task clusters one cell together with the points just outside
-it, and the local clusters are then merged through the points that they share.
+Copies of a point are one weighted point. A region narrower than the radius acts as one unit on every point that
+has all of it within reach, so a crowd costs nothing to count or to connect. A point visits only the cells that its
+radius cuts through. The local clusters found there are then merged through the points that they share.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,8 @@ from tidewell.functions.arrow import to_matrix
 from tidewell.operators.graph.components import connected_components, smallest_connected
 from tidewell.operators.joins import SaltedTable
 from tidewell.operators.learning.cells import BlockIndex, Cells, Meeting
-from tidewell.runtime import materialize, materialize_counted
+from tidewell.operators.learning.spatial import Regions, cell_extents, cells_for, home_column, meet, per_owner
+from tidewell.runtime import discard, materialize, materialize_measured
 
 # Widens the search a little, so that rounding never hides a neighbour exactly on the radius.
 MARGIN = 1 + 1e-9
@@ -33,38 +36,57 @@ def _are_neighbours(meeting: Meeting, radius: float) -> np.ndarray:
     return np.sqrt(meeting.squared_distances()) <= radius
 
 
-def _count_neighbours(cell: pa.Table, radius: float) -> pa.Table:
-    """Count the neighbours of a cell's own points; a block that is wholly within reach counts unmeasured."""
-    own = cell.filter(cell["at_home"])
-    copies, counts = cell["copies"].to_numpy(), np.zeros(len(own), np.int64)
-    for meeting in _meetings(own, cell, radius):
+def _with_reach(points: DataFrame, among: DataFrame, cells: Cells, width: int, radius: float) -> DataFrame:
+    """Add the first ids of the ``units`` wholly within reach, their weight ``n_sure``, and the cells ``to_visit``."""
+    regions = Regions.of(cells, cell_extents(among, width, F.col("copies")), width)
+    is_narrow = ((regions.high - regions.low) ** 2).sum(axis=1) * MARGIN < radius**2
+
+    def is_unit(asking: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        return is_narrow[nodes] & (regions.farthest(asking, nodes) * MARGIN < radius**2)
+
+    def look_around(features: pa.Array) -> pa.Array:
+        asking, n = to_matrix(features), len(features)
+        owners, nodes = regions.within(asking, np.full(n, radius**2 * MARGIN), is_unit)
+        whole = is_unit(asking[owners], nodes)
+        n_sure = np.bincount(owners[whole], regions.weight[nodes[whole]], n).astype(np.int64)
+        units = per_owner(regions.first[nodes[whole]], owners[whole], n)
+        to_visit = per_owner(nodes[~whole], owners[~whole], n)
+        return pa.StructArray.from_arrays([units, n_sure, to_visit], ["units", "n_sure", "to_visit"])
+
+    found = F.arrow_udf(look_around, "units array<bigint>, n_sure bigint, to_visit array<bigint>")("features")
+    return materialize(points.withColumn("found", found).select(*points.columns, "found.*"))
+
+
+def _visitors(reaching: DataFrame, *columns: str) -> DataFrame:
+    return reaching.select("id", "features", *columns, F.explode("to_visit").alias("cell"))
+
+
+def _count_neighbours(visitors: pa.Table, residents: pa.Table, radius: float) -> pa.Table:
+    """Count the visitors' neighbours in one cell; a block that is wholly within reach counts unmeasured."""
+    copies, counts = residents["copies"].to_numpy(), np.zeros(len(visitors), np.int64)
+    for meeting in _meetings(visitors, residents, radius):
         weights, all_close = copies[meeting.point_rows], meeting.squared_span() * MARGIN < radius**2
         counts[meeting.query_rows] += weights.sum() if all_close else _are_neighbours(meeting, radius) @ weights
-    return own.select(["id", "features"]).append_column("n_neighbours", pa.array(counts))
+    return pa.table({"id": visitors["id"], "n_neighbours": counts})
 
 
-def _core_roots(cores: pa.Table, radius: float) -> np.ndarray:
-    """Give each core point the first row of its local cluster; blocks already in one cluster are not measured."""
-    own, roots = np.flatnonzero(cores["at_home"]), np.arange(len(cores))
-    for meeting in _meetings(cores.take(own), cores, radius):
-        left, right = roots[own[meeting.query_rows]], roots[meeting.point_rows]
+def _local_clusters(visitors: pa.Table, cores: pa.Table, radius: float) -> pa.Table:
+    """Link a cell's cores and its visiting cores to their local cluster, and other visitors to those next to them."""
+    guests, others = visitors.filter(visitors["is_core"]), visitors.filter(pc.invert(visitors["is_core"]))
+    ids, numbers = np.unique(np.r_[cores["id"].to_numpy(), guests["id"].to_numpy()], return_inverse=True)
+    (own, visiting), roots = np.split(numbers, [len(cores)]), np.arange(len(ids))
+    for meeting in _meetings(guests, cores, radius):
+        left, right = roots[visiting[meeting.query_rows]], roots[own[meeting.point_rows]]
+        # Blocks that are already in one cluster are not measured.
         if np.ptp(np.r_[left, right]):
             a, b = np.nonzero(_are_neighbours(meeting, radius) & (left[:, None] != right))
-            roots = smallest_connected(len(cores), left[a], right[b])[roots] if len(a) else roots
-    return roots
-
-
-def _local_clusters(cell: pa.Table, radius: float) -> pa.Table:
-    """Link every core point to its local cluster, and the cell's other points to the local clusters next to them."""
-    cores, others = cell.filter(cell["is_core"]), cell.filter(pc.and_not(cell["at_home"], cell["is_core"]))
-    core_ids, other_ids = cores["id"].to_numpy(), others["id"].to_numpy()
-    anchors = core_ids[_core_roots(cores, radius)]
-    links = [np.column_stack([core_ids, anchors])]
+            roots = smallest_connected(len(ids), left[a], right[b])[roots] if len(a) else roots
+    links, other_ids = [np.column_stack([ids, ids[roots]])], others["id"].to_numpy()
     for meeting in _meetings(others, cores, radius):
         a, b = np.nonzero(_are_neighbours(meeting, radius))
-        links.append(np.column_stack([other_ids[meeting.query_rows[a]], anchors[meeting.point_rows[b]]]))
+        links.append(np.column_stack([other_ids[meeting.query_rows[a]], ids[roots[own[meeting.point_rows[b]]]]]))
     src, dst = np.concatenate(links).T
-    return pa.table({"src": src, "dst": dst, "is_core": np.arange(len(src)) < len(cores)})
+    return pa.table({"src": src, "dst": dst, "is_core": np.arange(len(src)) < len(ids)})
 
 
 def dbscan(rows: DataFrame, radius: float, min_points: int) -> DataFrame:
@@ -74,19 +96,27 @@ def dbscan(rows: DataFrame, radius: float, min_points: int) -> DataFrame:
     """
     stored = SaltedTable.of(rows.select("id", "features"))
     distinct = stored.rows.groupBy("features").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    points, n_points = materialize_counted(distinct)
-    cells = Cells.for_table(points, n_points)
+    distinct, (n_points, width) = materialize_measured(distinct, n=F.count("*"), width=F.max(F.size("features")))
+    cells = cells_for(distinct, n_points)
+
+    placed = distinct.withColumn("cell", home_column(cells))
+    points = _with_reach(placed, placed, cells, width or 1, radius)
+    residents, count = points.select("cell", "features", "copies"), partial(_count_neighbours, radius=radius)
+    measured = meet(_visitors(points), residents, n_points, count, "id bigint, n_neighbours bigint")
+    counts = measured.union(points.select("id", "n_sure"))
+    totals = counts.groupBy("id").agg(F.sum("n_neighbours").alias("n_neighbours"))
+    counted = materialize(points.select("id", *residents.columns).join(totals, "id"))
+    counted = counted.withColumn("is_core", F.col("n_neighbours") >= min_points)
 
-    def per_cell(df: DataFrame, work: Callable[[pa.Table, float], pa.Table], schema: str) -> DataFrame:
-        visited = F.array_prepend(cells.nearby_column(F.lit(radius**2 * MARGIN)), cells.home_column())
-        placed = df.select("*", F.posexplode(visited).alias("visit", "cell")).withColumn("at_home", F.expr("visit = 0"))
-        return materialize(cells.grouped(placed).applyInArrow(lambda cell: work(cell, radius), schema))
+    cores = counted.where("is_core")
+    linking = _with_reach(counted, cores, cells, width or 1, radius)
+    connect, schema = partial(_local_clusters, radius=radius), "src bigint, dst bigint, is_core boolean"
+    local = meet(_visitors(linking, "is_core"), cores.select("cell", "id", "features"), n_points, connect, schema)
+    links = SaltedTable.of(local.union(linking.select("id", F.explode("units"), "is_core")))
+    discard(distinct, points, linking)
 
-    counted = per_cell(points, _count_neighbours, "id bigint, features array<double>, n_neighbours bigint")
-    counted = counted.withColumn("is_core", F.col("n_neighbours") >= min_points)
-    links = per_cell(counted, _local_clusters, "src bigint, dst bigint, is_core boolean")
-    merged = connected_components(links.where("is_core")).selectExpr("id as dst", "component")
-    clusters = links.join(materialize(merged), "dst").groupBy(F.col("src").alias("id")).agg(F.min("component"))
+    merged = connected_components(links.rows.where("is_core")).selectExpr("id as dst", "component")
+    clusters = links.join(materialize(merged), ["dst"]).groupBy(F.col("src").alias("id")).agg(F.min("component"))
     outcome = counted.join(clusters.toDF("id", "cluster"), "id", "left").drop("id")
     role = "case when is_core then 'core' when cluster is not null then 'border' else 'noise' end as role"
     return stored.join(outcome, ["features"]).selectExpr("id", "n_neighbours", role, "cluster")

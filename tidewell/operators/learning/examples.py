@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.arrow import from_matrix, to_matrix
 
 MIN_ROWS_PER_TASK = 2_000
+SMALL_TABLE_TASKS = 8
 MAX_VALUES_PER_TASK = 16_000_000
 FAN_IN = 32
 PARTIAL_SCHEMA = "task int, partial binary"
@@ -40,10 +41,12 @@ class Block(NamedTuple):
         return self.features[chosen], self.labels[chosen]
 
 
-def task_count(df: DataFrame, n_rows: int, width: int) -> int:
-    """Return how many tasks should share a table of ``n_rows`` by ``width`` numbers; never just one."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return max(2, min(cores, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows * width / MAX_VALUES_PER_TASK))
+def task_count(n_rows: int, width: int) -> int:
+    """Return how many tasks should share a table of ``n_rows`` by ``width`` numbers; never just one.
+
+    Seeded draws and averaged models depend on this number, so it must not depend on the cluster or the session.
+    """
+    return max(2, min(SMALL_TABLE_TASKS, n_rows // MIN_ROWS_PER_TASK), math.ceil(n_rows * width / MAX_VALUES_PER_TASK))
 
 
 @contextmanager
@@ -120,20 +123,20 @@ class Examples:
         return means, np.maximum(sums[:, 1] / sizes - means**2, 0)
 
 
-def described(rows: DataFrame) -> Examples:
+def described(rows: DataFrame, tasks: int | None = None) -> Examples:
     """Measure ``rows`` of id, label, features, fold and run, which is enough for learners that don't iterate."""
     sizes = F.count("*").alias("n"), F.max(F.size("features")).alias("width")
     cells = rows.groupBy("fold", "label", "run").agg(*sizes).collect()
     counts = {(cell.fold, cell.label): cell.n for cell in cells}
     runs, width = tuple(sorted({cell.run for cell in cells})), max((cell.width for cell in cells), default=1)
-    tasks = task_count(rows, sum(counts.values()), width)
+    tasks = tasks or task_count(sum(counts.values()), width)
     return Examples(rows.select("id", "label", "features", "fold", "run"), runs, counts, width, tasks)
 
 
 @contextmanager
-def prepared(rows: DataFrame) -> Iterator[Examples]:
-    """Also deal the rows out to tasks and cache them, for as long as iterative fits need them."""
-    examples = described(rows)
+def prepared(rows: DataFrame, tasks: int | None = None) -> Iterator[Examples]:
+    """Also deal the rows out to ``tasks`` by a hash of their id, and cache them while iterative fits need them."""
+    examples = described(rows, tasks)
     with shuffled(examples.rows, examples.tasks) as cached:
         yield replace(examples, rows=cached)
 

@@ -9,30 +9,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrays import squared_distance
+from tidewell.operators.convergence import report_limit
 from tidewell.operators.joins import append_named
 from tidewell.operators.learning.bayes import moment_columns
 from tidewell.operators.learning.examples import shuffled, task_count
 from tidewell.runtime import concurrently, local_table, materialize
 
-MAX_ATTEMPTS = 4
 VERDICT_SCHEMA = "k int, mean_silhouette double, is_best boolean"
 
 
-def kmeans(rows: DataFrame, ks: Sequence[int], width: int, seed: int = 0) -> DataFrame:
+def kmeans(
+    rows: DataFrame, ks: Sequence[int], width: int, seed: int = 0, max_iterations: int = 300, max_attempts: int = 10
+) -> DataFrame:
     """Cluster (``id``, ``features``) rows once for every ``k``, repeatably, and add ``k`` and ``cluster``."""
     n_rows = rows.count()
-    with shuffled(rows.withColumn("vector", array_to_vector("features")), task_count(rows, n_rows, width)) as vectors:
+    with shuffled(rows.withColumn("vector", array_to_vector("features")), task_count(n_rows, width)) as vectors:
 
         def assign(k: int) -> DataFrame:
             if not n_rows:
                 return vectors.withColumn("cluster", F.lit(0))
             # Many copies of a point can starve the start of candidates, and a cluster can run empty; both are rare.
-            for attempt in range(MAX_ATTEMPTS):
-                estimator = KMeans(k=k, maxIter=100, seed=seed + attempt, initSteps=2 + attempt * k)
+            for attempt in range(max_attempts):
+                estimator = KMeans(k=k, maxIter=max_iterations, seed=seed + attempt, initSteps=2 + attempt * k)
                 model = estimator.setFeaturesCol("vector").setPredictionCol("cluster").fit(vectors)
                 filled = np.count_nonzero(model.summary.clusterSizes)
                 if filled == k or filled == vectors.select("features").distinct().count():
                     break
+            else:
+                report_limit(f"Filling {k} clusters", max_attempts=max_attempts)
+            if model.summary.numIter >= max_iterations:
+                report_limit("k-means", max_iterations=max_iterations)
             return model.transform(vectors)
 
         assigned = dict(zip(ks, concurrently(rows.sparkSession, assign, ks)))

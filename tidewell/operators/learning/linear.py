@@ -10,9 +10,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tidewell.operators.convergence import report_limit
 from tidewell.operators.learning.examples import Examples, Model
 
-MAX_PASSES = 40
+MAX_PASSES = 100
 COORDINATE_SWEEPS = 300
 FOURIER_FEATURES = 200
 
@@ -94,7 +95,12 @@ def _newton_step(
 
 
 def _fit(
-    examples: Examples, penalties: Sequence[Penalty], loss: Loss, expand: Mapping[int, Model], tolerance: float
+    examples: Examples,
+    penalties: Sequence[Penalty],
+    loss: Loss,
+    expand: Mapping[int, Model],
+    tolerance: float,
+    max_passes: int,
 ) -> dict[int, list[LinearModel]]:
     """Fit one model per run and penalty, halving any step that raises its objective."""
     if not examples.runs:
@@ -108,7 +114,7 @@ def _fit(
     def at_current_weights(run: int, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
         return _derivatives(loss, weights[place[run]], expand[run](features), labels)
 
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         derivatives = examples.sum_per_run((len(penalties), 1 + size + size * size), at_current_weights)
         objective = derivatives[..., 0] + (l1 * np.abs(weights) + l2 * weights**2 / 2).sum(axis=-1)
         improved = (objective <= lowest * (1 + 1e-12))[..., None]
@@ -118,19 +124,22 @@ def _fit(
         if improved.all() and np.all(promise <= tolerance * (1 + lowest)):
             accepted = weights
             break
+    else:
+        report_limit("Newton's method", max_passes=max_passes)
     return {run: [LinearModel(row, expand[run]) for row in accepted[index]] for run, index in place.items()}
 
 
 def fit_logistic_grid(
-    examples: Examples, penalties: Sequence[Penalty], tolerance: float = 1e-6
+    examples: Examples, penalties: Sequence[Penalty], tolerance: float = 1e-6, max_passes: int = MAX_PASSES
 ) -> dict[int, list[LinearModel]]:
     """Fit a logistic regression for every run and penalty."""
-    return _fit(examples, penalties, _logistic_loss, dict.fromkeys(examples.runs, np.asarray), tolerance)
+    return _fit(examples, penalties, _logistic_loss, dict.fromkeys(examples.runs, np.asarray), tolerance, max_passes)
 
 
-def fit_logistic(examples: Examples, c: float = 1.0) -> dict[int, LinearModel]:
+def fit_logistic(examples: Examples, c: float = 1.0, max_passes: int = MAX_PASSES) -> dict[int, LinearModel]:
     """Fit an L2 logistic regression of inverse strength ``c`` for every run."""
-    return {run: model for run, (model,) in fit_logistic_grid(examples, [Penalty(l2=1 / c)]).items()}
+    fitted = fit_logistic_grid(examples, [Penalty(l2=1 / c)], max_passes=max_passes)
+    return {run: model for run, (model,) in fitted.items()}
 
 
 @dataclass(frozen=True)
@@ -144,7 +153,9 @@ class FourierFeatures:
         return np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
 
 
-def fit_kernel_svm(examples: Examples, c: float = 1.0, seed: int = 0) -> dict[int, LinearModel]:
+def fit_kernel_svm(
+    examples: Examples, c: float = 1.0, seed: int = 0, max_passes: int = MAX_PASSES
+) -> dict[int, LinearModel]:
     """Fit a radial-kernel machine for every run and calibrate its margin into a probability (Platt, 1999).
 
     The kernel width follows the variance of all training values.
@@ -154,6 +165,7 @@ def fit_kernel_svm(examples: Examples, c: float = 1.0, seed: int = 0) -> dict[in
     for run, means, variances in zip(examples.runs, *examples.feature_moments()):
         gamma = 1 / (examples.width * (variances.mean() + means.var()) or 1.0)
         kernels[run] = FourierFeatures(np.sqrt(2 * gamma) * directions)
-    machines = _fit(examples, [Penalty(l2=1 / c)], _squared_hinge_loss, kernels, tolerance=1e-2)
+    machines = _fit(examples, [Penalty(l2=1 / c)], _squared_hinge_loss, kernels, 1e-2, max_passes)
     margins = {run: machine.margin for run, (machine,) in machines.items()}
-    return {run: model for run, (model,) in _fit(examples, [Penalty()], _logistic_loss, margins, 1e-2).items()}
+    calibrated = _fit(examples, [Penalty()], _logistic_loss, margins, 1e-2, max_passes)
+    return {run: model for run, (model,) in calibrated.items()}

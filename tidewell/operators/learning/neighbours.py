@@ -1,25 +1,30 @@
 """Nearest-neighbour classification as a spatial join, without comparing all pairs.
 
-A query first meets the points of its own cell, which bounds its k-th distance, and then only the cells
-within that bound. Copies of a point are searched for once, and at most k of them per fold are candidates.
+A query first meets the nearest cell with enough points of other folds, which bounds its k-th distance, and then
+only the cells that have such points within that bound.
+Copies of a point are searched for once, and at most k of them per fold are candidates.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrow import to_lists, to_matrix
 from tidewell.operators.joins import SaltedTable
-from tidewell.operators.learning.cells import BlockIndex, Cells, Meeting
+from tidewell.operators.learning.cells import BlockIndex, Meeting
 from tidewell.operators.learning.examples import Examples
+from tidewell.operators.learning.spatial import Regions, cell_extents, cells_for, home_column, meet
 from tidewell.operators.ordering import top_per_group
-from tidewell.runtime import materialize, materialize_counted
+from tidewell.runtime import discard, materialize, materialize_counted
 
-FOUND_SCHEMA = "features array<double>, run int, found array<struct<distance:double, id:bigint, label:int>>"
+VISIT_SCHEMA = "features array<double>, run int, cell bigint, bound double"
+FOUND_SCHEMA = f"{VISIT_SCHEMA}, found array<struct<distance:double, id:bigint, label:int>>"
 
 
 @dataclass(frozen=True)
@@ -34,7 +39,7 @@ class Search:
     reach: float = 1.0
     decimals: int = 12
 
-    def radius(self, kth_distance: np.ndarray | Column) -> np.ndarray | Column:
+    def radius(self, kth_distance: np.ndarray) -> np.ndarray:
         """Return the squared radius to search, wide enough to meet all ties."""
         return kth_distance + 10.0**-self.decimals
 
@@ -60,25 +65,54 @@ class Search:
         real = np.isfinite(distances)
         fields = [distances[real], ids[best[real]], candidates["label"].to_numpy()[best[real]]]
         found = to_lists(pa.StructArray.from_arrays(fields, ["distance", "id", "label"]), real.sum(axis=1))
-        return queries.select(["features", "run"]).append_column("found", found)
+        bound = np.minimum(distances[:, -1], queries["bound"].to_numpy())
+        asked = {name: queries[name] for name in ("features", "run", "cell")}
+        return pa.table(asked | {"bound": bound, "found": found})
+
+    def first_cell(self, points: np.ndarray, usable: Regions) -> tuple[np.ndarray, np.ndarray]:
+        """Descend toward the nearest box with ``k`` candidates; its far corner bounds the k-th distance."""
+        nodes, bounds = np.zeros(len(points), int), usable.farthest(points, np.zeros(len(points), int))
+        while len(moving := np.flatnonzero(~usable.cells.is_leaf(nodes))):
+            lower, asking = usable.cells.lower[nodes[moving]], points[moving]
+            supply, other_supply = (np.minimum(usable.weight[side], self.k) for side in (lower, lower + 1))
+            other_is_nearer = usable.nearest(asking, lower + 1) < usable.nearest(asking, lower)
+            nodes[moving] = chosen = lower + np.where(supply == other_supply, other_is_nearer, other_supply > supply)
+            bounds[moving] = np.where(usable.weight[chosen] >= self.k, usable.farthest(asking, chosen), bounds[moving])
+        return nodes, self.radius(bounds)
+
+    def visits(self, batches: Iterator[pa.RecordBatch], usable: Mapping[int, Regions]) -> Iterator[pa.RecordBatch]:
+        """Send new queries to their first cell, and those that have been there to the others within their bound."""
+        for batch in batches:
+            for run in np.unique(runs := batch["run"].to_numpy()):
+                queries = batch.filter(runs == run)
+                points, owners = to_matrix(queries["features"]), np.arange(len(queries))
+                if "bound" in queries.column_names:
+                    bounds = queries["bound"].to_numpy()
+                    owners, cells = usable[run].within(points, self.radius(bounds * self.reach**2))
+                    is_new = cells != queries["cell"].to_numpy()[owners]
+                    owners, cells = owners[is_new], cells[is_new]
+                else:
+                    cells, bounds = self.first_cell(points, usable[run])
+                asking = queries.select(["features", "run"]).take(owners)
+                yield pa.record_batch([*asking.columns, cells, bounds[owners]], [*asking.column_names, "cell", "bound"])
 
 
 def nearest_neighbours(examples: Examples, search: Search = Search()) -> DataFrame:
     """Give every row its ``neighbours`` among its run's training rows; ``probability`` is their share of label 1."""
-    points, n_points = materialize_counted(top_per_group(examples.rows, ["features", "fold", "run"], ["id"], search.k))
-    cells = Cells.for_table(points, n_points)
-    candidates = cells.grouped(points.select("id", "label", "fold", "features", cells.home_column().alias("cell")))
-
-    def meet(queries: DataFrame) -> DataFrame:
-        pairs = cells.grouped(queries).cogroup(candidates)
-        return pairs.applyInArrow(lambda left, right: search.in_cell(left, right), FOUND_SCHEMA)
-
-    unbounded = F.lit(float("inf"))
-    queries = points.select("features", "run").distinct()
-    at_home = materialize(meet(queries.withColumns({"bound": unbounded, "cell": cells.home_column()})))
-    bounded = at_home.withColumn("bound", F.coalesce(F.get("found.distance", search.k - 1), unbounded)).drop("found")
-    other_cells = cells.nearby_column(search.radius(F.col("bound") * search.reach**2))
-    elsewhere = meet(bounded.withColumn("cell", F.explode(other_cells)))
+    first_copies = top_per_group(examples.rows, ["features", "fold", "run"], ["id"], search.k)
+    distinct, n_points = materialize_counted(first_copies)
+    cells = cells_for(distinct, n_points)
+    points = materialize(distinct.withColumn("cell", home_column(cells)))
+    discard(distinct)
+    extents = cell_extents(points, examples.width, F.lit(1), "fold")
+    usable = {run: Regions.of(cells, extents.filter(pc.field("fold") != run), examples.width) for run in examples.runs}
+
+    def visit(queries: DataFrame) -> DataFrame:
+        visitors = queries.mapInArrow(partial(search.visits, usable=usable), VISIT_SCHEMA)
+        return meet(visitors, points.drop("run"), n_points, search.in_cell, FOUND_SCHEMA)
+
+    at_home = materialize(visit(points.select("features", "run").distinct()))
+    elsewhere = visit(at_home.drop("found"))
 
     nearest = F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {search.k}) as found")
     merged = at_home.union(elsewhere.where("size(found) > 0")).groupBy("features", "run").agg(nearest)

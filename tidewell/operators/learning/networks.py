@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import TaskContext
@@ -21,13 +22,13 @@ MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The shape of a network and its training; a task with few rows repeats them to reach ``min_steps``."""
+    """The shape of a network and its training; it sees every row ``passes`` times ``epochs_per_pass`` times."""
 
     hidden: tuple[int, ...] = (100,)
     dropout: float = 0.0
     passes: int = 4
-    batch_size: int = 128
-    min_steps: int = 100
+    epochs_per_pass: int = 10
+    batch_size: int = 64
     learning_rate: float = 0.005
     weight_decay: float = 0.01
     class_weights: tuple[float, ...] | None = None
@@ -80,10 +81,10 @@ class _LocalTrainer:
         self.gradient, self.mean, self.square = (np.zeros_like(network.weights) for _ in range(3))
         self.steps = self.rows = 0
 
-    def train(self, features: np.ndarray, labels: np.ndarray, repeats: int) -> None:
+    def train(self, features: np.ndarray, labels: np.ndarray) -> None:
         inputs = ((features - self.network.centre) / self.network.spread).astype(np.float32)
         self.rows += len(labels)
-        for _ in range(repeats if len(labels) else 0):
+        for _ in range(self.settings.epochs_per_pass if len(labels) else 0):
             order = self.random.permutation(len(labels))
             for chosen in np.array_split(order, math.ceil(len(labels) / self.settings.batch_size)):
                 self._backpropagate(inputs[chosen], labels[chosen])
@@ -111,34 +112,69 @@ class _LocalTrainer:
         weights -= rate * unbias * self.mean / (np.sqrt(self.square) + 1e-8)
 
 
-def _train_task(
-    blocks: Iterator[Block], networks: dict[int, FeedForward], settings: NetworkSettings, repeats: int
-) -> np.ndarray:
+def _train_task(blocks: Iterator[Block], networks: dict[int, FeedForward], settings: NetworkSettings) -> np.ndarray:
     """Train every run's network on one task's rows; return its row count and its weights times that count."""
     seed = [settings.seed, TaskContext.get().partitionId()]
     trainers = {run: _LocalTrainer(start, settings, np.random.default_rng(seed)) for run, start in networks.items()}
     for block in blocks:
         for run, trainer in trainers.items():
-            trainer.train(*block.training(run), repeats)
+            trainer.train(*block.training(run))
     return np.array([trainer.rows * np.r_[1.0, trainer.network.weights] for trainer in trainers.values()])
 
 
-def fit_network(
-    examples: Examples, settings: NetworkSettings = NetworkSettings(), n_classes: int = 2
-) -> dict[int, FeedForward]:
-    """Fit a network for every run; labels are class numbers from 0. The learning rate falls from pass to pass."""
+def train_by_passes(
+    examples: Examples, settings: NetworkSettings, n_classes: int = 2, emphasis: np.ndarray | float = 1.0
+) -> Iterator[dict[int, FeedForward]]:
+    """Yield every run's network after each pass; labels are class numbers from 0. The learning rate falls.
+
+    ``emphasis`` scales the standardised features; those with less of it sway the network more slowly.
+    """
     sizes, random = (examples.width, *settings.hidden, n_classes), np.random.default_rng(settings.seed)
     start = np.concatenate([random.normal(0, a**-0.5, (a + 1) * b) for a, b in pairwise(sizes)], dtype=np.float32)
     networks = {
-        run: FeedForward(sizes, start, means, np.sqrt(np.where(variances > 1e-12, variances, 1)))
+        run: FeedForward(sizes, start, means, np.sqrt(np.where(variances > 1e-12, variances, 1)) / emphasis)
         for run, means, variances in zip(examples.runs, *examples.feature_moments())
     }
-    rows_per_task = max(map(examples.training_size, examples.runs), default=0) / examples.tasks
-    repeats = math.ceil(settings.min_steps / max(rows_per_task / settings.batch_size, 1))
     for done in range(settings.passes if networks else 0):
         rate = settings.learning_rate * (1 - done / settings.passes)
         this_pass = replace(settings, learning_rate=rate, seed=settings.seed + done)
-        train = partial(_train_task, networks=networks, settings=this_pass, repeats=repeats)
+        train = partial(_train_task, networks=networks, settings=this_pass)
         for run, total in zip(examples.runs, examples.sum_over_tasks((len(networks), 1 + len(start)), train)):
             networks[run] = replace(networks[run], weights=np.float32(total[1:] / max(total[0], 1)))
-    return networks
+        yield dict(networks)
+
+
+def fit_network(
+    examples: Examples, settings: NetworkSettings = NetworkSettings(), n_classes: int = 2
+) -> dict[int, FeedForward]:
+    """Fit a network for every run."""
+    return [{}, *train_by_passes(examples, settings, n_classes)][-1]
+
+
+class Fit(NamedTuple):
+    """How well a network does on some rows: their number, their mean cross-entropy and the share it gets right."""
+
+    n_rows: int
+    loss: float | None
+    accuracy: float | None
+
+
+def measure_networks(
+    examples: Examples, networks: Sequence[FeedForward], class_weights: Sequence[float] | None = None
+) -> list[tuple[Fit, Fit]]:
+    """Measure networks of a single run, in one pass, on the rows that they have learnt from and on the others."""
+
+    def summarize(blocks: Iterator[Block]) -> np.ndarray:
+        totals = np.zeros((len(networks), 2, 3))
+        for features, labels, folds in blocks:
+            weights = np.asarray(class_weights)[labels] if class_weights else 1.0
+            for total, network in zip(totals, networks):
+                p = network(features)
+                losses = -weights * np.log(np.maximum(p[np.arange(len(labels)), labels], 1e-15))
+                np.add.at(total, (folds == 0).astype(int), np.c_[np.ones(len(p)), losses, p.argmax(axis=1) == labels])
+        return totals
+
+    return [
+        tuple(Fit(round(n), loss / n, hits / n) if n else Fit(0, None, None) for n, loss, hits in parts)
+        for parts in examples.sum_over_tasks((len(networks), 2, 3), summarize).tolist()
+    ]

@@ -1,6 +1,7 @@
 """Decision trees and random forests from MLlib, with the folds fitted side by side."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
@@ -10,25 +11,35 @@ from pyspark.sql import functions as F
 
 from tidewell.operators.joins import append
 from tidewell.operators.learning.examples import Examples
-from tidewell.runtime import collect_bounded, concurrently, local_table
+from tidewell.runtime import concurrently, discard, local_table, materialize
 
-MAX_TREE_DEPTH = 30
-MAX_TREE_LEAVES = 100_000
-FOREST_DEPTH = 10
+# MLlib allows no deeper tree.
+MAX_DEPTH = 30
 
 # Declaring both classes spares MLlib a pass, and keeps a fit on a single label well formed.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 NODE_SCHEMA = "node_id bigint, feature string, threshold double, n_rows bigint, n_positive bigint, prediction int"
 
 
+@dataclass(frozen=True)
+class Pruning:
+    """Where trees stop growing; by default only at pure leaves, however large the table is."""
+
+    max_depth: int = MAX_DEPTH
+    min_leaf_rows: int = 1
+
+    @property
+    def parameters(self) -> dict[str, int]:
+        """The same under MLlib's names."""
+        return {"maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf_rows}
+
+
 def _vectors(examples: Examples) -> DataFrame:
     return examples.rows.withColumn("features", array_to_vector("features")).withMetadata("label", BINARY_LABEL)
 
 
-def _tree(examples: Examples) -> DecisionTreeClassifier:
-    """A Gini tree that grows until its leaves are pure; on huge tables a least leaf size bounds the model."""
-    least_leaf = sum(examples.counts.values()) // MAX_TREE_LEAVES + 1
-    return DecisionTreeClassifier(maxDepth=MAX_TREE_DEPTH, maxBins=64, minInstancesPerNode=least_leaf, seed=0)
+def _tree(pruning: Pruning) -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(maxBins=64, seed=0, **pruning.parameters)
 
 
 def _probabilities(examples: Examples, estimator: Estimator) -> DataFrame:
@@ -44,28 +55,44 @@ def _probabilities(examples: Examples, estimator: Estimator) -> DataFrame:
     return append(concurrently(rows.sparkSession, score_run, examples.runs or [0]))
 
 
-def tree_probabilities(examples: Examples) -> DataFrame:
-    """Score every row with the decision tree of its run."""
-    return _probabilities(examples, _tree(examples))
+def tree_probabilities(examples: Examples, pruning: Pruning = Pruning()) -> DataFrame:
+    """Score every row with the Gini tree of its run."""
+    return _probabilities(examples, _tree(pruning))
 
 
-def forest_probabilities(examples: Examples, n_trees: int = 100) -> DataFrame:
+def forest_probabilities(examples: Examples, n_trees: int = 100, pruning: Pruning = Pruning()) -> DataFrame:
     """Score every row with the forest of its run: bootstrapped Gini trees on square-root feature subsets."""
-    forest = RandomForestClassifier(numTrees=n_trees, maxDepth=FOREST_DEPTH, featureSubsetStrategy="sqrt", seed=0)
+    forest = RandomForestClassifier(numTrees=n_trees, featureSubsetStrategy="sqrt", seed=0, **pruning.parameters)
     return _probabilities(examples, forest.setCacheNodeIds(True))
 
 
-def tree_rules(examples: Examples, names: Sequence[str], model_path: str) -> DataFrame:
+def _heap_numbers(nodes: DataFrame, depth: int) -> DataFrame:
+    """Give each saved node its ``node_id``, a 1 followed by its turns from the root, by doubling the steps upward."""
+    steps = "posexplode(if(leftChild < 0, null, array(leftChild, rightChild))) as (turns, child)"
+    paths = nodes.selectExpr("id", steps).selectExpr("child as id", "id as above", "bigint(turns) as turns", "1 as n")
+    paths = paths.union(local_table(nodes.sparkSession, [(0, 0, 0, 0)], "id int, above int, turns bigint, n int"))
+    for _ in range(max(depth - 1, 0).bit_length()):
+        longer = paths.join(paths.toDF("above", "higher", "earlier", "m"), "above")
+        previous = paths
+        paths = materialize(longer.selectExpr("id", "higher above", "shiftleft(earlier, n) + turns turns", "n + m n"))
+        discard(previous)
+    return paths.selectExpr("id", "shiftleft(1L, n) + turns as node_id")
+
+
+def tree_rules(examples: Examples, names: Sequence[str], model_path: str, pruning: Pruning = Pruning()) -> DataFrame:
     """Fit a tree on all rows, save it, and list its nodes; node ``i`` has the children ``2i`` and ``2i + 1``."""
-    spark, rules = examples.rows.sparkSession, []
-    if examples.counts:
-        _tree(examples).fit(_vectors(examples)).write().overwrite().save(model_path)
-        saved = collect_bounded(spark.read.parquet(f"{model_path}/data"), 2 * MAX_TREE_LEAVES, "tree nodes")
-        numbers = {0: 1}
-        for node in sorted(saved, key=lambda row: row.id):
-            number, (negative, positive) = numbers[node.id], map(round, node.impurityStats)
-            numbers |= {node.leftChild: 2 * number, node.rightChild: 2 * number + 1}
-            is_leaf, split = node.leftChild < 0, node.split
-            test = (None, None) if is_leaf else (names[split.featureIndex], split.leftCategoriesOrThreshold[0])
-            rules.append((number, *test, negative + positive, positive, int(positive > negative)))
-    return local_table(spark, rules, NODE_SCHEMA)
+    spark = examples.rows.sparkSession
+    if not examples.counts:
+        return local_table(spark, [], NODE_SCHEMA)
+    model = _tree(pruning).fit(_vectors(examples))
+    model.write().overwrite().save(model_path)
+    nodes, is_inner = spark.read.parquet(f"{model_path}/data"), F.col("leftChild") >= 0
+    negative, positive = (F.round(F.col("impurityStats")[label]).cast("bigint") for label in (0, 1))
+    return nodes.join(_heap_numbers(nodes, model.depth), "id").select(
+        "node_id",
+        F.get(F.lit(list(names)), "split.featureIndex").alias("feature"),
+        F.when(is_inner, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+        (negative + positive).alias("n_rows"),
+        positive.alias("n_positive"),
+        (positive > negative).cast("int").alias("prediction"),
+    )

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_STEPS = 60
+MAX_STEPS = 200
 
 
 class Order(NamedTuple):
@@ -109,6 +109,7 @@ class FittedArima:
     values: np.ndarray
     coefficients: np.ndarray
     errors: np.ndarray
+    converged: bool
 
     @property
     def variance(self) -> float:
@@ -134,7 +135,9 @@ class FittedArima:
         return mean + _filter(response, from_errors - from_values), deviation
 
 
-def fit_arima(values: np.ndarray, order: Order, skip: int = 0, stable: bool = True) -> FittedArima | None:
+def fit_arima(
+    values: np.ndarray, order: Order, skip: int = 0, stable: bool = True, max_steps: int = MAX_STEPS
+) -> FittedArima | None:
     """Fit by Levenberg-Marquardt steps; return None if the series is too short, constant or not finite.
 
     The first ``skip`` differenced values only serve as history; anything before the series counts as its mean.
@@ -148,9 +151,9 @@ def fit_arima(values: np.ndarray, order: Order, skip: int = 0, stable: bool = Tr
     centre = differenced.mean() if order.has_mean else 0.0
     scaled = (differenced - centre) / scale
 
-    coefficients, damping = np.zeros(n_terms), 1e-2
+    coefficients, damping, converged = np.zeros(n_terms), 1e-2, not n_terms
     errors, slopes = _residuals(order, coefficients, scaled, skip)
-    for _ in range(MAX_STEPS if n_terms else 0):
+    for _ in range(max_steps if n_terms else 0):
         curvature = slopes @ slopes.T
         ridge = damping * (np.trace(curvature) / n_terms + 1e-12) * np.eye(n_terms)
         trial = coefficients - np.linalg.solve(curvature + ridge, slopes @ errors)
@@ -160,8 +163,8 @@ def fit_arima(values: np.ndarray, order: Order, skip: int = 0, stable: bool = Tr
             coefficients, (errors, slopes), damping = trial, fit, max(damping / 5, 1e-9)
         else:
             damping *= 5
-        if 0 <= gain <= 1e-6 * (errors @ errors) or damping > 1e6:
+        if converged := bool(0 <= gain <= 1e-6 * (errors @ errors) or damping > 1e6):
             break
     if order.has_mean:
         coefficients[-1] = centre + scale * coefficients[-1]
-    return FittedArima(order, values, coefficients, errors * scale)
+    return FittedArima(order, values, coefficients, errors * scale, converged)

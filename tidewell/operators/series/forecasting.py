@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.operators.series.arima import Order, fit_arima
+from tidewell.operators.series.arima import MAX_STEPS, Order, fit_arima
 from tidewell.operators.series.diagnostics import Z_95
 from tidewell.operators.series.fitting import fit_each
 from tidewell.operators.series.resampling import Series
@@ -19,7 +19,8 @@ TRAIN_FRACTION = Fraction(4, 5)
 SEARCHED_ORDERS = ("p", "q", "seasonal_p", "seasonal_q")
 
 MODEL_SCHEMA = (
-    "status string, n_values int, n_train int, variance double, coefficients array<struct<term:string, value:double>>, "
+    "status string, n_values int, n_train int, converged boolean, variance double, "
+    "coefficients array<struct<term:string, value:double>>, "
     "errors array<double>, forecasts array<double>, deviations array<double>"
 )
 SEARCH_SCHEMA = (
@@ -50,19 +51,20 @@ def seasonal_naive_forecast(series: Series, period: int) -> DataFrame:
     return rows.where("position >= n_train").withColumnRenamed("value", "actual")
 
 
-def _fit_and_forecast(values: np.ndarray, order: Order, min_length: int, stable: bool) -> dict:
+def _fit_and_forecast(values: np.ndarray, order: Order, min_length: int, stable: bool, max_steps: int) -> dict:
     n_train = int(len(values) * TRAIN_FRACTION)
     sizes = {"n_values": len(values), "n_train": n_train}
     if len(values) < min_length:
         return sizes | {"status": "short"}
     # Before its start a differenced series is well guessed as 0; a seasonal level is not, so it needs a run-in.
     run_in = order.p + order.period * order.seasonal_p if order.has_mean else 0
-    model = fit_arima(values[:n_train], order, run_in, stable)
+    model = fit_arima(values[:n_train], order, run_in, stable, max_steps)
     outlook = model.forecast(len(values) - n_train) if model else None
     if outlook is None or not np.isfinite(outlook).all():
         return sizes | {"status": "failed"}
     return sizes | {
         "status": "fitted",
+        "converged": model.converged,
         "variance": model.variance,
         "coefficients": list(zip(order.terms, model.coefficients)),
         "errors": model.errors,
@@ -71,9 +73,15 @@ def _fit_and_forecast(values: np.ndarray, order: Order, min_length: int, stable:
     }
 
 
-def fit_models(series: Series, order: Order, min_length: int, stable: bool = True) -> DataFrame:
-    """Fit ``order`` on the training part of every series; ``status`` is fitted, short or failed."""
-    return fit_each(series, partial(_fit_and_forecast, order=order, min_length=min_length, stable=stable), MODEL_SCHEMA)
+def fit_models(
+    series: Series, order: Order, min_length: int, stable: bool = True, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """Fit ``order`` on the training part of every series; ``status`` is fitted, short or failed.
+
+    ``converged`` is false for a fit that ``max_steps`` has cut short.
+    """
+    fit = partial(_fit_and_forecast, order=order, min_length=min_length, stable=stable, max_steps=max_steps)
+    return fit_each(series, fit, MODEL_SCHEMA)
 
 
 def held_out_forecasts(series: Series, models: DataFrame) -> DataFrame:

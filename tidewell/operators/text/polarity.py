@@ -114,19 +114,19 @@ class PolarityModel:
 
 
 def train_by_epochs(
-    fitting: DataFrame, validation: DataFrame, key: str, n_epochs: int
+    fitting: DataFrame, validation: DataFrame, key: str, n_epochs: int, tasks: int | None = None
 ) -> tuple[dict[int, PolarityModel], DataFrame]:
     """Learn ``label`` from ``clean_text``; return the model after each epoch, and the log of all batches."""
     fitting, validation = (
         part.select(F.col(key).alias("id"), "label", hashed_words("clean_text").alias("features"))
         for part in (fitting, validation)
     )
-    tasks = task_count(fitting, fitting.count(), TYPICAL_WORDS_PER_TEXT)
+    tasks = tasks or task_count(fitting.count(), TYPICAL_WORDS_PER_TEXT)
     model, models, logs = PolarityModel(np.zeros(N_BUCKETS)), {}, {}
-    with shuffled(fitting, tasks) as cached:
+    with shuffled(fitting, tasks) as cached, shuffled(validation, tasks) as checking:
         for epoch in range(1, n_epochs + 1):
             trained = materialize(model.run_epoch(cached, LEARNING_RATE * (1 - (epoch - 1) / n_epochs)))
             total = add_partials(trained.select("task", "partial").dropna(), tasks, (1 + N_BUCKETS,))
             models[epoch] = model = PolarityModel(total[1:] / max(total[0], 1))
-            logs[epoch] = append_named({"train": trained, "validation": model.run_epoch(validation, 0.0)}, "phase")
-    return models, append_named(logs, "epoch").drop("partial").dropna()
+            logs[epoch] = append_named({"train": trained, "validation": model.run_epoch(checking, 0.0)}, "phase")
+        return models, materialize(append_named(logs, "epoch").drop("partial").dropna())
