@@ -1,14 +1,17 @@
 """The maximum clique, searched in every node's neighbourhood at once."""
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.operators.graph.network import closed_wedges
-from tidewell.operators.joins import SaltedTable
-from tidewell.runtime import parallelism
+from tidewell.operators.graph.network import Network, closed_wedges, k_core
+from tidewell.operators.joins import SaltedTable, keep_matching
+from tidewell.runtime import materialize, parallelism
 
 
 def _colour_count(candidates: int, neighbours: list[int]) -> int:
@@ -38,30 +41,38 @@ def _first_largest_clique(neighbours: list[int], at_least: int) -> list[int]:
     return best
 
 
-def _search_neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    record = 0
-    for batch in batches:
-        for centre, wedges in zip(batch["id"], batch["wedges"]):
-            pairs = [(wedge["other"], third) for wedge in wedges.as_py() for third in wedge["thirds"]]
-            ids = sorted({node for pair in pairs for node in pair})
-            number, neighbours = {node: index for index, node in enumerate(ids)}, [0] * len(ids)
-            for a, b in pairs:
-                neighbours[number[a]] |= 1 << number[b]
-                neighbours[number[b]] |= 1 << number[a]
-            if clique := _first_largest_clique(neighbours, record):
-                record = len(clique)
-                yield pa.record_batch({"members": [sorted([centre.as_py(), *(ids[index] for index in clique)])]})
+def _neighbourhoods(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, list[int]]]:
+    """Turn wedges in order of ``id`` into each id, the sorted nodes above it, and their edges as bit sets."""
+    wedges = (wedge for batch in batches for wedge in zip(*batch.columns))
+    for centre, rows in groupby(wedges, lambda wedge: wedge[0].as_py()):
+        ids = adjacent = None
+        for _, above, other, thirds in rows:
+            if ids is None:
+                ids, adjacent = np.sort(above.values), np.zeros((len(above), len(above)), bool)
+            adjacent[np.searchsorted(ids, other.as_py()), np.searchsorted(ids, thirds.values)] = True
+        packed = np.packbits(adjacent | adjacent.T, axis=1, bitorder="little")
+        yield centre, ids, [int.from_bytes(row, "little") for row in packed]
 
 
-def maximum_clique(edges: DataFrame) -> DataFrame:
+def _search_neighbourhoods(batches: Iterator[pa.RecordBatch], at_least: int) -> Iterator[pa.RecordBatch]:
+    for centre, ids, neighbours in _neighbourhoods(batches):
+        if clique := _first_largest_clique(neighbours, at_least - 1):
+            at_least = len(clique) + 1
+            yield pa.record_batch({"members": [sorted([centre, *ids[clique]])]})
+
+
+def maximum_clique(edges: DataFrame, at_least: int = 2) -> DataFrame:
     """Return the ``id`` and ``clique_size`` of the members of a largest clique, the one with the smallest ids.
 
-    Every clique lies among the higher-degree neighbours of its member of lowest degree. Those neighbourhoods
-    are small even around hubs, and independent, so tasks search them separately.
+    ``at_least`` is the size of a clique known to exist, such as the largest group. Only the core in which such a
+    clique could lie is searched. Every clique lies among the higher-degree neighbours of its member of lowest
+    degree. Those neighbourhoods are small even around hubs, and independent, so tasks search them separately.
     """
+    core = k_core(Network.from_edges(edges), at_least - 1).select("id")
+    edges = materialize(keep_matching(keep_matching(edges, core.toDF("src"), ["src"]), core.toDF("dst"), ["dst"]))
     adjacency = SaltedTable.of(edges.selectExpr("stack(2, src, dst, dst, src) as (id, other)"))
-    wedges = closed_wedges(adjacency).repartition(parallelism(edges.sparkSession), "id")
-    neighbourhoods = wedges.groupBy("id").agg(F.collect_list(F.struct("other", "thirds")).alias("wedges"))
-    cliques = neighbourhoods.mapInArrow(_search_neighbourhoods, "members array<bigint>")
+    wedges = closed_wedges(adjacency).where(F.size("above") >= at_least - 1)
+    neighbourhoods = wedges.repartition(parallelism(edges.sparkSession), "id").sortWithinPartitions("id")
+    cliques = neighbourhoods.mapInArrow(partial(_search_neighbourhoods, at_least=at_least), "members array<bigint>")
     best = cliques.union(edges.selectExpr("array(src, dst)")).orderBy(F.size("members").desc(), "members").limit(1)
     return best.select(F.explode("members").alias("id"), F.size("members").alias("clique_size"))

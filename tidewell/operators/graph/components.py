@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.joins import SaltedTable
-from tidewell.runtime import materialize, materialize_counted
+from tidewell.runtime import discard, materialize, materialize_counted
 
 EDGES_PER_CHUNK = 1_000_000
 
@@ -63,7 +63,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = materialize(stars.groupBy("id").agg(F.min_by("centre", "rank").alias("label")))
         steps.append(labels)
         relabelled = stars.join(labels.toDF("id", "src"), "id").join(labels.toDF("centre", "dst"), "centre")
+        discard(remaining)
         remaining, n_edges = materialize_counted(relabelled.select("src", "dst").where("src != dst").distinct())
+        discard(stars)
         if not n_edges:
             break
 

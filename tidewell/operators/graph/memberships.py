@@ -16,14 +16,18 @@ from tidewell.runtime import discard, materialize, parallelism
 TILE_MEMBERS = 512
 
 
+def with_sizes(members: SaltedTable) -> DataFrame:
+    """Keep the distinct memberships of groups of two or more, and add the group's ``size``."""
+    return members.join(members.rows.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1"), ["grp"])
+
+
 def group_memberships(members: DataFrame, weight: int = 1) -> SaltedTable:
     """Store the distinct (``id``, ``grp``) rows of groups of two or more, with the group's ``size``.
 
     Each shared group adds ``weight`` to the edge between two nodes.
     """
     distinct = SaltedTable.of(members.selectExpr("bigint(id) as id", "bigint(grp) as grp").dropna().distinct())
-    sizes = distinct.rows.groupBy("grp").agg(F.count("*").alias("size")).where("size > 1")
-    stored = materialize(distinct.join(sizes, ["grp"]).withColumn("weight", F.lit(weight).cast("bigint")))
+    stored = materialize(with_sizes(distinct).withColumn("weight", F.lit(weight).cast("bigint")))
     discard(distinct.rows)
     return SaltedTable(stored, distinct.count)
 
@@ -35,13 +39,16 @@ def edge_memberships(edges: DataFrame) -> SaltedTable:
 
 
 def number_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give named nodes the integer ids that the measures need, in name order; return the edges and (name, id)."""
-    names = edges.selectExpr("explode(array(src, dst)) as name").dropna().distinct()
+    """Give named nodes the integer ids that the measures need, in name order.
+
+    Returns the edges, whose names move to ``src_name`` and ``dst_name``, and the nodes (name, id).
+    """
+    named = SaltedTable.of(edges.withColumnsRenamed({"src": "src_name", "dst": "dst_name"}))
+    names = named.rows.selectExpr("explode(array(src_name, dst_name)) as name").dropna().distinct()
     numbered = with_position(names, ["name"], position="id")
-    named = edges.selectExpr("src as src_name", "dst as dst_name", "weight")
     for end in ("src", "dst"):
-        named = named.join(numbered.toDF(f"{end}_name", end), f"{end}_name")
-    return named.select("src", "dst", "weight"), numbered
+        named = named.extend(numbered.toDF(f"{end}_name", end), [f"{end}_name"])
+    return named.rows.select(*edges.columns, "src_name", "dst_name"), numbered
 
 
 class Relay:
@@ -73,10 +80,10 @@ class Relay:
 
 
 def undirected(edges: DataFrame, order: Column) -> DataFrame:
-    """Keep one edge ``src < dst`` per pair of different nodes, with the weight that comes last in ``order``."""
+    """Keep one edge ``src < dst`` per pair of different nodes, with its last weight in ``order`` and ``n_lines``."""
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     numbered = edges.select("src", "dst", "weight", order.alias("order")).where("src != dst")
-    return numbered.groupBy(*ends).agg(F.max_by("weight", "order").alias("weight"))
+    return numbered.groupBy(*ends).agg(F.max_by("weight", "order").alias("weight"), F.count("*").alias("n_lines"))
 
 
 def expand_cohort(members: DataFrame, seed_groups: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
-"""A network's size, density, extent and clustering in one row."""
+"""A network's size, density, extent and clustering in one row, and the centralities of its nodes in one table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.operators.graph.betweenness import betweenness
 from tidewell.operators.graph.closeness import closeness
+from tidewell.operators.graph.eigenvector import eigenvector_centrality
 from tidewell.operators.graph.memberships import edge_memberships
-from tidewell.operators.graph.network import Network, clustering
+from tidewell.operators.graph.network import Network, clustering, degrees
+from tidewell.operators.joins import SaltedTable
 from tidewell.runtime import side_by_side
 
 
@@ -29,3 +32,16 @@ def graph_summary(edges: DataFrame) -> DataFrame:
         f"if({connected}, max_by(n, eccentricity), null) as n_periphery",
         "sum(clustering) / sum(n) as mean_clustering",
     )
+
+
+def centralities(members: SaltedTable, graph: Network) -> DataFrame:
+    """Set the exact degree, betweenness, closeness and eigenvector centrality of every node side by side."""
+    between, close, eigenvector = side_by_side(
+        members.rows.sparkSession,
+        lambda: betweenness(graph),
+        lambda: closeness(members),
+        lambda: eigenvector_centrality(members),
+    )
+    joined = degrees(graph).join(between, "id").join(close, "id").join(eigenvector, "id")
+    degree = f"degree / {graph.nodes.count - 1} as degree_centrality"
+    return joined.selectExpr("id", degree, "betweenness", "closeness", "centrality as eigenvector")
