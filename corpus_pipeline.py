@@ -23,11 +23,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and the documents that had no others."""
-    stripped = remove_boilerplate(docs.select("doc_id", "source", "text", F.struct("*").dropFields("text").alias("rest")))
-    is_unchanged = F.col("n_removed_lines") == 0
-    n_chars = F.when(is_unchanged, F.col("rest.n_chars")).otherwise(F.length("text"))
-    rows = F.col("rest").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return stripped.where(is_unchanged | F.col("text").rlike(r"\S")).select(*(rows[name].alias(name) for name in docs.columns))
+    rest = F.struct("*").dropFields("text").alias("rest")
+    stripped = remove_boilerplate(docs.select("doc_id", "source", "text", rest))
+    is_unchanged, text = F.col("n_removed_lines") == 0, F.col("text")
+    n_chars = F.when(is_unchanged, F.col("rest.n_chars")).otherwise(F.length(text))
+    row = F.col("rest").withField("text", text).withField("n_chars", n_chars)
+    return stripped.where(is_unchanged | text.rlike(r"\S")).select(*(row[name].alias(name) for name in docs.columns))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
