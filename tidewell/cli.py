@@ -2,44 +2,70 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from tidewell.plans import assistant, emission, energy, load, mixes, network, papers, products, sentiment, travel
+from tidewell.plans import (
+    assistant,
+    edge_lists,
+    emission,
+    energy,
+    load,
+    mixes,
+    network,
+    papers,
+    products,
+    sentiment,
+    travel,
+)
+from tidewell.runtime import scratch_scope
 from tidewell.session import build_session
-from tidewell.sources.files import write_table
+from tidewell.sources.files import stored_path, write_table
 
-PLAN_MODULES = [energy, emission, mixes, load, network, sentiment, products, papers, travel, assistant]
+PLAN_MODULES = [energy, emission, mixes, load, network, edge_lists, sentiment, products, papers, travel, assistant]
 
+Job = Callable[..., DataFrame]
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+
+def jobs() -> dict[str, Job]:
     """Return the jobs that the plan modules list, by name."""
     return {job.__name__: job for module in PLAN_MODULES for job in module.JOBS}
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tidewell", description="Run one job and store its result.")
+def _parser(program: str, offered: Mapping[str, Job]) -> argparse.ArgumentParser:
+    """Make a command of every job, with an option for each ``*_path`` parameter and a flag for each false one."""
+    parser = argparse.ArgumentParser(prog=program, description="Run one job and store its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
-        summary, parameters = inspect.getdoc(job), inspect.signature(job).parameters
-        command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+    for name, job in offered.items():
+        description = inspect.getdoc(job)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--input", required=True, help="folder of the input tables, or the inbox of a stream")
         command.add_argument("--output", required=True, help="folder for the result and the job's other tables")
-        command.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the result")
-        if "model_path" in parameters:
-            command.add_argument("--model", dest="model_path", required=True, help="the ONNX file to score with")
-        if "final" in parameters:
-            command.add_argument("--final", action="store_true", help="the input has ended: apply all waiting events")
+        command.add_argument("--format", choices=["parquet", "csv"], help="write <output>/<job> in this format")
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option.endswith("_path"):
+                command.add_argument(f"--{option.removesuffix('_path')}", dest=option, metavar="FILE")
+            elif parameter.default is False:
+                command.add_argument(f"--{option}", action="store_true")
     return parser
 
 
+def run_command(program: str, offered: Mapping[str, Job], arguments: Sequence[str] | None = None) -> None:
+    """Run the named job and print where its result is: in ``<output>/<job>``, unless the job stores it itself."""
+    options = _parser(program, offered).parse_args(arguments)
+    job, given = offered[options.job], vars(options) | {"out_dir": options.output}
+    parameters, spark = inspect.signature(job).parameters, build_session(f"{program} {options.job}")
+    with scratch_scope(spark):
+        result = job(spark, options.input, **{name: value for name, value in given.items() if name in parameters})
+        path = options.output if "inbox" in parameters else stored_path(result)
+        if options.format or not path:
+            path = f"{options.output}/{options.job}"
+            write_table(result, path, options.format or "parquet")
+    print(path)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the named job; its result goes to ``<output>/<job>``, unless it follows a stream and keeps its own table."""
-    options = _parser().parse_args(arguments)
-    job, offered = jobs()[options.job], vars(options) | {"out_dir": options.output}
-    parameters = inspect.signature(job).parameters
-    extras = {name: value for name, value in offered.items() if name in parameters}
-    result = job(build_session(f"tidewell {options.job}"), options.input, **extras)
-    if "inbox" not in parameters:
-        write_table(result, f"{options.output}/{options.job}", options.format)
+    """Run one of the jobs of the plan modules."""
+    run_command("tidewell", jobs(), arguments)

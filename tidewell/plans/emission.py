@@ -16,9 +16,10 @@ from tidewell.operators.learning.neighbours import Search, nearest_neighbours
 from tidewell.operators.learning.networks import NetworkSettings
 from tidewell.operators.learning.trees import tree_rules
 from tidewell.operators.splits import HOLDOUT_80_20, random_split, stratified_folds
-from tidewell.plans.energy import CLASS_FEATURES, analysis_panel, class_table
+from tidewell.plans.energy import CLASS_FEATURES, class_features
 from tidewell.runtime import concurrently, local_table, materialize, scratch_path
 from tidewell.sources.files import store, write_reports
+from tidewell.sources.tables import stored_stage
 
 LABELS = [0, 1]
 N_FOLDS = 5
@@ -45,7 +46,7 @@ def _packed(table: DataFrame) -> DataFrame:
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _packed(class_table(analysis_panel(spark, data_dir)))
+    return _packed(class_features(spark, data_dir))
 
 
 def _in_folds(rows: DataFrame) -> DataFrame:
@@ -133,7 +134,8 @@ def emission_model_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def emission_classifier_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit eight kinds of classifier on a stratified 80% of the stored features, and store how they do on the rest."""
     out_dir = out_dir or scratch_path(spark)
-    features = store(class_table(analysis_panel(spark, data_dir)), f"{out_dir}/class_features")
+    features = stored_stage(spark, data_dir, "class_features")
+    features = features or store(class_features(spark, data_dir), f"{out_dir}/class_features")
     with prepared(_in_train_and_test(_packed(features))) as examples:
         scored = materialize(_with_split(selection.predict_with(examples)))
     test = scored.where("split = 'test'")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.operators import summaries, tables
-from tidewell.operators.joins import append_named, keep_matching
+from tidewell.operators.joins import keep_matching
 from tidewell.operators.ordering import first_per_key, with_position
 from tidewell.runtime import materialize, scratch_path
 from tidewell.sources.files import store
@@ -12,10 +12,12 @@ from tidewell.sources.tables import (
     CONSUMED_SOURCES,
     ELECTRICITY_SOURCES,
     ENERGY_MEASURES,
+    MIX_SHARES,
     RENEWABLE_SOURCES,
     SHEET_COLUMNS,
     SHEET_FIRST_YEAR,
     load,
+    stored_stage,
     word_list,
 )
 
@@ -26,9 +28,12 @@ ANALYSED_YEARS = (2000, 2022)
 HIGH_EMISSION_FACTOR = 2.322
 
 CLASS_FEATURES = ELECTRICITY_SOURCES
-MIX_SHARES = sorted([*ELECTRICITY_SOURCES, "fossil", "low_carbon"])
 MIX_FEATURES = ["emission_factor", *MIX_SHARES]
 
+# The columns of the two feature tables, and where in the labelled panel they come from.
+CLASS_COLUMNS = {"label": "label"} | {source: f"{source}_elec_per_capita" for source in CLASS_FEATURES}
+MIX_COLUMNS = {"emission_factor": "emission_factor"} | {source: f"{source}_share_elec" for source in MIX_SHARES}
+
 
 def merged_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the panel rows of the sheet's countries their emission factor; a country's first sheet row counts."""
@@ -46,29 +51,36 @@ def clean_panel(merged: DataFrame) -> DataFrame:
 
 
 def analysis_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the cleaned panel as a lazy plan, so that a query reads only the columns it uses."""
-    return clean_panel(merged_panel(spark, data_dir))
+    """Return the cleaned panel, stored or as a lazy plan, so that a query reads only the columns it uses."""
+    return stored_stage(spark, data_dir, "panel") or clean_panel(merged_panel(spark, data_dir))
 
 
-def _class_columns(panel: DataFrame) -> DataFrame:
-    labelled = tables.binarize(panel, "emission_factor", HIGH_EMISSION_FACTOR)
-    per_capita = {source: f"{source}_elec_per_capita" for source in CLASS_FEATURES}
-    return tables.project(labelled, {"row_id": "row_id", "label": "label", **per_capita})
+def _labelled(panel: DataFrame) -> DataFrame:
+    return tables.binarize(panel, "emission_factor", HIGH_EMISSION_FACTOR)
 
 
-def _mix_columns(panel: DataFrame) -> DataFrame:
-    shares = {source: f"{source}_share_elec" for source in MIX_SHARES}
-    return tables.project(panel, {"row_id": "row_id", "emission_factor": "emission_factor", **shares})
+def _features(panel: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return materialize(tables.project(_labelled(panel), {"row_id": "row_id", **columns}))
 
 
 def class_table(panel: DataFrame) -> DataFrame:
     """Label high emitters and scale the electricity per capita of each source to [0, 1]."""
-    return tables.minmax_scale(materialize(_class_columns(panel)), CLASS_FEATURES)
+    return tables.minmax_scale(_features(panel, CLASS_COLUMNS), CLASS_FEATURES)
 
 
 def mix_table(panel: DataFrame) -> DataFrame:
     """Scale the emission factor and the electricity share of each source to [0, 1]."""
-    return tables.minmax_scale(materialize(_mix_columns(panel)), MIX_FEATURES)
+    return tables.minmax_scale(_features(panel, MIX_COLUMNS), MIX_FEATURES)
+
+
+def class_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the class table of a folder, from the latest stage that it holds."""
+    return stored_stage(spark, data_dir, "class_features") or class_table(analysis_panel(spark, data_dir))
+
+
+def mix_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return the mix table of a folder, from the latest stage that it holds."""
+    return stored_stage(spark, data_dir, "mix_features") or mix_table(analysis_panel(spark, data_dir))
 
 
 def energy_panel_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -130,25 +142,21 @@ def country_map_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def emission_class_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the stored panel into the stored table that the emission classifiers learn from."""
     out_dir = out_dir or scratch_path(spark)
-    panel = store(analysis_panel(spark, data_dir), f"{out_dir}/panel")
+    panel = stored_stage(spark, data_dir, "panel") or store(analysis_panel(spark, data_dir), f"{out_dir}/panel")
     return store(class_table(panel), f"{out_dir}/class_features")
 
 
 def energy_mix_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the stored panel into the stored table of electricity mixes that clustering works on."""
     out_dir = out_dir or scratch_path(spark)
-    panel = store(analysis_panel(spark, data_dir), f"{out_dir}/panel")
+    panel = stored_stage(spark, data_dir, "panel") or store(analysis_panel(spark, data_dir), f"{out_dir}/panel")
     return store(mix_table(panel), f"{out_dir}/mix_features")
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the columns of the class table and of the mix table; scaling changes no r and is skipped."""
-    panel = analysis_panel(spark, data_dir)
-    matrices = {
-        "class": summaries.correlation_matrix(_class_columns(panel), ["label", *CLASS_FEATURES]),
-        "mix": summaries.correlation_matrix(_mix_columns(panel), MIX_FEATURES),
-    }
-    return append_named(matrices, "dataset")
+    datasets = {"class": CLASS_COLUMNS, "mix": MIX_COLUMNS}
+    return summaries.correlation_matrices(_labelled(analysis_panel(spark, data_dir)), datasets)
 
 
 def energy_mix_pair_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.arrays import squared_distance
 from tidewell.operators.learning.density import dbscan
 from tidewell.operators.learning.kmeans import cluster_moments, kmeans, silhouettes
-from tidewell.plans.energy import MIX_FEATURES, analysis_panel, mix_table
+from tidewell.plans.energy import MIX_FEATURES, mix_features
 from tidewell.runtime import scratch_path
 from tidewell.sources.files import store
 
@@ -15,8 +15,7 @@ COMPARED_CLUSTER_COUNTS = range(2, 9)
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    mixes = mix_table(analysis_panel(spark, data_dir))
-    return mixes.selectExpr("row_id as id", f"array({', '.join(MIX_FEATURES)}) as features")
+    return mix_features(spark, data_dir).selectExpr("row_id as id", f"array({', '.join(MIX_FEATURES)}) as features")
 
 
 def energy_mix_kmeans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,10 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ MAX_CONCURRENT_JOBS = 8
 
 _scratch_lock = threading.Lock()
 _scratch_roots: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _scratch_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
@@ -49,7 +52,7 @@ def scratch_path(spark: SparkSession) -> str:
             files.mkdirs(location)
             files.deleteOnExit(location)
             _scratch_roots[application] = root
-    return f"{_scratch_roots[application]}/{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or _scratch_roots[application]}/{uuid.uuid4().hex}"
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -93,6 +96,22 @@ def discard(*tables: DataFrame) -> None:
             files.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all scratch space that the enclosed jobs take, so that a long session does not pile it up.
+
+    Results may rest on that space, so write or collect them inside the block.
+    """
+    folder = scratch_path(spark)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        files, location = file_system(spark, folder)
+        files.delete(location, True)
+
+
 def collect_if_small(df: DataFrame, limit: int) -> list[Row] | None:
     """Return all rows of ``df`` if there are at most ``limit``, else None."""
     rows = df.take(limit + 1)
@@ -122,7 +141,7 @@ def parallelism(spark: SparkSession) -> int:
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Return ``action(item)`` for every item, submitting their Spark jobs at the same time."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
 
 

@@ -1,6 +1,8 @@
 """Parquet and headered CSV files, always read with a declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,6 +16,8 @@ CSV_READING = {**CSV_DIALECT, "nullValue": "\u0000"}
 # Resuming relies on the marker of a finished write, which some clusters switch off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
     """Return the paths that match a glob pattern."""
@@ -43,6 +47,11 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: str, multiline: b
     return read_table(spark, path, StructType(layout), "csv", multiline).select(*declared.names)
 
 
+def file_order() -> Column:
+    """A value that sorts freshly read rows by the name of their file, and then by their place in it."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a stage output, replacing whatever an earlier run left of it."""
     options = {**MARK_SUCCESS, **(CSV_DIALECT if fmt == "csv" else {})}
@@ -53,7 +62,14 @@ def store(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write a stage output and return the stored rows."""
     write_table(df, path, fmt)
     has_text = any(kind == "string" for _, kind in df.dtypes)
-    return read_table(df.sparkSession, path, df.schema, fmt, multiline=has_text)
+    stored = read_table(df.sparkSession, path, df.schema, fmt, multiline=has_text)
+    _stored_at[stored] = path
+    return stored
+
+
+def stored_path(df: DataFrame) -> str | None:
+    """Return where ``df`` lies if it is just a table that ``store`` or ``store_corpus`` has written."""
+    return _stored_at.get(df)
 
 
 def write_reports(folder: str, **reports: DataFrame) -> None:
@@ -65,7 +81,9 @@ def write_reports(folder: str, **reports: DataFrame) -> None:
 def store_corpus(df: DataFrame, path: str) -> DataFrame:
     """Write a corpus with one folder per value of ``split`` and return the stored rows."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(path)
-    return read_table(df.sparkSession, path, df.schema).select(*df.columns)
+    stored = read_table(df.sparkSession, path, df.schema).select(*df.columns)
+    _stored_at[stored] = path
+    return stored
 
 
 def read_corpus(spark: SparkSession, path: str, schema: str | StructType, split: str) -> DataFrame:

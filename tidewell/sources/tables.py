@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tidewell.sources.files import find, read_csv_by_header, read_table
 ELECTRICITY_SOURCES = ["biofuel", "coal", "gas", "hydro", "nuclear", "oil", "solar", "wind"]
 RENEWABLE_SOURCES = ["solar", "wind", "hydro"]
 CONSUMED_SOURCES = ["coal", "gas", "hydro", "nuclear", "oil"]
+MIX_SHARES = sorted([*ELECTRICITY_SOURCES, "fossil", "low_carbon"])
 ENERGY_MEASURES = [
     "electricity_generation",
     "electricity_demand",
@@ -41,6 +44,7 @@ SCHEMAS = {
     ),
     "word_vectors": "token string, kind string, vector array<float>",
     "lookups": "list_name string, term string, lemma string, score double, code int",
+    "sentiment_model": "model_id bigint, onnx binary",
     "bot_training": "kind string, title string, step int, event_type string, name string, text string",
     "dialogue_events": (
         "event_id bigint, conversation_id bigint, ts timestamp_ntz, received_at timestamp_ntz, "
@@ -52,6 +56,30 @@ SCHEMAS = {
     ),
 }
 
+
+class Stage(NamedTuple):
+    """A table that a job stores and later jobs can start from, and the input table that it stands in for."""
+
+    source: str
+    schema: str
+    fmt: str = "parquet"
+
+
+STAGES = {
+    "panel": Stage(
+        "energy_panel",
+        f"row_id bigint, country string, year int, {doubles(['gdp', 'emission_factor', *ENERGY_MEASURES])}",
+    ),
+    "class_features": Stage("energy_panel", f"row_id bigint, label int, {doubles(ELECTRICITY_SOURCES)}"),
+    "mix_features": Stage("energy_panel", f"row_id bigint, {doubles(['emission_factor', *MIX_SHARES])}"),
+    "weekly": Stage("load_readings", "zone_id bigint, week_end date, n_days int, mean_mw double", "csv"),
+    "cohort_edges": Stage(
+        "film_cast",
+        "src bigint, dst bigint, src_name string, dst_name string, shared_films bigint, weight bigint",
+        "csv",
+    ),
+}
+
 # Tables without free text: their CSV files hold no quoted line breaks, so Spark may split them.
 SINGLE_LINE_TABLES = {"load_readings", "energy_panel"}
 
@@ -81,6 +109,14 @@ def load(spark: SparkSession, data_dir: str, name: str, spread: bool = False) ->
     return spread_if_small(table, path) if spread else table
 
 
+def stored_stage(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """Read ``<data_dir>/<name>`` if the folder is a job's output: one that has this stage, but not its source."""
+    (source, schema, fmt), path = STAGES[name], f"{data_dir}/{name}"
+    if find(spark, path) and not find(spark, f"{data_dir}/{source}.{{parquet,csv}}"):
+        return read_table(spark, path, schema, fmt, multiline=" string" in schema)
+    return None
+
+
 def word_list(spark: SparkSession, data_dir: str, name: str, *attributes: str) -> DataFrame:
     """Return the terms of one list in the lookups table, keeping those that have all ``attributes``."""
     return load(spark, data_dir, "lookups").where(F.col("list_name") == name).select("term", *attributes).dropna()
