@@ -1,42 +1,57 @@
 """Multi-class text classifiers: linear models on TF-IDF weights and networks on embeddings."""
 
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression
+from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrays import argmax
+from tidewell.operators.convergence import report_limit
 from tidewell.operators.joins import append_named
 from tidewell.operators.learning.examples import held_out, model_outputs, prepared, shuffled, task_count
-from tidewell.operators.learning.networks import NetworkSettings, fit_network
+from tidewell.operators.learning.networks import NetworkSettings, fit_network, measure_networks, train_by_passes
+from tidewell.operators.splits import HOLDOUT_80_20, random_split
 from tidewell.operators.tables import decode_labels, distinct_labels, encode_labels, project
-from tidewell.operators.text.tfidf import NaiveBayes, fit_vocabulary, sparse_vector, term_index, weigh
-from tidewell.runtime import concurrently, materialize, materialize_counted
+from tidewell.operators.text.tfidf import NaiveBayes, fit_vocabulary, sparse_vector, term_index, weigh, with_term_counts
+from tidewell.runtime import concurrently, local_table, materialize, materialize_counted
 
 TYPICAL_TERMS_PER_TEXT = 100
-EMBEDDING_NETWORK = NetworkSettings(hidden=(512, 256), dropout=0.5, passes=5, min_steps=20, learning_rate=0.001)
+EMBEDDING_NETWORK = NetworkSettings(
+    hidden=(512, 256), dropout=0.5, passes=10, epochs_per_pass=1, batch_size=32, learning_rate=0.001
+)
+HISTORY_SCHEMA = (
+    "epoch int, n_fit bigint, n_validation bigint, train_loss double, train_accuracy double, "
+    "validation_loss double, validation_accuracy double"
+)
 
 
-def compare_tfidf_classifiers(texts: DataFrame, key: str, c: float = 1.0) -> DataFrame:
+def compare_tfidf_classifiers(texts: DataFrame, key: str, c: float = 1.0, max_iterations: int = 500) -> DataFrame:
     """Fit naive Bayes, logistic regression and a linear SVM on the train ``split``, and predict all rows with each."""
-    spark, is_train = texts.sparkSession, F.col("split") == "train"
+    spark, is_train, texts = texts.sparkSession, F.col("split") == "train", materialize(with_term_counts(texts))
     labels, n_train = distinct_labels(texts.where(is_train)), texts.where(is_train).count()
     vocabulary, n_terms = materialize_counted(fit_vocabulary(texts.where(is_train)))
-    weighted = materialize(weigh(texts, key, term_index(vocabulary)).drop("clean_text"))
+    weighted = materialize(weigh(texts, key, term_index(vocabulary)))
     vectors = encode_labels(weighted, labels).withColumn("features", sparse_vector(max(n_terms, 1)))
     training = vectors.where(is_train).select(F.col(key).alias("id"), F.col("label_index").alias("label"), "features")
     # MLlib penalises the mean loss, where C weighs the summed loss against the penalty.
     penalty = {"regParam": 1 / (c * max(n_train, 1)), "standardization": False, "tol": 1e-4}
 
+    def fitted(learner: LogisticRegression | LinearSVC, rows: DataFrame) -> LogisticRegressionModel | LinearSVCModel:
+        model = learner.setMaxIter(max_iterations).fit(rows)
+        summary = model.summary() if isinstance(model, LinearSVCModel) else model.summary
+        if summary.totalIterations >= max_iterations:
+            report_limit(type(learner).__name__, max_iterations=max_iterations)
+        return model
+
     def naive_bayes() -> DataFrame:
         return NaiveBayes.fit(weighted.where(is_train), vocabulary).predict(weighted, key)
 
     def logistic() -> DataFrame:
-        model = LogisticRegression(family="multinomial", **penalty).fit(cached)
+        model = fitted(LogisticRegression(family="multinomial", **penalty), cached)
         return decode_labels(model.transform(vectors), labels, "prediction")
 
     def one_against_rest(index: int) -> LinearSVCModel:
-        return LinearSVC(maxIter=40, **penalty).fit(cached.withColumn("label", F.expr(f"int(label = {index})")))
+        return fitted(LinearSVC(**penalty), cached.withColumn("label", F.expr(f"int(label = {index})")))
 
     def linear_svm() -> DataFrame:
         scored = vectors
@@ -48,7 +63,7 @@ def compare_tfidf_classifiers(texts: DataFrame, key: str, c: float = 1.0) -> Dat
     models = {"naive_bayes": naive_bayes, "logistic": logistic, "linear_svm": linear_svm}
     if len(labels) < 2:
         models = dict.fromkeys(models, naive_bayes)
-    with shuffled(training, task_count(training, n_train, TYPICAL_TERMS_PER_TEXT)) as cached:
+    with shuffled(training, task_count(n_train, TYPICAL_TERMS_PER_TEXT)) as cached:
         scored = concurrently(spark, lambda fit: fit().select(key, "split", "label", "prediction"), models.values())
     return append_named(dict(zip(models, scored)), "model")
 
@@ -66,3 +81,14 @@ def classify_embeddings(texts: DataFrame, key: str, settings: NetworkSettings =
         key, "split", "label", argmax("p").alias("prediction"), F.array_max("p").alias("probability")
     )
     return decode_labels(scored, labels, "prediction")
+
+
+def embedding_history(training: DataFrame, key: str, settings: NetworkSettings = EMBEDDING_NETWORK) -> DataFrame:
+    """Fit that network on four fifths of ``training``; give loss and accuracy there and on the rest after each pass."""
+    labels = distinct_labels(training)
+    rows = project(encode_labels(training, labels), {"id": key, "label": "label_index", "features": "embedding"})
+    with prepared(held_out(random_split(rows, "id", HOLDOUT_80_20, seed=1), F.col("split") == "train")) as examples:
+        passes = train_by_passes(examples, settings, len(labels)) if examples.training_size(0) else []
+        fits = measure_networks(examples, [networks[0] for networks in passes])
+    history = [(n, seen.n_rows, unseen.n_rows, *seen[1:], *unseen[1:]) for n, (seen, unseen) in enumerate(fits, 1)]
+    return local_table(training.sparkSession, history, HISTORY_SCHEMA)

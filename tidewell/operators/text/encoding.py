@@ -1,12 +1,10 @@
 """Token codes for language models, and batch scoring with a model that the user supplies."""
 
-import posixpath
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,20 +64,19 @@ def length_summary(encoded: DataFrame, length: Column, max_length: int) -> DataF
     return lengths.selectExpr("count(*) n_texts", "avg(n) mean_length", f"count_if(n >= {max_length}) n_at_limit")
 
 
-def score_with_onnx(encoded: DataFrame, model_path: str, length: int, batch_size: int = 64) -> DataFrame:
+def score_with_onnx(encoded: DataFrame, model: bytes, length: int, batch_size: int = 64) -> DataFrame:
     """Add the class ``probabilities`` from an ONNX model that maps input_ids and attention_mask to logits.
 
-    Spark ships the file to the executors, and each Python worker loads it once. Needs ``onnxruntime``.
+    The model is broadcast, and each Python worker loads it once. Needs ``onnxruntime``.
     """
-    encoded.sparkSession.sparkContext.addFile(model_path)
+    shared = encoded.sparkSession.sparkContext.broadcast(bytes(model))
 
     def load_model():
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        model_file = SparkFiles.get(posixpath.basename(model_path))
-        session = onnxruntime.InferenceSession(model_file, options, providers=["CPUExecutionProvider"])
+        session = onnxruntime.InferenceSession(shared.value, options, providers=["CPUExecutionProvider"])
 
         def predict(ids: np.ndarray, mask: np.ndarray) -> np.ndarray:
             given = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}

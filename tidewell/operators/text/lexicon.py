@@ -7,28 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from tidewell.functions.arrays import collect_in_order, let, or_empty
-from tidewell.operators.joins import append
+from tidewell.operators.joins import SaltedTable, append
 from tidewell.runtime import collect_if_small, materialize
 
 MAX_INLINE_TERMS = 50_000
+MAX_INLINE_ENTRY_BYTES = 512
 
 
 class Lexicon:
     """A table of distinct, non-null ``term``s with a ``value`` each.
 
-    Up to ``MAX_INLINE_TERMS`` it becomes a constant in the plan, so a lookup needs neither Python nor a
-    shuffle. A larger table is joined with the exploded tokens.
+    Up to ``MAX_INLINE_TERMS`` of ``MAX_INLINE_ENTRY_BYTES`` each it becomes a constant in the plan, so a lookup needs
+    neither Python nor a shuffle. A larger table is joined with the exploded tokens, of which common ones are salted.
     """
 
     def __init__(self, entries: DataFrame):
         entries = entries.select("term", "value")
-        rows = collect_if_small(entries.select(F.hash("term"), "term", F.to_json(F.array("value"))), MAX_INLINE_TERMS)
-        self._entries = materialize(entries) if rows is None else None
-        if rows is not None:
+        entry = F.to_json(F.struct("term", "value"))
+        short = F.when(F.octet_length(entry) <= MAX_INLINE_ENTRY_BYTES, entry)
+        rows = collect_if_small(entries.select(F.hash("term"), short), MAX_INLINE_TERMS)
+        is_small = rows is not None and all(text for _, text in rows)
+        self._entries = None if is_small else materialize(entries)
+        if is_small:
             # Spark searches a map from end to end, so the constant is an array of tiny maps, indexed by hash.
             buckets = [{} for _ in range(len(rows) // 4 + 1)]
-            for code, term, value in rows:
-                buckets[code % len(buckets)][term] = json.loads(value)[0]
+            for code, text in rows:
+                fields = json.loads(text)
+                buckets[code % len(buckets)][fields["term"]] = fields.get("value")
             kind = ArrayType(MapType(StringType(), entries.schema["value"].dataType))
             self._buckets, self._n_buckets = F.from_json(F.lit(json.dumps(buckets)), kind), len(buckets)
 
@@ -36,7 +41,8 @@ class Lexicon:
         """Add the array ``output`` with the value of each token, null where it has none; ``key`` is unique."""
         if self._entries is None:
             return df.withColumn(output, F.transform(tokens, lambda token: self._value(token)))
-        found = df.select(key, F.posexplode(tokens).alias("place", "term")).join(self._entries, "term", "left")
+        listed = SaltedTable.of(df.select(key, F.posexplode(tokens).alias("place", "term")))
+        found = listed.join(self._entries, ["term"], "left")
         values = found.groupBy(key).agg(collect_in_order("value", "place").alias(output))
         return df.join(values, key, "left").withColumn(output, or_empty(output))
 

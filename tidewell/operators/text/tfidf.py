@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewell.functions.arrays import argmax, let, term_counts, total
+from tidewell.functions.arrays import argmax, let, once, term_counts, total
 from tidewell.functions.strings import find_all
 from tidewell.operators.tables import MAX_LABELS, decode_labels
 from tidewell.operators.text.lexicon import Lexicon
-from tidewell.runtime import collect_bounded, local_table
+from tidewell.runtime import collect_bounded, local_table, materialize
 from tidewell.sources.files import read_table, write_reports
 
 TERM_PATTERN = r"(?U)\w\w+"
@@ -25,13 +25,14 @@ PRIOR_SCHEMA = "label string, log_prior double"
 LIKELIHOOD_SCHEMA = "term string, log_likelihoods array<double>"
 
 
-def _counted_terms() -> Column:
-    return term_counts(find_all("clean_text", TERM_PATTERN))
+def with_term_counts(texts: DataFrame) -> DataFrame:
+    """Replace ``clean_text`` by ``terms``, the sorted counts that both fitting and weighing start from."""
+    return texts.withColumn("terms", once(term_counts(find_all("clean_text", TERM_PATTERN)))).drop("clean_text")
 
 
 def fit_vocabulary(texts: DataFrame, size: int = 5000) -> DataFrame:
-    """Return the ``size`` most frequent terms of ``clean_text``, indexed in sorted order, with a smoothed ``idf``."""
-    terms = texts.select(F.inline(_counted_terms())).groupBy("term")
+    """Return the ``size`` most frequent of the ``terms``, indexed in sorted order, with a smoothed ``idf``."""
+    terms = texts.select(F.inline("terms")).groupBy("term")
     frequent = terms.agg(F.sum("term_count").alias("n"), F.count("*").alias("n_texts")).orderBy(F.desc("n"), "term")
     index = F.row_number().over(Window.orderBy("term")) - 1
     idf = F.log((1 + texts.count()) / (1 + F.col("n_texts"))) + 1
@@ -44,10 +45,10 @@ def term_index(vocabulary: DataFrame) -> Lexicon:
 
 
 def weigh(texts: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
-    """Add ``weights``: each vocabulary term of ``clean_text`` with its count, index and weight, of unit length."""
-    looked_up = lexicon.lookup(texts.withColumn("_counts", _counted_terms()), key, "_counts.term", "_entries")
+    """Replace ``terms`` by ``weights``: each vocabulary term with its count, index and weight, of unit length."""
+    looked_up = lexicon.lookup(texts, key, "terms.term", "_entries")
     raw = F.expr(
-        "filter(zip_with(_counts, _entries, (c, e) -> struct(c.term as term, c.term_count as term_count, "
+        "filter(zip_with(terms, _entries, (c, e) -> struct(c.term as term, c.term_count as term_count, "
         "e.index as index, c.term_count * e.idf as weight)), t -> t.weight is not null)"
     )
 
@@ -55,7 +56,7 @@ def weigh(texts: DataFrame, key: str, lexicon: Lexicon) -> DataFrame:
         length = F.sqrt(total(F.transform(terms, lambda term: term.weight * term.weight)))
         return let(length, lambda norm: F.transform(terms, lambda term: term.withField("weight", term.weight / norm)))
 
-    return looked_up.select(*texts.columns, let(raw, to_unit_length).alias("weights"))
+    return looked_up.select(*texts.drop("terms").columns, once(let(raw, to_unit_length)).alias("weights"))
 
 
 def sparse_vector(size: int) -> Column:
@@ -74,10 +75,12 @@ class NaiveBayes:
     @classmethod
     def fit(cls, weighted: DataFrame, vocabulary: DataFrame) -> "NaiveBayes":
         """Fit with add-one smoothing on rows of ``label`` and ``weights``."""
-        totals = weighted.groupBy("label").agg(F.count("*").alias("n"), F.sum(total("weights.weight")).alias("mass"))
+        cells = weighted.select("label", F.posexplode_outer("weights").alias("place", "cell"))
+        per_cell = F.sum("cell.weight").alias("mass"), F.expr("count_if(coalesce(place, 0) = 0) as n")
+        sums = materialize(cells.groupBy("cell.term", "label").agg(*per_cell))
+        totals = sums.groupBy("label").agg(F.sum("n").alias("n"), F.coalesce(F.sum("mass"), F.lit(0.0)).alias("mass"))
         labels = sorted(collect_bounded(totals, MAX_LABELS, "labels"))
         n_texts, n_terms = sum(row.n for row in labels), vocabulary.count()
-        sums = weighted.select("label", F.inline("weights")).groupBy("term", "label").agg(F.sum("weight").alias("mass"))
         by_term = sums.groupBy("term").agg(F.expr("map_from_entries(collect_list((label, mass))) as masses"))
         likelihoods = F.zip_with(
             F.lit([row.label for row in labels]).cast("array<string>"),

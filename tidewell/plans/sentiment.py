@@ -14,7 +14,7 @@ from tidewell.operators.summaries import label_counts, value_counts
 from tidewell.operators.text.cleaning import UNMAPPED_LABEL, clean_social, map_labels
 from tidewell.operators.text.encoding import WordPieces, length_summary, pad, score_with_onnx
 from tidewell.operators.text.polarity import PolarityModel, train_by_epochs
-from tidewell.runtime import materialize, scratch_path
+from tidewell.runtime import materialize, scratch_path, side_by_side
 from tidewell.sources.files import read_corpus, store, store_corpus, write_reports
 from tidewell.sources.tables import load, word_list
 
@@ -73,8 +73,12 @@ def sentiment_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_posts_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the posts, turn their emotion names into a binary label, and store them with an audit of the labels."""
     out_dir = out_dir or scratch_path(spark)
-    write_reports(out_dir, label_audit=sentiment_label_audit(spark, data_dir))
-    return store(_cleaned(spark, data_dir), f"{out_dir}/clean_posts")
+    posts, _ = side_by_side(
+        spark,
+        lambda: store(_cleaned(spark, data_dir), f"{out_dir}/clean_posts"),
+        lambda: write_reports(out_dir, label_audit=sentiment_label_audit(spark, data_dir)),
+    )
+    return posts
 
 
 def sentiment_corpus_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,10 +106,16 @@ def sentiment_classifier(spark: SparkSession, data_dir: str, out_dir: str | None
     return scored
 
 
-def score_posts_with_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
-    """Score every post that has a text with a fine-tuned two-class language model, given as an ONNX file."""
+def sentiment_supplied_model_scoring(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every post that has a text with a two-class ONNX model: a file, or the latest in ``sentiment_model``."""
+    if model_path:
+        found = spark.read.format("binaryFile").load(model_path).select("content").first()
+    else:
+        found = load(spark, data_dir, "sentiment_model").orderBy(F.desc("model_id")).select("onnx").first()
+    if not found:
+        raise ValueError(f"{model_path or data_dir} holds no model to score with.")
     posts = _encoded(_cleaned(spark, data_dir).dropna(subset="clean_text"), data_dir)
-    scored = score_with_onnx(posts, model_path, INPUT_LENGTH)
+    scored = score_with_onnx(posts, found[0], INPUT_LENGTH)
     return metrics.with_prediction(scored.selectExpr(KEY, "label", "probabilities[1] as probability"))
 
 
@@ -115,5 +125,5 @@ JOBS = [
     sentiment_corpus_encode,
     sentiment_epoch_selection,
     sentiment_classifier,
-    score_posts_with_model,
+    sentiment_supplied_model_scoring,
 ]
