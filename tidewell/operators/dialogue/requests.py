@@ -34,7 +34,8 @@ def _in_context(
     events: DataFrame, intents: tuple[str, ...], slot: str, search: str, responses: DataFrame, shown: Column
 ) -> DataFrame:
     """Give the messages with these intents the ``remembered`` slot and what the last answered search had ``shown``."""
-    answers = responses.groupBy("event_id").agg(F.max_by(F.struct(shown.alias("items")), "request_id").alias("answer"))
+    answer = F.max_by(F.struct("request_id", shown.alias("items")), "request_id")
+    answers = responses.groupBy("event_id").agg(answer.alias("answer"))
     is_question, is_entry, is_search = is_event("user", *intents), is_event("slot", slot), is_event("action", search)
     relevant = distinct_events(events.where(is_question | is_entry | is_search | F.expr(IS_RESET)))
     context = {
@@ -64,8 +65,7 @@ def resolve_hotels(events: DataFrame, searches: DataFrame) -> DataFrame:
     )
 
 
-def check_bookings(events: DataFrame, searches: DataFrame) -> DataFrame:
-    """Accept a flight or stop-over request only for an offer that was shown, and a room request if it has an id."""
+def _judged_bookings(events: DataFrame, searches: DataFrame) -> DataFrame:
     has_stops = F.expr("transform(data.flightOffers, offer -> exists(offer.segments, x -> size(x.legs) > 1) is true)")
     named = F.get(entity_values(F.expr("if(name = 'book_room', 'room_id', 'offer_index')")), 0)
     status = """case
@@ -73,10 +73,22 @@ def check_bookings(events: DataFrame, searches: DataFrame) -> DataFrame:
         when shown is null then 'no_search'
         when has_stops is null then 'not_found'
         when name = 'show_stops' and not has_stops then 'no_stops'
-        else 'accepted' end as status"""
+        else 'accepted' end"""
     return (
         _in_context(events, BOOKING_REQUESTS, "flight_index", "search_flights", searches, has_stops)
         .withColumn("wanted", F.coalesce(named, F.expr("if(name = 'book_flight', remembered, null)")))
         .withColumn("has_stops", F.expr("get(filter(shown, (offer, i) -> string(i) = wanted), 0)"))
-        .selectExpr("event_id", "name as intent", "wanted", status)
+        .withColumn("status", F.expr(status))
     )
+
+
+def check_bookings(events: DataFrame, searches: DataFrame) -> DataFrame:
+    """Accept a flight or stop-over request only for an offer that was shown, and a room request if it has an id."""
+    return _judged_bookings(events, searches).selectExpr("event_id", "name as intent", "wanted", "status")
+
+
+def offers_asked_about(events: DataFrame, searches: DataFrame) -> DataFrame:
+    """Give every accepted stop-over request the ``request_id`` and ``offer_index`` of the offer that it means."""
+    accepted = _judged_bookings(events, searches).where("name = 'show_stops' and status = 'accepted'")
+    offer = "answered.request_id", "try_cast(wanted as int) as offer_index"
+    return accepted.selectExpr("event_id", "conversation_id", *offer)

@@ -8,13 +8,15 @@ from tidewell.operators.dialogue import forms, messages, requests, slots
 from tidewell.operators.dialogue.audit import audit_actions
 from tidewell.operators.dialogue.log import CONVERSATION, IS_RESET, distinct_events
 from tidewell.operators.dialogue.sessions import sessionize
+from tidewell.operators.joins import SaltedTable, broadcast_if_small, keep_matching
+from tidewell.operators.offers import flight_legs
 from tidewell.operators.splits import HOLDOUT_80_20, random_split
 from tidewell.runtime import materialize, scratch_path
 from tidewell.sources.files import write_reports, write_table
-from tidewell.sources.responses import decode
+from tidewell.sources.responses import decode, decode_requests
 from tidewell.sources.tables import load
 from tidewell.streaming.dialogue import RequestStream, SessionStream, update_slots
-from tidewell.streaming.inbox import backfill, read_inbox
+from tidewell.streaming.inbox import Deliveries, backfill, in_order_of, read_inbox
 
 EVENTS = "dialogue_events"
 
@@ -27,6 +29,10 @@ def _answers(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return decode(load(spark, data_dir, "api_responses", spread=True), kind)
 
 
+def _as_received() -> Deliveries:
+    return in_order_of(elapsed_seconds("received_at"))
+
+
 def utterance_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the plain text and the entities of every annotated message and button payload."""
     texts = messages.plain_text().alias("plain_text"), messages.payload_intent().alias("payload_intent")
@@ -60,6 +66,16 @@ def booking_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.check_bookings(load(spark, data_dir, EVENTS), _answers(spark, data_dir, "flights"))
 
 
+def requested_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every accepted stop-over request with the legs of the offer that the user had been shown."""
+    events = load(spark, data_dir, EVENTS)
+    asked = SaltedTable.of(requests.offers_asked_about(events, _answers(spark, data_dir, "flights")))
+    meant = broadcast_if_small(asked.rows.select("request_id"), asked.count)
+    flights = decode_requests(keep_matching(load(spark, data_dir, "api_responses"), meant, ["request_id"]), "flights")
+    legs = asked.join(flight_legs(flights), ["request_id", "offer_index"])
+    return legs.selectExpr("event_id", CONVERSATION, f"* except (event_id, {CONVERSATION})")
+
+
 def next_action_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check every logged action against the rules and stories, and store the mismatches per conversation."""
     audited = materialize(audit_actions(load(spark, data_dir, EVENTS), load(spark, data_dir, "bot_training")))
@@ -119,13 +135,13 @@ def follow_requests(spark: SparkSession, inbox: str, out_dir: str, final: bool =
 
 def slot_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill the streamed slots by replaying the stored log in arrival order."""
-    return backfill(spark, data_dir, out_dir, follow_slots, dialogue_events=elapsed_seconds("received_at"))
+    return backfill(spark, data_dir, out_dir, follow_slots, dialogue_events=_as_received())
 
 
 def dialogue_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay the stored log through the session stream to its end; events over a day late are set aside."""
     out_dir = out_dir or scratch_path(spark)
-    backfill(spark, data_dir, out_dir, follow_sessions, dialogue_events=elapsed_seconds("received_at"))
+    backfill(spark, data_dir, out_dir, follow_sessions, dialogue_events=_as_received())
     return follow_sessions(spark, f"{out_dir}/inbox", out_dir, final=True)
 
 
@@ -133,7 +149,7 @@ def completed_requests_stream(spark: SparkSession, data_dir: str, out_dir: str |
     """Replay the stored log through the request stream to its end; events over a day late are set aside."""
     out_dir = out_dir or scratch_path(spark)
     write_table(load(spark, data_dir, "bot_training"), f"{out_dir}/inbox/bot_training.parquet")
-    backfill(spark, data_dir, out_dir, follow_requests, dialogue_events=elapsed_seconds("received_at"))
+    backfill(spark, data_dir, out_dir, follow_requests, dialogue_events=_as_received())
     return follow_requests(spark, f"{out_dir}/inbox", out_dir, final=True)
 
 
@@ -143,6 +159,7 @@ JOBS = [
     place_resolution,
     hotel_name_resolution,
     booking_checks,
+    requested_flight_legs,
     next_action_audit,
     slot_validation,
     slot_state,

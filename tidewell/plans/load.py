@@ -13,9 +13,9 @@ from tidewell.operators.series.resampling import Series, daily_totals, dated_day
 from tidewell.operators.series.stationarity import adf_test
 from tidewell.runtime import collect_bounded, materialize, scratch_path
 from tidewell.sources.files import store, write_reports
-from tidewell.sources.tables import load
-from tidewell.streaming.inbox import backfill, read_inbox
-from tidewell.streaming.load import daily_table, merge_delivery, update_weekly_means
+from tidewell.sources.tables import load, stored_stage
+from tidewell.streaming.inbox import backfill, in_order_of, read_inbox
+from tidewell.streaming.load import update_daily_totals, update_weekly_means
 
 ZONE = ["zone_id"]
 WEEKS_PER_YEAR = 52
@@ -32,6 +32,8 @@ def parse_readings(readings: DataFrame) -> DataFrame:
 
 
 def _weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    if stored := stored_stage(spark, data_dir, "weekly"):
+        return stored
     readings = parse_readings(load(spark, data_dir, "load_readings"))
     return weekly_mean(dated_days(daily_totals(readings, ZONE, "load_mw", "mean_mw")), ZONE, "mean_mw")
 
@@ -42,6 +44,8 @@ def _zone_series(weeks: DataFrame, value: str = "mean_mw") -> Series:
 
 def _stored_series(spark: SparkSession, data_dir: str, out_dir: str) -> Series:
     """Store the weekly table, so that the steps of a modelling job don't each go back to the readings."""
+    if stored := stored_stage(spark, data_dir, "weekly"):
+        return _zone_series(stored)
     weekly = with_empty_weeks(_weekly(spark, data_dir), ZONE, "mean_mw")
     return _zone_series(store(weekly, f"{out_dir}/weekly", "csv"))
 
@@ -63,17 +67,24 @@ def load_weekly_means(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store(with_empty_weeks(weekly, ZONE, "mean_mw"), f"{out_dir}/weekly", "csv")
 
 
-def load_daily_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the readings into the stored daily table one delivery year at a time, rewriting only touched days."""
-    table = daily_table(spark, out_dir or scratch_path(spark))
-    readings = parse_readings(load(spark, data_dir, "load_readings"))
-    years = collect_bounded(readings.select(F.year("delivered_on")).distinct(), MAX_DELIVERY_YEARS, "delivery years")
-    for (year,) in sorted(years):
-        merge_delivery(table, year, readings.where(F.col("delivered_on").between(date(year, 1, 1), date(year, 12, 31))))
+def follow_deliveries(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
+    """Merge the files in ``<inbox>/load_readings`` into the stored daily means, rewriting only touched days."""
+    table = update_daily_totals(parse_readings(read_inbox(spark, inbox, "load_readings")), out_dir)
     mean = "try_divide(total_mw, n_readings) as mean_mw"
     return table.read().selectExpr("zone_id", "day", "n_readings", mean, "last_delivered_on")
 
 
+def _by_delivery_year(readings: DataFrame) -> list[DataFrame]:
+    years = collect_bounded(readings.select(F.year("delivered_on")).distinct(), MAX_DELIVERY_YEARS, "delivery years")
+    spans = [F.col("delivered_on").between(date(year, 1, 1), date(year, 12, 31)) for (year,) in sorted(years)]
+    return [readings.where(span) for span in spans] or [readings]
+
+
+def load_daily_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the stored readings that the daily table lacks into it, one delivery year at a time."""
+    return backfill(spark, data_dir, out_dir, follow_deliveries, load_readings=_by_delivery_year)
+
+
 def follow_readings(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
     """Bring the stored weekly means up to date with the files in ``<inbox>/load_readings``."""
     arriving = read_inbox(spark, inbox, "load_readings")
@@ -82,7 +93,7 @@ def follow_readings(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
 
 def load_weekly_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill the streamed weekly means by replaying the stored readings in delivery order."""
-    return backfill(spark, data_dir, out_dir, follow_readings, load_readings=F.unix_date("delivered_on"))
+    return backfill(spark, data_dir, out_dir, follow_readings, load_readings=in_order_of(F.unix_date("delivered_on")))
 
 
 def load_stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +132,7 @@ def _backtest(spark: SparkSession, data_dir: str, out_dir: str, order: Order, st
     forecasts = store(forecasting.held_out_forecasts(series, models), f"{out_dir}/forecasts")
     write_reports(
         out_dir,
-        coefficients=models.select(*ZONE, F.inline("coefficients")),
+        coefficients=models.select(*ZONE, F.inline("coefficients"), "converged"),
         fitted_values=forecasting.fitted_values(series, models),
         test_metrics=forecasting.forecast_metrics(forecasts, ZONE),
         skipped_zones=models.where("status != 'fitted'").select(*ZONE, "status", "n_values"),
@@ -178,6 +189,7 @@ def load_order_selection(spark: SparkSession, data_dir: str, out_dir: str | None
 JOBS = [
     load_daily_means,
     load_weekly_means,
+    follow_deliveries,
     load_daily_upsert,
     follow_readings,
     load_weekly_stream,

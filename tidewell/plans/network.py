@@ -12,13 +12,14 @@ from tidewell.operators.graph.components import membership_components
 from tidewell.operators.graph.eigenvector import eigenvector_centrality
 from tidewell.operators.graph.memberships import cooccurrence_edges, expand_cohort, group_memberships, undirected
 from tidewell.operators.graph.network import Network
-from tidewell.operators.graph.summary import graph_summary
+from tidewell.operators.graph.summary import centralities
 from tidewell.operators.joins import SaltedTable, enrich, keep_matching
-from tidewell.operators.ordering import top_k, with_position
-from tidewell.runtime import materialize, scratch_path, side_by_side
-from tidewell.sources.files import store, write_table
-from tidewell.sources.tables import load, word_list
-from tidewell.streaming.inbox import REPLAY_BATCHES
+from tidewell.operators.ordering import with_position
+from tidewell.plans.edge_lists import store_summary
+from tidewell.runtime import materialize, scratch_path
+from tidewell.sources.files import file_order, store, write_table
+from tidewell.sources.tables import load, stored_stage, word_list
+from tidewell.streaming.inbox import REPLAY_BATCHES, backfill, drain, in_order_of, read_inbox
 from tidewell.streaming.network import StoredNetwork
 
 # A shared film is counted from both actors' sides.
@@ -27,9 +28,12 @@ CORE_DEGREE = 15
 BETWEENNESS_PIVOTS = 384
 
 
+def _as_memberships(cast: DataFrame) -> DataFrame:
+    return cast.dropna(subset=["actor_id", "film_id"]).withColumnsRenamed({"actor_id": "id", "film_id": "grp"})
+
+
 def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
-    cast = load(spark, data_dir, "film_cast").dropna(subset=["actor_id", "film_id"])
-    return cast.withColumnsRenamed({"actor_id": "id", "film_id": "grp"})
+    return _as_memberships(load(spark, data_dir, "film_cast"))
 
 
 def _all_actors(spark: SparkSession, data_dir: str) -> SaltedTable:
@@ -71,10 +75,8 @@ def cohort_edges_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 def cohort_graph_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the stored cohort network and store its size, extent and clustering, and its ten heaviest edges."""
     out_dir = out_dir or scratch_path(spark)
-    file_order = F.struct("_metadata.file_path", F.monotonically_increasing_id())
-    edges = materialize(undirected(cohort_edges_build(spark, data_dir, out_dir), file_order))
-    write_table(top_k(edges, [F.desc("weight"), "src", "dst"]), f"{out_dir}/heaviest_edges")
-    return store(graph_summary(edges), f"{out_dir}/summary")
+    lines = stored_stage(spark, data_dir, "cohort_edges") or cohort_edges_build(spark, data_dir, out_dir)
+    return store_summary(materialize(undirected(lines, file_order()).drop("n_lines")), out_dir)
 
 
 def cohort_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,32 +92,32 @@ def cohort_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_centralities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set degree, betweenness, closeness and eigenvector centrality of the cohort's actors side by side."""
     members = _cohort(spark, data_dir)
-    graph = Network.from_memberships(members)
-    between, close, eigenvector = side_by_side(
-        spark, lambda: betweenness(graph), lambda: closeness(members), lambda: eigenvector_centrality(members)
-    )
-    joined = network.degrees(graph).join(between, "id").join(close, "id").join(eigenvector, "id")
-    degree = f"degree / {graph.nodes.count - 1} as degree_centrality"
-    return joined.selectExpr("id as actor_id", degree, "betweenness", "closeness", "centrality as eigenvector")
+    return _by_actor(centralities(members, Network.from_memberships(members)))
 
 
 def cohort_maximum_clique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return the edges of the largest group of cohort actors who have all worked with each other."""
-    edges = materialize(cooccurrence_edges(_cohort(spark, data_dir).rows))
-    members = materialize(maximum_clique(edges))
+    cohort = _cohort(spark, data_dir).rows
+    edges, (largest_cast,) = materialize(cooccurrence_edges(cohort)), cohort.agg(F.max("size")).first()
+    members = materialize(maximum_clique(edges, at_least=largest_cast or 2))
     inside = keep_matching(edges, members.withColumnRenamed("id", "src"), ["src"])
     return inside.join(members.withColumnRenamed("id", "dst"), "dst").select("src", "dst", "weight", "clique_size")
 
 
-def costar_edges_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Backfill the stored network of all actors by merging the credits in batches that cut across films."""
-    stored, cast = StoredNetwork(spark, out_dir or scratch_path(spark)), _credits(spark, data_dir)
-    for batch in range(REPLAY_BATCHES):
-        stored.merge(batch, cast.where(F.pmod(F.xxhash64(*cast.columns), REPLAY_BATCHES) == batch))
+def follow_credits(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
+    """Bring the stored network of all actors up to date with the files in ``<inbox>/film_cast``."""
+    stored, arriving = StoredNetwork(spark, out_dir), _as_memberships(read_inbox(spark, inbox, "film_cast"))
+    drain(arriving, f"{out_dir}/checkpoints/edges", lambda members, batch: stored.merge(batch, members))
     edges = stored.edges.read().withColumnRenamed("shared", "shared_films")
     return edges.withColumn("weight", WEIGHT_PER_FILM * F.col("shared_films"))
 
 
+def costar_edges_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the credits that the stored network of all actors lacks into it, in batches that cut across films."""
+    batch = F.pmod(F.xxhash64("actor_id", "actor", "film_id"), F.lit(REPLAY_BATCHES))
+    return backfill(spark, data_dir, out_dir, follow_credits, film_cast=in_order_of(batch))
+
+
 def costar_top_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten pairs of actors who share the most films."""
     top = materialize(network.heaviest_edges(_all_actors(spark, data_dir)))
@@ -181,6 +183,7 @@ JOBS = [
     cohort_closeness,
     cohort_centralities,
     cohort_maximum_clique,
+    follow_credits,
     costar_edges_upsert,
     costar_top_edges,
     costar_degree_ranking,

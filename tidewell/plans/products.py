@@ -9,17 +9,25 @@ from pyspark.sql import functions as F
 
 from tidewell.functions.strings import words
 from tidewell.operators import metrics
+from tidewell.operators.joins import append_named
 from tidewell.operators.splits import HOLDOUT_70_15_15, HOLDOUT_70_30, random_split
 from tidewell.operators.tables import distinct_labels, encode_labels
-from tidewell.operators.text.classifiers import classify_embeddings, compare_tfidf_classifiers
+from tidewell.operators.text.classifiers import classify_embeddings, compare_tfidf_classifiers, embedding_history
 from tidewell.operators.text.cleaning import catalog_rules, clean_catalog
 from tidewell.operators.text.embeddings import WordVectors, mean_embedding, subword_embedding
 from tidewell.operators.text.lexicon import Lexicon
-from tidewell.operators.text.tfidf import VOCABULARY_SCHEMA, NaiveBayes, fit_vocabulary, term_index, weigh
-from tidewell.runtime import materialize, scratch_path
+from tidewell.operators.text.tfidf import (
+    VOCABULARY_SCHEMA,
+    NaiveBayes,
+    fit_vocabulary,
+    term_index,
+    weigh,
+    with_term_counts,
+)
+from tidewell.runtime import concurrently, materialize, scratch_path
 from tidewell.sources.files import read_table, store, write_reports, write_table
 from tidewell.sources.tables import load, word_list
-from tidewell.streaming.inbox import backfill, read_inbox
+from tidewell.streaming.inbox import backfill, in_order_of, read_inbox
 from tidewell.streaming.products import Categoriser, append_predictions
 
 KEY = "product_id"
@@ -52,14 +60,13 @@ def _subword_means(texts: DataFrame, data_dir: str) -> DataFrame:
 
 def _weighted(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store the vocabulary of the labelled texts in ``folder``; return the weights of all texts, and it."""
-    texts = materialize(_cleaned(spark, data_dir))
+    texts = materialize(with_term_counts(_cleaned(spark, data_dir)))
     vocabulary = store(fit_vocabulary(texts.where(LABELLED)), f"{folder}/vocabulary")
-    return weigh(texts, KEY, term_index(vocabulary)).drop("clean_text"), vocabulary
+    return weigh(texts, KEY, term_index(vocabulary)), vocabulary
 
 
 def _fit_naive_bayes(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, NaiveBayes]:
     weighted, vocabulary = _weighted(spark, data_dir, folder)
-    weighted = materialize(weighted)
     return weighted, NaiveBayes.fit(weighted.where(LABELLED), vocabulary)
 
 
@@ -92,7 +99,7 @@ def product_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_classifier_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Categorise all products with three TF-IDF classifiers, and store how each does on held-out ones."""
     out_dir = out_dir or scratch_path(spark)
-    texts = materialize(_split(product_text_clean(spark, data_dir, out_dir), HOLDOUT_70_15_15))
+    texts = _split(product_text_clean(spark, data_dir, out_dir), HOLDOUT_70_15_15)
     scored = store(compare_tfidf_classifiers(texts, KEY), f"{out_dir}/predictions")
     held_out = scored.where("split in ('validation', 'test')")
     write_reports(out_dir, **metrics.evaluation_tables(held_out, distinct_labels(texts), ["model", "split"]))
@@ -111,7 +118,7 @@ def load_product_model(spark: SparkSession, model_dir: str) -> Categoriser:
     """Reload a saved model as a function that cleans, weighs and categorises raw products."""
     rules, model = _rules(spark, model_dir), NaiveBayes.load(spark, model_dir)
     terms = term_index(read_table(spark, f"{model_dir}/vocabulary", VOCABULARY_SCHEMA))
-    return lambda products: model.predict(weigh(clean_catalog(products, KEY, rules), KEY, terms), KEY)
+    return lambda products: model.predict(weigh(with_term_counts(clean_catalog(products, KEY, rules)), KEY, terms), KEY)
 
 
 def follow_products(spark: SparkSession, inbox: str, out_dir: str, model: Categoriser | None = None) -> DataFrame:
@@ -125,7 +132,7 @@ def product_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     out_dir = out_dir or scratch_path(spark)
     save_product_model(spark, data_dir, f"{out_dir}/model")
     follow = partial(follow_products, model=load_product_model(spark, f"{out_dir}/model"))
-    return backfill(spark, data_dir, out_dir, follow, product_texts=F.col(KEY))
+    return backfill(spark, data_dir, out_dir, follow, product_texts=in_order_of(F.col(KEY)))
 
 
 def product_word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +162,17 @@ def product_subword_network(spark: SparkSession, data_dir: str, out_dir: str | N
     return _network_job(spark, data_dir, out_dir or scratch_path(spark), _subword_means)
 
 
+def product_network_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace loss and accuracy of both networks over ten epochs, on their fitted rows and on a fifth kept apart."""
+    training = materialize(_split(materialize(_cleaned(spark, data_dir)), HOLDOUT_70_30).where("split = 'train'"))
+    embeddings = {"word": _word_means, "subword": _subword_means}
+
+    def history(embed: Callable[..., DataFrame]) -> DataFrame:
+        return embedding_history(materialize(embed(training, data_dir)), KEY)
+
+    return append_named(dict(zip(embeddings, concurrently(spark, history, embeddings.values()))), "model")
+
+
 JOBS = [
     product_text_clean,
     product_stratified_split,
@@ -167,4 +185,5 @@ JOBS = [
     product_subword_embeddings,
     product_word_network,
     product_subword_network,
+    product_network_history,
 ]

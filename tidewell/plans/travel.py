@@ -10,7 +10,7 @@ from tidewell.runtime import materialize, scratch_path
 from tidewell.sources.files import store, write_reports
 from tidewell.sources.responses import BODY_SCHEMAS, decode, decode_requests
 from tidewell.sources.tables import load
-from tidewell.streaming.inbox import backfill, read_inbox
+from tidewell.streaming.inbox import backfill, in_order_of, read_inbox
 from tidewell.streaming.travel import update_itineraries
 
 RESPONSES = "api_responses"
@@ -87,8 +87,8 @@ def follow_trips(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
 
 def cheapest_itinerary_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill the streamed itineraries by replaying the stored events and responses in arrival order."""
-    arrivals = {"dialogue_events": elapsed_seconds("received_at"), "api_responses": elapsed_seconds("fetched_at")}
-    return backfill(spark, data_dir, out_dir, follow_trips, **arrivals)
+    events, responses = (in_order_of(elapsed_seconds(time)) for time in ("received_at", "fetched_at"))
+    return backfill(spark, data_dir, out_dir, follow_trips, dialogue_events=events, api_responses=responses)
 
 
 JOBS = [

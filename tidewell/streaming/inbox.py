@@ -1,16 +1,19 @@
 """File streams: reading an inbox folder, draining it, and replaying a stored table through it."""
 
 from collections.abc import Callable
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.runtime import scratch_path
+from tidewell.runtime import materialize_measured, scratch_path
 from tidewell.sources.batches import BatchTable
 from tidewell.sources.tables import SCHEMAS, load
 
 REPLAY_BATCHES = 3
 
+Deliveries = Callable[[DataFrame], list[DataFrame]]
+
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     """Stream the Parquet files that arrive anywhere under ``<inbox>/<table>``, with the table's declared schema."""
@@ -23,11 +26,29 @@ def drain(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], N
     writer.foreachBatch(sink).trigger(availableNow=True).start().awaitTermination()
 
 
-def slices(table: DataFrame, arrival: Column, count: int = REPLAY_BATCHES) -> list[DataFrame]:
+def in_order_of(arrival: Column, count: int = REPLAY_BATCHES) -> Deliveries:
     """Cut a table into ``count`` consecutive, equally wide ranges of the non-null integer ``arrival``."""
-    low, high = (bound or 0 for bound in table.agg(F.min(arrival), F.max(arrival)).first())
-    starts = [low + (high - low + 1) * index // count for index in range(count + 1)]
-    return [table.where(arrival.between(start, end - 1)) for start, end in zip(starts, starts[1:])]
+
+    def cut(table: DataFrame) -> list[DataFrame]:
+        low, high = (bound or 0 for bound in table.agg(F.min(arrival), F.max(arrival)).first())
+        starts = [low + (high - low + 1) * index // count for index in range(count + 1)]
+        return [table.where(arrival.between(start, end - 1)) for start, end in pairwise(starts)]
+
+    return cut
+
+
+def _still_to_land(stored: DataFrame, landed: BatchTable, deliveries: Deliveries) -> list[DataFrame]:
+    """Cut into deliveries the rows that earlier runs have not landed; equal rows count as often as they occur."""
+    if not landed.batches():
+        return deliveries(stored)
+    signed = stored.withColumn("_copies", F.lit(1)).union(landed.read().withColumn("_copies", F.lit(-1)))
+    balance = signed.groupBy(*stored.columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0")
+    changed, (fewest,) = materialize_measured(balance, fewest=F.min("_copies"))
+    if fewest is None:
+        return []
+    if fewest < 0:
+        raise ValueError(f"Rows in {landed.path} have changed or left the input. Backfill into a new output folder.")
+    return deliveries(changed.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies"))
 
 
 def backfill(
@@ -35,19 +56,20 @@ def backfill(
     data_dir: str,
     out_dir: str | None,
     follow: Callable[[SparkSession, str, str], DataFrame],
-    **arrivals: Column,
+    **deliveries: Deliveries,
 ) -> DataFrame:
-    """Replay stored tables, unchanged and each in its arrival order, through the streaming job ``follow``.
+    """Replay stored tables, unchanged and cut into ``deliveries``, through the streaming job ``follow``.
 
-    The job is restarted after every delivery. Deliveries that an earlier run completed are not landed again.
+    The job is restarted after every delivery. A later run lands only the rows that the inbox still lacks, whether
+    a run was interrupted or the tables have grown, and fails if rows that were landed are no longer there.
     """
     out_dir = out_dir or scratch_path(spark)
     inbox = f"{out_dir}/inbox"
-    deliveries = {table: slices(load(spark, data_dir, table), arrival) for table, arrival in arrivals.items()}
-    for number in range(REPLAY_BATCHES):
-        for table, parts in deliveries.items():
-            landed = BatchTable(spark, f"{inbox}/{table}", SCHEMAS[table])
-            if number not in landed.batches():
-                landed.write(number, parts[number])
+    landed = {table: BatchTable(spark, f"{inbox}/{table}", SCHEMAS[table]) for table in deliveries}
+    pending = [_still_to_land(load(spark, data_dir, table), landed[table], cut) for table, cut in deliveries.items()]
+    for parts in list(zip_longest(*pending)) or [()]:
+        for folder, part in zip(landed.values(), parts):
+            if part is not None:
+                folder.write(max(folder.batches(), default=-1) + 1, part)
         result = follow(spark, inbox, out_dir)
     return result

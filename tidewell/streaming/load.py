@@ -1,6 +1,6 @@
 """Keeping daily and weekly load tables current as readings arrive, however late."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.times import week_end
@@ -12,11 +12,6 @@ DAILY_SCHEMA = "zone_id bigint, day date, n_readings bigint, total_mw double, la
 WEEKLY_SCHEMA = "zone_id bigint, week_end date, n_days int, mean_mw double"
 
 
-def daily_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The stored daily totals; sums and counts, unlike means, can absorb late readings."""
-    return KeyedTable(spark, f"{out_dir}/daily_totals", DAILY_SCHEMA, ["zone_id", "day"])
-
-
 def merge_delivery(table: KeyedTable, delivery: int, readings: DataFrame) -> None:
     """Add a delivery of parsed readings to the days that it touches; a repeated delivery is ignored."""
     if not table.is_new(delivery):
@@ -37,6 +32,14 @@ def merge_delivery(table: KeyedTable, delivery: int, readings: DataFrame) -> Non
     discard(added)
 
 
+def update_daily_totals(readings: DataFrame, out_dir: str) -> KeyedTable:
+    """Merge a stream of parsed readings into the stored daily sums and counts, which can absorb late readings."""
+    quarter = F.year("day") * 4 + F.quarter("day")
+    table = KeyedTable(readings.sparkSession, f"{out_dir}/daily_totals", DAILY_SCHEMA, ["zone_id", "day"], quarter)
+    drain(readings, f"{out_dir}/checkpoints/daily_totals", lambda rows, batch: merge_delivery(table, batch, rows))
+    return table
+
+
 def update_weekly_means(readings: DataFrame, out_dir: str) -> KeyedTable:
     """Upsert the weeks that a stream of parsed readings has changed since the last call.
 

@@ -8,13 +8,16 @@ from tidewell.operators.joins import SaltedTable, keep_matching
 from tidewell.runtime import discard, materialize
 from tidewell.sources.batches import BatchTable, KeyedTable
 
+EDGE_PARTS = 16
+
 
 class StoredNetwork:
     """The memberships seen so far and the number of groups that every linked pair shares."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.members = BatchTable(spark, f"{out_dir}/credits", "id bigint, grp bigint")
-        self.edges = KeyedTable(spark, f"{out_dir}/edges", "src bigint, dst bigint, shared bigint", ["src", "dst"])
+        schema, part = "src bigint, dst bigint, shared bigint", F.pmod(F.xxhash64("src"), F.lit(EDGE_PARTS))
+        self.edges = KeyedTable(spark, f"{out_dir}/edges", schema, ["src", "dst"], part)
 
     def merge(self, batch: int, members: DataFrame) -> None:
         """Pair only the memberships not seen before with their groups, and raise those edges.

@@ -18,6 +18,7 @@ from tidewell.streaming.inbox import drain
 
 ALLOWED_DELAY = timedelta(hours=24)
 START_OF_TIME, END_OF_TIME = "0001-01-02 00:00:00", "9999-12-31 00:00:00"
+START_AFRESH = "Nothing was changed. Follow the same inbox into a new output folder to count all events."
 
 
 def _horizon(held: DataFrame) -> Column:
@@ -30,6 +31,7 @@ class SettlingStream(ABC):
     """The frame of such a stream. Micro-batch ``n`` is step ``2n``, and ending the input is the odd step after it.
 
     A step reads only what earlier steps wrote and replaces its own output, so it can be redone after a stop.
+    Stored results are never taken back, so input that would change them fails the run instead of being dropped.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -59,7 +61,11 @@ class SettlingStream(ABC):
     def _take_in(self, arrived: DataFrame, batch: int) -> None:
         step = 2 * batch
         waiting, settled_until = self._waiting(step)
-        is_late = (F.col("received_at") > F.col("ts") + ALLOWED_DELAY) | (F.col("ts") < settled_until)
+        is_late = F.col("received_at") > F.col("ts") + ALLOWED_DELAY
+        if any(earlier % 2 for earlier in self._held.batches(before=step)):
+            raise ValueError(f"More events have arrived after the final input of {self.folder}. {START_AFRESH}")
+        if not arrived.where(~is_late & (F.col("ts") < settled_until)).isEmpty():
+            raise ValueError(f"A file has come out of received_at order, after its time was settled. {START_AFRESH}")
         # A copy arrives at the same time as its original, so the original is still waiting.
         counted = waiting.unionByName(arrived.where(~is_late)).distinct()
         held, _ = side_by_side(
