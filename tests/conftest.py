@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from tests.built_tables import build_tables
+from tests.job_columns import COLUMNS
 from tests.plain_text import Lists
 from tests.plain_travel import Replay
-from tests.support import open_tables
+from tests.support import assert_columns, open_tables
 from tidewell.session import build_session
 
 
@@ -41,12 +42,15 @@ def built_dir(tmp_path_factory):
     return build_tables(tmp_path_factory.mktemp("built"))
 
 
+@pytest.fixture(scope="session")
+def given_dir(request):
+    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+
+
 @pytest.fixture(scope="module", params=["built", "given"])
-def data_dir(request, built_dir):
+def data_dir(request):
     """Every job is checked twice: on small odd tables that the tests build, and on the given tables."""
-    if request.param == "built":
-        return built_dir
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +84,9 @@ def finished(request, spark, data_dir, tmp_path_factory):
 
 @pytest.fixture
 def result(finished, job):
-    return finished[job].result()[0]
+    rows = finished[job].result()[0]
+    assert_columns(rows, COLUMNS[job.__name__])
+    return rows
 
 
 @pytest.fixture

@@ -286,6 +286,16 @@ class Replay:
                 wanted, status = first.get("room_id"), first_problem("accepted", not_found="room_id" not in first)
             yield event.event_id, event.name, wanted, status
 
+    def requested_flight_legs(self):
+        accepted = {event: wanted for event, _, wanted, status in self.booking_checks() if status == "accepted"}
+        requests = {response.event_id: response.request_id for response in self.usable("flights")}
+        legs = defaultdict(list)
+        for leg in self.flight_legs():
+            legs[leg[:2]].append(leg)
+        for event, _, _, request in self.questions(("show_stops",), "flight_index", "search_flights", requests):
+            for leg in legs[request, int(accepted.get(event.event_id, -1))]:
+                yield event.event_id, event.conversation_id, *leg
+
     def next_action_audit(self):
         prescribed = defaultdict(list)
         for (kind, _), steps in self.scripts.items():

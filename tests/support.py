@@ -66,6 +66,11 @@ def _close(left, right, tolerance):
     return left == right
 
 
+def assert_columns(df, schema):
+    """Check the names, order and types of the columns."""
+    assert df.dtypes == [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(schema)], df.dtypes
+
+
 def assert_rows(df, expected, tolerance=1e-9):
     """Check that ``df`` holds exactly the expected rows, in any order, and that its plan can scale."""
     actual, expected = sorted(map(tuple, df.collect()), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)

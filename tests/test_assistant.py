@@ -1,6 +1,8 @@
+from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.built_tables import START
 from tests.plain_travel import Replay
@@ -14,6 +16,7 @@ BATCH_JOBS = [
     assistant.place_resolution,
     assistant.hotel_name_resolution,
     assistant.booking_checks,
+    assistant.requested_flight_legs,
     assistant.next_action_audit,
     assistant.slot_validation,
     assistant.slot_state,
@@ -52,6 +55,37 @@ def test_streams_survive_a_lost_commit_and_split_copies(spark, built_dir, tmp_pa
     assert {event["event_id"] for event in read_rows(tmp_path / folder / "too_late")} == too_late
 
 
+@pytest.mark.parametrize("final, days, complaint", [(False, 1, "out of received_at order"), (True, 9, "final input")])
+def test_input_that_would_change_stored_sessions_fails_the_run(spark, tmp_path, final, days, complaint):
+    def deliver(event_id, days):
+        time = START + timedelta(days=days)
+        event = event_id, 1, time, time, "user", "hello"
+        write_inputs(tmp_path / f"dialogue_events/{event_id}", dialogue_events=[event])
+
+    deliver(1, days=9)
+    stored = assistant.follow_sessions(spark, str(tmp_path), f"{tmp_path}/out", final).count()
+    deliver(2, days)
+    with pytest.raises(StreamingQueryException, match=complaint):
+        assistant.follow_sessions(spark, str(tmp_path), f"{tmp_path}/out")
+    assert read_rows(tmp_path / "out/sessions/too_late") == []
+    assert len(read_rows(tmp_path / "out/sessions/closed")) == stored
+    afresh = assistant.follow_sessions(spark, str(tmp_path), f"{tmp_path}/new", final=True)
+    assert sum(session.n_events for session in afresh.collect()) == 2
+
+
+@runs(assistant.slot_validation)
+def test_rejected_entries_are_stored_with_their_text(result, out_dir, replay):
+    texts = {event.event_id: event.text for event in replay.events}
+    stored = [(row["event_id"], row["text"], row["reason"]) for row in read_rows(out_dir / "rejected_entries")]
+    assert sorted(stored) == sorted((row[0], texts[row[0]], row[-1]) for row in replay.slot_validation() if row[-1])
+
+
+@runs(assistant.next_action_audit)
+def test_mismatches_are_counted_per_conversation(result, out_dir, replay):
+    stored = Counter({row["conversation_id"]: row["n_mismatches"] for row in read_rows(out_dir / "mismatches")})
+    assert stored == Counter(row[1] for row in replay.next_action_audit() if row[-1] == "mismatch")
+
+
 def test_strict_validation_wants_real_dates_in_order(spark, tmp_path):
     entries = [("depart_date", "2025-13-45"), ("depart_date", "2025-05-02")]
     entries += [("return_date", "2025-05-01"), ("return_date", None)]

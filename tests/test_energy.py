@@ -59,3 +59,18 @@ def test_a_report_reads_only_its_columns_and_years(result):
     plan = physical_plan(result)
     assert "coal_consumption" not in plan
     assert "GreaterThanOrEqual(year" in plan
+
+
+@runs(energy.energy_panel_build)
+def test_later_jobs_start_from_stored_stages_without_the_raw_tables(result, out_dir, spark, duck, tmp_path):
+    energy.emission_class_features(spark, str(out_dir), str(tmp_path))
+    energy.energy_mix_features(spark, str(out_dir), str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {"class_features", "mix_features"}
+    assert_matches_sql(energy.class_features(spark, str(tmp_path)), duck, energy_sql.CLASS_TABLE)
+    assert_matches_sql(energy.mix_features(spark, str(tmp_path)), duck, energy_sql.MIX_TABLE)
+
+
+@runs(energy.feature_correlations)
+def test_correlations_scan_the_panel_once(result):
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [row_id") == 1

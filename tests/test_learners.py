@@ -1,18 +1,28 @@
 """The dense learners on generated points, against MLlib and brute force."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows
-from tidewell.operators.learning import cells, examples, selection
+from tidewell.operators.convergence import ConvergenceWarning
+from tidewell.operators.dialogue.messages import classify_intents
+from tidewell.operators.graph.communities import louvain
+from tidewell.operators.graph.memberships import group_memberships
+from tidewell.operators.learning import cells, density, examples, neighbours, selection, spatial
 from tidewell.operators.learning.boosting import fit_adaboost
-from tidewell.operators.learning.examples import cross_validated, held_out, prepared
-from tidewell.operators.learning.linear import Penalty, fit_kernel_svm, fit_logistic_grid
-from tidewell.operators.learning.neighbours import nearest_neighbours
-from tidewell.operators.learning.networks import fit_network
-from tidewell.runtime import local_table
+from tidewell.operators.learning.examples import cross_validated, described, held_out, prepared, score
+from tidewell.operators.learning.kmeans import kmeans
+from tidewell.operators.learning.linear import Penalty, fit_kernel_svm, fit_logistic, fit_logistic_grid
+from tidewell.operators.learning.neighbours import Search, nearest_neighbours
+from tidewell.operators.learning.networks import NetworkSettings, fit_network
+from tidewell.operators.learning.trees import Pruning, forest_probabilities, tree_rules
+from tidewell.operators.text.classifiers import compare_tfidf_classifiers
+from tidewell.operators.text.polarity import train_by_epochs
+from tidewell.runtime import local_table, side_by_side
 
 
 def rows_of(spark, x, y, folds=3):
@@ -65,3 +75,94 @@ def test_all_classifiers_cope_with_one_label_and_constant_features(spark):
     with prepared(cross_validated(rows_of(spark, np.zeros((4, 2)), [1] * 4, folds=2))) as data:
         scored = selection.predict_with(data)
     assert_rows(scored.select("model", "prediction"), [(name, 1) for name in selection.CLASSIFIERS] * 4)
+
+
+@pytest.fixture
+def visits(monkeypatch):
+    """Shrink tasks, and record how many visitors each spatial join sends and how many rows its largest task gets."""
+    monkeypatch.setattr(spatial, "POINTS_PER_TASK", 250)
+    recorded = []
+
+    def count_rows(visitors, residents):
+        return pa.table({"visitors": [len(visitors)], "rows": [len(visitors) + len(residents)]})
+
+    def meet(visitors, residents, n_points, *work):
+        counts = spatial.meet(visitors, residents, n_points, count_rows, "visitors bigint, rows bigint")
+        recorded.append(counts.selectExpr("coalesce(sum(visitors), 0) sent", "coalesce(max(rows), 0) largest").first())
+        return spatial.meet(visitors, residents, n_points, *work)
+
+    for module in (neighbours, density):
+        monkeypatch.setattr(module, "meet", meet)
+    return recorded
+
+
+def test_neighbours_of_features_that_drift_with_the_folds_stay_within_few_cells(spark, visits):
+    x = np.arange(4_000)[:, None] / 4_000 + np.random.default_rng(3).normal(scale=0.002, size=(4_000, 3))
+    folds = np.arange(4_000) // 800
+    rows = rows_of(spark, x, folds % 2).withColumn("fold", F.expr("int(id div 800)"))
+    gaps = (np.where(folds == fold, np.inf, ((x - point) ** 2).sum(axis=1).round(12)) for point, fold in zip(x, folds))
+    found = nearest_neighbours(described(cross_validated(rows))).select("id", "neighbours")
+    assert_rows(found, enumerate(np.argsort(row, kind="stable")[:5].tolist() for row in gaps))
+    assert sum(join.sent for join in visits) < 1.5 * len(x) and max(join.largest for join in visits) <= 3 * 250
+
+
+def test_a_dense_crowd_is_counted_and_connected_without_being_copied(spark, visits):
+    crowd = spark.range(6_000).selectExpr("id", "array(id / 1e9D, sin(id) / 1e4D) as features")
+    rim = local_table(spark, [(-1, [0.0, 0.05]), (-2, [0.0, 0.09]), (-3, [1.0, 1.0])], crowd.schema.toDDL())
+    n_reached = int(np.sum(np.hypot(np.arange(6_000) / 1e9, 0.05 - np.sin(np.arange(6_000)) / 1e4) <= 0.05))
+    clustered = density.dbscan(crowd.union(rim), 0.05, 5)
+    expected = [(-1, n_reached + 2, "core", -1), (-2, 2, "border", -1), (-3, 1, "noise", None)]
+    assert_rows(clustered.where("id < 0"), expected)
+    assert_rows(clustered.where("id >= 0").drop("id").distinct(), [(6_000, "core", -1), (6_001, "core", -1)])
+    assert max(join.sent for join in visits) < 2.5 * 6_000 and max(join.largest for join in visits) <= 3 * 250
+
+
+def test_a_tree_on_a_large_table_still_isolates_one_row(spark, tmp_path):
+    rows = spark.range(120_000).selectExpr(
+        "id", "int(id = 7) as label", "array(double(id % 3 = 0 or id = 7), double(id % 3 = 1)) as features"
+    )
+    with prepared(held_out(rows)) as data:
+        leaves = tree_rules(data, ["a", "b"], f"{tmp_path}/tree").where("feature is null and n_positive > 0")
+        assert_rows(leaves, [(7, None, None, 1, 1, 1)])
+
+
+def test_fits_do_not_depend_on_cores_or_shuffle_partitions(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    x = random.normal(size=(6_500, 3))
+    y = x[:, 0] * x[:, 1] > 0
+
+    def fit_all(session):
+        rows = rows_of(session, x, y, folds=2).repartition(session.sparkContext.defaultParallelism)
+        posts = rows.selectExpr("id", "label", "array_join(transform(features, (v, i) -> i || int(v)), ' ') clean_text")
+        with prepared(cross_validated(rows)) as data:
+            results = side_by_side(
+                session,
+                lambda: forest_probabilities(data, n_trees=3, pruning=Pruning(max_depth=5)),
+                lambda: score(data, fit_network(data, NetworkSettings(hidden=(8,), passes=2, epochs_per_pass=1))),
+                lambda: nearest_neighbours(data, Search(reach=0.2)),
+                lambda: kmeans(rows.select("id", "features"), [3], 3),
+                lambda: train_by_epochs(posts, posts.where("id < 500"), "id", 2)[1],
+            )
+            return [sorted(result.collect()) for result in results]
+
+    first, other = fit_all(spark), spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", 19)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    assert fit_all(other) == first
+
+
+def test_a_fit_says_when_its_limit_has_ended_it(spark):
+    x = np.random.default_rng(5).normal(size=(200, 2))
+    rows = rows_of(spark, x, x[:, 0] > 0)
+    text = "'word' || id % 7 || ' word' || label"
+    texts = rows.selectExpr("id", "string(label) as label", "'train' as split", f"{text} as clean_text")
+    messages = texts.withColumnRenamed("clean_text", "plain_text")
+    chain = group_memberships(spark.range(60).selectExpr("(id + 1) div 2 as id", "id div 2 as grp"))
+    with prepared(held_out(rows)) as data, pytest.warns(ConvergenceWarning) as caught:
+        fit_logistic(data, max_passes=1)
+        kmeans(rows.select("id", "features"), [5], 2, max_iterations=1)
+        compare_tfidf_classifiers(texts, "id", max_iterations=1)
+        classify_intents(messages, messages, max_iterations=1)
+        louvain(chain, max_sweeps=0, max_levels=1)
+    fits = {str(warning.message).split()[0] for warning in caught if warning.category is ConvergenceWarning}
+    assert fits == {"Newton's", "k-means", "LogisticRegression", "LinearSVC", "The", "Moving", "Merging"}

@@ -1,7 +1,9 @@
 import math
 from datetime import date, datetime, timedelta
+from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ CASES = [
     (load.load_baseline_backtest, load_sql.BASELINE_BACKTEST),
 ]
 
+# MacKinnon's response surfaces for a regression with a constant: critical values at 1%, 5% and 10% in powers of 1/n
+# (2010), and the normal quantile of small and of large p-values in powers of the statistic (1994).
+CRITICAL_VALUE_TERMS = [
+    (-3.43035, -6.5393, -16.786, -79.433),
+    (-2.86154, -2.8903, -4.234, -40.040),
+    (-2.56677, -1.5384, -2.809),
+]
+P_VALUE_TERMS = [(2.1659, 1.4412, 0.038269), (1.7339, 0.93202, -0.12745, -0.010368)]
+
 # Made-up readings, some of them broken on purpose.
 READINGS = [
     (1, "2024-01-06 01:00:00", 10.0, date(2024, 1, 7)),
@@ -76,10 +87,42 @@ def test_weeks_average_daily_means_and_keep_gaps(spark, tmp_path):
 def test_upsert_resumes_after_a_torn_delivery(spark, tmp_path):
     inputs, out = write_inputs(tmp_path, load_readings=READINGS[:-1]), tmp_path / "out"
     load.load_daily_upsert(spark, inputs, str(out))
-    (out / "daily_totals/batch=2025/_SUCCESS").unlink()
+    for torn in [out / "daily_totals/batch=1/_SUCCESS", *(out / "checkpoints/daily_totals/commits").glob("*1*")]:
+        torn.unlink()
     resumed = load.load_daily_upsert(spark, inputs, str(out))
     assert_matches_sql(resumed, open_tables(inputs), load_sql.DELIVERED_DAILY_MEANS)
-    assert len(read_rows(out / "daily_totals/batch=2025")) == 1
+    assert len(read_rows(out / "daily_totals/batch=1")) == 1
+
+
+@pytest.mark.parametrize("update, sql", CASES[2:4], ids=["upsert", "stream"])
+def test_a_later_run_takes_in_new_readings_and_refuses_lost_ones(spark, tmp_path, update, sql):
+    inputs, out = write_inputs(tmp_path, load_readings=READINGS[:1]), f"{tmp_path}/out"
+    update(spark, inputs, out)
+    new_zone = 3, "2023-01-01 00:00:00", 1.0, date(2023, 1, 2)
+    write_inputs(tmp_path, load_readings=[READINGS[0], *READINGS[:4], new_zone])
+    assert_matches_sql(update(spark, inputs, out), open_tables(inputs), sql)
+    write_inputs(tmp_path, load_readings=READINGS)
+    with pytest.raises(ValueError, match="changed or left the input"):
+        update(spark, inputs, out)
+
+
+@runs(load.load_weekly_means)
+def test_later_jobs_start_from_the_stored_weeks(result, out_dir, spark, duck, zones):
+    assert_matches_sql(load.load_baseline_backtest(spark, str(out_dir)), duck, load_sql.BASELINE_BACKTEST, 1e-8)
+    forecast = load.load_arima_forecast(spark, str(out_dir), str(out_dir)).select("zone_id").distinct()
+    assert_rows(forecast, [(zone,) for zone, values in zones.items() if len(values) >= 200])
+
+
+@runs(load.load_residual_diagnostics)
+def test_residual_charts_cover_all_residuals(result, out_dir):
+    sizes = dict(result.select("zone_id", "n").collect())
+    residuals, bins, lags = (
+        pd.DataFrame(read_rows(out_dir / name)).groupby("zone_id")
+        for name in ("standardised_residuals", "residual_histogram", "residual_correlogram")
+    )
+    assert residuals.size().to_dict() == bins.n_rows.sum().to_dict() == sizes
+    assert np.allclose(residuals.standardised.mean(), 0) and np.allclose(residuals.standardised.std(ddof=0), 1)
+    assert lags.lag.max().max() == 10
 
 
 def test_weekly_stream_redoes_an_uncommitted_batch_without_doubling(spark, tmp_path):
@@ -128,7 +171,11 @@ def test_stationarity_matches_plain_regressions(result, zones):
         lag = int(np.argmin([dickey_fuller(values, lags, longest)[0] for lags in range(longest + 1)]))
         assert (row.n_weeks, row.used_lag, row.n_obs) == (n, lag, n - 1 - lag)
         assert row.statistic == pytest.approx(dickey_fuller(values, lag, lag)[1])
-        assert row.critical_1 < row.critical_5 < row.critical_10 < -2.56
+        critical = [np.polyval(terms[::-1], 1 / row.n_obs) for terms in CRITICAL_VALUE_TERMS]
+        assert [row.critical_1, row.critical_5, row.critical_10] == pytest.approx(critical, abs=0.02)
+        statistic = np.clip(row.statistic, -18.83, 2.74)
+        quantile = np.polyval(P_VALUE_TERMS[int(statistic > -1.61)][::-1], statistic)
+        assert row.p_value == pytest.approx(NormalDist().cdf(quantile), abs=0.02)
         assert row.stationary == (row.p_value < 0.05)
         assert abs(row.statistic + 2.862) < 0.01 or row.stationary == (row.statistic < -2.862)
 
@@ -157,6 +204,10 @@ def test_forecasts_keep_up_with_the_baseline(result, out_dir, duck, zones):
             ratios.append((rows.actual - rows.forecast).abs().mean() / baseline[zone])
     assert np.median(ratios) <= 1.4
     assert len(read_rows(out_dir / "test_metrics")) == len(ratios)
+    coefficients, fitted = (pd.DataFrame(read_rows(out_dir / name)) for name in ("coefficients", "fitted_values"))
+    assert coefficients.zone_id.nunique() == fitted.zone_id.nunique() == len(ratios)
+    assert np.isfinite(coefficients.value).all() and coefficients.converged.mean() > 0.9
+    assert np.allclose(fitted.fitted + fitted.residual, fitted.actual)
     assert len(read_rows(out_dir / "skipped_zones")) == len(zones) - len(ratios)
 
 

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter
 from itertools import combinations
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 from tests import plain_graph as plain
 from tests.support import assert_matches_sql, assert_rows, open_tables, read_rows, runs, write_inputs
 from tidewell.operators import joins
-from tidewell.operators.graph import betweenness, memberships
+from tidewell.operators.graph import cliques, memberships
+from tidewell.operators.graph.betweenness import betweenness
 from tidewell.operators.graph.components import connected_components
 from tidewell.operators.graph.eigenvector import eigenvector_centrality
-from tidewell.operators.graph.network import Network, clustering
+from tidewell.operators.graph.network import Network, clustering, degrees, heaviest_edges, k_core, repeated_edges
 from tidewell.operators.graph.summary import graph_summary
-from tidewell.plans import network, network_sql
+from tidewell.plans import edge_lists, network, network_sql
 from tidewell.runtime import local_table
 
 CASES = [
@@ -51,7 +53,7 @@ def test_job_matches_sql(result, duck, sql):
 
 
 @runs(network.cohort_graph_summary)
-def test_cohort_summary(result, cohort):
+def test_cohort_summary(result, out_dir, spark, cohort):
     n, m = len(cohort), sum(map(len, cohort.values())) // 2
     connected = len(set(plain.components(cohort).values())) == 1
     far = [row[2] for row in plain.closeness(cohort).values()]
@@ -59,6 +61,9 @@ def test_cohort_summary(result, cohort):
     closed = [np.mean([b in cohort[a] for a, b in combinations(near, 2)] or [0]) for near in cohort.values()]
     expected = (n, m, 2 * m / (n * (n - 1)), connected, *extent, np.mean(closed))
     assert_rows(result, [expected])
+    heaviest = sorted((-weight, a, b) for a in cohort for b, weight in cohort[a].items() if a < b)[:10]
+    assert sorted((-row["weight"], row["src"], row["dst"]) for row in read_rows(out_dir / "heaviest_edges")) == heaviest
+    assert_rows(network.cohort_graph_summary(spark, str(out_dir)), [expected])
 
 
 @runs(network.cohort_betweenness)
@@ -149,13 +154,59 @@ def test_summary_by_hand(spark, edges, expected):
     assert_rows(graph_summary(edge_table(spark, edges)), [expected])
 
 
-def test_betweenness_of_a_graph_too_large_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(betweenness, "MAX_BROADCAST_ROWS", 0)
-    groups = [(1, 2, 3, 4), (3, 4, 5), (5, 6), (2, 7), (7, 5), (8, 9), (9, 10)]
-    members = local_table(spark, [(node, n) for n, group in enumerate(groups) for node in group], "id long, grp long")
-    graph = plain.graph_of((a, b, 1) for group in groups for a, b in combinations(group, 2))
-    scores = betweenness.betweenness(Network.from_memberships(memberships.group_memberships(members)))
-    assert_rows(scores, plain.betweenness(graph).items())
+@pytest.fixture(scope="module")
+def overlapping(spark):
+    """Random groups, of which those over six members count as large; as memberships, as a network and as a dict."""
+    draw = random.Random(1)
+    large = [(0, 20), (5, 22), (25, 15), (28, 9), (0, 8)]
+    groups = [draw.sample(range(start, start + 30), size) for start, size in large]
+    groups += [groups[0], *(draw.sample(range(80), draw.randint(2, 6)) for _ in range(45)), (90, 91), (91, 92)]
+    rows = local_table(spark, [(node, n) for n, group in enumerate(groups) for node in group], "id long, grp long")
+    weights = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
+    members = memberships.group_memberships(rows)
+    return members, Network.from_memberships(members, 6), plain.graph_of((*pair, n) for pair, n in weights.items())
+
+
+def test_local_measures_of_overlapping_large_groups(overlapping):
+    _, stored, graph = overlapping
+    triangles = {node: sum(b in graph[a] for a, b in combinations(near, 2)) for node, near in graph.items()}
+    assert stored.bridges.count and stored.links.count
+    assert_rows(clustering(stored).drop("clustering"), [(node, len(graph[node]), n) for node, n in triangles.items()])
+    assert_rows(k_core(stored, 12), plain.k_core(graph, 12))
+
+
+def test_heavy_edges_of_overlapping_large_groups(overlapping):
+    members, _, graph = overlapping
+    edges = sorted(((a, b, n) for a in graph for b, n in graph[a].items() if a < b), key=lambda x: (-x[2], x))
+    assert_rows(repeated_edges(members, large_group=6), [edge for edge in edges if edge[2] > 1])
+    assert_rows(heaviest_edges(members, 5, large_group=6), [(*edge, place) for place, edge in enumerate(edges[:5], 1)])
+
+
+def test_betweenness_in_batches_of_sources(overlapping):
+    _, stored, graph = overlapping
+    assert_rows(betweenness(stored, sources_per_batch=50), plain.betweenness(graph).items())
+
+
+def test_overlapping_giant_casts_are_never_paired_up(spark):
+    casts = [spark.range(start, start + 100_000).withColumn("grp", F.lit(n)) for n, start in enumerate([0, 0, 50_000])]
+    small = local_table(spark, [(0, 3), (7, 3), (149_999, 3)], "id bigint, grp int")
+    members = memberships.group_memberships(joins.append([*casts, small]))
+    graph = Network.from_memberships(members)
+    assert (graph.links.count, graph.bridges.count) == (4, 4)
+    on_one_side, on_both = math.comb(99_999, 2), 2 * math.comb(99_999, 2) - math.comb(49_999, 2)
+    expected = [(0, 100_000, on_one_side + 50_001), (1, 99_999, on_one_side), (50_000, 149_999, on_both + 2)]
+    assert_rows(clustering(graph).where("id in (0, 1, 50000)").drop("clustering"), expected)
+    assert_rows(degrees(graph).where("id = 149999").select("degree"), [(100_001,)])
+    assert_rows(heaviest_edges(members, 3), [(0, 7, 3, 1), (50_000, 50_001, 3, 2), (50_000, 50_002, 3, 3)])
+
+
+def test_the_clique_search_lists_no_triangle_outside_the_core(spark, monkeypatch):
+    searched, closed_wedges = [], cliques.closed_wedges
+    monkeypatch.setattr(cliques, "closed_wedges", lambda rows: searched.append(rows.count) or closed_wedges(rows))
+    strip = [(node, node + step) for node in range(5, 200) for step in (1, 2)]
+    found = cliques.maximum_clique(edge_table(spark, [*combinations(range(6), 2), *strip]), at_least=6)
+    assert_rows(found, [(node, 6) for node in range(6)])
+    assert searched == [30]
 
 
 def test_eigenvector_reports_running_out_of_steps(spark):
@@ -168,7 +219,7 @@ def test_eigenvector_reports_running_out_of_steps(spark):
 
 def test_the_last_weight_of_a_pair_wins(spark):
     edges = local_table(spark, [(1, 2, 5, 0), (2, 1, 3, 1), (4, 4, 9, 2)], "src long, dst long, weight long, line int")
-    assert_rows(memberships.undirected(edges, F.col("line")), [(1, 2, 3)])
+    assert_rows(memberships.undirected(edges, F.col("line")), [(1, 2, 3, 2)])
 
 
 def test_named_nodes_are_numbered_in_order(spark):
@@ -176,7 +227,7 @@ def test_named_nodes_are_numbered_in_order(spark):
     named = local_table(spark, rows, "src string, dst string, weight int")
     edges, names = memberships.number_nodes(named)
     assert_rows(names, [("Al", 1), ("Bo", 2), ("Cy", 3)])
-    assert_rows(edges, [(3, 1, 2), (2, 3, 4)])
+    assert_rows(edges, [(3, 1, 2, "Cy", "Al"), (2, 3, 4, "Bo", "Cy")])
 
 
 def test_a_long_path_scattered_over_tasks_is_one_component(spark):
@@ -210,10 +261,27 @@ def test_tiles_light_edges_and_odd_names(spark, tmp_path, monkeypatch):
     assert_matches_sql(network.costar_top_edges(spark, inputs), open_tables(inputs), network_sql.HEAVIEST_EDGES)
 
 
-def test_edge_upsert_resumes_after_a_torn_batch(spark, tmp_path):
+def test_edge_upsert_resumes_after_a_torn_batch_and_takes_in_new_credits(spark, tmp_path):
     cast = [(actor, spelling, film) for actor in range(8) for film in (actor % 3, 3) for spelling in "ab"]
     inputs, out = write_inputs(tmp_path, film_cast=cast), tmp_path / "out"
     network.costar_edges_upsert(spark, inputs, str(out))
-    (out / "edges/batch=2/_SUCCESS").unlink()
+    for torn in [out / "edges/batch=2/_SUCCESS", *(out / "checkpoints/edges/commits").glob("*2*")]:
+        torn.unlink()
+    write_inputs(tmp_path, film_cast=[*cast, cast[0], (9, "new", 3), (0, "a", 1)])
     resumed = network.costar_edges_upsert(spark, inputs, str(out))
     assert_matches_sql(resumed, open_tables(inputs), network_sql.COSTAR_EDGES)
+
+
+def test_a_named_edge_list_is_imported_and_measured_without_cast_lists(spark, tmp_path):
+    lists, out = tmp_path / "lists", tmp_path / "out"
+    lists.mkdir()
+    (lists / "1.csv").write_text('from,to,weight\nBo,Al,1\n"Cy, Jr.",Bo,4\nAl,Al,2\n')
+    (lists / "2.csv").write_text('from,to,weight\nAl,Bo,5\nAl,Bo,3\n,Al,2\n"",Al,2\nAl,Di,heavy\nal,"Cy, Jr.",2\n')
+    edge_lists.import_edge_list(spark, str(lists / "1.csv"), str(out))
+    edges = edge_lists.import_edge_list(spark, str(lists), str(out))
+    assert_rows(edges, [("Al", "Bo", 1, 2, 3, 3), ("Bo", "Cy, Jr.", 2, 3, 4, 1), ("Cy, Jr.", "al", 3, 4, 2, 1)])
+    faults = Counter(row["fault"] for row in read_rows(out / "set_aside"))
+    assert faults == {"loop": 1, "missing_name": 2, "bad_weight": 1}
+    assert_rows(edge_lists.network_summary(spark, str(out)), [(4, 3, 0.5, True, 2, 3, 2, 0.0)])
+    scores = edge_lists.network_centralities(spark, str(out)).select("name", "betweenness", "closeness")
+    assert_rows(scores, [("Al", 0.0, 0.5), ("Bo", 2 / 3, 0.75), ("Cy, Jr.", 2 / 3, 0.75), ("al", 0.0, 0.5)])

@@ -9,7 +9,7 @@ from tidewell.functions.arrays import jaccard, term_counts, word_grams
 from tidewell.functions.strings import character_grams, split_phrases, words
 from tidewell.operators.text import cleaning, embeddings, keyphrases, lexicon
 from tidewell.operators.text.encoding import WordPieces
-from tidewell.operators.text.tfidf import NaiveBayes, fit_vocabulary, term_index, weigh
+from tidewell.operators.text.tfidf import NaiveBayes, fit_vocabulary, term_index, weigh, with_term_counts
 from tidewell.runtime import local_table
 
 PAPER_SCHEMA = "paper_id bigint, title string, abstract string, keyphrases array<string>, prmu array<string>"
@@ -89,7 +89,7 @@ def test_word_pieces_are_greedy_and_a_stuck_word_is_unknown(spark):
 
 def test_naive_bayes_ties_go_to_the_smaller_label_and_no_labels_give_nulls(spark):
     wordless = [(1, "b", "x"), (2, "a", ""), (3, None, "new")]
-    rows = local_table(spark, wordless, "id int, label string, clean_text string")
+    rows = with_term_counts(local_table(spark, wordless, "id int, label string, clean_text string"))
     for training, verdict in [(rows.dropna(), ("a", 0.5)), (rows.limit(0), (None, None))]:
         vocabulary = fit_vocabulary(training)
         index = term_index(vocabulary)

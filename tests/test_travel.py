@@ -36,6 +36,14 @@ def test_job_matches_plain_python(result, replay, job):
     assert_rows(result, getattr(replay, job.__name__)())
 
 
+@runs(travel.cheapest_itinerary)
+def test_every_other_trip_is_reported_as_incomplete(result, out_dir, replay):
+    planned = {event.event_id for event in replay.events if event.step == ("action", "plan_trip")}
+    stored = read_rows(out_dir / "incomplete_trips")
+    assert {row["event_id"] for row in stored} == planned - {row[0] for row in replay.cheapest_itinerary()}
+    assert all(row["lacks_flight"] or row["lacks_hotel"] for row in stored)
+
+
 def test_ingest_stores_every_request_once_even_when_rerun(spark, built_dir, tmp_path):
     travel.responses_ingest(spark, built_dir, str(tmp_path))
     statuses = travel.responses_ingest(spark, built_dir, str(tmp_path)).collect()
