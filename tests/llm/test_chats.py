@@ -38,15 +38,19 @@ def result(call_id, content="done"):
 def outline(row):
     """Reduce a record to its texts, its waves of calls and the ids that its results answer."""
     return [
-        [request["id"] for request in message.get("tool_calls", [])] or message.get("tool_call_id") or message["content"]
-        for message in json.loads(row.record)["messages"]
+        [request["id"] for request in said.get("tool_calls", [])] or said.get("tool_call_id") or said["content"]
+        for said in json.loads(row.record)["messages"]
     ]
 
 
 @pytest.fixture(scope="module")
 def formatted(spark):
     chats = {
-        "simple": [("user", "Sum?"), ("assistant", "Wait. " + call("a", arguments='{"unit":"é","terms":[2.0]}')), ("tool", result("a", {"z": 1, "b": 2}))],
+        "simple": [
+            ("user", "Sum?"),
+            ("assistant", "Wait. " + call("a", arguments='{"unit":"é","terms":[2.0]}')),
+            ("tool", result("a", {"z": 1, "b": 2})),
+        ],
         "ordered": [
             ("assistant", call("d", "b", "c") + call("c", "a") + call("b", "a") + call("a")),
             ("tool", result("d") + result("a")),
@@ -62,7 +66,10 @@ def formatted(spark):
             ("tool", result("a", "first") + result("a", "second") + result("stray")),
         ],
         "malformed": [
-            ("assistant", '<tool_call>{"id": </tool_call><tool_call>{"id": 5, "name": "add"}</tool_call><tool_call>open'),
+            (
+                "assistant",
+                '<tool_call>{"id": </tool_call><tool_call>{"id": 5, "name": "add"}</tool_call><tool_call>open',
+            ),
             ("tool", "<tool_result>[]</tool_result>"),
             ("user", call("quoted")),
         ],
@@ -129,7 +136,7 @@ def test_a_huge_conversation_is_cut_into_segments_and_linked_across_them(spark):
     results = [(1, 1_000 + i, "tool", result(f"c{999 - i}")) for i in range(1_000)]
     rows = format_chats(table(spark, calls + results, TURNS), TOOLS, segment_turns=100).orderBy("segment").collect()
     assert all(row.valid for row in rows) and max(row.n_messages for row in rows) == 200
-    assert [item for row in rows for item in outline(row)] == [item for i in range(1_000) for item in ([f"c{i}"], f"c{i}")]
+    assert sum(map(outline, rows), []) == [item for i in range(1_000) for item in ([f"c{i}"], f"c{i}")]
 
 
 def test_nulls_ties_long_texts_and_an_empty_table(spark):
@@ -157,7 +164,9 @@ def test_schema_violations(arguments, expected):
     assert list(violations(arguments, TOOLS["add"])) == expected
 
 
-@pytest.mark.parametrize("text", ['{"a": NaN}', '{"a": 1e999}', '{"a": "\\ud800"}', "[" * 100_000, "[1]", ""], ids=range(6))
+@pytest.mark.parametrize(
+    "text", ['{"a": NaN}', '{"a": 1e999}', '{"a": "\\ud800"}', "[" * 100_000, "[1]", ""], ids=range(6)
+)
 def test_text_that_is_no_portable_json_object_is_refused(text):
     assert parse_object(text) is None
 

@@ -40,7 +40,8 @@ def test_substitutions_fragments_short_and_repetitive_items_in_several_shards(sp
         *ODD_TEXTS,
     ]
     texts = dict(enumerate(rows))
-    docs, benchmark = table(spark, texts.items(), clashing=["item_id"]), table(spark, [*items.items()] * 2, ITEMS, ["doc_id"])
+    docs = table(spark, texts.items(), clashing=["item_id"])
+    benchmark = table(spark, [*items.items()] * 2, ITEMS, clashing=["doc_id"])
     assert_rows(benchmark_overlaps(docs, benchmark), plain.benchmark_overlaps(texts, items))
 
 

@@ -46,17 +46,21 @@ class PlainTree:
         if not context:
             return self.root[symbol]
         growth, n, from_suffix = self.growth, self.next[context].total(), self.probability(context[1:], symbol)
-        listed = {s: (c, self.probability(context[1:], s)) for s, c in self.next[context].items() if c >= growth.min_count}
+        frequent = {s: c for s, c in self.next[context].items() if c >= growth.min_count}
+        listed = {s: (c, self.probability(context[1:], s)) for s, c in frequent.items()}
         other = n - sum(c for c, _ in listed.values()), 1 - sum(p for _, p in listed.values())
-        if not listed or sum(c * math.log(c / n / p) for c, p in [*listed.values(), other] if c) <= growth.gain * len(listed):
+        divergence = sum(c * math.log(c / n / p) for c, p in [*listed.values(), other] if c)
+        if not listed or divergence <= growth.gain * len(listed):
             return from_suffix
         freed = growth.smoothing + growth.discount * len(listed)
         smoothed = {s: (c - growth.discount + freed * p) / (n + growth.smoothing) for s, (c, p) in listed.items()}
         return smoothed.get(symbol, from_suffix * (1 - sum(smoothed.values())) / other[1])
 
     def score(self, text):
-        steps = zip(tokens(text), self.events(text))
-        return sum(math.log10(self.probability(*event) * self.base(word) / self.root[event[1]]) for word, event in steps)
+        return sum(
+            math.log10(self.probability(context, symbol) * self.base(word) / self.root[symbol])
+            for word, (context, symbol) in zip(tokens(text), self.events(text))
+        )
 
 
 @pytest.fixture(scope="module")
@@ -88,7 +92,8 @@ def test_the_job_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, c
 
 def test_scores_equal_those_of_a_plain_tree_in_any_number_of_blocks(spark, monkeypatch, model, training_texts):
     monkeypatch.setattr(packets, "BLOCK_BYTES", 1_000)
-    tree, probes = PlainTree([*training_texts, *ODD_TEXTS], Growth()), [*training_texts[:8], *ODD_TEXTS, "RED Fox unheard-of"]
+    tree = PlainTree([*training_texts, *ODD_TEXTS], Growth())
+    probes = [*training_texts[:8], *ODD_TEXTS, "RED Fox unheard-of"]
     scored = model.score(table(spark, enumerate(probes), clashing=["block", "score"]))
     assert_rows(scored.select("doc_id", "score"), [(i, tree.score(text)) for i, text in enumerate(probes)])
 

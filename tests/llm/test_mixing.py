@@ -49,7 +49,7 @@ def test_the_job_places_every_document_fairly(spark, corpus_dir, documents):
     assert_native(result)
 
 
-@pytest.mark.parametrize("weights", [{"a": 90, "b": 4, "c": 3, "d": 2, "e": 1}, {"a": 14, "b": 22, "c": 6, "d": 6, "e": 10}])
+@pytest.mark.parametrize("weights", [dict(zip("abcde", parts)) for parts in [(90, 4, 3, 2, 1), (14, 22, 6, 6, 10)]])
 def test_slots_are_those_of_a_step_by_step_schedule(spark, weights):
     sizes = {"a": 1_500, "b": 400, "c": 200, "d": 151, "e": 200}
     rows = mix_sources(collection(spark, **sizes), weights, block_size=3).collect()

@@ -21,7 +21,8 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     texts = {i: author.text(100) + footer * (i < 30) for i in range(300)}
     texts |= {300 + i: "*** ".join(author.words(100)) for i in range(20)}
     texts |= {320 + i: f"{author.text(100)} grumble" for i in range(20)}
-    texts |= {400: footer, 401: texts[50], 402: author.edit(texts[51], 1), 403: f"{author.text(60)} {author.edit(item, 2)}"}
+    texts |= {400: footer, 401: texts[50], 402: author.edit(texts[51], 1)}
+    texts |= {403: f"{author.text(60)} {author.edit(item, 2)}"}
     texts |= dict(enumerate(ODD_TEXTS, start=500))
     rows = [(i, text, "xx", f"s{max(i % 18 - 6, 0)}", len(text or "")) for i, text in texts.items()]
     labels = [(i, int(i not in range(300, 320)), int(i in range(320, 340))) for i in texts if i % 3]

@@ -57,7 +57,8 @@ def test_odd_rows_and_a_bounded_sample(spark):
     # The flawed texts are made up for this test; "grumble" stands for an insult.
     writers = [author.text, author.text, lambda n: "### ".join(author.words(n)), lambda n: f"{author.text(n)} Grumble!"]
     rows = [(i, "a", "xx", writers[i % 4](80)) for i in range(400)]
-    labels = [(i, int(i % 4 != 2), int(i % 4 == 3)) for i in range(400)] * 2 + [(None, 1, 0), (900, None, 1), (901, 1, 0)]
+    labels = [(i, int(i % 4 != 2), int(i % 4 == 3)) for i in range(400)] * 2
+    labels += [(None, 1, 0), (900, None, 1), (901, 1, 0)]
     odd = [*((900 + i, None, None, text) for i, text in enumerate(ODD_TEXTS)), (None, "a", None, "x"), rows[0]]
     docs = table(spark, rows + odd, DOCS, ["host", "flaws", "quality", "p_clean"])
     evidence = TextEvidence.fit(docs, table(spark, labels, LABELS, ["text"]), max_examples=150)
@@ -74,5 +75,6 @@ def test_without_labels_everything_is_kept_and_without_documents_nothing(spark):
 
 
 def test_hosts_and_paths_of_addresses(spark):
-    urls = table(spark, [("https://Blog.example.com/en/5?x=1",), ("http://example.org/a",), ("no url",), (None,)], "url string")
+    addresses = ["https://Blog.example.com/en/5?x=1", "http://example.org/a", "no url", None]
+    urls = table(spark, zip(addresses), "url string")
     assert_rows(urls.select(*url_site("url")), [("blog.example.com", "en"), ("example.org", ""), *[(None, None)] * 2])

@@ -14,7 +14,7 @@ BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat
 
 def test_the_job_counts_exactly_and_agrees_with_the_labels(spark, corpus_dir, texts, labels):
     result = jobs.quality_rules(spark, corpus_dir)
-    assert result.dtypes[:8] == [*((name, "bigint") for name in BASE[:-1]), ("base_failed", "boolean"), ("kept", "boolean")]
+    assert result.dtypes[:8] == list(zip([*BASE, "kept"], ["bigint"] * 6 + ["boolean"] * 2))
     assert_rows(result.select(BASE), [(doc_id, *plain.base_measures(text)) for doc_id, text in texts.items()])
     assert_native(result)
     rows = by_id(result)
@@ -46,7 +46,8 @@ def test_each_rule_and_its_guard(spark):
         "few keywords": ("xx", " ".join([word for word in author.words(900) if len(word) > 4][:55])),
         "unknown language": ("yy", author.text(200).upper()),
     }
-    rows = [(i, "xx", author.text(60 + 3 * i)) for i in range(100)] + [(-i, *row) for i, row in enumerate(spoiled.values(), 1)]
+    rows = [(i, "xx", author.text(60 + 3 * i)) for i in range(100)]
+    rows += [(-i, *row) for i, row in enumerate(spoiled.values(), 1)]
     judged = by_id(apply_quality_rules(table(spark, rows, SCHEMA)))
     assert all(judged[i].kept for i in range(100))
     assert [judged[-i].kept for i in range(1, 6)] == [False, False, False, True, True]
@@ -55,7 +56,8 @@ def test_each_rule_and_its_guard(spark):
 
 def test_odd_rows_and_an_empty_table(spark):
     author = Author()
-    texts = [*ODD_TEXTS, "a a a a", "a b c x a b c", "a b c A b c", "x\n\nx\n \n \nx \nx", "a\x85b\x1cc", author.text(150_000)]
+    texts = [*ODD_TEXTS, "a a a a", "a b c x a b c", "a b c A b c", "x\n\nx\n \n \nx \nx", "a\x85b\x1cc"]
+    texts.append(author.text(150_000))
     rows = [*((i, [None, "xx"][i % 2], text) for i, text in enumerate(texts)), (None, None, "a"), (1, "xx", "")]
     result = apply_quality_rules(table(spark, rows, SCHEMA, ["words", "common", "kept", "count"]))
     assert_rows(result.select(BASE), [(doc_id, *plain.base_measures(text)) for doc_id, _, text in rows])

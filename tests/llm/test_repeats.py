@@ -72,7 +72,8 @@ def test_hot_passages_periodic_and_odd_texts(spark, monkeypatch, length, part_by
         *[passage] * 300,
         *(f"{author.text(i % 30)} {author.edit(passage, i % 3)} {author.text(i % 7)}" for i in range(500)),
         *[long, author.edit(long, 20), "ab" * 300, "é" * 51, "中" * 200 + "x"],
-        *[digits[:100], digits[:100], digits[150:249], digits[150:249], digits[300:350], digits[350:400], digits[300:400]],
+        *[digits[:100], digits[150:249]] * 2,
+        *[digits[300:350], digits[350:400], digits[300:400]],
         *ODD_TEXTS * 2,
     ]
     author.random.shuffle(rows)

@@ -93,7 +93,8 @@ class _Record:
         content = "".join(parts[::2]).strip() if len(parts) > 1 else text
         calls = {}
         for place, body in enumerate(parts[1::2]):
-            owned, met, claimed = (self.facts.get((turn, version, place, kind), []) for kind in ("owner", "met", "claimed"))
+            origin = turn, version, place
+            owned, met, claimed = (self.facts.get((*origin, kind), []) for kind in ("owner", "met", "claimed"))
             found = parse_object(body)
             if not _is_well_formed(found, role):
                 report(f"malformed {'call' if role == 'assistant' else 'result'}")
@@ -101,7 +102,8 @@ class _Record:
                 if claimed != [None]:
                     report(f"result {found['id']} {'precedes its call' if claimed else 'answers no call'}")
             elif owned:
-                calls[found["id"]] = found | {"result": owned[0], "waits_for": set(found.get("depends_on", [])) - set(met)}
+                waits_for = set(found.get("depends_on", [])) - set(met)
+                calls[found["id"]] = found | {"result": owned[0], "waits_for": waits_for}
             else:
                 report(f"call {found['id']} reuses an id")
 
@@ -194,7 +196,8 @@ def format_chats(conversations: DataFrame, tools: Mapping[str, Mapping], segment
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), RECORDS_PER_BATCH):
-                yield pa.RecordBatch.from_pylist(list(map(write, batch.slice(start, RECORDS_PER_BATCH).to_pylist())), RECORDS)
+                written = [write(segment) for segment in batch.slice(start, RECORDS_PER_BATCH).to_pylist()]
+                yield pa.RecordBatch.from_pylist(written, RECORDS)
 
     records = segments.select("conv_id", "segment", "turns", "facts").mapInArrow(write_all, from_arrow_schema(RECORDS))
     return records.withColumn("valid", F.size("problems") == 0)

@@ -20,6 +20,7 @@ from tidewell.llm.batches import bounds_of, flat_bytes, owners, places_in, text_
 from tidewell.llm.corpus import without_documents
 from tidewell.llm.words import Words, distinct_per_text, scramble, shingles
 from tidewell.operators.joins import SaltedTable
+from tidewell.operators.learning.linear import sigmoid
 from tidewell.runtime import discard, materialize, materialize_measured
 
 # The flaws that the columns of a ``labels`` table mark, as SQL conditions.
@@ -29,13 +30,15 @@ BYTE_CLASSES = [string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?", "#$%&
 N_SHAPES = len(BYTE_CLASSES) + 3
 STEM_BYTES = 6
 CUES_PER_FLAW = 1_000
+# The log odds by which the weight of a cue may rise at a time.
+CUE_STEPS = (2.0, 5.0, 9.0)
 
 EPSILON = 1e-9
 MAX_STRENGTH = 1e9
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return a matrix of shape measures from 0 to 1, and the distinct words and stems of each text with their bounds."""
+    """Return a matrix of shape measures from 0 to 1, all words and stems, and the bounds of each text's terms."""
     data, text_bounds = flat_bytes(texts)
     byte_counts = np.bincount(owners(text_bounds) << 8 | data, minlength=len(texts) << 8).reshape(-1, 256)
     shares = [byte_counts[:, list(members.encode())].sum(axis=1) for members in BYTE_CLASSES]
@@ -60,31 +63,27 @@ def _cues_found(cues: np.ndarray, terms: np.ndarray, bounds: np.ndarray) -> tupl
     return np.divmod(pairs, len(cues) + 1)
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(logits / 2)
-
-
 def _fit_flaw(shapes: np.ndarray, rows: np.ndarray, cues: np.ndarray, n_cues: int, flawed: np.ndarray) -> np.ndarray:
     """Fit an intercept and weights for the shapes, then for the cues, which enter one by one while they pay off.
 
     A cue enters if it lowers the log loss by more than the log of the number of cues, the cost of naming it. Words
     that merely share a document with a true cue then add nothing and stay out.
     """
-    design, weights, cue_weights = np.c_[np.ones(len(shapes)), shapes], np.zeros(N_SHAPES + 1), np.zeros(n_cues)
-    ridge, from_cues, steps = np.diag([1e-3] + [1e-2] * N_SHAPES), np.zeros(len(shapes)), np.array([[2.0], [5.0], [9.0]])
+    design, weights = np.c_[np.ones(len(shapes)), shapes], np.zeros(N_SHAPES + 1)
+    cue_weights, from_cues, ridge = np.zeros(n_cues), np.zeros(len(shapes)), np.diag([1e-3] + [1e-2] * N_SHAPES)
     while True:
         step = np.inf
         while np.abs(step).max() > 1e-4:
-            p = _sigmoid(design @ weights + from_cues)
+            p = sigmoid(design @ weights + from_cues)
             curvature = design.T * (p * (1 - p)) @ design + ridge
             step = np.linalg.solve(curvature, design.T @ (flawed - p) - ridge @ weights)
             weights += step / max(1, np.abs(design @ step).max(initial=0) / 2)
-        gains = [np.bincount(cues, (flawed * t - np.log1p(p * np.expm1(t)))[rows], n_cues) for t in steps]
+        gains = [np.bincount(cues, (flawed * t - np.log1p(p * np.expm1(t)))[rows], n_cues) for t in CUE_STEPS]
         if np.max(gains, initial=0) <= np.log(n_cues + 1):
             return np.r_[weights, cue_weights]
-        size, cue = np.unravel_index(np.argmax(gains), (len(steps), n_cues))
-        cue_weights[cue] += steps[size, 0]
-        from_cues[rows[cues == cue]] += steps[size, 0]
+        size, cue = np.unravel_index(np.argmax(gains), (len(CUE_STEPS), n_cues))
+        cue_weights[cue] += CUE_STEPS[size]
+        from_cues[rows[cues == cue]] += CUE_STEPS[size]
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,9 +160,9 @@ class TextEvidence:
                 shapes, terms, bounds = _features(batch["text"])
                 rows, found = _cues_found(cues, terms, bounds)
                 from_cues = [np.bincount(rows, row[1 + N_SHAPES :][found], len(batch)) for row in weights]
-                p = _sigmoid(weights[:, :1] + weights[:, 1 : 1 + N_SHAPES] @ shapes.T + from_cues)
-                carried = batch.drop_columns("text")
-                yield pa.record_batch([*carried.columns, *p, (1 - p).prod(axis=0)], [*carried.column_names, *names, "p_clean"])
+                p = sigmoid(weights[:, :1] + weights[:, 1 : 1 + N_SHAPES] @ shapes.T + from_cues)
+                carried = {name: batch[name] for name in batch.column_names if name != "text"}
+                yield pa.record_batch(carried | dict(zip(names, p)) | {"p_clean": (1 - p).prod(axis=0)})
 
         scored = docs.drop("text").withColumns({name: F.lit(None).cast("double") for name in [*names, "p_clean"]})
         return docs.fillna("", ["text"]).mapInArrow(predict, scored.schema)
@@ -202,14 +201,16 @@ def with_site_posteriors(scored: DataFrame, base_rate: float) -> DataFrame:
     ``base_rate`` is the prior that ``p_clean`` was computed under; the path's prior takes its place.
     """
     rows = SaltedTable.of(scored)
-    paths = SaltedTable.of(rows.rows.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("p_clean").alias("clean")))
+    totals = F.count("*").alias("n"), F.sum("p_clean").alias("clean")
+    paths = SaltedTable.of(rows.rows.groupBy("host", "path").agg(*totals))
     hosts, overall = materialize_measured(
         paths.rows.groupBy("host").agg(F.sum("n").alias("n"), F.sum("clean").alias("clean")),
         n=F.coalesce(F.sum("n"), F.lit(1)),
         clean=F.coalesce(F.sum("clean"), F.lit(0.0)),
     )
     sites = materialize(paths.join(hosts.toDF("host", "parent_n", "parent_clean"), ["host"], match_nulls=True))
-    host_strength = _prior_strength(hosts.withColumns({"parent_n": F.lit(overall.n), "parent_clean": F.lit(overall.clean)}))
+    corpus = {"parent_n": F.lit(overall.n), "parent_clean": F.lit(overall.clean)}
+    host_strength = _prior_strength(hosts.withColumns(corpus))
     path_strength = _prior_strength(sites)
 
     def shrunk(n: Column, clean: Column, prior: Column, strength: float) -> Column:

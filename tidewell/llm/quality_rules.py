@@ -173,7 +173,8 @@ def language_profiles(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def judge(measured: DataFrame, profiles: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add ``character_distance`` and ``word_distance``, null where a guard applies, and the verdict ``kept``."""
-    has_characters, has_words = total("characters") >= rules.min_characters, F.col("n_words") >= rules.min_words_for_usage
+    has_characters = total("characters") >= rules.min_characters
+    has_words = F.col("n_words") >= rules.min_words_for_usage
     distances = {
         "character_distance": F.when(has_characters, jensen_shannon("characters", "usual_characters")),
         "word_distance": F.when(has_words, jensen_shannon("usage", "usual_usage")),

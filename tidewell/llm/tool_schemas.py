@@ -51,7 +51,8 @@ def check_supported(schema: Mapping | bool) -> None:
         return
     if unknown := schema.keys() - KEYWORDS:
         raise ValueError(f"Unsupported schema keywords: {sorted(unknown)}")
-    for inner in [*schema.get("properties", {}).values(), schema.get("items", True), schema.get("additionalProperties", True)]:
+    others = [schema.get(keyword, True) for keyword in ("items", "additionalProperties")]
+    for inner in [*schema.get("properties", {}).values(), *others]:
         check_supported(inner)
 
 
