@@ -84,12 +84,18 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
             yield batch.slice(start, end - start)
 
 
+def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
+    if "text" in batch.column_names:
+        return pc.binary_length(batch["text"]).to_numpy() + batch.drop_columns("text").nbytes // len(batch)
+    return np.full(len(batch), batch.nbytes // len(batch))
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     held, last_key = [], None
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
         groups = run_bounds(keys)
-        for first, end in portions(np.diff(groups) * (batch.nbytes // len(batch)), GROUP_CHUNK_BYTES):
+        for first, end in portions(np.add.reduceat(_row_bytes(batch), groups[:-1]), GROUP_CHUNK_BYTES):
             if held and keys[groups[first]] == last_key:
                 held.append(batch.slice(0, groups[1]))
                 first += 1

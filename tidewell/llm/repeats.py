@@ -24,7 +24,7 @@ from tidewell.functions.arrow import list_lengths, to_lists
 from tidewell.llm import packets
 from tidewell.llm.batches import binary_column, bounds_of, flat_bytes, map_groups, ranges, text_slices
 from tidewell.llm.corpus import id_and_text
-from tidewell.llm.suffix_array import SuffixArray, window_hashes
+from tidewell.llm.suffix_array import HASHED_AT_ONCE, SuffixArray, window_hashes
 from tidewell.operators.joins import SaltedTable, append, broadcast_if_small
 from tidewell.runtime import discard, materialize, materialize_counted
 
@@ -73,7 +73,7 @@ class _Router:
 
     def pieces(self, sections: pa.Table) -> _Pieces:
         found, n_before = [], 0
-        for rows in text_slices(sections.to_batches(), 1 << 15):
+        for rows in text_slices(sections.to_batches(), HASHED_AT_ONCE):
             data, bounds = flat_bytes(rows["text"])
             hashes = window_hashes(data, self.anchor_length)
             anchors = _sliding_minimum(hashes, self.min_length - self.anchor_length + 1)
@@ -189,7 +189,8 @@ class _Search:
 
     def _listed(self, repeats: list[tuple[int, int, int]]) -> pa.RecordBatch:
         lengths, lows, highs = np.array(repeats).T
-        ids = [blake2b(self.data[a : a + n], digest_size=16).digest() for a, n in zip(self.suffixes.starts[lows], lengths)]
+        contents = (self.data[start : start + n] for start, n in zip(self.suffixes.starts[lows], lengths))
+        ids = [blake2b(content, digest_size=16).digest() for content in contents]
         which = np.repeat(np.arange(len(ids)), highs - lows)
         starts = self.suffixes.starts[ranges(lows, highs - lows)]
         return self._rows(starts, lengths[which], repeat_id=pa.array(ids).take(which))

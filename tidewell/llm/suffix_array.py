@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 
-from tidewell.llm.batches import places_in, ranges
+from tidewell.llm.batches import ranges
 from tidewell.llm.words import FIRST_MIX, GOLDEN, octets
 
 # Stands for the byte before a stretch, and for a mixture of bytes; it never equals another left neighbour.
 DIVERSE = 256
+HASHED_AT_ONCE = 1 << 15
 
 
 def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -33,12 +35,24 @@ def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
 
 def _branching_starts(data: np.ndarray, bounds: np.ndarray, lefts: np.ndarray, min_length: int) -> np.ndarray:
     """Find the windows that occur after different bytes; a collision of hashes can only add some."""
-    starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - min_length + 1, 0))
-    windows = window_hashes(data, min_length)[starts] >> 9
-    marked = np.sort(windows << 9 | lefts[starts])
+    tails, is_window = np.minimum(np.diff(bounds), min_length - 1), np.ones(len(data), bool)
+    is_window[ranges(bounds[1:] - tails, tails)] = False
+
+    def windows() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for first in range(0, len(data), HASHED_AT_ONCE):
+            starts = np.flatnonzero(is_window[first : first + HASHED_AT_ONCE])
+            hashes = window_hashes(data[first : first + HASHED_AT_ONCE + min_length], min_length)
+            yield first + starts, hashes[starts] >> 9
+
+    marked, n_marked = np.empty(np.count_nonzero(is_window), np.uint64), 0
+    for starts, hashes in windows():
+        marked[n_marked : n_marked + len(starts)] = hashes << 9 | lefts[starts]
+        n_marked += len(starts)
+    marked.sort()
     difference = marked[1:] ^ marked[:-1]
-    branches = (difference < 512) & ((difference > 0) | (marked[1:] & DIVERSE > 0))
-    return starts[places_in(np.unique(marked[1:][branches] >> 9), windows) >= 0]
+    branches = (difference < 512) & ((difference > 0) | (marked[1:].astype(np.uint16) & DIVERSE > 0))
+    branching = pd.Index(np.unique(marked[1:][branches] >> 9))
+    return np.concatenate([bounds[:0], *(starts[branching.get_indexer(hashes) >= 0] for starts, hashes in windows())])
 
 
 def _shared_bytes(left: bytes, right: bytes) -> int:
