@@ -7,11 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_TEXTS, Author, table
-from tests.support import assert_rows
+from tests.support import assert_columns, assert_rows
 from tidewell.llm import jobs, token_counts
 from tidewell.llm.token_counts import longest_prefix_within, tokens_in_prefix, truncate, with_prefix_counts
 
-FRAGMENTS = [" ", " " * 9, "▁", "\n", "\r", ";", "a", "e", "th", "ing", "tion", "international", "é", "中", "😀", "<s>", "1"]
+FRAGMENTS = [*" ▁\n\r;aeé中😀1", " " * 9, "th", "ing", "tion", "international", "<s>"]
 
 
 @pytest.fixture(scope="module")
@@ -26,13 +26,13 @@ def count(model_path):
 
 
 @pytest.fixture(scope="module")
-def prefix_table(model_path):
-    return token_counts._PrefixTable(Path(model_path).read_bytes())
+def counter(model_path):
+    return token_counts._PrefixCounter(Path(model_path).read_bytes())
 
 
 def test_the_job_counts_as_the_tokenizer_does(spark, corpus_dir, texts, count):
     result = jobs.token_counts(spark, corpus_dir)
-    assert result.dtypes[:4] == [("doc_id", "bigint"), ("n_bytes", "bigint"), ("n_tokens", "bigint"), ("over_limit", "boolean")]
+    assert_columns(result, "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean, fitting_chars bigint")
     rows = result.collect()
     assert len(rows) == len(texts)
     for row in rows:
@@ -44,15 +44,15 @@ def test_the_job_counts_as_the_tokenizer_does(spark, corpus_dir, texts, count):
 
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join))
-def test_every_prefix_has_the_count_of_its_own_encoding(prefix_table, count, text):
-    assert prefix_table.prefix_counts([text]).to_pylist() == [[count(text[:n]) for n in range(len(text) + 1)]]
+def test_every_prefix_has_the_count_of_its_own_encoding(counter, count, text):
+    assert counter.prefix_counts([text]).to_pylist() == [[count(text[:n]) for n in range(len(text) + 1)]]
 
 
-def test_forgetting_solved_words_changes_nothing(monkeypatch, prefix_table, count):
-    monkeypatch.setattr(token_counts, "REMEMBERED_CHARACTERS", 50)
-    monkeypatch.setattr(token_counts, "REMEMBERED_PAIRS", 20)
-    text = Author().text(300)
-    assert prefix_table.prefix_counts([text])[0][-1].as_py() == count(text) and len(prefix_table) < 30
+def test_a_memory_that_overflows_changes_no_count(monkeypatch, model_path, count):
+    monkeypatch.setattr(token_counts, "MEMO_BITS", 6)
+    monkeypatch.setattr(token_counts, "MAX_FRONTIERS", 20)
+    text, forgetful = Author().text(300), token_counts._PrefixCounter(Path(model_path).read_bytes())
+    assert forgetful.prefix_counts([text])[0][-1].as_py() == count(text) and len(forgetful.frontiers) < 80
 
 
 def test_budgets_are_answered_from_the_stored_counts(spark, model_path, count):

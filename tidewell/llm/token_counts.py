@@ -7,9 +7,10 @@ these counts. Truncation and budgets are then array lookups in Spark SQL, with n
 encoding would not do: a prefix can be encoded differently, and even need more tokens than a longer one.
 """
 
-import re
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,81 +21,131 @@ from pyspark.sql import functions as F
 from tidewell.functions.arrow import to_lists
 from tidewell.llm.batches import bounds_of, once_per_worker, text_slices
 from tidewell.llm.corpus import id_and_text
+from tidewell.llm.words import GOLDEN
 
 SPACE_MARK = "▁"
-# No piece has a space mark after another character, so the encoding of each such word stands alone.
-WORD = re.compile(f"{SPACE_MARK}+[^{SPACE_MARK}]*")
 # A private-use character that is in no piece; it keeps a fragment from joining the space mark that opens every text.
 BARRIER = "\U0010fffd"
+CODE_POINT_BITS = 21
 
-# Characters of solved words, and pairs of pieces, that a worker remembers before it starts afresh.
-REMEMBERED_CHARACTERS = 8_000_000
-REMEMBERED_PAIRS = 500_000
+# A worker remembers steps in a table of 2 ** MEMO_BITS slots, and at most this many frontiers.
+MEMO_BITS = 22
+MAX_FRONTIERS = 400_000
+VACANT = -1
 
 
-class _PrefixTable(dict):
-    """Maps a word to two bytes per prefix: the length of its last piece, and 128 plus the change in its count."""
+class _Opening(NamedTuple):
+    """An end of the prefix that may still grow into a piece, with the last piece and the relative count before it."""
+
+    fragment: str
+    before: str
+    count: int
+
+
+class _Recurrence:
+    """One step of the dynamic programme, from all that later prefixes need to know of a prefix: its frontier."""
+
+    START = (_Opening("", "", 0),)
 
     def __init__(self, model: bytes):
-        self.n_characters, self.pairs = 0, {}
-        self.encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
-        is_special = (self.encoder.is_byte, self.encoder.is_control, self.encoder.is_unknown, self.encoder.is_unused)
-        ordinary = (i for i in range(self.encoder.get_piece_size()) if not any(test(i) for test in is_special))
-        self.pieces = set(map(self.encoder.id_to_piece, ordinary))
+        self.encoder = encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
         probe = f" ﬁ  A\n{BARRIER} "
-        if (
-            self.encoder.normalize(probe) != f" {probe}".replace(" ", SPACE_MARK)
-            or self.encoder.unk_id() in self.encoder.encode(probe)
-            or any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in self.pieces)
-        ):
-            raise ValueError("The model must leave text unnormalised, split at spaces and fall back on bytes.")
-        self.n_opening = len(self.encoder.encode(BARRIER))
-
-    def _encode(self, fragment: str) -> list[int]:
-        return self.encoder.encode(BARRIER + fragment)[self.n_opening :]
+        is_unchanged = encoder.normalize(probe) == f" {probe}".replace(" ", SPACE_MARK)
+        if not is_unchanged or encoder.unk_id() in encoder.encode(probe):
+            raise ValueError("The model must leave text unnormalised and fall back on bytes.")
+        is_special = (encoder.is_byte, encoder.is_control, encoder.is_unknown, encoder.is_unused)
+        ordinary = (code for code in range(encoder.get_piece_size()) if not any(test(code) for test in is_special))
+        self.pieces = {encoder.id_to_piece(code): code for code in ordinary}
+        self.fragments = {piece[:n] for piece in self.pieces for n in range(1, len(piece))}
+        self.n_barrier_codes = len(encoder.encode(BARRIER))
 
     def _may_follow(self, left: str, right: str) -> bool:
-        verdict = self.pairs.get(key := f"{left} {right}")
-        if verdict is None:
-            if len(self.pairs) >= REMEMBERED_PAIRS:
-                self.pairs.clear()
-            apart = [code for piece in (left, right) for code in self._codes(piece)]
-            verdict = self.pairs[key] = self._encode(left + right) == apart
-        return verdict
-
-    def _codes(self, piece: str) -> list[int]:
-        return [self.encoder.piece_to_id(piece)] if piece in self.pieces else self._encode(piece)
-
-    def __missing__(self, word: str) -> bytes:
-        solved = next((word[:n] for n in range(min(len(word) - 1, 16), 0, -1) if word[:n] in self), "")
-        table = bytearray(self.get(solved, b""))
-        for end in range(len(solved) + 1, len(word) + 1):
-            for start in range(end - 1, -1, -1):
-                piece = word[start:end]
-                if start == end - 1 or piece in self.pieces:
-                    if self._may_follow(word[start - table[2 * start - 2] : start] if start else "", piece):
-                        break
-            else:
-                raise ValueError("The model does not encode by byte pairs.")
-            cost = 1 if piece in self.pieces else len(piece.encode())
-            table += bytes((end - start, 128 * (end - start) + cost - sum(table[2 * start + 1 :: 2])))
-        if self.n_characters > REMEMBERED_CHARACTERS:
-            self.clear()
-            self.n_characters = 0
-        self.n_characters += len(word)
-        self[word] = entry = bytes(table)
-        return entry
+        def encode(fragment: str) -> list[int]:
+            return self.encoder.encode(BARRIER + fragment)[self.n_barrier_codes :]
+
+        def codes(piece: str) -> list[int]:
+            return [self.pieces[piece]] if piece in self.pieces else encode(piece)
+
+        return (right in self.pieces or len(right) == 1) and encode(left + right) == codes(left) + codes(right)
+
+    def advance(self, frontier: tuple[_Opening, ...], character: str) -> tuple[tuple[_Opening, ...], int]:
+        """Return the frontier of a prefix that is one character longer, and by how much its count differs."""
+        grown = [(sys.intern(fragment + character), before, count) for fragment, before, count in frontier]
+        for last, before, count in grown:
+            if self._may_follow(before, last):
+                change = count + (1 if last in self.pieces else len(last.encode()))
+                still_open = (_Opening(text, piece, n - change) for text, piece, n in grown if text in self.fragments)
+                return (_Opening("", last, 0), *still_open), change
+        raise ValueError("The model does not encode by byte pairs.")
+
+
+class _PrefixCounter:
+    """Runs the recurrence over many texts at once.
+
+    Between two characters that no piece holds side by side, an encoding starts afresh. All the segments between
+    such places advance together, and a step that was taken before is read from a hash table.
+    """
+
+    def __init__(self, model: bytes):
+        self.recurrence = _Recurrence(model)
+        neighbours = np.array([[ord(a), ord(b)] for piece in self.recurrence.pieces for a, b in pairwise(piece)])
+        joining = np.unique(neighbours)
+        self.kinds = np.zeros(1 << CODE_POINT_BITS, np.int32)
+        self.kinds[joining] = np.arange(len(joining)) + 1
+        self.may_join = np.zeros((len(joining) + 1,) * 2, bool)
+        self.may_join[tuple(self.kinds[neighbours].T)] = True
+        self.memo = np.empty(1 << MEMO_BITS, [("key", np.int64), ("frontier", np.int32), ("change", np.int32)])
+        self._forget_frontiers()
+
+    def _forget_steps(self) -> None:
+        self.memo["key"], self.n_steps = VACANT, 0
+
+    def _forget_frontiers(self) -> None:
+        self.frontiers, self.numbers = [_Recurrence.START], {_Recurrence.START: 0}
+        self._forget_steps()
+
+    def _work_out(self, key: int) -> tuple[int, int, int]:
+        number, code_point = divmod(key, 1 << CODE_POINT_BITS)
+        frontier, change = self.recurrence.advance(self.frontiers[number], chr(code_point))
+        if self.numbers.setdefault(frontier, len(self.frontiers)) == len(self.frontiers):
+            self.frontiers.append(frontier)
+        self.n_steps += 1
+        return key, self.numbers[frontier], change
+
+    def _steps(self, keys: np.ndarray) -> np.ndarray:
+        """Look up pairs of a frontier and a character by linear probing, working out those that are new."""
+        if self.n_steps > len(self.memo) // 2:
+            self._forget_steps()
+        slots, stored = (keys.view(np.uint64) * GOLDEN >> 64 - MEMO_BITS).view(np.int64), self.memo["key"]
+        probing = np.flatnonzero(stored[slots] != keys)
+        while len(probing):
+            new = probing[stored[slots[probing]] == VACANT]
+            for slot, key in dict(zip(slots[new].tolist(), keys[new].tolist())).items():
+                self.memo[slot] = self._work_out(key)
+            probing = probing[stored[slots[probing]] != keys[probing]]
+            slots[probing] = (slots[probing] + 1) % len(self.memo)
+        return self.memo.take(slots)
 
     def prefix_counts(self, texts: list[str]) -> pa.ListArray:
         """Return for each text the token counts of its prefixes of 0, 1, 2 and more characters."""
-        marked = (f" {text}".replace(" ", SPACE_MARK) for text in texts)
-        tables = b"".join(b"".join(map(self.__getitem__, WORD.findall(text))) for text in marked)
-        counts = np.frombuffer(tables, np.uint8)[1::2].astype(np.int32) - 128
-        lengths = np.array([len(text) + 1 for text in texts])
-        for start, end in pairwise(bounds_of(lengths).tolist()):
-            np.cumsum(counts[start:end], out=counts[start:end])
-            # The space mark that opens a text is no token of the empty one.
-            counts[start] = 0
+        marked = "".join(f" {text}" for text in texts).replace(" ", SPACE_MARK)
+        characters, lengths = np.frombuffer(marked.encode("utf-32-le"), np.int32), np.array([*map(len, texts)]) + 1
+        kinds, bounds, changes = self.kinds[characters], bounds_of(lengths), np.empty(len(characters), np.int32)
+        is_fresh = np.r_[True, ~self.may_join[kinds[:-1], kinds[1:]], True]
+        is_fresh[bounds] = True
+        starts = np.flatnonzero(is_fresh[:-1])
+        for places in np.array_split(starts, 8 * len(starts) // len(self.memo) + 1):
+            if len(self.frontiers) > MAX_FRONTIERS:
+                self._forget_frontiers()
+            frontiers = np.zeros_like(places)
+            while len(places):
+                steps = self._steps(frontiers << CODE_POINT_BITS | characters[places])
+                changes[places], goes_on = steps["change"], np.flatnonzero(~is_fresh[places + 1])
+                places, frontiers = places[goes_on] + 1, steps["frontier"][goes_on].astype(np.int64)
+        counts = np.cumsum(changes, dtype=np.int32)
+        counts -= np.repeat(counts[bounds[:-1]] - changes[bounds[:-1]], lengths)
+        # The space mark that opens a text is no token of the empty one.
+        counts[bounds[:-1]] = 0
         return to_lists(counts, lengths)
 
 
@@ -106,11 +157,11 @@ def with_prefix_counts(docs: DataFrame, model_path: str) -> DataFrame:
     """
     spark = docs.sparkSession
     model = spark.read.format("binaryFile").load(model_path).first()["content"]
-    table = once_per_worker(spark, lambda: _PrefixTable(bytes(model)))
+    counter = once_per_worker(spark, lambda: _PrefixCounter(bytes(model)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            yield rows.append_column("prefix_tokens", table().prefix_counts(rows["text"].to_pylist()))
+            yield rows.append_column("prefix_tokens", counter().prefix_counts(rows["text"].to_pylist()))
 
     return id_and_text(docs).mapInArrow(count, "doc_id long, text string, prefix_tokens array<int>")
 
@@ -131,4 +182,5 @@ def longest_prefix_within(budget: Column | int) -> Column:
 def truncate(counted: DataFrame, budget: Column | int) -> DataFrame:
     """Cut every text of ``with_prefix_counts``, and its counts, to the longest prefix within ``budget`` tokens."""
     length = longest_prefix_within(budget).cast("int")
-    return counted.withColumns({"text": F.left("text", length), "prefix_tokens": F.slice("prefix_tokens", 1, length + 1)})
+    shortened = {"text": F.left("text", length), "prefix_tokens": F.slice("prefix_tokens", 1, length + 1)}
+    return counted.withColumns(shortened)
