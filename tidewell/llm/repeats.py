@@ -59,7 +59,8 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    text = data.data
+    # Arrow never releases the memory views that an array is built from, so these must be bytes.
+    text = data.tobytes()
     return pa.array([text[a : a + n] for a, n in zip(starts.tolist(), lengths.tolist())], pa.binary())
 
 
