@@ -295,4 +295,5 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     later = _search(docs, min_length, _Search.later_copies)
     cuts = later.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("cuts"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
-    return id_and_text(docs).join(cuts, "doc_id", "left").mapInArrow(_apply_cuts, schema)
+    # Cuts grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
+    return id_and_text(docs).join(cuts.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_apply_cuts, schema)
