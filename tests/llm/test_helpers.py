@@ -38,8 +38,17 @@ def test_groups_stay_whole_across_batches_and_chunks_stay_small(monkeypatch):
     assert set(Counter(key for chunk in chunks for key in set(chunk)).values()) == {1}
 
 
-def test_replies_find_their_keys_again_in_any_order_of_arrival():
-    keys = np.random.default_rng(0).integers(-(2**63), 2**63, 500)
-    sent = packets.pack(keys, keys // 3, n_shards=7, block=4)
-    replies = [packets.reply(packet, packets.unpack(packet["values"])) for packet in map(sent.slice, range(7), [1] * 7)]
-    assert (packets.read_replies(pa.concat_tables(replies[::-1]), keys, 7) == keys // 3).all()
+def test_every_block_hears_what_all_blocks_and_a_table_know_of_its_keys(spark):
+    def ask(block):
+        return np.unique(block["key"].to_numpy(), return_counts=True)
+
+    def answer(keys, counts, known):
+        return np.array([counts[keys == key].sum() + 1_000 * (key in known["key"].to_pylist()) for key in keys])
+
+    def finish(block, replies):
+        keys, places = np.unique(block["key"].to_numpy(), return_inverse=True)
+        return block.select(["key"]).append_column("heard", pa.array(replies(keys)[places]))
+
+    rows = spark.range(300).selectExpr("(id % 30 - 15) * 300000000000000000 as key", "string(id) as text")
+    heard = packets.Blocks(rows, 7).consult(ask, answer, finish, "key long, heard long", rows.where("key < 0"))
+    assert Counter((row.key < 0, row.heard) for row in heard.collect()) == {(True, 1_010): 150, (False, 10): 150}

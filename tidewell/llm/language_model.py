@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm import packets
-from tidewell.llm.batches import binary_column, bounds_of, once_per_worker, places_in, text_slices
+from tidewell.llm.batches import binary_column, bounds_of, once_per_worker, places_in, run_bounds, text_slices
 from tidewell.llm.corpus import id_and_text
 from tidewell.llm.words import Words
 from tidewell.runtime import discard, materialize
@@ -80,6 +80,11 @@ def _tokens(texts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(keys), bounds_of(np.concatenate(counts))
 
 
+def _distinct(tokens: np.ndarray) -> np.ndarray:
+    ordered = np.sort(tokens)
+    return ordered[run_bounds(ordered)[:-1]]
+
+
 def _symbols(tokens: np.ndarray, common_words: np.ndarray) -> np.ndarray:
     places = places_in(common_words, tokens)
     return np.where(places >= 0, places + N_BYTE_SYMBOLS, tokens & 255)
@@ -207,22 +212,19 @@ class SuffixTreeModel:
         only carried along, so they may be null or repeated.
         """
         texts, common_words, pseudo_count = id_and_text(docs), self.common_words, self.growth.pseudo_count
-        n_blocks, mass = packets.count_blocks(texts), self.n_tokens + pseudo_count * (self.n_words + 1)
-        n_shards = max(n_blocks, 16 * self.n_words // packets.BLOCK_BYTES)
-        tree = _share(docs.sparkSession, self.levels)
+        mass, tree = self.n_tokens + pseudo_count * (self.n_words + 1), _share(docs.sparkSession, self.levels)
 
-        def ask(block: pa.Table) -> pa.Table:
-            words = np.unique(_tokens(block)[0], return_counts=True)[0]
-            return packets.pack(words, words, n_shards, block["block"][0].as_py()).drop_columns("values")
+        def ask(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            words = _distinct(_tokens(block)[0])
+            return words, np.zeros_like(words)
 
-        def answer(questions: pa.Table, known: pa.Table) -> pa.Table:
-            places = places_in(known["key"].to_numpy(), packets.unpack(questions["keys"]))
-            return packets.reply(questions, np.r_[known["total"].to_numpy(), 0][places])
+        def look_up(words: np.ndarray, _: np.ndarray, known: pa.Table) -> np.ndarray:
+            return np.r_[known["total"].to_numpy(), 0][places_in(known["key"].to_numpy(), words)]
 
-        def add_up(block: pa.Table, replies: pa.Table) -> pa.Table:
+        def add_up(block: pa.Table, replies: packets.Replies) -> pa.Table:
             (tokens, bounds), levels = _tokens(block), tree()
-            words = np.unique(tokens, return_counts=True)[0]
-            counts, word = packets.read_replies(replies, words, n_shards), places_in(words, tokens)
+            words = _distinct(tokens)
+            counts, word = replies(words), places_in(words, tokens)
             symbols = np.where(counts > 0, _symbols(words, common_words), UNKNOWN).astype(np.int32)[word]
             probability, depths = levels[0].probability[symbols], np.zeros(len(tokens), np.int64)
             for depth, (level, (contexts, states)) in enumerate(zip(levels[1:], _descend(levels, symbols)), 1):
@@ -245,9 +247,6 @@ class SuffixTreeModel:
                 }
             )
 
-        blocks = packets.in_blocks(texts, n_blocks)
-        questions = blocks.groupBy("block").applyInArrow(ask, "block long, shard long, keys binary")
-        known = self.word_counts.withColumn("shard", packets.shard_of(F.col("key"), n_shards))
-        replies = questions.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(answer, packets.REPLIES)
+        n_blocks = max(packets.count_blocks(texts), packets.ROW_BYTES * self.n_words // packets.BLOCK_BYTES)
         schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context double"
-        return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(add_up, schema)
+        return packets.Blocks(texts, n_blocks).consult(ask, look_up, add_up, schema, self.word_counts)

@@ -6,9 +6,12 @@ fills a third of the corpus therefore weighs no more than one record per block.
 one value per key; the keys need not travel back, since the block can derive them again.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewell.llm.batches import binary_column, flat_bytes, run_bounds
@@ -16,12 +19,15 @@ from tidewell.llm.batches import binary_column, flat_bytes, run_bounds
 BLOCK_BYTES = 8 << 20
 ROW_BYTES = 32
 
-PACKETS = "block long, shard long, keys binary, values binary"
-REPLIES = "block long, shard long, values binary"
+PACKETS = "block int, shard int, keys binary, values binary"
+REPLIES = "block int, shard int, values binary"
 
 # Keys are reduced by this prime first, so that regular ones spread over any number of shards.
 SHARD_PRIME = 2_147_483_647
 
+# From the keys that a block has sent to the value that came back for each.
+Replies = Callable[[np.ndarray], np.ndarray]
+
 
 def count_blocks(texts: DataFrame, cost: int = 1) -> int:
     """Return how many blocks the ``text`` column needs if each byte counts ``cost`` times; one per core at least."""
@@ -29,19 +35,9 @@ def count_blocks(texts: DataFrame, cost: int = 1) -> int:
     return max(cost * size // BLOCK_BYTES + 1, texts.sparkSession.sparkContext.defaultParallelism)
 
 
-def in_blocks(texts: DataFrame, n_blocks: int) -> DataFrame:
-    """Deal rows into a ``block`` each; all steps of one query that group by it share a single shuffle."""
-    return texts.withColumn("block", F.pmod(F.xxhash64(*texts.columns), F.lit(n_blocks))).repartition("block")
-
-
-def shard_of(key: Column, n_shards: int) -> Column:
-    """Return the shard that ``pack`` sends a key to."""
-    return F.pmod(key, F.lit(SHARD_PRIME)) % n_shards
-
-
 def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
-    shards = keys.view(np.int64) % SHARD_PRIME % n_shards
-    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    shards = (keys.view(np.int64) % SHARD_PRIME % n_shards).astype(np.min_scalar_type(n_shards))
+    order = np.argsort(shards, kind="stable")
     return order, shards[order]
 
 
@@ -51,39 +47,80 @@ def pack(keys: np.ndarray, values: np.ndarray, n_shards: int, block: int = 0) ->
     bounds = run_bounds(shards)
     return pa.table(
         {
-            "block": np.full(len(bounds) - 1, block),
-            "shard": shards[bounds[:-1]],
+            "block": np.full(len(bounds) - 1, block, np.int32),
+            "shard": shards[bounds[:-1]].astype(np.int32),
             "keys": binary_column(keys[order], bounds),
             "values": binary_column(values[order], bounds),
         }
     )
 
 
-def unpack(column: pa.ChunkedArray) -> np.ndarray:
-    """Concatenate the keys, or the values, of packets."""
+def _unpack(column: pa.ChunkedArray) -> np.ndarray:
     return flat_bytes(column)[0].view(np.int64)
 
 
-def reply(packets: pa.Table, values: np.ndarray) -> pa.Table:
-    """Address one value per unpacked key to the blocks that sent the keys, as rows of ``REPLIES``."""
-    bounds = flat_bytes(packets["keys"])[1] // 8
-    return packets.select(["block", "shard"]).append_column("values", binary_column(values, bounds))
-
-
-def read_replies(replies: pa.Table, keys: np.ndarray, n_shards: int) -> np.ndarray:
-    """Return the value that came back for each of the keys that a block has packed."""
-    values = np.empty(len(keys), np.int64)
-    values[_by_shard(keys, n_shards)[0]] = unpack(replies.sort_by("shard")["values"])
-    return values
+@dataclass(frozen=True)
+class Blocks:
+    """Rows with a ``text``, to be dealt into ``count`` blocks, which correspond with as many shards."""
+
+    rows: DataFrame
+    count: int
+
+    def consult(
+        self,
+        ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
+        answer: Callable[..., np.ndarray],
+        finish: Callable[[pa.Table, Replies], pa.Table],
+        schema: str,
+        known: DataFrame | None = None,
+    ) -> DataFrame:
+        """Let every block learn what all blocks together know about its keys; the texts are shuffled once.
+
+        ``ask`` gives a block's distinct keys and a value for each. ``answer`` gets all keys and values of a shard,
+        and the rows of ``known`` whose ``key`` belongs to it, and gives one value per key that was sent. ``finish``
+        gets a block and its replies, and gives the rows of the result.
+        """
+        n_shards = self.count
+
+        def send(block: pa.Table) -> pa.Table:
+            return pack(*ask(block), n_shards, block["block"][0].as_py())
+
+        def reply(packets: pa.Table, *facts: pa.Table) -> pa.Table:
+            values = answer(_unpack(packets["keys"]), _unpack(packets["values"]), *facts)
+            bounds = flat_bytes(packets["keys"])[1] // 8
+            return packets.select(["block", "shard"]).append_column("values", binary_column(values, bounds))
+
+        def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
+            def in_order_of(keys: np.ndarray) -> np.ndarray:
+                values = np.empty(len(keys), np.int64)
+                values[_by_shard(keys, n_shards)[0]] = _unpack(replies.sort_by("shard")["values"])
+                return values
+
+            return finish(block, in_order_of)
+
+        block = F.pmod(F.xxhash64(*self.rows.columns), F.lit(self.count)).cast("int")
+        blocks = self._one_task_per(self.rows.withColumn("block", block), "block")
+        questions = self._one_task_per(blocks.applyInArrow(send, PACKETS), "shard")
+        if known is None:
+            answers = questions.applyInArrow(lambda packets: reply(packets), REPLIES)
+        else:
+            shard = (F.pmod("key", F.lit(SHARD_PRIME)) % n_shards).cast("int")
+            with_facts = questions.cogroup(self._one_task_per(known.withColumn("shard", shard), "shard"))
+            answers = with_facts.applyInArrow(lambda packets, facts: reply(packets, facts), REPLIES)
+        return blocks.cogroup(self._one_task_per(answers, "block")).applyInArrow(receive, schema)
+
+    def _one_task_per(self, df: DataFrame, number: str) -> GroupedData:
+        # Hashing so few groups would give some tasks several and others none.
+        return df.repartitionById(self.count, number).groupBy(number)
 
 
 def sum_by_key(packets: DataFrame, at_least: int = 1) -> DataFrame:
     """Add up the values of all packets into rows of ``key`` and ``total``, for totals of ``at_least``."""
 
     def add(shard: pa.Table) -> pa.Table:
-        keys, places = np.unique(unpack(shard["keys"]), return_inverse=True)
+        keys, places = np.unique(_unpack(shard["keys"]), return_inverse=True)
         totals = np.zeros(len(keys), np.int64)
-        np.add.at(totals, places, unpack(shard["values"]))
+        np.add.at(totals, places, _unpack(shard["values"]))
         return pa.table({"key": keys, "total": totals}).filter(totals >= at_least)
 
     return packets.groupBy("shard").applyInArrow(add, "key long, total long")

@@ -70,7 +70,6 @@ class _Router:
 
     min_length: int
     anchor_length: int
-    n_shards: int
 
     def pieces(self, sections: pa.Table) -> _Pieces:
         found, n_before = [], 0
@@ -92,7 +91,7 @@ class _Router:
             n_before += len(rows)
         return _Pieces(*map(np.concatenate, zip(*found)))
 
-    def offer(self, sections: pa.Table) -> pa.Table:
+    def offer(self, sections: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """Send each anchor of a block with its smallest section number; the lowest bit marks it as repeated here."""
         pieces = self.pieces(sections)
         numbers = sections["doc_id"].to_numpy() + sections["start"].to_numpy() * SECTION_STRIDE & (1 << 62) - 1
@@ -100,21 +99,20 @@ class _Router:
         counts[places[pieces.recurs]] += 1
         smallest = np.full(len(anchors), 1 << 62)
         np.minimum.at(smallest, places, numbers[pieces.section])
-        return packets.pack(anchors, smallest << 1 | (counts > 1), self.n_shards, sections["block"][0].as_py())
+        return anchors, smallest << 1 | (counts > 1)
 
-    def elect(self, offers: pa.Table) -> pa.Table:
+    def elect(self, anchors: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Reply to every offer with the anchor's home, or with ``NO_HOME`` if it occurs only once."""
-        values = packets.unpack(offers["values"])
-        _, places, counts = np.unique(packets.unpack(offers["keys"]), return_inverse=True, return_counts=True)
+        _, places, counts = np.unique(anchors, return_inverse=True, return_counts=True)
         homes = np.full(len(counts), 1 << 62)
         np.minimum.at(homes, places, values >> 1)
-        return packets.reply(offers, np.where(counts[places] + (values & 1) > 1, homes[places], NO_HOME))
+        return np.where(counts[places] + (values & 1) > 1, homes[places], NO_HOME)
 
-    def dispatch(self, sections: pa.Table, replies: pa.Table) -> pa.Table:
+    def dispatch(self, sections: pa.Table, replies: packets.Replies) -> pa.Table:
         """Join neighbouring pieces with one home into stretches, and cut out their text."""
         pieces = self.pieces(sections)
         anchors, places = np.unique(pieces.anchor, return_inverse=True)
-        homes = packets.read_replies(replies, anchors, self.n_shards)[places]
+        homes = replies(anchors)[places]
         leads = np.flatnonzero((pieces.first == 0) | (homes != np.roll(homes, 1)))
         lengths = np.add.reduceat(pieces.n_windows, leads) + self.min_length - 1
         leads, lengths = leads[homes[leads] != NO_HOME], lengths[homes[leads] != NO_HOME]
@@ -133,11 +131,8 @@ def _route(sections: DataFrame, min_length: int, anchor_length: int) -> DataFram
     """Return the stretches of ``sections`` that may repeat, each with its ``home``."""
     # The fewer windows share an anchor, the more records a byte of text makes, and the smaller a block must be.
     n_blocks = packets.count_blocks(sections, max(1, 32 // (min_length - anchor_length + 2)))
-    router, blocks = _Router(min_length, anchor_length, n_blocks), packets.in_blocks(sections, n_blocks)
-    offers = blocks.groupBy("block").applyInArrow(lambda block: router.offer(block), packets.PACKETS)
-    replies = offers.groupBy("shard").applyInArrow(lambda shard: router.elect(shard), packets.REPLIES)
-    answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
-    return answered.applyInArrow(lambda block, homes: router.dispatch(block, homes), f"home long, {STRETCHES}")
+    router, blocks = _Router(min_length, anchor_length), packets.Blocks(sections, n_blocks)
+    return blocks.consult(router.offer, router.elect, router.dispatch, f"home long, {STRETCHES}")
 
 
 class _Search:
