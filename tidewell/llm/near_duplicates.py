@@ -5,7 +5,8 @@ estimate a candidate pair's similarity, and pairs that may reach the threshold a
 
 A bucket is never expanded into pairs. Equal sets are merged first. Then each document is tried against one bucket
 leader, which joins a group of near copies of any size in linear work. Only documents that share a bucket and are
-still apart after that are compared further, by signature, in tiles of bounded size.
+still apart after that are compared further, by signature, in tiles of bounded size. A crowded bucket, which a common
+passage makes, first loses the members that have too many shingles of their own to match anyone in it.
 """
 
 import math
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrow import from_matrix, to_lists, to_matrix
-from tidewell.llm.batches import binary_column, map_groups, run_bounds, text_slices
+from tidewell.llm import packets
+from tidewell.llm.batches import binary_column, map_groups, owners, run_bounds, text_slices
 from tidewell.llm.corpus import id_and_text, without_documents
 from tidewell.llm.words import Words, distinct_per_text, scramble, shingles
 from tidewell.operators.graph.components import EDGES_PER_CHUNK, connected_components
-from tidewell.operators.joins import SaltedTable, broadcast_if_small
-from tidewell.runtime import discard, materialize, materialize_counted
+from tidewell.operators.joins import SaltedTable, broadcast_if_small, keep_matching
+from tidewell.runtime import discard, materialize, materialize_counted, materialize_measured
 
 # One side of a tile holds about this many shingles; a document counts as DOCUMENT_WEIGHT more than it has.
 BLOCK_WEIGHT = 2_000_000
@@ -180,18 +182,78 @@ def _leader_tiles(members: DataFrame) -> DataFrame:
     return ends.selectExpr("*", "doc_id as side", "doc_id as component", "bigint(null) as bucket")
 
 
-def _remaining_tiles(members: SaltedTable, components: DataFrame) -> DataFrame:
-    """Tile the buckets that span several components; the blocks of a bucket's largest one never meet each other."""
-    placed = members.rows.join(components, "doc_id", "left").selectExpr(
-        "bucket", "doc_id", "coalesce(component, doc_id) as component", f"n_shingles + {DOCUMENT_WEIGHT} as weight"
+def _in_mixed_buckets(placed: SaltedTable) -> DataFrame:
+    """Keep the members of buckets that span several components, and add the layout of their bucket.
+
+    That is its ``smallest`` set, its ``main`` component, and how many blocks that one and the rest need.
+    """
+    parts = placed.rows.groupBy("bucket", "component").agg(
+        F.sum(F.col("n_shingles") + DOCUMENT_WEIGHT).alias("weight"), F.min("n_shingles").alias("smallest")
     )
-    parts = placed.groupBy("bucket", "component").agg(F.sum("weight").alias("weight"))
     layouts = parts.groupBy("bucket").agg(
+        F.min("smallest").alias("smallest"),
         F.max_by("component", "weight").alias("main"),
         F.ceil(F.max("weight") / BLOCK_WEIGHT).alias("n_main"),
         F.ceil((F.sum("weight") - F.max("weight")) / BLOCK_WEIGHT).alias("n_rest"),
     )
-    mixed = SaltedTable(placed, members.count).join(materialize(layouts.where("n_rest > 0")), ["bucket"])
+    return placed.join(materialize(layouts.where("n_rest > 0")), ["bucket"])
+
+
+def _sole_owners(keys: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return the distinct keys, the tag of each or 0 if it has several, and the index of every key among them."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    sole = np.empty(len(distinct), np.int64)
+    sole[places] = tags
+    sole[places[sole[places] != tags]] = 0
+    return distinct, sole, places
+
+
+def _viable(crowd: DataFrame, minhash: MinHash) -> DataFrame:
+    """Return the ids of the rows that share enough shingles with other components of ``crowd`` to have a match.
+
+    No match shares more than that, and none is smaller than the row's ``smallest``, which bounds the similarity.
+    """
+
+    def owned(block: pa.Table) -> tuple[np.ndarray, ...]:
+        values, bounds = minhash.sets(block["text"].combine_chunks())
+        tags = scramble(block["component"].to_numpy()).view(np.int64) | 1
+        return *_sole_owners(values, tags[owners(bounds)]), bounds
+
+    def is_shared(keys: np.ndarray, tags: np.ndarray) -> np.ndarray:
+        _, sole, places = _sole_owners(keys, tags)
+        return (sole[places] == 0).astype(np.int64)
+
+    def keep_viable(block: pa.Table, replies: packets.Replies) -> pa.Table:
+        distinct, _, places, bounds = owned(block)
+        n_shared = np.bincount(owners(bounds), replies(distinct)[places], len(block))
+        least_union = np.diff(bounds) + np.maximum(block["smallest"].to_numpy() - n_shared, 0)
+        return block.select(["doc_id"]).filter(100 * n_shared >= minhash.percent * least_union)
+
+    blocks = packets.Blocks(crowd, packets.count_blocks(crowd, cost=2))
+    return blocks.consult(lambda block: owned(block)[:2], is_shared, keep_viable, "doc_id long")
+
+
+def _undecided_members(members: SaltedTable, components: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Return the members that may still link different components, with the layouts of their buckets."""
+    placed = members.rows.join(components, "doc_id", "left").selectExpr(
+        "bucket", "doc_id", "n_shingles", "coalesce(component, doc_id) as component"
+    )
+    is_crowded = F.col("n_rest") > 1
+    mixed, (n_mixed, n_crowded) = materialize_measured(
+        _in_mixed_buckets(SaltedTable(placed, members.count)), n=F.count("*"), n_crowded=F.count_if(is_crowded)
+    )
+    if not n_crowded:
+        return mixed
+    crowd = mixed.where(is_crowded).groupBy("doc_id", "component").agg(F.min("smallest").alias("smallest"))
+    crowd = materialize(texts.join(broadcast_if_small(crowd, n_crowded), "doc_id"))
+    thinned = keep_matching(mixed.where(is_crowded), _viable(crowd, minhash), ["doc_id"])
+    remaining = materialize(mixed.where(~is_crowded).union(thinned).select(placed.columns))
+    discard(mixed, crowd)
+    return _in_mixed_buckets(SaltedTable(remaining, n_mixed))
+
+
+def _remaining_tiles(mixed: DataFrame) -> DataFrame:
+    """Let all blocks of a bucket meet in tiles, except that those of its main component never meet each other."""
     blocks = mixed.selectExpr(
         "*",
         "if(component = main, n_rest + pmod(xxhash64(doc_id), n_main), pmod(xxhash64(doc_id), n_rest)) as block",
@@ -242,7 +304,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     links, n_links = _links(_leader_tiles(members.rows), originals, id_and_text(docs), minhash)
     components = _components(links, n_links)
-    further, n_further = _links(_remaining_tiles(members, components), originals, id_and_text(docs), minhash)
+    undecided = _undecided_members(members, components, id_and_text(docs), minhash)
+    further, n_further = _links(_remaining_tiles(undecided), originals, id_and_text(docs), minhash)
     if n_further:
         components = _components(links.union(further), n_links + n_further)
     discard(members.rows, links, further)
