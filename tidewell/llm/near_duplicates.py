@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.arrow import from_matrix, to_lists, to_matrix
+from tidewell.functions.arrow import from_matrix, list_lengths, to_lists, to_matrix
 from tidewell.llm import packets
-from tidewell.llm.batches import binary_column, map_groups, owners, run_bounds, text_slices
+from tidewell.llm.batches import binary_column, bounds_of, map_groups, owners, ranges, run_bounds, text_slices
 from tidewell.llm.corpus import id_and_text, without_documents
 from tidewell.llm.words import Words, distinct_per_text, scramble, shingles
 from tidewell.operators.graph.components import EDGES_PER_CHUNK, connected_components
@@ -56,16 +56,21 @@ class MinHash:
         if self.n_bands * self.band_rows > self.n_minima:
             raise ValueError("The bands need more minima than there are.")
 
-    def sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the sorted shingle hashes of all texts, and the bounds of each text's set."""
-        words = Words.between_spaces(texts)
-        return distinct_per_text(*shingles(words.hashes(), words.counts, self.shingle_words))
+    def sets(self, docs: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Return the sorted shingle hashes of every ``text``, and the bounds of each one's set."""
+        sets, sizes = [], []
+        for rows in text_slices(pa.table(docs).to_batches()):
+            words = Words.between_spaces(rows["text"])
+            values, bounds = distinct_per_text(*shingles(words.hashes(), words.counts, self.shingle_words))
+            sets.append(values)
+            sizes.append(np.diff(bounds))
+        return np.concatenate(sets), bounds_of(np.concatenate(sizes))
 
     def sketch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each document its set's size and 128-bit fingerprint, its buckets and its packed signature."""
         seeds = scramble(np.arange(self.n_minima))
         for docs in text_slices(batches):
-            values, bounds = self.sets(docs["text"])
+            values, bounds = self.sets(docs)
             filled = np.flatnonzero(np.diff(bounds))
             starts, narrow = bounds[filled], values.astype(np.uint32)
             minima, sums = np.zeros((len(docs), self.n_minima), np.uint64), np.zeros((len(docs), 2), np.uint64)
@@ -129,31 +134,32 @@ class MinHash:
         partners = to_lists(ids[second[np.argsort(first)]], np.bincount(first, minlength=len(ids))[kept])
         yield pa.record_batch({"tile": tile[kept], "doc_id": ids[kept], "partners": partners})
 
-    def is_match(self, left: np.ndarray, right: np.ndarray) -> bool:
-        """Tell whether two full sets reach the threshold."""
-        shared = len(np.intersect1d(left, right, assume_unique=True))
-        return 100 * shared >= self.percent * (len(left) + len(right) - shared) and shared > 0
-
     def confirm(self, members: pa.Table) -> Iterator[pa.RecordBatch]:
         """Check the listed matches on full sets, skipping those whose ends are already connected."""
-        sets: dict[int, list[np.ndarray]] = {}
-        for docs in text_slices(members.group_by(["doc_id", "text"], use_threads=False).aggregate([]).to_batches()):
-            values, bounds = self.sets(docs["text"])
-            for doc_id, shingle_set in zip(docs["doc_id"].to_pylist(), np.split(values, bounds[1:-1])):
-                sets.setdefault(doc_id, []).append(shingle_set)
-        parent, links = {doc_id: doc_id for doc_id in sets}, []
-
-        def root(doc_id: int) -> int:
-            while parent[doc_id] != doc_id:
-                parent[doc_id] = parent[parent[doc_id]]
-                doc_id = parent[doc_id]
-            return doc_id
-
-        for a, partners in zip(members["doc_id"].to_pylist(), members["partners"]):
-            for b in partners.values.to_numpy().tolist():
-                if root(a) != root(b) and any(self.is_match(left, right) for left in sets[a] for right in sets[b]):
-                    parent[root(a)] = root(b)
-                    links.append((a, b))
+        docs = members.group_by(["doc_id", "text"], use_threads=False).aggregate([]).sort_by("doc_id")
+        ids, (values, bounds) = docs["doc_id"].to_numpy(), self.sets(docs)
+        distinct, shingle = np.unique(values, return_inverse=True)
+        sizes, is_held = np.diff(bounds), np.zeros(len(distinct), bool)
+        component, links = np.arange(len(ids)), []
+
+        def rows_of(wanted: np.ndarray) -> np.ndarray:
+            first = np.searchsorted(ids, wanted)
+            rows = ranges(first, np.searchsorted(ids, wanted, "right") - first)
+            return rows[sizes[rows] > 0]
+
+        asking = members.select(["doc_id", "partners"]).filter(list_lengths(members["partners"]) > 0)
+        for doc_id, partners in zip(asking["doc_id"].to_numpy(), asking["partners"]):
+            for row in rows_of([doc_id]):
+                own, others = shingle[bounds[row] : bounds[row + 1]], rows_of(partners.values.to_numpy())
+                others = others[component[others] != component[row]]
+                is_held[own] = True
+                held = is_held[shingle[ranges(bounds[others], sizes[others])]]
+                is_held[own] = False
+                shared = np.add.reduceat(held, bounds_of(sizes[others])[:-1], dtype=np.int64)
+                for match in others[100 * shared >= self.percent * (sizes[row] + sizes[others] - shared)].tolist():
+                    if component[match] != component[row]:
+                        component[component == component[match]] = component[row]
+                        links.append((doc_id, ids[match]))
         yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), ["src", "dst"])
 
 
@@ -215,7 +221,7 @@ def _viable(crowd: DataFrame, minhash: MinHash) -> DataFrame:
     """
 
     def owned(block: pa.Table) -> tuple[np.ndarray, ...]:
-        values, bounds = minhash.sets(block["text"].combine_chunks())
+        values, bounds = minhash.sets(block)
         tags = scramble(block["component"].to_numpy()).view(np.int64) | 1
         return *_sole_owners(values, tags[owners(bounds)]), bounds
 
