@@ -274,14 +274,19 @@ def _remaining_tiles(mixed: DataFrame) -> DataFrame:
     )
 
 
+def _with_documents(tiles: SaltedTable, documents: DataFrame) -> DataFrame:
+    """Add columns of ``documents`` to the members of tiles; while those are few, no other document is shuffled."""
+    wanted = broadcast_if_small(tiles.rows.select("doc_id"), tiles.count)
+    return tiles.join(keep_matching(documents, wanted, ["doc_id"]), ["doc_id"])
+
+
 def _links(tiles: DataFrame, originals: DataFrame, texts: DataFrame, minhash: MinHash) -> tuple[DataFrame, int]:
     """Screen tiles by signature, fetch the texts of likely matches, and return the confirmed links and their number."""
     stored = SaltedTable.of(tiles)
-    signed = stored.join(originals.drop("content"), ["doc_id"])
+    signed = _with_documents(stored, originals.drop("content"))
     likely = SaltedTable.of(map_groups(signed, "tile", minhash.screen, "tile long, doc_id long, partners array<long>"))
-    needed = texts.join(broadcast_if_small(likely.rows.select("doc_id"), likely.count), "doc_id", "left_semi")
-    confirmed = map_groups(likely.join(needed, ["doc_id"]), "tile", minhash.confirm, "src long, dst long")
-    links = materialize_counted(confirmed)
+    with_texts = _with_documents(likely, texts)
+    links = materialize_counted(map_groups(with_texts, "tile", minhash.confirm, "src long, dst long"))
     discard(stored.rows, likely.rows)
     return links
 
