@@ -1,13 +1,13 @@
 """All conversations, calls and results in this module are made up for the tests."""
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, table
 from tests.support import read_rows
-from tidewell.llm import jobs
+from tidewell.llm import chats, jobs
 from tidewell.llm.chats import format_chats
 from tidewell.llm.tool_schemas import canonical, parse_object, violations
 
@@ -45,7 +45,7 @@ def outline(row):
 
 @pytest.fixture(scope="module")
 def formatted(spark):
-    chats = {
+    samples = {
         "simple": [
             ("user", "Sum?"),
             ("assistant", "Wait. " + call("a", arguments='{"unit":"é","terms":[2.0]}')),
@@ -74,9 +74,9 @@ def formatted(spark):
             ("user", call("quoted")),
         ],
     }
-    rows = [(number, turn, *said) for number, chat in enumerate(chats.values()) for turn, said in enumerate(chat)]
+    rows = [(number, turn, *said) for number, chat in enumerate(samples.values()) for turn, said in enumerate(chat)]
     records = format_chats(table(spark, rows * 2, TURNS, ["key", "origin", "segment"]), TOOLS).collect()
-    return {list(chats)[row.conv_id]: row for row in records}
+    return {list(samples)[row.conv_id]: row for row in records}
 
 
 def test_the_job_writes_every_turn_once_and_in_order(spark, corpus_dir):
@@ -139,6 +139,19 @@ def test_a_huge_conversation_is_cut_into_segments_and_linked_across_them(spark):
     assert sum(map(outline, rows), []) == [item for i in range(1_000) for item in ([f"c{i}"], f"c{i}")]
 
 
+def test_an_oversized_segment_is_written_turn_by_turn_and_stays_linked(spark, monkeypatch):
+    monkeypatch.setattr(chats, "MAX_SEGMENT_BYTES", 2_000)
+    ties = [(1, 0, "user", f"tie {i}") for i in range(100)]
+    exchanges = [(n, *said) for n in (1, 2) for said in [(1, "assistant", call("a")), (2, "tool", result("a"))]]
+    rows = format_chats(table(spark, ties + exchanges, TURNS), TOOLS).collect()
+    assert Counter((row.conv_id, row.first_turn, row.n_messages, row.valid) for row in rows) == {
+        (1, 0, 1, True): 100,
+        (1, 1, 2, True): 1,
+        (1, 2, 0, True): 1,
+        (2, 1, 2, True): 1,
+    }
+
+
 def test_nulls_ties_long_texts_and_an_empty_table(spark):
     long_call = call("big", arguments={"terms": [1], "unit": "<b>" * 50_000})
     rows = [(1, i, "user", text) for i, text in enumerate(ODD_TEXTS)] + [(2, 0, "assistant", long_call)]

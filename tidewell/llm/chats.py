@@ -8,7 +8,7 @@ in segments of turns, and each result moves to the segment of its call.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from graphlib import CycleError, TopologicalSorter
 
 import pyarrow as pa
@@ -18,6 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidewell.functions.strings import find_all
 from tidewell.llm.tool_schemas import canonical, check_supported, parse_object, violations
+from tidewell.operators.joins import broadcast_if_small, enrich
+from tidewell.runtime import materialize_counted
 
 CALL, RESULT = (f"(?s)<{tag}>((?:[^<]++|<(?!/?{tag}>))*+)</{tag}>" for tag in ("tool_call", "tool_result"))
 
@@ -25,6 +27,7 @@ RECORDS = pa.schema(
     {
         "conv_id": pa.int64(),
         "segment": pa.int64(),
+        "first_turn": pa.int64(),
         "n_messages": pa.int64(),
         "n_calls": pa.int64(),
         "n_linked": pa.int64(),
@@ -33,6 +36,8 @@ RECORDS = pa.schema(
     }
 )
 RECORDS_PER_BATCH = 256
+MAX_SEGMENT_BYTES = 16 << 20
+TURN_BYTES = 64
 
 
 def _tagged(turns: DataFrame, role: str, pattern: str) -> DataFrame:
@@ -71,6 +76,23 @@ def _facts(turns: DataFrame) -> DataFrame:
     )
 
 
+def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Gather the ``turns`` and ``facts`` of each segment; an unnumbered or oversized one goes turn by turn."""
+    said = turns.selectExpr("conv_id", "turn", "xxhash64(text) as version", "struct(turn, role, text, version) as said")
+    facts = _facts(turns).selectExpr("conv_id", "origin.turn", "origin.version", "struct(origin, kind, detail) as fact")
+    segment = F.floor(F.col("turn").cast("decimal(20)") / segment_turns).cast("bigint").alias("segment")
+    sizes = turns.groupBy("conv_id", segment).agg(F.sum(F.octet_length("text") + TURN_BYTES).alias("size"))
+    oversized = broadcast_if_small(*materialize_counted(sizes.where(F.col("size") > MAX_SEGMENT_BYTES)))
+    rows = said.unionByName(facts, allowMissingColumns=True).select("*", segment)
+    apart = F.when(F.isnull("segment") | F.isnotnull("size"), F.struct("turn", "version")).alias("apart")
+    groups = enrich(rows, oversized, ["conv_id", "segment"], match_nulls=True).groupBy("conv_id", "segment", apart)
+    return groups.agg(
+        F.min("turn").alias("first_turn"),
+        F.sort_array(F.collect_set("said")).alias("turns"),
+        F.collect_set("fact").alias("facts"),
+    ).drop("apart")
+
+
 class _Record:
     """The messages of one segment, and what was found wrong on the way."""
 
@@ -113,7 +135,7 @@ class _Record:
         if content or len(parts) == 1:
             self.messages.append({"role": role, "content": content})
 
-    def _add_wave(self, content: str, calls: list[dict], report) -> None:
+    def _add_wave(self, content: str, calls: list[dict], report: Callable[[str], None]) -> None:
         """Write calls that can run side by side as one message, followed by their results."""
         requests = [{"id": call["id"], "name": call["name"], "arguments": _arguments(call)} for call in calls]
         self.messages.append({"role": "assistant", "content": content, "tool_calls": requests})
@@ -144,7 +166,7 @@ def _arguments(call: dict):
     return arguments if unwrapped is None else unwrapped
 
 
-def _in_waves(calls: Mapping[str, dict], report) -> Iterator[list[str]]:
+def _in_waves(calls: Mapping[str, dict], report: Callable[[str], None]) -> Iterator[list[str]]:
     """Order a turn's calls topologically, as written within a wave; those that wait on a cycle come last."""
     for call_id, call in calls.items():
         for missing in sorted(call["waits_for"] - calls.keys()):
@@ -167,8 +189,9 @@ def format_chats(conversations: DataFrame, tools: Mapping[str, Mapping], segment
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. A record is ``{"messages": […]}``. A turn's
     calls are split into waves that depend only on earlier ones; each wave is an assistant message followed by its
-    results. A row also has ``n_messages``, ``n_calls``, ``n_linked``, the list of ``problems``, and ``valid`` if
-    that is empty. Malformed tags, calls that reuse an id and results without a call are reported and left out.
+    results. A row also has its ``first_turn``, ``n_messages``, ``n_calls``, ``n_linked``, the list of ``problems``,
+    and ``valid`` if that is empty. Malformed tags, calls that reuse an id and results without a call are reported
+    and left out. A segment of over ``MAX_SEGMENT_BYTES`` gives one record per turn.
 
     Repeated rows count once, and different rows with one turn number are ordered by role and text. A null text is
     empty. Null or unknown roles are kept and reported; so are turns without a number, each in a record of its own
@@ -177,14 +200,6 @@ def format_chats(conversations: DataFrame, tools: Mapping[str, Mapping], segment
     for schema in tools.values():
         check_supported(schema)
     turns = conversations.selectExpr("bigint(conv_id) conv_id", "bigint(turn) turn", "role", "ifnull(text, '') text")
-    said = turns.selectExpr("conv_id", "struct(turn, role, text, xxhash64(text) as version) as said")
-    facts = _facts(turns).select("conv_id", F.struct("origin", "kind", "detail").alias("fact"))
-    turn, version = (F.coalesce(f"said.{name}", f"fact.origin.{name}") for name in ("turn", "version"))
-    segments = (
-        said.unionByName(facts, allowMissingColumns=True)
-        .groupBy("conv_id", F.floor(turn / segment_turns).alias("segment"), F.when(turn.isNull(), version))
-        .agg(F.sort_array(F.collect_set("said")).alias("turns"), F.collect_set("fact").alias("facts"))
-    )
 
     def write(segment: dict) -> dict:
         record = _Record(segment["facts"], tools)
@@ -199,5 +214,5 @@ def format_chats(conversations: DataFrame, tools: Mapping[str, Mapping], segment
                 written = [write(segment) for segment in batch.slice(start, RECORDS_PER_BATCH).to_pylist()]
                 yield pa.RecordBatch.from_pylist(written, RECORDS)
 
-    records = segments.select("conv_id", "segment", "turns", "facts").mapInArrow(write_all, from_arrow_schema(RECORDS))
+    records = _segments(turns, segment_turns).mapInArrow(write_all, from_arrow_schema(RECORDS))
     return records.withColumn("valid", F.size("problems") == 0)
