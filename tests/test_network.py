@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, assert_rows, open_tables, read_row
 from tidewell.operators import joins
 from tidewell.operators.graph import cliques, memberships
 from tidewell.operators.graph.betweenness import betweenness
+from tidewell.operators.graph.closeness import closeness
 from tidewell.operators.graph.components import connected_components
 from tidewell.operators.graph.eigenvector import eigenvector_centrality
 from tidewell.operators.graph.network import Network, clustering, degrees, heaviest_edges, k_core, repeated_edges
@@ -182,8 +183,9 @@ def test_heavy_edges_of_overlapping_large_groups(overlapping):
     assert_rows(heaviest_edges(members, 5, large_group=6), [(*edge, place) for place, edge in enumerate(edges[:5], 1)])
 
 
-def test_betweenness_in_batches_of_sources(overlapping):
-    _, stored, graph = overlapping
+def test_betweenness_and_closeness_in_batches_of_sources(overlapping):
+    members, stored, graph = overlapping
+    assert_rows(closeness(members, 50), [(node, *row) for node, row in plain.closeness(graph).items()])
     assert_rows(betweenness(stored, sources_per_batch=50), plain.betweenness(graph).items())
 
 

@@ -1,8 +1,10 @@
 """The general table operators, on rows small enough to work out by hand."""
 
+import math
 import random
 from collections import Counter
 from itertools import accumulate
+from statistics import correlation
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +53,14 @@ def test_correlation_skips_incomplete_pairs_and_constant_columns(spark):
     assert_rows(matrix, [(a, b, known.get(a + b)) for a in "xyc" for b in "xyc"])
 
 
+def test_correlation_pools_tasks_without_losing_precision(spark):
+    columns = ["1e9D + id as x", "sin(id) + id / 500 as y", "if(id % 2 = 0, 0.1D, -id) z", "if(id % 2 = 0, id, null) w"]
+    matrix = summaries.correlation_matrix(spark.range(0, 1_000, 1, 7).selectExpr(*columns), list("xyzw"))
+    found, steps = {row.column_a + row.column_b: row.r for row in matrix.collect()}, range(1_000)
+    assert found["xy"] == pytest.approx(correlation(steps, [math.sin(i) + i / 500 for i in steps]), rel=1e-9)
+    assert found["zw"] is None and found["zx"] is not None
+
+
 def test_null_keys_match_only_on_request(spark):
     left = local_table(spark, [(None,), (1,)], "key int")
     right = local_table(spark, [(None, "none"), (2, "two")], "key int, name string")

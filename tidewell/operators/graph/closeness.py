@@ -4,6 +4,8 @@ Searching from every node is exact and quadratic. Searching from a fixed number
 estimates closeness at a cost linear in the number of memberships.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tidewell.operators.graph.components import membership_components
 from tidewell.operators.graph.memberships import Relay
 from tidewell.operators.joins import SaltedTable
 from tidewell.operators.ordering import top_per_group, with_position
-from tidewell.runtime import discard, materialize_counted, materialize_measured
+from tidewell.runtime import discard, materialize, materialize_counted, materialize_measured
 
 LEVELS_PER_JOB = 5
 
@@ -40,18 +42,28 @@ def _distance_totals(members: SaltedTable, sources: DataFrame) -> DataFrame:
         state, (moving,) = materialize_measured(state, moving=F.expr("count_if(fresh != 0)"))
         discard(previous)
         done += LEVELS_PER_JOB
-    return state.groupBy("id").agg(
+    totals = state.groupBy("id").agg(
         F.expr("sum(bit_count(seen)) as n_sources"),
         F.sum("total").alias("total_distance"),
         F.max("farthest").alias("eccentricity"),
     )
+    stored = materialize(totals)
+    discard(state)
+    return stored
 
 
-def closeness(members: SaltedTable) -> DataFrame:
+def closeness(members: SaltedTable, sources_per_batch: int = 4_096) -> DataFrame:
     """Return exact distance totals, ``eccentricity`` and ``closeness``, scaled down in small components."""
     nodes = with_position(members.rows.select("id").distinct(), ["id"])
-    totals = _distance_totals(members, nodes).withColumn("n_reached", F.expr("n_sources - 1"))
-    score = f"n_reached / total_distance * (n_reached / {nodes.count() - 1}) as closeness"
+    n, batch = nodes.count(), F.expr(f"(position - 1) div {sources_per_batch}")
+    totals = _distance_totals(members, nodes.where(batch == 0))
+    for number in range(1, math.ceil(n / sources_per_batch)):
+        both = totals.union(_distance_totals(members, nodes.where(batch == number))).groupBy("id")
+        combined = both.agg(F.sum("n_sources"), F.sum("total_distance"), F.max("eccentricity"))
+        totals, previous = materialize(combined.toDF(*totals.columns)), totals
+        discard(previous)
+    totals = totals.withColumn("n_reached", F.expr("n_sources - 1"))
+    score = f"n_reached / total_distance * (n_reached / {n - 1}) as closeness"
     return totals.selectExpr("id", "n_reached", "total_distance", "eccentricity", score)
 
 
