@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrow import list_lengths, to_lists
@@ -26,10 +26,11 @@ from tidewell.llm.batches import binary_column, bounds_of, flat_bytes, map_group
 from tidewell.llm.corpus import id_and_text
 from tidewell.llm.suffix_array import HASHED_AT_ONCE, SuffixArray, window_hashes
 from tidewell.operators.joins import SaltedTable, append, broadcast_if_small
-from tidewell.runtime import discard, materialize, materialize_counted
+from tidewell.runtime import discard, materialize, materialize_counted, materialize_measured, parallelism
 
-# A suffix array covers one to two times this much text.
+# A suffix array covers up to twice this much text.
 PART_BYTES = 2 << 20
+FAIR_SLACK = 16 << 10
 OCCURRENCES_PER_BATCH = 500_000
 
 # Spreads the later sections of a document over the range of ids; two sections may share a home without harm.
@@ -206,7 +207,7 @@ def _sections(docs: DataFrame, min_length: int) -> DataFrame:
     long_enough = texts.where(F.isnotnull("doc_id") & (F.length("text") >= min_length))
     starts = F.sequence(F.lit(0).cast("bigint"), F.length("text") - min_length, F.lit(step))
 
-    def section(start):
+    def section(start: Column) -> Column:
         return F.struct(start.alias("start"), F.substring("text", start + 1, step + min_length - 1).alias("text"))
 
     return long_enough.select("doc_id", F.inline(F.transform(starts, section)))
@@ -224,8 +225,13 @@ def _search(docs: DataFrame, min_length: int, report: Callable[[_Search], Iterat
 
     sections, anchor_length, reports = _sections(docs, min_length), max(8, min_length // 3 // 8 * 8), []
     while True:
-        routed = SaltedTable.of(_route(sections, min_length, anchor_length))
-        sizes = routed.rows.groupBy("home").agg(F.expr(f"sum(length(text)) div {PART_BYTES} as n_parts"))
+        size = F.coalesce(F.sum(F.length("text")), F.lit(0))
+        stretches = _route(sections, min_length, anchor_length)
+        stretches, (n_stretches, n_bytes) = materialize_measured(stretches, n=F.count("*"), size=size)
+        routed = SaltedTable(stretches, n_stretches)
+        # The first pass also splits a home that would fit in a task but outweighs a task's fair share.
+        part_bytes = PART_BYTES if reports else min(PART_BYTES, n_bytes // parallelism(docs.sparkSession) + FAIR_SLACK)
+        sizes = routed.rows.groupBy("home").agg(F.floor(size / part_bytes).alias("n_parts"))
         crowded, n_crowded = materialize_counted(sizes.where("n_parts > 1"))
         parts = routed.join(broadcast_if_small(crowded, n_crowded), ["home"], "left").selectExpr(
             "xxhash64(home, pmod(xxhash64(doc_id, start), n_parts)) as part",
