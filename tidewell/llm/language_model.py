@@ -146,7 +146,7 @@ def _count_extensions(stream: DataFrame, levels: list[Level], n_shards: int, at_
             keys, counts = np.unique(_extensions(states, symbols)[2], return_counts=True)
             yield from packets.pack(keys, counts, n_shards).to_batches()
 
-    return packets.sum_by_key(stream.mapInArrow(count, packets.PACKETS), at_least).toArrow().sort_by("key")
+    return packets.sum_by_key(stream.mapInArrow(count, packets.PACKETS), n_shards, at_least).toArrow().sort_by("key")
 
 
 @dataclass(frozen=True)
@@ -170,7 +170,8 @@ class SuffixTreeModel:
             for block in text_slices(batches, 2 * block_bytes):
                 yield from packets.pack(*np.unique(_tokens(block)[0], return_counts=True), n_shards).to_batches()
 
-        model = cls._with_root(materialize(packets.sum_by_key(texts.mapInArrow(count, packets.PACKETS))), growth)
+        word_counts = materialize(packets.sum_by_key(texts.mapInArrow(count, packets.PACKETS), n_shards))
+        model = cls._with_root(word_counts, growth)
         common_words = model.common_words
 
         def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ one value per key; the keys need not travel back, since the block can derive the
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewell.llm.batches import binary_column, flat_bytes, run_bounds
+from tidewell.runtime import parallelism
 
 BLOCK_BYTES = 8 << 20
 ROW_BYTES = 32
+# Beyond this many tasks per shuffle partition of the session, a task takes several blocks, one after the other.
+TASKS_PER_PARTITION = 4
 
 PACKETS = "block int, shard int, keys binary, values binary"
 REPLIES = "block int, shard int, values binary"
@@ -59,6 +63,12 @@ def _unpack(column: pa.ChunkedArray) -> np.ndarray:
     return flat_bytes(column)[0].view(np.int64)
 
 
+def _evenly_grouped(df: DataFrame, number: str, n_groups: int) -> GroupedData:
+    # Hashing so few groups would give some tasks several and others none.
+    n_tasks = min(n_groups, TASKS_PER_PARTITION * parallelism(df.sparkSession))
+    return df.repartitionById(n_tasks, number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class Blocks:
     """Rows with a ``text``, to be dealt into ``count`` blocks, which correspond with as many shards."""
@@ -80,7 +90,7 @@ class Blocks:
         and the rows of ``known`` whose ``key`` belongs to it, and gives one value per key that was sent. ``finish``
         gets a block and its replies, and gives the rows of the result.
         """
-        n_shards = self.count
+        n_shards, grouped = self.count, partial(_evenly_grouped, n_groups=self.count)
 
         def send(block: pa.Table) -> pa.Table:
             return pack(*ask(block), n_shards, block["block"][0].as_py())
@@ -99,22 +109,18 @@ class Blocks:
             return finish(block, in_order_of)
 
         block = F.pmod(F.xxhash64(*self.rows.columns), F.lit(self.count)).cast("int")
-        blocks = self._one_task_per(self.rows.withColumn("block", block), "block")
-        questions = self._one_task_per(blocks.applyInArrow(send, PACKETS), "shard")
+        blocks = grouped(self.rows.withColumn("block", block), "block")
+        questions = grouped(blocks.applyInArrow(send, PACKETS), "shard")
         if known is None:
             answers = questions.applyInArrow(lambda packets: reply(packets), REPLIES)
         else:
             shard = (F.pmod("key", F.lit(SHARD_PRIME)) % n_shards).cast("int")
-            with_facts = questions.cogroup(self._one_task_per(known.withColumn("shard", shard), "shard"))
+            with_facts = questions.cogroup(grouped(known.withColumn("shard", shard), "shard"))
             answers = with_facts.applyInArrow(lambda packets, facts: reply(packets, facts), REPLIES)
-        return blocks.cogroup(self._one_task_per(answers, "block")).applyInArrow(receive, schema)
-
-    def _one_task_per(self, df: DataFrame, number: str) -> GroupedData:
-        # Hashing so few groups would give some tasks several and others none.
-        return df.repartitionById(self.count, number).groupBy(number)
+        return blocks.cogroup(grouped(answers, "block")).applyInArrow(receive, schema)
 
 
-def sum_by_key(packets: DataFrame, at_least: int = 1) -> DataFrame:
+def sum_by_key(packets: DataFrame, n_shards: int, at_least: int = 1) -> DataFrame:
     """Add up the values of all packets into rows of ``key`` and ``total``, for totals of ``at_least``."""
 
     def add(shard: pa.Table) -> pa.Table:
@@ -123,4 +129,4 @@ def sum_by_key(packets: DataFrame, at_least: int = 1) -> DataFrame:
         np.add.at(totals, places, _unpack(shard["values"]))
         return pa.table({"key": keys, "total": totals}).filter(totals >= at_least)
 
-    return packets.groupBy("shard").applyInArrow(add, "key long, total long")
+    return _evenly_grouped(packets, "shard", n_shards).applyInArrow(add, "key long, total long")
