@@ -68,7 +68,7 @@ def materialize(df: DataFrame) -> DataFrame:
     supports column pruning, which keeps the joins of iterative jobs well planned.
     """
     path = scratch_path(df.sparkSession)
-    df.write.parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _scratch_tables[stored] = path
     return stored
