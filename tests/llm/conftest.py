@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import duckdb
 import pytest
 
@@ -8,13 +5,8 @@ from tests.support import read_rows
 
 
 @pytest.fixture(scope="session")
-def corpus_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
-
-
-@pytest.fixture(scope="session")
-def documents(corpus_dir):
-    return {row["doc_id"]: row for row in read_rows(f"{corpus_dir}/documents.parquet")}
+def documents(given_dir):
+    return {row["doc_id"]: row for row in read_rows(f"{given_dir}/documents.parquet")}
 
 
 @pytest.fixture(scope="session")
@@ -23,12 +15,12 @@ def texts(documents):
 
 
 @pytest.fixture(scope="session")
-def labels(corpus_dir):
-    return {row["doc_id"]: row for row in read_rows(f"{corpus_dir}/labels.parquet")}
+def labels(given_dir):
+    return {row["doc_id"]: row for row in read_rows(f"{given_dir}/labels.parquet")}
 
 
 @pytest.fixture(scope="session")
-def corpus_duck(corpus_dir):
+def corpus_duck(given_dir):
     connection = duckdb.connect(config={"threads": 2})
-    connection.execute(f"CREATE VIEW documents AS FROM '{corpus_dir}/documents.parquet'")
+    connection.execute(f"CREATE VIEW documents AS FROM '{given_dir}/documents.parquet'")
     return connection

@@ -79,12 +79,12 @@ def formatted(spark):
     return {list(samples)[row.conv_id]: row for row in records}
 
 
-def test_the_job_writes_every_turn_once_and_in_order(spark, corpus_dir):
+def test_the_job_writes_every_turn_once_and_in_order(spark, given_dir):
     turns, written = defaultdict(set), defaultdict(list)
-    for row in read_rows(f"{corpus_dir}/conversations.parquet"):
+    for row in read_rows(f"{given_dir}/conversations.parquet"):
         if row["turn"] is not None:
             turns[row["conv_id"]].add((row["turn"], row["role"] or "", row["text"] or ""))
-    for row in jobs.chat_records(spark, corpus_dir).dropna(subset="segment").orderBy("segment").collect():
+    for row in jobs.chat_records(spark, given_dir).dropna(subset="segment").orderBy("segment").collect():
         assert canonical(json.loads(row.record)) == row.record
         written[row.conv_id] += [(said["role"] or "", said["content"]) for said in json.loads(row.record)["messages"]]
     assert written == {conv_id: [said[1:] for said in sorted(found)] for conv_id, found in turns.items()}

@@ -9,10 +9,10 @@ from tidewell.llm.decontamination import Overlap, benchmark_overlaps, contaminat
 ITEMS = "item_id bigint, text string"
 
 
-def test_the_job_flags_what_a_search_of_all_alignments_finds(spark, corpus_dir, texts):
-    items = {row["item_id"]: row["text"] for row in read_rows(f"{corpus_dir}/benchmark.parquet")}
+def test_the_job_flags_what_a_search_of_all_alignments_finds(spark, given_dir, texts):
+    items = {row["item_id"]: row["text"] for row in read_rows(f"{given_dir}/benchmark.parquet")}
     expected = sorted(plain.benchmark_overlaps(texts, items), key=lambda row: (row[3], -row[1]))
-    found = by_id(jobs.benchmark_leaks(spark, corpus_dir))
+    found = by_id(jobs.benchmark_leaks(spark, given_dir))
     flagged = {doc_id: (row.item_id, row.matched_words) for doc_id, row in found.items() if row.contaminated}
     assert found.keys() == texts.keys() and flagged
     assert flagged == {doc_id: (item_id, matched) for doc_id, item_id, _, matched, *_ in expected}

@@ -76,7 +76,7 @@ def model(spark, training_texts):
     return SuffixTreeModel.fit(table(spark, enumerate([*training_texts, *ODD_TEXTS]), clashing=["block", "key"]))
 
 
-def test_the_job_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, corpus_dir, texts):
+def test_the_job_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, given_dir, texts):
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
     counts = Counter(token for doc_id, text in texts.items() if doc_id not in held_out for token in tokens(text))
     n, expected = counts.total(), []
@@ -84,7 +84,7 @@ def test_the_job_has_exact_base_scores_and_beats_them_on_held_out_texts(spark, c
         found = [counts[token] for token in tokens(text)]
         base_score = sum(math.log10((c + 0.1) / (n + 0.1 * (len(counts) + 1))) for c in found)
         expected.append((doc_id, doc_id in held_out, len(found), sum(map(bool, found)), n, base_score))
-    result = jobs.language_model_scores(spark, corpus_dir).cache()
+    result = jobs.language_model_scores(spark, given_dir).cache()
     assert result.columns[:7] == ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     assert_rows(result.select(result.columns[:6]), expected)
     assert result.where("held_out").selectExpr("sum(score - base_score) / sum(n_tokens)").first()[0] > 0.1

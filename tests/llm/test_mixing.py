@@ -40,8 +40,8 @@ def assert_fair(rows):
         assert all(abs(done[source] - share * (slot + 1)) < 1 for source, share in shares.items())
 
 
-def test_the_job_places_every_document_fairly(spark, corpus_dir, documents):
-    result = jobs.source_mixture(spark, corpus_dir)
+def test_the_job_places_every_document_fairly(spark, given_dir, documents):
+    result = jobs.source_mixture(spark, given_dir)
     rows = result.collect()
     assert sorted(row.doc_id for row in rows) == sorted(documents)
     assert len({row.position for row in rows}) == len(rows) and sum(row.selected for row in rows) > len(rows) / 2

@@ -42,8 +42,8 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert len(sources) == 12 and sources["s0"] / sources.total() == pytest.approx(0.2, abs=0.05)
 
 
-def test_the_whole_run_gives_an_ordered_stream_of_clean_documents(spark, corpus_dir, documents, labels):
-    rows = by_id(corpus_pipeline.run(spark, corpus_dir))
+def test_the_whole_run_gives_an_ordered_stream_of_clean_documents(spark, given_dir, documents, labels):
+    rows = by_id(corpus_pipeline.run(spark, given_dir))
     assert len(documents) / 3 < len(rows) == len({row.position for row in rows.values()})
     assert max(Counter(row.text for row in rows.values() if row.text).values()) == 1
     assert sum(labels[i]["quality"] == 0 or labels[i]["toxic"] == 1 for i in rows.keys() & labels) <= 0.02 * len(rows)

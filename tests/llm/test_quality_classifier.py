@@ -12,15 +12,15 @@ LABELS = "doc_id bigint, quality int, toxic int"
 SCORES = "doc_id bigint, host string, path string, p_clean double"
 
 
-def test_the_job_judges_every_document(spark, corpus_dir, documents):
-    rows = by_id(jobs.quality_scores(spark, corpus_dir))
+def test_the_job_judges_every_document(spark, given_dir, documents):
+    rows = by_id(jobs.quality_scores(spark, given_dir))
     assert rows.keys() == documents.keys()
     assert all(0 <= row.quality <= 1 and row.kept == (row.quality >= 0.5) for row in rows.values())
 
 
-def test_held_out_junk_and_abuse_are_rejected_and_clean_documents_kept(spark, corpus_dir, labels, texts):
-    docs = load(spark, corpus_dir, "documents")
-    evidence = TextEvidence.fit(docs, load(spark, corpus_dir, "labels").where("doc_id % 4 != 0"))
+def test_held_out_junk_and_abuse_are_rejected_and_clean_documents_kept(spark, given_dir, labels, texts):
+    docs = load(spark, given_dir, "documents")
+    evidence = TextEvidence.fit(docs, load(spark, given_dir, "labels").where("doc_id % 4 != 0"))
     rows = by_id(classify_quality(docs, evidence))
 
     def kept_share(**marks):

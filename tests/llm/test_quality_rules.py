@@ -12,8 +12,8 @@ SCHEMA = "doc_id bigint, lang string, text string"
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
-def test_the_job_counts_exactly_and_agrees_with_the_labels(spark, corpus_dir, texts, labels):
-    result = jobs.quality_rules(spark, corpus_dir)
+def test_the_job_counts_exactly_and_agrees_with_the_labels(spark, given_dir, texts, labels):
+    result = jobs.quality_rules(spark, given_dir)
     assert result.dtypes[:8] == list(zip([*BASE, "kept"], ["bigint"] * 6 + ["boolean"] * 2))
     assert_rows(result.select(BASE), [(doc_id, *plain.base_measures(text)) for doc_id, text in texts.items()])
     assert_native(result)

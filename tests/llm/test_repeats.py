@@ -22,8 +22,8 @@ def expected_rows(texts, length):
     return [(doc_id, *outcome) for doc_id, outcome in plain.remove_repeats(texts, length).items()]
 
 
-def test_the_job_matches_a_set_of_all_windows(spark, corpus_dir, texts):
-    result = jobs.repeat_removal(spark, corpus_dir)
+def test_the_job_matches_a_set_of_all_windows(spark, given_dir, texts):
+    result = jobs.repeat_removal(spark, given_dir)
     assert result.schema.simpleString() == (
         "struct<doc_id:bigint,n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept_sha256:string>"
     )

@@ -30,8 +30,8 @@ def counter(model_path):
     return token_counts._PrefixCounter(Path(model_path).read_bytes())
 
 
-def test_the_job_counts_as_the_tokenizer_does(spark, corpus_dir, texts, count):
-    result = jobs.token_counts(spark, corpus_dir)
+def test_the_job_counts_as_the_tokenizer_does(spark, given_dir, texts, count):
+    result = jobs.token_counts(spark, given_dir)
     assert_columns(result, "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean, fitting_chars bigint")
     rows = result.collect()
     assert len(rows) == len(texts)

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.functions.arrays import let
 from tidewell.functions.arrow import list_lengths, to_lists
 from tidewell.llm import packets
 from tidewell.llm.batches import binary_column, bounds_of, flat_bytes, map_groups, ranges, text_slices
@@ -207,10 +208,13 @@ def _sections(docs: DataFrame, min_length: int) -> DataFrame:
     long_enough = texts.where(F.isnotnull("doc_id") & (F.length("text") >= min_length))
     starts = F.sequence(F.lit(0).cast("bigint"), F.length("text") - min_length, F.lit(step))
 
-    def section(start: Column) -> Column:
-        return F.struct(start.alias("start"), F.substring("text", start + 1, step + min_length - 1).alias("text"))
+    def cut(text: Column) -> Column:
+        def section(start: Column) -> Column:
+            return F.struct(start.alias("start"), F.substring(text, start + 1, step + min_length - 1).alias("text"))
 
-    return long_enough.select("doc_id", F.inline(F.transform(starts, section)))
+        return F.transform(starts, section)
+
+    return long_enough.select("doc_id", F.inline(let("text", cut)))
 
 
 def _search(docs: DataFrame, min_length: int, report: Callable[[_Search], Iterator[pa.RecordBatch]]) -> DataFrame:
