@@ -276,7 +276,7 @@ def _remaining_tiles(mixed: DataFrame) -> DataFrame:
 
 def _with_documents(tiles: SaltedTable, documents: DataFrame) -> DataFrame:
     """Add columns of ``documents`` to the members of tiles; while those are few, no other document is shuffled."""
-    wanted = broadcast_if_small(tiles.rows.select("doc_id"), tiles.count)
+    wanted = broadcast_if_small(tiles.rows.select("doc_id").distinct(), tiles.count)
     return tiles.join(keep_matching(documents, wanted, ["doc_id"]), ["doc_id"])
 
 
@@ -301,8 +301,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     ``component_id`` is the smallest id that a chain of links reaches, and that document is the one ``kept``. Words
     lie between ASCII white space, with A to Z lower-cased. A text with too few words is one shingle. A null or
-    wordless text has none and is linked with nothing. So is a row without an id, which is kept. Rows that share an
-    id are one document and get the same component.
+    wordless text has none and is linked with nothing. So is a row without an id, which is kept. Repeated rows get the
+    same result.
     """
     sketched = SaltedTable.of(sketches(docs, minhash))
     linkable = F.expr("n_shingles > 0 and doc_id is not null")
