@@ -54,8 +54,9 @@ def test_slots_are_those_of_a_step_by_step_schedule(spark, weights):
     sizes = {"a": 1_500, "b": 400, "c": 200, "d": 151, "e": 200}
     rows = mix_sources(collection(spark, **sizes), weights, block_size=3).collect()
     order = dict(sorted((row.slot, row.source) for row in rows if row.selected))
-    assert list(order.values()) == earliest_deadline_first(weights, {name: -(-n // 3) for name, n in sizes.items()})
+    assert list(order.values()) == earliest_deadline_first(weights, {name: n // 3 for name, n in sizes.items()})
     assert max(Counter(row.slot for row in rows).values()) == 3
+    assert set(Counter(row.slot for row in rows if row.selected).values()) == {3}
     assert_fair(rows)
 
 

@@ -75,8 +75,9 @@ def mix_sources(
 
     - ``target_share``, and the row's ``block`` within its source; only the last block may be short;
     - the block's ``release``, ``deadline`` and ``slot``, and the row's ``position`` in the stream, all from 0;
-    - ``selected``: whether the slot comes before the first one for which a source has no block left. The selected
-      rows are the mixture. The others continue it, with gaps where sources have run out.
+    - ``selected``: whether the slot comes before the first one for which a source has no full block left; a
+      source too small for any gives its short one. The selected rows are the mixture. The others continue it, with
+      gaps where sources have run out.
 
     Rows of a source without weight have nulls there and are not selected. Repeated rows and rows without an id are
     placed like any other, and texts are not looked at.
@@ -105,7 +106,7 @@ def mix_sources(
         slot = F.expr(f"block div part * {period} + offset")
         return turns.join(schedule, ["stream", "turn"], "left").withColumn("slot", slot)
 
-    supplies = rows.groupBy("stream").agg(F.ceil(F.count("*") / block_size).alias("block"))
+    supplies = rows.groupBy("stream").agg(F.expr(f"greatest(count(*) div {block_size}, 1) as block"))
     first_missing = docs.sparkSession.range(len(parts)).selectExpr("int(id) as stream").join(supplies, "stream", "left")
     end = with_slot(first_missing.fillna(0)).agg(F.min("slot")).first()[0]
 
