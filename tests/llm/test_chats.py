@@ -9,7 +9,7 @@ from tests.llm.samples import ODD_TEXTS, table
 from tests.support import read_rows
 from tidewell.llm import chats, jobs
 from tidewell.llm.chats import format_chats
-from tidewell.llm.tool_schemas import canonical, parse_object, violations
+from tidewell.llm.tool_schemas import canonical, check_supported, parse_object, violations
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 TOOLS = {
@@ -174,7 +174,28 @@ def test_nulls_ties_long_texts_and_an_empty_table(spark):
     ],
 )
 def test_schema_violations(arguments, expected):
-    assert list(violations(arguments, TOOLS["add"])) == expected
+    assert violations(arguments, TOOLS["add"]) == expected
+
+
+@pytest.mark.parametrize(
+    ("schema", "good", "bad", "expected"),
+    [
+        ({"anyOf": [{"type": "string", "format": "date"}, {"type": "null"}]}, None, 1, "$: anyOf"),
+        ({"oneOf": [{"minimum": 2}, {"maximum": 4}]}, 5, 3, "$: oneOf"),
+        ({"allOf": [{"exclusiveMinimum": 0}, {"exclusiveMaximum": 1}]}, 0.5, 1, "$: exclusiveMaximum"),
+        ({"not": {"const": 1}}, True, 1, "$: not"),
+        ({"multipleOf": 0.1}, 0.3, 0.35, "$: multipleOf"),
+        ({"uniqueItems": True}, [1, True], [{"a": 1, "b": 2}, {"b": 2, "a": 1}], "$: uniqueItems"),
+        ({"prefixItems": [{"type": "string"}], "items": False}, ["a"], ["a", "b"], "$[1]: unexpected"),
+        ({"minProperties": 1}, {"a": 1}, {}, "$: minProperties"),
+        ({"$ref": "#/$defs/a~1b", "$defs": {"a/b": {"const": "x"}}}, "x", "y", "$: const"),
+        ({"type": "array", "items": {"$ref": "#"}}, [[], [[]]], [[], [1]], "$[1][0]: type"),
+        ({"anyOf": [{"type": "null"}, {"$ref": "#"}]}, None, 1, "$: too deep"),
+    ],
+)
+def test_combined_and_referring_schemas(schema, good, bad, expected):
+    check_supported(schema)
+    assert violations(good, schema) == [] and violations(bad, schema) == [expected]
 
 
 @pytest.mark.parametrize(
@@ -184,6 +205,10 @@ def test_text_that_is_no_portable_json_object_is_refused(text):
     assert parse_object(text) is None
 
 
-def test_schemas_with_unsupported_keywords_are_refused(spark):
-    with pytest.raises(ValueError, match="oneOf"):
-        format_chats(table(spark, [], TURNS), {"pick": {"properties": {"a": {"oneOf": []}}}})
+@pytest.mark.parametrize(
+    ("schema", "complaint"),
+    [({"anyOf": [{"if": True}]}, "'if'"), ({"$ref": "#/$defs/lost"}, "lost"), ({"$ref": "other.json#"}, "other")],
+)
+def test_schemas_with_unsupported_keywords_or_broken_references_are_refused(spark, schema, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        format_chats(table(spark, [], TURNS), {"pick": {"properties": {"a": schema}}})

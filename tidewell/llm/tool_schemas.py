@@ -4,6 +4,8 @@ import json
 import math
 import re
 from collections.abc import Iterator, Mapping
+from fractions import Fraction
+from operator import ge, gt, le, lt
 from typing import Any
 
 JSON_TYPES = {
@@ -15,12 +17,23 @@ JSON_TYPES = {
     list: {"array"},
     dict: {"object"},
 }
-BOUNDS = {"number": ("minimum", "maximum"), "string": ("minLength", "maxLength"), "array": ("minItems", "maxItems")}
-KEYWORDS = {
-    *("type", "enum", "pattern", "items", "properties", "required", "additionalProperties"),
-    *(keyword for pair in BOUNDS.values() for keyword in pair),
-    *("title", "description", "default", "examples"),
+# For each kind of value, how it, or else its length, must compare with each keyword's limit.
+BOUNDS = {
+    "number": {"minimum": ge, "maximum": le, "exclusiveMinimum": gt, "exclusiveMaximum": lt},
+    "string": {"minLength": ge, "maxLength": le},
+    "array": {"minItems": ge, "maxItems": le},
+    "object": {"minProperties": ge, "maxProperties": le},
 }
+# The keywords that hold one schema, a list of schemas, and schemas by name.
+SINGLE_SCHEMAS = ("items", "additionalProperties", "not")
+LISTED_SCHEMAS = ("prefixItems", "allOf", "anyOf", "oneOf")
+NAMED_SCHEMAS = ("properties", "$defs", "definitions")
+ANNOTATIONS = ("$schema", "$comment", "title", "description", "default", "examples", "deprecated", "format")
+KEYWORDS = {"type", "enum", "const", "pattern", "multipleOf", "uniqueItems", "required", "$ref"}.union(
+    *BOUNDS.values(), SINGLE_SCHEMAS, LISTED_SCHEMAS, NAMED_SCHEMAS, ANNOTATIONS
+)
+
+Schema = Mapping | bool
 
 
 def _number(digits: str) -> int | float:
@@ -45,41 +58,90 @@ def parse_object(text: str) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def check_supported(schema: Mapping | bool) -> None:
-    """Refuse a schema with keywords that ``violations`` would pass over in silence."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - KEYWORDS:
-        raise ValueError(f"Unsupported schema keywords: {sorted(unknown)}")
-    others = [schema.get(keyword, True) for keyword in ("items", "additionalProperties")]
-    for inner in [*schema.get("properties", {}).values(), *others]:
-        check_supported(inner)
+def _resolve(reference: str, root: Schema) -> Schema:
+    start, *names = reference.split("/")
+    target = root if start == "#" else None
+    for name in names:
+        target = target.get(name.replace("~1", "/").replace("~0", "~")) if isinstance(target, Mapping) else None
+    if not isinstance(target, Schema):
+        raise ValueError(f"{reference} names no part of its own schema.")
+    return target
+
+
+def check_supported(root: Schema) -> None:
+    """Refuse a schema with a broken reference, or with keywords that ``violations`` would pass over in silence."""
+    waiting = [root]
+    while waiting:
+        if isinstance(schema := waiting.pop(), bool):
+            continue
+        if unknown := schema.keys() - KEYWORDS:
+            raise ValueError(f"Unsupported schema keywords: {sorted(unknown)}")
+        _resolve(schema.get("$ref", "#"), root)
+        waiting += [schema[keyword] for keyword in SINGLE_SCHEMAS if keyword in schema]
+        waiting += [inner for keyword in LISTED_SCHEMAS for inner in schema.get(keyword, [])]
+        waiting += [inner for keyword in NAMED_SCHEMAS for inner in schema.get(keyword, {}).values()]
+
+
+def _broken_keywords(value: Any, schema: Mapping) -> Iterator[str]:
+    """Check the keywords that judge a value as a whole, without a further schema."""
+    kinds = JSON_TYPES[type(value)]
+    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
+        yield "enum"
+    if "const" in schema and canonical(value) != canonical(schema["const"]):
+        yield "const"
+    if "string" in kinds and not re.search(schema.get("pattern", ""), value):
+        yield "pattern"
+    if "number" in kinds and "multipleOf" in schema and Fraction(str(value)) % Fraction(str(schema["multipleOf"])):
+        yield "multipleOf"
+    if "array" in kinds and schema.get("uniqueItems") and len(set(map(canonical, value))) < len(value):
+        yield "uniqueItems"
+    for kind in kinds & BOUNDS.keys():
+        size = value if kind == "number" else len(value)
+        yield from (name for name, holds in BOUNDS[kind].items() if name in schema and not holds(size, schema[name]))
 
 
-def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
-    """Yield ``<path>: <keyword>`` for every way in which a value breaks a schema."""
+def _violations(value: Any, schema: Schema, root: Schema, path: str) -> Iterator[str]:
+    def fits(option: Schema) -> bool:
+        return not any(_violations(value, option, root, path))
+
     if isinstance(schema, bool):
         yield from [] if schema else [f"{path}: unexpected"]
         return
-    kinds, allowed = JSON_TYPES[type(value)], schema.get("type")
-    if allowed and kinds.isdisjoint([allowed] if isinstance(allowed, str) else allowed):
+    allowed = schema.get("type")
+    if allowed and JSON_TYPES[type(value)].isdisjoint([allowed] if isinstance(allowed, str) else allowed):
         yield f"{path}: type"
         return
-    if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
-        yield f"{path}: enum"
-    if isinstance(value, str) and not re.search(schema.get("pattern", ""), value):
-        yield f"{path}: pattern"
-    for kind in kinds & BOUNDS.keys():
-        (least, most), size = BOUNDS[kind], value if kind == "number" else len(value)
-        if size < schema.get(least, size):
-            yield f"{path}: {least}"
-        if size > schema.get(most, size):
-            yield f"{path}: {most}"
+    yield from (f"{path}: {keyword}" for keyword in _broken_keywords(value, schema))
+
+    if "$ref" in schema:
+        yield from _violations(value, _resolve(schema["$ref"], root), root, path)
+    for part in schema.get("allOf", []):
+        yield from _violations(value, part, root, path)
+    if "anyOf" in schema and not any(map(fits, schema["anyOf"])):
+        yield f"{path}: anyOf"
+    if "oneOf" in schema and sum(map(fits, schema["oneOf"])) != 1:
+        yield f"{path}: oneOf"
+    if "not" in schema and fits(schema["not"]):
+        yield f"{path}: not"
+
     if isinstance(value, list):
+        leading = dict(enumerate(schema.get("prefixItems", [])))
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            yield from _violations(item, leading.get(index, schema.get("items", True)), root, f"{path}[{index}]")
     if isinstance(value, dict):
         yield from (f"{path}.{name}: required" for name in schema.get("required", []) if name not in value)
         for name in sorted(value):
             inner = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(value[name], inner, f"{path}.{name}")
+            yield from _violations(value[name], inner, root, f"{path}.{name}")
+
+
+def violations(value: Any, schema: Schema) -> list[str]:
+    """List ``<path>: <keyword>`` for every way in which a value breaks a schema.
+
+    ``format`` only annotates, as the standard has it. A value that a recursive schema cannot follow to its end is
+    ``too deep``.
+    """
+    try:
+        return list(_violations(value, schema, schema, "$"))
+    except RecursionError:
+        return ["$: too deep"]
