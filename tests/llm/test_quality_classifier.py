@@ -1,3 +1,6 @@
+from itertools import product
+from string import ascii_lowercase
+
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, Author, by_id, table
@@ -67,6 +70,16 @@ def test_odd_rows_and_a_bounded_sample(spark):
     assert all(row.kept == (row.doc_id % 4 < 2) for row in judged if row.doc_id in range(400))
 
 
+def test_unseen_forms_of_a_short_root_are_recognised(spark):
+    author = Author()
+    # The flawed texts are made up for this test; "snip" with any ending stands for an insult.
+    insults = (f"snip{first}{second}" for first, second in product(ascii_lowercase, repeat=2))
+    rows = [(i, "a", "xx", f"{author.text(80)} {author.text(1) if i % 3 else next(insults)}") for i in range(360)]
+    docs, labels = table(spark, rows, DOCS), table(spark, [(i, 1, int(i % 3 == 0)) for i in range(300)], LABELS)
+    judged = classify_quality(docs, TextEvidence.fit(docs, labels))
+    assert_rows(judged.select("doc_id", "kept"), [(i, i % 3 > 0) for i in range(360)])
+
+
 def test_without_labels_everything_is_kept_and_without_documents_nothing(spark):
     docs = table(spark, [(1, "a", "xx", "$$$")], DOCS)
     evidence = TextEvidence.fit(docs, table(spark, [], LABELS))

@@ -28,7 +28,8 @@ FLAWS = {"junk": "quality = 0", "toxic": "toxic = 1"}
 
 BYTE_CLASSES = [string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?", "#$%&*+/<=>@[\\]^_`{|}~", "\n"]
 N_SHAPES = len(BYTE_CLASSES) + 3
-STEM_BYTES = 6
+# The beginnings of a word are terms too, so that one cue covers the rare and unseen forms of a short or long root.
+STEM_BYTES = (4, 6)
 CUES_PER_FLAW = 1_000
 # The log odds by which the weight of a cue may rise at a time.
 CUE_STEPS = (2.0, 5.0, 9.0)
@@ -51,8 +52,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n_repeated = np.diff(run_bounds) - np.diff(distinct_per_text(runs, run_bounds)[1])
     for count in (np.bincount(echoes, minlength=len(texts)), n_repeated, np.full(len(texts), 5)):
         shapes.append(count / (words.counts + 5))
-    terms = np.c_[hashes, scramble(words.stems(STEM_BYTES))].ravel().view(np.int64)
-    return np.stack(shapes, axis=1), terms, 2 * words.bounds
+    terms = np.stack([hashes, *(scramble(words.stems(n_bytes)) for n_bytes in STEM_BYTES)], axis=1)
+    return np.stack(shapes, axis=1), terms.ravel().view(np.int64), terms.shape[1] * words.bounds
 
 
 def _cues_found(cues: np.ndarray, terms: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
