@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 from tests.built_tables import START
 from tests.plain_travel import Replay
 from tests.support import assert_rows, read_rows, runs, write_inputs
+from tidewell.operators import ordering
 from tidewell.operators.dialogue.slots import validate
 from tidewell.plans import assistant
 from tidewell.sources.tables import load
@@ -32,6 +33,12 @@ def test_job_matches_plain_python(result, replay, job):
     assert_rows(result, getattr(replay, job.__name__)())
 
 
+@pytest.mark.parametrize("query", [assistant.booking_checks, assistant.next_action_audit, assistant.completed_requests])
+def test_cutting_busy_hours_changes_no_result(spark, built_dir, monkeypatch, query):
+    monkeypatch.setattr(ordering, "CHUNK_ROWS", 3)
+    assert_rows(query(spark, built_dir), getattr(Replay(built_dir), query.__name__)())
+
+
 @pytest.mark.parametrize(
     "follow, folder, expected",
     [

@@ -95,6 +95,16 @@ def test_values_carry_over_chunks_without_any(spark):
     assert_rows(carried.select("t", "last"), [(0, None), (1, "a"), (15, "a"), (47, "a"), (48, None)])
 
 
+def test_a_burst_within_one_period_is_cut_into_bounded_chunks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "CHUNK_ROWS", 50)
+    rows = spark.range(1_200).selectExpr("int(id % 100 = 0) as k", "id as t", "if(id % 170 = 1, id, null) as v")
+    period = F.expr("case when t < 30 then 0 when t < 1170 then 1 else 2 end")
+    sizes = ordering.with_chunks(rows, ["k"], ["t"], period, "chunk").groupBy("k", "chunk").count()
+    assert_rows(sizes.agg(F.max("count"), F.sum("count")), [(50, 1_200)])
+    carried = ordering.carry_forward(rows, ["k"], ["t"], period, {"last": F.col("v")})
+    assert_rows(carried.select("t", "last"), [(t, t - (t - 1) % 170 if t % 100 else None) for t in range(1_200)])
+
+
 def test_splits_are_exact_and_ignore_the_layout(spark):
     rows = spark.range(90).withColumn("label", F.expr("id < 9"))
     first, second = (

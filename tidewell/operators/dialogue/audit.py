@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidewell.functions.arrays import collect_in_order, last_n
 from tidewell.functions.times import time_bucket
 from tidewell.operators.dialogue.log import CHUNK, CONVERSATION, EVENT_ORDER
-from tidewell.operators.ordering import top_per_group
+from tidewell.operators.ordering import top_per_group, with_chunks
 from tidewell.operators.text.lexicon import Lexicon
 
 MAX_HISTORY = 5
@@ -26,8 +26,9 @@ def _prescriptions(training: DataFrame) -> Lexicon:
 
 
 def _with_history(events: DataFrame) -> DataFrame:
-    """Give each event the steps just before it; an hour starts from the last steps of the hours before."""
-    steps = events.withColumns({"chunk": time_bucket("ts", CHUNK), "steps": F.array(_step())})
+    """Give each event the steps just before it; a chunk starts from the last steps of the chunks before."""
+    chunked = with_chunks(events, [CONVERSATION], EVENT_ORDER, time_bucket("ts", CHUNK), "chunk")
+    steps = chunked.withColumn("steps", F.array(_step()))
     endings = top_per_group(steps, [CONVERSATION, "chunk"], [F.desc(name) for name in EVENT_ORDER], MAX_HISTORY)
     tails = endings.groupBy(CONVERSATION, "chunk").agg(collect_in_order(_step(), -F.col("position")).alias("steps"))
 

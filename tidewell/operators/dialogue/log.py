@@ -1,7 +1,7 @@
 """The order of events within a conversation, and looking back along it.
 
 A conversation may be a shared account with a large part of all events, so no step sorts one as a whole.
-It is cut into hours, and only one summary row per hour is seen together.
+It is cut into hours, a burst within an hour is cut again, and only one summary row per piece is seen together.
 """
 
 from collections.abc import Mapping

@@ -6,13 +6,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewell.operators.joins import SaltedTable
-from tidewell.runtime import materialize
+from tidewell.operators.joins import SaltedTable, broadcast_if_small
+from tidewell.runtime import materialize, materialize_counted
 
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id() is the partition number followed by this many bits of row number.
 ROW_BITS = 33
+# The most rows of one key that a task sorts together.
+CHUNK_ROWS = 1_000_000
 
 
 def with_position(
@@ -60,15 +62,31 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     return top_per_group(df, keys, order, 1).drop("position")
 
 
+def with_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[str], period: Column, chunk: str) -> DataFrame:
+    """Add a column ``chunk`` that rises with ``order`` and that at most ``CHUNK_ROWS`` rows of a key share.
+
+    Keys and order must not be null, and ``period`` must rise with the order. A period is one chunk unless it is
+    crowded. Only the rows of crowded periods are ranked, and cut by their rank.
+    """
+    periods, group = df.withColumn("_period", period), [*keys, "_period"]
+    crowded = periods.groupBy(group).agg(F.count("*").alias("_size")).where(F.col("_size") > CHUNK_ROWS).select(group)
+    ranked = periods.withColumn("_rank", F.lit(1))
+    if not crowded.isEmpty():
+        crowded = broadcast_if_small(*materialize_counted(crowded))
+        bursts = with_position(periods.join(crowded, group, "left_semi"), order, group, "_rank")
+        ranked = ranked.join(crowded, group, "left_anti").unionByName(bursts)
+    return ranked.select(*df.columns, F.expr(f"struct(_period, (_rank - 1) div {CHUNK_ROWS} as _piece)").alias(chunk))
+
+
 def carry_forward(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, values: Mapping[str, Column]
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], period: Column, values: Mapping[str, Column]
 ) -> DataFrame:
     """Give each row the latest non-null of every expression in ``values``, up to and including that row.
 
-    ``chunk`` must rise with the non-null ``order``; it cuts a key's rows into pieces that are sorted apart.
-    Each piece is reduced to one summary row, and the summaries before it seed its window.
+    A key's rows are cut by ``with_chunks`` into pieces that are sorted apart. Each piece is reduced to one summary
+    row, and the summaries before it seed its window.
     """
-    chunked = df.withColumns({"_chunk": chunk, "_seed": F.lit(False), **values})
+    chunked = with_chunks(df, keys, order, period, "_chunk").withColumns({"_seed": F.lit(False), **values})
     place = F.struct(*order)
     summaries = chunked.groupBy(*keys, "_chunk").agg(
         *(F.max_by(name, F.when(F.isnotnull(name), place)).alias(name) for name in values)
