@@ -22,9 +22,9 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that had no others."""
+    """Remove the lines that many sources share from all but their first document, and drop what this empties."""
     rest = F.struct("*").dropFields("text").alias("rest")
-    stripped = remove_boilerplate(docs.select("doc_id", "source", "text", rest))
+    stripped = remove_boilerplate(docs.select("doc_id", "source", "text", rest), keep_first=True)
     is_unchanged, text = F.col("n_removed_lines") == 0, F.col("text")
     n_chars = F.when(is_unchanged, F.col("rest.n_chars")).otherwise(F.length(text))
     row = F.col("rest").withField("text", text).withField("n_chars", n_chars)

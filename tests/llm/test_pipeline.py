@@ -23,6 +23,7 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     texts |= {320 + i: f"{author.text(100)} grumble" for i in range(20)}
     texts |= {400: footer, 401: texts[50], 402: author.edit(texts[51], 1)}
     texts |= {403: f"{author.text(60)} {author.edit(item, 2)}"}
+    texts |= dict.fromkeys(range(410, 430), f"{author.text(50)}\n{author.text(50)}{footer}")
     texts |= dict(enumerate(ODD_TEXTS, start=500))
     rows = [(i, text, "xx", f"s{max(i % 18 - 6, 0)}", len(text or "")) for i, text in texts.items()]
     labels = [(i, int(i not in range(300, 320)), int(i in range(320, 340))) for i in texts if i % 3]
@@ -33,9 +34,9 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
         before, docs = docs, materialize(stage(spark, docs, folder))
         assert docs.dtypes == before.dtypes, name
         removed.append(by_id(before).keys() - by_id(docs).keys())
-    assert removed == [set(range(300, 340)), {400}, {401, 402}, {403}]
+    assert removed == [set(range(300, 340)), {400, *range(411, 430)}, {401, 402}, {403}]
     for doc_id, row in by_id(docs).items():
-        assert row.text == (texts[doc_id] and texts[doc_id].removesuffix(footer))
+        assert row.text == (texts[doc_id] and texts[doc_id].removesuffix(footer if doc_id > 0 else ""))
         assert (row.n_chars, row.kept, row.n_lines) == (len(row.text or ""), "kept", "n_lines")
 
     sources = Counter(row.source for row in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect())

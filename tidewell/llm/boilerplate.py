@@ -26,29 +26,33 @@ def _lines(docs: DataFrame, site: Column | str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("line", F.xxhash64(content))
 
 
-def _widespread(lines: SaltedTable, min_sites: int, precision: int) -> DataFrame:
-    """Return each ``line`` on at least ``min_sites`` sites, with the ``count`` of its occurrences."""
+def _widespread(lines: SaltedTable, min_sites: int, precision: int, keep_first: bool) -> DataFrame:
+    """Return each ``line`` on at least ``min_sites`` sites, with its ``keeper``: the id that is spared, if any."""
     slack = max(1.0, min_sites * TRUSTED_ERRORS * 1.04 / 2 ** (precision / 2))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", precision))
-    spread = lines.rows.groupBy("line").agg(estimate.alias("n_sites"), F.count("*").alias("count"))
+    keeper = (F.min("doc_id") if keep_first else F.lit(None).cast(lines.rows.schema["doc_id"].dataType)).alias("keeper")
+    spread = lines.rows.groupBy("line").agg(estimate.alias("n_sites"), F.count("*").alias("count"), keeper)
     possible = spread.where((F.col("n_sites") >= min_sites - slack) & (F.col("count") >= min_sites))
     candidates, n_candidates = materialize_counted(possible)
     lines.sized_by(candidates, ["line"])
 
     is_certain = F.col("n_sites") > min_sites + slack
-    doubtful = broadcast_if_small(candidates.where(~is_certain).select("line"), n_candidates)
-    recounted = lines.join(doubtful, ["line"]).groupBy("line").agg(F.count_distinct("site").alias("n_sites"))
-    confirmed = recounted.where(F.col("n_sites") >= min_sites).select("line")
-    widespread = materialize(candidates.where(is_certain).select("line").union(confirmed))
+    doubtful = broadcast_if_small(candidates.where(~is_certain).select("line", "keeper"), n_candidates)
+    recounted = lines.join(doubtful, ["line"]).groupBy("line", "keeper").agg(F.count_distinct("site").alias("n_sites"))
+    confirmed = recounted.where(F.col("n_sites") >= min_sites).select("line", "keeper")
+    widespread = materialize(candidates.where(is_certain).select("line", "keeper").union(confirmed))
     discard(candidates)
     return broadcast_if_small(widespread, n_candidates)
 
 
 def remove_boilerplate(
-    docs: DataFrame, site: Column | str = "source", min_sites: int = 10, precision: int = 10
+    docs: DataFrame, site: Column | str = "source", min_sites: int = 10, precision: int = 10, keep_first: bool = False
 ) -> DataFrame:
     """Remove from ``text`` every line that occurs on at least ``min_sites`` different sites.
 
+    With ``keep_first`` such a line stays in the document with the smallest id that has it, so an article that many
+    sites carry survives once. A row without an id is never that document.
+
     Every row comes back with its columns, plus ``n_lines`` and ``n_removed_lines``, which replace columns of those
     names. Lines end at line feeds and are compared without surrounding white space, by a 64-bit hash. Blank lines
     stay, and so does a line that one site repeats however often. A null text stays null and has no lines. Rows
@@ -56,7 +60,8 @@ def remove_boilerplate(
     registers.
     """
     lines = SaltedTable.of(_lines(docs, site))
-    hits = lines.join(_widespread(lines, min_sites, precision), ["line"])
+    widespread = _widespread(lines, min_sites, precision, keep_first)
+    hits = lines.join(widespread, ["line"]).where("(doc_id = keeper) is not true")
     cuts = materialize(hits.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places")))
     discard(lines.rows)
 
