@@ -12,7 +12,7 @@ from tidewell.operators.convergence import ConvergenceWarning
 from tidewell.operators.dialogue.messages import classify_intents
 from tidewell.operators.graph.communities import louvain
 from tidewell.operators.graph.memberships import group_memberships
-from tidewell.operators.learning import cells, density, examples, neighbours, selection, spatial
+from tidewell.operators.learning import cells, density, examples, neighbours, networks, selection, spatial
 from tidewell.operators.learning.boosting import fit_adaboost
 from tidewell.operators.learning.examples import cross_validated, described, held_out, prepared, score
 from tidewell.operators.learning.kmeans import kmeans
@@ -166,3 +166,24 @@ def test_a_fit_says_when_its_limit_has_ended_it(spark):
         louvain(chain, max_sweeps=0, max_levels=1)
     fits = {str(warning.message).split()[0] for warning in caught if warning.category is ConvergenceWarning}
     assert fits == {"Newton's", "k-means", "LogisticRegression", "LinearSVC", "The", "Moving", "Merging"}
+
+
+@pytest.mark.parametrize("activation", networks.ACTIVATIONS)
+@pytest.mark.parametrize("dropout", [0.0, 0.5])
+def test_backpropagation_gives_the_slope_of_the_penalised_loss(activation, dropout):
+    random, sizes = np.random.default_rng(0), (3, 5, 4, 2)
+    x, y, start = random.normal(size=(12, 3)), random.integers(2, size=12), random.normal(size=54)
+    settings = NetworkSettings(sizes[1:-1], dropout, activation=activation, l2=0.3)
+
+    def network(weights):
+        return networks.FeedForward(sizes, weights, np.zeros(3), np.ones(3), activation)
+
+    def loss(weights):
+        p = network(weights).activations(x, dropout, np.random.default_rng(1))[-1]
+        squares = sum((layer[:-1] ** 2).sum() for layer in network(weights).layers)
+        return (settings.l2 / 2 * squares - np.log(p[np.arange(12), y]).sum()) / 12
+
+    trainer = networks._LocalTrainer(network(start), settings, np.random.default_rng(1))
+    trainer._backpropagate(x, y)
+    slopes = [(loss(start + step) - loss(start - step)) / 2e-6 for step in 1e-6 * np.eye(54)]
+    assert trainer.gradient == pytest.approx(slopes, abs=1e-6)

@@ -1,11 +1,11 @@
-"""Feed-forward networks with ReLU, dropout and Adam, which MLlib's perceptron lacks.
+"""Feed-forward networks with ReLU or tanh units, dropout and Adam, which MLlib's perceptron lacks.
 
 In each pass every task trains a copy on its own rows by mini-batches, and the copies are averaged
 (McMahan et al., 2017). Only weights travel, once per pass.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
@@ -20,9 +20,26 @@ from tidewell.operators.learning.examples import Block, Examples
 MEAN_DECAY, SQUARE_DECAY = 0.9, 0.999
 
 
+class Activation(NamedTuple):
+    """What a hidden unit makes of its input, and the slope of that in terms of the output; a silent unit has none."""
+
+    apply: Callable[[np.ndarray], np.ndarray]
+    slope: Callable[[np.ndarray], np.ndarray]
+
+
+ACTIVATIONS = {
+    "relu": Activation(lambda x: np.maximum(x, 0), lambda y: y > 0),
+    "tanh": Activation(np.tanh, lambda y: (1 - y * y) * (y != 0)),
+}
+
+
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The shape of a network and its training; it sees every row ``passes`` times ``epochs_per_pass`` times."""
+    """The shape of a network and its training; it sees every row ``passes`` times ``epochs_per_pass`` times.
+
+    ``weight_decay`` shrinks all weights after each step. ``l2`` times half the squared weights, without the biases,
+    is added to the summed loss of each mini-batch.
+    """
 
     hidden: tuple[int, ...] = (100,)
     dropout: float = 0.0
@@ -33,6 +50,8 @@ class NetworkSettings:
     weight_decay: float = 0.01
     class_weights: tuple[float, ...] | None = None
     seed: int = 0
+    activation: str = "relu"
+    l2: float = 0.0
 
 
 def _layers(flat: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
@@ -49,6 +68,7 @@ class FeedForward:
     weights: np.ndarray
     centre: np.ndarray
     spread: np.ndarray
+    activation: str = "relu"
 
     @property
     def layers(self) -> list[np.ndarray]:
@@ -62,7 +82,7 @@ class FeedForward:
         *hidden, last = _layers(self.weights, self.sizes)
         values = [inputs]
         for layer in hidden:
-            values.append(np.maximum(values[-1] @ layer[:-1] + layer[-1], 0))
+            values.append(ACTIVATIONS[self.activation].apply(values[-1] @ layer[:-1] + layer[-1]))
             if dropout:
                 values[-1] *= (random.random(values[-1].shape, np.float32) >= dropout) / np.float32(1 - dropout)
         scores = values[-1] @ last[:-1] + last[-1]
@@ -97,10 +117,13 @@ class _LocalTrainer:
         if self.settings.class_weights:
             error *= np.float32(self.settings.class_weights)[labels, None]
         layers, slopes = (_layers(flat, self.network.sizes) for flat in (self.network.weights, self.gradient))
+        activation, kept_share = ACTIVATIONS[self.network.activation], 1 - self.settings.dropout
         for depth in reversed(range(len(layers))):
             slopes[depth][:-1], slopes[depth][-1] = values[depth].T @ error, error.sum(axis=0)
+            if self.settings.l2:
+                slopes[depth][:-1] += self.settings.l2 / len(labels) * layers[depth][:-1]
             if depth:
-                error = error @ layers[depth][:-1].T * (values[depth] > 0) / (1 - self.settings.dropout)
+                error = error @ layers[depth][:-1].T * activation.slope(values[depth] * kept_share) / kept_share
 
     def _step(self) -> None:
         self.steps += 1
@@ -131,8 +154,9 @@ def train_by_passes(
     """
     sizes, random = (examples.width, *settings.hidden, n_classes), np.random.default_rng(settings.seed)
     start = np.concatenate([random.normal(0, a**-0.5, (a + 1) * b) for a, b in pairwise(sizes)], dtype=np.float32)
+    untrained = partial(FeedForward, sizes, start, activation=settings.activation)
     networks = {
-        run: FeedForward(sizes, start, means, np.sqrt(np.where(variances > 1e-12, variances, 1)) / emphasis)
+        run: untrained(means, np.sqrt(np.where(variances > 1e-12, variances, 1)) / emphasis)
         for run, means, variances in zip(examples.runs, *examples.feature_moments())
     }
     for done in range(settings.passes if networks else 0):

@@ -1,6 +1,7 @@
 """Classifying country-years as high or low emitters from their electricity per capita by source."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tidewell.operators.learning.boosting import fit_adaboost
 from tidewell.operators.learning.examples import cross_validated, described, held_out, prepared
 from tidewell.operators.learning.linear import Penalty, fit_logistic
 from tidewell.operators.learning.neighbours import Search, nearest_neighbours
-from tidewell.operators.learning.networks import NetworkSettings
+from tidewell.operators.learning.networks import ACTIVATIONS, NetworkSettings
 from tidewell.operators.learning.trees import tree_rules
 from tidewell.operators.splits import HOLDOUT_80_20, random_split, stratified_folds
 from tidewell.plans.energy import CLASS_FEATURES, class_features
@@ -34,6 +35,12 @@ PENALTY_GRID = {"none": Penalty(l1=0, l2=0)} | {
     for c in (0.01, 0.1, 1, 10, 100)
 }
 NETWORK_GRID = {"-".join(map(str, hidden)): NetworkSettings(hidden) for hidden in [(50,), (100,), (50, 50), (100, 50)]}
+WIDE_NETWORK_GRID = {
+    f"{shape}:{activation}:{l2}": replace(settings, activation=activation, l2=l2, weight_decay=0.0)
+    for shape, settings in NETWORK_GRID.items()
+    for activation in ACTIVATIONS
+    for l2 in (0.0001, 0.001, 0.01)
+}
 
 BOOSTING_SCHEMA = (
     "round int, feature string, threshold double, left_label int, right_label int, "
@@ -167,16 +174,28 @@ def emission_soft_vote(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _with_split(once).drop("model")
 
 
-def emission_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tune logistic regression and a network on five folds, and store the best of each refitted on all rows."""
-    with prepared(_in_folds(_rows(spark, data_dir))) as examples:
-        results, best = selection.grid_search(examples, PENALTY_GRID, NETWORK_GRID)
+def _tune(
+    rows: DataFrame, penalties: Mapping[str, Penalty], networks: Mapping[str, NetworkSettings], out_dir: str | None
+) -> DataFrame:
+    spark = rows.sparkSession
+    with prepared(_in_folds(rows)) as examples:
+        results, best = selection.grid_search(examples, penalties, networks)
     layers = [(*name, [layer.tolist() for layer in model.layers]) for name, model in best.items()]
     schema = "model string, setting string, layers array<array<array<double>>>"
     write_reports(out_dir or scratch_path(spark), best_models=local_table(spark, layers, schema))
     return results
 
 
+def emission_grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune logistic regression and a network on five folds, and store the best of each refitted on all rows."""
+    return _tune(_rows(spark, data_dir), PENALTY_GRID, NETWORK_GRID, out_dir)
+
+
+def emission_network_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Tune a network's ``layers:activation:penalty`` on five folds, and store the best one refitted on all rows."""
+    return _tune(_rows(spark, data_dir), {}, WIDE_NETWORK_GRID, out_dir)
+
+
 def emission_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the training and validation F1 of naive Bayes change as it gets more rows."""
     return selection.learning_curve(_in_folds(_rows(spark, data_dir)), len(CLASS_FEATURES), N_FOLDS, LEARNING_SHARES)
