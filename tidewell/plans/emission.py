@@ -240,6 +240,7 @@ JOBS = [
     emission_classifier_comparison,
     emission_soft_vote,
     emission_grid_search,
+    emission_network_search,
     emission_learning_curve,
     emission_logistic,
     emission_decision_tree,
