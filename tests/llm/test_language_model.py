@@ -105,18 +105,27 @@ def test_the_longest_context_tells_what_shorter_ones_cannot(spark, model):
 
 
 def test_every_context_has_a_distribution_that_sums_to_one(model):
-    root, first = model.levels[:2]
-    for context, backoff in enumerate(first.backoff):
-        listed = first.keys >> 16 == context
-        unlisted = 1 - root.probability[first.suffixes[listed]].sum()
-        assert first.probability[listed].sum() + backoff * unlisted == pytest.approx(1)
-    assert root.probability.sum() == pytest.approx(1)
+    root, first = (level.collect() for level in model.levels[:2])
+    inherited = {row.key: row.probability for row in root}
+    for context in root:
+        listed = [row for row in first if row.context == context.key]
+        unlisted = 1 - sum(inherited[row.suffix] for row in listed)
+        assert sum(row.probability for row in listed) + context.backoff * unlisted == pytest.approx(1)
+    assert sum(inherited.values()) == pytest.approx(1)
+
+
+def test_a_sequence_seen_five_times_is_learnt_among_millions_of_tokens(spark):
+    texts = ["a " * 50_000] * 110 + ["red", "fox", "owl"] * 200 + ["red fox", "owl"] * 5
+    fitted = SuffixTreeModel.fit(table(spark, enumerate(texts)), Growth(depth=1))
+    scored = by_id(fitted.score(table(spark, enumerate(["red fox", "red owl"]))))
+    assert scored[0].base_score == pytest.approx(scored[1].base_score)
+    assert scored[0].score > scored[1].score + 2
 
 
 def test_independent_words_retain_hardly_any_context(spark):
     author = Author()
     fitted = SuffixTreeModel.fit(table(spark, [(i, author.text(500)) for i in range(100)]), Growth(depth=2))
-    assert sum(level.is_retained.sum() for level in fitted.levels[1:]) < 0.15 * len(fitted.levels[1].keys)
+    assert sum(level.where("is_retained").count() for level in fitted.levels) < 0.15 * fitted.levels[1].count()
 
 
 def test_null_and_repeated_ids_and_empty_tables(spark, model):

@@ -1,39 +1,50 @@
 """Language-model scores from a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
-The root is the smoothed frequency of every word of the training texts. That table grows with the corpus and stays
-distributed. The longer contexts are written in an alphabet in which every common word is a symbol of its own and
-rare words share the symbol of their last byte; a word takes its root share of its symbol's probability. Contexts
-grow one symbol at a time, from exact counts over all training tokens, and one is retained if its next symbols
-diverge enough from what its longest retained suffix predicts. As only sequences with a least share of all tokens
-are candidates, each level has at most ``1 / min_share`` entries at any corpus size, so the tree is broadcast.
+The root is the smoothed frequency of every word of the training texts. The longer contexts are written in an
+alphabet in which every common word is a symbol of its own and rare words share the symbol of their last byte; a word
+takes its root share of its symbol's probability. Contexts grow one symbol at a time, from exact counts over all
+training tokens, and one is retained if its next symbols diverge enough from what its longest retained suffix predicts.
+
+Every level grows with the corpus, so each is a distributed table keyed by the 64-bit hash of a sequence. Texts descend
+the tree in blocks, one level per step, and ask only for sequences whose context and suffix are in the level above.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.llm import packets
-from tidewell.llm.batches import binary_column, bounds_of, once_per_worker, places_in, run_bounds, text_slices
+from tidewell.llm.batches import binary_column, bounds_of, flat_bytes, places_in, run_bounds, text_slices
 from tidewell.llm.corpus import id_and_text
-from tidewell.llm.words import Words
-from tidewell.runtime import discard, materialize
+from tidewell.llm.words import Words, scramble
+from tidewell.runtime import discard, local_table, materialize
 
 # No word ends in white space, which leaves these two of the 256 last-byte symbols free.
 END, UNKNOWN = ord(" "), ord("\t")
 N_BYTE_SYMBOLS = 256
-SYMBOL_BITS = 16
+
+WALK = "block int, row int, keys binary, states binary"
+FOUND = "found array<struct<key: long, context: long, suffix: long, total: long>>"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context double"
+
+# What a block is told about a sequence and about a word; all zero for one that the model lacks.
+SEQUENCE_FACTS = np.dtype([("is_listed", bool), ("is_retained", bool), ("weight", np.float64)])
+WORD_FACTS = np.dtype([("total", np.int64), ("is_retained", bool), ("weight", np.float64)])
+
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Growth:
     """How the tree is grown.
 
-    A sequence is a candidate if it occurs ``min_count`` times and makes up ``min_share`` of the tokens; a word needs
+    A sequence is a candidate if it occurs ``min_count`` times, whatever the size of the corpus; a word needs
     ``min_word_share`` to become a symbol. A context is retained if its count times its Kullback-Leibler divergence
     exceeds ``gain`` nats per listed successor. Its distribution is drawn toward its suffix's with the weight of
     ``smoothing`` observations, after ``discount`` is taken off each count. The root adds ``pseudo_count`` to all.
@@ -41,33 +52,12 @@ class Growth:
 
     depth: int = 3
     min_count: int = 5
-    min_share: float = 1e-6
     min_word_share: float = 2e-5
     gain: float = 2.0
     smoothing: float = 50.0
     discount: float = 1.5
     pseudo_count: float = 0.1
 
-    def __post_init__(self):
-        if N_BYTE_SYMBOLS + 1 / self.min_word_share > 1 << SYMBOL_BITS:
-            raise ValueError("This min_word_share admits more words than there are symbols.")
-
-
-@dataclass(frozen=True)
-class Level:
-    """The frequent sequences of one length; each key is its context's index in the level above, then its symbol.
-
-    ``probability`` is that of the last symbol after the longest retained suffix of the others. ``backoff`` scales,
-    per context, the probabilities of symbols that are not listed; it is 1 for a context that was not retained.
-    """
-
-    keys: np.ndarray
-    counts: np.ndarray
-    suffixes: np.ndarray
-    probability: np.ndarray
-    backoff: np.ndarray
-    is_retained: np.ndarray
-
 
 def _tokens(texts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Return the words of all texts, each text followed by ``END``, as hashes that end in the word's last byte."""
@@ -85,124 +75,240 @@ def _distinct(tokens: np.ndarray) -> np.ndarray:
     return ordered[run_bounds(ordered)[:-1]]
 
 
-def _symbols(tokens: np.ndarray, common_words: np.ndarray) -> np.ndarray:
-    places = places_in(common_words, tokens)
-    return np.where(places >= 0, places + N_BYTE_SYMBOLS, tokens & 255)
-
-
-def _extensions(states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From the sequence that ends at each token, get each token's context and the keys of the longer sequences."""
-    contexts = np.roll(states, 1)
-    if states is not symbols:
-        # The end of the text before serves as a start mark, but no context reaches past it.
-        contexts[np.roll(symbols, 1) == END] = -1
-    places = np.flatnonzero((contexts >= 0) & (states >= 0))
-    return contexts, places, contexts[places].astype(np.int64) << SYMBOL_BITS | symbols[places]
-
-
-def _descend(levels: list[Level], symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield, for each level below the root, every token's context and its sequence there, or -1."""
-    states = symbols
-    for level in levels[1:]:
-        contexts, places, keys = _extensions(states, symbols)
-        states = np.full(len(symbols), -1, np.int32)
-        states[places] = places_in(level.keys, keys)
-        yield contexts, states
+def _store(step: DataFrame) -> DataFrame:
+    """Materialize a step and have Spark free its shuffles at once, so that those of all levels do not pile up."""
+    conf = step.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(step)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
 
 
-def _test_contexts(above: Level, keys: np.ndarray, counts: np.ndarray, growth: Growth) -> Level:
-    """Keep the contexts that diverge from their suffixes, and smooth their distributions."""
-    context, symbol = keys >> SYMBOL_BITS, keys & (1 << SYMBOL_BITS) - 1
-    suffixes = np.searchsorted(above.keys, above.suffixes[context] << SYMBOL_BITS | symbol)
-    inherited, totals = above.probability[suffixes], np.maximum(above.counts, 1)
+def _symbols(words: np.ndarray, counts: np.ndarray, at_least: int) -> np.ndarray:
+    return np.where(counts >= at_least, words, np.where(counts > 0, words & 255, UNKNOWN))
 
-    def per_context(values: np.ndarray | None) -> np.ndarray:
-        return np.bincount(context, values, len(totals))
 
-    n_other, inherited_other = above.counts - per_context(counts), np.maximum(1 - per_context(inherited), 1e-300)
-    divergence = per_context(counts * np.log(counts / (totals[context] * inherited)))
-    divergence = divergence + n_other * np.log(np.maximum(n_other, 1) / (totals * inherited_other))
-    is_retained = divergence > growth.gain * np.maximum(per_context(None), 1)
-
-    freed = growth.smoothing + growth.discount * per_context(None)[context]
-    smoothed = (counts - growth.discount + freed * inherited) / (totals[context] + growth.smoothing)
-    backoff = np.where(is_retained, (1 - per_context(smoothed)) / inherited_other, 1.0)
-    return Level(keys, counts, suffixes, np.where(is_retained[context], smoothed, inherited), backoff, is_retained)
-
-
-def _share(spark: SparkSession, levels: list[Level]) -> Callable[[], list[Level]]:
-    return once_per_worker(spark, lambda: levels)
-
-
-def _count_extensions(stream: DataFrame, levels: list[Level], n_shards: int, at_least: int) -> pa.Table:
-    """Count the sequences that are one symbol longer than the deepest level's, and return the frequent ones."""
-    tree = _share(stream.sparkSession, levels)
+@dataclass(frozen=True)
+class _Walk:
+    """A block at one level: per token, the index in ``keys`` of the listed sequence that ends there, or -1."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (value for batch in batches for value in batch["symbols"]):
-            states = symbols = np.frombuffer(block.as_buffer(), np.uint16).astype(np.int32)
-            for _, deeper in _descend(tree(), symbols):
-                states = deeper
-            keys, counts = np.unique(_extensions(states, symbols)[2], return_counts=True)
-            yield from packets.pack(keys, counts, n_shards).to_batches()
+    keys: np.ndarray
+    states: np.ndarray
+    bounds: np.ndarray
 
-    return packets.sum_by_key(stream.mapInArrow(count, packets.PACKETS), n_shards, at_least).toArrow().sort_by("key")
+    @classmethod
+    def read(cls, block: pa.Table) -> "_Walk":
+        rows = block.select(["row", "keys", "states"]).sort_by("row")
+        states, bounds = flat_bytes(rows["states"])
+        return cls(flat_bytes(rows["keys"])[0].view(np.int64), states.view(np.int32), bounds // 4)
+
+    def columns(self, block: pa.Table) -> dict:
+        """Return the columns of ``WALK``, with one row per text."""
+        return {
+            "block": block["block"],
+            "row": np.arange(len(block), dtype=np.int32),
+            "keys": binary_column(self.keys, self.spread(len(self.keys))),
+            "states": binary_column(self.states.astype(np.int32), self.bounds),
+        }
+
+    def spread(self, n: int) -> np.ndarray:
+        """Return bounds that deal ``n`` items of the block over its texts, which keeps every row small."""
+        return self.bounds * n // self.bounds[-1]
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, self.bounds[:-1])
+
+    def contexts(self, length: int) -> np.ndarray:
+        """Return the state before every token, given the ``length`` of this level's sequences."""
+        contexts = np.roll(self.states, 1)
+        if length > 1:
+            # The end of the text before serves as a start mark, but no context reaches past it.
+            contexts[self.bounds[:-1]] = -1
+        return contexts
+
+    def extensions(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return where the candidates for the next level end, and their keys."""
+        contexts = self.contexts(length)
+        places = np.flatnonzero((contexts >= 0) & (self.states >= 0))
+        mixed = scramble(self.keys).view(np.int64)[contexts[places]] + self.keys[self.states[places]]
+        return places, scramble(mixed).view(np.int64)
+
+    def descend(self, places: np.ndarray, candidate: np.ndarray, keys: np.ndarray, is_listed: np.ndarray) -> "_Walk":
+        """Move to the next level; ``candidate`` has the index in ``keys`` for each of the ``places``."""
+        states = np.full(len(self.states), -1, np.int32)
+        states[places] = np.where(is_listed, np.cumsum(is_listed, dtype=np.int32) - 1, -1)[candidate]
+        return _Walk(keys[is_listed], states, self.bounds)
+
+
+def _words_and_bytes(tokens: np.ndarray) -> np.ndarray:
+    return _distinct(np.r_[tokens, np.arange(N_BYTE_SYMBOLS)])
+
+
+def _ask_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    words = _words_and_bytes(_tokens(block)[0])
+    return words, np.zeros_like(words)
+
+
+def _ask_extensions(length: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.unique(_Walk.read(block).extensions(length)[1], return_counts=True)
+
+
+def _look_up(dtype: np.dtype, keys: np.ndarray, _: np.ndarray, known: pa.Table) -> np.ndarray:
+    facts = np.zeros(len(known) + 1, dtype)
+    for name in dtype.names:
+        facts[name][:-1] = known[name].to_numpy()
+    return facts.take(places_in(known["key"].to_numpy(), keys))
+
+
+def _spell(texts: DataFrame, n_blocks: int, word_counts: DataFrame, at_least: int) -> DataFrame:
+    """Write the texts in symbols, as rows of ``WALK``."""
+
+    def finish(block: pa.Table, replies: packets.Replies) -> pa.Table:
+        tokens, bounds = _tokens(block)
+        words = _words_and_bytes(tokens)
+        walk = _Walk(_symbols(words, replies(words), at_least), places_in(words, tokens), bounds)
+        return pa.table(walk.columns(block))
+
+    totals = partial(_look_up, np.dtype([("total", np.int64)]))
+    return packets.Blocks(texts, n_blocks).consult(_ask_words, totals, finish, WALK, word_counts)
+
+
+def _count_extensions(walks: DataFrame, n_blocks: int, length: int, at_least: int) -> DataFrame:
+    """Take the walks one level down; every frequent sequence there is in the ``found`` of exactly one row."""
+
+    def add(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Reply 0 for a rare sequence. For a frequent one, one block gets the total to report, and the others -1."""
+        order = np.argsort(keys)
+        bounds = run_bounds(keys[order])
+        totals = np.diff(bounds_of(counts[order])[bounds])
+        is_frequent, replies = totals >= at_least, np.zeros_like(counts)
+        replies[order[np.repeat(is_frequent, np.diff(bounds))]] = -1
+        replies[order[bounds[:-1][is_frequent]]] = totals[is_frequent]
+        return replies
+
+    def finish(block: pa.Table, replies: packets.Replies) -> pa.Table:
+        walk = _Walk.read(block)
+        places, sequences = walk.extensions(length)
+        keys, candidate = np.unique(sequences, return_inverse=True)
+        totals, ends = replies(keys), np.empty_like(keys)
+        ends[candidate] = places
+        own = np.flatnonzero(totals > 0)
+        context, suffix = walk.keys[walk.states[ends[own] - 1]], walk.keys[walk.states[ends[own]]]
+        found = pa.record_batch({"key": keys[own], "context": context, "suffix": suffix, "total": totals[own]})
+        lists = pa.ListArray.from_arrays(walk.spread(len(own)).astype(np.int32), found.to_struct_array())
+        return pa.table(walk.descend(places, candidate, keys, totals != 0).columns(block) | {"found": lists})
+
+    blocks = packets.Blocks(walks.drop("found"), n_blocks, F.col("block"))
+    return blocks.consult(partial(_ask_extensions, length), add, finish, f"{WALK}, {FOUND}")
+
+
+def _root(word_counts: DataFrame, mass: float, at_least: int, growth: Growth) -> DataFrame:
+    """Return the sequences of one symbol."""
+    symbol = F.when(F.col("total") >= at_least, F.col("key")).otherwise(F.col("key").bitwiseAND(255))
+    words = word_counts.union(local_table(word_counts.sparkSession, [(UNKNOWN, 0)], "key long, total long"))
+    return words.groupBy(symbol.alias("key")).agg(
+        F.sum("total").alias("total"),
+        ((F.sum("total") + growth.pseudo_count * F.count("*")) / mass).alias("probability"),
+        F.lit(0.0).alias("weight"),
+    )
+
+
+def _as_level(sequences: DataFrame, retained: DataFrame | None = None) -> DataFrame:
+    """Store sequences with their part as contexts; ``retained`` has the ``key`` and ``backoff`` of those that count."""
+    if retained is None:
+        rows = sequences.withColumn("backoff", F.lit(None).cast("double"))
+    else:
+        rows = sequences.join(retained.hint("merge"), "key", "left")
+    backoff = F.coalesce("backoff", F.lit(1.0))
+    columns = {"is_retained": F.isnotnull("backoff"), "backoff": backoff, "weight": F.col("weight") + F.log10(backoff)}
+    return _store(rows.withColumns(columns))
+
+
+def _test_contexts(above: DataFrame, found: DataFrame, growth: Growth) -> tuple[DataFrame, DataFrame]:
+    """Keep the contexts that diverge from their suffixes; return their level, and the smoothed sequences below it."""
+    suffixes = above.selectExpr("key as suffix", "probability as inherited")
+    listed = _store(found.join(suffixes.hint("merge"), "suffix"))
+    total, inherited, n = F.col("total"), F.col("inherited"), F.col("n")
+    sums = listed.groupBy("context").agg(
+        F.count("*").alias("size"),
+        F.sum(total).alias("total"),
+        F.sum(inherited).alias("inherited"),
+        F.sum(total * F.log(total / inherited)).alias("surprise"),
+    )
+    contexts = sums.join(above.selectExpr("key as context", "total as n").hint("merge"), "context")
+
+    n_other, inherited_other = n - total, F.greatest(1 - inherited, F.lit(1e-300))
+    divergence = F.col("surprise") - total * F.log(n)
+    divergence += n_other * F.log(F.greatest(n_other, F.lit(1)) / (n * inherited_other))
+    freed = growth.smoothing + growth.discount * F.col("size")
+    backoff = ((n_other / inherited_other + freed) / (n + growth.smoothing)).alias("backoff")
+    retained = _store(contexts.where(divergence > growth.gain * F.col("size")).select("context", "n", "size", backoff))
+
+    smoothed = (total - growth.discount + freed * inherited) / (n + growth.smoothing)
+    probability = F.coalesce(smoothed, inherited).alias("probability")
+    weight = F.coalesce(F.log10(smoothed / (inherited * F.col("backoff"))), F.lit(0.0)).alias("weight")
+    joined = listed.join(retained.hint("merge"), "context", "left")
+    below = _store(joined.select("key", "context", "suffix", "total", probability, weight))
+    level = _as_level(above, retained.selectExpr("context as key", "backoff"))
+    discard(listed, retained)
+    return level, below
+
+
+def _add_level(block: pa.Table, walk: _Walk, length: int, facts: np.ndarray, depths: np.ndarray) -> pa.Table:
+    """Add to a block's scores what one level says; ``facts`` has an entry for each of the walk's keys."""
+    depths = np.where(np.r_[facts["is_retained"], False][walk.contexts(length)], length, depths)
+    scores = {name: block[name] for name in ("doc_id", "n_tokens", "n_known", "base_score")}
+    scores["score"] = block["score"].to_numpy() + walk.per_text(np.r_[facts["weight"], 0][walk.states])
+    scores["mean_context"] = walk.per_text(depths) / np.diff(walk.bounds)
+    return pa.table(scores | walk.columns(block) | {"depths": binary_column(depths, walk.bounds)})
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted model: ``word_counts`` (``key``, ``total``) for the root, and the levels of the tree."""
+    """A fitted model: ``word_counts`` (``key``, ``total``), and a table of the frequent sequences of each length.
+
+    A sequence has its ``key``, its ``total`` and, below the root, the keys of its ``context`` and its ``suffix``.
+    ``probability`` is that of the last symbol after the longest retained suffix of the others. If the sequence
+    ``is_retained`` as a context, ``backoff`` scales the probabilities of the symbols that are not listed after it.
+    ``weight`` is what one occurrence adds to a text's log10 probability, as a prediction and as a context together.
+    """
 
     word_counts: DataFrame
     n_tokens: int
     n_words: int
-    common_words: np.ndarray
-    levels: list[Level]
+    levels: list[DataFrame]
     growth: Growth
 
     @classmethod
     def fit(cls, docs: DataFrame, growth: Growth = Growth()) -> "SuffixTreeModel":
         """Learn from all rows, repeated ones as often as they occur; a null text is empty, and so may the table be."""
-        texts = id_and_text(docs).select("text")
-        n_shards, block_bytes = packets.count_blocks(texts), packets.BLOCK_BYTES
+        rows = id_and_text(docs)
+        texts = rows.select("text")
+        n_blocks, block_bytes = packets.count_blocks(texts), packets.BLOCK_BYTES
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_slices(batches, 2 * block_bytes):
-                yield from packets.pack(*np.unique(_tokens(block)[0], return_counts=True), n_shards).to_batches()
+                yield from packets.pack(*np.unique(_tokens(block)[0], return_counts=True), n_blocks).to_batches()
 
-        word_counts = materialize(packets.sum_by_key(texts.mapInArrow(count, packets.PACKETS), n_shards))
-        model = cls._with_root(word_counts, growth)
-        common_words = model.common_words
-
-        def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_slices(batches, 2 * block_bytes):
-                symbols = _symbols(_tokens(block)[0], common_words).astype(np.uint16)
-                yield pa.record_batch({"symbols": binary_column(symbols, np.array([0, len(symbols)]))})
-
-        stream, levels = materialize(texts.mapInArrow(spell, "symbols binary")), model.levels
-        at_least = max(growth.min_count, math.ceil(growth.min_share * model.n_tokens))
-        while len(levels) <= growth.depth and len(found := _count_extensions(stream, levels, n_shards, at_least)):
-            levels = [*levels, _test_contexts(levels[-1], found["key"].to_numpy(), found["total"].to_numpy(), growth)]
-        discard(stream)
-        return replace(model, levels=levels)
-
-    @classmethod
-    def _with_root(cls, word_counts: DataFrame, growth: Growth) -> "SuffixTreeModel":
+        word_counts = _store(packets.sum_by_key(texts.mapInArrow(count, packets.PACKETS), n_blocks))
         n_tokens, n_words = word_counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
         at_least = max(growth.min_count, math.ceil(growth.min_word_share * n_tokens))
-        is_common = (F.col("total") >= at_least) & (F.col("key") != END)
-        member = F.when(is_common, F.col("key")).otherwise(F.col("key").bitwiseAND(255))
-        grouped = word_counts.groupBy(is_common.alias("is_common"), member.alias("member"))
-        alphabet = grouped.agg(F.sum("total").alias("total"), F.count("*").alias("size")).toArrow().sort_by("member")
-        is_common, members, totals, sizes = (column.to_numpy() for column in alphabet.columns)
-
-        common_words = members[is_common]
-        counts, n_members = np.zeros((2, N_BYTE_SYMBOLS + len(common_words)), np.int64)
-        symbols = _symbols(members, common_words)
-        counts[symbols], n_members[symbols], n_members[UNKNOWN] = totals, sizes, 1
-        probability = (counts + growth.pseudo_count * n_members) / (n_tokens + growth.pseudo_count * (n_words + 1))
-        root = Level(np.arange(len(counts)), counts, np.zeros_like(counts), probability, np.ones(1), np.ones(1, bool))
-        return cls(word_counts, n_tokens, n_words, common_words, [root], growth)
+        above = _store(_root(word_counts, n_tokens + growth.pseudo_count * (n_words + 1), at_least, growth))
+        walks, levels = _store(_spell(rows, n_blocks, word_counts, at_least)), []
+        for length in range(1, growth.depth + 1):
+            walks, previous = _store(_count_extensions(walks, n_blocks, length, growth.min_count)), walks
+            discard(previous)
+            found = walks.select(F.inline("found"))
+            if found.isEmpty():
+                break
+            level, below = _test_contexts(above, found, growth)
+            discard(above)
+            levels, above = [*levels, level], below
+        levels.append(_as_level(above))
+        discard(walks, above)
+        return cls(word_counts, n_tokens, n_words, levels, growth)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``mean_context`` for every row.
@@ -212,42 +318,46 @@ class SuffixTreeModel:
         root alone. ``mean_context`` is the mean length of the retained contexts that predicted the tokens. Ids are
         only carried along, so they may be null or repeated.
         """
-        texts, common_words, pseudo_count = id_and_text(docs), self.common_words, self.growth.pseudo_count
-        mass, tree = self.n_tokens + pseudo_count * (self.n_words + 1), _share(docs.sparkSession, self.levels)
-
-        def ask(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            words = _distinct(_tokens(block)[0])
-            return words, np.zeros_like(words)
-
-        def look_up(words: np.ndarray, _: np.ndarray, known: pa.Table) -> np.ndarray:
-            return np.r_[known["total"].to_numpy(), 0][places_in(known["key"].to_numpy(), words)]
-
-        def add_up(block: pa.Table, replies: packets.Replies) -> pa.Table:
-            (tokens, bounds), levels = _tokens(block), tree()
-            words = _distinct(tokens)
-            counts, word = replies(words), places_in(words, tokens)
-            symbols = np.where(counts > 0, _symbols(words, common_words), UNKNOWN).astype(np.int32)[word]
-            probability, depths = levels[0].probability[symbols], np.zeros(len(tokens), np.int64)
-            for depth, (level, (contexts, states)) in enumerate(zip(levels[1:], _descend(levels, symbols)), 1):
-                probability *= np.r_[level.backoff, 1][contexts]
-                probability[states >= 0] = level.probability[states[states >= 0]]
-                depths[np.r_[level.is_retained, False][contexts]] = depth
-
-            def per_text(values: np.ndarray) -> np.ndarray:
-                return np.add.reduceat(values, bounds[:-1])
-
-            base_score = per_text(np.log10((counts + pseudo_count) / mass)[word])
-            return pa.table(
-                {
-                    "doc_id": block["doc_id"],
-                    "n_tokens": np.diff(bounds),
-                    "n_known": per_text((symbols != UNKNOWN).astype(np.int64)),
-                    "base_score": base_score,
-                    "score": base_score + per_text(np.log10(probability / levels[0].probability[symbols])),
-                    "mean_context": per_text(depths) / np.diff(bounds),
-                }
-            )
-
-        n_blocks = max(packets.count_blocks(texts), packets.ROW_BYTES * self.n_words // packets.BLOCK_BYTES)
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context double"
-        return packets.Blocks(texts, n_blocks).consult(ask, look_up, add_up, schema, self.word_counts)
+        texts, growth, depth_type = id_and_text(docs), self.growth, np.min_scalar_type(len(self.levels))
+        mass = self.n_tokens + growth.pseudo_count * (self.n_words + 1)
+        at_least = max(growth.min_count, math.ceil(growth.min_word_share * self.n_tokens))
+
+        def start(block: pa.Table, replies: packets.Replies) -> pa.Table:
+            tokens, bounds = _tokens(block)
+            words = _words_and_bytes(tokens)
+            facts = replies(words, WORD_FACTS)
+            walk = _Walk(_symbols(words, facts["total"], at_least), places_in(words, tokens), bounds)
+            base_score = walk.per_text(np.log10((facts["total"] + growth.pseudo_count) / mass)[walk.states])
+            scores = {
+                "block": block["block"],
+                "doc_id": block["doc_id"],
+                "n_tokens": np.diff(bounds),
+                "n_known": walk.per_text((facts["total"] > 0)[walk.states]),
+                "base_score": base_score,
+                "score": base_score,
+            }
+            of_symbols = facts[places_in(words, walk.keys)]
+            return _add_level(pa.table(scores), walk, 1, of_symbols, np.zeros(len(tokens), depth_type))
+
+        def go_on(length: int, block: pa.Table, replies: packets.Replies) -> pa.Table:
+            walk, rows = _Walk.read(block), block.drop_columns(["keys", "states"]).sort_by("row")
+            places, sequences = walk.extensions(length)
+            keys, candidate = np.unique(sequences, return_inverse=True)
+            facts = replies(keys, SEQUENCE_FACTS)
+            below = walk.descend(places, candidate, keys, facts["is_listed"])
+            depths = flat_bytes(rows["depths"])[0].view(depth_type)
+            return _add_level(rows, below, length + 1, facts.compress(facts["is_listed"]), depths)
+
+        n_entries = max(self.n_words, *(level.count() for level in self.levels))
+        n_blocks = max(packets.count_blocks(texts), packets.ROW_BYTES * n_entries // packets.BLOCK_BYTES)
+        root = self.levels[0].select("key", "is_retained", "weight")
+        known = self.word_counts.join(root.hint("merge"), "key", "full").fillna(0).fillna(False)
+        schema, stored = f"{SCORES}, {WALK}, depths binary", []
+        walks = packets.Blocks(texts, n_blocks).consult(_ask_words, partial(_look_up, WORD_FACTS), start, schema, known)
+        for length, level in enumerate(self.levels[1:], 1):
+            stored.append(_store(walks))
+            discard(*stored[:-1])
+            known = level.select("key", F.lit(True).alias("is_listed"), "is_retained", "weight")
+            steps = partial(_ask_extensions, length), partial(_look_up, SEQUENCE_FACTS), partial(go_on, length)
+            walks = packets.Blocks(stored[-1], n_blocks, F.col("block")).consult(*steps, schema, known)
+        return walks.drop("block", "row", "keys", "states", "depths")

@@ -12,7 +12,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from numpy.typing import DTypeLike
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewell.llm.batches import binary_column, flat_bytes, run_bounds
@@ -29,8 +30,8 @@ REPLIES = "block int, shard int, values binary"
 # Keys are reduced by this prime first, so that regular ones spread over any number of shards.
 SHARD_PRIME = 2_147_483_647
 
-# From the keys that a block has sent to the value that came back for each.
-Replies = Callable[[np.ndarray], np.ndarray]
+# From the keys that a block has sent to the value that came back for each; a type other than int64 may be named.
+Replies = Callable[..., np.ndarray]
 
 
 def count_blocks(texts: DataFrame, cost: int = 1) -> int:
@@ -59,8 +60,8 @@ def pack(keys: np.ndarray, values: np.ndarray, n_shards: int, block: int = 0) ->
     )
 
 
-def _unpack(column: pa.ChunkedArray) -> np.ndarray:
-    return flat_bytes(column)[0].view(np.int64)
+def _unpack(column: pa.ChunkedArray, dtype: DTypeLike = np.int64) -> np.ndarray:
+    return flat_bytes(column)[0].view(dtype)
 
 
 def _evenly_grouped(df: DataFrame, number: str, n_groups: int) -> GroupedData:
@@ -71,10 +72,11 @@ def _evenly_grouped(df: DataFrame, number: str, n_groups: int) -> GroupedData:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Rows with a ``text``, to be dealt into ``count`` blocks, which correspond with as many shards."""
+    """Rows to be dealt into ``count`` blocks, by hash or by ``number``, which correspond with as many shards."""
 
     rows: DataFrame
     count: int
+    number: Column | None = None
 
     def consult(
         self,
@@ -101,15 +103,15 @@ class Blocks:
             return packets.select(["block", "shard"]).append_column("values", binary_column(values, bounds))
 
         def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
-            def in_order_of(keys: np.ndarray) -> np.ndarray:
-                values = np.empty(len(keys), np.int64)
-                values[_by_shard(keys, n_shards)[0]] = _unpack(replies.sort_by("shard")["values"])
+            def in_order_of(keys: np.ndarray, dtype: DTypeLike = np.int64) -> np.ndarray:
+                values = np.empty(len(keys), dtype)
+                values[_by_shard(keys, n_shards)[0]] = _unpack(replies.sort_by("shard")["values"], dtype)
                 return values
 
             return finish(block, in_order_of)
 
         block = F.pmod(F.xxhash64(*self.rows.columns), F.lit(self.count)).cast("int")
-        blocks = grouped(self.rows.withColumn("block", block), "block")
+        blocks = grouped(self.rows.withColumn("block", block if self.number is None else self.number), "block")
         questions = grouped(blocks.applyInArrow(send, PACKETS), "shard")
         if known is None:
             answers = questions.applyInArrow(lambda packets: reply(packets), REPLIES)
