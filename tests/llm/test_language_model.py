@@ -122,6 +122,15 @@ def test_a_sequence_seen_five_times_is_learnt_among_millions_of_tokens(spark):
     assert scored[0].score > scored[1].score + 2
 
 
+def test_every_word_seen_five_times_keeps_its_identity_in_a_large_vocabulary(spark):
+    texts = [" ".join(f"w{i}x" for i in range(start, start + 1_000)) for start in range(0, 70_000, 1_000)] * 5
+    fitted = SuffixTreeModel.fit(table(spark, enumerate(texts)), Growth(depth=1))
+    scored = by_id(fitted.score(table(spark, enumerate(["w1x w2x w3x", "w1x w69002x w3x"]))))
+    assert scored[0].base_score == pytest.approx(scored[1].base_score)
+    assert scored[0].score > scored[1].score + 5
+    assert fitted.levels[0].where("total = 5").count() == 70_000
+
+
 def test_independent_words_retain_hardly_any_context(spark):
     author = Author()
     fitted = SuffixTreeModel.fit(table(spark, [(i, author.text(500)) for i in range(100)]), Growth(depth=2))

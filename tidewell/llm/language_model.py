@@ -9,7 +9,6 @@ Every level grows with the corpus, so each is a distributed table keyed by the 6
 the tree in blocks, one level per step, and ask only for sequences whose context and suffix are in the level above.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -23,13 +22,14 @@ from tidewell.llm import packets
 from tidewell.llm.batches import binary_column, bounds_of, flat_bytes, places_in, run_bounds, text_slices
 from tidewell.llm.corpus import id_and_text
 from tidewell.llm.words import Words, scramble
+from tidewell.operators.joins import append
 from tidewell.runtime import discard, local_table, materialize
 
 # No word ends in white space, which leaves these two of the 256 last-byte symbols free.
 END, UNKNOWN = ord(" "), ord("\t")
 N_BYTE_SYMBOLS = 256
 
-WALK = "block int, row int, keys binary, states binary"
+WALK = "block int, row int, listed binary"
 FOUND = "found array<struct<key: long, context: long, suffix: long, total: long>>"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context double"
 
@@ -44,15 +44,14 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Growth:
     """How the tree is grown.
 
-    A sequence is a candidate if it occurs ``min_count`` times, whatever the size of the corpus; a word needs
-    ``min_word_share`` to become a symbol. A context is retained if its count times its Kullback-Leibler divergence
+    A sequence is a candidate if it occurs ``min_count`` times, and a word needs as many to become a symbol,
+    whatever the size of the corpus. A context is retained if its count times its Kullback-Leibler divergence
     exceeds ``gain`` nats per listed successor. Its distribution is drawn toward its suffix's with the weight of
     ``smoothing`` observations, after ``discount`` is taken off each count. The root adds ``pseudo_count`` to all.
     """
 
     depth: int = 3
     min_count: int = 5
-    min_word_share: float = 2e-5
     gain: float = 2.0
     smoothing: float = 50.0
     discount: float = 1.5
@@ -90,56 +89,74 @@ def _symbols(words: np.ndarray, counts: np.ndarray, at_least: int) -> np.ndarray
     return np.where(counts >= at_least, words, np.where(counts > 0, words & 255, UNKNOWN))
 
 
+def _spread(n: int, bounds: np.ndarray) -> np.ndarray:
+    """Return bounds that deal ``n`` items of a block over its texts, which keeps every row small."""
+    return bounds * n // bounds[-1]
+
+
+def _spelling(symbols: np.ndarray, word: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Compress ``symbols[word]``: the symbols by falling frequency, then every token's rank, byte plane by plane."""
+    order = np.argsort(-np.bincount(word, minlength=len(symbols)))
+    planes = np.argsort(order).astype(np.int32)[word].view(np.uint8).reshape(-1, 4).T
+    data = np.r_[len(symbols), symbols[order]].tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return binary_column(np.frombuffer(data, np.uint8), _spread(len(data), bounds))
+
+
+def _read_spelling(data: np.ndarray, n_tokens: int) -> np.ndarray:
+    end = 8 + 8 * int(data[:8].view(np.int64)[0])
+    planes = np.frombuffer(pa.decompress(data[end:], 4 * n_tokens, "zstd"), np.uint8).reshape(4, -1)
+    return data[8:end].view(np.int64)[np.frombuffer(planes.T.tobytes(), np.int32)]
+
+
+def _rows_with(block: pa.Table, name: str) -> pa.Table:
+    return block.filter(block[name].is_valid()).sort_by("row")
+
+
+def _longer(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    return scramble(scramble(contexts).view(np.int64) + suffixes).view(np.int64)
+
+
 @dataclass(frozen=True)
 class _Walk:
-    """A block at one level: per token, the index in ``keys`` of the listed sequence that ends there, or -1."""
+    """A block at one level: per token, the key of the ``length`` symbols that end there and whether it is listed."""
 
     keys: np.ndarray
-    states: np.ndarray
+    is_listed: np.ndarray
     bounds: np.ndarray
+    length: int
 
     @classmethod
-    def read(cls, block: pa.Table) -> "_Walk":
-        rows = block.select(["row", "keys", "states"]).sort_by("row")
-        states, bounds = flat_bytes(rows["states"])
-        return cls(flat_bytes(rows["keys"])[0].view(np.int64), states.view(np.int32), bounds // 4)
-
-    def columns(self, block: pa.Table) -> dict:
-        """Return the columns of ``WALK``, with one row per text."""
-        return {
-            "block": block["block"],
-            "row": np.arange(len(block), dtype=np.int32),
-            "keys": binary_column(self.keys, self.spread(len(self.keys))),
-            "states": binary_column(self.states.astype(np.int32), self.bounds),
-        }
-
-    def spread(self, n: int) -> np.ndarray:
-        """Return bounds that deal ``n`` items of the block over its texts, which keeps every row small."""
-        return self.bounds * n // self.bounds[-1]
-
-    def per_text(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.bounds[:-1])
-
-    def contexts(self, length: int) -> np.ndarray:
-        """Return the state before every token, given the ``length`` of this level's sequences."""
-        contexts = np.roll(self.states, 1)
-        if length > 1:
-            # The end of the text before serves as a start mark, but no context reaches past it.
-            contexts[self.bounds[:-1]] = -1
-        return contexts
-
-    def extensions(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def read(cls, block: pa.Table, length: int) -> "_Walk":
+        is_listed, bounds = flat_bytes(_rows_with(block, "listed")["listed"])
+        keys = _read_spelling(flat_bytes(_rows_with(block, "spelling")["spelling"])[0], len(is_listed))
+        for _ in range(1, length):
+            keys = _longer(np.roll(keys, 1), keys)
+        return cls(keys, is_listed.view(bool), bounds, length)
+
+    def extensions(self) -> tuple[np.ndarray, np.ndarray]:
         """Return where the candidates for the next level end, and their keys."""
-        contexts = self.contexts(length)
-        places = np.flatnonzero((contexts >= 0) & (self.states >= 0))
-        mixed = scramble(self.keys).view(np.int64)[contexts[places]] + self.keys[self.states[places]]
-        return places, scramble(mixed).view(np.int64)
+        places = np.flatnonzero(_follows(self.is_listed, self.bounds, self.length) & self.is_listed)
+        return places, _longer(self.keys[places - 1], self.keys[places])
+
+
+def _follows(marked: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
+    """Tell for every token whether its context of ``length`` symbols ends at a ``marked`` token."""
+    follows = np.roll(marked, 1)
+    if length > 1:
+        # The end of the text before serves as a start mark, but no context reaches past it.
+        follows[bounds[:-1]] = False
+    return follows
 
-    def descend(self, places: np.ndarray, candidate: np.ndarray, keys: np.ndarray, is_listed: np.ndarray) -> "_Walk":
-        """Move to the next level; ``candidate`` has the index in ``keys`` for each of the ``places``."""
-        states = np.full(len(self.states), -1, np.int32)
-        states[places] = np.where(is_listed, np.cumsum(is_listed, dtype=np.int32) - 1, -1)[candidate]
-        return _Walk(keys[is_listed], states, self.bounds)
+
+def _walk_columns(rows: pa.Table, is_listed: np.ndarray, bounds: np.ndarray) -> dict:
+    listed = binary_column(is_listed.astype(np.uint8), bounds)
+    return {"block": rows["block"], "row": np.arange(len(rows), dtype=np.int32), "listed": listed}
+
+
+def _as_blocks(spelt: DataFrame, walks: DataFrame, n_blocks: int) -> packets.Blocks:
+    """Bring the symbols, which are stored only once, together with the state of the latest step."""
+    rows = append([spelt.select("block", "row", "spelling"), walks.drop("spelling", "found")], fill=True)
+    return packets.Blocks(rows, n_blocks, F.col("block"))
 
 
 def _words_and_bytes(tokens: np.ndarray) -> np.ndarray:
@@ -152,7 +169,7 @@ def _ask_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ask_extensions(length: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_Walk.read(block).extensions(length)[1], return_counts=True)
+    return np.unique(_Walk.read(block, length).extensions()[1], return_counts=True)
 
 
 def _look_up(dtype: np.dtype, keys: np.ndarray, _: np.ndarray, known: pa.Table) -> np.ndarray:
@@ -163,19 +180,19 @@ def _look_up(dtype: np.dtype, keys: np.ndarray, _: np.ndarray, known: pa.Table)
 
 
 def _spell(texts: DataFrame, n_blocks: int, word_counts: DataFrame, at_least: int) -> DataFrame:
-    """Write the texts in symbols, as rows of ``WALK``."""
+    """Write the texts in symbols, as rows of ``WALK`` with their block's ``spelling``."""
 
     def finish(block: pa.Table, replies: packets.Replies) -> pa.Table:
         tokens, bounds = _tokens(block)
         words = _words_and_bytes(tokens)
-        walk = _Walk(_symbols(words, replies(words), at_least), places_in(words, tokens), bounds)
-        return pa.table(walk.columns(block))
+        spelling = _spelling(_symbols(words, replies(words), at_least), places_in(words, tokens), bounds)
+        return pa.table(_walk_columns(block, np.ones(len(tokens), bool), bounds) | {"spelling": spelling})
 
     totals = partial(_look_up, np.dtype([("total", np.int64)]))
-    return packets.Blocks(texts, n_blocks).consult(_ask_words, totals, finish, WALK, word_counts)
+    return packets.Blocks(texts, n_blocks).consult(_ask_words, totals, finish, f"{WALK}, spelling binary", word_counts)
 
 
-def _count_extensions(walks: DataFrame, n_blocks: int, length: int, at_least: int) -> DataFrame:
+def _count_extensions(blocks: packets.Blocks, length: int, at_least: int) -> DataFrame:
     """Take the walks one level down; every frequent sequence there is in the ``found`` of exactly one row."""
 
     def add(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -189,24 +206,23 @@ def _count_extensions(walks: DataFrame, n_blocks: int, length: int, at_least: in
         return replies
 
     def finish(block: pa.Table, replies: packets.Replies) -> pa.Table:
-        walk = _Walk.read(block)
-        places, sequences = walk.extensions(length)
+        walk = _Walk.read(block, length)
+        places, sequences = walk.extensions()
         keys, candidate = np.unique(sequences, return_inverse=True)
-        totals, ends = replies(keys), np.empty_like(keys)
-        ends[candidate] = places
+        totals, ends, is_listed = replies(keys), np.empty_like(keys), np.zeros_like(walk.is_listed)
+        ends[candidate], is_listed[places] = places, (totals != 0)[candidate]
         own = np.flatnonzero(totals > 0)
-        context, suffix = walk.keys[walk.states[ends[own] - 1]], walk.keys[walk.states[ends[own]]]
+        context, suffix = walk.keys[ends[own] - 1], walk.keys[ends[own]]
         found = pa.record_batch({"key": keys[own], "context": context, "suffix": suffix, "total": totals[own]})
-        lists = pa.ListArray.from_arrays(walk.spread(len(own)).astype(np.int32), found.to_struct_array())
-        return pa.table(walk.descend(places, candidate, keys, totals != 0).columns(block) | {"found": lists})
+        lists = pa.ListArray.from_arrays(_spread(len(own), walk.bounds).astype(np.int32), found.to_struct_array())
+        return pa.table(_walk_columns(_rows_with(block, "listed"), is_listed, walk.bounds) | {"found": lists})
 
-    blocks = packets.Blocks(walks.drop("found"), n_blocks, F.col("block"))
     return blocks.consult(partial(_ask_extensions, length), add, finish, f"{WALK}, {FOUND}")
 
 
-def _root(word_counts: DataFrame, mass: float, at_least: int, growth: Growth) -> DataFrame:
+def _root(word_counts: DataFrame, mass: float, growth: Growth) -> DataFrame:
     """Return the sequences of one symbol."""
-    symbol = F.when(F.col("total") >= at_least, F.col("key")).otherwise(F.col("key").bitwiseAND(255))
+    symbol = F.when(F.col("total") >= growth.min_count, F.col("key")).otherwise(F.col("key").bitwiseAND(255))
     words = word_counts.union(local_table(word_counts.sparkSession, [(UNKNOWN, 0)], "key long, total long"))
     return words.groupBy(symbol.alias("key")).agg(
         F.sum("total").alias("total"),
@@ -256,13 +272,13 @@ def _test_contexts(above: DataFrame, found: DataFrame, growth: Growth) -> tuple[
     return level, below
 
 
-def _add_level(block: pa.Table, walk: _Walk, length: int, facts: np.ndarray, depths: np.ndarray) -> pa.Table:
-    """Add to a block's scores what one level says; ``facts`` has an entry for each of the walk's keys."""
-    depths = np.where(np.r_[facts["is_retained"], False][walk.contexts(length)], length, depths)
-    scores = {name: block[name] for name in ("doc_id", "n_tokens", "n_known", "base_score")}
-    scores["score"] = block["score"].to_numpy() + walk.per_text(np.r_[facts["weight"], 0][walk.states])
-    scores["mean_context"] = walk.per_text(depths) / np.diff(walk.bounds)
-    return pa.table(scores | walk.columns(block) | {"depths": binary_column(depths, walk.bounds)})
+def _add_level(rows: pa.Table, bounds: np.ndarray, length: int, facts: np.ndarray, depths: np.ndarray) -> dict:
+    """Add to a block's scores what one level says; ``facts`` are those of the sequence that ends at each token."""
+    depths = np.where(_follows(facts["is_retained"], bounds, length), length, depths)
+    scores = {name: rows[name] for name in ("doc_id", "n_tokens", "n_known", "base_score")}
+    scores["score"] = rows["score"].to_numpy() + np.add.reduceat(facts["weight"].copy(), bounds[:-1])
+    scores["mean_context"] = np.add.reduceat(depths, bounds[:-1], dtype=np.int64) / np.diff(bounds)
+    return scores | {"depths": binary_column(depths, bounds)}
 
 
 @dataclass(frozen=True)
@@ -294,11 +310,12 @@ class SuffixTreeModel:
 
         word_counts = _store(packets.sum_by_key(texts.mapInArrow(count, packets.PACKETS), n_blocks))
         n_tokens, n_words = word_counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-        at_least = max(growth.min_count, math.ceil(growth.min_word_share * n_tokens))
-        above = _store(_root(word_counts, n_tokens + growth.pseudo_count * (n_words + 1), at_least, growth))
-        walks, levels = _store(_spell(rows, n_blocks, word_counts, at_least)), []
+        above = _store(_root(word_counts, n_tokens + growth.pseudo_count * (n_words + 1), growth))
+        spelt = _store(_spell(rows, n_blocks, word_counts, growth.min_count))
+        walks, levels = spelt.drop("spelling"), []
         for length in range(1, growth.depth + 1):
-            walks, previous = _store(_count_extensions(walks, n_blocks, length, growth.min_count)), walks
+            blocks, previous = _as_blocks(spelt, walks, n_blocks), walks
+            walks = _store(_count_extensions(blocks, length, growth.min_count))
             discard(previous)
             found = walks.select(F.inline("found"))
             if found.isEmpty():
@@ -307,7 +324,7 @@ class SuffixTreeModel:
             discard(above)
             levels, above = [*levels, level], below
         levels.append(_as_level(above))
-        discard(walks, above)
+        discard(spelt, walks, above)
         return cls(word_counts, n_tokens, n_words, levels, growth)
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -320,44 +337,47 @@ class SuffixTreeModel:
         """
         texts, growth, depth_type = id_and_text(docs), self.growth, np.min_scalar_type(len(self.levels))
         mass = self.n_tokens + growth.pseudo_count * (self.n_words + 1)
-        at_least = max(growth.min_count, math.ceil(growth.min_word_share * self.n_tokens))
 
         def start(block: pa.Table, replies: packets.Replies) -> pa.Table:
             tokens, bounds = _tokens(block)
             words = _words_and_bytes(tokens)
-            facts = replies(words, WORD_FACTS)
-            walk = _Walk(_symbols(words, facts["total"], at_least), places_in(words, tokens), bounds)
-            base_score = walk.per_text(np.log10((facts["total"] + growth.pseudo_count) / mass)[walk.states])
-            scores = {
-                "block": block["block"],
+            facts, word = replies(words, WORD_FACTS), places_in(words, tokens)
+            counts = facts["total"]
+            symbols = _symbols(words, counts, growth.min_count)
+            base_score = np.add.reduceat(np.log10((counts + growth.pseudo_count) / mass)[word], bounds[:-1])
+            at_root = {
                 "doc_id": block["doc_id"],
                 "n_tokens": np.diff(bounds),
-                "n_known": walk.per_text((facts["total"] > 0)[walk.states]),
+                "n_known": np.add.reduceat((counts > 0)[word], bounds[:-1], dtype=np.int64),
                 "base_score": base_score,
                 "score": base_score,
             }
-            of_symbols = facts[places_in(words, walk.keys)]
-            return _add_level(pa.table(scores), walk, 1, of_symbols, np.zeros(len(tokens), depth_type))
+            of_tokens = facts.take(places_in(words, symbols)[word])
+            scores = _add_level(pa.table(at_root), bounds, 1, of_tokens, np.zeros(len(tokens), depth_type))
+            state = _walk_columns(block, np.ones(len(tokens), bool), bounds)
+            return pa.table(scores | state | {"spelling": _spelling(symbols, word, bounds)})
 
         def go_on(length: int, block: pa.Table, replies: packets.Replies) -> pa.Table:
-            walk, rows = _Walk.read(block), block.drop_columns(["keys", "states"]).sort_by("row")
-            places, sequences = walk.extensions(length)
+            walk, rows = _Walk.read(block, length), _rows_with(block, "listed")
+            places, sequences = walk.extensions()
             keys, candidate = np.unique(sequences, return_inverse=True)
-            facts = replies(keys, SEQUENCE_FACTS)
-            below = walk.descend(places, candidate, keys, facts["is_listed"])
-            depths = flat_bytes(rows["depths"])[0].view(depth_type)
-            return _add_level(rows, below, length + 1, facts.compress(facts["is_listed"]), depths)
+            facts = np.zeros(len(walk.keys), SEQUENCE_FACTS)
+            facts.put(places, replies(keys, SEQUENCE_FACTS).take(candidate))
+            scores = _add_level(rows, walk.bounds, length + 1, facts, flat_bytes(rows["depths"])[0].view(depth_type))
+            return pa.table(scores | _walk_columns(rows, facts["is_listed"], walk.bounds))
 
         n_entries = max(self.n_words, *(level.count() for level in self.levels))
         n_blocks = max(packets.count_blocks(texts), packets.ROW_BYTES * n_entries // packets.BLOCK_BYTES)
         root = self.levels[0].select("key", "is_retained", "weight")
         known = self.word_counts.join(root.hint("merge"), "key", "full").fillna(0).fillna(False)
-        schema, stored = f"{SCORES}, {WALK}, depths binary", []
-        walks = packets.Blocks(texts, n_blocks).consult(_ask_words, partial(_look_up, WORD_FACTS), start, schema, known)
+        schema, steps = f"{SCORES}, depths binary, {WALK}", (_ask_words, partial(_look_up, WORD_FACTS), start)
+        spelt = _store(packets.Blocks(texts, n_blocks).consult(*steps, f"{schema}, spelling binary", known))
+        walks = spelt.drop("spelling")
         for length, level in enumerate(self.levels[1:], 1):
-            stored.append(_store(walks))
-            discard(*stored[:-1])
             known = level.select("key", F.lit(True).alias("is_listed"), "is_retained", "weight")
             steps = partial(_ask_extensions, length), partial(_look_up, SEQUENCE_FACTS), partial(go_on, length)
-            walks = packets.Blocks(stored[-1], n_blocks, F.col("block")).consult(*steps, schema, known)
-        return walks.drop("block", "row", "keys", "states", "depths")
+            walks, previous = _store(_as_blocks(spelt, walks, n_blocks).consult(*steps, schema, known)), walks
+            discard(previous)
+        scores = materialize(walks.drop("depths", "block", "row", "listed"))
+        discard(spelt, walks)
+        return scores
