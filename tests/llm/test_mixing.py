@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 
 from tests.llm.samples import assert_native, table
-from tidewell.llm import jobs
+from tidewell.llm import jobs, mixing
 from tidewell.llm.mixing import mix_sources, tempered_weights
 
 SCHEMA = "doc_id bigint, source string, text string"
@@ -86,12 +86,35 @@ def test_a_listed_source_without_documents_ends_the_mixture_at_its_first_slot(sp
     assert sorted(row.slot for row in rows if row.selected) == [0, 1, 2]
 
 
-def test_tempering_lowers_a_hot_source_and_pools_tiny_ones(spark):
-    weights = tempered_weights(collection(spark, hot=3_000, a=1_000, b=1_000, tiny=4, none=4))
-    assert weights.keys() == {"hot", "a", "b", None} and 0 < weights[None] < 10
+def test_tempering_lowers_a_hot_source_and_weighs_each_tiny_one(spark):
+    weights = dict(tempered_weights(collection(spark, hot=3_000, a=1_000, b=1_000, tiny=4, none=4)).collect())
+    assert weights.keys() == {"hot", "a", "b", "tiny", None}
+    assert 0 < weights[None] == weights["tiny"] < 0.002 * sum(weights.values())
     assert weights["hot"] / weights["a"] == pytest.approx(3**0.5, rel=0.01)
 
 
+def test_every_source_of_a_long_tail_stays_within_a_block_of_its_own_share(spark):
+    sizes = {"hot": 3_000} | {f"site{i}": 4 + i % 5 for i in range(1_000)}
+    docs = collection(spark, **sizes)
+    rows = mix_sources(docs, tempered_weights(docs), block_size=2).collect()
+    scale = sum(size**0.5 for size in sizes.values())
+    shares = {name: min(size**0.5 / scale, 1.5 * size / len(rows)) for name, size in sizes.items()}
+    expected = {name: share / sum(shares.values()) for name, share in shares.items()}
+    assert {row.source: row.target_share for row in rows} == pytest.approx(expected, rel=0.03)
+    assert len({row.position for row in rows}) == len(rows) == sum(sizes.values())
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert {row.source for row in rows if row.selected} == sizes.keys()
+    assert_fair(rows)
+
+
+def test_stretches_filled_apart_give_the_step_by_step_schedule(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 3)
+    weights = dict(zip("abcdefghijklm", (401, 233, 97, 97, 41, 29, 13, 7, 5, 3, 2, 1, 1)))
+    rows = mix_sources(collection(spark, **weights), weights, block_size=1).orderBy("slot").collect()
+    assert [row.source for row in rows] == earliest_deadline_first(weights, weights)
+    assert_fair(rows)
+
+
 def test_an_empty_table_and_bad_weights(spark):
     empty = collection(spark)
     assert mix_sources(empty, tempered_weights(empty)).collect() == []

@@ -3,8 +3,9 @@
 Block ``j`` (from 0) of a source with share ``w`` is released at slot ``floor(j / w)`` and due before slot
 ``ceil((j + 1) / w)``. Giving every slot to the released block with the earliest deadline keeps each source less
 than one block away from its share after any number of slots. With whole-number weights that schedule repeats after
-their sum, so one period is worked out and every block finds its slot by arithmetic. All steps are native Spark
-expressions.
+their sum, so one period is worked out, in stretches that are filled side by side, and every block finds its slot by a
+join. Sources of equal weight in a table take turns in one lane that has the sum of their weights: each turn of the lane
+lies between the release and the deadline of the block that takes it. All steps are native Spark expressions.
 """
 
 import math
@@ -14,54 +15,119 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrays import let
+from tidewell.operators.joins import broadcast_if_small
 from tidewell.operators.ordering import with_position
-from tidewell.runtime import discard, materialize, materialize_measured
+from tidewell.runtime import local_table, materialize, materialize_counted, materialize_measured, parallelism
 
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None, int] | DataFrame
 
 MAX_PERIOD = 10_000
 TEMPERED_PERIOD = 2_000
-# A source with a smaller share of the documents is pooled with the other small ones.
-MIN_LISTED_SHARE = 1 / 500
+# Tempered weights are scaled up until the smallest reaches this, so rounding moves none by more than 2.5%.
+MIN_TEMPERED_WEIGHT = 20
+STRETCH_SLOTS = 2_500
 
 
-def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5, max_boost: float = 1.5) -> Weights:
-    """Weigh sources by a ``power`` of their size, which keeps a huge one from crowding out the rest.
+def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5, max_boost: float = 1.5) -> DataFrame:
+    """Give every ``source`` a ``weight`` by a ``power`` of its size, which keeps a huge one from crowding out the rest.
 
-    No source gets over ``max_boost`` times its share of the documents before the weights are rounded, since the
-    mixture ends when one runs out. Very small sources and rows without one share the weight under ``None``.
+    No source gets over ``max_boost`` times its share of the documents before the weights are scaled and rounded, since
+    the mixture ends when one runs out. Rows without a source count as one more source.
     """
-    counts = docs.groupBy(F.col(source).cast("string").alias("name")).count()
-    sizes, overall = materialize_measured(counts, total=F.coalesce(F.sum("count"), F.lit(0)))
-    listed = dict(sizes.where(F.isnotnull("name") & (F.col("count") >= overall.total * MIN_LISTED_SHARE)).collect())
-    discard(sizes)
-    pools = {name: n for name, n in (listed | {None: overall.total - sum(listed.values())}).items() if n}
-    scale = sum(n**power for n in pools.values())
-    shares = {name: min(n**power / scale, max_boost * n / overall.total) for name, n in pools.items()}
-    return {name: round(TEMPERED_PERIOD * share) for name, share in shares.items()} or {None: 1}
+    n, counts = F.col("count"), docs.groupBy(F.col(source).cast("string").alias("source")).count()
+    sizes, overall = materialize_measured(counts, total=F.sum(n), scale=F.sum(n**power))
+    share = F.least(n**power / (overall.scale or 1), max_boost * n / (overall.total or 1))
+    period = max(TEMPERED_PERIOD, MIN_TEMPERED_WEIGHT / (sizes.agg(F.min(share)).first()[0] or 1))
+    return sizes.select("source", F.bround(period * share).cast("bigint").alias("weight"))
 
 
-def _one_period(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """Schedule one period; return the ``offset`` of the slot in which each ``stream`` takes each ``turn``."""
-    period, parts = sum(weights), F.lit(weights).cast("array<bigint>")
+def _div(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def _div_up(dividend: Column, divisor: Column | int) -> Column:
+    return _div(dividend + divisor - 1, divisor)
+
+
+def _stretches(spark: SparkSession, parts: Column, period: int, n_stretches: int) -> DataFrame:
+    """Return the ``start`` of every stretch and the turns that each lane has ``done`` by then, without filling slots.
+
+    The backlog at a slot, the number of blocks that were released before it and still wait, is the same in every
+    schedule without gaps. The blocks that wait at a start are those with the latest deadlines, as far as the backlogs
+    at all earlier slots allow. Of the slots with one backlog, only the last sets a limit.
+    """
+    n_tasks, slot, start = min(n_stretches, parallelism(spark)), F.col("id"), F.col("stretch") * STRETCH_SLOTS
+    backlog = F.aggregate(parts, -slot, lambda n, part: n + _div_up(slot * part, period)).alias("backlog")
+    slots = spark.range(0, (n_stretches - 1) * STRETCH_SLOTS + 1, 1, n_tasks)
+    latest = slots.groupBy(_div_up(slot, STRETCH_SLOTS).alias("since"), backlog).agg(F.max(slot).alias("slot"))
+    lasting = latest.withColumn("until", F.lead("since").over(Window.partitionBy("backlog").orderBy("since")))
+    stretch = F.explode(F.sequence("since", F.coalesce("until", F.lit(n_stretches)) - 1))
+    grouped = lasting.withColumn("stretch", stretch).repartition(n_tasks, "stretch").groupBy("stretch")
+    limits = grouped.agg(F.sort_array(F.collect_list(F.struct("slot", "backlog"))).alias("limits"))
+
+    def last_released(part: Column, lane: Column) -> Column:
+        n = _div_up(start * part, period)
+        deadline, release = _div_up(n * period, part), _div((n - 1) * period, part)
+        block = F.struct(deadline.alias("deadline"), lane.alias("lane"), release.alias("release"))
+        return F.when(deadline > start, block)
+
+    def within(waiting: Column, limit: Column) -> Column:
+        earlier = F.filter(waiting, lambda block: block["release"] < limit["slot"])
+        return F.array_except(waiting, F.filter(earlier, lambda _, place: place >= limit["backlog"]))
+
+    def turns_done(waiting: Column) -> Column:
+        return F.transform(
+            parts, lambda part, lane: _div_up(start * part, period) - F.array_contains(waiting, lane).cast("int")
+        )
+
+    open_blocks = F.sort_array(F.filter(F.transform(parts, last_released), F.isnotnull), asc=False)
+    done = let(F.aggregate("limits", open_blocks, within)["lane"], turns_done)
+    return limits.select(start.alias("start"), done.alias("done"))
+
+
+def _schedule(spark: SparkSession, weights: list[int], n_slots: int) -> DataFrame:
+    """Fill the first slots of a period; return the ``offset`` at which each ``lane`` takes each ``turn``."""
+    period, parts = sum(weights), F.expr(f"array({', '.join(f'{weight}L' for weight in weights)})")
 
     def fill(state: Column, slot: Column) -> Column:
-        def bid(done: Column, stream: Column) -> Column:
-            is_released = F.floor(done * period / parts[stream]) <= slot
-            deadline = F.ceil((done + 1) * period / parts[stream])
-            return F.when(is_released, F.struct(deadline.alias("deadline"), stream.alias("stream")))
+        def bid(done: Column, lane: Column) -> Column:
+            is_released = _div(done * period, parts[lane]) <= slot
+            deadline = _div_up((done + 1) * period, parts[lane]).alias("deadline")
+            return F.when(is_released, F.struct(deadline, lane.alias("lane"), done.alias("turn"), slot.alias("offset")))
 
         def serve(winner: Column) -> Column:
-            done = F.transform(state["done"], lambda n, stream: n + (stream == winner).cast("int"))
+            done = F.transform(state["done"], lambda n, lane: n + (lane == winner["lane"]).cast("int"))
             return F.struct(done.alias("done"), F.array_append(state["served"], winner).alias("served"))
 
-        return let(F.array_min(F.transform(state["done"], bid))["stream"], serve)
+        return let(F.array_min(F.transform(state["done"], bid)), serve)
 
-    start = F.struct(F.array_repeat(F.lit(0), len(weights)), F.array())
-    slots = F.sequence(F.lit(0), F.lit(period - 1))
-    served = F.aggregate(slots, start.cast("struct<done: array<int>, served: array<int>>"), fill)["served"]
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
-    return spark.range(0, 1, 1, 1).select(F.posexplode(served).alias("offset", "stream")).withColumn("turn", turn)
+    turns = "array<struct<deadline: bigint, lane: int, turn: bigint, offset: bigint>>"
+    start = F.struct("done", F.array()).cast(f"struct<done: array<bigint>, served: {turns}>")
+    slots = F.sequence("start", F.least(F.col("start") + STRETCH_SLOTS, F.lit(n_slots)) - 1)
+    stretches = _stretches(spark, parts, period, math.ceil(n_slots / STRETCH_SLOTS))
+    return stretches.select(F.inline(F.aggregate(slots, start, fill)["served"])).drop("deadline")
+
+
+def _streams(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Number the sources as ``stream``; the ``members`` of a lane have consecutive numbers from its ``first``."""
+    if isinstance(weights, DataFrame):
+        table = weights.selectExpr("string(source) as name", "weight")
+        is_valid = F.expr("count(*) = 1 and every(coalesce(weight >= 0 and weight = floor(weight), false))")
+        if not table.groupBy("name").agg(is_valid.alias("is_valid")).where("not is_valid").isEmpty():
+            raise ValueError("Every source must have one weight, a whole number that is not negative.")
+        whole = table.withColumn("weight", F.col("weight").cast("bigint"))
+        numbered = with_position(whole, [F.desc("weight"), "name"], position="stream")
+        lanes = numbered.groupBy("weight").agg(F.min("stream").alias("first"), F.count("*").alias("members"))
+        return numbered.join(F.broadcast(lanes), "weight")
+
+    if not any(weights.values()) or any(weight < 0 or weight != int(weight) for weight in weights.values()):
+        raise ValueError("Weights must be whole numbers, none negative and at least one positive.")
+    period = int(sum(weights.values())) // math.gcd(*(int(weight) for weight in weights.values()))
+    if period > MAX_PERIOD:
+        raise ValueError(f"The weights add up to {period}; round them so that they reach {MAX_PERIOD} at most.")
+    names = sorted(weights, key=lambda name: (name is None, name))
+    rows = [(name, int(weights[name]), stream, stream, 1) for stream, name in enumerate(names)]
+    return local_table(spark, rows, "name string, weight bigint, stream bigint, first bigint, members bigint")
 
 
 def mix_sources(
@@ -69,9 +135,9 @@ def mix_sources(
 ) -> DataFrame:
     """Shuffle each source into blocks of ``block_size`` rows and interleave the blocks by ``weights``.
 
-    Weights are whole numbers that add up to at most ``MAX_PERIOD`` once reduced. The one under ``None`` is shared
-    by all sources that are not listed, a null one included. Every row comes back with its columns and these, which
-    replace columns of the same names:
+    Weights are whole numbers: a table of ``source`` and ``weight`` of any size, or a mapping whose values add up to at
+    most ``MAX_PERIOD`` once reduced. The weight of the null source is shared by all sources that are not listed. Every
+    row comes back with its columns and these, which replace columns of the same names:
 
     - ``target_share``, and the row's ``block`` within its source; only the last block may be short;
     - the block's ``release``, ``deadline`` and ``slot``, and the row's ``position`` in the stream, all from 0;
@@ -82,39 +148,45 @@ def mix_sources(
     Rows of a source without weight have nulls there and are not selected. Repeated rows and rows without an id are
     placed like any other, and texts are not looked at.
     """
-    if not any(weights.values()) or any(weight < 0 or weight != int(weight) for weight in weights.values()):
-        raise ValueError("Weights must be whole numbers, none negative and at least one positive.")
-    names = sorted((name for name in weights if weights[name]), key=lambda name: (name is None, name))
-    unit = math.gcd(*(int(weight) for weight in weights.values()))
-    parts = [int(weights[name]) // unit for name in names]
-    period = sum(parts)
-    if period > MAX_PERIOD:
-        raise ValueError(f"The weights add up to {period}; round them so that they reach {MAX_PERIOD} at most.")
-
-    streams = {name: names.index(name) if name in names else -1 for name in [*weights, None]}
-    listed = [name for name in streams if name is not None]
-    place = F.array_position(F.lit(listed).cast("array<string>"), F.col(source).cast("string"))
-    stream = F.lit([streams[name] for name in [None, *listed]])[F.coalesce(place, F.lit(0))]
+    spark = docs.sparkSession
+    streams, n_streams = materialize_counted(_streams(spark, weights))
+    rest = streams.where("name is null").first()
+    listed = broadcast_if_small(streams.select("name", "stream"), n_streams)
     draw = F.xxhash64("doc_id", F.lit(seed))
-    rows = docs.select(F.struct("*").alias("row"), stream.alias("stream"), draw.alias("draw"))
+    named = docs.select(F.struct("*").alias("row"), F.col(source).cast("string").alias("name"), draw.alias("draw"))
+    stream = F.coalesce("stream", F.lit(rest.stream if rest else -1))
+    rows = named.join(listed, "name", "left").select("row", stream.alias("stream"), "draw")
     ranked = with_position(rows, ["draw", "row.doc_id"], ["stream"], "rank")
 
-    schedule = F.broadcast(materialize(_one_period(docs.sparkSession, parts)))
+    lanes = sorted(streams.where("weight > 0").select("first", "weight", "members").distinct().collect())
+    unit = math.gcd(*(lane.weight for lane in lanes)) or 1
+    parts = [lane.weight // unit * lane.members for lane in lanes] or [1]
+    period = sum(parts)
+    numbers = local_table(spark, enumerate(lane.first for lane in lanes), "lane int, first bigint")
+    seats = streams.join(F.broadcast(numbers), "first").selectExpr(
+        "stream", "lane", "members", "stream - first as member", f"weight div {unit} as part"
+    )
+
+    deadline = f"((block + 1) * {period} + part - 1) div part"
+    supplies = rows.groupBy("stream").agg(F.expr(f"greatest(count(*) div {block_size}, 1) as block"))
+    first_missing, due = materialize_measured(
+        seats.join(supplies, "stream", "left").fillna(0), last=F.max(F.expr(deadline))
+    )
+    n_slots = min(period, due.last or 1)
+    schedule = broadcast_if_small(materialize(_schedule(spark, parts, n_slots)), n_slots)
 
     def with_slot(blocks: DataFrame) -> DataFrame:
-        turns = blocks.withColumn("part", F.get(F.lit(parts), "stream")).withColumn("turn", F.expr("block % part"))
+        turns = blocks.withColumn("turn", F.expr("block % part * members + member"))
         slot = F.expr(f"block div part * {period} + offset")
-        return turns.join(schedule, ["stream", "turn"], "left").withColumn("slot", slot)
+        return turns.join(schedule, ["lane", "turn"], "left").withColumn("slot", slot)
 
-    supplies = rows.groupBy("stream").agg(F.expr(f"greatest(count(*) div {block_size}, 1) as block"))
-    first_missing = docs.sparkSession.range(len(parts)).selectExpr("int(id) as stream").join(supplies, "stream", "left")
-    end = with_slot(first_missing.fillna(0)).agg(F.min("slot")).first()[0]
+    end = with_slot(first_missing).agg(F.min("slot")).first()[0] or 0
 
     added = {
         "target_share": f"coalesce(part / {period}, 0)",
         "block": "block",
         "release": f"block * {period} div part",
-        "deadline": f"((block + 1) * {period} + part - 1) div part",
+        "deadline": deadline,
         "slot": "slot",
         "position": f"slot * {block_size} + (rank - 1) % {block_size}",
         "selected": f"coalesce(slot < {end}, false)",
@@ -122,5 +194,6 @@ def mix_sources(
     row = F.col("row")
     for name, value in added.items():
         row = row.withField(name, F.expr(value))
-    blocks = ranked.withColumn("block", F.expr(f"if(stream >= 0, (rank - 1) div {block_size}, null)"))
+    seated = ranked.join(broadcast_if_small(seats, n_streams), "stream", "left")
+    blocks = seated.withColumn("block", F.expr(f"if(part > 0, (rank - 1) div {block_size}, null)"))
     return with_slot(blocks).select(row.alias("row")).select("row.*")
