@@ -6,7 +6,7 @@ from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, Author, assert_native, by_id, table
 from tests.support import assert_rows
 from tidewell.llm import jobs
-from tidewell.llm.quality_rules import apply_quality_rules, jensen_shannon, measure
+from tidewell.llm.quality_rules import apply_quality_rules, common_words, jensen_shannon, measure
 
 SCHEMA = "doc_id bigint, lang string, text string"
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -36,6 +36,12 @@ def test_histograms_count_every_character_and_word_once(spark):
     assert row.usage == [4, 2, 1, 1] + [0] * 13
 
 
+def test_common_words_may_have_any_length_in_any_script(spark):
+    docs = table(spark, [(1, "xx", "который " * 4 + "그리고 " * 3 + "because because и 12345")], SCHEMA)
+    assert common_words(docs).first().common == ["который", "그리고", "because", "и"]
+    assert measure(docs).first().usage == [1, 4, 3, 2, 1] + [0] * 12
+
+
 def test_each_rule_and_its_guard(spark):
     author = Author()
     # Deliberately spoiled texts, made up for this test.

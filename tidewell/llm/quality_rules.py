@@ -1,7 +1,7 @@
 """Quality rules that measure how far a document lies from ordinary text of its language.
 
 Two histograms describe a document: its classes of characters, and how often it uses each of its language's most
-common short words. Each is compared with the language's profile by Jensen-Shannon distance. A histogram of few
+common words. Each is compared with the language's profile by Jensen-Shannon distance. A histogram of few
 items is far from any profile by chance, so a rule applies only from a least length on. All steps are native Spark
 expressions, and texts are never shuffled.
 """
@@ -18,7 +18,6 @@ from tidewell.operators.ordering import top_per_group
 from tidewell.runtime import materialize, materialize_counted
 
 N_COMMON_WORDS = 16
-SHORT_WORD_BYTES = 4
 
 # Each class takes its characters from those that the earlier ones have left; the rest form one more class.
 CHARACTER_CLASSES = {
@@ -108,7 +107,8 @@ def _word_counts(words: Column, common: Column) -> Column:
         counts = [F.size(ranks) - F.size(F.array_remove(ranks, rank)) for rank in range(1, N_COMMON_WORDS + 1)]
         return F.array(F.size(words) - F.size(ranks), *counts)
 
-    short = F.filter(words, lambda word: F.octet_length(word) <= SHORT_WORD_BYTES)
+    longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
+    short = let(longest, lambda n_bytes: F.filter(words, lambda word: F.octet_length(word) <= n_bytes))
     return let(F.array_remove(F.transform(short, lambda word: F.array_position(common, word)), 0), count_each)
 
 
@@ -130,9 +130,9 @@ def _per_language(rows: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def common_words(docs: DataFrame) -> DataFrame:
-    """Return for each ``lang`` its ``common`` words: the most frequent short words of letters alone, as written."""
+    """Return for each ``lang`` its ``common`` words: the most frequent words of letters alone, as written."""
     words = docs.select("lang", F.explode(F.split("text", r"\s+")).alias("word"))
-    counts = words.where(F.octet_length("word") <= SHORT_WORD_BYTES).groupBy("lang", "word").count()
+    counts = words.groupBy("lang", "word").count()
     # As part of the order, the pattern is tested once per distinct word instead of once per occurrence.
     counts = counts.withColumn("count", F.when(F.col("word").rlike(r"^\p{L}+\z"), F.col("count")))
     leading = top_per_group(counts, ["lang"], [F.desc("count"), "word"], N_COMMON_WORDS).dropna(subset="count")
