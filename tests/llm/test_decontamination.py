@@ -1,5 +1,7 @@
 from itertools import combinations
 
+import pytest
+
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, Author, by_id, table
 from tests.support import assert_rows, read_rows
@@ -45,6 +47,17 @@ def test_substitutions_fragments_short_and_repetitive_items_in_several_shards(sp
     assert_rows(benchmark_overlaps(docs, benchmark), plain.benchmark_overlaps(texts, items))
 
 
+def test_long_items_of_few_words_are_found_whole_and_the_rest_are_counted(spark):
+    # Questions made up for this test.
+    phrase, unspaced = "Which photosynthetic organisms inhabit glaciers?", "".join(map(chr, range(0x4E00, 0x4E28)))
+    benchmark = table(spark, [(1, phrase), (2, unspaced), (3, "yes"), (4, "not at all")], ITEMS)
+    copies = [f"yes, {phrase.upper().replace(' ', ' - ')} not at all", f"ask 前文{unspaced}后文"]
+    others = [unspaced[:-1], phrase.replace("inhabit", "avoid"), *phrase.split(" ", 1) * 6, *ODD_TEXTS]
+    docs = table(spark, enumerate([*copies, *others])).coalesce(1).sortWithinPartitions("doc_id")
+    with pytest.warns(RuntimeWarning, match="too short to be searched: 2"):
+        assert_rows(benchmark_overlaps(docs, benchmark), [(0, 1, 5, 5, 1, 5), (1, 2, 1, 1, 1, 1)])
+
+
 def test_null_and_repeated_ids_and_empty_tables(spark):
     item = Author().text(20)
     docs = table(spark, [(None, item), (1, item), (1, item), (2, "clean")], clashing=["contaminated"])

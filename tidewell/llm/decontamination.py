@@ -5,6 +5,8 @@ The seeds of the documents are hash-joined with those of the benchmark, and the
 The benchmark is broadcast in shards of bounded size, one scan each, so the corpus itself is never shuffled.
 """
 
+import warnings
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,9 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.batches import once_per_worker, portions, ranges, run_bounds, text_slices
+from tidewell.llm.batches import bounds_of, once_per_worker, places_in, portions, ranges, run_bounds, text_slices
 from tidewell.llm.corpus import id_and_text, without_documents
-from tidewell.llm.words import GOLDEN, Words
+from tidewell.llm.words import GOLDEN, LOW_BYTES, Words, octets
 from tidewell.operators.joins import append
 from tidewell.runtime import materialize
 
@@ -31,21 +33,35 @@ MASKS = ("110111", "1101000011", "100010000111")
 class Overlap:
     """What counts as a leak: ``window`` aligned words of which at most ``substitutions`` differ.
 
-    An item with fewer words than have to agree must occur whole. One with under ``min_words`` proves nothing and
-    is ignored. The default masks miss no such overlap; other settings need masks of their own to keep that promise.
+    An item with fewer words than have to agree must occur whole. One with under ``min_words`` is sought as a
+    string, so also inside text without spaces, if it has ``min_characters``; a shorter one proves nothing and is left
+    out with a warning. The default masks miss no overlap; other settings need masks of their own to keep that promise.
     """
 
     window: int = 16
     substitutions: int = 4
     min_words: int = 8
     masks: tuple[str, ...] = MASKS
+    min_characters: int = 30
+
+
+def _joined(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Return the bytes of all words, each followed by one space, and where each word starts in them."""
+    return words.data[ranges(words.starts, words.lengths + 1)], bounds_of(words.lengths + 1)
+
+
+def _short_items(words: Words, overlap: Overlap) -> dict[int, str]:
+    """Return the normalised text of the items that have too few words for seeds, by their number."""
+    data, starts = _joined(words)
+    bounds, short = starts[words.bounds], np.flatnonzero(words.counts < overlap.min_words).tolist()
+    return {item: data[bounds[item] : bounds[item + 1]].tobytes().decode()[:-1] for item in short}
 
 
 class _Tape:
     """The word hashes of several texts in one array, kept apart by a window of ``filler`` that matches no word."""
 
     def __init__(self, texts: pa.Array, window: int, filler: int):
-        words = Words.normalised(texts)
+        self.words = words = Words.normalised(texts)
         self.counts = words.counts
         self.starts = words.bounds[:-1] + window * np.arange(1, len(words.bounds))
         self.places = ranges(self.starts, self.counts)
@@ -63,12 +79,38 @@ class _Tape:
         return np.searchsorted(self.starts, places, "right") - 1
 
 
+class _Phrases:
+    """The items of few words but enough characters, filed under their first bytes."""
+
+    def __init__(self, items: Words, overlap: Overlap):
+        self.head_bytes, self.by_head = max(overlap.min_characters, 1), defaultdict(list)
+        for item, text in _short_items(items, overlap).items():
+            if len(text) >= self.head_bytes:
+                self.by_head[text.encode()[: self.head_bytes]].append((item, text.encode(), text.count(" ") + 1))
+        self.anchors = np.array([int.from_bytes(head[:8], "little") for head in self.by_head], np.uint64)
+
+    def matched(self, tape: _Tape) -> np.ndarray:
+        """Return the words that whole copies cover, as item times tape length plus place."""
+        found = [np.empty(0, np.int64)]
+        if self.by_head:
+            data, starts = _joined(tape.words)
+            text, anchors = data.tobytes(), octets(data) & LOW_BYTES[min(self.head_bytes, 8)]
+            for at in np.flatnonzero(places_in(self.anchors, anchors) >= 0).tolist():
+                for item, phrase, n_words in self.by_head.get(text[at : at + self.head_bytes], ()):
+                    if text.startswith(phrase, at):
+                        places = tape.places[np.searchsorted(starts, at, "right") - 1 :][:n_words]
+                        if tape.text_at(places[0]) == tape.text_at(places[-1]):
+                            found.append(item * len(tape.hashes) + places)
+        return np.unique(np.concatenate(found))
+
+
 class _Index:
     """The sorted seeds of one shard of the benchmark, behind a table that turns most other seeds away."""
 
     def __init__(self, items: pa.Table, overlap: Overlap):
         self.overlap, self.item_ids = overlap, items["item_id"].combine_chunks()
         self.tape = _Tape(items["text"].combine_chunks(), overlap.window, filler=1)
+        self.phrases = _Phrases(self.tape.words, overlap)
         self.needed = np.minimum(self.tape.counts, overlap.window - overlap.substitutions)
         places = self.tape.places[np.repeat(self.tape.counts >= overlap.min_words, self.tape.counts)]
         seeds = np.concatenate([self.tape.seeds(mask)[places] for mask in overlap.masks])
@@ -101,7 +143,8 @@ class _Index:
         return item[hit] * len(tape.hashes) + in_docs[hit] + offset - window + 1
 
     def overlaps(self, docs: pa.RecordBatch) -> pa.RecordBatch:
-        tape, matched = _Tape(docs["text"], self.overlap.window, filler=0), np.empty(0, np.int64)
+        tape = _Tape(docs["text"], self.overlap.window, filler=0)
+        matched = self.phrases.matched(tape)
         for in_docs, in_items in self._hits(tape):
             matched = np.union1d(matched, self._verified(tape, in_docs, in_items))
         item, place = np.divmod(matched, len(tape.hashes))
@@ -140,10 +183,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     items = benchmark.where("text is not null").select(F.col("item_id").cast("bigint"), "text").distinct()
     n_shards = (items.agg(F.sum(F.octet_length("text") + 8 * overlap.window)).first()[0] or 0) // SHARD_BYTES + 1
     shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards))
-    return append(
-        _shard_overlaps(id_and_text(docs), items.where(shard == number).toArrow(), overlap)
-        for number in range(n_shards)
-    )
+    found, n_left_out = [], 0
+    for number in range(n_shards):
+        part = items.where(shard == number).toArrow()
+        short = _short_items(Words.normalised(part["text"].combine_chunks()), overlap)
+        n_left_out += sum(len(text) < overlap.min_characters for text in short.values())
+        found.append(_shard_overlaps(id_and_text(docs), part, overlap))
+    if n_left_out:
+        warnings.warn(f"Benchmark items too short to be searched: {n_left_out}.", RuntimeWarning, stacklevel=2)
+    return append(found)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
