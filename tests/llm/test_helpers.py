@@ -33,7 +33,7 @@ def test_shingle_sets_have_the_sizes_of_plain_ones(texts):
 def test_groups_stay_whole_across_batches_and_chunks_stay_small(monkeypatch):
     monkeypatch.setattr(batches, "GROUP_CHUNK_BYTES", 40)
     keys = np.repeat(np.arange(30), [1, 2, 25] * 10)
-    chunks = [chunk["key"].to_pylist() for chunk in batches._whole_groups(pa.table({"key": keys}).to_batches(7), "key")]
+    chunks = [chunk["key"].to_pylist() for chunk in batches.whole_groups(pa.table({"key": keys}).to_batches(7), "key")]
     assert sum(chunks, []) == keys.tolist() and max(map(len, chunks)) <= 30
     assert set(Counter(key for chunk in chunks for key in set(chunk)).values()) == {1}
 

@@ -90,7 +90,8 @@ def _row_bytes(batch: pa.RecordBatch) -> np.ndarray:
     return np.full(len(batch), batch.nbytes // len(batch))
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``key`` into small tables, none of which splits a group."""
     held, last_key = [], None
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
@@ -114,7 +115,7 @@ def map_groups(df: DataFrame, key: str, work: Callable[[pa.Table], Iterable[pa.R
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in _whole_groups(batches, key):
+        for groups in whole_groups(batches, key):
             yield from work(groups)
 
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
