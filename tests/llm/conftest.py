@@ -22,5 +22,6 @@ def labels(given_dir):
 @pytest.fixture(scope="session")
 def corpus_duck(given_dir):
     connection = duckdb.connect(config={"threads": 2})
-    connection.execute(f"CREATE VIEW documents AS FROM '{given_dir}/documents.parquet'")
+    for name in ("documents", "benchmark"):
+        connection.execute(f"CREATE VIEW {name} AS FROM '{given_dir}/{name}.parquet'")
     return connection

@@ -3,23 +3,32 @@
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm.boilerplate import remove_boilerplate
 from tidewell.llm.chats import format_chats
 from tidewell.llm.corpus import load
 from tidewell.llm.decontamination import contamination
+from tidewell.llm.language_id import LanguageIdentifier
 from tidewell.llm.language_model import SuffixTreeModel
+from tidewell.llm.lexical_index import LexicalIndex
+from tidewell.llm.lexical_search import search
 from tidewell.llm.mixing import mix_sources, tempered_weights
 from tidewell.llm.near_duplicates import near_duplicate_groups
 from tidewell.llm.quality_classifier import TextEvidence, classify_quality
 from tidewell.llm.quality_rules import apply_quality_rules
 from tidewell.llm.repeats import remove_repeats
 from tidewell.llm.token_counts import longest_prefix_within, tokens_in_prefix, with_prefix_counts
+from tidewell.llm.whitening import Whitening
+from tidewell.runtime import materialize
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+# Embeddings are quantised to steps of 1/64 around this zero point, so that their sums are exact.
+STEPS_PER_UNIT, ZERO_POINT = 64, 1_000_000
+WHITENED_COMPONENTS = 32
+HITS_PER_ITEM = 50
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +110,56 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the language of every document, by references drawn from the labelled texts of three quarters of them."""
+    docs = load(spark, data_dir, "documents", spread=True)
+    is_held_out = F.expr("crc32(string(doc_id)) % 4 <=> 2")
+    verdicts = LanguageIdentifier.fit(docs.where(~is_held_out)).predict(docs)
+    return verdicts.select("doc_id", is_held_out.alias("held_out"), *verdicts.columns[1:])
+
+
+def _quantised(embeddings: DataFrame) -> DataFrame:
+    """Store as ``x`` the vectors in which every entry is finite and has a level within 64 bits."""
+    finite = embeddings.where(F.forall("embedding", lambda entry: F.abs(entry) < 2.0**62 / STEPS_PER_UNIT))
+    levels = f"transform(embedding, entry -> try_add(floor({STEPS_PER_UNIT} * double(entry)), {ZERO_POINT})) as x"
+    return materialize(finite.selectExpr("vec_id", levels))
+
+
+def _with_deviation(vectors: DataFrame, n: Column) -> DataFrame:
+    by_dimension = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.from_json(F.lit(json.dumps([total for _, total in sorted(by_dimension.collect())])), "array<bigint>")
+    gaps = F.zip_with("x", sums, lambda entry, total: F.try_subtract(F.try_multiply(n, entry), total))
+    squares = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return vectors.withColumn("deviation", squares)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten the quantised embeddings to 32 components, and report how far the result is from unit covariance.
+
+    There is one row per finite vector and component. ``deviation`` is n squared times the vector's squared distance
+    from the mean, exactly, or null if that exceeds 64 bits.
+    """
+    vectors = _quantised(load(spark, data_dir, "embeddings", spread=True))
+    model = Whitening.fit(vectors, "x", WHITENED_COMPONENTS)
+    n = F.lit(model.n).cast("bigint")
+    whitened = model.transform(_with_deviation(vectors.where(F.size("x") == len(model.mean)), n), "x")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error(vectors, "x")).alias("identity_error"),
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents by BM25 for every benchmark item, and return each item's best fifty."""
+    index = LexicalIndex.build(load(spark, data_dir, "documents", spread=True))
+    return search(index, load(spark, data_dir, "benchmark"), HITS_PER_ITEM)
+
+
 JOBS = [
     source_mixture,
     near_duplicates,
@@ -112,4 +171,7 @@ JOBS = [
     quality_rules,
     quality_scores,
     repeat_removal,
+    languages,
+    whitened_embeddings,
+    benchmark_search,
 ]
