@@ -22,6 +22,7 @@ from tidewell.functions.arrow import from_matrix, to_matrix
 MIN_ROWS_PER_TASK = 2_000
 SMALL_TABLE_TASKS = 8
 MAX_VALUES_PER_TASK = 16_000_000
+BLOCK_ROWS = 10_000
 FAN_IN = 32
 PARTIAL_SCHEMA = "task int, partial binary"
 
@@ -29,7 +30,7 @@ Model = Callable[[np.ndarray], np.ndarray]
 
 
 class Block(NamedTuple):
-    """One Arrow batch of examples."""
+    """Consecutive examples of one task."""
 
     features: np.ndarray
     labels: np.ndarray
@@ -41,6 +42,23 @@ class Block(NamedTuple):
         return self.features[chosen], self.labels[chosen]
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    """Regroup a task's rows by ``BLOCK_ROWS``, so that not even rounding depends on the size of Arrow batches."""
+
+    def block(rows: pa.Table) -> Block:
+        return Block(to_matrix(rows["features"]), rows["label"].to_numpy(), rows["fold"].to_numpy())
+
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch])
+        while len(rows) >= BLOCK_ROWS:
+            yield block(rows.slice(0, BLOCK_ROWS))
+            rows = rows.slice(BLOCK_ROWS)
+        held = list(filter(len, rows.to_batches()))
+    if held:
+        yield block(pa.Table.from_batches(held))
+
+
 def task_count(n_rows: int, width: int) -> int:
     """Return how many tasks should share a table of ``n_rows`` by ``width`` numbers; never just one.
 
@@ -97,8 +115,7 @@ class Examples:
         """Make one pass: every task sums up its blocks in a model-sized array, and their total is returned."""
 
         def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (Block(to_matrix(b["features"]), b["label"].to_numpy(), b["fold"].to_numpy()) for b in batches)
-            yield partial_batch(summarize(blocks))
+            yield partial_batch(summarize(_blocks(batches)))
 
         return add_partials(self.rows.mapInArrow(summarize_task, PARTIAL_SCHEMA), self.tasks, shape)
 

@@ -139,9 +139,10 @@ def _train_task(blocks: Iterator[Block], networks: dict[int, FeedForward], setti
     """Train every run's network on one task's rows; return its row count and its weights times that count."""
     seed = [settings.seed, TaskContext.get().partitionId()]
     trainers = {run: _LocalTrainer(start, settings, np.random.default_rng(seed)) for run, start in networks.items()}
-    for block in blocks:
+    # An epoch covers the task's whole shard, which ``task_count`` keeps small enough to hold.
+    if columns := [np.concatenate(parts) for parts in zip(*blocks)]:
         for run, trainer in trainers.items():
-            trainer.train(*block.training(run))
+            trainer.train(*Block(*columns).training(run))
     return np.array([trainer.rows * np.r_[1.0, trainer.network.weights] for trainer in trainers.values()])
 
 
