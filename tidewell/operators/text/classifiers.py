@@ -1,21 +1,22 @@
 """Multi-class text classifiers: linear models on TF-IDF weights and networks on embeddings."""
 
-from pyspark.ml.classification import LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable, Sequence
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.functions.arrays import argmax
-from tidewell.operators.convergence import report_limit
 from tidewell.operators.joins import append_named
-from tidewell.operators.learning.examples import held_out, model_outputs, prepared, shuffled, task_count
+from tidewell.operators.learning.examples import held_out, prepared
 from tidewell.operators.learning.networks import NetworkSettings, fit_network, measure_networks, train_by_passes
 from tidewell.operators.splits import HOLDOUT_80_20, random_split
-from tidewell.operators.tables import decode_labels, distinct_labels, encode_labels, project
-from tidewell.operators.text.tfidf import NaiveBayes, fit_vocabulary, sparse_vector, term_index, weigh, with_term_counts
-from tidewell.runtime import concurrently, local_table, materialize, materialize_counted
+from tidewell.operators.tables import distinct_labels, encode_labels, project
+from tidewell.operators.text.linear import Solver, TermExamples, fit_multinomial, fit_one_against_rest, term_examples
+from tidewell.operators.text.stages import LabelChooser, NetworkScorer, TermWeigher
+from tidewell.operators.text.tfidf import NaiveBayes, fit_vocabulary, term_index, weigh, with_term_counts
+from tidewell.runtime import concurrently, discard, local_table, materialize, side_by_side
+from tidewell.sources.models import Stage
 
-TYPICAL_TERMS_PER_TEXT = 100
 EMBEDDING_NETWORK = NetworkSettings(
     hidden=(512, 256), dropout=0.5, passes=10, epochs_per_pass=1, batch_size=32, learning_rate=0.001
 )
@@ -25,62 +26,50 @@ HISTORY_SCHEMA = (
 )
 
 
-def compare_tfidf_classifiers(texts: DataFrame, key: str, c: float = 1.0, max_iterations: int = 500) -> DataFrame:
+def compare_tfidf_classifiers(texts: DataFrame, key: str, solver: Solver = Solver()) -> DataFrame:
     """Fit naive Bayes, logistic regression and a linear SVM on the train ``split``, and predict all rows with each."""
-    spark, is_train, texts = texts.sparkSession, F.col("split") == "train", materialize(with_term_counts(texts))
-    labels, n_train = distinct_labels(texts.where(is_train)), texts.where(is_train).count()
-    vocabulary, n_terms = materialize_counted(fit_vocabulary(texts.where(is_train)))
+    is_train, texts = F.col("split") == "train", materialize(with_term_counts(texts))
+    vocabulary = materialize(fit_vocabulary(texts.where(is_train)))
     weighted = materialize(weigh(texts, key, term_index(vocabulary)))
-    vectors = encode_labels(weighted, labels).withColumn("features", sparse_vector(max(n_terms, 1)))
-    training = vectors.where(is_train).select(F.col(key).alias("id"), F.col("label_index").alias("label"), "features")
-    # MLlib penalises the mean loss, where C weighs the summed loss against the penalty.
-    penalty = {"regParam": 1 / (c * max(n_train, 1)), "standardization": False, "tol": 1e-4}
-
-    def fitted(learner: LogisticRegression | LinearSVC, rows: DataFrame) -> LogisticRegressionModel | LinearSVCModel:
-        model = learner.setMaxIter(max_iterations).fit(rows)
-        summary = model.summary() if isinstance(model, LinearSVCModel) else model.summary
-        if summary.totalIterations >= max_iterations:
-            report_limit(type(learner).__name__, max_iterations=max_iterations)
-        return model
-
-    def naive_bayes() -> DataFrame:
-        return NaiveBayes.fit(weighted.where(is_train), vocabulary).predict(weighted, key)
+    with term_examples(weighted.where(is_train), key, vocabulary) as examples:
+        models = {
+            "naive_bayes": lambda: NaiveBayes.fit(weighted.where(is_train), vocabulary).predict(weighted, key),
+            "logistic": lambda: PipelineModel(fit_multinomial(examples, solver)).transform(weighted),
+            "linear_svm": lambda: PipelineModel(fit_one_against_rest(examples, solver)).transform(weighted),
+        }
+        scored = dict(zip(models, side_by_side(texts.sparkSession, *models.values())))
+    columns = [key, "split", "label", "prediction"]
+    return append_named({name: rows.select(columns) for name, rows in scored.items()}, "model")
 
-    def logistic() -> DataFrame:
-        model = fitted(LogisticRegression(family="multinomial", **penalty), cached)
-        return decode_labels(model.transform(vectors), labels, "prediction")
 
-    def one_against_rest(index: int) -> LinearSVCModel:
-        return fitted(LinearSVC(**penalty), cached.withColumn("label", F.expr(f"int(label = {index})")))
+def fit_on_term_weights(
+    training: DataFrame, key: str, fits: Sequence[Callable[[TermExamples], list[Stage]]]
+) -> list[list[Stage]]:
+    """Fit one vocabulary and several models on it; return each one's stages from ``clean_text`` to ``prediction``."""
+    weigher = TermWeigher(key, materialize(fit_vocabulary(with_term_counts(training))))
+    weighted = materialize(weigher.transform(training))
+    with term_examples(weighted, key, weigher.vocabulary) as examples:
+        models = concurrently(training.sparkSession, lambda fit: [weigher, *fit(examples)], fits)
+    discard(weighted)
+    return models
 
-    def linear_svm() -> DataFrame:
-        scored = vectors
-        for index, model in enumerate(concurrently(spark, one_against_rest, range(len(labels)))):
-            scored = model.setRawPredictionCol(f"margin_{index}").setPredictionCol("").transform(scored)
-        margins = F.array(*(vector_to_array(f"margin_{index}")[1] for index in range(len(labels))))
-        return decode_labels(scored.withColumn("prediction", argmax(margins)), labels, "prediction")
 
-    models = {"naive_bayes": naive_bayes, "logistic": logistic, "linear_svm": linear_svm}
-    if len(labels) < 2:
-        models = dict.fromkeys(models, naive_bayes)
-    with shuffled(training, task_count(n_train, TYPICAL_TERMS_PER_TEXT)) as cached:
-        scored = concurrently(spark, lambda fit: fit().select(key, "split", "label", "prediction"), models.values())
-    return append_named(dict(zip(models, scored)), "model")
+def fit_embedding_network(training: DataFrame, key: str, settings: NetworkSettings = EMBEDDING_NETWORK) -> list[Stage]:
+    """Fit a network on at least one labelled row; return its stages from ``embedding`` to ``prediction``."""
+    labels = distinct_labels(training)
+    rows = project(encode_labels(training, labels), {"id": key, "label": "label_index", "features": "embedding"})
+    with prepared(held_out(rows)) as examples:
+        network = fit_network(examples, settings, len(labels))[0]
+    return [NetworkScorer.of(training.sparkSession, network), LabelChooser(labels, "probabilities")]
 
 
 def classify_embeddings(texts: DataFrame, key: str, settings: NetworkSettings = EMBEDDING_NETWORK) -> DataFrame:
     """Fit a network on the ``embedding`` of the train ``split``; give all rows its label and that one's probability."""
     training = texts.where("split = 'train'")
-    labels, probabilities = distinct_labels(training), F.lit(None).cast("array<double>")
-    if labels:
-        rows = project(encode_labels(training, labels), {"id": key, "label": "label_index", "features": "embedding"})
-        with prepared(held_out(rows)) as examples:
-            network = fit_network(examples, settings, len(labels))[0]
-        probabilities = model_outputs({0: [network]}, "embedding", F.lit(0))
-    scored = texts.withColumn("p", probabilities).select(
-        key, "split", "label", argmax("p").alias("prediction"), F.array_max("p").alias("probability")
-    )
-    return decode_labels(scored, labels, "prediction")
+    if training.isEmpty():
+        return texts.selectExpr(key, "split", "label", "string(null) as prediction", "double(null) as probability")
+    scored = PipelineModel(fit_embedding_network(training, key, settings)).transform(texts)
+    return scored.select(key, "split", "label", "prediction", F.array_max("probabilities").alias("probability"))
 
 
 def embedding_history(training: DataFrame, key: str, settings: NetworkSettings = EMBEDDING_NETWORK) -> DataFrame:

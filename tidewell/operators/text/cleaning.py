@@ -8,6 +8,7 @@ from tidewell.functions.strings import find_all, fold_name, words
 from tidewell.operators.text.lexicon import Lexicon, normaliser, replace_nested_tokens, replace_tokens
 
 UNMAPPED_LABEL = -1
+MAX_CATALOG_WORDS = 100
 
 # Emoji and other astral code points, and all but letters, non-decimal numbers, white space and underscores.
 SOCIAL_NOISE = r"(?U)[\x{10000}-\x{10FFFF}]|[^\p{L}\p{Nl}\p{No}\s_]"
@@ -39,7 +40,7 @@ def catalog_rules(stop_words: DataFrame, lemmas: DataFrame) -> Lexicon:
     return normaliser(stop_words, lemmas.withColumn("lemma", F.replace("lemma", F.lit(" "))))
 
 
-def clean_catalog(products: DataFrame, key: str, rules: Lexicon, max_words: int = 100) -> DataFrame:
+def clean_catalog(products: DataFrame, key: str, rules: Lexicon, max_words: int = MAX_CATALOG_WORDS) -> DataFrame:
     """Replace non-null ``text`` by ``clean_text``: up to ``max_words`` lemmas of a to z, without stop words or links.
 
     The word lists apply before lower-casing, so a capitalised or punctuated stop word survives.
