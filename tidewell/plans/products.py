@@ -1,21 +1,18 @@
 """Categorising shop descriptions, from cleaning through features to fitted classifiers."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.functions.strings import words
 from tidewell.operators import metrics
-from tidewell.operators.joins import append_named
+from tidewell.operators.joins import append, append_named
 from tidewell.operators.splits import HOLDOUT_70_15_15, HOLDOUT_70_30, random_split
 from tidewell.operators.tables import distinct_labels, encode_labels
 from tidewell.operators.text.classifiers import classify_embeddings, compare_tfidf_classifiers, embedding_history
-from tidewell.operators.text.cleaning import catalog_rules, clean_catalog
-from tidewell.operators.text.embeddings import WordVectors, mean_embedding, subword_embedding
-from tidewell.operators.text.lexicon import Lexicon
+from tidewell.operators.text.stages import CatalogCleaner, SubwordEmbedder, TermWeigher, WordEmbedder
 from tidewell.operators.text.tfidf import (
     VOCABULARY_SCHEMA,
     NaiveBayes,
@@ -26,6 +23,7 @@ from tidewell.operators.text.tfidf import (
 )
 from tidewell.runtime import concurrently, materialize, scratch_path
 from tidewell.sources.files import read_table, store, write_reports, write_table
+from tidewell.sources.models import Stage
 from tidewell.sources.tables import load, word_list
 from tidewell.streaming.inbox import backfill, in_order_of, read_inbox
 from tidewell.streaming.products import Categoriser, append_predictions
@@ -34,28 +32,29 @@ KEY = "product_id"
 LABELLED = "label is not null"
 
 
-def _rules(spark: SparkSession, folder: str) -> Lexicon:
-    return catalog_rules(word_list(spark, folder, "stop"), word_list(spark, folder, "lemma", "lemma"))
+def cleaner(spark: SparkSession, data_dir: str) -> CatalogCleaner:
+    """Return the stage that cleans descriptions with the word lists of a folder."""
+    return CatalogCleaner(KEY, word_list(spark, data_dir, "stop"), word_list(spark, data_dir, "lemma", "lemma"))
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_catalog(load(spark, data_dir, "product_texts", spread=True), KEY, _rules(spark, data_dir))
+    return cleaner(spark, data_dir).transform(load(spark, data_dir, "product_texts", spread=True))
 
 
-def _split(texts: DataFrame, parts: Mapping[str, Fraction]) -> DataFrame:
+def split_texts(texts: DataFrame, parts: Mapping[str, Fraction]) -> DataFrame:
     """Split the labelled texts within each label; the others are ``new``."""
     new = texts.where("label is null").withColumn("split", F.lit("new"))
     return random_split(texts.where(LABELLED), KEY, parts, ["label"]).unionByName(new)
 
 
-def _word_means(texts: DataFrame, data_dir: str) -> DataFrame:
-    vectors = WordVectors(load(texts.sparkSession, data_dir, "word_vectors").where("kind = 'word'"))
-    return mean_embedding(texts, [KEY], words("clean_text"), vectors).drop("clean_text")
+def word_embedder(spark: SparkSession, data_dir: str) -> WordEmbedder:
+    """Return the stage that embeds cleaned texts with the word vectors of a folder."""
+    return WordEmbedder(KEY, load(spark, data_dir, "word_vectors").where("kind = 'word'"))
 
 
-def _subword_means(texts: DataFrame, data_dir: str) -> DataFrame:
-    vectors = load(texts.sparkSession, data_dir, "word_vectors")
-    return subword_embedding(texts, [KEY], words("clean_text"), vectors).drop("clean_text")
+def subword_embedder(spark: SparkSession, data_dir: str) -> SubwordEmbedder:
+    """Return the stage that embeds cleaned texts with the word and n-gram vectors of a folder."""
+    return SubwordEmbedder(KEY, load(spark, data_dir, "word_vectors"))
 
 
 def _weighted(spark: SparkSession, data_dir: str, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -99,7 +98,7 @@ def product_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_classifier_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Categorise all products with three TF-IDF classifiers, and store how each does on held-out ones."""
     out_dir = out_dir or scratch_path(spark)
-    texts = _split(product_text_clean(spark, data_dir, out_dir), HOLDOUT_70_15_15)
+    texts = split_texts(product_text_clean(spark, data_dir, out_dir), HOLDOUT_70_15_15)
     scored = store(compare_tfidf_classifiers(texts, KEY), f"{out_dir}/predictions")
     held_out = scored.where("split in ('validation', 'test')")
     write_reports(out_dir, **metrics.evaluation_tables(held_out, distinct_labels(texts), ["model", "split"]))
@@ -107,22 +106,36 @@ def product_classifier_comparison(spark: SparkSession, data_dir: str, out_dir: s
 
 
 def save_product_model(spark: SparkSession, data_dir: str, model_dir: str) -> None:
-    """Fit naive Bayes on all labelled products, and save it with its vocabulary and its word lists."""
+    """Fit naive Bayes on all labelled products, and save it with its vocabulary and its word lists.
+
+    Its ``version``, written last, is a digest of what it has learnt from.
+    """
+    word_lists = load(spark, data_dir, "lookups").where("list_name in ('stop', 'lemma')")
+    sources = [load(spark, data_dir, "product_texts").where(LABELLED), word_lists]
+    hashes = append(rows.selectExpr("cast(xxhash64(*) as decimal(20)) as hash") for rows in sources)
+    version = hashes.selectExpr("hex(xxhash64(sum(hash))) as version")
+    write_table(version.limit(0), f"{model_dir}/version")
     _, model = _fit_naive_bayes(spark, data_dir, model_dir)
     model.save(model_dir)
-    word_lists = load(spark, data_dir, "lookups").where("list_name in ('stop', 'lemma')")
     write_table(word_lists, f"{model_dir}/lookups.parquet")
+    write_table(version, f"{model_dir}/version")
 
 
 def load_product_model(spark: SparkSession, model_dir: str) -> Categoriser:
-    """Reload a saved model as a function that cleans, weighs and categorises raw products."""
-    rules, model = _rules(spark, model_dir), NaiveBayes.load(spark, model_dir)
-    terms = term_index(read_table(spark, f"{model_dir}/vocabulary", VOCABULARY_SCHEMA))
-    return lambda products: model.predict(weigh(with_term_counts(clean_catalog(products, KEY, rules)), KEY, terms), KEY)
+    """Reload a saved model, which cleans, weighs and categorises raw products."""
+    clean, model = cleaner(spark, model_dir), NaiveBayes.load(spark, model_dir)
+    weigher = TermWeigher(KEY, read_table(spark, f"{model_dir}/vocabulary", VOCABULARY_SCHEMA))
+    (version,) = read_table(spark, f"{model_dir}/version", "version string").first() or [None]
+    if version is None:
+        raise ValueError(f"The saving of {model_dir} was interrupted. Fit the model again.")
+    return Categoriser(version, lambda products: model.predict(weigher.transform(clean.transform(products)), KEY))
 
 
 def follow_products(spark: SparkSession, inbox: str, out_dir: str, model: Categoriser | None = None) -> DataFrame:
-    """Categorise the new products in ``<inbox>/product_texts``, by default with the model in ``<out_dir>/model``."""
+    """Categorise the new products in ``<inbox>/product_texts``, by default with the model in ``<out_dir>/model``.
+
+    Every version of the model has a table of its own, so after a new fit all products in the inbox are scored again.
+    """
     model = model or load_product_model(spark, f"{out_dir}/model")
     return append_predictions(read_inbox(spark, inbox, "product_texts"), model, out_dir).read()
 
@@ -137,16 +150,16 @@ def product_scoring_stream(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def product_word_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Represent every product by the mean vector of its known words."""
-    return _word_means(_cleaned(spark, data_dir), data_dir)
+    return word_embedder(spark, data_dir).transform(_cleaned(spark, data_dir))
 
 
 def product_subword_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Represent every product by vectors built from character n-grams, so that unseen words count too."""
-    return _subword_means(_cleaned(spark, data_dir), data_dir)
+    return subword_embedder(spark, data_dir).transform(_cleaned(spark, data_dir))
 
 
-def _network_job(spark: SparkSession, data_dir: str, out_dir: str, embed: Callable[..., DataFrame]) -> DataFrame:
-    texts = materialize(embed(_split(product_text_clean(spark, data_dir, out_dir), HOLDOUT_70_30), data_dir))
+def _network_job(spark: SparkSession, data_dir: str, out_dir: str, embedder: Stage) -> DataFrame:
+    texts = materialize(embedder.transform(split_texts(product_text_clean(spark, data_dir, out_dir), HOLDOUT_70_30)))
     scored = store(classify_embeddings(texts, KEY), f"{out_dir}/predictions")
     write_reports(out_dir, **metrics.evaluation_tables(scored.where("split = 'test'"), distinct_labels(scored)))
     return scored
@@ -154,21 +167,21 @@ def _network_job(spark: SparkSession, data_dir: str, out_dir: str, embed: Callab
 
 def product_word_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Categorise all products with a network on mean word vectors, and store its test report."""
-    return _network_job(spark, data_dir, out_dir or scratch_path(spark), _word_means)
+    return _network_job(spark, data_dir, out_dir or scratch_path(spark), word_embedder(spark, data_dir))
 
 
 def product_subword_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Categorise all products with a network on subword vectors, and store its test report."""
-    return _network_job(spark, data_dir, out_dir or scratch_path(spark), _subword_means)
+    return _network_job(spark, data_dir, out_dir or scratch_path(spark), subword_embedder(spark, data_dir))
 
 
 def product_network_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace loss and accuracy of both networks over ten epochs, on their fitted rows and on a fifth kept apart."""
-    training = materialize(_split(materialize(_cleaned(spark, data_dir)), HOLDOUT_70_30).where("split = 'train'"))
-    embeddings = {"word": _word_means, "subword": _subword_means}
+    training = materialize(split_texts(materialize(_cleaned(spark, data_dir)), HOLDOUT_70_30).where("split = 'train'"))
+    embeddings = {"word": word_embedder(spark, data_dir), "subword": subword_embedder(spark, data_dir)}
 
-    def history(embed: Callable[..., DataFrame]) -> DataFrame:
-        return embedding_history(materialize(embed(training, data_dir)), KEY)
+    def history(embedder: Stage) -> DataFrame:
+        return embedding_history(materialize(embedder.transform(training)), KEY)
 
     return append_named(dict(zip(embeddings, concurrently(spark, history, embeddings.values()))), "model")
 

@@ -1,6 +1,7 @@
 """Categorising product texts as they arrive."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -9,12 +10,18 @@ from tidewell.streaming.inbox import drain
 
 PREDICTION_SCHEMA = "product_id bigint, prediction string, probability double"
 
-Categoriser = Callable[[DataFrame], DataFrame]
 
+class Categoriser(NamedTuple):
+    """A model as a function from raw products to predictions, and the ``version`` that tells it from other fits."""
 
-def append_predictions(products: DataFrame, categorise: Categoriser, out_dir: str) -> BatchTable:
-    """Append, exactly once, what ``categorise`` makes of the unlabelled products that have arrived."""
-    table = BatchTable(products.sparkSession, f"{out_dir}/predictions", PREDICTION_SCHEMA)
-    checkpoint = f"{out_dir}/checkpoints/predictions"
-    drain(products.where("label is null"), checkpoint, lambda rows, batch: table.write(batch, categorise(rows)))
+    version: str
+    predict: Callable[[DataFrame], DataFrame]
+
+
+def append_predictions(products: DataFrame, model: Categoriser, out_dir: str) -> BatchTable:
+    """Append, exactly once, what a model makes of the unlabelled products that it has not yet seen."""
+    name = f"predictions/version={model.version}"
+    table = BatchTable(products.sparkSession, f"{out_dir}/{name}", PREDICTION_SCHEMA)
+    checkpoint = f"{out_dir}/checkpoints/{name}"
+    drain(products.where("label is null"), checkpoint, lambda rows, batch: table.write(batch, model.predict(rows)))
     return table
