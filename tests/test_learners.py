@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 from tidewell.operators.convergence import ConvergenceWarning
 from tidewell.operators.dialogue.messages import classify_intents
 from tidewell.operators.graph.communities import louvain
@@ -19,7 +19,7 @@ from tidewell.operators.learning.kmeans import kmeans
 from tidewell.operators.learning.linear import Penalty, fit_kernel_svm, fit_logistic, fit_logistic_grid
 from tidewell.operators.learning.neighbours import Search, nearest_neighbours
 from tidewell.operators.learning.networks import NetworkSettings, fit_network
-from tidewell.operators.learning.trees import Pruning, forest_probabilities, tree_rules
+from tidewell.operators.learning.trees import Pruning, forest_probabilities, models_at_once, tree_rules
 from tidewell.operators.text.classifiers import compare_tfidf_classifiers
 from tidewell.operators.text.polarity import train_by_epochs
 from tidewell.runtime import local_table, side_by_side
@@ -187,3 +187,14 @@ def test_backpropagation_gives_the_slope_of_the_penalised_loss(activation, dropo
     trainer._backpropagate(x, y)
     slopes = [(loss(start + step) - loss(start - step)) / 2e-6 for step in 1e-6 * np.eye(54)]
     assert trainer.gradient == pytest.approx(slopes, abs=1e-6)
+
+
+def test_forests_are_fitted_in_turn_or_refused_as_the_driver_fills_up(spark):
+    noise = spark.range(1_500).selectExpr("id", "int(hash(id) > 0) label", "array(sin(id), cos(id * id)) features")
+    with prepared(cross_validated(noise.selectExpr("*", "int(id % 3) as fold"))) as data:
+        assert [models_at_once(data, 100, Pruning(max_nodes=n)) >= 3 for n in (10**6, 100_000)] == [True, False]
+        with pytest.raises(ValueError, match="over max_nodes=20000"):
+            forest_probabilities(data, pruning=Pruning(max_nodes=20_000))
+        in_turn = forest_probabilities(data, 4, Pruning(max_depth=2, max_nodes=32))
+        assert "UDF" not in physical_plan(in_turn)
+        assert_rows(in_turn, forest_probabilities(data, 4, Pruning(max_depth=2)).collect())

@@ -14,7 +14,8 @@ from tidewell.operators.convergence import report_limit
 from tidewell.operators.learning.examples import Examples, Model
 
 MAX_PASSES = 100
-COORDINATE_SWEEPS = 300
+# What so many sweeps leave undone is taken up by the next Newton step, and that limit is the one that reports.
+COORDINATE_SWEEPS, SWEEP_TOLERANCE = 300, 1e-12
 FOURIER_FEATURES = 200
 
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -85,10 +86,13 @@ def _newton_step(
     hessian = derivatives[..., size + 1 :].reshape(*weights.shape, size) + np.eye(size) * (l2[..., None] + 1e-9)
     sparse = weights.copy()
     for _ in range(COORDINATE_SWEEPS if l1.any() else 0):
+        before = sparse.copy()
         for j in range(size):
             curvature = hessian[..., j, j]
             free = sparse[..., j] - (gradient[..., j] + (hessian[..., j] * (sparse - weights)).sum(-1)) / curvature
             sparse[..., j] = np.sign(free) * np.maximum(np.abs(free) - l1[..., j] / curvature, 0)
+        if np.abs(sparse - before).max() <= SWEEP_TOLERANCE:
+            break
     smooth = weights - np.linalg.solve(hessian, gradient[..., None])[..., 0]
     target = np.where(l1.any(axis=-1, keepdims=True), sparse, smooth)
     return target, (gradient * (weights - target) + l1 * (np.abs(weights) - np.abs(target))).sum(axis=-1)

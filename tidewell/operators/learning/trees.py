@@ -1,7 +1,12 @@
-"""Decision trees and random forests from MLlib, with the folds fitted side by side."""
+"""Decision trees and random forests from MLlib.
+
+MLlib assembles a model on the driver, and an unpruned one grows with the table. So its size is judged before the fit,
+and no more folds are fitted at once than the driver may hold; a fold's model is released once its rows are scored.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
@@ -15,6 +20,7 @@ from tidewell.runtime import concurrently, discard, local_table, materialize
 
 # MLlib allows no deeper tree.
 MAX_DEPTH = 30
+MIN_TRIAL_ROWS = 1_000
 
 # Declaring both classes spares MLlib a pass, and keeps a fit on a single label well formed.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -23,10 +29,14 @@ NODE_SCHEMA = "node_id bigint, feature string, threshold double, n_rows bigint,
 
 @dataclass(frozen=True)
 class Pruning:
-    """Where trees stop growing; by default only at pure leaves, however large the table is."""
+    """Where trees stop growing; by default only at pure leaves, however large the table is.
+
+    ``max_nodes``, at about 250 bytes each, is what the driver may hold. It prunes nothing: a larger model is refused.
+    """
 
     max_depth: int = MAX_DEPTH
     min_leaf_rows: int = 1
+    max_nodes: int = 2_000_000
 
     @property
     def parameters(self) -> dict[str, int]:
@@ -42,7 +52,33 @@ def _tree(pruning: Pruning) -> DecisionTreeClassifier:
     return DecisionTreeClassifier(maxBins=64, seed=0, **pruning.parameters)
 
 
-def _probabilities(examples: Examples, estimator: Estimator) -> DataFrame:
+def _forest(n_trees: int, pruning: Pruning) -> RandomForestClassifier:
+    forest = RandomForestClassifier(numTrees=n_trees, featureSubsetStrategy="sqrt", seed=0, **pruning.parameters)
+    return forest.setCacheNodeIds(True)
+
+
+def models_at_once(examples: Examples, n_trees: int, pruning: Pruning) -> int:
+    """Return how many models fit into ``max_nodes`` together, and fail if not even one does.
+
+    Unless all fit even with one leaf per row, a trial on few enough rows is scaled up. Trees grow more slowly than
+    their tables, so this errs on the safe side.
+    """
+    n_rows = sum(examples.counts.values())
+    n_nodes = n_trees * min(2 ** (pruning.max_depth + 1), 2 * n_rows // pruning.min_leaf_rows + 1)
+    if n_nodes * len(examples.runs) > pruning.max_nodes:
+        share = min(max(pruning.max_nodes / 4, MIN_TRIAL_ROWS) / n_rows, 1.0)
+        trial = _vectors(examples).sample(share, seed=0)
+        each = _forest(2, pruning).fit(trial).totalNumNodes / 2 if n_trees > 1 else _tree(pruning).fit(trial).numNodes
+        n_nodes = min(n_nodes, round(n_trees * each / share))
+    if n_nodes > pruning.max_nodes:
+        raise ValueError(
+            f"The model would have about {n_nodes} nodes, over max_nodes={pruning.max_nodes}. "
+            "Raise that with the driver's memory, or prune by min_leaf_rows or max_depth."
+        )
+    return pruning.max_nodes // n_nodes
+
+
+def _probabilities(examples: Examples, estimator: Estimator, at_once: int) -> DataFrame:
     rows = _vectors(examples)
 
     def score_run(run: int) -> DataFrame:
@@ -50,20 +86,20 @@ def _probabilities(examples: Examples, estimator: Estimator) -> DataFrame:
         if examples.training_size(run):
             scored = estimator.copy().fit(rows.where(f"fold != {run}")).transform(scored)
             probability = vector_to_array("probability")[1]
-        return scored.select("id", "fold", "label", probability.alias("probability"))
+        return materialize(scored.select("id", "fold", "label", probability.alias("probability")))
 
-    return append(concurrently(rows.sparkSession, score_run, examples.runs or [0]))
+    groups = batched(examples.runs or [0], at_once)
+    return append([scored for runs in groups for scored in concurrently(rows.sparkSession, score_run, runs)])
 
 
 def tree_probabilities(examples: Examples, pruning: Pruning = Pruning()) -> DataFrame:
     """Score every row with the Gini tree of its run."""
-    return _probabilities(examples, _tree(pruning))
+    return _probabilities(examples, _tree(pruning), models_at_once(examples, 1, pruning))
 
 
 def forest_probabilities(examples: Examples, n_trees: int = 100, pruning: Pruning = Pruning()) -> DataFrame:
     """Score every row with the forest of its run: bootstrapped Gini trees on square-root feature subsets."""
-    forest = RandomForestClassifier(numTrees=n_trees, featureSubsetStrategy="sqrt", seed=0, **pruning.parameters)
-    return _probabilities(examples, forest.setCacheNodeIds(True))
+    return _probabilities(examples, _forest(n_trees, pruning), models_at_once(examples, n_trees, pruning))
 
 
 def _heap_numbers(nodes: DataFrame, depth: int) -> DataFrame:
@@ -84,6 +120,7 @@ def tree_rules(examples: Examples, names: Sequence[str], model_path: str, prunin
     spark = examples.rows.sparkSession
     if not examples.counts:
         return local_table(spark, [], NODE_SCHEMA)
+    models_at_once(examples, 1, pruning)
     model = _tree(pruning).fit(_vectors(examples))
     model.write().overwrite().save(model_path)
     nodes, is_inner = spark.read.parquet(f"{model_path}/data"), F.col("leftChild") >= 0

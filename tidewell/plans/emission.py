@@ -15,7 +15,7 @@ from tidewell.operators.learning.examples import cross_validated, described, hel
 from tidewell.operators.learning.linear import Penalty, fit_logistic
 from tidewell.operators.learning.neighbours import Search, nearest_neighbours
 from tidewell.operators.learning.networks import ACTIVATIONS, NetworkSettings
-from tidewell.operators.learning.trees import tree_rules
+from tidewell.operators.learning.trees import Pruning, tree_rules
 from tidewell.operators.splits import HOLDOUT_80_20, random_split, stratified_folds
 from tidewell.plans.energy import CLASS_FEATURES, class_features
 from tidewell.runtime import concurrently, local_table, materialize, scratch_path
@@ -73,9 +73,9 @@ def _with_split(scored: DataFrame) -> DataFrame:
     return renamed.withColumn("split", F.expr("if(split < 0, 'train', 'test')"))
 
 
-def _out_of_fold(spark: SparkSession, data_dir: str, models: list[str]) -> DataFrame:
+def _out_of_fold(spark: SparkSession, data_dir: str, models: list[str], pruning: Pruning) -> DataFrame:
     with prepared(_in_folds(_rows(spark, data_dir))) as examples:
-        return selection.predict_with(examples, models)
+        return selection.predict_with(examples, models, pruning)
 
 
 def _out_of_fold_uncached(spark: SparkSession, data_dir: str, models: list[str]) -> DataFrame:
@@ -100,9 +100,11 @@ def emission_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_row(voted.drop("probability"))
 
 
-def emission_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def emission_random_forest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pruning: Pruning = Pruning()
+) -> DataFrame:
     """Predict every row with a forest fitted on the other folds, storing fold accuracies and the confusion matrix."""
-    scored = _out_of_fold(spark, data_dir, ["random_forest"]).drop("model")
+    scored = _out_of_fold(spark, data_dir, ["random_forest"], pruning).drop("model")
     write_reports(
         out_dir or scratch_path(spark),
         fold_accuracy=metrics.accuracy(scored, ["fold"]),
@@ -128,9 +130,9 @@ def emission_threshold_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_curve(_out_of_fold_uncached(spark, data_dir, REPORTED_MODELS), ["model"])
 
 
-def emission_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def emission_cross_validation(spark: SparkSession, data_dir: str, pruning: Pruning = Pruning()) -> DataFrame:
     """Compare eight kinds of classifier by their accuracy on five stratified folds."""
-    return metrics.fold_accuracies(_out_of_fold(spark, data_dir, list(selection.CLASSIFIERS)), ["model"])
+    return metrics.fold_accuracies(_out_of_fold(spark, data_dir, list(selection.CLASSIFIERS), pruning), ["model"])
 
 
 def emission_model_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,13 +140,15 @@ def emission_model_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.model_correlation(materialize(emission_cross_validation(spark, data_dir)))
 
 
-def emission_classifier_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def emission_classifier_comparison(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pruning: Pruning = Pruning()
+) -> DataFrame:
     """Fit eight kinds of classifier on a stratified 80% of the stored features, and store how they do on the rest."""
     out_dir = out_dir or scratch_path(spark)
     features = stored_stage(spark, data_dir, "class_features")
     features = features or store(class_features(spark, data_dir), f"{out_dir}/class_features")
     with prepared(_in_train_and_test(_packed(features))) as examples:
-        scored = materialize(_with_split(selection.predict_with(examples)))
+        scored = materialize(_with_split(selection.predict_with(examples, pruning=pruning)))
     test = scored.where("split = 'test'")
     write_reports(
         out_dir,
@@ -209,10 +213,12 @@ def emission_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_table(spark, zip([*CLASS_FEATURES, "intercept"], weights), "term string, coefficient double")
 
 
-def emission_decision_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def emission_decision_tree(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pruning: Pruning = Pruning()
+) -> DataFrame:
     """Fit and save one decision tree on all rows, and return its rules as a table of nodes."""
     with prepared(held_out(_rows(spark, data_dir))) as examples:
-        return tree_rules(examples, CLASS_FEATURES, f"{out_dir or scratch_path(spark)}/decision_tree")
+        return tree_rules(examples, CLASS_FEATURES, f"{out_dir or scratch_path(spark)}/decision_tree", pruning)
 
 
 def emission_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
