@@ -1,6 +1,9 @@
 """Helpers that compare Spark results with expected rows and build small input folders."""
 
 import math
+import os
+import subprocess
+import sys
 from pathlib import Path
 
 import duckdb
@@ -21,6 +24,13 @@ def runs(*jobs):
     return pytest.mark.parametrize("job", jobs)
 
 
+def run_in_new_process(job, **options):
+    """Run a job from the command line, in a Spark session of its own."""
+    command = [sys.executable, "-m", "tidewell", job, *(f"--{name}={value}" for name, value in options.items())]
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.sql.shuffle.partitions=8 pyspark-shell"}
+    subprocess.run(command, cwd=Path(__file__).parents[1], env=environment, check=True, timeout=900)
+
+
 def open_tables(data_dir):
     """Return a DuckDB connection with a view for every input table in the folder."""
     connection = duckdb.connect()

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, is_dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +16,7 @@ from tidewell.plans import (
     mixes,
     network,
     papers,
+    product_models,
     products,
     sentiment,
     travel,
@@ -23,7 +25,20 @@ from tidewell.runtime import scratch_scope
 from tidewell.session import build_session
 from tidewell.sources.files import stored_path, write_table
 
-PLAN_MODULES = [energy, emission, mixes, load, network, edge_lists, sentiment, products, papers, travel, assistant]
+PLAN_MODULES = [
+    energy,
+    emission,
+    mixes,
+    load,
+    network,
+    edge_lists,
+    sentiment,
+    products,
+    product_models,
+    papers,
+    travel,
+    assistant,
+]
 
 Job = Callable[..., DataFrame]
 
@@ -33,8 +48,24 @@ def jobs() -> dict[str, Job]:
     return {job.__name__: job for module in PLAN_MODULES for job in module.JOBS}
 
 
+def _numbers(name: str, default: object) -> dict[str, int | float]:
+    """Return the numeric settings behind a parameter: itself, or the fields of its dataclass."""
+    settings = asdict(default) if is_dataclass(default) else {name: default}
+    return {setting: value for setting, value in settings.items() if type(value) in (int, float)}
+
+
+def _arguments(job: Job, given: Mapping[str, object]) -> dict[str, object]:
+    arguments = {}
+    for name, parameter in inspect.signature(job).parameters.items():
+        if is_dataclass(default := parameter.default):
+            arguments[name] = replace(default, **{setting: given[setting] for setting in _numbers(name, default)})
+        elif name in given:
+            arguments[name] = given[name]
+    return arguments
+
+
 def _parser(program: str, offered: Mapping[str, Job]) -> argparse.ArgumentParser:
-    """Make a command of every job, with an option for each ``*_path`` parameter and a flag for each false one."""
+    """Make a command of every job, with options for its paths and numbers, and a flag for each false parameter."""
     parser = argparse.ArgumentParser(prog=program, description="Run one job and store its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in offered.items():
@@ -49,6 +80,8 @@ def _parser(program: str, offered: Mapping[str, Job]) -> argparse.ArgumentParser
                 command.add_argument(f"--{option.removesuffix('_path')}", dest=option, metavar="FILE")
             elif parameter.default is False:
                 command.add_argument(f"--{option}", action="store_true")
+            for setting, value in _numbers(option, parameter.default).items():
+                command.add_argument(f"--{setting}", type=type(value), default=value, help=f"default: {value}")
     return parser
 
 
@@ -58,7 +91,7 @@ def run_command(program: str, offered: Mapping[str, Job], arguments: Sequence[st
     job, given = offered[options.job], vars(options) | {"out_dir": options.output}
     parameters, spark = inspect.signature(job).parameters, build_session(f"{program} {options.job}")
     with scratch_scope(spark):
-        result = job(spark, options.input, **{name: value for name, value in given.items() if name in parameters})
+        result = job(spark, options.input, **_arguments(job, given))
         path = options.output if "inbox" in parameters else stored_path(result)
         if options.format or not path:
             path = f"{options.output}/{options.job}"
