@@ -79,6 +79,28 @@ def k_core(graph, k):
     return [(node, len(graph[node].keys() & core), len(graph[node])) for node in core]
 
 
+def core_numbers(graph):
+    """Peel off one node of least degree after the other; return each node's degree and core number."""
+    left, k, result = {node: len(near) for node, near in graph.items()}, 0, []
+    while left:
+        node = min(left, key=left.get)
+        k = max(k, left.pop(node))
+        result.append((node, len(graph[node]), k))
+        for other in graph[node].keys() & left.keys():
+            left[other] -= 1
+    return result
+
+
+def extents(graph):
+    """Return each component's size, radius, diameter and periphery."""
+    members = defaultdict(dict)
+    for (node, component), row in zip(sorted(components(graph).items()), shortest_paths(graph)[0]):
+        members[component[0]][node] = row.max()
+    for component, far in members.items():
+        radius, diameter = min(far.values()), max(far.values())
+        yield component, len(far), radius, diameter, [node for node in far if far[node] == diameter]
+
+
 def maximal_cliques(graph, chosen, candidates, excluded):
     if not candidates | excluded:
         yield sorted(chosen)

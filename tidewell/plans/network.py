@@ -9,7 +9,9 @@ from tidewell.operators.graph.cliques import maximum_clique
 from tidewell.operators.graph.closeness import closeness, estimate_closeness
 from tidewell.operators.graph.communities import louvain
 from tidewell.operators.graph.components import membership_components
+from tidewell.operators.graph.cores import core_numbers
 from tidewell.operators.graph.eigenvector import eigenvector_centrality
+from tidewell.operators.graph.extent import component_extents
 from tidewell.operators.graph.memberships import cooccurrence_edges, expand_cohort, group_memberships, undirected
 from tidewell.operators.graph.network import Network
 from tidewell.operators.graph.summary import centralities
@@ -137,6 +139,13 @@ def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_actor(membership_components(_all_actors(spark, data_dir)))
 
 
+def costar_component_extent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the exact radius and diameter of every component of all actors, and store who is in its periphery."""
+    extents = component_extents(_all_actors(spark, data_dir))
+    write_table(_by_actor(extents.periphery), f"{out_dir or scratch_path(spark)}/periphery")
+    return extents.components
+
+
 def costar_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, for every actor, how many of their co-stars have worked with each other."""
     return _by_actor(network.clustering(Network.from_memberships(_all_actors(spark, data_dir))))
@@ -156,6 +165,11 @@ def costar_k_core(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return _by_actor(core)
 
 
+def costar_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every actor the greatest k for which they belong to a circle in which all have k co-stars."""
+    return _by_actor(core_numbers(Network.from_memberships(_all_actors(spark, data_dir))))
+
+
 def costar_ego_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every actor's circle of repeat collaborators, those with two shared films or more."""
     return network.ego_networks(network.repeated_edges(_all_actors(spark, data_dir)))
@@ -188,9 +202,11 @@ JOBS = [
     costar_top_edges,
     costar_degree_ranking,
     costar_components,
+    costar_component_extent,
     costar_clustering,
     costar_eigenvector,
     costar_k_core,
+    costar_core_numbers,
     costar_ego_networks,
     costar_communities,
     costar_betweenness_approx,

@@ -59,3 +59,33 @@ SELECT ego, neighbour, weight, degree + 1 AS n_nodes, degree + triangles AS n_ed
 FROM (SELECT unnest([src, dst]) AS ego, unnest([dst, src]) AS neighbour, weight FROM ({_REPEATED_EDGES}))
 JOIN ({_node_counts(_REPEATED_EDGES)}) ON actor_id = ego
 """
+
+_ARCS = f"SELECT unnest([src, dst]) AS id, unnest([dst, src]) AS other FROM ({COSTAR_EDGES})"
+
+COMPONENT_EXTENTS = f"""
+WITH RECURSIVE arcs AS MATERIALIZED ({_ARCS}),
+paths(source, id, distance) USING KEY (source, id) AS (
+    SELECT DISTINCT id, id, 0 FROM arcs
+    UNION ALL
+    SELECT DISTINCT p.source, a.other, p.distance + 1
+    FROM paths p JOIN arcs a ON a.id = p.id ANTI JOIN recurring.paths r ON r.source = p.source AND r.id = a.other
+),
+nodes AS (SELECT min(id) AS component, max(distance) AS eccentricity FROM paths GROUP BY source),
+rings AS (SELECT component, eccentricity, count(*) AS n FROM nodes GROUP BY ALL)
+SELECT component, sum(n)::BIGINT AS n_nodes, min(eccentricity) AS radius, max(eccentricity) AS diameter,
+       arg_max(n, eccentricity) AS n_periphery
+FROM rings GROUP BY component
+"""
+
+# Each step peels off the nodes with at most k neighbours left or, if there are none, raises k.
+CORE_NUMBERS = f"""
+WITH RECURSIVE arcs AS MATERIALIZED ({_ARCS}),
+remaining(id, k) AS (
+    SELECT DISTINCT id, 0::BIGINT FROM arcs
+    UNION ALL
+    SELECT id, greatest(k, min(count(*)) OVER ()) FROM remaining JOIN arcs USING (id)
+    WHERE other IN (SELECT id FROM remaining) GROUP BY id, k QUALIFY count(*) > k
+)
+SELECT id AS actor_id, degree, max(k)::INT AS core_number
+FROM remaining JOIN (SELECT id, count(*) AS degree FROM arcs GROUP BY id) USING (id) GROUP BY id, degree
+"""
