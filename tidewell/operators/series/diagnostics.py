@@ -1,5 +1,7 @@
 """Autocorrelation, seasonal decomposition and residual checks, all from windows and aggregates."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,13 +39,18 @@ def autocorrelation(series: Series, max_lag: int) -> DataFrame:
 
 def correlogram(series: Series, max_lag: int = 20) -> DataFrame:
     """Return autocorrelations with Bartlett's 95% bands, and partial autocorrelations with theirs."""
-    by_lag = Window.partitionBy(*series.keys).orderBy("lag")
+    return with_partials_and_bands(autocorrelation(series, max_lag), series.keys)
+
+
+def with_partials_and_bands(correlations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Complete rows of ``lag``, ``acf`` and ``n`` to a correlogram."""
+    by_lag = Window.partitionBy(*keys).orderBy("lag")
     before, through = (by_lag.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 0))
-    lags = autocorrelation(series, max_lag).withColumns(
+    lags = correlations.withColumns(
         {"acfs": F.collect_list("acf").over(through), "squares": F.expr("sum(acf * acf)").over(before)}
     )
     return lags.selectExpr(
-        *series.keys,
+        *keys,
         "lag",
         "acf",
         f"{Z_95}D * sqrt((1 + 2 * coalesce(squares, 0)) / n) as acf_band",

@@ -25,7 +25,7 @@ MODEL_SCHEMA = (
 )
 SEARCH_SCHEMA = (
     "d int, seasonal_d int, n_train int, errors array<double>, "
-    "trials array<struct<p:int, q:int, seasonal_p:int, seasonal_q:int, aic:double, chosen:boolean>>"
+    "trials array<struct<p:int, q:int, seasonal_p:int, seasonal_q:int, aic:double, chosen:boolean, converged:boolean>>"
 )
 
 
@@ -112,7 +112,7 @@ def fitted_values(series: Series, models: DataFrame) -> DataFrame:
     return placed.selectExpr(*series.keys, series.time, "value as actual", "value - residual as fitted", "residual")
 
 
-def _stepwise_search(values: np.ndarray, d: int, seasonal_d: int, period: int, max_order: int) -> dict:
+def _stepwise_search(values: np.ndarray, d: int, seasonal_d: int, period: int, max_order: int, max_steps: int) -> dict:
     """Try all neighbours of the best orders so far, starting from all ones, until none is better."""
     models, centre, best = {}, None, (1, 1, 1, 1)
     while best != centre:
@@ -121,18 +121,23 @@ def _stepwise_search(values: np.ndarray, d: int, seasonal_d: int, period: int, m
         for orders in [centre, (0, 0, 0, 0), *steps]:
             if orders not in models and 0 <= min(orders) and max(orders) <= max_order:
                 p, q, seasonal_p, seasonal_q = orders
-                models[orders] = fit_arima(values, Order(p, d, q, seasonal_p, seasonal_d, seasonal_q, period))
+                order = Order(p, d, q, seasonal_p, seasonal_d, seasonal_q, period)
+                models[orders] = fit_arima(values, order, max_steps=max_steps)
         scores = {orders: model.aic for orders, model in models.items() if model and model.aic is not None}
         best = min(scores, key=lambda orders: (scores[orders], orders), default=centre)
-    trials = [(*orders, scores.get(orders), orders == best and best in scores) for orders in models]
+    trials = [
+        (*orders, scores.get(orders), orders == best and best in scores, model and model.converged)
+        for orders, model in models.items()
+    ]
     return {"n_train": len(values), "trials": trials, "errors": models[best].errors if best in scores else None}
 
 
-def search_orders(series: Series, period: int, max_order: int = 7) -> DataFrame:
+def search_orders(series: Series, period: int, max_order: int = 7, max_steps: int = MAX_STEPS) -> DataFrame:
     """Search the orders of every series stepwise by AIC (Hyndman and Khandakar, 2008), listing all ``trials``.
 
-    The differences are fixed first, so that all models of a series are compared on the same observations.
+    The differences are fixed first, so that all models of a series are compared on the same observations. A trial
+    that ``max_steps`` has ended is not ``converged``, and its AIC is only an upper bound.
     """
     settled = replace(series, rows=series.rows.join(choose_differences(series, period), list(series.keys)))
-    search = partial(_stepwise_search, period=period, max_order=max_order)
+    search = partial(_stepwise_search, period=period, max_order=max_order, max_steps=max_steps)
     return fit_each(settled, search, SEARCH_SCHEMA, settings=["d", "seasonal_d"])

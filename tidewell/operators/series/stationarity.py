@@ -27,19 +27,27 @@ CRITICAL_SURFACES = {
 KPSS_CRITICAL = 0.463
 STRONG_SEASON = 0.64
 
-ADF_SCHEMA = (
-    "n_weeks int, used_lag int, n_obs int, statistic double, p_value double, "
+TEST_SCHEMA = (
+    "used_lag int, n_obs bigint, statistic double, p_value double, "
     "critical_1 double, critical_5 double, critical_10 double, stationary boolean"
 )
 
 
-def _dickey_fuller_regression(values: np.ndarray, lags: int, skip: int) -> tuple[float, float] | None:
-    """Return the AIC and the t-ratio of the previous value, or None for a singular or exact fit."""
+def longest_lag(n_values: int) -> int:
+    """Return the most earlier changes that the test tries, by the rule of Schwert (1989)."""
+    return min(math.ceil(12 * (n_values / 100) ** 0.25), n_values // 2 - 2)
+
+
+def regression_columns(values: np.ndarray, lags: int, skip: int) -> np.ndarray:
+    """Give each change after the first ``skip`` a row: 1, the ``lags`` changes before, the value before, itself."""
     changes = np.diff(values)
-    target = changes[skip:]
-    earlier = [changes[skip - lag : -lag] for lag in range(1, lags + 1)]
-    columns = np.column_stack([np.ones(len(target)), *earlier, values[skip:-1] - values.mean(), target])
-    n_obs, n_terms = len(target), lags + 2
+    places = np.arange(skip, len(changes))
+    return np.c_[np.ones(len(places)), changes[places[:, None] - 1 - np.arange(lags)], values[places], changes[places]]
+
+
+def _regression(columns: np.ndarray, n_obs: int) -> tuple[float, float] | None:
+    """Return the AIC and the t-ratio of the previous value, or None for a singular or exact fit."""
+    n_terms = columns.shape[1] - 1
     if n_obs <= n_terms:
         return None
     # With the tested regressor last but one and the target last, R holds both the estimate and the error.
@@ -57,23 +65,43 @@ def _p_value(statistic: float) -> float:
     return NormalDist().cdf(polyval(statistic, SMALL_P_SURFACE if statistic <= SURFACE_SWITCH else LARGE_P_SURFACE))
 
 
-def _augmented_dickey_fuller(values: np.ndarray) -> dict:
-    n = len(values)
-    max_lag = min(math.ceil(12 * (n / 100) ** 0.25), n // 2 - 2)
-    trials = {lag: fit for lag in range(max_lag + 1) if (fit := _dickey_fuller_regression(values, lag, max_lag))}
-    lag = min(trials, key=lambda trial: trials[trial][0], default=None)
-    refit = None if lag is None else _dickey_fuller_regression(values, lag, lag)
+def dickey_fuller(root: np.ndarray, head: np.ndarray, n_values: int) -> dict:
+    """Choose the lag by AIC and return the fields of ``TEST_SCHEMA``, or none if no fit exists.
+
+    ``root`` is any matrix with the Gram sums of the regression columns for the longest lag. ``head`` has the values up
+    to the first row of these, from which a shorter lag gains further rows.
+    """
+    max_lag = longest_lag(n_values)
+
+    def columns(lag: int) -> np.ndarray:
+        return root[:, [*range(lag + 1), -2, -1]]
+
+    trials = {lag: fit for lag in range(max_lag + 1) if (fit := _regression(columns(lag), n_values - 1 - max_lag))}
+    if not trials:
+        return {}
+    lag = min(trials, key=lambda trial: trials[trial][0])
+    n_obs = n_values - 1 - lag
+    refit = _regression(np.vstack([regression_columns(head, lag, lag), columns(lag)]), n_obs)
     if refit is None:
-        return {"n_weeks": n}
-    n_obs, p_value = n - 1 - lag, _p_value(refit[1])
+        return {}
     critical = {name: polyval(1 / n_obs, surface) for name, surface in CRITICAL_SURFACES.items()}
-    test = {"n_weeks": n, "used_lag": lag, "n_obs": n_obs, "statistic": refit[1], "p_value": p_value}
-    return test | critical | {"stationary": p_value < 0.05}
+    test = {"used_lag": lag, "n_obs": n_obs, "statistic": refit[1], "p_value": _p_value(refit[1])}
+    return test | critical | {"stationary": test["p_value"] < 0.05}
+
+
+def _test_short_series(values: np.ndarray) -> dict:
+    centred, lags = values - values.mean(), max(longest_lag(len(values)), 0)
+    test = dickey_fuller(regression_columns(centred, lags, lags), centred[: lags + 1], len(values))
+    return {"n_weeks": len(values)} | test
 
 
 def adf_test(series: Series) -> DataFrame:
-    """Run the augmented Dickey-Fuller test with a constant on every series, choosing the lag by AIC."""
-    return fit_each(series, _augmented_dickey_fuller, ADF_SCHEMA)
+    """Run the augmented Dickey-Fuller test with a constant on every resampled series, choosing the lag by AIC.
+
+    A task holds a whole series; ``stretches.Stretches`` tests series of any length.
+    """
+    tests = fit_each(series, _test_short_series, f"n_weeks int, {TEST_SCHEMA}")
+    return tests.withColumn("n_obs", F.col("n_obs").cast("int"))
 
 
 def kpss_statistic(series: Series, lags: int = 4) -> DataFrame:

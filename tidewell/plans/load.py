@@ -5,13 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewell.functions.times import parse_day
+from tidewell.functions.arrays import collect_in_order
+from tidewell.functions.times import parse_day, parse_time
 from tidewell.operators.joins import append_named
 from tidewell.operators.series import diagnostics, forecasting
-from tidewell.operators.series.arima import Order
-from tidewell.operators.series.resampling import Series, daily_totals, dated_days, weekly_mean, with_empty_weeks
+from tidewell.operators.series.arima import MAX_STEPS, Order
+from tidewell.operators.series.resampling import (
+    Series,
+    daily_totals,
+    dated_days,
+    steady_mean,
+    weekly_mean,
+    with_empty_weeks,
+)
 from tidewell.operators.series.stationarity import adf_test
-from tidewell.runtime import collect_bounded, materialize, scratch_path
+from tidewell.operators.series.stretches import Stretches
+from tidewell.runtime import collect_bounded, materialize, scratch_path, side_by_side
 from tidewell.sources.files import store, write_reports
 from tidewell.sources.tables import load, stored_stage
 from tidewell.streaming.inbox import backfill, in_order_of, read_inbox
@@ -68,7 +77,7 @@ def load_weekly_means(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def follow_deliveries(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
-    """Merge the files in ``<inbox>/load_readings`` into the stored daily means, rewriting only touched days."""
+    """Merge the files in ``<inbox>/load_readings`` into the stored daily means, rewriting only touched quarters."""
     table = update_daily_totals(parse_readings(read_inbox(spark, inbox, "load_readings")), out_dir)
     mean = "try_divide(total_mw, n_readings) as mean_mw"
     return table.read().selectExpr("zone_id", "day", "n_readings", mean, "last_delivered_on")
@@ -107,6 +116,31 @@ def load_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.correlogram(changes.eligible(41, varying=True), max_lag=20)
 
 
+def load_reading_diagnostics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test each zone's raw readings for a unit root, and correlate its changes from reading to reading and day to day.
+
+    Readings with one time are averaged, and gaps are closed. A zone needs 30 readings that vary, and a list of
+    correlations 41 changes that do. Both correlograms are stored with their 95% bands.
+    """
+    readings = parse_readings(load(spark, data_dir, "load_readings"))
+    by_time = readings.withColumn("time", parse_time(F.col("read_at"))).groupBy(*ZONE, "time")
+    # Filtered by its mean, an invalid time is dropped without being parsed a second time.
+    means = by_time.agg(F.when(F.isnotnull("time"), steady_mean("load_mw")).alias("mean_mw"))
+    days = Series.of(dated_days(daily_totals(readings, ZONE, "load_mw", "mean_mw")), ZONE, "day", "mean_mw")
+    stretches, daily = side_by_side(
+        spark,
+        lambda: Stretches.of(Series.of(materialize(means), ZONE, "time", "mean_mw"), max_lag=20),
+        lambda: materialize(diagnostics.correlogram(days.difference().eligible(41, varying=True), max_lag=20)),
+    )
+    by_reading = diagnostics.with_partials_and_bands(stretches.change_autocorrelation(41), ZONE)
+    both = append_named({"reading": by_reading, "daily": daily}, "series")
+    correlograms, result = store(both, f"{out_dir or scratch_path(spark)}/correlograms"), stretches.adf_test(30)
+    for series, measures in {"reading": ["acf"], "daily": ["acf", "pacf"]}.items():
+        lists = [collect_in_order(measure, "lag").alias(f"{series}_{measure}") for measure in measures]
+        result = result.join(correlograms.where(F.col("series") == series).groupBy(ZONE).agg(*lists), ZONE, "left")
+    return result
+
+
 def load_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each zone's weekly load into trend, yearly season and residual."""
     return diagnostics.decompose(_zone_series(_weekly(spark, data_dir)), WEEKS_PER_YEAR)
@@ -167,23 +201,29 @@ def load_forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("is_best", F.row_number().over(Window.partitionBy(ZONE).orderBy("mae", "model")) == 1)
 
 
-def load_order_selection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the seasonal ARIMA orders tried for each zone, and store the best with its residual checks."""
+def load_order_selection(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_steps: int = MAX_STEPS
+) -> DataFrame:
+    """List the seasonal ARIMA orders tried for each zone, and store the best with its residual checks.
+
+    The fits that ``max_steps`` has ended are stored in ``unconverged_fits``.
+    """
     out_dir = out_dir or scratch_path(spark)
     series = _zone_series(_weekly(spark, data_dir)).eligible(MIN_WEEKS_FOR_MODELS, varying=True)
     series = _zone_series(materialize(series.rows), "value")
-    searches = materialize(forecasting.search_orders(series, WEEKS_PER_YEAR))
+    searches = materialize(forecasting.search_orders(series, WEEKS_PER_YEAR, max_steps=max_steps))
     trials = searches.select(*ZONE, "d", "seasonal_d", F.inline("trials")).select(
-        *ZONE, *forecasting.SEARCHED_ORDERS, "d", "seasonal_d", "aic", "chosen"
+        *ZONE, *forecasting.SEARCHED_ORDERS, "d", "seasonal_d", "aic", "chosen", "converged"
     )
     residuals = _zone_series(materialize(forecasting.fitted_values(series, searches)), "residual")
     write_reports(
         out_dir,
         chosen_orders=trials.where("chosen").drop("chosen"),
+        unconverged_fits=trials.where("not converged").drop("converged"),
         residual_summary=diagnostics.residual_summary(residuals),
         **diagnostics.residual_charts(residuals),
     )
-    return trials
+    return trials.drop("converged")
 
 
 JOBS = [
@@ -195,6 +235,7 @@ JOBS = [
     load_weekly_stream,
     load_stationarity_test,
     load_autocorrelation,
+    load_reading_diagnostics,
     load_seasonal_decomposition,
     load_residual_diagnostics,
     load_baseline_backtest,

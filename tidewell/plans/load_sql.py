@@ -81,3 +81,25 @@ SELECT zone_id, n_train, count(*)::INT AS n_test, avg(abs(e)) AS mae,
        CASE WHEN min(y) < max(y) THEN 1 - sum(e * e) / (count(*) * var_pop(y)) END AS r2
 FROM errors GROUP BY ALL
 """
+
+READING_SERIES = r"""
+SELECT zone_id, try_strptime(read_at, '%Y-%m-%d %H:%M:%S') AS read_time,
+       if(min(load_mw) = max(load_mw), min(load_mw), avg(load_mw)) AS mean_mw
+FROM load_readings
+WHERE regexp_full_match(read_at, '\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}') AND NOT isnan(load_mw)
+GROUP BY zone_id, read_time HAVING year(read_time) >= 1
+"""
+
+READING_AUTOCORRELATIONS = f"""
+WITH changes AS (
+    SELECT zone_id, row_number() OVER in_order AS i, mean_mw - lag(mean_mw) OVER in_order AS change
+    FROM ({READING_SERIES}) WINDOW in_order AS (PARTITION BY zone_id ORDER BY read_time) QUALIFY i > 1
+), centred AS (
+    SELECT zone_id, i, change - avg(change) OVER zone AS x, count(*) OVER zone * var_pop(change) OVER zone AS squares
+    FROM changes WINDOW zone AS (PARTITION BY zone_id)
+    QUALIFY count(*) OVER zone > 40 AND min(change) OVER zone < max(change) OVER zone
+), shifted AS (
+    SELECT zone_id, lag::INT AS lag, i + lag AS i, x AS earlier FROM centred, range(1, 21) lags(lag)
+)
+SELECT zone_id, lag, sum(x * earlier / squares) AS acf FROM centred JOIN shifted USING (zone_id, i) GROUP BY ALL
+"""
