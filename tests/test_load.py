@@ -87,11 +87,11 @@ def test_weeks_average_daily_means_and_keep_gaps(spark, tmp_path):
 def test_upsert_resumes_after_a_torn_delivery(spark, tmp_path):
     inputs, out = write_inputs(tmp_path, load_readings=READINGS[:-1]), tmp_path / "out"
     load.load_daily_upsert(spark, inputs, str(out))
-    for torn in [out / "daily_totals/batch=1/_SUCCESS", *(out / "checkpoints/daily_totals/commits").glob("*1*")]:
+    for torn in [*out.glob("daily_totals/part=*/*"), *(out / "checkpoints/daily_totals/commits").glob("*1*")]:
         torn.unlink()
     resumed = load.load_daily_upsert(spark, inputs, str(out))
     assert_matches_sql(resumed, open_tables(inputs), load_sql.DELIVERED_DAILY_MEANS)
-    assert len(read_rows(out / "daily_totals/batch=1")) == 1
+    assert sorted(row["n_readings"] for row in read_rows(out / "daily_totals")) == [0, 1, 1, 2]
 
 
 @pytest.mark.parametrize("update, sql", CASES[2:4], ids=["upsert", "stream"])
@@ -233,6 +233,14 @@ def test_order_search_ends_in_a_local_minimum(result, out_dir, zones):
         assert required <= set(map(tuple, orders))
         assert rows.d.nunique() == rows.seasonal_d.nunique() == 1
     assert len(read_rows(out_dir / "chosen_orders")) == len(read_rows(out_dir / "residual_summary"))
+    assert len(read_rows(out_dir / "unconverged_fits")) < len(trials) / 4
+
+
+def test_the_order_search_reports_the_fits_that_its_step_limit_has_ended(spark):
+    series = series_of(spark, noise=np.random.default_rng(5).normal(size=80))
+    for max_steps, expected in [(1, {False}), (500, {True})]:
+        trials = forecasting.search_orders(series, 4, max_order=1, max_steps=max_steps).first().trials
+        assert {trial.converged for trial in trials if any(trial[:4])} == expected
 
 
 def test_arima_recovers_the_process_behind_a_series():

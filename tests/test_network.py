@@ -267,7 +267,7 @@ def test_edge_upsert_resumes_after_a_torn_batch_and_takes_in_new_credits(spark,
     cast = [(actor, spelling, film) for actor in range(8) for film in (actor % 3, 3) for spelling in "ab"]
     inputs, out = write_inputs(tmp_path, film_cast=cast), tmp_path / "out"
     network.costar_edges_upsert(spark, inputs, str(out))
-    for torn in [out / "edges/batch=2/_SUCCESS", *(out / "checkpoints/edges/commits").glob("*2*")]:
+    for torn in [*out.glob("edges/part=*/*"), *(out / "checkpoints/edges/commits").glob("*2*")]:
         torn.unlink()
     write_inputs(tmp_path, film_cast=[*cast, cast[0], (9, "new", 3), (0, "a", 1)])
     resumed = network.costar_edges_upsert(spark, inputs, str(out))

@@ -1,15 +1,12 @@
 """Parquet tables that grow by numbered batches, so that writing a batch again changes nothing."""
 
-from collections.abc import Container, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewell.runtime import local_table
-from tidewell.sources.files import MARK_SUCCESS, find, write_table
-
-BATCHES_PER_SNAPSHOT = 16
+from tidewell.sources.files import find, write_table
 
 
 class BatchTable:
@@ -22,7 +19,9 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """Return the numbers of the complete batches in ascending order."""
-        return self._complete("batch", before)
+        markers = find(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        numbers = (int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        return sorted(number for number in numbers if before is None or number < before)
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch, replacing an earlier attempt at it, and return its stored rows."""
@@ -35,78 +34,6 @@ class BatchTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """Return the rows that the given batches wrote."""
-        return self._scan([f"batch={batch}" for batch in batches])
-
-    def _complete(self, kind: str, before: int | None) -> list[int]:
-        markers = find(self.spark, f"{self.path}/{kind}=*/_SUCCESS")
-        numbers = (int(marker.split("/")[-2].removeprefix(f"{kind}=")) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+        if not batches:
             return local_table(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-
-class KeyedTable(BatchTable):
-    """A table with upserts and deletes: a batch holds only changed rows, and the newest row of a key wins.
-
-    ``part``, an integer expression of the keys with few values, divides every batch into folders. A read of some keys
-    opens only their parts. Every ``BATCHES_PER_SNAPSHOT`` batches, the parts that have changed are written out
-    whole, which bounds the history that a read goes through.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], part: Column | None = None):
-        super().__init__(spark, path, f"{schema}, _batch bigint, _deleted boolean")
-        self.keys = list(keys)
-        self.part = part
-
-    def upsert(self, batch: int, rows: DataFrame, delete_where: Column | bool = False) -> None:
-        """Insert or replace ``rows``, at most one per key, and delete the keys of those in ``delete_where``."""
-        self._write_parts(f"batch={batch}", rows.withColumns({"_batch": F.lit(batch), "_deleted": F.lit(delete_where)}))
-        recent = self._since_snapshot(batch + 1)
-        if len(recent) > BATCHES_PER_SNAPSHOT:
-            changed = {part for part, _ in self._parts("batch", recent)}
-            self._write_parts(f"snapshot={batch}", self._newest(self._history(batch + 1, changed)))
-
-    def is_new(self, batch: int) -> bool:
-        """Tell whether a batch is still to be applied; one that arrives out of order is an error."""
-        applied = self.batches()
-        if applied and batch < applied[-1] and batch not in applied:
-            raise ValueError(f"Batch {batch} arrived after batch {applied[-1]} of {self.path}.")
-        return batch not in applied
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """Return the current rows, or only those whose key columns occur in ``matching``."""
-        if matching is None:
-            return self._newest(self._history(before)).drop("_batch", "_deleted")
-        parts = None if self.part is None else {part for (part,) in matching.select(self.part).distinct().collect()}
-        history = self._history(before, parts).join(matching.distinct(), matching.columns, "left_semi")
-        return self._newest(history).drop("_batch", "_deleted")
-
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """Return the changes that the given batches made."""
-        return self._scan([folder for _, folder in self._parts("batch", batches)])
-
-    def _write_parts(self, folder: str, rows: DataFrame) -> None:
-        parted = rows.to(self.schema).withColumn("part", F.lit(0) if self.part is None else self.part)
-        writer = parted.write.mode("overwrite").options(partitionOverwriteMode="static", **MARK_SUCCESS)
-        writer.partitionBy("part").parquet(f"{self.path}/{folder}")
-
-    def _parts(self, kind: str, numbers: Sequence[int]) -> list[tuple[int, str]]:
-        """List the parts that some batches or snapshots hold, oldest first, with their folders."""
-        paths = (path for number in numbers for path in find(self.spark, f"{self.path}/{kind}={number}/part=*"))
-        return [(int(path.rpartition("=")[2]), "/".join(path.split("/")[-2:])) for path in paths]
-
-    def _since_snapshot(self, before: int | None) -> list[int]:
-        latest = max(self._complete("snapshot", before), default=-1)
-        return [batch for batch in self.batches(before) if batch > latest]
-
-    def _history(self, before: int | None, parts: Container[int] | None = None) -> DataFrame:
-        snapshots = dict(self._parts("snapshot", self._complete("snapshot", before)))
-        folders = [*snapshots.items(), *self._parts("batch", self._since_snapshot(before))]
-        return self._scan([folder for part, folder in folders if parts is None or part in parts])
-
-    def _newest(self, history: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-        return history.withColumn("_age", age).where("_age = 1 and not _deleted").select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/batch={batch}" for batch in batches))

@@ -7,8 +7,9 @@ from tidewell.operators.dialogue.forms import Forms, compacted_log, completed_re
 from tidewell.operators.dialogue.log import CONVERSATION, EVENT_COLUMNS
 from tidewell.operators.dialogue.sessions import IDLE_GAP, event_spans, merge_spans
 from tidewell.operators.dialogue.slots import apply_resets, last_writes
-from tidewell.runtime import discard, materialize, side_by_side
-from tidewell.sources.batches import BatchTable, KeyedTable
+from tidewell.runtime import discard, materialize
+from tidewell.sources.batches import BatchTable
+from tidewell.sources.upserts import PartitionedTable, id_range
 from tidewell.streaming.inbox import drain
 from tidewell.streaming.settling import SettlingStream
 
@@ -26,20 +27,24 @@ FORM_STATE_SCHEMA = (
 )
 
 
-def update_slots(events: DataFrame, out_dir: str) -> KeyedTable:
+def by_conversation(spark: SparkSession, path: str, schema: str, *further_keys: str) -> PartitionedTable:
+    """Return a table in which all rows of a conversation share a partition."""
+    return PartitionedTable(spark, path, schema, [CONVERSATION, *further_keys], id_range(CONVERSATION))
+
+
+def update_slots(events: DataFrame, out_dir: str) -> PartitionedTable:
     """Upsert the slots that arrived events have set, and delete those that they have cleared.
 
     The streaming state is the last write of each slot, a maximum, so arrival order and repeats don't matter.
     """
-    writes, slots = (
-        KeyedTable(events.sparkSession, f"{out_dir}/{name}", SLOT_SCHEMA, [CONVERSATION, "slot"])
-        for name in ("last_writes", "slots")
-    )
+    writes = by_conversation(events.sparkSession, f"{out_dir}/last_writes", SLOT_SCHEMA, "slot")
+    slots = by_conversation(events.sparkSession, f"{out_dir}/slots", SLOT_SCHEMA, "slot")
 
-    def store(changed: DataFrame, batch: int) -> None:
+    def store(updates: DataFrame, batch: int) -> None:
+        changed = materialize(updates)
         writes.upsert(batch, changed)
-        touched = writes.read(before=batch + 1, matching=writes.read_batches([batch]).select(CONVERSATION))
-        slots.upsert(batch, apply_resets(touched), delete_where=F.isnull("value"))
+        slots.upsert(batch, apply_resets(writes.read(changed.select(CONVERSATION))), delete_where=F.isnull("value"))
+        discard(changed)
 
     drain(last_writes(events), f"{out_dir}/checkpoints/slots", store, "update")
     return slots
@@ -67,17 +72,16 @@ class RequestStream(SettlingStream):
     def __init__(self, spark: SparkSession, folder: str, forms: Forms):
         super().__init__(spark, folder)
         self.requests = BatchTable(spark, f"{folder}/completed", REQUEST_SCHEMA)
-        self._states = KeyedTable(spark, f"{folder}/conversations", FORM_STATE_SCHEMA, [CONVERSATION])
+        self._states = by_conversation(spark, f"{folder}/conversations", FORM_STATE_SCHEMA)
         self._forms = forms
 
     def apply(self, step: int, events: DataFrame, horizon: Column) -> None:
-        """Replay the events after the compacted log of their conversations."""
-        earlier = self._states.read(before=step, matching=events.select(CONVERSATION))
+        """Replay the events after the compacted log of their conversations, which is replaced last."""
+        if self._states.redo(step):
+            return
+        earlier = self._states.read(events.select(CONVERSATION))
         log = events.select(*EVENT_COLUMNS).unionByName(earlier.select(CONVERSATION, F.inline("events")))
         stretches = materialize(replay_forms(log, self._forms))
-        side_by_side(
-            self.spark,
-            lambda: self.requests.write(step, completed_requests(stretches)),
-            lambda: self._states.upsert(step, compacted_log(stretches)),
-        )
+        self.requests.write(step, completed_requests(stretches))
+        self._states.upsert(step, compacted_log(stretches))
         discard(stretches)

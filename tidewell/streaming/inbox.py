@@ -5,8 +5,10 @@ from itertools import pairwise, zip_longest
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tidewell.runtime import materialize_measured, scratch_path
+from tidewell.operators.joins import broadcast_if_small
+from tidewell.runtime import materialize, materialize_measured, scratch_path
 from tidewell.sources.batches import BatchTable
 from tidewell.sources.tables import SCHEMAS, load
 
@@ -20,10 +22,14 @@ def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True).parquet(f"{inbox}/{table}")
 
 
-def drain(stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append") -> None:
-    """Resume from ``checkpoint``, pass everything that has arrived to an idempotent ``sink``, and stop."""
+def drain(
+    stream: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None], mode: str = "append"
+) -> list[StreamingQueryProgress]:
+    """Resume from ``checkpoint``, pass all that has arrived to an idempotent ``sink``, and report on the batches."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer.foreachBatch(sink).trigger(availableNow=True).start().awaitTermination()
+    query = writer.foreachBatch(sink).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query.recentProgress
 
 
 def in_order_of(arrival: Column, count: int = REPLAY_BATCHES) -> Deliveries:
@@ -41,14 +47,19 @@ def _still_to_land(stored: DataFrame, landed: BatchTable, deliveries: Deliveries
     """Cut into deliveries the rows that earlier runs have not landed; equal rows count as often as they occur."""
     if not landed.batches():
         return deliveries(stored)
-    signed = stored.withColumn("_copies", F.lit(1)).union(landed.read().withColumn("_copies", F.lit(-1)))
-    balance = signed.groupBy(*stored.columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0")
-    changed, (fewest,) = materialize_measured(balance, fewest=F.min("_copies"))
-    if fewest is None:
+    # Hashes pass over nulls, so the pattern of nulls is hashed as well.
+    fields = [*stored.columns, *map(F.isnull, stored.columns)]
+    digest = F.struct(*(F.xxhash64(F.lit(seed), *fields) for seed in range(2))).alias("_digest")
+    signed = stored.select(digest, F.lit(1).alias("_copies")).union(landed.read().select(digest, F.lit(-1)))
+    balance = signed.groupBy("_digest").agg(F.sum("_copies").alias("_copies")).where("_copies != 0")
+    changed, (n_changed, fewest) = materialize_measured(balance, n=F.count("*"), fewest=F.min("_copies"))
+    if not n_changed:
         return []
     if fewest < 0:
         raise ValueError(f"Rows in {landed.path} have changed or left the input. Backfill into a new output folder.")
-    return deliveries(changed.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies"))
+    new = stored.select("*", digest).join(broadcast_if_small(changed, n_changed), "_digest").dropDuplicates(["_digest"])
+    copies = new.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+    return deliveries(materialize(copies.select(stored.columns)))
 
 
 def backfill(

@@ -4,49 +4,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.functions.times import week_end
-from tidewell.runtime import discard, materialize
-from tidewell.sources.batches import KeyedTable
+from tidewell.sources.upserts import PartitionedTable, quarter_of
 from tidewell.streaming.inbox import drain
 
 DAILY_SCHEMA = "zone_id bigint, day date, n_readings bigint, total_mw double, last_delivered_on date"
 WEEKLY_SCHEMA = "zone_id bigint, week_end date, n_days int, mean_mw double"
 
 
-def merge_delivery(table: KeyedTable, delivery: int, readings: DataFrame) -> None:
+def merge_delivery(table: PartitionedTable, delivery: int, readings: DataFrame) -> None:
     """Add a delivery of parsed readings to the days that it touches; a repeated delivery is ignored."""
-    if not table.is_new(delivery):
-        return
     totals = readings.groupBy(*table.keys).agg(
         F.count("load_mw").alias("n_readings"),
         F.sum("load_mw").alias("total_mw"),
         F.expr("max(if(day is null, null, delivered_on)) as last_delivered_on"),
     )
-    added = materialize(totals.where("last_delivered_on is not null"))
-    both = added.unionByName(table.read(before=delivery, matching=added.select(*table.keys)))
-    merged = both.groupBy(*table.keys).agg(
+    table.accumulate(
+        delivery,
+        totals.where("last_delivered_on is not null"),
         F.sum("n_readings").alias("n_readings"),
         F.sum("total_mw").alias("total_mw"),
         F.max("last_delivered_on").alias("last_delivered_on"),
     )
-    table.upsert(delivery, merged)
-    discard(added)
 
 
-def update_daily_totals(readings: DataFrame, out_dir: str) -> KeyedTable:
+def update_daily_totals(readings: DataFrame, out_dir: str) -> PartitionedTable:
     """Merge a stream of parsed readings into the stored daily sums and counts, which can absorb late readings."""
-    quarter = F.year("day") * 4 + F.quarter("day")
-    table = KeyedTable(readings.sparkSession, f"{out_dir}/daily_totals", DAILY_SCHEMA, ["zone_id", "day"], quarter)
+    path, keys = f"{out_dir}/daily_totals", ["zone_id", "day"]
+    table = PartitionedTable(readings.sparkSession, path, DAILY_SCHEMA, keys, quarter_of("day"))
     drain(readings, f"{out_dir}/checkpoints/daily_totals", lambda rows, batch: merge_delivery(table, batch, rows))
     return table
 
 
-def update_weekly_means(readings: DataFrame, out_dir: str) -> KeyedTable:
+def update_weekly_means(readings: DataFrame, out_dir: str) -> PartitionedTable:
     """Upsert the weeks that a stream of parsed readings has changed since the last call.
 
     The state of a week is one running mean per weekday, so a single aggregation yields the mean of daily
     means. It has no watermark, because a reading counts however late it is.
     """
-    table = KeyedTable(readings.sparkSession, f"{out_dir}/weekly_means", WEEKLY_SCHEMA, ["zone_id", "week_end"])
+    path, keys = f"{out_dir}/weekly_means", ["zone_id", "week_end"]
+    table = PartitionedTable(readings.sparkSession, path, WEEKLY_SCHEMA, keys, quarter_of("week_end"))
     day_means = ", ".join(f"avg(if(weekday(day) = {weekday}, load_mw, null))" for weekday in range(7))
     weeks = (
         readings.groupBy("zone_id", week_end("day").alias("week_end"))

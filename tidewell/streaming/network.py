@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tidewell.operators.graph.memberships import cooccurrence_edges
 from tidewell.operators.joins import SaltedTable, keep_matching
 from tidewell.runtime import discard, materialize
-from tidewell.sources.batches import BatchTable, KeyedTable
+from tidewell.sources.batches import BatchTable
+from tidewell.sources.upserts import PartitionedTable, id_range
 
-EDGE_PARTS = 16
+EDGE_SCHEMA = "src bigint, dst bigint, shared bigint"
+NODES_PER_PART = 1 << 14
 
 
 class StoredNetwork:
@@ -16,15 +18,15 @@ class StoredNetwork:
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.members = BatchTable(spark, f"{out_dir}/credits", "id bigint, grp bigint")
-        schema, part = "src bigint, dst bigint, shared bigint", F.pmod(F.xxhash64("src"), F.lit(EDGE_PARTS))
-        self.edges = KeyedTable(spark, f"{out_dir}/edges", schema, ["src", "dst"], part)
+        part = id_range("src", NODES_PER_PART)
+        self.edges = PartitionedTable(spark, f"{out_dir}/edges", EDGE_SCHEMA, ["src", "dst"], part)
 
     def merge(self, batch: int, members: DataFrame) -> None:
         """Pair only the memberships not seen before with their groups, and raise those edges.
 
         The edges are written last, so a batch that was interrupted is redone and a finished one is ignored.
         """
-        if not self.edges.is_new(batch):
+        if self.edges.redo(batch):
             return
         known = keep_matching(self.members.read(before=batch), members, ["grp"]).withColumn("known", F.lit(True))
         both = members.select("id", "grp").unionByName(known, allowMissingColumns=True)
@@ -32,7 +34,6 @@ class StoredNetwork:
         sizes = touched.rows.groupBy("grp").agg(F.count("*").alias("size"), F.lit(1).alias("weight"))
         added = materialize(cooccurrence_edges(touched.join(sizes, ["grp"]), F.col("is_new")).drop("weight"))
 
-        stored = self.edges.read(before=batch, matching=added.select("src", "dst"))
         self.members.write(batch, touched.rows.where("is_new"))
-        self.edges.upsert(batch, added.unionByName(stored).groupBy("src", "dst").agg(F.sum("shared").alias("shared")))
+        self.edges.accumulate(batch, added, F.sum("shared").alias("shared"))
         discard(touched.rows, added)

@@ -4,19 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewell.operators.offers import INCOMPLETE_TRIP, trip_choices
-from tidewell.sources.batches import KeyedTable
 from tidewell.sources.responses import decode
+from tidewell.sources.upserts import PartitionedTable, id_range
 from tidewell.streaming.inbox import drain
 
 ITINERARY_SCHEMA = (
     "event_id bigint, conversation_id bigint, offer_index int, flight_price decimal(20, 9), "
     "hotel_index int, hotel_id bigint, hotel_name string, hotel_price double"
 )
+EVENTS_PER_PART = 1 << 26
 
 
-def update_itineraries(events: DataFrame, responses: DataFrame, out_dir: str) -> KeyedTable:
+def update_itineraries(events: DataFrame, responses: DataFrame, out_dir: str) -> PartitionedTable:
     """Upsert the trips that two streams have changed, deleting one whose newer response has no priced entry."""
-    table = KeyedTable(events.sparkSession, f"{out_dir}/itineraries", ITINERARY_SCHEMA, ["event_id"])
+    part = id_range("event_id", EVENTS_PER_PART)
+    table = PartitionedTable(events.sparkSession, f"{out_dir}/itineraries", ITINERARY_SCHEMA, ["event_id"], part)
 
     def store(changed: DataFrame, batch: int) -> None:
         table.upsert(batch, changed, delete_where=F.expr(INCOMPLETE_TRIP))
