@@ -322,8 +322,8 @@ class Replay:
             for entry in (entry for entry in memory.raw.values() if entry.text is not None):
                 yield entry.conversation_id, entry.name, entry.text, entry.event_id, entry.ts
 
-    def form_progress(self):
-        for events in self.conversations():
+    def form_progress(self, punctual=False):
+        for events in self.conversations(punctual):
             *_, (last, memory) = self.walk(events)
             opened = [event.name for event in events if event.event_type == "action" and event.name in self.forms]
             for form, slots in self.forms.items():
@@ -358,5 +358,8 @@ class Replay:
     def completed_requests_stream(self):
         return self.completed_requests(punctual=True)
 
+    def form_progress_stream(self):
+        return self.form_progress(punctual=True)
+
     slot_state_stream = slot_state
     cheapest_itinerary_stream = cheapest_itinerary

@@ -16,7 +16,9 @@ from tidewell.sources.files import write_reports, write_table
 from tidewell.sources.responses import decode, decode_requests
 from tidewell.sources.tables import load
 from tidewell.streaming.dialogue import RequestStream, SessionStream, update_slots
+from tidewell.streaming.forms import update_progress
 from tidewell.streaming.inbox import Deliveries, backfill, in_order_of, read_inbox
+from tidewell.streaming.sessions import close_sessions
 
 EVENTS = "dialogue_events"
 
@@ -133,6 +135,17 @@ def follow_requests(spark: SparkSession, inbox: str, out_dir: str, final: bool =
     return stream.requests.read()
 
 
+def follow_session_windows(spark: SparkSession, inbox: str, out_dir: str, final: bool = False) -> DataFrame:
+    """Store the sessions that a watermark on ``<inbox>/dialogue_events`` closes; ``final`` closes all the rest."""
+    return close_sessions(read_inbox(spark, inbox, EVENTS), f"{out_dir}/session_windows", final).read()
+
+
+def follow_forms(spark: SparkSession, inbox: str, out_dir: str) -> DataFrame:
+    """Bring the stored progress through the inbox's forms up to date with ``<inbox>/dialogue_events``."""
+    required = forms.read_forms(load(spark, inbox, "bot_training"))
+    return update_progress(read_inbox(spark, inbox, EVENTS), required, f"{out_dir}/forms").read()
+
+
 def slot_state_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Backfill the streamed slots by replaying the stored log in arrival order."""
     return backfill(spark, data_dir, out_dir, follow_slots, dialogue_events=_as_received())
@@ -153,6 +166,20 @@ def completed_requests_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return follow_requests(spark, f"{out_dir}/inbox", out_dir, final=True)
 
 
+def dialogue_sessions_watermarked(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the stored log through session windows; events over a day late or an hour early are set aside."""
+    out_dir = out_dir or scratch_path(spark)
+    backfill(spark, data_dir, out_dir, follow_session_windows, dialogue_events=_as_received())
+    return follow_session_windows(spark, f"{out_dir}/inbox", out_dir, final=True)
+
+
+def form_progress_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Backfill the streamed next slot of every form by replaying the log; events over a day late are set aside."""
+    out_dir = out_dir or scratch_path(spark)
+    write_table(load(spark, data_dir, "bot_training"), f"{out_dir}/inbox/bot_training.parquet")
+    return backfill(spark, data_dir, out_dir, follow_forms, dialogue_events=_as_received())
+
+
 JOBS = [
     utterance_entities,
     intent_classification,
@@ -169,7 +196,11 @@ JOBS = [
     follow_slots,
     follow_sessions,
     follow_requests,
+    follow_session_windows,
+    follow_forms,
     slot_state_stream,
     dialogue_sessions_stream,
     completed_requests_stream,
+    dialogue_sessions_watermarked,
+    form_progress_stream,
 ]
