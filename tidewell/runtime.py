@@ -4,7 +4,7 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -61,15 +61,35 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return files.getContentSummary(location).getLength()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` by writing it to shared scratch space and reading it back.
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Return a session of the same application with further SQL settings, which thus reach no other job."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    return own
+
+
+def materialize(df: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Cut the lineage of ``df`` by writing it to shared scratch space and reading it back, into ``session`` if given.
 
     The result survives the loss of executors. Unlike a checkpoint it also has true size statistics and
     supports column pruning, which keeps the joins of iterative jobs well planned.
     """
     path = scratch_path(df.sparkSession)
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = (session or df.sparkSession).read.schema(df.schema).parquet(path)
+    _scratch_tables[stored] = path
+    return stored
+
+
+def materialize_bucketed(df: DataFrame, key: str, session: SparkSession | None = None) -> DataFrame:
+    """Materialize ``df`` in buckets, so that grouping or joining it by ``key`` never shuffles it."""
+    spark, path, name = df.sparkSession, scratch_path(df.sparkSession), f"tidewell_{uuid.uuid4().hex}"
+    n_buckets = min(parallelism(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    df.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=path)
+    stored = (session or spark).table(name)
+    # The DataFrame now knows the layout, and dropping an external table leaves its files.
+    spark.sql(f"DROP TABLE {name}")
     _scratch_tables[stored] = path
     return stored
 
