@@ -1,14 +1,16 @@
 import math
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, Author, by_id, table
 from tests.support import assert_rows
 from tidewell.llm import jobs, packets
-from tidewell.llm.language_model import Growth, SuffixTreeModel
+from tidewell.llm.language_model import FREE_SHUFFLES, Growth, SuffixTreeModel, fit_and_score
 
 END = " "
 
@@ -98,6 +100,19 @@ def test_scores_equal_those_of_a_plain_tree_in_any_number_of_blocks(spark, monke
     assert_rows(scored.select("doc_id", "score"), [(i, tree.score(text)) for i, text in enumerate(probes)])
 
 
+def test_one_walk_learns_from_the_chosen_rows_and_scores_all_like_a_plain_tree(spark, monkeypatch, training_texts):
+    monkeypatch.setattr(packets, "BLOCK_BYTES", 20_000)
+    long = "the end " * 20_000
+    texts = [*training_texts, *ODD_TEXTS, long, *["only here"] * 6]
+    rows = [(i, text, [True, True, False, None][i % 4] if i < 128 else False) for i, text in enumerate(texts)]
+    tree = PlainTree([text for _, text, learns in rows if learns], Growth())
+    tree.probability, tree.base = cache(tree.probability), cache(tree.base)
+    docs = table(spark, rows, "doc_id bigint, text string, chosen boolean", ["learns", "row"])
+    scores = fit_and_score(docs, F.col("chosen"))
+    assert_rows(scores.select("doc_id", "score"), [(i, tree.score(text)) for i, text in enumerate(texts)])
+    assert scores.sparkSession is spark and [spark.conf.get(name) for name in FREE_SHUFFLES] == ["false"]
+
+
 def test_the_longest_context_tells_what_shorter_ones_cannot(spark, model):
     scored = by_id(model.score(table(spark, enumerate(["red fox runs north", "red fox runs south"]))))
     assert scored[0].base_score == pytest.approx(scored[1].base_score, abs=0.1)

@@ -11,7 +11,7 @@ from tidewell.llm.chats import format_chats
 from tidewell.llm.corpus import load
 from tidewell.llm.decontamination import contamination
 from tidewell.llm.language_id import LanguageIdentifier
-from tidewell.llm.language_model import SuffixTreeModel
+from tidewell.llm.language_model import fit_and_score
 from tidewell.llm.lexical_index import LexicalIndex
 from tidewell.llm.lexical_search import search
 from tidewell.llm.mixing import mix_sources, tempered_weights
@@ -54,16 +54,15 @@ def chat_records(spark: SparkSession, data_dir: str, tools_path: str | None = No
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all documents with a suffix-tree language model learnt from nine tenths of them."""
+    """Score all documents with a suffix tree learnt from nine tenths of them and all without an id."""
     docs = load(spark, data_dir, "documents", spread=True)
-    is_held_out = F.expr("crc32(string(doc_id)) % 10 = 0")
-    model = SuffixTreeModel.fit(docs.where(~is_held_out))
-    return model.score(docs).select(
+    is_held_out = F.expr("crc32(string(doc_id)) % 10 <=> 0")
+    return fit_and_score(docs, ~is_held_out).select(
         "doc_id",
         is_held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "train_tokens",
         "base_score",
         "score",
         F.pow(10, -F.col("score") / F.col("n_tokens")).alias("perplexity"),

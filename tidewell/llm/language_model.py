@@ -5,39 +5,22 @@ alphabet in which every common word is a symbol of its own and rare words share
 takes its root share of its symbol's probability. Contexts grow one symbol at a time, from exact counts over all
 training tokens, and one is retained if its next symbols diverge enough from what its longest retained suffix predicts.
 
-Every level grows with the corpus, so each is a distributed table keyed by the 64-bit hash of a sequence. Texts descend
-the tree in blocks, one level per step, and ask only for sequences whose context and suffix are in the level above.
+Every level grows with the corpus, so each is a distributed table keyed by the 64-bit hash of a sequence.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm import packets
-from tidewell.llm.batches import binary_column, bounds_of, flat_bytes, places_in, run_bounds, text_slices
-from tidewell.llm.corpus import id_and_text
-from tidewell.llm.words import Words, scramble
+from tidewell.llm.token_blocks import UNKNOWN, TokenBlocks
 from tidewell.operators.joins import append
-from tidewell.runtime import discard, local_table, materialize
+from tidewell.runtime import discard, local_table, materialize, session_with
 
-# No word ends in white space, which leaves these two of the 256 last-byte symbols free.
-END, UNKNOWN = ord(" "), ord("\t")
-N_BYTE_SYMBOLS = 256
-
-WALK = "block int, row int, listed binary"
-FOUND = "found array<struct<key: long, context: long, suffix: long, total: long>>"
-SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, mean_context double"
-
-# What a block is told about a sequence and about a word; all zero for one that the model lacks.
-SEQUENCE_FACTS = np.dtype([("is_listed", bool), ("is_retained", bool), ("weight", np.float64)])
-WORD_FACTS = np.dtype([("total", np.int64), ("is_retained", bool), ("weight", np.float64)])
-
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Every step is stored, so its shuffles can go at once rather than pile up over all levels.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -58,168 +41,6 @@ class Growth:
     pseudo_count: float = 0.1
 
 
-def _tokens(texts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Return the words of all texts, each text followed by ``END``, as hashes that end in the word's last byte."""
-    keys, counts = [], []
-    for docs in text_slices(pa.table(texts).to_batches()):
-        words = Words.between_spaces(docs["text"])
-        hashes = words.hashes() << 8 | words.data[words.starts + words.lengths - 1]
-        keys.append(np.insert(hashes.view(np.int64), words.bounds[1:], END))
-        counts.append(words.counts + 1)
-    return np.concatenate(keys), bounds_of(np.concatenate(counts))
-
-
-def _distinct(tokens: np.ndarray) -> np.ndarray:
-    ordered = np.sort(tokens)
-    return ordered[run_bounds(ordered)[:-1]]
-
-
-def _store(step: DataFrame) -> DataFrame:
-    """Materialize a step and have Spark free its shuffles at once, so that those of all levels do not pile up."""
-    conf = step.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, True)
-    try:
-        return materialize(step)
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
-
-
-def _symbols(words: np.ndarray, counts: np.ndarray, at_least: int) -> np.ndarray:
-    return np.where(counts >= at_least, words, np.where(counts > 0, words & 255, UNKNOWN))
-
-
-def _spread(n: int, bounds: np.ndarray) -> np.ndarray:
-    """Return bounds that deal ``n`` items of a block over its texts, which keeps every row small."""
-    return bounds * n // bounds[-1]
-
-
-def _spelling(symbols: np.ndarray, word: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Compress ``symbols[word]``: the symbols by falling frequency, then every token's rank, byte plane by plane."""
-    order = np.argsort(-np.bincount(word, minlength=len(symbols)))
-    planes = np.argsort(order).astype(np.int32)[word].view(np.uint8).reshape(-1, 4).T
-    data = np.r_[len(symbols), symbols[order]].tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-    return binary_column(np.frombuffer(data, np.uint8), _spread(len(data), bounds))
-
-
-def _read_spelling(data: np.ndarray, n_tokens: int) -> np.ndarray:
-    end = 8 + 8 * int(data[:8].view(np.int64)[0])
-    planes = np.frombuffer(pa.decompress(data[end:], 4 * n_tokens, "zstd"), np.uint8).reshape(4, -1)
-    return data[8:end].view(np.int64)[np.frombuffer(planes.T.tobytes(), np.int32)]
-
-
-def _rows_with(block: pa.Table, name: str) -> pa.Table:
-    return block.filter(block[name].is_valid()).sort_by("row")
-
-
-def _longer(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    return scramble(scramble(contexts).view(np.int64) + suffixes).view(np.int64)
-
-
-@dataclass(frozen=True)
-class _Walk:
-    """A block at one level: per token, the key of the ``length`` symbols that end there and whether it is listed."""
-
-    keys: np.ndarray
-    is_listed: np.ndarray
-    bounds: np.ndarray
-    length: int
-
-    @classmethod
-    def read(cls, block: pa.Table, length: int) -> "_Walk":
-        is_listed, bounds = flat_bytes(_rows_with(block, "listed")["listed"])
-        keys = _read_spelling(flat_bytes(_rows_with(block, "spelling")["spelling"])[0], len(is_listed))
-        for _ in range(1, length):
-            keys = _longer(np.roll(keys, 1), keys)
-        return cls(keys, is_listed.view(bool), bounds, length)
-
-    def extensions(self) -> tuple[np.ndarray, np.ndarray]:
-        """Return where the candidates for the next level end, and their keys."""
-        places = np.flatnonzero(_follows(self.is_listed, self.bounds, self.length) & self.is_listed)
-        return places, _longer(self.keys[places - 1], self.keys[places])
-
-
-def _follows(marked: np.ndarray, bounds: np.ndarray, length: int) -> np.ndarray:
-    """Tell for every token whether its context of ``length`` symbols ends at a ``marked`` token."""
-    follows = np.roll(marked, 1)
-    if length > 1:
-        # The end of the text before serves as a start mark, but no context reaches past it.
-        follows[bounds[:-1]] = False
-    return follows
-
-
-def _walk_columns(rows: pa.Table, is_listed: np.ndarray, bounds: np.ndarray) -> dict:
-    listed = binary_column(is_listed.astype(np.uint8), bounds)
-    return {"block": rows["block"], "row": np.arange(len(rows), dtype=np.int32), "listed": listed}
-
-
-def _as_blocks(spelt: DataFrame, walks: DataFrame, n_blocks: int) -> packets.Blocks:
-    """Bring the symbols, which are stored only once, together with the state of the latest step."""
-    rows = append([spelt.select("block", "row", "spelling"), walks.drop("spelling", "found")], fill=True)
-    return packets.Blocks(rows, n_blocks, F.col("block"))
-
-
-def _words_and_bytes(tokens: np.ndarray) -> np.ndarray:
-    return _distinct(np.r_[tokens, np.arange(N_BYTE_SYMBOLS)])
-
-
-def _ask_words(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    words = _words_and_bytes(_tokens(block)[0])
-    return words, np.zeros_like(words)
-
-
-def _ask_extensions(length: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(_Walk.read(block, length).extensions()[1], return_counts=True)
-
-
-def _look_up(dtype: np.dtype, keys: np.ndarray, _: np.ndarray, known: pa.Table) -> np.ndarray:
-    facts = np.zeros(len(known) + 1, dtype)
-    for name in dtype.names:
-        facts[name][:-1] = known[name].to_numpy()
-    return facts.take(places_in(known["key"].to_numpy(), keys))
-
-
-def _spell(texts: DataFrame, n_blocks: int, word_counts: DataFrame, at_least: int) -> DataFrame:
-    """Write the texts in symbols, as rows of ``WALK`` with their block's ``spelling``."""
-
-    def finish(block: pa.Table, replies: packets.Replies) -> pa.Table:
-        tokens, bounds = _tokens(block)
-        words = _words_and_bytes(tokens)
-        spelling = _spelling(_symbols(words, replies(words), at_least), places_in(words, tokens), bounds)
-        return pa.table(_walk_columns(block, np.ones(len(tokens), bool), bounds) | {"spelling": spelling})
-
-    totals = partial(_look_up, np.dtype([("total", np.int64)]))
-    return packets.Blocks(texts, n_blocks).consult(_ask_words, totals, finish, f"{WALK}, spelling binary", word_counts)
-
-
-def _count_extensions(blocks: packets.Blocks, length: int, at_least: int) -> DataFrame:
-    """Take the walks one level down; every frequent sequence there is in the ``found`` of exactly one row."""
-
-    def add(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """Reply 0 for a rare sequence. For a frequent one, one block gets the total to report, and the others -1."""
-        order = np.argsort(keys)
-        bounds = run_bounds(keys[order])
-        totals = np.diff(bounds_of(counts[order])[bounds])
-        is_frequent, replies = totals >= at_least, np.zeros_like(counts)
-        replies[order[np.repeat(is_frequent, np.diff(bounds))]] = -1
-        replies[order[bounds[:-1][is_frequent]]] = totals[is_frequent]
-        return replies
-
-    def finish(block: pa.Table, replies: packets.Replies) -> pa.Table:
-        walk = _Walk.read(block, length)
-        places, sequences = walk.extensions()
-        keys, candidate = np.unique(sequences, return_inverse=True)
-        totals, ends, is_listed = replies(keys), np.empty_like(keys), np.zeros_like(walk.is_listed)
-        ends[candidate], is_listed[places] = places, (totals != 0)[candidate]
-        own = np.flatnonzero(totals > 0)
-        context, suffix = walk.keys[ends[own] - 1], walk.keys[ends[own]]
-        found = pa.record_batch({"key": keys[own], "context": context, "suffix": suffix, "total": totals[own]})
-        lists = pa.ListArray.from_arrays(_spread(len(own), walk.bounds).astype(np.int32), found.to_struct_array())
-        return pa.table(_walk_columns(_rows_with(block, "listed"), is_listed, walk.bounds) | {"found": lists})
-
-    return blocks.consult(partial(_ask_extensions, length), add, finish, f"{WALK}, {FOUND}")
-
-
 def _root(word_counts: DataFrame, mass: float, growth: Growth) -> DataFrame:
     """Return the sequences of one symbol."""
     symbol = F.when(F.col("total") >= growth.min_count, F.col("key")).otherwise(F.col("key").bitwiseAND(255))
@@ -239,13 +60,13 @@ def _as_level(sequences: DataFrame, retained: DataFrame | None = None) -> DataFr
         rows = sequences.join(retained.hint("merge"), "key", "left")
     backoff = F.coalesce("backoff", F.lit(1.0))
     columns = {"is_retained": F.isnotnull("backoff"), "backoff": backoff, "weight": F.col("weight") + F.log10(backoff)}
-    return _store(rows.withColumns(columns))
+    return materialize(rows.withColumns(columns))
 
 
 def _test_contexts(above: DataFrame, found: DataFrame, growth: Growth) -> tuple[DataFrame, DataFrame]:
     """Keep the contexts that diverge from their suffixes; return their level, and the smoothed sequences below it."""
     suffixes = above.selectExpr("key as suffix", "probability as inherited")
-    listed = _store(found.join(suffixes.hint("merge"), "suffix"))
+    listed = materialize(found.join(suffixes.hint("merge"), "suffix"))
     total, inherited, n = F.col("total"), F.col("inherited"), F.col("n")
     sums = listed.groupBy("context").agg(
         F.count("*").alias("size"),
@@ -260,25 +81,50 @@ def _test_contexts(above: DataFrame, found: DataFrame, growth: Growth) -> tuple[
     divergence += n_other * F.log(F.greatest(n_other, F.lit(1)) / (n * inherited_other))
     freed = growth.smoothing + growth.discount * F.col("size")
     backoff = ((n_other / inherited_other + freed) / (n + growth.smoothing)).alias("backoff")
-    retained = _store(contexts.where(divergence > growth.gain * F.col("size")).select("context", "n", "size", backoff))
+    diverges = divergence > growth.gain * F.col("size")
+    retained = materialize(contexts.where(diverges).select("context", "n", "size", backoff))
 
     smoothed = (total - growth.discount + freed * inherited) / (n + growth.smoothing)
     probability = F.coalesce(smoothed, inherited).alias("probability")
     weight = F.coalesce(F.log10(smoothed / (inherited * F.col("backoff"))), F.lit(0.0)).alias("weight")
     joined = listed.join(retained.hint("merge"), "context", "left")
-    below = _store(joined.select("key", "context", "suffix", "total", probability, weight))
+    below = materialize(joined.select("key", "context", "suffix", "total", probability, weight))
     level = _as_level(above, retained.selectExpr("context as key", "backoff"))
     discard(listed, retained)
     return level, below
 
 
-def _add_level(rows: pa.Table, bounds: np.ndarray, length: int, facts: np.ndarray, depths: np.ndarray) -> dict:
-    """Add to a block's scores what one level says; ``facts`` are those of the sequence that ends at each token."""
-    depths = np.where(_follows(facts["is_retained"], bounds, length), length, depths)
-    scores = {name: rows[name] for name in ("doc_id", "n_tokens", "n_known", "base_score")}
-    scores["score"] = rows["score"].to_numpy() + np.add.reduceat(facts["weight"].copy(), bounds[:-1])
-    scores["mean_context"] = np.add.reduceat(depths, bounds[:-1], dtype=np.int64) / np.diff(bounds)
-    return scores | {"depths": binary_column(depths, bounds)}
+def _weights(level: DataFrame) -> DataFrame:
+    return level.select("key", "is_retained", "weight").where("is_retained or weight != 0")
+
+
+def _base_score(n_tokens: int, n_words: int, pseudo_count: float) -> Callable[[np.ndarray], np.ndarray]:
+    return lambda totals: np.log10((totals + pseudo_count) / (n_tokens + pseudo_count * (n_words + 1)))
+
+
+class _Fit:
+    """A tree in the making: its word counts, and the blocks that walk down it as it grows."""
+
+    def __init__(self, docs: DataFrame, learns: Column, growth: Growth):
+        self.growth, session = growth, session_with(docs.sparkSession, FREE_SHUFFLES)
+        self.blocks = TokenBlocks.of(docs, learns, growth.min_count, session).descend()
+        self.word_counts = materialize(self.blocks.found.select("key", "total"))
+        self.n_tokens, self.n_words = self.word_counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+
+    def levels(self) -> Iterator[DataFrame]:
+        """Yield each level once the one below it has shown which of its contexts are retained."""
+        mass = self.n_tokens + self.growth.pseudo_count * (self.n_words + 1)
+        above = materialize(_root(self.word_counts, mass, self.growth))
+        for _ in range(self.growth.depth):
+            self.blocks = self.blocks.descend()
+            if self.blocks.found.isEmpty():
+                break
+            level, below = _test_contexts(above, self.blocks.found, self.growth)
+            discard(above)
+            above, self.blocks = below, self.blocks.without_finds()
+            yield level
+        yield _as_level(above)
+        discard(above)
 
 
 @dataclass(frozen=True)
@@ -300,84 +146,36 @@ class SuffixTreeModel:
     @classmethod
     def fit(cls, docs: DataFrame, growth: Growth = Growth()) -> "SuffixTreeModel":
         """Learn from all rows, repeated ones as often as they occur; a null text is empty, and so may the table be."""
-        rows = id_and_text(docs)
-        texts = rows.select("text")
-        n_blocks, block_bytes = packets.count_blocks(texts), packets.BLOCK_BYTES
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in text_slices(batches, 2 * block_bytes):
-                yield from packets.pack(*np.unique(_tokens(block)[0], return_counts=True), n_blocks).to_batches()
-
-        word_counts = _store(packets.sum_by_key(texts.mapInArrow(count, packets.PACKETS), n_blocks))
-        n_tokens, n_words = word_counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
-        above = _store(_root(word_counts, n_tokens + growth.pseudo_count * (n_words + 1), growth))
-        spelt = _store(_spell(rows, n_blocks, word_counts, growth.min_count))
-        walks, levels = spelt.drop("spelling"), []
-        for length in range(1, growth.depth + 1):
-            blocks, previous = _as_blocks(spelt, walks, n_blocks), walks
-            walks = _store(_count_extensions(blocks, length, growth.min_count))
-            discard(previous)
-            found = walks.select(F.inline("found"))
-            if found.isEmpty():
-                break
-            level, below = _test_contexts(above, found, growth)
-            discard(above)
-            levels, above = [*levels, level], below
-        levels.append(_as_level(above))
-        discard(spelt, walks, above)
-        return cls(word_counts, n_tokens, n_words, levels, growth)
+        fit = _Fit(docs, F.lit(True), growth)
+        levels = list(fit.levels())
+        discard(fit.blocks.texts, *fit.blocks.states)
+        return cls(fit.word_counts, fit.n_tokens, fit.n_words, levels, growth)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``mean_context`` for every row.
 
-        Tokens are the words between ASCII white space, with A to Z lower-cased, and one end; a null text is empty.
-        ``score`` is the text's log10 probability, with all unknown words as one, and ``base_score`` that under the
-        root alone. ``mean_context`` is the mean length of the retained contexts that predicted the tokens. Ids are
-        only carried along, so they may be null or repeated.
+        Tokens are the words between ASCII white space, with A to Z lower-cased, and one end; a null text is empty,
+        and a very long one is scored whole. ``score`` is the text's log10 probability, with all unknown words as one,
+        and ``base_score`` that under the root alone. ``mean_context`` is the mean length of the retained contexts that
+        predicted the tokens. Ids are only carried along, so they may be null or repeated; an empty table gives no rows.
         """
-        texts, growth, depth_type = id_and_text(docs), self.growth, np.min_scalar_type(len(self.levels))
-        mass = self.n_tokens + growth.pseudo_count * (self.n_words + 1)
-
-        def start(block: pa.Table, replies: packets.Replies) -> pa.Table:
-            tokens, bounds = _tokens(block)
-            words = _words_and_bytes(tokens)
-            facts, word = replies(words, WORD_FACTS), places_in(words, tokens)
-            counts = facts["total"]
-            symbols = _symbols(words, counts, growth.min_count)
-            base_score = np.add.reduceat(np.log10((counts + growth.pseudo_count) / mass)[word], bounds[:-1])
-            at_root = {
-                "doc_id": block["doc_id"],
-                "n_tokens": np.diff(bounds),
-                "n_known": np.add.reduceat((counts > 0)[word], bounds[:-1], dtype=np.int64),
-                "base_score": base_score,
-                "score": base_score,
-            }
-            of_tokens = facts.take(places_in(words, symbols)[word])
-            scores = _add_level(pa.table(at_root), bounds, 1, of_tokens, np.zeros(len(tokens), depth_type))
-            state = _walk_columns(block, np.ones(len(tokens), bool), bounds)
-            return pa.table(scores | state | {"spelling": _spelling(symbols, word, bounds)})
-
-        def go_on(length: int, block: pa.Table, replies: packets.Replies) -> pa.Table:
-            walk, rows = _Walk.read(block, length), _rows_with(block, "listed")
-            places, sequences = walk.extensions()
-            keys, candidate = np.unique(sequences, return_inverse=True)
-            facts = np.zeros(len(walk.keys), SEQUENCE_FACTS)
-            facts.put(places, replies(keys, SEQUENCE_FACTS).take(candidate))
-            scores = _add_level(rows, walk.bounds, length + 1, facts, flat_bytes(rows["depths"])[0].view(depth_type))
-            return pa.table(scores | _walk_columns(rows, facts["is_listed"], walk.bounds))
-
-        n_entries = max(self.n_words, *(level.count() for level in self.levels))
-        n_blocks = max(packets.count_blocks(texts), packets.ROW_BYTES * n_entries // packets.BLOCK_BYTES)
-        root = self.levels[0].select("key", "is_retained", "weight")
-        known = self.word_counts.join(root.hint("merge"), "key", "full").fillna(0).fillna(False)
-        schema, steps = f"{SCORES}, depths binary, {WALK}", (_ask_words, partial(_look_up, WORD_FACTS), start)
-        spelt = _store(packets.Blocks(texts, n_blocks).consult(*steps, f"{schema}, spelling binary", known))
-        walks = spelt.drop("spelling")
-        for length, level in enumerate(self.levels[1:], 1):
-            known = level.select("key", F.lit(True).alias("is_listed"), "is_retained", "weight")
-            steps = partial(_ask_extensions, length), partial(_look_up, SEQUENCE_FACTS), partial(go_on, length)
-            walks, previous = _store(_as_blocks(spelt, walks, n_blocks).consult(*steps, schema, known)), walks
-            discard(previous)
-        scores = materialize(walks.drop("depths", "block", "row", "listed"))
-        discard(spelt, walks)
-        return scores
+        blocks = TokenBlocks.of(docs, F.lit(False), self.growth.min_count, self.word_counts.sparkSession)
+        for known in [self.word_counts, *self.levels[1:]]:
+            blocks = blocks.descend(known)
+        base = _base_score(self.n_tokens, self.n_words, self.growth.pseudo_count)
+        return blocks.scores(base, append(map(_weights, self.levels)), docs.sparkSession)
+
+
+def fit_and_score(docs: DataFrame, learns: Column, growth: Growth = Growth()) -> DataFrame:
+    """Learn from the rows for which ``learns`` is true, not false or null, and score all rows on the same walk.
+
+    The result is that of ``SuffixTreeModel.score``, with the number of ``train_tokens``; the model is not kept.
+    """
+    fit, weights = _Fit(docs, learns, growth), []
+    for level in fit.levels():
+        weights.append(materialize(_weights(level)))
+        discard(level, fit.word_counts)
+    base = _base_score(fit.n_tokens, fit.n_words, growth.pseudo_count)
+    scores = fit.blocks.scores(base, append(weights), docs.sparkSession)
+    discard(*weights)
+    return scores.withColumn("train_tokens", F.lit(fit.n_tokens).cast("bigint"))

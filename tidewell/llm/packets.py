@@ -8,12 +8,11 @@ one value per key; the keys need not travel back, since the block can derive the
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tidewell.llm.batches import binary_column, flat_bytes, run_bounds
@@ -24,8 +23,8 @@ ROW_BYTES = 32
 # Beyond this many tasks per shuffle partition of the session, a task takes several blocks, one after the other.
 TASKS_PER_PARTITION = 4
 
-PACKETS = "block int, shard int, keys binary, values binary"
-REPLIES = "block int, shard int, values binary"
+# The columns of a packet, after the number of its ``block``.
+PACKET = "shard int, keys binary, values binary"
 
 # Keys are reduced by this prime first, so that regular ones spread over any number of shards.
 SHARD_PRIME = 2_147_483_647
@@ -46,13 +45,13 @@ def _by_shard(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, shards[order]
 
 
-def pack(keys: np.ndarray, values: np.ndarray, n_shards: int, block: int = 0) -> pa.Table:
-    """Split 64-bit keys and their values into one row of ``PACKETS`` per shard."""
+def pack(keys: np.ndarray, values: np.ndarray, n_shards: int, block: pa.Scalar) -> pa.Table:
+    """Split 64-bit keys and their values into one packet per shard."""
     order, shards = _by_shard(keys, n_shards)
     bounds = run_bounds(shards)
     return pa.table(
         {
-            "block": np.full(len(bounds) - 1, block, np.int32),
+            "block": pa.repeat(block, len(bounds) - 1),
             "shard": shards[bounds[:-1]].astype(np.int32),
             "keys": binary_column(keys[order], bounds),
             "values": binary_column(values[order], bounds),
@@ -70,65 +69,74 @@ def _evenly_grouped(df: DataFrame, number: str, n_groups: int) -> GroupedData:
     return df.repartitionById(n_tasks, number).groupBy(number)
 
 
+def answer_packets(
+    sent: DataFrame,
+    n_shards: int,
+    answer: Callable[..., np.ndarray],
+    known: DataFrame | None = None,
+    value_type: DTypeLike = np.int64,
+) -> DataFrame:
+    """Reply to every packet with a row of ``block``, ``shard`` and ``values``.
+
+    ``answer`` gets all keys and values of a shard, and the rows of ``known`` whose ``key`` belongs to it, and gives one
+    value per key that was sent.
+    """
+
+    def reply(packets: pa.Table, *facts: pa.Table) -> pa.Table:
+        # Packets arrive in any order, but a task that is run again must give the same replies.
+        packets = packets.sort_by("block")
+        values = answer(_unpack(packets["keys"]), _unpack(packets["values"], value_type), *facts)
+        bounds = flat_bytes(packets["keys"])[1] // 8
+        return packets.select(["block", "shard"]).append_column("values", binary_column(values, bounds))
+
+    questions, schema = _evenly_grouped(sent, "shard", n_shards), sent.drop("keys").schema
+    if known is None:
+        return questions.applyInArrow(lambda packets: reply(packets), schema)
+    shard = (F.pmod("key", F.lit(SHARD_PRIME)) % n_shards).cast("int")
+    with_facts = questions.cogroup(_evenly_grouped(known.withColumn("shard", shard), "shard", n_shards))
+    return with_facts.applyInArrow(lambda packets, facts: reply(packets, facts), schema)
+
+
+def read_replies(replies: pa.Table, n_shards: int) -> Replies:
+    """Match the replies that a block has received with the keys that it has sent."""
+
+    def in_order_of(keys: np.ndarray, dtype: DTypeLike = np.int64) -> np.ndarray:
+        values = np.empty(len(keys), dtype)
+        values[_by_shard(keys, n_shards)[0]] = _unpack(replies.sort_by("shard")["values"], dtype)
+        return values
+
+    return in_order_of
+
+
 @dataclass(frozen=True)
 class Blocks:
-    """Rows to be dealt into ``count`` blocks, by hash or by ``number``, which correspond with as many shards."""
+    """Rows to be dealt by hash into ``count`` blocks, which correspond with as many shards."""
 
     rows: DataFrame
     count: int
-    number: Column | None = None
 
     def consult(
         self,
         ask: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]],
-        answer: Callable[..., np.ndarray],
+        answer: Callable[[np.ndarray, np.ndarray], np.ndarray],
         finish: Callable[[pa.Table, Replies], pa.Table],
         schema: str,
         known: DataFrame | None = None,
     ) -> DataFrame:
         """Let every block learn what all blocks together know about its keys; the texts are shuffled once.
 
-        ``ask`` gives a block's distinct keys and a value for each. ``answer`` gets all keys and values of a shard,
-        and the rows of ``known`` whose ``key`` belongs to it, and gives one value per key that was sent. ``finish``
-        gets a block and its replies, and gives the rows of the result.
+        ``ask`` gives a block's distinct keys and a value for each, and ``answer`` a shard's replies. ``finish`` gets a
+        block and its replies, and gives the rows of the result.
         """
-        n_shards, grouped = self.count, partial(_evenly_grouped, n_groups=self.count)
+        n_shards = self.count
 
         def send(block: pa.Table) -> pa.Table:
-            return pack(*ask(block), n_shards, block["block"][0].as_py())
-
-        def reply(packets: pa.Table, *facts: pa.Table) -> pa.Table:
-            values = answer(_unpack(packets["keys"]), _unpack(packets["values"]), *facts)
-            bounds = flat_bytes(packets["keys"])[1] // 8
-            return packets.select(["block", "shard"]).append_column("values", binary_column(values, bounds))
+            return pack(*ask(block), n_shards, block["block"][0])
 
         def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
-            def in_order_of(keys: np.ndarray, dtype: DTypeLike = np.int64) -> np.ndarray:
-                values = np.empty(len(keys), dtype)
-                values[_by_shard(keys, n_shards)[0]] = _unpack(replies.sort_by("shard")["values"], dtype)
-                return values
-
-            return finish(block, in_order_of)
-
-        block = F.pmod(F.xxhash64(*self.rows.columns), F.lit(self.count)).cast("int")
-        blocks = grouped(self.rows.withColumn("block", block if self.number is None else self.number), "block")
-        questions = grouped(blocks.applyInArrow(send, PACKETS), "shard")
-        if known is None:
-            answers = questions.applyInArrow(lambda packets: reply(packets), REPLIES)
-        else:
-            shard = (F.pmod("key", F.lit(SHARD_PRIME)) % n_shards).cast("int")
-            with_facts = questions.cogroup(grouped(known.withColumn("shard", shard), "shard"))
-            answers = with_facts.applyInArrow(lambda packets, facts: reply(packets, facts), REPLIES)
-        return blocks.cogroup(grouped(answers, "block")).applyInArrow(receive, schema)
-
-
-def sum_by_key(packets: DataFrame, n_shards: int, at_least: int = 1) -> DataFrame:
-    """Add up the values of all packets into rows of ``key`` and ``total``, for totals of ``at_least``."""
-
-    def add(shard: pa.Table) -> pa.Table:
-        keys, places = np.unique(_unpack(shard["keys"]), return_inverse=True)
-        totals = np.zeros(len(keys), np.int64)
-        np.add.at(totals, places, _unpack(shard["values"]))
-        return pa.table({"key": keys, "total": totals}).filter(totals >= at_least)
-
-    return _evenly_grouped(packets, "shard", n_shards).applyInArrow(add, "key long, total long")
+            return finish(block, read_replies(replies, n_shards))
+
+        numbered = self.rows.withColumn("block", F.pmod(F.xxhash64(*self.rows.columns), F.lit(n_shards)).cast("int"))
+        blocks = _evenly_grouped(numbered, "block", n_shards)
+        answers = answer_packets(blocks.applyInArrow(send, f"block int, {PACKET}"), n_shards, answer, known)
+        return blocks.cogroup(_evenly_grouped(answers, "block", n_shards)).applyInArrow(receive, schema)
