@@ -202,6 +202,19 @@ def test_overlapping_giant_casts_are_never_paired_up(spark):
     assert_rows(heaviest_edges(members, 3), [(0, 7, 3, 1), (50_000, 50_001, 3, 2), (50_000, 50_002, 3, 3)])
 
 
+@pytest.mark.parametrize("bitmap_groups", [64, 5])
+def test_randomly_overlapping_large_casts_store_no_pairs(spark, monkeypatch, bitmap_groups):
+    monkeypatch.setattr(memberships, "BITMAP_GROUPS", bitmap_groups)
+    is_cast = np.random.default_rng(0).integers(0, 2, (1_500, 16))
+    shared = is_cast @ is_cast.T * (1 - np.eye(1_500, dtype=int))
+    members = memberships.group_memberships(local_table(spark, np.argwhere(is_cast).tolist(), "id long, grp long"))
+    graph = Network.from_memberships(members)
+    assert_rows(degrees(graph).select("id", "degree"), enumerate(np.count_nonzero(shared, axis=1)))
+    assert graph.links.count + graph.overlaps.count <= members.count and "bridges" not in vars(graph)
+    heaviest = sorted((-shared[a, b], a, b) for a, b in np.argwhere(np.triu(shared) > 10))[:10]
+    assert_rows(heaviest_edges(members), [(a, b, -loss, place) for place, (loss, a, b) in enumerate(heaviest, 1)])
+
+
 def test_the_clique_search_lists_no_triangle_outside_the_core(spark, monkeypatch):
     searched, closed_wedges = [], cliques.closed_wedges
     monkeypatch.setattr(cliques, "closed_wedges", lambda rows: searched.append(rows.count) or closed_wedges(rows))

@@ -97,6 +97,8 @@ def _falls(network: Network, nodes: DataFrame) -> DataFrame:
     neighbours = links.selectExpr("block", "id", *heard).groupBy("block", "id", "other", "level").count()
 
     at_homes = network.across_bridges(nodes.groupBy("home", "level").count())
+    if network.overlaps:
+        at_homes = at_homes.groupBy("home", "level").agg(F.sum("count").alias("count"))
     housed = at_homes.join(awake.select("home", "block").distinct(), "home")
     kind = {name: F.lit(number) for number, name in enumerate(KINDS)}
     parts = [

@@ -14,6 +14,10 @@ from tidewell.operators.ordering import with_position
 from tidewell.runtime import discard, materialize, parallelism
 
 TILE_MEMBERS = 512
+BITMAP_GROUPS = 64
+
+# True in just one of the groups that two members share, so that their pairs need no shuffle to be made distinct.
+MEET_FIRST = "a.earlier_bits & b.earlier_bits = 0 and not arrays_overlap(a.earlier, b.earlier)"
 
 
 def with_sizes(members: SaltedTable) -> DataFrame:
@@ -94,24 +98,39 @@ def expand_cohort(members: DataFrame, seed_groups: DataFrame) -> DataFrame:
     return keep_matching(members, cohort, ["id"]).join(seeds, "grp", "left_anti")
 
 
-def partners(members: DataFrame, active: Column) -> DataFrame:
-    """Pair the ``active`` members of each group with all its others, each pair once, as structs ``a`` and ``b``.
+def in_tiles(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair the rows of two tables of ``id``, ``grp`` and ``size`` within each group, as structs ``a`` and ``b``.
 
     A group's pairs are cut into tiles of about ``TILE_MEMBERS`` squared, so a large one is spread over tasks.
     """
-    tiled = members.select(
-        "grp",
-        F.struct("*", active.alias("active")).alias("member"),
-        F.ceil(F.col("size") / TILE_MEMBERS).alias("tiles"),
-    )
-    own, every = "pmod(xxhash64(member.id), tiles)", "explode(sequence(0L, tiles - 1))"
-    left = tiled.where("member.active").selectExpr("grp", "member as a", f"{own} as down", f"{every} as across")
-    right = tiled.selectExpr("grp", "member as b", f"{every} as down", f"{own} as across")
-    tile = ["grp", "down", "across"]
+    tiles, tile = f"ceil(size / {TILE_MEMBERS})", ["grp", "down", "across"]
+    own, every = f"pmod(xxhash64(id), {tiles})", f"explode(sequence(0L, {tiles} - 1))"
+    rows = left.selectExpr("grp", "struct(*) as a", f"{own} as down", f"{every} as across")
+    columns = right.selectExpr("grp", "struct(*) as b", f"{every} as down", f"{own} as across")
     # The join multiplies rows, so it gets all cores even when its inputs are small.
-    tasks = parallelism(members.sparkSession)
-    pairs = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile).hint("merge"), tile)
-    return pairs.where("a.id < b.id or not b.active").select("a", "b")
+    tasks = parallelism(left.sparkSession)
+    return rows.repartition(tasks, *tile).join(columns.repartition(tasks, *tile).hint("merge"), tile).select("a", "b")
+
+
+def partners(members: DataFrame, active: Column) -> DataFrame:
+    """Pair the ``active`` members of each group with all its others, each pair once."""
+    marked = members.withColumn("active", active)
+    return in_tiles(marked.where("active"), marked).where("a.id < b.id or not b.active")
+
+
+def with_earlier_groups(members: DataFrame) -> DataFrame:
+    """Add to memberships that list all their member's groups as ``bases`` what ``MEET_FIRST`` needs.
+
+    The ``BITMAP_GROUPS`` largest groups come first and are bits of one word; any others follow, as a list.
+    """
+    largest = members.select("grp", "size").distinct().orderBy(F.desc("size"), "grp").take(BITMAP_GROUPS)
+    mapped = F.lit([row.grp for row in largest]).cast("array<bigint>")
+    place = F.nullif(F.array_position(mapped, F.col("grp")), F.lit(0))
+    before = F.slice(mapped, 1, F.coalesce(place - 1, F.size(mapped)))
+    is_in = F.transform(before, lambda group: F.array_contains("bases", group))
+    bits = F.aggregate(is_in, F.expr("0L"), lambda word, bit: F.shiftleft(word, 1).bitwiseOR(bit.cast("bigint")))
+    listed = F.filter(F.array_except("bases", mapped), lambda group: place.isNull() & (group < F.col("grp")))
+    return members.withColumns({"earlier_bits": bits, "earlier": listed})
 
 
 def cooccurrence_edges(members: DataFrame, active: Column | bool = True) -> DataFrame:
