@@ -121,3 +121,26 @@ def test_an_empty_table_and_bad_weights(spark):
     for weights in ({}, {"a": 0}, {"a": -1, "b": 2}, {"a": 0.5}, {"a": 10_000, "b": 1}):
         with pytest.raises(ValueError):
             mix_sources(empty, weights)
+
+
+@pytest.mark.parametrize("block_size", [1, 8])
+def test_one_small_source_does_not_end_the_mixture(spark, block_size):
+    docs = collection(spark, a=5_000, b=5_000, small=15)
+    rows = mix_sources(docs, tempered_weights(docs, block_size=block_size), block_size=block_size).collect()
+    assert sum(row.selected for row in rows) >= 9_900
+    assert_fair(rows)
+
+
+def test_shares_of_documents_hold_among_sources_of_one_document(spark):
+    docs = collection(spark, large=3_000, **{f"site{i}": 1 for i in range(3_000)})
+    rows = mix_sources(docs, tempered_weights(docs)).where("selected").collect()
+    large = [row for row in rows if row.source == "large"]
+    assert len(rows) > 3_000 and abs(len(large) - large[0].target_share * len(rows)) < 1
+
+
+def test_huge_weights_do_not_overflow_and_rows_with_one_id_have_one_order(spark):
+    weights, sizes = {"a": 7 * 10**17 + 1, "b": 2 * 10**17, "c": 10**17}, {"a": 70, "b": 30, "c": 20}
+    docs = table(spark, [(None, name, str(i)) for name, size in sizes.items() for i in range(size)], SCHEMA)
+    listed = table(spark, weights.items(), "source string, weight bigint")
+    rows, again = (mix_sources(dealt, listed).orderBy("slot").collect() for dealt in (docs, docs.repartition(7)))
+    assert [row.source for row in rows if row.selected] == earliest_deadline_first(weights, sizes) and rows == again

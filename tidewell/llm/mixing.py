@@ -9,7 +9,7 @@ lies between the release and the deadline of the block that takes it. All steps
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,20 +25,43 @@ MAX_PERIOD = 10_000
 TEMPERED_PERIOD = 2_000
 # Tempered weights are scaled up until the smallest reaches this, so rounding moves none by more than 2.5%.
 MIN_TEMPERED_WEIGHT = 20
+# They keep this many binary digits, so there are under 8,000 different ones, and as many lanes, at any size.
+WEIGHT_BITS = 8
 STRETCH_SLOTS = 2_500
 
 
-def tempered_weights(docs: DataFrame, source: str = "source", power: float = 0.5, max_boost: float = 1.5) -> DataFrame:
+def tempered_weights(
+    docs: DataFrame,
+    source: str = "source",
+    power: float = 0.5,
+    max_boost: float = 1.5,
+    block_size: int = 1,
+    minor_share: float = 0.02,
+) -> DataFrame:
     """Give every ``source`` a ``weight`` by a ``power`` of its size, which keeps a huge one from crowding out the rest.
 
-    No source gets over ``max_boost`` times its share of the documents before the weights are scaled and rounded, since
-    the mixture ends when one runs out. Rows without a source count as one more source.
+    A mixture ends when one source runs out. So no source gets over ``max_boost`` times its share of the documents, and
+    those that would run out first, up to ``minor_share`` of all weight, get just enough for their whole blocks to
+    last as long as the next one's. Rows without a source count as one more source; an empty table gives no weights.
     """
     n, counts = F.col("count"), docs.groupBy(F.col(source).cast("string").alias("source")).count()
     sizes, overall = materialize_measured(counts, total=F.sum(n), scale=F.sum(n**power))
     share = F.least(n**power / (overall.scale or 1), max_boost * n / (overall.total or 1))
     period = max(TEMPERED_PERIOD, MIN_TEMPERED_WEIGHT / (sizes.agg(F.min(share)).first()[0] or 1))
-    return sizes.select("source", F.bround(period * share).cast("bigint").alias("weight"))
+    wanted, n_blocks = _rounded(period * share, F.bround), F.greatest(_div(n, block_size), F.lit(1))
+    lasts = sizes.agg(F.percentile(n_blocks / wanted, minor_share, wanted)).first()[0] or 1.0
+    enough = F.greatest(_rounded(n_blocks / lasts, F.floor), F.lit(1))
+    return sizes.select("source", F.when(n_blocks / wanted < lasts, enough).otherwise(wanted).alias("weight"))
+
+
+def _rounded(weight: Column, to_whole: Callable[[Column], Column]) -> Column:
+    unit = F.pow(2, F.greatest(F.floor(F.log2(weight)) + 1 - WEIGHT_BITS, F.lit(0)))
+    return (to_whole(weight / unit) * unit).cast("bigint")
+
+
+def _factor_type(period: int) -> str:
+    """Name a type in which the product of two numbers up to the period cannot overflow."""
+    return "bigint" if period < 1 << 31 else "decimal(19)"
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:
@@ -49,7 +72,7 @@ def _div_up(dividend: Column, divisor: Column | int) -> Column:
     return _div(dividend + divisor - 1, divisor)
 
 
-def _stretches(spark: SparkSession, parts: Column, period: int, n_stretches: int) -> DataFrame:
+def _stretches(spark: SparkSession, parts: Column, period: Column, n_stretches: int) -> DataFrame:
     """Return the ``start`` of every stretch and the turns that each lane has ``done`` by then, without filling slots.
 
     The backlog at a slot, the number of blocks that were released before it and still wait, is the same in every
@@ -87,7 +110,9 @@ def _stretches(spark: SparkSession, parts: Column, period: int, n_stretches: int
 
 def _schedule(spark: SparkSession, weights: list[int], n_slots: int) -> DataFrame:
     """Fill the first slots of a period; return the ``offset`` at which each ``lane`` takes each ``turn``."""
-    period, parts = sum(weights), F.expr(f"array({', '.join(f'{weight}L' for weight in weights)})")
+    factor = _factor_type(sum(weights))
+    period = F.lit(sum(weights)).cast(factor)
+    parts = F.expr(f"array({', '.join(f'{weight}L' for weight in weights)})").cast(f"array<{factor}>")
 
     def fill(state: Column, slot: Column) -> Column:
         def bid(done: Column, lane: Column) -> Column:
@@ -131,7 +156,7 @@ def _streams(spark: SparkSession, weights: Weights) -> DataFrame:
 
 
 def mix_sources(
-    docs: DataFrame, weights: Weights, source: str = "source", block_size: int = 8, seed: int = 0
+    docs: DataFrame, weights: Weights, source: str = "source", block_size: int = 1, seed: int = 0
 ) -> DataFrame:
     """Shuffle each source into blocks of ``block_size`` rows and interleave the blocks by ``weights``.
 
@@ -145,8 +170,10 @@ def mix_sources(
       source too small for any gives its short one. The selected rows are the mixture. The others continue it, with
       gaps where sources have run out.
 
-    Rows of a source without weight have nulls there and are not selected. Repeated rows and rows without an id are
-    placed like any other, and texts are not looked at.
+    Shares count blocks, so with the default of single rows they hold for documents, however small a source is. Rows
+    of a source without weight have nulls there and are not selected. Repeated rows and rows without an id are placed
+    like any other; rows with one id are ordered by a hash of their content, the only use of their texts. An empty
+    table gives no rows.
     """
     spark = docs.sparkSession
     streams, n_streams = materialize_counted(_streams(spark, weights))
@@ -155,8 +182,9 @@ def mix_sources(
     draw = F.xxhash64("doc_id", F.lit(seed))
     named = docs.select(F.struct("*").alias("row"), F.col(source).cast("string").alias("name"), draw.alias("draw"))
     stream = F.coalesce("stream", F.lit(rest.stream if rest else -1))
-    rows = named.join(listed, "name", "left").select("row", stream.alias("stream"), "draw")
-    ranked = with_position(rows, ["draw", "row.doc_id"], ["stream"], "rank")
+    content = F.xxhash64(F.col("row").cast("string")).alias("content")
+    rows = named.join(listed, "name", "left").select("row", stream.alias("stream"), "draw", content)
+    ranked = with_position(rows, ["draw", "content"], ["stream"], "rank")
 
     lanes = sorted(streams.where("weight > 0").select("first", "weight", "members").distinct().collect())
     unit = math.gcd(*(lane.weight for lane in lanes)) or 1
@@ -167,7 +195,7 @@ def mix_sources(
         "stream", "lane", "members", "stream - first as member", f"weight div {unit} as part"
     )
 
-    deadline = f"((block + 1) * {period} + part - 1) div part"
+    deadline = f"((block + 1) * {period}BD + part - 1) div part"
     supplies = rows.groupBy("stream").agg(F.expr(f"greatest(count(*) div {block_size}, 1) as block"))
     first_missing, due = materialize_measured(
         seats.join(supplies, "stream", "left").fillna(0), last=F.max(F.expr(deadline))
@@ -185,7 +213,7 @@ def mix_sources(
     added = {
         "target_share": f"coalesce(part / {period}, 0)",
         "block": "block",
-        "release": f"block * {period} div part",
+        "release": f"block * {period}BD div part",
         "deadline": deadline,
         "slot": "slot",
         "position": f"slot * {block_size} + (rank - 1) % {block_size}",
