@@ -1,5 +1,6 @@
 """Brute-force versions of the operators, over dicts of texts by id."""
 
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -69,7 +70,7 @@ def maximal_repeats(strings, min_length):
     }
 
 
-def benchmark_overlaps(texts, items, window=16, needed=12, min_words=8):
+def benchmark_overlaps(texts, items, window=16, min_words=8):
     """Try every alignment in which a document and an item share a word."""
 
     def tokens(text):
@@ -85,7 +86,7 @@ def benchmark_overlaps(texts, items, window=16, needed=12, min_words=8):
             for item_id, item_place in places[word]:
                 alignments[item_id, place - item_place].append(place)
         for (item_id, _), equal in alignments.items():
-            n = min(needed, len(item_words[item_id]))
+            n = math.ceil(0.75 * min(window, len(item_words[item_id])))
             for first in range(len(equal) - n + 1):
                 if equal[first + n - 1] - equal[first] < window:
                     matched[item_id].update(equal[first : first + n])

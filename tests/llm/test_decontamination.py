@@ -6,7 +6,7 @@ from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, Author, by_id, table
 from tests.support import assert_rows, read_rows
 from tidewell.llm import decontamination, jobs
-from tidewell.llm.decontamination import Overlap, benchmark_overlaps, contamination, drop_contaminated
+from tidewell.llm.decontamination import Overlap, benchmark_overlaps, contamination, drop_contaminated, unsearched_items
 
 ITEMS = "item_id bigint, text string"
 
@@ -20,12 +20,19 @@ def test_the_job_flags_what_a_search_of_all_alignments_finds(spark, given_dir, t
     assert flagged == {doc_id: (item_id, matched) for doc_id, item_id, _, matched, *_ in expected}
 
 
-def test_the_masks_survive_every_allowed_pattern_of_substitutions():
-    overlap = Overlap()
-    placed = [int(mask[::-1], 2) << shift for mask in overlap.masks for shift in range(overlap.window - len(mask) + 1)]
-    for changed in combinations(range(overlap.window), overlap.substitutions):
+@pytest.mark.parametrize("n_words, masks", [(16, Overlap.masks), *((n, Overlap.short_masks) for n in range(8, 15))])
+def test_the_masks_survive_every_allowed_pattern_of_substitutions(n_words, masks):
+    placed = [int(mask[::-1], 2) << shift for mask in masks for shift in range(n_words - len(mask) + 1)]
+    for changed in combinations(range(n_words), n_words // 4):
         assert any(not seed & sum(1 << place for place in changed) for seed in placed)
-    assert min(map(len, overlap.masks)) <= overlap.min_words
+
+
+def test_a_short_item_is_found_with_up_to_a_quarter_of_its_words_changed(spark):
+    author = Author()
+    item = author.text(12)
+    docs = table(spark, [(n, f"before {author.edit(item, n)} after") for n in range(6)])
+    found = benchmark_overlaps(docs, table(spark, [(1, item)], ITEMS))
+    assert_rows(found.select("doc_id", "matched_words"), [(n, 12 - n) for n in range(4)])
 
 
 def test_substitutions_fragments_short_and_repetitive_items_in_several_shards(spark, monkeypatch):
@@ -56,6 +63,7 @@ def test_long_items_of_few_words_are_found_whole_and_the_rest_are_counted(spark)
     docs = table(spark, enumerate([*copies, *others])).coalesce(1).sortWithinPartitions("doc_id")
     with pytest.warns(RuntimeWarning, match="too short to be searched: 2"):
         assert_rows(benchmark_overlaps(docs, benchmark), [(0, 1, 5, 5, 1, 5), (1, 2, 1, 1, 1, 1)])
+    assert_rows(unsearched_items(benchmark), [(3, "yes"), (4, "not at all")])
 
 
 def test_null_and_repeated_ids_and_empty_tables(spark):

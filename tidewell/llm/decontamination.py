@@ -27,15 +27,18 @@ HITS_PER_STEP = 50_000
 
 # However 4 of 16 words are substituted, one of these masks fits on words that are left.
 MASKS = ("110111", "1101000011", "100010000111")
+# The same for 2 of 8 words and for 3 of 12; they are used only for items that short.
+SHORT_MASKS = ("1111", "10111", "1100101")
 
 
 @dataclass(frozen=True)
 class Overlap:
     """What counts as a leak: ``window`` aligned words of which at most ``substitutions`` differ.
 
-    An item with fewer words than have to agree must occur whole. One with under ``min_words`` is sought as a
-    string, so also inside text without spaces, if it has ``min_characters``; a shorter one proves nothing and is left
-    out with a warning. The default masks miss no overlap; other settings need masks of their own to keep that promise.
+    A shorter item may have the same share of its words changed, rounded down. One with under ``min_words`` is sought
+    as a string, so also inside text without spaces, if it has ``min_characters``; a shorter one proves nothing, is left
+    out with a warning and is listed by ``unsearched_items``. The default masks miss no overlap; other settings need
+    masks of their own to keep that promise.
     """
 
     window: int = 16
@@ -43,6 +46,7 @@ class Overlap:
     min_words: int = 8
     masks: tuple[str, ...] = MASKS
     min_characters: int = 30
+    short_masks: tuple[str, ...] = SHORT_MASKS
 
 
 def _joined(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -57,6 +61,11 @@ def _short_items(words: Words, overlap: Overlap) -> dict[int, str]:
     return {item: data[bounds[item] : bounds[item + 1]].tobytes().decode()[:-1] for item in short}
 
 
+def _unsearched(texts: pa.Array, overlap: Overlap) -> np.ndarray:
+    short = _short_items(Words.normalised(texts), overlap)
+    return np.array([item for item, text in short.items() if len(text) < overlap.min_characters], np.int64)
+
+
 class _Tape:
     """The word hashes of several texts in one array, kept apart by a window of ``filler`` that matches no word."""
 
@@ -111,18 +120,24 @@ class _Index:
         self.overlap, self.item_ids = overlap, items["item_id"].combine_chunks()
         self.tape = _Tape(items["text"].combine_chunks(), overlap.window, filler=1)
         self.phrases = _Phrases(self.tape.words, overlap)
-        self.needed = np.minimum(self.tape.counts, overlap.window - overlap.substitutions)
-        places = self.tape.places[np.repeat(self.tape.counts >= overlap.min_words, self.tape.counts)]
-        seeds = np.concatenate([self.tape.seeds(mask)[places] for mask in overlap.masks])
-        order = np.argsort(seeds)
-        self.seeds, self.places = seeds[order], np.tile(places.astype(np.int32), len(overlap.masks))[order]
+        compared = np.minimum(self.tape.counts, overlap.window)
+        self.needed = compared - compared * overlap.substitutions // overlap.window
+        is_long = self.needed >= overlap.window - overlap.substitutions
+        kinds = [(overlap.masks, is_long), (overlap.short_masks, ~is_long & (compared >= overlap.min_words))]
+        seeded = [
+            (mask, self.tape.places[np.repeat(chosen, self.tape.counts)]) for masks, chosen in kinds for mask in masks
+        ]
+        self.masks = {mask for mask, places in seeded if len(places)}
+        seeds = np.concatenate([self.tape.seeds(mask)[places] for mask, places in seeded])
+        order, places = np.argsort(seeds), np.concatenate([places for _, places in seeded], dtype=np.int32)
+        self.seeds, self.places = seeds[order], places[order]
         self.shift = 64 - min(len(seeds).bit_length() + 5, 25)
         self.is_possible = np.zeros(1 << 64 - self.shift, bool)
         self.is_possible[seeds >> self.shift] = True
 
     def _hits(self, tape: _Tape) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield the places of equal seeds in the documents and in the items, a bounded number at a time."""
-        for mask in self.overlap.masks:
+        for mask in self.masks:
             seeds = tape.seeds(mask)
             places = np.flatnonzero(self.is_possible[(seeds >> self.shift).view(np.int64)])
             first = np.searchsorted(self.seeds, seeds[places])
@@ -178,7 +193,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     A row has ``doc_id``, ``item_id``, the ``item_words``, the document's ``matched_words``, and the ``first_word``
     and ``last_word`` of those, from 0. Case and ASCII punctuation are ignored. Null and empty texts overlap nothing,
-    and either table may be empty. Ids are only carried along; a repeated item counts once.
+    very long ones are searched whole, and either table may be empty. Ids are only carried along; a repeated item counts
+    once.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("bigint"), "text").distinct()
     n_shards = (items.agg(F.sum(F.octet_length("text") + 8 * overlap.window)).first()[0] or 0) // SHARD_BYTES + 1
@@ -186,14 +202,23 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     found, n_left_out = [], 0
     for number in range(n_shards):
         part = items.where(shard == number).toArrow()
-        short = _short_items(Words.normalised(part["text"].combine_chunks()), overlap)
-        n_left_out += sum(len(text) < overlap.min_characters for text in short.values())
+        n_left_out += len(_unsearched(part["text"].combine_chunks(), overlap))
         found.append(_shard_overlaps(id_and_text(docs), part, overlap))
     if n_left_out:
         warnings.warn(f"Benchmark items too short to be searched: {n_left_out}.", RuntimeWarning, stacklevel=2)
     return append(found)
 
 
+def unsearched_items(benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+    """Return the ``item_id`` and ``text`` of the rows that are too short to be searched for, null texts as empty."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (items.take(_unsearched(items["text"], overlap)) for items in text_slices(batches))
+
+    items = benchmark.selectExpr("bigint(item_id) as item_id", "coalesce(text, '') as text")
+    return items.mapInArrow(choose, items.schema)
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Return for every row its ``doc_id``, whether it is ``contaminated``, ``n_items`` and its worst overlap.
 
