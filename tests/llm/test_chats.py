@@ -1,7 +1,9 @@
 """All conversations, calls and results in this module are made up for the tests."""
 
 import json
-from collections import Counter, defaultdict
+import random
+from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -139,17 +141,35 @@ def test_a_huge_conversation_is_cut_into_segments_and_linked_across_them(spark):
     assert sum(map(outline, rows), []) == [item for i in range(1_000) for item in ([f"c{i}"], f"c{i}")]
 
 
-def test_an_oversized_segment_is_written_turn_by_turn_and_stays_linked(spark, monkeypatch):
+def test_segments_follow_ranks_and_bytes_with_moved_results_and_are_never_empty(spark, monkeypatch):
     monkeypatch.setattr(chats, "MAX_SEGMENT_BYTES", 2_000)
-    ties = [(1, 0, "user", f"tie {i}") for i in range(100)]
-    exchanges = [(n, *said) for n in (1, 2) for said in [(1, "assistant", call("a")), (2, "tool", result("a"))]]
-    rows = format_chats(table(spark, ties + exchanges, TURNS), TOOLS).collect()
-    assert Counter((row.conv_id, row.first_turn, row.n_messages, row.valid) for row in rows) == {
-        (1, 0, 1, True): 100,
-        (1, 1, 2, True): 1,
-        (1, 2, 0, True): 1,
-        (2, 1, 2, True): 1,
-    }
+    ties = [(None, 0, "user", f"tie {i}") for i in range(100)]
+    sparse = [(1, turn, "user", str(turn)) for turn in (1_000, 2_000, 3_000)]
+    calls = [(2, i, "assistant", call(f"c{i}")) for i in range(8)]
+    results = [(2, 10 + i, "tool", result(f"c{i}", "x" * 900)) for i in range(8)]
+    records = defaultdict(list)
+    for row in format_chats(table(spark, ties + sparse + calls + results, TURNS), TOOLS).orderBy("segment").collect():
+        assert row.valid and row.n_messages and len(row.record) < 3_000
+        assert row.continuation == bool(records[row.conv_id])
+        records[row.conv_id].append(outline(row))
+    assert len(records[None]) == 4 and sorted(sum(records[None], [])) == sorted(text for *_, text in ties)
+    assert records[1] == [["1000", "2000", "3000"]]
+    assert sum(records[2], []) == [item for i in range(8) for item in ([f"c{i}"], f"c{i}")]
+
+
+def test_random_dependencies_and_late_results_match_a_plain_ordering(spark):
+    draw, rows, expected = random.Random(0), [], defaultdict(list)
+    for conv_id, turn in product(range(30), range(3)):
+        ids = [f"{turn}-{n}" for n in range(draw.randint(1, 6))]
+        needs = {call_id: draw.sample(ids[:n], draw.randint(0, min(n, 2))) for n, call_id in enumerate(ids)}
+        waiting = draw.sample(ids, len(ids))
+        rows.append((conv_id, turn, "assistant", "".join(call(call_id, *needs[call_id]) for call_id in waiting)))
+        rows += [(conv_id, draw.randrange(3, 10**6), "tool", result(call_id)) for call_id in ids]
+        while wave := [call_id for call_id in waiting if not set(needs[call_id]) & set(waiting)]:
+            expected[conv_id] += [wave, *wave]
+            waiting = [call_id for call_id in waiting if call_id not in wave]
+    records = format_chats(table(spark, rows, TURNS), TOOLS).where("valid").collect()
+    assert {row.conv_id: outline(row) for row in records} == expected
 
 
 def test_nulls_ties_long_texts_and_an_empty_table(spark):

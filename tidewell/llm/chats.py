@@ -18,8 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidewell.functions.strings import find_all
 from tidewell.llm.tool_schemas import canonical, check_supported, parse_object, violations
-from tidewell.operators.joins import broadcast_if_small, enrich
-from tidewell.runtime import materialize_counted
+from tidewell.operators.joins import broadcast_if_small, keep_matching
+from tidewell.operators.ordering import running_totals
+from tidewell.runtime import materialize, materialize_measured
 
 CALL, RESULT = (f"(?s)<{tag}>((?:[^<]++|<(?!/?{tag}>))*+)</{tag}>" for tag in ("tool_call", "tool_result"))
 
@@ -76,21 +77,41 @@ def _facts(turns: DataFrame) -> DataFrame:
     )
 
 
+def _cuts(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Give every distinct turn of some conversations its ``segment``, by its running weight.
+
+    A turn weighs its text and the results that move to it, but at least its share of a segment's turns.
+    """
+    n_bytes = F.max(F.octet_length("said.text")) + F.coalesce(F.sum(F.octet_length("fact.detail")), F.lit(0))
+    weight = F.greatest((n_bytes + TURN_BYTES) * segment_turns, F.lit(MAX_SEGMENT_BYTES)).alias("weight")
+    weights = materialize(rows.groupBy("conversation", "turn", "version").agg(weight))
+    placed = running_totals(weights, ["conversation"], ["turn", "version"], {"so_far": F.col("weight")})
+    segment = f"(so_far - weight) div {MAX_SEGMENT_BYTES * segment_turns} as segment"
+    return placed.selectExpr("conversation", "turn", "version", segment)
+
+
 def _segments(turns: DataFrame, segment_turns: int) -> DataFrame:
-    """Gather the ``turns`` and ``facts`` of each segment; an unnumbered or oversized one goes turn by turn."""
+    """Gather the ``turns`` and ``facts`` of each segment; only conversations too long for one are ranked."""
     said = turns.selectExpr("conv_id", "turn", "xxhash64(text) as version", "struct(turn, role, text, version) as said")
     facts = _facts(turns).selectExpr("conv_id", "origin.turn", "origin.version", "struct(origin, kind, detail) as fact")
-    segment = F.floor(F.col("turn").cast("decimal(20)") / segment_turns).cast("bigint").alias("segment")
-    sizes = turns.groupBy("conv_id", segment).agg(F.sum(F.octet_length("text") + TURN_BYTES).alias("size"))
-    oversized = broadcast_if_small(*materialize_counted(sizes.where(F.col("size") > MAX_SEGMENT_BYTES)))
-    rows = said.unionByName(facts, allowMissingColumns=True).select("*", segment)
-    apart = F.when(F.isnull("segment") | F.isnotnull("size"), F.struct("turn", "version")).alias("apart")
-    groups = enrich(rows, oversized, ["conv_id", "segment"], match_nulls=True).groupBy("conv_id", "segment", apart)
-    return groups.agg(
+    # Inside a struct, a null id joins like any other.
+    conversation = F.struct("conv_id").alias("conversation")
+    rows = said.unionByName(materialize(facts), allowMissingColumns=True).select("*", conversation)
+    is_long = (F.count("*") > segment_turns) | (F.sum(F.octet_length("text") + TURN_BYTES) > MAX_SEGMENT_BYTES)
+    sizes = turns.groupBy(conversation).agg(is_long.alias("is_long"), F.count("*").alias("n"))
+    long, (n_turns,) = materialize_measured(sizes.where("is_long"), n_turns=F.sum("n"))
+    if n_turns:
+        to_cut = keep_matching(rows.dropna(subset="turn"), broadcast_if_small(long, n_turns), ["conversation"])
+        cuts = broadcast_if_small(_cuts(to_cut, segment_turns), n_turns)
+        rows = rows.join(cuts, ["conversation", "turn", "version"], "left")
+    segment = F.when(F.isnotnull("turn"), F.coalesce("segment", F.lit(0)) if n_turns else F.expr("0L")).alias("segment")
+    apart = F.when(F.isnull("turn"), F.col("version")).alias("apart")
+    gathered = rows.groupBy("conv_id", segment, apart).agg(
         F.min("turn").alias("first_turn"),
         F.sort_array(F.collect_set("said")).alias("turns"),
         F.collect_set("fact").alias("facts"),
-    ).drop("apart")
+    )
+    return gathered.drop("apart")
 
 
 class _Record:
@@ -191,11 +212,13 @@ def format_chats(conversations: DataFrame, tools: Mapping[str, Mapping], segment
     calls are split into waves that depend only on earlier ones; each wave is an assistant message followed by its
     results. A row also has its ``first_turn``, ``n_messages``, ``n_calls``, ``n_linked``, the list of ``problems``,
     and ``valid`` if that is empty. Malformed tags, calls that reuse an id and results without a call are reported
-    and left out. A segment of over ``MAX_SEGMENT_BYTES`` gives one record per turn.
+    and left out. A segment ends after ``segment_turns`` turns, whatever their numbers, or with the turn that takes it
+    past ``MAX_SEGMENT_BYTES``, moved results included; later ones are marked as a ``continuation``. A segment that is
+    left with neither messages nor problems gives no record.
 
     Repeated rows count once, and different rows with one turn number are ordered by role and text. A null text is
     empty. Null or unknown roles are kept and reported; so are turns without a number, each in a record of its own
-    with a null segment. Rows without a ``conv_id`` form one conversation.
+    with a null segment. Rows without a ``conv_id`` form one conversation, and an empty table gives no rows.
     """
     for schema in tools.values():
         check_supported(schema)
@@ -212,7 +235,8 @@ def format_chats(conversations: DataFrame, tools: Mapping[str, Mapping], segment
         for batch in batches:
             for start in range(0, len(batch), RECORDS_PER_BATCH):
                 written = [write(segment) for segment in batch.slice(start, RECORDS_PER_BATCH).to_pylist()]
-                yield pa.RecordBatch.from_pylist(written, RECORDS)
+                telling = [row for row in written if row["n_messages"] or row["problems"]]
+                yield pa.RecordBatch.from_pylist(telling, RECORDS)
 
     records = _segments(turns, segment_turns).mapInArrow(write_all, from_arrow_schema(RECORDS))
-    return records.withColumn("valid", F.size("problems") == 0)
+    return records.selectExpr("*", "size(problems) = 0 as valid", "coalesce(segment > 0, false) as continuation")
