@@ -1,10 +1,12 @@
 from itertools import product
 from string import ascii_lowercase
+from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_TEXTS, Author, by_id, table
-from tests.support import assert_rows
+from tests.support import assert_rows, read_rows
 from tidewell.llm import jobs
 from tidewell.llm.corpus import load
 from tidewell.llm.quality_classifier import TextEvidence, classify_quality, url_site, with_site_posteriors
@@ -49,6 +51,42 @@ def test_sites_decide_doubtful_texts_in_proportion_to_their_record(spark, monkey
     assert quality["good", "new"] > 0.85
 
 
+def plain_strength(families):
+    """Divide the variance within groups by that between the groups of a family; a group is a list of probabilities."""
+    groups = [(np.array(group), np.concatenate(family)) for family in families for group in family]
+    within = sum(group.sum() * (1 - group.mean()) for group, _ in groups) / sum(len(group) - 1 for group, _ in groups)
+    spread = sum(len(group) * (group.mean() - family.mean()) ** 2 for group, family in groups)
+    sizes, rests = np.array([(len(group), 1 - len(group) / len(family)) for group, family in groups]).T
+    return within / ((spread - rests.sum() * within) / (sizes @ rests))
+
+
+def test_priors_and_posteriors_match_a_plain_version(spark):
+    random = np.random.default_rng(0)
+    sites = [
+        [random.beta(p, 1 - p, random.integers(1, 99)).clip(0.01, 0.99) for p in rate + random.uniform(-0.2, 0.2, 3)]
+        for rate in random.uniform(0.25, 0.75, 8)
+    ]
+    hosts = [np.concatenate(paths) for paths in sites]
+    strengths, rows = [2, plain_strength([hosts]), plain_strength(sites)], []
+    assert all(2 <= strength < 100 for strength in strengths)
+    for host, path in product(range(8), range(3)):
+        for p in sites[host][path].tolist():
+            priors = [0.7]
+            for group, strength in zip([np.concatenate(hosts), hosts[host], sites[host][path]], strengths):
+                priors.append((group.sum() - p + strength * priors[-1]) / (len(group) - 1 + strength))
+            odds = p / (1 - p) / (0.7 / 0.3) * priors[-1] / (1 - priors[-1])
+            rows.append((len(rows), str(host), str(path), p, *priors[2:], odds / (1 + odds)))
+    assert_rows(with_site_posteriors(table(spark, rows, SCORES), 0.7), rows)
+
+
+def test_pages_are_judged_by_the_hosts_and_folders_of_their_addresses(spark, given_dir):
+    urls = {row["page_id"]: urlparse(row["url"] or "") for row in read_rows(f"{given_dir}/pages.parquet")}
+    rows = jobs.page_quality_scores(spark, given_dir).collect()
+    assert {row.page_id: row.host for row in rows} == {page_id: url.hostname for page_id, url in urls.items()}
+    assert all(not row.path or urls[row.page_id].path.startswith(f"/{row.path}/") for row in rows)
+    assert 0.5 < np.mean([row.kept for row in rows]) < 1
+
+
 def test_sites_that_differ_only_by_chance_are_shrunk_to_the_global_rate(spark):
     rows = [(i, f"h{i % 20}", None, float(i // 20 % 5 > 0 or i == 0)) for i in range(1_000)]
     priors = [row.path_prior for row in with_site_posteriors(table(spark, rows, SCORES), 0.8).collect()]

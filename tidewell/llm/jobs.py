@@ -6,6 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewell.functions.strings import find_all
 from tidewell.llm.boilerplate import remove_boilerplate
 from tidewell.llm.chats import format_chats
 from tidewell.llm.corpus import load
@@ -16,7 +17,7 @@ from tidewell.llm.lexical_index import LexicalIndex
 from tidewell.llm.lexical_search import search
 from tidewell.llm.mixing import mix_sources, tempered_weights
 from tidewell.llm.near_duplicates import near_duplicate_groups
-from tidewell.llm.quality_classifier import TextEvidence, classify_quality
+from tidewell.llm.quality_classifier import TextEvidence, classify_quality, url_site
 from tidewell.llm.quality_rules import apply_quality_rules
 from tidewell.llm.repeats import remove_repeats
 from tidewell.llm.token_counts import longest_prefix_within, tokens_in_prefix, with_prefix_counts
@@ -29,6 +30,7 @@ CONTEXT_TOKENS = 4096
 STEPS_PER_UNIT, ZERO_POINT = 64, 1_000_000
 WHITENED_COMPONENTS = 32
 HITS_PER_ITEM = 50
+PARAGRAPH = r"(?i)<p(?:\s[^<>]*+)?>((?:[^<]++|<(?!/?p[\s>]))*+)"
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +100,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(docs, TextEvidence.fit(docs, load(spark, data_dir, "labels")))
 
 
+def page_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the paragraphs of every web page by the documents' classifier and the record of its host and folder."""
+    evidence = TextEvidence.fit(load(spark, data_dir, "documents", spread=True), load(spark, data_dir, "labels"))
+    paragraphs = F.regexp_replace(F.array_join(find_all("html", PARAGRAPH, 1), "\n"), "<[^<>]*+>", "").alias("text")
+    pages = load(spark, data_dir, "pages", spread=True).select(F.col("page_id").alias("doc_id"), "url", paragraphs)
+    return classify_quality(pages, evidence, *url_site("url")).withColumnRenamed("doc_id", "page_id")
+
+
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what is left of every document once later copies of all 100-byte strings are removed."""
     return remove_repeats(load(spark, data_dir, "documents")).select(
@@ -169,6 +179,7 @@ JOBS = [
     token_counts,
     quality_rules,
     quality_scores,
+    page_quality_scores,
     repeat_removal,
     languages,
     whitened_embeddings,

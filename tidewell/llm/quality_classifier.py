@@ -30,7 +30,6 @@ BYTE_CLASSES = [string.ascii_uppercase, string.digits, ".,;:'\"()-", "!?", "#$%&
 N_SHAPES = len(BYTE_CLASSES) + 3
 # The beginnings of a word are terms too, so that one cue covers the rare and unseen forms of a short or long root.
 STEM_BYTES = (4, 6)
-CUES_PER_FLAW = 1_000
 # The log odds by which the weight of a cue may rise at a time.
 CUE_STEPS = (2.0, 5.0, 9.0)
 
@@ -97,14 +96,15 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _strongest_cues(examples: DataFrame, rates: list[float]) -> np.ndarray:
-    """Choose the terms that occur in flawed texts most significantly more often than chance would have it."""
+def _strongest_cues(examples: DataFrame, rates: list[float], per_flaw: int) -> tuple[np.ndarray, int]:
+    """Choose the terms that are most significantly more common in flawed texts, and count the other recurring ones."""
     counts = examples.select("flaws", F.explode("terms").alias("term")).groupBy("term")
     excesses = [(F.sum(F.col("flaws")[i] - rate) / F.sqrt(F.count("*"))).alias(f"z{i}") for i, rate in enumerate(rates)]
     scored = materialize(counts.agg(*excesses, F.count("*").alias("count")).where("count > 1"))
-    best = [scored.orderBy(F.desc(f"z{i}"), "term").select("term").take(CUES_PER_FLAW) for i in range(len(rates))]
+    best = [scored.orderBy(F.desc(f"z{i}"), "term").select("term").take(per_flaw) for i in range(len(rates))]
+    cues, n_terms = np.unique(np.array([row.term for rows in best for row in rows], np.int64)), scored.count()
     discard(scored)
-    return np.unique(np.array([row.term for rows in best for row in rows], np.int64))
+    return cues, n_terms - len(cues)
 
 
 @dataclass(frozen=True)
@@ -115,15 +115,22 @@ class TextEvidence:
     cues: np.ndarray
     weights: np.ndarray
     base_rate: float
+    n_untried_terms: int
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, flaws: Mapping[str, str] = FLAWS, max_examples: int = 20_000
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        flaws: Mapping[str, str] = FLAWS,
+        max_examples: int = 20_000,
+        cues_per_flaw: int = 1_000,
     ) -> "TextEvidence":
         """Learn from at most ``max_examples`` labelled documents, drawn by a hash of their id.
 
         A document has a flaw if any of its label rows says so. It is left out if a flaw is null in all of them, and
-        equal texts count once. Without examples no text has any flaw.
+        equal texts count once. Without examples no text has any flaw. The ``cues_per_flaw`` most significant terms are
+        tried as cues, and ``n_untried_terms`` tells how many recurring ones that has left out.
         """
         marks = F.array(*(F.max(F.expr(condition).cast("int")) for condition in flaws.values()))
         labelled = labels.groupBy("doc_id").agg(marks.alias("flaws")).where(F.forall("flaws", F.isnotnull))
@@ -134,7 +141,7 @@ class TextEvidence:
             distinct.mapInArrow(_describe, "draw long, flaws array<int>, shapes array<double>, terms array<long>"),
             rates=F.array(*(F.coalesce(F.avg(F.col("flaws")[i]), F.lit(0.0)) for i in range(len(flaws)))),
         )
-        cues = _strongest_cues(examples, overall.rates)
+        cues, n_untried_terms = _strongest_cues(examples, overall.rates, cues_per_flaw)
 
         def keep_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -150,7 +157,8 @@ class TextEvidence:
         for i, flawed in enumerate(marked.T):
             rows = owners(bounds_of(list_lengths(found)))
             weights[i] = _fit_flaw(shapes, rows, found.flatten().to_numpy(), len(cues), flawed)
-        return cls(list(flaws), cues, weights, (np.count_nonzero(~marked.any(axis=1)) + 1) / (len(marked) + 2))
+        base_rate = (np.count_nonzero(~marked.any(axis=1)) + 1) / (len(marked) + 2)
+        return cls(list(flaws), cues, weights, base_rate, n_untried_terms)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Replace ``text`` by ``p_<flaw>`` for every flaw, and by ``p_clean``, the probability of having none."""
@@ -239,7 +247,8 @@ def classify_quality(
     """Give every row its ``doc_id``, site, flaw probabilities, priors, ``quality``, and ``kept`` from ``threshold`` on.
 
     By default a source is a host and its languages are its paths; see ``url_site`` for addresses. A null host or
-    path is a site of its own, and a null text is empty. Ids are only carried along, and repeated rows each count.
+    path is a site of its own, a null text is empty and a very long one is read whole. Ids are only carried along,
+    repeated rows each count, and an empty table gives no rows.
     """
     sited = docs.select(F.col("doc_id").cast("bigint"), host, path, "text").toDF("doc_id", "host", "path", "text")
     judged = with_site_posteriors(evidence.score(sited), evidence.base_rate)
