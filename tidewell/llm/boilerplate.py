@@ -56,8 +56,8 @@ def remove_boilerplate(
     Every row comes back with its columns, plus ``n_lines`` and ``n_removed_lines``, which replace columns of those
     names. Lines end at line feeds and are compared without surrounding white space, by a 64-bit hash. Blank lines
     stay, and so does a line that one site repeats however often. A null text stays null and has no lines. Rows
-    without a site count as one site; null or repeated ids make no difference. A sketch has ``2 ** precision``
-    registers.
+    without a site count as one site; null or repeated ids make no difference. A very long text is read whole, and an
+    empty table gives no rows. A sketch has ``2 ** precision`` registers.
     """
     lines = SaltedTable.of(_lines(docs, site))
     widespread = _widespread(lines, min_sites, precision, keep_first)

@@ -302,7 +302,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     ``component_id`` is the smallest id that a chain of links reaches, and that document is the one ``kept``. Words
     lie between ASCII white space, with A to Z lower-cased. A text with too few words is one shingle. A null or
     wordless text has none and is linked with nothing. So is a row without an id, which is kept. Repeated rows get the
-    same result.
+    same result, a very long text is compared whole, and an empty table gives no rows.
     """
     sketched = SaltedTable.of(sketches(docs, minhash))
     linkable = F.expr("n_shingles > 0 and doc_id is not null")

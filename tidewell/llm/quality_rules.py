@@ -195,8 +195,9 @@ def apply_quality_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     - ``n_repeat_words``, the words inside runs of three that occur more than once;
     - ``base_failed``, ``kept`` and the two distances.
 
-    A null text is empty and fails. A null language is a language of its own. Ids are only carried along, and
-    repeated rows each count.
+    A null text is empty and fails, and a very long one is measured whole. A null language is a language of its own,
+    and of equally common words the smaller counts as more common. Ids are only carried along, repeated rows each count,
+    and an empty table gives no rows.
     """
     measured = measure(docs, rules)
     screened = judge(measured, language_profiles(measured.where("not base_failed"), rules), rules)

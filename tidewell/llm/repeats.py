@@ -294,7 +294,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     (``start``, ``end``) and the ``kept`` bytes, which may end or resume inside a UTF-8 character.
 
     A null text is empty. A row without an id keeps its text and is earlier than nothing. Rows that share an id are
-    one document: a repeated row is no earlier copy of itself, and all such rows lose the same spans.
+    one document: a repeated row is no earlier copy of itself, and all such rows lose the same spans. A very long text
+    is searched whole, in overlapping sections, and an empty table gives no rows.
     """
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     later = _search(docs, min_length, _Search.later_copies)

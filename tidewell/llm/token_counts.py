@@ -153,7 +153,8 @@ def with_prefix_counts(docs: DataFrame, model_path: str) -> DataFrame:
     """Return ``doc_id``, ``text`` and ``prefix_tokens``, whose entry ``n`` counts the first ``n`` characters' tokens.
 
     Counts are the library's own for each prefix, without begin or end tokens. A null text is empty and has the one
-    count 0. Every row gets a result, whatever its id. The model is read through Spark, from any store.
+    count 0. Every row gets a result, whatever its id and however long its text; an empty table gives none. The model
+    is read through Spark, from any store.
     """
     spark = docs.sparkSession
     model = spark.read.format("binaryFile").load(model_path).first()["content"]
