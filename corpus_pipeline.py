@@ -1,7 +1,11 @@
 """From raw documents to a mixed training stream: filter, strip boilerplate, deduplicate, decontaminate, mix.
 
 Every stage takes the session, the documents that the stage before has kept, and the folder of the input tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns of ``documents``, and any others unchanged.
+
+In every stage a null text is empty, a very long one is read whole, a null source or language is one of its own, and an
+empty table stays empty. Rows that share an id, a null one included, are kept or dropped together by the stages that
+drop by id; rows without an id are never near copies. Repeated rows each take a place in the stream.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +46,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the longest stream that keeps the sources at tempered weights; ``position`` gives its order."""
+    """Return the longest stream that keeps the sources at tempered weights; ``position`` gives its order.
+
+    The columns of the schedule replace any of the same names, and a column ``selected`` is dropped.
+    """
     return mix_sources(docs, tempered_weights(docs)).where("selected").drop("selected")
 
 
