@@ -49,7 +49,7 @@ class Sampling:
     takes about 40 bytes per character.
     """
 
-    max_examples: int = 500
+    max_examples: int = 1_000
     reference_chars: int = 128_000
     total_chars: int = 4_000_000
 
@@ -87,8 +87,8 @@ def _references(labelled: DataFrame, sampling: Sampling) -> DataFrame:
     """Store one row of ``lang`` and its reference ``text`` per language."""
     texts = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
     drawn = texts.where(F.isnotnull("lang") & _has_letter("text")).withColumn("draw", F.xxhash64("text"))
-    lowest = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], sampling.max_examples)
-    chosen, n_chosen = materialize_counted(lowest)
+    bins = drawn.groupBy("lang", F.pmod("draw", F.lit(sampling.max_examples)).alias("bin"))
+    chosen, n_chosen = materialize_counted(bins.agg(F.min("draw").alias("draw")))
     n_languages = len(collect_bounded(chosen.select("lang").distinct(), MAX_LANGUAGES, "languages"))
     n_passages = max(min(sampling.reference_chars, sampling.total_chars // max(n_languages, 1)) // PASSAGE_CHARS, 1)
 
