@@ -10,10 +10,13 @@ from hypothesis import strategies as st
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, Author, table
 from tests.support import assert_rows
-from tidewell.llm import jobs, repeats
+from tidewell.llm import jobs, repeat_groups, repeats
 from tidewell.llm.batches import flat_bytes
-from tidewell.llm.repeats import maximal_repeats, remove_repeats
+from tidewell.llm.corpus import load
+from tidewell.llm.repeat_groups import maximal_repeats
+from tidewell.llm.repeats import remove_repeats
 from tidewell.llm.suffix_array import SuffixArray
+from tidewell.runtime import side_by_side
 
 FRAGMENTS = st.sampled_from([b"a", b"b", b"\x00", b"aaaa", b"abab", b"abcdefgh", b"abcdefghij"])
 
@@ -55,6 +58,44 @@ def test_repeat_groups_list_every_occurrence_across_documents(spark):
     assert sorted(map(len, groups.values())) == [2, 4]
 
 
+def groups_of(rows, texts):
+    """Map the bytes of every repeat to its occurrences, which must all be listed under one id."""
+    groups, ids = defaultdict(set), {}
+    for row in rows:
+        content = texts[row.doc_id].encode()[row.start :][: row.length]
+        assert ids.setdefault(row.repeat_id, content) == content
+        groups[content].add((row.doc_id, row.start))
+    assert len(ids) == len(groups) and sum(map(len, groups.values())) == len(rows)
+    return groups
+
+
+def test_repeats_stay_whole_across_sections_homes_and_chunks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_BYTES", 4_000)
+    monkeypatch.setattr(repeat_groups, "CHUNK_SUFFIXES", 7)
+    monkeypatch.setattr(repeat_groups, "FAN_IN", 5)
+    author = Author()
+    long, passage = author.text(130), author.text(15)
+    texts = [long[200:300], f"1{long}2", f"3{long}4", author.edit(long, 3), "ab" * 40, "é" * 30, "", *[passage] * 20]
+    texts += [f"{author.text(i % 4)} {author.edit(passage, i % 2)} {author.text(i % 3)}" for i in range(60)]
+    rows = [*enumerate(texts), (1, texts[1]), (None, long), (-1, None)]
+    found = maximal_repeats(table(spark, rows, clashing=["start", "rank", "content"]), 24).collect()
+    assert groups_of(found, texts) == plain.maximal_repeats([text.encode() for text in texts], 24)
+
+
+def test_the_later_occurrences_of_the_listed_repeats_are_just_what_removal_takes(spark, given_dir, texts):
+    marks = {doc_id: np.zeros(len((text or "").encode()), bool) for doc_id, text in texts.items()}
+    found, firsts = side_by_side(
+        spark,
+        lambda: maximal_repeats(load(spark, given_dir, "documents")),
+        lambda: jobs.maximal_repeat_groups(spark, given_dir),
+    )
+    later = found.join(firsts, ["repeat_id", "doc_id", "start"], "left_anti").groupBy("doc_id", "start").max("length")
+    for doc_id, start, length in later.collect():
+        marks[doc_id][start : start + length] = True
+    removed = {doc_id: size - len(kept) for doc_id, size, _, kept in expected_rows(texts, 100)}
+    assert {doc_id: marked.sum() for doc_id, marked in marks.items()} == removed
+
+
 @pytest.mark.parametrize(("length", "part_bytes"), [(100, 40_000), (9, 1 << 20)])
 def test_hot_passages_periodic_and_odd_texts(spark, monkeypatch, length, part_bytes):
     monkeypatch.setattr(repeats, "PART_BYTES", part_bytes)

@@ -19,6 +19,7 @@ from tidewell.llm.mixing import mix_sources, tempered_weights
 from tidewell.llm.near_duplicates import near_duplicate_groups
 from tidewell.llm.quality_classifier import TextEvidence, classify_quality, url_site
 from tidewell.llm.quality_rules import apply_quality_rules
+from tidewell.llm.repeat_groups import maximal_repeats
 from tidewell.llm.repeats import remove_repeats
 from tidewell.llm.token_counts import longest_prefix_within, tokens_in_prefix, with_prefix_counts
 from tidewell.llm.whitening import Whitening
@@ -119,6 +120,15 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def maximal_repeat_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every maximal repeat of 100 bytes or more, with how often it occurs and where it does first."""
+    in_documents = maximal_repeats(load(spark, data_dir, "documents")).groupBy("repeat_id", "length", "doc_id")
+    groups = in_documents.agg(F.count("*").alias("n"), F.min("start").alias("start")).groupBy("repeat_id", "length")
+    totals = F.sum("n").alias("n_occurrences"), F.count("*").alias("n_documents")
+    counted = groups.agg(*totals, F.min(F.struct("doc_id", "start")).alias("first"))
+    return counted.selectExpr("* except (first)", "first.*")
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the language of every document, by references drawn from the labelled texts of three quarters of them."""
     docs = load(spark, data_dir, "documents", spread=True)
@@ -181,6 +191,7 @@ JOBS = [
     quality_scores,
     page_quality_scores,
     repeat_removal,
+    maximal_repeat_groups,
     languages,
     whitened_embeddings,
     benchmark_search,

@@ -10,9 +10,8 @@ A home that draws too much text is searched in parts. The windows that come firs
 same steps again, each as its own anchor, until no home needs splitting.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -32,14 +31,13 @@ from tidewell.runtime import discard, materialize, materialize_counted, material
 # A suffix array covers up to twice this much text.
 PART_BYTES = 2 << 20
 FAIR_SLACK = 16 << 10
-OCCURRENCES_PER_BATCH = 500_000
 
 # Spreads the later sections of a document over the range of ids; two sections may share a home without harm.
 SECTION_STRIDE = 0x2545F4914F6CDD1D
 NO_HOME = -1
 
 STRETCHES = "doc_id long, start long, text binary"
-FINDINGS = "doc_id long, start long, length long, repeat_id binary, text binary"
+FINDINGS = "doc_id long, start long, length long, text binary"
 
 
 class _Pieces(NamedTuple):
@@ -154,14 +152,14 @@ class _Search:
                 reach[head] = head + length - min_length + 1
         self.is_seen = np.maximum.accumulate(reach) > np.arange(len(reach), dtype=np.int32)
 
-    def _rows(self, starts: np.ndarray, lengths: np.ndarray, **details: pa.Array) -> pa.RecordBatch:
+    def _rows(self, starts: np.ndarray, lengths: np.ndarray, text: pa.Array | None = None) -> pa.RecordBatch:
         stretch = np.searchsorted(self.bounds, starts, "right") - 1
         return pa.record_batch(
             {
                 "doc_id": self.stretches["doc_id"].to_numpy()[stretch],
                 "start": self.stretches["start"].to_numpy()[stretch] + starts - self.bounds[stretch],
                 "length": lengths,
-                **{name: details.get(name, pa.nulls(len(starts), pa.binary())) for name in ("repeat_id", "text")},
+                "text": pa.nulls(len(starts), pa.binary()) if text is None else text,
             }
         )
 
@@ -169,29 +167,9 @@ class _Search:
         edges = np.flatnonzero(np.diff(is_chosen, prepend=False))
         return edges[::2], edges[1::2] - edges[::2] + self.min_length - 1
 
-    def later_copies(self) -> Iterator[pa.RecordBatch]:
+    def later_copies(self) -> pa.RecordBatch:
         """Report the spans covered by any but the first occurrence of a repeat."""
-        yield self._rows(*self._spans(self.is_seen))
-
-    def occurrences(self) -> Iterator[pa.RecordBatch]:
-        """Report all occurrences of every maximal repeat."""
-        held, n_held = [], 0
-        for repeat in self.suffixes.maximal_repeats():
-            held.append(repeat[:3])
-            n_held += repeat.high - repeat.low
-            if n_held >= OCCURRENCES_PER_BATCH:
-                yield self._listed(held)
-                held, n_held = [], 0
-        if held:
-            yield self._listed(held)
-
-    def _listed(self, repeats: list[tuple[int, int, int]]) -> pa.RecordBatch:
-        lengths, lows, highs = np.array(repeats).T
-        contents = (self.data[start : start + n] for start, n in zip(self.suffixes.starts[lows], lengths))
-        ids = [blake2b(content, digest_size=16).digest() for content in contents]
-        which = np.repeat(np.arange(len(ids)), highs - lows)
-        starts = self.suffixes.starts[ranges(lows, highs - lows)]
-        return self._rows(starts, lengths[which], repeat_id=pa.array(ids).take(which))
+        return self._rows(*self._spans(self.is_seen))
 
     def undecided(self) -> pa.RecordBatch:
         """Return, with their text, the windows that come first here but may not in another part of their home."""
@@ -217,17 +195,25 @@ def _sections(docs: DataFrame, min_length: int) -> DataFrame:
     return long_enough.select("doc_id", F.inline(let("text", cut)))
 
 
-def _search(docs: DataFrame, min_length: int, report: Callable[[_Search], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """Search all homes and return what ``report`` makes of their suffix arrays."""
+def _anchor_length(min_length: int) -> int:
     if min_length < 8:
         raise ValueError("Repeats must be at least 8 bytes long.")
+    return max(8, min_length // 3 // 8 * 8)
 
-    def search_parts(stretches: pa.Table) -> Iterator[pa.RecordBatch]:
+
+def repeating_stretches(docs: DataFrame, min_length: int) -> DataFrame:
+    """Return stretches (``doc_id``, ``start``, ``text``) that hold every repeated window, and few others."""
+    return _route(_sections(docs, min_length), min_length, _anchor_length(min_length)).drop("home")
+
+
+def _later_copies(docs: DataFrame, min_length: int) -> DataFrame:
+    """Search all homes, and return the spans whose windows have an earlier occurrence."""
+
+    def search_parts(stretches: pa.Table) -> list[pa.RecordBatch]:
         search = _Search(stretches, min_length)
-        yield from report(search)
-        yield search.undecided()
+        return [search.later_copies(), search.undecided()]
 
-    sections, anchor_length, reports = _sections(docs, min_length), max(8, min_length // 3 // 8 * 8), []
+    anchor_length, sections, reports = _anchor_length(min_length), _sections(docs, min_length), []
     while True:
         size = F.coalesce(F.sum(F.length("text")), F.lit(0))
         stretches = _route(sections, min_length, anchor_length)
@@ -252,16 +238,6 @@ def _search(docs: DataFrame, min_length: int, report: Callable[[_Search], Iterat
         sections, anchor_length = findings.where("text is not null").select("doc_id", "start", "text"), min_length
 
 
-def maximal_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
-    """Return every occurrence (``doc_id``, ``start``) of every maximal repeat (``repeat_id``, ``length``), in bytes.
-
-    ``repeat_id`` is a digest of the repeated bytes. A repeat is maximal within the stretches that hold it: one that
-    crosses a section of a long text, or whose parts have different homes, comes in overlapping pieces. Nested
-    repeats are all listed, which for periodic text is many. Odd rows are treated as in ``remove_repeats``.
-    """
-    return _search(docs, min_length, _Search.occurrences).select("repeat_id", "length", "doc_id", "start").distinct()
-
-
 def _apply_cuts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for docs in text_slices(batches):
         data, bounds = flat_bytes(docs["text"])
@@ -298,7 +274,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     is searched whole, in overlapping sections, and an empty table gives no rows.
     """
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    later = _search(docs, min_length, _Search.later_copies)
+    later = _later_copies(docs, min_length)
     cuts = later.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("cuts"))
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     # Cuts grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.

@@ -55,7 +55,8 @@ def _branching_starts(data: np.ndarray, bounds: np.ndarray, lefts: np.ndarray, m
     return np.concatenate([bounds[:0], *(starts[branching.get_indexer(hashes) >= 0] for starts, hashes in windows())])
 
 
-def _shared_bytes(left: bytes, right: bytes) -> int:
+def shared_bytes(left: bytes, right: bytes) -> int:
+    """Return the length of the common prefix."""
     n = min(len(left), len(right))
     return n - ((int.from_bytes(left[:n]) ^ int.from_bytes(right[:n])).bit_length() + 7) // 8
 
@@ -112,7 +113,7 @@ class SuffixArray:
             step = (ranks[level][left] == ranks[level][right]) << level
             left, right = left + step, right + step
         pairs, which = np.unique(phrase[left] * n + phrase[right], return_inverse=True)
-        tails = np.array([_shared_bytes(phrases[pair // n], phrases[pair % n]) for pair in pairs.tolist()])
+        tails = np.array([shared_bytes(phrases[pair // n], phrases[pair % n]) for pair in pairs.tolist()])
         common = np.r_[starts[left] - starts[order[:-1]] + tails[which], 0]
         return cls(starts[order], lefts[starts[order]], np.where(common >= min_length, common, 0))
 
