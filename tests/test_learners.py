@@ -165,7 +165,7 @@ def test_a_fit_says_when_its_limit_has_ended_it(spark):
         classify_intents(messages, messages, max_iterations=1)
         louvain(chain, max_sweeps=0, max_levels=1)
     fits = {str(warning.message).split()[0] for warning in caught if warning.category is ConvergenceWarning}
-    assert fits == {"Newton's", "k-means", "LogisticRegression", "LinearSVC", "The", "Moving", "Merging"}
+    assert fits == {"Newton's", "k-means", "LogisticRegression", "L-BFGS", "The", "Moving", "Merging"}
 
 
 @pytest.mark.parametrize("activation", networks.ACTIVATIONS)

@@ -99,6 +99,6 @@ def fit_machines(
             if n_passes[number] < max_passes:
                 planes[number] = trial
             else:
-                report_limit("A support vector machine", max_passes=max_passes)
+                report_limit("L-BFGS for a support vector machine", max_passes=max_passes)
                 del runs[number]
     return planes

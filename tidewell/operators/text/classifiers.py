@@ -26,10 +26,10 @@ HISTORY_SCHEMA = (
 )
 
 
-def compare_tfidf_classifiers(texts: DataFrame, key: str, solver: Solver = Solver()) -> DataFrame:
+def compare_tfidf_classifiers(texts: DataFrame, key: str, c: float = 1.0, max_iterations: int = 500) -> DataFrame:
     """Fit naive Bayes, logistic regression and a linear SVM on the train ``split``, and predict all rows with each."""
     is_train, texts = F.col("split") == "train", materialize(with_term_counts(texts))
-    vocabulary = materialize(fit_vocabulary(texts.where(is_train)))
+    solver, vocabulary = Solver(c, max_passes=max_iterations), materialize(fit_vocabulary(texts.where(is_train)))
     weighted = materialize(weigh(texts, key, term_index(vocabulary)))
     with term_examples(weighted.where(is_train), key, vocabulary) as examples:
         models = {

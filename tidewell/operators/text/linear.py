@@ -78,7 +78,7 @@ def fit_multinomial(examples: TermExamples, solver: Solver = Solver()) -> list[S
         learner = LogisticRegression(family="multinomial", tol=solver.tolerance, maxIter=solver.max_passes, **penalty)
         model = learner.fit(examples.rows.withColumn("features", sparse_vector(examples.width)))
         if model.summary.totalIterations >= solver.max_passes:
-            report_limit("Logistic regression", max_passes=solver.max_passes)
+            report_limit("LogisticRegression", max_passes=solver.max_passes)
         planes = np.c_[model.coefficientMatrix.toArray(), model.interceptVector.toArray()]
     return [examples.scorer(planes), LabelChooser(examples.labels, "margins")]
 
