@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tests import plain_graph as plain
 from tests.support import assert_matches_sql, assert_rows, open_tables, read_rows, runs, write_inputs
+from tidewell import runtime
 from tidewell.operators import joins
-from tidewell.operators.graph import cliques, memberships
+from tidewell.operators.graph import adjacency, bridges, cliques, memberships
 from tidewell.operators.graph.betweenness import betweenness
 from tidewell.operators.graph.closeness import closeness
 from tidewell.operators.graph.components import connected_components
@@ -168,10 +170,17 @@ def overlapping(spark):
     return members, Network.from_memberships(members, 6), plain.graph_of((*pair, n) for pair, n in weights.items())
 
 
-def test_local_measures_of_overlapping_large_groups(overlapping):
-    _, stored, graph = overlapping
+def count_bridges(graph):
+    homes = graph.nodes.rows.select("home").distinct()
+    return graph.across_bridges(homes).count() - homes.count()
+
+
+@pytest.mark.parametrize("tile_homes", [bridges.TILE_HOMES, 3])
+def test_local_measures_of_overlapping_large_groups(overlapping, monkeypatch, tile_homes):
+    monkeypatch.setattr(bridges, "TILE_HOMES", tile_homes)
+    stored, graph = replace(overlapping[1]), overlapping[2]
     triangles = {node: sum(b in graph[a] for a, b in combinations(near, 2)) for node, near in graph.items()}
-    assert stored.bridges.count and stored.links.count
+    assert count_bridges(stored) and stored.links.count
     assert_rows(clustering(stored).drop("clustering"), [(node, len(graph[node]), n) for node, n in triangles.items()])
     assert_rows(k_core(stored, 12), plain.k_core(graph, 12))
 
@@ -189,12 +198,49 @@ def test_betweenness_and_closeness_in_batches_of_sources(overlapping):
     assert_rows(betweenness(stored, sources_per_batch=50), plain.betweenness(graph).items())
 
 
+def test_betweenness_with_split_hubs_and_bridges_between_tiles(overlapping, monkeypatch):
+    stored, graph = replace(overlapping[1]), overlapping[2]
+    monkeypatch.setattr(adjacency, "BLOCK_CELLS", 10 * len(graph))
+    monkeypatch.setattr(bridges, "TILE_HOMES", 3)
+    assert_rows(betweenness(stored), plain.betweenness(graph).items())
+
+
+def test_no_block_holds_all_the_links_of_a_hub(spark, monkeypatch):
+    edges = [(0, 1), *((hub, leaf) for hub in (0, 1) for leaf in range(2, 200)), (199, 200), (200, 201)]
+    monkeypatch.setattr(adjacency, "BLOCK_CELLS", 40 * 202)
+    stored = Network.from_edges(edge_table(spark, edges))
+    blocks = adjacency.Adjacency.of(stored, 202).lists.groupBy("block").agg(F.sum(F.size("others")))
+    n_links = [n for _, n in blocks.collect()]
+    assert sum(n_links) == 2 * len(edges) and max(n_links) <= 2 * 40
+    assert_rows(betweenness(stored), plain.betweenness(plain.graph_of((*edge, 1) for edge in edges)).items())
+
+
+@pytest.mark.parametrize("length", [0, 1, adjacency.STEPS_PER_JOB, adjacency.STEPS_PER_JOB + 2])
+def test_betweenness_along_a_path_that_ends_with_a_job_or_within_one(spark, length):
+    stored = Network.from_edges(edge_table(spark, [(node, node + 1) for node in range(length)]))
+    expected = [(node, 2 * node * (length - node) / max(length * (length - 1), 1)) for node in range(length + 1)]
+    assert_rows(betweenness(stored), expected if length else [])
+
+
+def test_triangles_of_randomly_overlapping_large_casts_store_no_pairs(spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    in_duet = np.eye(1_500)[draw.integers(0, 1_500, (2, 1_000))].max(axis=0).T
+    is_cast = np.hstack([draw.random((1_500, 16)) < 0.4, in_duet])
+    adjacent = (is_cast @ is_cast.T > 0) * (1 - np.eye(1_500))
+    counts = np.array([np.arange(1_500), adjacent.sum(axis=1), (adjacent @ adjacent * adjacent).sum(axis=1) / 2], int)
+    members = memberships.group_memberships(local_table(spark, np.argwhere(is_cast).tolist(), "id long, grp long"))
+    graph, stored = Network.from_memberships(members), {}
+    monkeypatch.setattr(runtime, "_scratch_tables", stored)
+    assert_rows(clustering(graph).drop("clustering"), counts.T[counts[1] > 0].tolist())
+    assert graph.links.count and max(table.count() for table in stored) <= members.count
+
+
 def test_overlapping_giant_casts_are_never_paired_up(spark):
     casts = [spark.range(start, start + 100_000).withColumn("grp", F.lit(n)) for n, start in enumerate([0, 0, 50_000])]
     small = local_table(spark, [(0, 3), (7, 3), (149_999, 3)], "id bigint, grp int")
     members = memberships.group_memberships(joins.append([*casts, small]))
     graph = Network.from_memberships(members)
-    assert (graph.links.count, graph.bridges.count) == (4, 4)
+    assert (graph.links.count, count_bridges(graph)) == (4, 4)
     on_one_side, on_both = math.comb(99_999, 2), 2 * math.comb(99_999, 2) - math.comb(49_999, 2)
     expected = [(0, 100_000, on_one_side + 50_001), (1, 99_999, on_one_side), (50_000, 149_999, on_both + 2)]
     assert_rows(clustering(graph).where("id in (0, 1, 50000)").drop("clustering"), expected)
