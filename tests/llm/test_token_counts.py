@@ -45,12 +45,23 @@ def test_the_job_counts_as_the_tokenizer_does(spark, given_dir, texts, count):
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join))
 def test_every_prefix_has_the_count_of_its_own_encoding(counter, count, text):
-    assert counter.prefix_counts([text]).to_pylist() == [[count(text[:n]) for n in range(len(text) + 1)]]
+    expected = [count(text[:n]) for n in range(len(text) + 1)]
+    for n_copies in (1, token_counts.FEW_SEGMENTS + 1):
+        assert counter.prefix_counts([text] * n_copies).to_pylist() == [expected] * n_copies
+
+
+def test_long_unbroken_runs_are_finished_one_by_one(monkeypatch, counter, count):
+    rounds, steps = [], counter._steps
+    monkeypatch.setattr(counter, "_steps", lambda keys: rounds.append(len(keys)) or steps(keys))
+    texts = ["a" * 200_000, "thing" * 10_000, Author().text(500)]
+    assert [counts[-1].as_py() for counts in counter.prefix_counts(texts)] == list(map(count, texts))
+    assert 0 < len(rounds) < 20
 
 
 def test_a_memory_that_overflows_changes_no_count(monkeypatch, model_path, count):
     monkeypatch.setattr(token_counts, "MEMO_BITS", 6)
     monkeypatch.setattr(token_counts, "MAX_FRONTIERS", 20)
+    monkeypatch.setattr(token_counts, "FEW_SEGMENTS", 0)
     text, forgetful = Author().text(300), token_counts._PrefixCounter(Path(model_path).read_bytes())
     assert forgetful.prefix_counts([text])[0][-1].as_py() == count(text) and len(forgetful.frontiers) < 80
 

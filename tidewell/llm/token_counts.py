@@ -9,6 +9,7 @@ encoding would not do: a prefix can be encoded differently, and even need more t
 
 import sys
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -32,6 +33,9 @@ CODE_POINT_BITS = 21
 MEMO_BITS = 22
 MAX_FRONTIERS = 400_000
 VACANT = -1
+# A step of all segments together costs as much as this many single steps, so the last few are finished one by one.
+FEW_SEGMENTS = 16
+SINGLE_STEPS_REMEMBERED = 1 << 16
 
 
 class _Opening(NamedTuple):
@@ -95,6 +99,7 @@ class _PrefixCounter:
         self.may_join = np.zeros((len(joining) + 1,) * 2, bool)
         self.may_join[tuple(self.kinds[neighbours].T)] = True
         self.memo = np.empty(1 << MEMO_BITS, [("key", np.int64), ("frontier", np.int32), ("change", np.int32)])
+        self.single_step = lru_cache(SINGLE_STEPS_REMEMBERED)(self.recurrence.advance)
         self._forget_frontiers()
 
     def _forget_steps(self) -> None:
@@ -126,6 +131,13 @@ class _PrefixCounter:
             slots[probing] = (slots[probing] + 1) % len(self.memo)
         return self.memo.take(slots)
 
+    def _finish(self, number: int, rest: str) -> Iterator[int]:
+        """Yield the changes of the count over the rest of one segment, from the frontier of that number."""
+        frontier = self.frontiers[number]
+        for character in rest:
+            frontier, change = self.single_step(frontier, character)
+            yield change
+
     def prefix_counts(self, texts: list[str]) -> pa.ListArray:
         """Return for each text the token counts of its prefixes of 0, 1, 2 and more characters."""
         marked = "".join(f" {text}" for text in texts).replace(" ", SPACE_MARK)
@@ -133,15 +145,17 @@ class _PrefixCounter:
         kinds, bounds, changes = self.kinds[characters], bounds_of(lengths), np.empty(len(characters), np.int32)
         is_fresh = np.r_[True, ~self.may_join[kinds[:-1], kinds[1:]], True]
         is_fresh[bounds] = True
-        starts = np.flatnonzero(is_fresh[:-1])
-        for places in np.array_split(starts, 8 * len(starts) // len(self.memo) + 1):
+        cuts = np.flatnonzero(is_fresh)
+        for places in np.array_split(cuts[:-1], 8 * len(cuts) // len(self.memo) + 1):
             if len(self.frontiers) > MAX_FRONTIERS:
                 self._forget_frontiers()
             frontiers = np.zeros_like(places)
-            while len(places):
+            while len(places) > FEW_SEGMENTS:
                 steps = self._steps(frontiers << CODE_POINT_BITS | characters[places])
                 changes[places], goes_on = steps["change"], np.flatnonzero(~is_fresh[places + 1])
                 places, frontiers = places[goes_on] + 1, steps["frontier"][goes_on].astype(np.int64)
+            for place, end, number in zip(places, cuts[np.searchsorted(cuts, places, "right")], frontiers):
+                changes[place:end] = np.fromiter(self._finish(number, marked[place:end]), np.int32)
         counts = np.cumsum(changes, dtype=np.int32)
         counts -= np.repeat(counts[bounds[:-1]] - changes[bounds[:-1]], lengths)
         # The space mark that opens a text is no token of the empty one.
