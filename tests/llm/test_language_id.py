@@ -136,3 +136,12 @@ def test_held_out_labels_and_partitioning_change_nothing(spark, given_dir, tmp_p
     relabelled = docs.withColumn("lang", F.expr("if(crc32(string(doc_id)) % 4 = 2, 'xx', lang)"))
     relabelled.write.parquet(f"{tmp_path}/documents.parquet")
     assert_rows(jobs.languages(spark, str(tmp_path)), jobs.languages(spark, given_dir).collect())
+
+
+@pytest.mark.parametrize("references", [REFERENCES, {}], ids=["five languages", "none"])
+def test_a_saved_model_judges_as_the_fitted_one(spark, tmp_path, references):
+    fitted = LanguageIdentifier.fit(table(spark, [(0, text, lang) for lang, text in references.items()], LABELLED))
+    fitted.save(spark, str(tmp_path / "model"))
+    docs = table(spark, enumerate([*ODD_TEXTS, *(text[5:30] for text in REFERENCES.values())]))
+    loaded = LanguageIdentifier.load(spark.newSession(), str(tmp_path / "model"))
+    assert_rows(loaded.predict(docs), fitted.predict(docs).collect(), tolerance=0)

@@ -13,6 +13,7 @@ from tidewell.llm import jobs, jobs_sql, lexical_index, lexical_search
 from tidewell.llm.batches import bounds_of
 from tidewell.llm.lexical_index import Bm25, LexicalIndex
 from tidewell.llm.lexical_search import Postings, search
+from tidewell.runtime import scratch_scope
 
 ITEMS = "item_id bigint, text string"
 
@@ -98,3 +99,13 @@ def test_the_job_matches_brute_force_and_its_sql(spark, given_dir, texts, corpus
     items = corpus_duck.execute("SELECT item_id, text FROM benchmark").fetchall()
     assert_rows(result, score_everything(texts.items(), items, 50))
     assert_matches_sql(result, corpus_duck, jobs_sql.BEST_DOCUMENTS_PER_ITEM)
+
+
+@pytest.mark.parametrize("n_docs", [0, 200])
+def test_a_saved_index_answers_later_queries(spark, tmp_path, n_docs):
+    author, path = Author(), str(tmp_path / "index")
+    docs, items = [(n, author.text(n % 50)) for n in range(n_docs)], [(n, author.text(n)) for n in range(9)]
+    with scratch_scope(spark):
+        LexicalIndex.build(table(spark, docs)).save(path)
+    found = search(LexicalIndex.load(spark, path), table(spark, items, ITEMS), 5)
+    assert_rows(found, score_everything(docs, items, 5))

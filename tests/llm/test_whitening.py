@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import table
-from tests.support import assert_columns, physical_plan, read_rows
+from tests.support import assert_columns, assert_rows, physical_plan, read_rows
 from tidewell.llm import jobs, whitening
 from tidewell.llm.eigen import leading_eigenpairs, tridiagonalise
 from tidewell.llm.whitening import Whitening
@@ -112,3 +112,15 @@ def test_the_job_matches_numpy_on_the_given_embeddings(spark, given_dir, tmp_pat
     assert np.allclose(found["whitened"] * np.sign((found["whitened"] * expected).sum(axis=0)), expected, atol=1e-8)
     assert np.allclose(found["explained"], values / centred.var(axis=0).sum(), rtol=1e-10)
     assert 0 < found["identity_error"].max() < 1e-10
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 50])
+def test_a_saved_model_projects_as_the_fitted_one(spark, tmp_path, n_rows):
+    vectors = np.random.default_rng(0).normal(size=(60, 3)).tolist()
+    fitted = Whitening.fit(table(spark, enumerate(vectors[:n_rows]), VECTORS), "embedding", 2)
+    fitted.save(spark, str(tmp_path / "model"))
+    loaded = Whitening.load(spark.newSession(), str(tmp_path / "model"))
+    later = table(spark, enumerate(vectors[50:] + UNUSABLE), VECTORS)
+    assert (loaded.n, loaded.explained) == (n_rows, fitted.explained)
+    projected = [model.transform(later, "embedding").drop("embedding") for model in (loaded, fitted)]
+    assert_rows(projected[0], projected[1].collect(), tolerance=0)

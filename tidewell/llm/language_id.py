@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm.batches import bounds_of, flat_bytes, once_per_worker, text_slices
@@ -25,7 +25,8 @@ from tidewell.llm.corpus import id_and_text
 from tidewell.llm.suffix_automaton import Lanes, SuffixAutomaton
 from tidewell.operators.joins import broadcast_if_small, keep_matching
 from tidewell.operators.ordering import top_per_group
-from tidewell.runtime import collect_bounded, discard, materialize, materialize_counted
+from tidewell.runtime import collect_bounded, discard, local_table, materialize, materialize_counted
+from tidewell.sources.files import read_table, write_table
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2_000
@@ -38,6 +39,7 @@ GAP, FOREIGN, FIRST_LETTER = 1, 2, 3
 SPELLING_BITS = math.log2(sys.maxunicode + 1)
 
 VERDICTS = "doc_id long, lang_pred string, score double, runner_up string, n_phrases long, bits_per_char double"
+SAVED = "lang string, labels binary, targets binary, phrase_bits double, letters string"
 
 
 @dataclass(frozen=True)
@@ -119,6 +121,11 @@ class Language(NamedTuple):
     automaton: SuffixAutomaton
     phrase_bits: float
 
+    @classmethod
+    def from_bytes(cls, name: str, labels: bytes, targets: bytes, phrase_bits: float) -> "Language":
+        """Restore a language from the two tables of its automaton."""
+        return cls(name, SuffixAutomaton(*(np.frombuffer(table, np.int32) for table in (labels, targets))), phrase_bits)
+
 
 def _judge(alphabet: dict[str, int], languages: list[Language], docs: pa.RecordBatch) -> pa.RecordBatch:
     symbols, bounds = spell(docs["text"], alphabet)
@@ -168,12 +175,27 @@ class LanguageIdentifier:
         spread = references.repartition(labelled.sparkSession.sparkContext.defaultParallelism)
         schema = "lang string, n_symbols long, labels binary, targets binary"
         languages = [
-            Language(name, SuffixAutomaton(*(np.frombuffer(table, np.int32) for table in tables)), math.log2(n_symbols))
+            Language.from_bytes(name, *tables, math.log2(n_symbols))
             for name, n_symbols, *tables in sorted(spread.mapInArrow(partial(_index, alphabet), schema).collect())
         ]
         discard(references)
         return cls(alphabet, languages)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one Parquet table: a row per language, and one without a language for the alphabet."""
+        rows = [(name, found.labels.tobytes(), found.targets.tobytes(), bits) for name, found, bits in self.languages]
+        letters = "".join(sorted(self.alphabet, key=self.alphabet.get))
+        write_table(local_table(spark, [*rows, (None, None, None, None, letters)], SAVED), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageIdentifier":
+        """Read a saved model, so that later deliveries are judged by the same references without labels."""
+        rows = collect_bounded(read_table(spark, path, SAVED), MAX_LANGUAGES + 1, "rows of a language model")
+        (letters,) = (row.letters for row in rows if row.lang is None)
+        languages = sorted(row[:-1] for row in rows if row.lang is not None)
+        alphabet = {letter: symbol for symbol, letter in enumerate(letters, FIRST_LETTER)}
+        return cls(alphabet, [Language.from_bytes(*row) for row in languages])
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """Return the columns of ``VERDICTS`` for every row, from its whole ``text`` and nothing else.
 

@@ -13,13 +13,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.llm.batches import binary_column, bounds_of, owners, portions, run_bounds, text_slices
 from tidewell.llm.corpus import id_and_text
 from tidewell.llm.words import SPACE, Words
-from tidewell.runtime import materialize
+from tidewell.runtime import local_table, materialize
+from tidewell.sources.files import read_table, write_table
 
 # All of ASCII but its letters and digits.
 SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -113,6 +114,17 @@ class LexicalIndex:
         invert = partial(_invert, bm25=bm25, n_docs=n_docs, n_terms=n_terms)
         return cls(materialize(texts.mapInArrow(partial(_shards, SHARD_BYTES, invert), LISTS)), n_docs)
 
+    def save(self, path: str) -> None:
+        """Store the index as one Parquet table, in which a row without a shard has the number of documents."""
+        total = local_table(self.lists.sparkSession, [(self.n_docs,)], "n_docs long")
+        write_table(self.lists.unionByName(total, allowMissingColumns=True), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LexicalIndex":
+        """Open a saved index, so that later queries are answered without reading the documents again."""
+        rows = read_table(spark, path, LISTS)
+        return cls(rows.where("shard is not null"), rows.where("shard is null").agg(F.sum("n_docs")).first()[0])
+
     def weights(self, terms: DataFrame) -> DataFrame:
         """Give each ``term`` that the corpus has its ``weight``, a thousand times its inverse document frequency."""
         wanted = self.lists.join(terms, "term", "left_semi").groupBy("term")

@@ -14,13 +14,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewell.functions.arrow import from_matrix, to_matrix
 from tidewell.llm.batches import once_per_worker
 from tidewell.llm.eigen import leading_eigenpairs
-from tidewell.runtime import discard, materialize_measured
+from tidewell.runtime import discard, local_table, materialize_measured
+from tidewell.sources.files import read_table, write_table
 
 # A covariance of this width takes 128 MiB, which also bounds the broadcast.
 MAX_WIDTH = 4_096
@@ -30,6 +31,7 @@ MAX_FAN_IN = 256
 NEGLIGIBLE_SHARE = 1e-12
 
 PARTIALS = "task long, n long, mean binary, scatter binary"
+SAVED = "component int, n long, vector array<double>, variance double"
 
 
 @dataclass(frozen=True)
@@ -139,6 +141,18 @@ class Whitening:
         variances, components = leading_eigenpairs(moments.covariance, n_components, NEGLIGIBLE_SHARE * total)
         return cls(moments.n, moments.mean, components, variances, total)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as one Parquet table; component 0 holds the mean and the total variance."""
+        parts = zip([self.mean, *self.components], [self.total_variance, *self.variances])
+        write_table(local_table(spark, [(number, self.n, *part) for number, part in enumerate(parts)], SAVED), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """Read a saved model, so that later vectors, such as queries, land in the same space with the same signs."""
+        rows = read_table(spark, path, SAVED).toArrow().sort_by("component")
+        vectors, variances = to_matrix(rows["vector"]), rows["variance"].to_numpy()
+        return cls(rows["n"][0].as_py(), vectors[0], vectors[1:], variances[1:], float(variances[0]))
+
     @property
     def explained(self) -> list[float]:
         """Each component's share of the total variance."""
