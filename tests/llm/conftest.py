@@ -1,6 +1,8 @@
 import duckdb
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
+from tests.llm.samples import assert_native
 from tests.support import read_rows
 
 
@@ -25,3 +27,11 @@ def corpus_duck(given_dir):
     for name in ("documents", "benchmark"):
         connection.execute(f"CREATE VIEW {name} AS FROM '{given_dir}/{name}.parquet'")
     return connection
+
+
+@pytest.fixture
+def native_steps(monkeypatch):
+    """Fail as soon as any table that is stored or collected on the way needs a Python worker."""
+    write, collect = DataFrame.write.fget, DataFrame.collect
+    monkeypatch.setattr(DataFrame, "write", property(lambda df: assert_native(df) or write(df)))
+    monkeypatch.setattr(DataFrame, "collect", lambda df: assert_native(df) or collect(df))

@@ -6,7 +6,11 @@ import string
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+import regex
+
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+CHARACTER_KINDS = regex.compile(r"(?s)([ \t-\r])|([a-z])|([#*$%&|<>])|(\p{Lu})|([\p{L}\p{M}])|(\p{N})|([.,])|(.)")
 
 
 def words(text):
@@ -102,3 +106,39 @@ def base_measures(text):
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(found) < 50 or 100 * n_repeated > 50 * len(found)
     return len(found), sum(map(len, found)), n_symbols, len(lines) - len(set(lines)), n_repeated, failed
+
+
+def jensen_shannon(left, right):
+    def entropy(shares):
+        return -sum(share * math.log2(share) for share in shares if share)
+
+    p, q = left / left.sum(), right / right.sum()
+    return math.sqrt(abs(entropy((p + q) / 2) - (entropy(p) + entropy(q)) / 2))
+
+
+def quality_verdicts(texts, rules):
+    """Return ``kept`` and the two distances for the texts of one language."""
+    frequencies = Counter(word for text in texts.values() for word in words(text) if word.isalpha())
+    common = sorted(frequencies, key=lambda word: (-frequencies[word], word))[: rules.n_common_words]
+    characters, usage = {doc_id: np.zeros(CHARACTER_KINDS.groups) for doc_id in texts}, {}
+    for doc_id, text in texts.items():
+        for character, n in Counter(text or "").items():
+            characters[doc_id][CHARACTER_KINDS.match(character).lastindex - 1] += n
+        bins = Counter(word if word in common else None for word in words(text))
+        usage[doc_id] = np.array([bins[word] for word in [None, *common]])
+    passing = {doc_id for doc_id, text in texts.items() if not base_measures(text)[-1]}
+
+    def judge(exemplars):
+        has_profile = sum(usage[doc_id].sum() for doc_id in exemplars) >= rules.min_profile_words
+
+        def distances(histograms, least):
+            usual = sum(histograms[doc_id] for doc_id in exemplars)
+            judged = [doc_id for doc_id, own in histograms.items() if has_profile and own.sum() >= least]
+            return {doc_id: jensen_shannon(histograms[doc_id], usual) for doc_id in judged}
+
+        by_character, by_word = distances(characters, rules.min_characters), distances(usage, rules.min_words_for_usage)
+        for i in texts:
+            axes = by_character.get(i, 0) / rules.max_character_distance, by_word.get(i, 0) / rules.max_word_distance
+            yield i, i in passing and math.hypot(*axes) <= 1, by_character.get(i), by_word.get(i)
+
+    return list(judge([doc_id for doc_id, kept, *_ in judge(passing) if kept]))

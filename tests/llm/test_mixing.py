@@ -40,7 +40,7 @@ def assert_fair(rows):
         assert all(abs(done[source] - share * (slot + 1)) < 1 for source, share in shares.items())
 
 
-def test_the_job_places_every_document_fairly(spark, given_dir, documents):
+def test_the_job_places_every_document_fairly(spark, given_dir, documents, native_steps):
     result = jobs.source_mixture(spark, given_dir)
     rows = result.collect()
     assert sorted(row.doc_id for row in rows) == sorted(documents)

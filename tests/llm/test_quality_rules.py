@@ -1,18 +1,20 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import plain
 from tests.llm.samples import ODD_TEXTS, Author, assert_native, by_id, table
 from tests.support import assert_rows
 from tidewell.llm import jobs
-from tidewell.llm.quality_rules import apply_quality_rules, common_words, jensen_shannon, measure
+from tidewell.llm.corpus import load
+from tidewell.llm.quality_rules import Rules, apply_quality_rules, common_words, jensen_shannon, measure
 
 SCHEMA = "doc_id bigint, lang string, text string"
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
 
-def test_the_job_counts_exactly_and_agrees_with_the_labels(spark, given_dir, texts, labels):
+def test_the_job_counts_exactly_and_agrees_with_the_labels(spark, given_dir, texts, labels, native_steps):
     result = jobs.quality_rules(spark, given_dir)
     assert result.dtypes[:8] == list(zip([*BASE, "kept"], ["bigint"] * 6 + ["boolean"] * 2))
     assert_rows(result.select(BASE), [(doc_id, *plain.base_measures(text)) for doc_id, text in texts.items()])
@@ -24,6 +26,16 @@ def test_the_job_counts_exactly_and_agrees_with_the_labels(spark, given_dir, tex
     assert judged.count((0, True)) <= 0.1 * judged.count((0, False))
 
 
+@pytest.mark.parametrize("rules", [Rules(), Rules(n_common_words=5, max_word_distance=0.15)])
+def test_distances_and_verdicts_match_a_plain_version(spark, given_dir, documents, rules):
+    expected = []
+    for lang in {row["lang"] for row in documents.values()}:
+        texts = {doc_id: row["text"] for doc_id, row in documents.items() if row["lang"] == lang}
+        expected += plain.quality_verdicts(texts, rules)
+    judged = apply_quality_rules(load(spark, given_dir, "documents", spread=True), rules)
+    assert_rows(judged.select("doc_id", "kept", "character_distance", "word_distance"), expected)
+
+
 def test_distances_of_known_histograms(spark):
     rows = [([1, 3], [2, 6]), ([5, 0], [0, 2]), ([1, 1], [1, 0]), ([0, 0], [1, 1]), (None, [1, 1])]
     distances = table(spark, rows, "a array<int>, b array<int>").select(jensen_shannon("a", "b"))

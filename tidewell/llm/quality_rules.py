@@ -17,8 +17,6 @@ from tidewell.operators.joins import broadcast_if_small, enrich
 from tidewell.operators.ordering import top_per_group
 from tidewell.runtime import materialize, materialize_counted
 
-N_COMMON_WORDS = 16
-
 # Each class takes its characters from those that the earlier ones have left; the rest form one more class.
 CHARACTER_CLASSES = {
     "listed_symbols": r"[#*$%&|<>]",
@@ -36,7 +34,8 @@ class Rules:
     A document fails outright with under ``min_words`` words, or if over ``max_repeat_percent`` of them lie in
     repeated runs of three. The two distances are judged from ``min_characters`` and ``min_words_for_usage`` on, and
     only if the language's profile rests on ``min_profile_words``. Their maxima are the axes of an ellipse, so a
-    document that is fairly far off in both fails too.
+    document that is fairly far off in both fails too. The histogram of words has a bin for each of the language's
+    ``n_common_words``, and one for all others.
     """
 
     min_words: int = 50
@@ -46,6 +45,7 @@ class Rules:
     min_characters: int = 200
     min_words_for_usage: int = 80
     min_profile_words: int = 1_000
+    n_common_words: int = 16
 
 
 def _split_words(text: Column) -> Column:
@@ -100,11 +100,11 @@ def _character_counts(text: Column) -> Column:
     return let(strip(text, ["[a-z ]", r"\s", *CHARACTER_CLASSES.values()]), with_spaces)
 
 
-def _word_counts(words: Column, common: Column) -> Column:
+def _word_counts(words: Column, common: Column, n_common: int) -> Column:
     """Count all other words, then each of the ``common`` ones."""
 
     def count_each(ranks: Column) -> Column:
-        counts = [F.size(ranks) - F.size(F.array_remove(ranks, rank)) for rank in range(1, N_COMMON_WORDS + 1)]
+        counts = [F.size(ranks) - F.size(F.array_remove(ranks, rank)) for rank in range(1, n_common + 1)]
         return F.array(F.size(words) - F.size(ranks), *counts)
 
     longest = F.array_max(F.transform(common, lambda word: F.octet_length(word)))
@@ -124,18 +124,18 @@ def jensen_shannon(left: Column | str, right: Column | str) -> Column:
     return F.sqrt(F.abs(total(F.zip_with(shares(left), shares(right), lambda p, q: term(p, q) + term(q, p))) / 2))
 
 
-def _per_language(rows: DataFrame, facts: DataFrame) -> DataFrame:
+def _per_language(rows: DataFrame, facts: DataFrame, rules: Rules) -> DataFrame:
     stored, n_languages = materialize_counted(facts)
-    return enrich(rows, broadcast_if_small(stored, n_languages * N_COMMON_WORDS), ["lang"], match_nulls=True)
+    return enrich(rows, broadcast_if_small(stored, n_languages * rules.n_common_words), ["lang"], match_nulls=True)
 
 
-def common_words(docs: DataFrame) -> DataFrame:
+def common_words(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Return for each ``lang`` its ``common`` words: the most frequent words of letters alone, as written."""
     words = docs.select("lang", F.explode(F.split("text", r"\s+")).alias("word"))
     counts = words.groupBy("lang", "word").count()
     # As part of the order, the pattern is tested once per distinct word instead of once per occurrence.
     counts = counts.withColumn("count", F.when(F.col("word").rlike(r"^\p{L}+\z"), F.col("count")))
-    leading = top_per_group(counts, ["lang"], [F.desc("count"), "word"], N_COMMON_WORDS).dropna(subset="count")
+    leading = top_per_group(counts, ["lang"], [F.desc("count"), "word"], rules.n_common_words).dropna(subset="count")
     return leading.groupBy("lang").agg(collect_in_order("word", "position").alias("common"))
 
 
@@ -144,7 +144,7 @@ def measure(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     texts = docs.select("doc_id", "lang", F.coalesce("text", F.lit("")).alias("text"))
     text, words, common = F.col("text"), F.col("words"), F.coalesce("common", F.array().cast("array<string>"))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
-    split = _per_language(texts, common_words(texts)).withColumn("words", once(_split_words(text)))
+    split = _per_language(texts, common_words(texts, rules), rules).withColumn("words", once(_split_words(text)))
     counted = split.withColumn("characters", once(_character_counts(text)))
     counts = {
         "n_words": F.size(words),
@@ -158,7 +158,7 @@ def measure(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
         "lang",
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
         "characters",
-        _word_counts(words, common).alias("usage"),
+        _word_counts(words, common, rules.n_common_words).alias("usage"),
     )
     failed = f"n_words < {rules.min_words} or 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     return materialize(measured).withColumn("base_failed", F.expr(failed))
@@ -166,7 +166,7 @@ def measure(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def language_profiles(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Add up the histograms of each ``lang`` that has enough words."""
-    widths = {"characters": len(CHARACTER_CLASSES) + 3, "usage": N_COMMON_WORDS + 1}
+    widths = {"characters": len(CHARACTER_CLASSES) + 3, "usage": rules.n_common_words + 1}
     sums = [F.array(*(F.sum(F.col(name)[i]) for i in range(n))).alias(f"usual_{name}") for name, n in widths.items()]
     return measured.groupBy("lang").agg(*sums).where(total("usual_usage") >= rules.min_profile_words)
 
@@ -181,7 +181,7 @@ def judge(measured: DataFrame, profiles: DataFrame, rules: Rules = Rules()) -> D
     }
     limits = {"character_distance": rules.max_character_distance, "word_distance": rules.max_word_distance}
     is_near = F.hypot(*(F.coalesce(name, F.lit(0.0)) / limit for name, limit in limits.items())) <= 1
-    compared = _per_language(measured, profiles).withColumns(distances).drop("usual_characters", "usual_usage")
+    compared = _per_language(measured, profiles, rules).withColumns(distances).drop("usual_characters", "usual_usage")
     return compared.withColumn("kept", ~F.col("base_failed") & is_near)
 
 
