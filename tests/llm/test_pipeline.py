@@ -43,6 +43,23 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert len(sources) == 12 and sources["s0"] / sources.total() == pytest.approx(0.2, abs=0.05)
 
 
+def test_repeated_rows_null_keys_and_clashing_columns_pass_every_stage(spark, tmp_path):
+    author = Author()
+    rows = [(i, author.text(60), [None, "xx"][i % 2], [None, "site"][i % 2], None) for i in range(20)]
+    rows += [*rows[:2], *((None, *row[1:]) for row in rows[2:4])]
+    folder = write_tables(spark, tmp_path, labels=[(1, 1, 0)], benchmark=[(1, author.text(30)), (None, None)])
+    docs = table(spark, rows, SCHEMAS["documents"], ["selected", "position", "rest", "component_id"])
+    expected = Counter(docs.collect())
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, folder))
+        assert Counter(docs.collect()) == expected, name
+
+    stream = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    mixed = stream.select("doc_id", "text", "lang", "source", "n_chars", "position").collect()
+    assert Counter(row[:-1] for row in mixed) == Counter(rows) and "selected" not in stream.columns
+    assert len({row.position for row in mixed}) == len(rows)
+
+
 def test_the_whole_run_gives_an_ordered_stream_of_clean_documents(spark, given_dir, documents, labels):
     rows = by_id(corpus_pipeline.run(spark, given_dir))
     assert len(documents) / 3 < len(rows) == len({row.position for row in rows.values()})

@@ -118,6 +118,16 @@ def test_unseen_forms_of_a_short_root_are_recognised(spark):
     assert_rows(judged.select("doc_id", "kept"), [(i, i % 3 > 0) for i in range(360)])
 
 
+def test_a_very_long_text_is_judged_to_its_end(spark):
+    author = Author()
+    # The flawed texts are made up for this test; "grumble" stands for an insult.
+    rows = [(i, "a", "xx", author.text(80) + " grumble" * (i % 3 == 0)) for i in range(300)]
+    labels = table(spark, [(i, 1, int(i % 3 == 0)) for i in range(300)], LABELS)
+    evidence, long = TextEvidence.fit(table(spark, rows, DOCS), labels), author.text(200_000)
+    docs = table(spark, [(1, "a", "xx", long), (2, "a", "xx", f"{long} grumble")], DOCS)
+    assert_rows(classify_quality(docs, evidence).select("doc_id", "kept"), [(1, True), (2, False)])
+
+
 def test_without_labels_everything_is_kept_and_without_documents_nothing(spark):
     docs = table(spark, [(1, "a", "xx", "$$$")], DOCS)
     evidence = TextEvidence.fit(docs, table(spark, [], LABELS))
