@@ -181,6 +181,14 @@ def _bucket_members(originals: DataFrame, n_entries: int) -> SaltedTable:
     return stored
 
 
+def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Store the texts of the documents that share a bucket, so that the rest are read and joined only once."""
+    ids, n_ids = materialize_counted(members.select("doc_id").distinct())
+    texts = materialize(keep_matching(id_and_text(docs), broadcast_if_small(ids, n_ids), ["doc_id"]))
+    discard(ids)
+    return texts
+
+
 def _leader_tiles(members: DataFrame) -> DataFrame:
     """Put every document in a tile of two with the leader of most of its buckets."""
     chosen = members.where("doc_id != leader").groupBy("doc_id").agg(F.mode("leader", True).alias("leader"))
@@ -303,6 +311,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     lie between ASCII white space, with A to Z lower-cased. A text with too few words is one shingle. A null or
     wordless text has none and is linked with nothing. So is a row without an id, which is kept. Repeated rows get the
     same result, a very long text is compared whole, and an empty table gives no rows.
+
+    Rows that share an id but not a text each have their own size. One that is an exact copy of a document with a
+    smaller id follows that document; the others are one document, which any of its texts may link.
     """
     sketched = SaltedTable.of(sketches(docs, minhash))
     linkable = F.expr("n_shingles > 0 and doc_id is not null")
@@ -312,14 +323,15 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         .agg(F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("buckets", "signature")))
     )
     members = _bucket_members(originals, sketched.count * minhash.n_bands)
+    texts = _texts_of(members.rows, docs)
 
-    links, n_links = _links(_leader_tiles(members.rows), originals, id_and_text(docs), minhash)
+    links, n_links = _links(_leader_tiles(members.rows), originals, texts, minhash)
     components = _components(links, n_links)
-    undecided = _undecided_members(members, components, id_and_text(docs), minhash)
-    further, n_further = _links(_remaining_tiles(undecided), originals, id_and_text(docs), minhash)
+    undecided = _undecided_members(members, components, texts, minhash)
+    further, n_further = _links(_remaining_tiles(undecided), originals, texts, minhash)
     if n_further:
         components = _components(links.union(further), n_links + n_further)
-    discard(members.rows, links, further)
+    discard(members.rows, texts, links, further)
 
     groups = originals.join(components, "doc_id", "left").selectExpr("content", "coalesce(component, doc_id) as first")
     component = F.when(linkable, F.col("first")).otherwise(F.col("doc_id"))
