@@ -4,26 +4,28 @@ A search from one node gives its eccentricity ``e``, and confines that of a node
 ``max(d, e - d)`` to ``e + d``. Searching alternately from the most central and the most remote nodes soon leaves no
 node whose range could still change a result. All components are searched at once, 64 sources to a machine word, and
 over the memberships, so no group is ever paired up. Only where nearly all nodes are equally remote, as on a ring,
-does it take a search from each.
+does it take a search from each. Searches that go far are finished by ``tails``, without a shuffle per level.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewell.operators.graph.components import membership_components, name_by_smallest_member
 from tidewell.operators.graph.memberships import Relay
+from tidewell.operators.graph.tails import SEARCH, walk_tails
 from tidewell.operators.joins import SaltedTable, append, keep_matching
 from tidewell.operators.ordering import top_per_group
 from tidewell.runtime import discard, materialize, materialize_counted, materialize_measured, side_by_side
 
 LEVELS_PER_JOB = 6
+# Most searches end before this level; from it on, each job is followed by a look at what still lies ahead.
+FAR_LEVEL = 12
 # The number of sources per component doubles from round to round between these limits.
 FIRST_SOURCES, MAX_SOURCES = 256, 4_096
 
-SEARCH = ["component", "word"]
-
 
 @dataclass(frozen=True)
 class Extents:
@@ -37,7 +39,8 @@ class Extents:
 def _twins(members: SaltedTable) -> DataFrame:
     """Name the nodes that are in just the same groups by the first of them; ``reach`` roughly is their degree."""
     digest = [F.bit_xor(F.xxhash64(F.lit(seed), "grp")) for seed in range(2)]
-    signed = members.rows.groupBy("id").agg(F.struct(*digest).alias("label"), F.expr("sum(size - 1) as reach"))
+    sizes = F.expr("sum(size - 1) as reach"), F.expr("count(*) as n_groups")
+    signed = members.rows.groupBy("id").agg(F.struct(*digest).alias("label"), *sizes)
     return name_by_smallest_member(signed, "twin")
 
 
@@ -52,13 +55,13 @@ def _choose_sources(unsettled: DataFrame, n_sources: int) -> DataFrame:
     return slots.selectExpr("id", "component", "slot div 64 as word", "shiftleft(1L, slot % 64) as seen")
 
 
-def _search(relay: Relay, sources: DataFrame) -> SaltedTable:
+def _search(nodes: SaltedTable, members: SaltedTable, relay: Relay, sources: DataFrame) -> SaltedTable:
     """Store, for every node, ``word`` and ``distance``, the ``bits`` of the sources that lie at that distance."""
-    state, steps, n_rows, n_moving = sources.withColumn("at_0", F.col("seen")), [], 0, 1
+    state, level, steps, n_rows, n_moving = sources.withColumn("at_0", F.col("seen")), 0, [], 0, 1
     rings = [sources.selectExpr("id", *SEARCH, "0 as distance", "seen as bits")]
     while n_moving:
-        levels = range(LEVELS_PER_JOB * len(steps) + 1, LEVELS_PER_JOB * (len(steps) + 1) + 1)
-        state = state.select("id", *SEARCH, "seen", f"at_{levels[0] - 1}")
+        levels = range(level + 1, level + LEVELS_PER_JOB + 1)
+        state = state.select("id", *SEARCH, "seen", f"at_{level}")
         for level in levels:
             news = {f"at_{level}": F.expr("heard & ~coalesce(seen, 0)"), "seen": F.expr("heard | coalesce(seen, 0)")}
             state = relay.step(state, "bit_or", f"at_{level - 1}", SEARCH).withColumns(news).drop("heard")
@@ -66,6 +69,12 @@ def _search(relay: Relay, sources: DataFrame) -> SaltedTable:
         pairs = ", ".join(f"{level}, at_{level}" for level in levels)
         rings.append(state.selectExpr("id", *SEARCH, f"stack({len(levels)}, {pairs}) as (distance, bits)"))
         steps, n_rows = [*steps, state], n_rows + n * (LEVELS_PER_JOB + 1)
+        if n_moving and level >= FAR_LEVEL:
+            fronts = SaltedTable(state.selectExpr("id", *SEARCH, "seen", f"at_{level} as front"), n)
+            walked, going = walk_tails(nodes, members, fronts, level)
+            state, n_moving = going.rows.withColumnRenamed("front", f"at_{level}"), going.count
+            rings.append(walked.rows)
+            steps, n_rows = [*steps, walked.rows, going.rows], n_rows + walked.count
     stored = materialize(append(rings).where("bits != 0"))
     discard(*steps)
     return SaltedTable(stored, n_rows)
@@ -92,8 +101,11 @@ def component_extents(members: SaltedTable, first_sources: int = FIRST_SOURCES)
     components, twins = side_by_side(spark, lambda: membership_components(members), lambda: _twins(members))
     nodes = SaltedTable.of(components.join(twins, "id"))
     loosest = "1 as lower", "component_size - twin_size + 1 as upper"
-    bounds = nodes.rows.where("id = twin").selectExpr("id", "component", "reach", *loosest)
-    relay = Relay(SaltedTable(keep_matching(members.rows, bounds, ["id"]), members.count))
+    firsts = nodes.rows.where("id = twin")
+    bounds = firsts.selectExpr("id", "component", "reach", *loosest)
+    searched = SaltedTable(firsts.select("id", "component", "n_groups"), nodes.count)
+    links = SaltedTable(keep_matching(members.rows, firsts, ["id"]), members.count)
+    search = partial(_search, searched, links, Relay(links))
     n_sources, n_searches = first_sources, 0
     while True:
         so_far = bounds.groupBy("component").agg(F.min("upper").alias("radius"), F.max("lower").alias("diameter"))
@@ -102,7 +114,7 @@ def component_extents(members: SaltedTable, first_sources: int = FIRST_SOURCES)
         sources, n_chosen = materialize_counted(_choose_sources(unsettled, n_sources))
         if not n_chosen:
             break
-        previous, rings = bounds, _search(relay, sources)
+        previous, rings = bounds, search(sources)
         bounds = materialize(_tighten(bounds, rings))
         discard(previous, sources, rings.rows)
         n_sources, n_searches = min(2 * n_sources, MAX_SOURCES), n_searches + n_chosen
