@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, physical_plan
 from tidewell.operators import joins, metrics, ordering, splits, summaries, tables
-from tidewell.runtime import local_table
+from tidewell.runtime import local_table, session_with
 
 NAN = float("nan")
 
@@ -61,6 +61,18 @@ def test_correlation_pools_tasks_without_losing_precision(spark):
     assert found["zw"] is None and found["zx"] is not None
 
 
+def test_a_task_pools_its_batches_into_one_row_per_pair(spark):
+    # Whole batches lack w, and z is constant wherever w is present.
+    columns = ["1e9D + id x", "sin(id) + id / 50 y", "if(id % 40 < 20, -id, 0.1D) z", "if(id % 40 < 20, null, id) w"]
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    rows = session.range(0, 200, 1, 2).selectExpr(*columns)
+    found = {row.column_a + row.column_b: row.r for row in summaries.correlation_matrix(rows, list("xyzw")).collect()}
+    for pair in ("xy", "xz", "yw"):
+        assert found[pair] == pytest.approx(correlation(*zip(*rows.select(*pair).dropna().collect())), rel=1e-7)
+    assert found["zw"] is None
+    assert [len(batch) for batch in summaries._pair_moments(rows.toArrow().to_batches(7))] == [10]
+
+
 def test_null_keys_match_only_on_request(spark):
     left = local_table(spark, [(None,), (1,)], "key int")
     right = local_table(spark, [(None, "none"), (2, "two")], "key int, name string")
