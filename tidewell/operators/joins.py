@@ -13,9 +13,14 @@ MAX_HOT_KEYS = 2_000
 MAX_HINTED_ROWS = 500_000
 
 
+def is_small(n_rows: int) -> bool:
+    """Say whether a narrow table of this many rows may be broadcast."""
+    return n_rows <= MAX_HINTED_ROWS
+
+
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     """Broadcast a narrow table whose row count is known, and small, where Spark can only guess its size."""
-    return F.broadcast(df) if n_rows <= MAX_HINTED_ROWS else df
+    return F.broadcast(df) if is_small(n_rows) else df
 
 
 def keep_matching(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
