@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, Author, by_id, table
 from tidewell.llm.corpus import SCHEMAS
+from tidewell.operators import joins
 from tidewell.runtime import materialize
 
 
@@ -14,7 +15,9 @@ def write_tables(spark, folder, **tables):
     return str(folder)
 
 
-def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
+@pytest.mark.parametrize("max_listed", [joins.MAX_HINTED_ROWS, 0], ids=["listed", "sieved"])
+def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, monkeypatch, max_listed):
+    monkeypatch.setattr(joins, "MAX_HINTED_ROWS", max_listed)
     author = Author()
     item, footer = author.text(30), "\nShare this page"
     # The flawed texts are made up for this test; "grumble" stands for an insult.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewell.operators.joins import broadcast_if_small
+from tidewell.operators.sieves import drop_listed
 from tidewell.runtime import materialize_counted
 from tidewell.sources.files import read_table
 from tidewell.sources.tables import spread_if_small
@@ -31,6 +31,6 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """Drop the rows whose ``doc_id``, null or not, is in ``unwanted``; if those are few, texts are not shuffled."""
+    """Drop the rows whose ``doc_id``, null or not, is in ``unwanted``; ``drop_listed`` leaves texts in place."""
     ids, n_ids = materialize_counted(unwanted.select("doc_id"))
-    return docs.join(broadcast_if_small(ids, n_ids), docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
+    return drop_listed(docs, "doc_id", ids, n_ids, match_nulls=True)

@@ -26,6 +26,7 @@ from tidewell.llm.corpus import id_and_text, without_documents
 from tidewell.llm.words import Words, distinct_per_text, scramble, shingles
 from tidewell.operators.graph.components import EDGES_PER_CHUNK, connected_components
 from tidewell.operators.joins import SaltedTable, broadcast_if_small, keep_matching
+from tidewell.operators.sieves import keep_listed
 from tidewell.runtime import discard, materialize, materialize_counted, materialize_measured
 
 # One side of a tile holds about this many shingles; a document counts as DOCUMENT_WEIGHT more than it has.
@@ -184,7 +185,7 @@ def _bucket_members(originals: DataFrame, n_entries: int) -> SaltedTable:
 def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Store the texts of the documents that share a bucket, so that the rest are read and joined only once."""
     ids, n_ids = materialize_counted(members.select("doc_id").distinct())
-    texts = materialize(keep_matching(id_and_text(docs), broadcast_if_small(ids, n_ids), ["doc_id"]))
+    texts = materialize(keep_listed(id_and_text(docs), "doc_id", ids, n_ids))
     discard(ids)
     return texts
 
@@ -283,9 +284,9 @@ def _remaining_tiles(mixed: DataFrame) -> DataFrame:
 
 
 def _with_documents(tiles: SaltedTable, documents: DataFrame) -> DataFrame:
-    """Add columns of ``documents`` to the members of tiles; while those are few, no other document is shuffled."""
-    wanted = broadcast_if_small(tiles.rows.select("doc_id").distinct(), tiles.count)
-    return tiles.join(keep_matching(documents, wanted, ["doc_id"]), ["doc_id"])
+    """Add columns of ``documents`` to the members of tiles; the other documents are sieved out first."""
+    wanted = keep_listed(documents, "doc_id", tiles.rows.select("doc_id").distinct(), tiles.count)
+    return tiles.join(wanted, ["doc_id"])
 
 
 def _links(tiles: DataFrame, originals: DataFrame, texts: DataFrame, minhash: MinHash) -> tuple[DataFrame, int]:
