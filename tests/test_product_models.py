@@ -16,10 +16,10 @@ from tidewell.functions.strings import words
 from tidewell.operators.learning import hashed_neighbours as hashed
 from tidewell.operators.learning.networks import NetworkSettings
 from tidewell.operators.text.classifiers import classify_embeddings
-from tidewell.operators.text.stages import LabelChooser, PairVoter
+from tidewell.operators.text.stages import LabelChooser, NeighbourVoter, PairVoter
 from tidewell.operators.text.word_vectors import SkipGram, learn_word_vectors
 from tidewell.plans import product_models, products
-from tidewell.runtime import concurrently, local_table
+from tidewell.runtime import concurrently, local_table, scratch_scope
 from tidewell.sources.models import load_models, save_models
 
 POINTS = "id bigint, label string, features array<double>"
@@ -70,10 +70,11 @@ def test_an_interrupted_save_never_mixes_two_fits(spark, tmp_path):
 def test_products_without_training_rows(spark, tmp_path):
     texts, vectors = [(1, None, "lamp"), (2, "Home", None), (3, None, "")], [("lamp", "word", [1.0])]
     inputs = write_inputs(tmp_path, product_texts=texts, lookups=[], word_vectors=vectors)
-    saved, voted, near, learnt = concurrently(spark, lambda job: job(spark, inputs), product_models.JOBS[2:])
+    saved, voted, near, indexed, learnt = concurrently(spark, lambda job: job(spark, inputs), product_models.JOBS[-5:])
     assert saved.collect() == learnt.collect() == []
     assert_rows(voted, [(key, "new", None, [], [], None) for key in (1, 3)])
-    assert_rows(near, [(key, None, [], None) for key in (1, 3)])
+    for found in (near, indexed):
+        assert_rows(found, [(key, None, [], None) for key in (1, 3)])
 
 
 def exact_svm(x, y):
@@ -113,6 +114,24 @@ def test_pairwise_margins_are_near_the_exact_ones_and_decide_the_votes(result, o
     assert accuracy >= 0.85 and stored.keys() == {"validation", "test"} and stored["test"] == pytest.approx(accuracy)
 
 
+@runs(product_models.product_pairwise_svm)
+def test_a_saved_model_scores_each_arriving_product_once_per_fit(result, out_dir, spark, data_dir, tmp_path):
+    texts = [row | {"label": None} for row in read_rows(f"{data_dir}/product_texts.parquet")[:40]]
+    fitted = {row.product_id: row.prediction for row in result.collect()}
+
+    def assert_followed(folder, name, n_arrived):
+        keys = fitted.keys() & {row["product_id"] for row in texts[:n_arrived]}
+        streamed = product_models.follow_saved_models(spark, f"{tmp_path}/inbox", str(tmp_path), folder)
+        assert_rows(streamed, [(name, key, None, fitted[key]) for key in keys])
+
+    for start in (0, 20):
+        write_inputs(tmp_path / f"inbox/product_texts/{start}", product_texts=texts[start : start + 20])
+        assert_followed(f"{out_dir}/models", "pairwise_svm", start + 20)
+    stages = load_models(spark, f"{out_dir}/models")["pairwise_svm"].stages
+    save_models(spark, {"refitted": PipelineModel(stages)}, f"{tmp_path}/refitted")
+    assert_followed(f"{tmp_path}/refitted", "refitted", 40)
+
+
 def test_a_zero_margin_votes_for_the_second_and_tied_votes_go_to_the_first(spark):
     margins = local_table(spark, [([1.0, -1.0, 1.0],), ([0.0, 0.0, 0.0],)], "margins array<double>")
     voted = PipelineModel([PairVoter(3), LabelChooser(["a", "b", "c"], "votes")]).transform(margins)
@@ -144,6 +163,28 @@ def test_hashed_neighbours_reach_their_recall(result, out_dir, catalog, lists):
     assert recall >= 0.93 and report["recall"] == pytest.approx(recall, abs=0.04)
 
 
+@runs(product_models.product_saved_index_search)
+def test_a_saved_index_finds_what_the_direct_search_does(result, spark, data_dir):
+    assert_rows(result, product_models.product_neighbours_approx(spark, data_dir).collect())
+
+
+def test_a_saved_index_reaches_its_recall_on_points_that_it_has_never_seen(spark, tmp_path):
+    random = np.random.default_rng(2)
+    points = 3 * random.normal(size=(30, 50))[random.integers(0, 30, 1_200)] + random.normal(size=(1_200, 50))
+    points[1_100:] = points[0]
+    rows = [(key, "abc"[key % 3] if key < 900 else None, point) for key, point in enumerate(points.tolist())]
+    with scratch_scope(spark):
+        index = hashed.HashIndex.fit(local_table(spark, rows[:900], POINTS), hashed.HashSearch(bucket_points=15))
+        NeighbourVoter.of("id", index).save(f"{tmp_path}/index")
+    later = local_table(spark, rows, POINTS).selectExpr("id", "label as point", "features as embedding")
+    voter = NeighbourVoter.load(f"{tmp_path}/index")
+    found = voter.transform(later).collect()
+    assert recall_of(found, points) >= 0.93 and index.n_probes <= index.hashing.n_buckets / 5
+    nearest = ((points[900:1_100, None] - points[:900]) ** 2).sum(axis=2).argsort(axis=1)[:, :5]
+    assert np.mean([np.isin(row.neighbours, exact) for row, exact in zip(sorted(found)[900:], nearest)]) >= 0.9
+    assert voter.transform(later.limit(0)).collect() == []
+
+
 def test_hot_points_and_buckets_are_split_and_most_buckets_are_never_probed(spark, monkeypatch):
     random = np.random.default_rng(0)
     points = 3 * random.normal(size=(40, 300))[random.integers(0, 40, 2_400)] + random.normal(size=(2_400, 300))

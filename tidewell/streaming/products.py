@@ -16,12 +16,13 @@ class Categoriser(NamedTuple):
 
     version: str
     predict: Callable[[DataFrame], DataFrame]
+    schema: str = PREDICTION_SCHEMA
 
 
 def append_predictions(products: DataFrame, model: Categoriser, out_dir: str) -> BatchTable:
     """Append, exactly once, what a model makes of the unlabelled products that it has not yet seen."""
     name = f"predictions/version={model.version}"
-    table = BatchTable(products.sparkSession, f"{out_dir}/{name}", PREDICTION_SCHEMA)
+    table = BatchTable(products.sparkSession, f"{out_dir}/{name}", model.schema)
     checkpoint = f"{out_dir}/checkpoints/{name}"
     drain(products.where("label is null"), checkpoint, lambda rows, batch: table.write(batch, model.predict(rows)))
     return table
