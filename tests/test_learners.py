@@ -15,6 +15,7 @@ from tidewell.operators.graph.memberships import group_memberships
 from tidewell.operators.learning import cells, density, examples, neighbours, networks, selection, spatial
 from tidewell.operators.learning.boosting import fit_adaboost
 from tidewell.operators.learning.examples import cross_validated, described, held_out, prepared, score
+from tidewell.operators.learning.forests import branched_forest_probabilities
 from tidewell.operators.learning.kmeans import kmeans
 from tidewell.operators.learning.linear import Penalty, fit_kernel_svm, fit_logistic, fit_logistic_grid
 from tidewell.operators.learning.neighbours import Search, nearest_neighbours
@@ -193,8 +194,11 @@ def test_forests_are_fitted_in_turn_or_refused_as_the_driver_fills_up(spark):
     noise = spark.range(1_500).selectExpr("id", "int(hash(id) > 0) label", "array(sin(id), cos(id * id)) features")
     with prepared(cross_validated(noise.selectExpr("*", "int(id % 3) as fold"))) as data:
         assert [models_at_once(data, 100, Pruning(max_nodes=n)) >= 3 for n in (10**6, 100_000)] == [True, False]
-        with pytest.raises(ValueError, match="over max_nodes=20000"):
-            forest_probabilities(data, pruning=Pruning(max_nodes=20_000))
+        too_large = forest_probabilities(data, pruning=Pruning(max_nodes=20_000))
+        assert_rows(too_large, branched_forest_probabilities(data, 100, 30, 1).collect())
+        assert too_large.count() == 1_500
+        with pytest.raises(ValueError, match="over max_nodes=200"):
+            models_at_once(data, 1, Pruning(max_nodes=200))
         in_turn = forest_probabilities(data, 4, Pruning(max_depth=2, max_nodes=32))
         assert "UDF" not in physical_plan(in_turn)
         assert_rows(in_turn, forest_probabilities(data, 4, Pruning(max_depth=2)).collect())

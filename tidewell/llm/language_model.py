@@ -17,10 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewell.llm.token_blocks import UNKNOWN, TokenBlocks
 from tidewell.operators.joins import append
-from tidewell.runtime import discard, local_table, materialize, session_with
-
-# Every step is stored, so its shuffles can go at once rather than pile up over all levels.
-FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+from tidewell.runtime import FREE_SHUFFLES, discard, local_table, materialize, session_with
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 MLlib assembles a model on the driver, and an unpruned one grows with the table. So its size is judged before the fit,
 and no more folds are fitted at once than the driver may hold; a fold's model is released once its rows are scored.
+A forest that the driver cannot hold even alone is grown in branches on the executors.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewell.operators.joins import append
 from tidewell.operators.learning.examples import Examples
+from tidewell.operators.learning.forests import branched_forest_probabilities
 from tidewell.runtime import concurrently, discard, local_table, materialize
 
 # MLlib allows no deeper tree.
@@ -31,7 +33,8 @@ NODE_SCHEMA = "node_id bigint, feature string, threshold double, n_rows bigint,
 class Pruning:
     """Where trees stop growing; by default only at pure leaves, however large the table is.
 
-    ``max_nodes``, at about 250 bytes each, is what the driver may hold. It prunes nothing: a larger model is refused.
+    ``max_nodes``, at about 250 bytes each, is what the driver may hold. It prunes nothing: a larger forest stays on
+    the executors, and a larger single tree is refused.
     """
 
     max_depth: int = MAX_DEPTH
@@ -58,7 +61,7 @@ def _forest(n_trees: int, pruning: Pruning) -> RandomForestClassifier:
 
 
 def models_at_once(examples: Examples, n_trees: int, pruning: Pruning) -> int:
-    """Return how many models fit into ``max_nodes`` together, and fail if not even one does.
+    """Return how many models fit into ``max_nodes`` together: maybe no forest, but a tree that does not is an error.
 
     Unless all fit even with one leaf per row, a trial on few enough rows is scaled up. Trees grow more slowly than
     their tables, so this errs on the safe side.
@@ -70,7 +73,7 @@ def models_at_once(examples: Examples, n_trees: int, pruning: Pruning) -> int:
         trial = _vectors(examples).sample(share, seed=0)
         each = _forest(2, pruning).fit(trial).totalNumNodes / 2 if n_trees > 1 else _tree(pruning).fit(trial).numNodes
         n_nodes = min(n_nodes, round(n_trees * each / share))
-    if n_nodes > pruning.max_nodes:
+    if n_trees == 1 and n_nodes > pruning.max_nodes:
         raise ValueError(
             f"The model would have about {n_nodes} nodes, over max_nodes={pruning.max_nodes}. "
             "Raise that with the driver's memory, or prune by min_leaf_rows or max_depth."
@@ -99,7 +102,9 @@ def tree_probabilities(examples: Examples, pruning: Pruning = Pruning()) -> Data
 
 def forest_probabilities(examples: Examples, n_trees: int = 100, pruning: Pruning = Pruning()) -> DataFrame:
     """Score every row with the forest of its run: bootstrapped Gini trees on square-root feature subsets."""
-    return _probabilities(examples, _forest(n_trees, pruning), models_at_once(examples, n_trees, pruning))
+    if at_once := models_at_once(examples, n_trees, pruning):
+        return _probabilities(examples, _forest(n_trees, pruning), at_once)
+    return branched_forest_probabilities(examples, n_trees, pruning.max_depth, pruning.min_leaf_rows)
 
 
 def _heap_numbers(nodes: DataFrame, depth: int) -> DataFrame:
