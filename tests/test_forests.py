@@ -26,3 +26,11 @@ def test_a_forest_beyond_the_driver_scores_like_one_within_it(spark, monkeypatch
     assert np.mean([abs(a.probability - b.probability) for a, b in zip(branched, whole)]) < 0.05
     right = [(row.probability > 0.5) == row.label for row in branched]
     assert np.mean(right[:2_400]) > 0.99 and np.mean(right[2_400:]) > 0.92
+
+
+@pytest.mark.parametrize(("max_depth", "min_leaf_rows", "n_leaves"), [(0, 1, 1), (2, 1, 4), (30, 400, 2)])
+def test_a_branched_tree_stops_where_it_is_pruned(spark, max_depth, min_leaf_rows, n_leaves):
+    x, noise = np.random.default_rng(2).normal(size=(2, 1_000, 1))
+    with prepared(held_out(rows_of(spark, x, (x > noise).ravel()))) as data:
+        scored = forests.branched_forest_probabilities(data, 1, max_depth, min_leaf_rows)
+    assert len({row.probability for row in scored.collect()}) == n_leaves
