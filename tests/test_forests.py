@@ -28,6 +28,13 @@ def test_a_forest_beyond_the_driver_scores_like_one_within_it(spark, monkeypatch
     assert np.mean(right[:2_400]) > 0.99 and np.mean(right[2_400:]) > 0.92
 
 
+def test_a_branched_forest_never_learns_from_the_fold_that_it_scores(spark):
+    side, fold = np.arange(600) % 3 == 0, np.arange(600) % 2
+    with prepared(cross_validated(rows_of(spark, 1.0 * side[:, None], side ^ fold))) as data:
+        scored = forest_probabilities(data, 5, Pruning(max_nodes=1))
+    assert_rows(scored, [(i, i % 2, label, 1.0 - label) for i, label in enumerate((side ^ fold).tolist())])
+
+
 @pytest.mark.parametrize(("max_depth", "min_leaf_rows", "n_leaves"), [(0, 1, 1), (2, 1, 4), (30, 400, 2)])
 def test_a_branched_tree_stops_where_it_is_pruned(spark, max_depth, min_leaf_rows, n_leaves):
     x, noise = np.random.default_rng(2).normal(size=(2, 1_000, 1))
