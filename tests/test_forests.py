@@ -35,6 +35,16 @@ def test_a_branched_forest_never_learns_from_the_fold_that_it_scores(spark):
     assert_rows(scored, [(i, i % 2, label, 1.0 - label) for i, label in enumerate((side ^ fold).tolist())])
 
 
+def test_a_branched_forest_does_not_depend_on_the_layout_of_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(forests, "BRANCH_ROWS", 500)
+    x = np.random.default_rng(1).normal(size=(800, 4))
+    rows, results = cross_validated(rows_of(spark, x, x.sum(axis=1) > 0)), []
+    for tasks in (2, 3):
+        with prepared(rows, tasks) as data:
+            results.append(sorted(forests.branched_forest_probabilities(data, 4, 30, 1).collect()))
+    assert results[0] == results[1] and len(results[0]) == 800
+
+
 @pytest.mark.parametrize(("max_depth", "min_leaf_rows", "n_leaves"), [(0, 1, 1), (2, 1, 4), (30, 400, 2)])
 def test_a_branched_tree_stops_where_it_is_pruned(spark, max_depth, min_leaf_rows, n_leaves):
     x, noise = np.random.default_rng(2).normal(size=(2, 1_000, 1))
