@@ -206,6 +206,20 @@ def test_hot_points_and_buckets_are_split_and_most_buckets_are_never_probed(spar
     assert_rows(tiled, whole.collect())
 
 
+def test_a_vector_travels_once_per_cell_however_many_buckets_it_probes(spark, monkeypatch):
+    points = np.random.default_rng(3).normal(size=(900, 20))
+    rows = local_table(spark, [(key, "a", point) for key, point in enumerate(points.tolist())], POINTS)
+    index, n_sent = hashed.HashIndex.fit(rows, hashed.HashSearch(bucket_points=5)), spark.sparkContext.accumulator(0)
+
+    def counted(search, asking, offered, nearest=hashed._nearest_in_tile):
+        n_sent.add(len(asking) + len(offered))
+        return nearest(search, asking, offered)
+
+    monkeypatch.setattr(hashed, "_nearest_in_tile", counted)
+    assert recall_of(index.vote(rows, "id", "features").collect(), points) >= 0.93
+    assert index.n_probes > 10 and n_sent.value == 2 * 900
+
+
 @pytest.mark.parametrize("n_labelled", [1, 9])
 def test_points_that_find_too_few_neighbours_search_further(spark, n_labelled):
     points = np.random.default_rng(1).normal(size=(60, 3))
