@@ -220,6 +220,17 @@ def test_a_vector_travels_once_per_cell_however_many_buckets_it_probes(spark, mo
     assert index.n_probes > 10 and n_sent.value == 2 * 900
 
 
+def test_a_saved_index_finds_the_same_in_waves_of_tiles(spark, tmp_path, monkeypatch):
+    points = np.random.default_rng(4).normal(size=(300, 5))
+    rows = local_table(spark, [(key, "a", point) for key, point in enumerate(points.tolist())], POINTS)
+    NeighbourVoter.of("id", hashed.HashIndex.fit(rows, hashed.HashSearch(bucket_points=20))).save(f"{tmp_path}/index")
+    voter, later = NeighbourVoter.load(f"{tmp_path}/index"), rows.withColumnRenamed("features", "embedding")
+    at_once = voter.transform(later).collect()
+    monkeypatch.setattr(hashed, "TILE_POINTS", 100)
+    monkeypatch.setattr(hashed, "TILES_PER_WAVE", 3)
+    assert_rows(voter.transform(later), at_once)
+
+
 @pytest.mark.parametrize("n_labelled", [1, 9])
 def test_points_that_find_too_few_neighbours_search_further(spark, n_labelled):
     points = np.random.default_rng(1).normal(size=(60, 3))
