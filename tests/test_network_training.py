@@ -39,3 +39,19 @@ def test_silent_units_leave_no_subnormal_numbers():
         trainer._step()
     values = np.abs([trainer.network.weights, trainer.mean, trainer.square])
     assert values[values > 0].min() >= np.finfo(np.float32).tiny
+
+
+def peak_bytes(action):
+    tracemalloc.start()
+    try:
+        action()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_holds_its_shard_once_and_in_single_precision(monkeypatch):
+    monkeypatch.setattr(networks.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    blocks = (Block(np.ones((500, 100)), np.zeros(500, int), np.full(500, -1)) for _ in range(40))
+    start, settings = {0: untrained(100, 4, 2)}, NetworkSettings((4,), epochs_per_pass=1)
+    assert peak_bytes(lambda: networks._train_task(blocks, start, settings)) < 6 * 40 * 500 * 100
