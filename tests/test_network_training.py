@@ -55,3 +55,9 @@ def test_a_task_holds_its_shard_once_and_in_single_precision(monkeypatch):
     blocks = (Block(np.ones((500, 100)), np.zeros(500, int), np.full(500, -1)) for _ in range(40))
     start, settings = {0: untrained(100, 4, 2)}, NetworkSettings((4,), epochs_per_pass=1)
     assert peak_bytes(lambda: networks._train_task(blocks, start, settings)) < 6 * 40 * 500 * 100
+
+
+def test_scoring_holds_the_hidden_units_of_few_rows():
+    network, x = untrained(3, 512, 2), np.random.default_rng(0).normal(size=(10_000, 3))
+    assert peak_bytes(lambda: network(x)) < 8 * 10_000 * 512 / 3
+    assert np.allclose(network(x), network.activations(x)[-1], rtol=0, atol=1e-12)
