@@ -1,6 +1,7 @@
 """The text operators on awkward rows, both with small word lists and with lists too large to broadcast."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,3 +114,18 @@ def test_keyphrases_of_awkward_papers(spark, joined):
     assert_rows(candidates, [(1, phrase, round(np.sqrt(0.5), 6), phrase == "deep net") for phrase in phrases])
     ranked = keyphrases.textrank(papers, rules)
     assert_rows(ranked, [(1, "deep net", 1, 2 / 3), (1, "x", 2, 1 / 3), (3, "solo", 1, 0.15)])
+
+
+def test_a_batch_of_papers_is_ranked_in_bounded_graphs(monkeypatch):
+    texts = np.random.default_rng(0).integers(0, 40, (1_000, 30, 3)).astype(str).tolist()
+    papers, sizes = pa.array([[], *texts, None, [["alone"]], []], pa.list_(pa.list_(pa.string()))), []
+
+    def watched(a, b, uniform, rank=keyphrases._page_rank):
+        sizes.append(len(a))
+        return rank(a, b, uniform)
+
+    monkeypatch.setattr(keyphrases, "_page_rank", watched)
+    ranks = keyphrases._phrase_ranks(papers).to_pylist()
+    assert max(sizes) < 25_000 and list(map(len, ranks)) == [0, *[30] * 1_000, 0, 1, 0]
+    for place in (1, 222, 223, 1_000, 1_002):
+        assert ranks[place] == pytest.approx(keyphrases._phrase_ranks(papers[place : place + 1])[0].as_py(), abs=1e-12)
