@@ -16,34 +16,41 @@ from tidewell.operators.ordering import top_per_group, with_position
 from tidewell.runtime import discard, materialize, materialize_counted, materialize_measured
 
 LEVELS_PER_JOB = 5
+WORDS_PER_ROW = 6
 
 
-def _distance_totals(members: SaltedTable, sources: DataFrame) -> DataFrame:
+def _distance_totals(members: SaltedTable, sources: DataFrame, n_positions: int) -> DataFrame:
     """For every node, count the sources that reach it, and sum and maximise their distances.
 
-    Sources are numbered by ``position``, which must be unique within a component. Each is one bit of a
-    64-bit word, so a bitwise OR advances 64 searches at once.
+    Sources are numbered by ``position``, one of ``n_positions`` in a row and unique within a component. Each is one
+    bit of a 64-bit word, so a bitwise OR advances 64 searches at once. A *band* of words shares a row and its keys.
     """
-    bit = ["(position - 1) div 64 as word", "shiftleft(1L, int((position - 1) % 64)) as fresh"]
-    state = sources.selectExpr("id", *bit).selectExpr("*", "fresh as seen", "0L as total", "0 as farthest")
+    words = range(min(max(math.ceil(n_positions / 64), 1), WORDS_PER_ROW))
+
+    def n_bits(bits: str) -> str:
+        return " + ".join(f"bit_count({bits.format(word)})" for word in words)
+
+    number, bit = "((position - 1) div 64)", "shiftleft(1L, int((position - 1) % 64))"
+    own = [f"if({number} % {len(words)} = {w}, {bit}, 0L) as {name}_{w}" for name in ("fresh", "seen") for w in words]
+    state = sources.selectExpr("id", f"{number} div {len(words)} as band", *own, "0L as total", "0 as farthest")
+    sent, fresh = {f"heard_{word}": f"fresh_{word}" for word in words}, "heard_{0} & ~coalesce(seen_{0}, 0)"
     relay, done, moving = Relay(members), 0, True
     while moving:
         previous = state
         for distance in range(done + 1, done + LEVELS_PER_JOB + 1):
-            fresh = "(heard & ~coalesce(seen, 0))"
-            state = relay.step(state, "bit_or", "fresh", ["word"]).selectExpr(
+            state = relay.step(state, "bit_or", sent, ["band"]).selectExpr(
                 "id",
-                "word",
-                f"{fresh} as fresh",
-                "heard | coalesce(seen, 0) as seen",
-                f"coalesce(total, 0) + {distance}L * bit_count({fresh}) as total",
-                f"if({fresh} != 0, {distance}, farthest) as farthest",
+                "band",
+                *(f"{fresh.format(word)} as fresh_{word}" for word in words),
+                *(f"heard_{word} | coalesce(seen_{word}, 0) as seen_{word}" for word in words),
+                f"coalesce(total, 0) + {distance}L * ({n_bits(fresh)}) as total",
+                f"if({n_bits(fresh)} > 0, {distance}, farthest) as farthest",
             )
-        state, (moving,) = materialize_measured(state, moving=F.expr("count_if(fresh != 0)"))
+        state, (moving,) = materialize_measured(state, moving=F.expr(f"count_if({n_bits('fresh_{}')} > 0)"))
         discard(previous)
         done += LEVELS_PER_JOB
     totals = state.groupBy("id").agg(
-        F.expr("sum(bit_count(seen)) as n_sources"),
+        F.expr(f"sum({n_bits('seen_{}')}) as n_sources"),
         F.sum("total").alias("total_distance"),
         F.max("farthest").alias("eccentricity"),
     )
@@ -56,9 +63,9 @@ def closeness(members: SaltedTable, sources_per_batch: int = 4_096) -> DataFrame
     """Return exact distance totals, ``eccentricity`` and ``closeness``, scaled down in small components."""
     nodes = with_position(members.rows.select("id").distinct(), ["id"])
     n, batch = nodes.count(), F.expr(f"(position - 1) div {sources_per_batch}")
-    totals = _distance_totals(members, nodes.where(batch == 0))
+    totals = _distance_totals(members, nodes.where(batch == 0), min(n, sources_per_batch))
     for number in range(1, math.ceil(n / sources_per_batch)):
-        both = totals.union(_distance_totals(members, nodes.where(batch == number))).groupBy("id")
+        both = totals.union(_distance_totals(members, nodes.where(batch == number), sources_per_batch)).groupBy("id")
         combined = both.agg(F.sum("n_sources"), F.sum("total_distance"), F.max("eccentricity"))
         totals, previous = materialize(combined.toDF(*totals.columns)), totals
         discard(previous)
@@ -74,6 +81,6 @@ def estimate_closeness(members: SaltedTable, pivots: int = 384) -> DataFrame:
     """
     nodes, n = materialize_counted(membership_components(members))
     sources = top_per_group(nodes, ["component"], [F.xxhash64("id"), "id"], pivots).select("id", "position")
-    totals = _distance_totals(members, sources).join(nodes, "id").join(sources, "id", "left")
+    totals = _distance_totals(members, sources, pivots).join(nodes, "id").join(sources, "id", "left")
     mean_distance = "total_distance / (n_sources - int(position is not null))"
     return totals.selectExpr("id", f"(component_size - 1) / {n - 1} / ({mean_distance}) as closeness")

@@ -4,7 +4,7 @@ Two nodes are linked by every group that they share. The links of a group grow w
 size, so the measures in this package work on the memberships and list pairs only where they must.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,17 +70,25 @@ class Relay:
         self._table = SaltedTable(materialize(both), 2 * members.count)
         self.nodes = self._table.rows.where("private").select("id")
 
-    def step(self, state: DataFrame, combine: str, sent: str, keys: Sequence[str] = ()) -> DataFrame:
-        """Add ``heard``: the SQL aggregate ``combine`` of the expression ``sent`` over all of a node's groups."""
+    def step(
+        self, state: DataFrame, combine: str, sent: str | Mapping[str, str], keys: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add ``heard``: the SQL aggregate ``combine`` of the expression ``sent`` over all of a node's groups.
+
+        Several expressions, given by the names of their results, travel in one row.
+        """
+        values = {"heard": sent} if isinstance(sent, str) else sent
         carried = [name for name in state.columns if name not in ("id", *keys)]
+        gathered = [f"{combine}({value}) {name}" for name, value in values.items()]
         at_groups = (
             self._table.join(state, ["id"])
-            .where(f"private or {sent} != 0")
+            .where(" or ".join(["private", *(f"{value} != 0" for value in values.values())]))
             .groupBy("grp", "private", *keys)
-            .agg(F.expr(f"{combine}({sent}) heard"), *(F.expr(f"max(if(private, {c}, null)) {c}") for c in carried))
+            .agg(*map(F.expr, gathered), *(F.expr(f"max(if(private, {c}, null)) {c}") for c in carried))
         )
         at_nodes = self._table.join(at_groups, ["grp", "private"]).groupBy("id", *keys)
-        return at_nodes.agg(F.expr(f"{combine}(heard) heard"), *(F.expr(f"max({c}) {c}") for c in carried))
+        heard = [f"{combine}({name}) {name}" for name in values]
+        return at_nodes.agg(*map(F.expr, heard), *(F.expr(f"max({c}) {c}") for c in carried))
 
 
 def undirected(edges: DataFrame, order: Column) -> DataFrame:
