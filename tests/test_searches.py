@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_rows
 from tidewell.operators.graph.closeness import estimate_closeness
+from tidewell.operators.graph.extent import component_extents
 from tidewell.operators.graph.memberships import Relay, group_memberships
 
 
@@ -30,3 +31,8 @@ def rows_after_one_step(monkeypatch):
 def test_closeness_moves_one_row_per_node(star, rows_after_one_step):
     assert_rows(estimate_closeness(star), [(0, 1.0), *((leaf, 200 / 399) for leaf in range(1, 201))])
     assert rows_after_one_step == [1]
+
+
+def test_extents_move_one_row_per_node(star, rows_after_one_step):
+    assert_rows(component_extents(star).components, [(0, 201, 1, 2, 200)])
+    assert rows_after_one_step == [1]

@@ -21,6 +21,7 @@ from tidewell.operators.ordering import top_per_group
 from tidewell.runtime import discard, materialize, materialize_counted, materialize_measured, side_by_side
 
 LEVELS_PER_JOB = 6
+WORDS_PER_ROW = 4
 # Most searches end before this level; from it on, each job is followed by a look at what still lies ahead.
 FAR_LEVEL = 12
 # The number of sources per component doubles from round to round between these limits.
@@ -55,16 +56,29 @@ def _choose_sources(unsettled: DataFrame, n_sources: int) -> DataFrame:
     return slots.selectExpr("id", "component", "slot div 64 as word", "shiftleft(1L, slot % 64) as seen")
 
 
+def _advance(relay: Relay, state: DataFrame, levels: range) -> DataFrame:
+    """Add the bits that arrive ``at_`` each of the levels. On the way, a *band* of words shares a row and its keys."""
+    words, keys, names = range(WORDS_PER_ROW), ["component", "band"], ["seen", f"at_{levels.start - 1}"]
+    packed = (f"bit_or(if(word % {len(words)} = {w}, {name}, 0L)) as {name}_{w}" for name in names for w in words)
+    state = state.groupBy("id", "component", F.expr(f"word div {len(words)} as band")).agg(*map(F.expr, packed))
+    for level in levels:
+        sent = {f"heard_{w}": f"at_{level - 1}_{w}" for w in words}
+        news = {f"at_{level}_{w}": F.expr(f"heard_{w} & ~coalesce(seen_{w}, 0)") for w in words}
+        news |= {f"seen_{w}": F.expr(f"heard_{w} | coalesce(seen_{w}, 0)") for w in words}
+        state = relay.step(state, "bit_or", sent, keys).withColumns(news).drop(*sent)
+    names = ["seen", *(f"at_{level}" for level in levels)]
+    rows = (", ".join([f"band * {len(words)} + {w}", *(f"{name}_{w}" for name in names)]) for w in words)
+    unpacked = f"stack({len(words)}, {', '.join(rows)}) as (word, {', '.join(names)})"
+    return state.selectExpr("id", "component", unpacked).where("seen != 0")
+
+
 def _search(nodes: SaltedTable, members: SaltedTable, relay: Relay, sources: DataFrame) -> SaltedTable:
     """Store, for every node, ``word`` and ``distance``, the ``bits`` of the sources that lie at that distance."""
     state, level, steps, n_rows, n_moving = sources.withColumn("at_0", F.col("seen")), 0, [], 0, 1
     rings = [sources.selectExpr("id", *SEARCH, "0 as distance", "seen as bits")]
     while n_moving:
         levels = range(level + 1, level + LEVELS_PER_JOB + 1)
-        state = state.select("id", *SEARCH, "seen", f"at_{level}")
-        for level in levels:
-            news = {f"at_{level}": F.expr("heard & ~coalesce(seen, 0)"), "seen": F.expr("heard | coalesce(seen, 0)")}
-            state = relay.step(state, "bit_or", f"at_{level - 1}", SEARCH).withColumns(news).drop("heard")
+        state, level = _advance(relay, state, levels), levels[-1]
         state, (n, n_moving) = materialize_measured(state, n=F.count("*"), moving=F.expr(f"count_if(at_{level} != 0)"))
         pairs = ", ".join(f"{level}, at_{level}" for level in levels)
         rings.append(state.selectExpr("id", *SEARCH, f"stack({len(levels)}, {pairs}) as (distance, bits)"))
