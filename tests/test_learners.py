@@ -202,3 +202,19 @@ def test_forests_are_fitted_in_turn_or_refused_as_the_driver_fills_up(spark):
         in_turn = forest_probabilities(data, 4, Pruning(max_depth=2, max_nodes=32))
         assert "UDF" not in physical_plan(in_turn)
         assert_rows(in_turn, forest_probabilities(data, 4, Pruning(max_depth=2)).collect())
+
+
+def test_exact_distances_are_taken_only_where_a_block_can_bring_a_neighbour(monkeypatch):
+    x, fold, sizes = 1e6 + np.random.default_rng(6).random((4_000, 8)), np.arange(4_000) % 5, []
+    places = {"features": x.tolist(), "run": fold, "fold": fold, "cell": 0 * fold, "label": fold % 2}
+    points = pa.table(places | {"id": np.arange(4_000), "bound": np.full(4_000, np.inf)})
+
+    def watched(meeting, measure=cells.Meeting.squared_distances):
+        sizes.append(len(meeting.queries))
+        return measure(meeting)
+
+    monkeypatch.setattr(cells.Meeting, "squared_distances", watched)
+    found = Search().in_cell(points, points)["found"][:200].to_pylist()
+    squares = np.where(fold[:200, None] == fold, np.inf, ((x[:200, None] - x) ** 2).sum(axis=2))
+    assert [[other["id"] for other in row] for row in found] == squares.argsort(axis=1)[:, :5].tolist()
+    assert sum(sizes) < 7 * 4_000

@@ -90,6 +90,16 @@ class Meeting:
             squares += np.subtract.outer(query_axis, point_axis) ** 2
         return squares
 
+    def within(self, squared_radii: np.ndarray) -> "Meeting":
+        """Drop the queries that, by dot products and with room for their rounding, have no point in their radius."""
+        queries, points = self.queries - self.points[0], self.points - self.points[0]
+        own, other = (np.einsum("ij,ij->i", side, side) for side in (queries, points))
+        gaps = -2 * points @ queries.T
+        gaps += other[:, None]
+        slack = 8 * (points.shape[1] + 2) * np.spacing(own + other.max())
+        near = ~(gaps.min(axis=0) + own > squared_radii + slack)
+        return Meeting(self.query_rows[near], self.point_rows, self.queries[near], self.points)
+
     def squared_span(self) -> float:
         """Return an upper bound on those distances."""
         return float(np.sum(np.ptp(np.vstack([self.queries, self.points]), axis=0) ** 2))

@@ -48,13 +48,26 @@ class Search:
         points, ids = to_matrix(queries["features"]), candidates["id"].to_numpy()
         runs, folds = queries["run"].to_numpy(), candidates["fold"].to_numpy()
         best, distances = np.zeros((len(queries), self.k), int), np.full((len(queries), self.k), np.inf)
+        # A search that skips cells may need points beyond its bound to fill its list.
+        limits = queries["bound"].to_numpy() if self.reach >= 1 else np.full(len(queries), np.inf)
 
         def improve(meetings: Iterator[Meeting]) -> None:
             for meeting in meetings:
-                asking, offered, squares = meeting.query_rows, meeting.point_rows, meeting.squared_distances()
-                squares = np.where(runs[asking, None] == folds[offered], np.inf, squares.round(self.decimals))
-                squares = np.hstack([distances[asking], squares])
-                numbers = np.hstack([best[asking], np.tile(offered, (len(asking), 1))])
+                farthest = np.minimum(distances[meeting.query_rows, -1], limits[meeting.query_rows])
+                near = meeting.within(self.radius(farthest))
+                if not len(near.queries):
+                    continue
+                by_id = np.argsort(ids[near.point_rows], kind="stable")
+                asking, offered, gaps = near.query_rows, near.point_rows[by_id], near.squared_distances().take(by_id, 1)
+                is_barred = (runs[asking, None] == folds[offered]) | np.isnan(gaps)
+                gaps, every = np.where(is_barred, np.inf, gaps.round(self.decimals)), np.arange(len(asking))
+                numbers, squares = [best[asking]], [distances[asking]]
+                for _ in range(self.k):
+                    places = gaps.argmin(axis=1)
+                    numbers.append(offered[places])
+                    squares.append(gaps[every, places])
+                    gaps[every, places] = np.inf
+                numbers, squares = np.column_stack(numbers), np.column_stack(squares)
                 order = np.lexsort((ids[numbers], squares))[:, : self.k]
                 best[asking], distances[asking] = (np.take_along_axis(x, order, 1) for x in (numbers, squares))
 
