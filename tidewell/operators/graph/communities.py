@@ -32,17 +32,25 @@ class Assessment(NamedTuple):
         return share * self.gain <= MIN_GAIN * max(self.quality, MIN_GAIN)
 
 
-def _assess(cells: SaltedTable, state: DataFrame, total: float) -> Assessment:
-    """Score every node in its own community and in each one that it shares a group with."""
+def _assess(cells: SaltedTable, state: DataFrame, total: float, is_finest: bool = False) -> Assessment:
+    """Score every node in its own community and in each one that it shares a group with.
+
+    On the finest level a node has few groups, so sums taken before a shuffle would hardly shrink it. There the offers
+    go to their node as they are, in narrow rows, and are shuffled only once.
+    """
     volumes = state.groupBy("label").agg(F.sum("strength").alias("volume"))
-    placed = cells.extend(SaltedTable(state, cells.count).join(volumes, ["label"]), ["id"])
-    tallies = placed.rows.groupBy("grp", "label", "volume").agg(F.sum("mass"))
-    pull = "sum(weight * mass * (present - if(target = label, mass, 0)))"
+    labelled = cells.extend(SaltedTable(state, cells.count).join(volumes, ["label"]), ["id"])
+    tallies = cells.gather(labelled.rows, ["grp"]).groupBy("grp", "label", "volume").agg(F.sum("mass"))
+    offers = cells.join(tallies.toDF("grp", "target", "target_volume", "present"), ["grp"])
+    offers = offers.selectExpr("id", "target", "target_volume", "weight * mass * present as pull")
+    pulls = (cells.gather(offers, ["id"]) if is_finest else offers).groupBy("id", "target", "target_volume")
+    # The pull of a node's own community includes that of the node on itself.
+    own = cells.rows.groupBy("id").agg(F.expr("sum(weight * mass * mass) own"), F.expr("sum(weight * mass) loops"))
     expected = f"strength * (target_volume + if(target = label, 0, strength)) / {total}D"
     choices = (
-        placed.join(tallies.toDF("grp", "target", "target_volume", "present"), ["grp"])
-        .groupBy("id", "label", "strength", "target", "target_volume")
-        .agg(F.expr(f"{pull} - {expected} as score"), F.expr("sum(weight * mass * (mass - 1)) as inside"))
+        pulls.agg(F.sum("pull").alias("pull"))
+        .join(state.select("id", "label", "strength").join(own, "id"), "id")
+        .selectExpr("*", f"pull - if(target = label, own, 0) - {expected} as score", "own - loops as inside")
         .groupBy("id", "label", "strength")
         .agg(
             F.expr("max(struct(score, target)).target as target"),
@@ -64,7 +72,7 @@ def _moved(state: DataFrame, draw: int, share: float) -> DataFrame:
     return state.select("id", label.alias("label"), "strength")
 
 
-def _improve(cells: SaltedTable, best: Assessment, total: float, max_sweeps: int) -> Assessment:
+def _improve(cells: SaltedTable, best: Assessment, total: float, max_sweeps: int, is_finest: bool) -> Assessment:
     """Sweep while moves are on offer. Moves that are each good can be bad together; then fewer are tried."""
     share = 1.0
     for draw in count():
@@ -73,7 +81,7 @@ def _improve(cells: SaltedTable, best: Assessment, total: float, max_sweeps: int
         if draw == max_sweeps:
             report_limit("Moving nodes between communities", max_sweeps=max_sweeps)
             break
-        trial = _assess(cells, _moved(best.state, draw, share), total)
+        trial = _assess(cells, _moved(best.state, draw, share), total, is_finest)
         if trial.quality >= best.quality:
             best, trial = trial, best
         else:
@@ -99,18 +107,22 @@ def louvain(members: SaltedTable, max_sweeps: int = 100, max_levels: int = 100)
     )
     start, (total,) = materialize_measured(start, total=F.expr("coalesce(sum(strength), 1)"))
     cells = finest = SaltedTable(members.rows.withColumn("mass", F.lit(1.0)), members.count)
-    nodes = state = _improve(cells, _assess(cells, start, total), total, max_sweeps).state
+
+    def move_nodes(state: DataFrame) -> Assessment:
+        return _improve(finest, _assess(finest, state, total, is_finest=True), total, max_sweeps, is_finest=True)
+
+    nodes = state = move_nodes(start).state
     for _ in range(max_levels):
         cells, singletons = _contract(cells, state)
         apart = _assess(cells, singletons, total)
         if apart.is_settled():
             break
-        state = _improve(cells, apart, total, max_sweeps).state
+        state = _improve(cells, apart, total, max_sweeps, is_finest=False).state
         merged_into = state.selectExpr("id as label", "label as merged")
         nodes = materialize(nodes.join(merged_into, "label").selectExpr("id", "merged as label", "strength"))
     else:
         report_limit("Merging communities", max_levels=max_levels)
 
-    final = _improve(finest, _assess(finest, nodes.select("id", "label", "strength"), total), total, max_sweeps)
+    final = move_nodes(nodes.select("id", "label", "strength"))
     named = name_by_smallest_member(final.state.select("id", "label"), "community")
     return named.withColumn("modularity", F.lit(final.quality))
