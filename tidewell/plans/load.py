@@ -20,7 +20,7 @@ from tidewell.operators.series.resampling import (
 )
 from tidewell.operators.series.stationarity import adf_test
 from tidewell.operators.series.stretches import Stretches
-from tidewell.runtime import collect_bounded, materialize, scratch_path, side_by_side
+from tidewell.runtime import collect_bounded, materialize, scratch_path, session_for_rows, side_by_side
 from tidewell.sources.files import store, write_reports
 from tidewell.sources.tables import load, stored_stage
 from tidewell.streaming.inbox import backfill, in_order_of, read_inbox
@@ -122,7 +122,9 @@ def load_reading_diagnostics(spark: SparkSession, data_dir: str, out_dir: str |
     Readings with one time are averaged, and gaps are closed. A zone needs 30 readings that vary, and a list of
     correlations 41 changes that do. Both correlograms are stored with their 95% bands.
     """
-    readings = parse_readings(load(spark, data_dir, "load_readings"))
+    # Nearly every reading has a time of its own, so grouping by it holds as many keys as a task has rows.
+    sized = session_for_rows(spark, load(spark, data_dir, "load_readings").count())
+    readings = parse_readings(load(sized, data_dir, "load_readings"))
     by_time = readings.withColumn("time", parse_time(F.col("read_at"))).groupBy(*ZONE, "time")
     # Filtered by its mean, an invalid time is dropped without being parsed a second time.
     means = by_time.agg(F.when(F.isnotnull("time"), steady_mean("load_mw")).alias("mean_mw"))
@@ -138,7 +140,7 @@ def load_reading_diagnostics(spark: SparkSession, data_dir: str, out_dir: str |
     for series, measures in {"reading": ["acf"], "daily": ["acf", "pacf"]}.items():
         lists = [collect_in_order(measure, "lag").alias(f"{series}_{measure}") for measure in measures]
         result = result.join(correlograms.where(F.col("series") == series).groupBy(ZONE).agg(*lists), ZONE, "left")
-    return result
+    return materialize(result, spark)
 
 
 def load_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
