@@ -19,6 +19,8 @@ from tidewell.runtime import local_table, materialize, parallelism
 POINTS_PER_TASK = 100_000
 # A small table is still cut into this many cells, if each gets enough points to be worth a task.
 MIN_CELLS, MIN_POINTS_PER_CELL = 8, 256
+# Shares go to partitions by hash. With this many partitions for each, few meet in one and run one after the other.
+PARTITIONS_PER_SHARE = 8
 SAMPLE_PER_CELL = 32
 SAMPLE_PER_PASS = 1_000_000
 
@@ -120,7 +122,7 @@ def meet(
 
     A cell with more visitors than a task should hold is repeated for several shares of them.
     """
-    spark, keys = visitors.sparkSession, ["cell"]
+    spark, keys, counts = visitors.sparkSession, ["cell"], []
     if n_points > POINTS_PER_TASK:
         visitors, keys = materialize(visitors), ["cell", "share"]
         counts = visitors.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_TASK)).collect()
@@ -132,6 +134,6 @@ def meet(
         visitors = with_share(visitors, F.pmod(F.xxhash64(*visitors.columns), F.col("n_shares")))
         residents = with_share(residents, F.expr("explode(sequence(0, n_shares - 1))"))
     # The work in a cell far outweighs its size, so partitions must not be merged.
-    tasks = max(parallelism(spark), n_points // POINTS_PER_TASK)
+    tasks = max(parallelism(spark), PARTITIONS_PER_SHARE * sum(n_shares for _, n_shares in counts))
     left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (visitors, residents))
     return left.cogroup(right).applyInArrow(lambda asking, present: work(asking, present), schema)
