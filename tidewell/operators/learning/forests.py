@@ -52,7 +52,7 @@ def _best_splits(counts: np.ndarray, min_leaf_rows: int) -> tuple[np.ndarray, ..
     gains = (ones * all_rows - all_ones * rows) ** 2 / np.maximum(rows * (all_rows - rows), 1)
     gains = (gains * (np.minimum(rows, all_rows - rows) >= min_leaf_rows)).reshape(len(rows), -1)
     shares = (all_ones / np.maximum(all_rows, 1)).ravel()
-    return shares, gains.max(axis=1) > 0, *np.divmod(gains.argmax(axis=1), N_BINS)
+    return shares, gains.max(axis=1) > 0, *np.divmod(gains.argmax(axis=1), counts.shape[-1])
 
 
 def _unpacked(packs: pa.ChunkedArray, dtype: type) -> np.ndarray:
@@ -68,12 +68,20 @@ class _Crowns:
     n_trees: int
     max_depth: int
     min_leaf_rows: int
+    is_random: bool
     splits: dict[Node, tuple[int, int]] = field(default_factory=dict)
     leaves: dict[Node, float] = field(default_factory=dict)
 
+    @property
+    def n_bins(self) -> int:
+        """The number of bins of each feature."""
+        return self.thresholds.shape[1] + 1
+
     def candidates(self, random: np.random.Generator, n_nodes: int) -> np.ndarray:
-        """Draw a square-root-sized subset of the features for each node."""
+        """Draw a square-root-sized subset of the features for each node; a tree that is not random tries them all."""
         width = len(self.thresholds)
+        if not self.is_random:
+            return np.tile(np.arange(width), (n_nodes, 1))
         return random.random((n_nodes, width)).argsort(axis=1)[:, : math.ceil(math.sqrt(width))]
 
     def _descend(self, node: Node, bins: np.ndarray, rows: np.ndarray) -> Iterator[tuple[Node, np.ndarray]]:
@@ -96,21 +104,22 @@ class _Crowns:
         """Return the rows' weights in a tree's sample, and the rows that it learns from or scores."""
         factor = np.random.default_rng([self.run, tree]).integers(1 << 64, dtype=np.uint64) | np.uint64(1)
         lots = (columns["lot"].view(np.uint64) * factor >> np.uint64(48)).view(np.int64)
-        weights = WEIGHTS.take(lots) * (columns["fold"] != self.run)
+        weights = (WEIGHTS.take(lots) if self.is_random else np.uint8(1)) * (columns["fold"] != self.run)
         return weights, np.flatnonzero((weights > 0) | (columns["run"] == self.run))
 
     def count(self, batches: Iterator[pa.RecordBatch], wanted: dict[Node, np.ndarray]) -> Iterator[pa.RecordBatch]:
         """Sum, by bin of the ``wanted`` features of some nodes, the weight of each label and the number of rows."""
-        counts = {node: np.zeros((3, len(features), N_BINS)) for node, features in wanted.items()}
+        n_cells = 2 * self.n_bins
+        counts = {node: np.zeros((3, len(features), self.n_bins)) for node, features in wanted.items()}
         for bins, columns in self._shards(batches):
-            cells = bins + np.uint8(N_BINS * columns["label"])
+            cells = bins + np.uint8(self.n_bins * columns["label"])
             for tree in {tree for tree, _ in wanted}:
                 weights, used = self._bootstrap(tree, columns)
                 for node, rows in self._descend((tree, 1), bins, used):
                     for place, feature in enumerate(wanted.get(node, ())):
                         here = cells[feature].take(rows)
-                        counts[node][:2, place] += np.bincount(here, weights.take(rows), 2 * N_BINS).reshape(2, -1)
-                        counts[node][2, place] += np.bincount(here, minlength=2 * N_BINS).reshape(2, -1).sum(axis=0)
+                        counts[node][:2, place] += np.bincount(here, weights.take(rows), n_cells).reshape(2, -1)
+                        counts[node][2, place] += np.bincount(here, minlength=n_cells).reshape(2, -1).sum(axis=0)
         yield partial_batch(np.stack(list(counts.values()), axis=1))
 
     def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,15 +149,15 @@ class _Crowns:
         bins, random = np.vstack([sample[:, :-2], asking]), np.random.default_rng([self.run, *root])
         labels, weights = sample[:, -2].astype(np.intp), sample[:, -1].astype(float)
         rows, nodes, estimates = np.arange(len(bins)), np.zeros(len(bins), np.intp), np.empty(len(bins))
-        n_nodes, depth = 1, root[1].bit_length() - 1
+        n_nodes, n_bins, depth = 1, self.n_bins, root[1].bit_length() - 1
         while n_nodes:
             n, starts = np.searchsorted(rows, len(sample)), rows * bins.shape[1]
             candidates = self.candidates(random, n_nodes)
-            cells, amounts = (labels.take(rows[:n]) * n_nodes + nodes[:n]) * N_BINS, weights.take(rows[:n])
-            counts = np.empty((2, *candidates.shape, N_BINS))
+            cells, amounts = (labels.take(rows[:n]) * n_nodes + nodes[:n]) * n_bins, weights.take(rows[:n])
+            counts = np.empty((2, *candidates.shape, n_bins))
             for place, features in enumerate(candidates.T):
                 here = cells + bins.take(starts[:n] + features.take(nodes[:n]))
-                counts[:, :, place] = np.bincount(here, amounts, 2 * n_nodes * N_BINS).reshape(2, n_nodes, N_BINS)
+                counts[:, :, place] = np.bincount(here, amounts, 2 * n_nodes * n_bins).reshape(2, n_nodes, n_bins)
             shares, gains, best, cuts = _best_splits(counts, self.min_leaf_rows)
             is_split = gains & (depth < self.max_depth)
             estimates[rows[n:]] = shares.take(nodes[n:])
@@ -172,24 +181,26 @@ class _Crowns:
         return pa.table({"slot": slots, "vote": np.rint(estimates * VOTE_PARTS).astype(np.int64)})
 
 
-def _thresholds(examples: Examples, run: int) -> np.ndarray:
+def _thresholds(examples: Examples, run: int, n_bins: int) -> np.ndarray:
     """Return for every feature the upper ends of all bins but the last."""
     drawn = examples.rows.where(F.col("fold") != run).orderBy(F.xxhash64("id"), "features").limit(QUANTILE_ROWS)
     sample = to_matrix(drawn.select("features").toArrow()["features"])
     if not len(sample):
-        return np.zeros((examples.width, N_BINS - 1))
-    return np.quantile(sample, np.arange(1, N_BINS) / N_BINS, axis=0, method="lower").T
+        return np.zeros((examples.width, n_bins - 1))
+    return np.quantile(sample, np.arange(1, n_bins) / n_bins, axis=0, method="lower").T
 
 
-def _fit_crowns(examples: Examples, n_trees: int, max_depth: int, min_leaf_rows: int, run: int) -> _Crowns:
+def _fit_crowns(
+    examples: Examples, n_trees: int, max_depth: int, min_leaf_rows: int, n_bins: int, is_random: bool, run: int
+) -> _Crowns:
     """Split nodes until each is a leaf or has at most ``BRANCH_ROWS`` rows."""
-    crowns = _Crowns(run, _thresholds(examples, run), n_trees, max_depth, min_leaf_rows)
+    crowns = _Crowns(run, _thresholds(examples, run, n_bins), n_trees, max_depth, min_leaf_rows, is_random)
     rows = examples.rows.withColumn("lot", F.xxhash64("id")).drop("id")
     crowded = [(tree, 1) for tree in range(n_trees)]
     while crowded:
         wanted = {node: crowns.candidates(np.random.default_rng([run, *node]), 1)[0] for node in crowded}
         partials = rows.mapInArrow(partial(crowns.count, wanted=wanted), PARTIAL_SCHEMA)
-        counts = add_partials(partials, examples.tasks, (3, len(wanted), len(wanted[crowded[0]]), N_BINS))
+        counts = add_partials(partials, examples.tasks, (3, len(wanted), len(wanted[crowded[0]]), n_bins))
         crowded = []
         for node, sizes, share, gains, best, cut in zip(wanted, counts[2], *_best_splits(counts[:2], min_leaf_rows)):
             tree, number = node
@@ -202,10 +213,15 @@ def _fit_crowns(examples: Examples, n_trees: int, max_depth: int, min_leaf_rows:
     return crowns
 
 
-def branched_forest_probabilities(examples: Examples, n_trees: int, max_depth: int, min_leaf_rows: int) -> DataFrame:
-    """Score every row with the mean estimate of its run's trees, whatever the layout of the rows."""
+def branched_forest_probabilities(
+    examples: Examples, n_trees: int, max_depth: int, min_leaf_rows: int, n_bins: int = N_BINS, is_random: bool = True
+) -> DataFrame:
+    """Score every row with the mean estimate of its run's trees, whatever the layout of the rows.
+
+    A feature has up to 128 bins. A tree that is not random learns from every training row once, and from all features.
+    """
     spark, n_rows = examples.rows.sparkSession, sum(examples.counts.values())
-    fit = partial(_fit_crowns, examples, n_trees, max_depth, min_leaf_rows)
+    fit = partial(_fit_crowns, examples, n_trees, max_depth, min_leaf_rows, n_bins, is_random)
     forests = concurrently(spark, fit, examples.runs or [0])
     numbered = examples.rows.withColumns({"slot": F.monotonically_increasing_id(), "lot": F.xxhash64("id")})
     rows = materialize(numbered, session_with(spark, FREE_SHUFFLES))

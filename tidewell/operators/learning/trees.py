@@ -2,7 +2,7 @@
 
 MLlib assembles a model on the driver, and an unpruned one grows with the table. So its size is judged before the fit,
 and no more folds are fitted at once than the driver may hold; a fold's model is released once its rows are scored.
-A forest that the driver cannot hold even alone is grown in branches on the executors.
+A tree or forest that the driver cannot hold even alone is grown in branches on the executors.
 """
 
 from collections.abc import Sequence
@@ -23,6 +23,7 @@ from tidewell.runtime import concurrently, discard, local_table, materialize
 # MLlib allows no deeper tree.
 MAX_DEPTH = 30
 MIN_TRIAL_ROWS = 1_000
+TREE_BINS = 64
 
 # Declaring both classes spares MLlib a pass, and keeps a fit on a single label well formed.
 BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -33,8 +34,8 @@ NODE_SCHEMA = "node_id bigint, feature string, threshold double, n_rows bigint,
 class Pruning:
     """Where trees stop growing; by default only at pure leaves, however large the table is.
 
-    ``max_nodes``, at about 250 bytes each, is what the driver may hold. It prunes nothing: a larger forest stays on
-    the executors, and a larger single tree is refused.
+    ``max_nodes``, at about 250 bytes each, is what the driver may hold. It prunes nothing: a larger model stays on
+    the executors, and only listing the rules of such a tree is refused.
     """
 
     max_depth: int = MAX_DEPTH
@@ -52,7 +53,7 @@ def _vectors(examples: Examples) -> DataFrame:
 
 
 def _tree(pruning: Pruning) -> DecisionTreeClassifier:
-    return DecisionTreeClassifier(maxBins=64, seed=0, **pruning.parameters)
+    return DecisionTreeClassifier(maxBins=TREE_BINS, seed=0, **pruning.parameters)
 
 
 def _forest(n_trees: int, pruning: Pruning) -> RandomForestClassifier:
@@ -60,8 +61,8 @@ def _forest(n_trees: int, pruning: Pruning) -> RandomForestClassifier:
     return forest.setCacheNodeIds(True)
 
 
-def models_at_once(examples: Examples, n_trees: int, pruning: Pruning) -> int:
-    """Return how many models fit into ``max_nodes`` together: maybe no forest, but a tree that does not is an error.
+def _expected_nodes(examples: Examples, n_trees: int, pruning: Pruning) -> int:
+    """Judge the size of one run's model.
 
     Unless all fit even with one leaf per row, a trial on few enough rows is scaled up. Trees grow more slowly than
     their tables, so this errs on the safe side.
@@ -73,6 +74,12 @@ def models_at_once(examples: Examples, n_trees: int, pruning: Pruning) -> int:
         trial = _vectors(examples).sample(share, seed=0)
         each = _forest(2, pruning).fit(trial).totalNumNodes / 2 if n_trees > 1 else _tree(pruning).fit(trial).numNodes
         n_nodes = min(n_nodes, round(n_trees * each / share))
+    return n_nodes
+
+
+def models_at_once(examples: Examples, n_trees: int, pruning: Pruning) -> int:
+    """Return how many models fit into ``max_nodes`` together: maybe no forest, but a tree that does not is an error."""
+    n_nodes = _expected_nodes(examples, n_trees, pruning)
     if n_trees == 1 and n_nodes > pruning.max_nodes:
         raise ValueError(
             f"The model would have about {n_nodes} nodes, over max_nodes={pruning.max_nodes}. "
@@ -97,7 +104,10 @@ def _probabilities(examples: Examples, estimator: Estimator, at_once: int) -> Da
 
 def tree_probabilities(examples: Examples, pruning: Pruning = Pruning()) -> DataFrame:
     """Score every row with the Gini tree of its run."""
-    return _probabilities(examples, _tree(pruning), models_at_once(examples, 1, pruning))
+    if at_once := pruning.max_nodes // _expected_nodes(examples, 1, pruning):
+        return _probabilities(examples, _tree(pruning), at_once)
+    limits = pruning.max_depth, pruning.min_leaf_rows
+    return branched_forest_probabilities(examples, 1, *limits, n_bins=TREE_BINS, is_random=False)
 
 
 def forest_probabilities(examples: Examples, n_trees: int = 100, pruning: Pruning = Pruning()) -> DataFrame:
