@@ -1,6 +1,7 @@
 """Forests that are too large for the driver, on generated points."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_rows
@@ -51,3 +52,12 @@ def test_a_branched_tree_stops_where_it_is_pruned(spark, max_depth, min_leaf_row
     with prepared(held_out(rows_of(spark, x, (x > noise).ravel()))) as data:
         scored = forests.branched_forest_probabilities(data, 1, max_depth, min_leaf_rows)
     assert len({row.probability for row in scored.collect()}) == n_leaves
+
+
+def test_votes_travel_by_page_and_add_up_exactly():
+    slots = np.random.default_rng(3).permutation(np.r_[:40_000, (1 << 33) + np.arange(5)])
+    records = pa.concat_tables(forests._by_page(some, some + forests.VOTE_PARTS) for some in (slots, slots[:0], slots))
+    pages = [records.filter(records["page"].to_numpy() == page) for page in np.unique(records["page"])]
+    totals = pa.concat_tables(map(forests._tally, pages))
+    assert len(records) == 2 * 4 and totals["slot"].to_pylist() == sorted(slots)
+    assert totals["total"].to_pylist() == sorted(2 * (slots + forests.VOTE_PARTS))

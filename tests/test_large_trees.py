@@ -1,11 +1,15 @@
-"""A single decision tree that is too large for the driver, on generated points."""
+"""Decision trees that are too large for the driver, on generated points."""
+
+from functools import partial
 
 import numpy as np
+import pytest
+from pyspark.ml import Estimator
 
 from tests.support import assert_rows
 from tests.test_forests import rows_of
-from tidewell.operators.learning.examples import held_out, prepared
-from tidewell.operators.learning.trees import Pruning, tree_probabilities
+from tidewell.operators.learning.examples import cross_validated, held_out, prepared
+from tidewell.operators.learning.trees import Pruning, forest_probabilities, tree_probabilities
 
 
 def test_a_tree_beyond_the_driver_still_grows_to_pure_leaves_on_all_rows(spark):
@@ -14,3 +18,12 @@ def test_a_tree_beyond_the_driver_still_grows_to_pure_leaves_on_all_rows(spark):
     with prepared(held_out(rows_of(spark, x, labels))) as data:
         scored = tree_probabilities(data, Pruning(max_nodes=5))
     assert_rows(scored, [(number, -1, label, float(label)) for number, label in enumerate(labels.tolist())])
+
+
+@pytest.mark.parametrize("classify", [tree_probabilities, partial(forest_probabilities, n_trees=2)])
+def test_no_tree_of_a_large_table_is_assembled_on_the_driver(spark, monkeypatch, classify):
+    monkeypatch.setattr(Estimator, "fit", lambda *_: pytest.fail("A model was assembled on the driver."))
+    columns = "id", "int(id % 3 = 0) label", "array(double(id % 3)) features", "int(id % 2) fold"
+    with prepared(cross_validated(spark.range(260_000).selectExpr(*columns))) as data:
+        scored = classify(data, pruning=Pruning(max_nodes=1_000_000))
+    assert tuple(scored.selectExpr("count(*)", "count_if(probability = label)").first()) == (260_000, 260_000)

@@ -30,6 +30,8 @@ ROWS_PER_TASK = 2_000_000
 BATCHES_AT_ONCE = 16
 # Estimates are added up as whole multiples of this part of a vote, so that their order cannot matter.
 VOTE_PARTS = 1 << 40
+# A branch sends its votes for a page of this many consecutive rows as one record.
+PAGE_ROWS = 1 << 14
 
 # The Poisson weight of every 16-bit lot.
 WEIGHTS = np.searchsorted(
@@ -37,6 +39,7 @@ WEIGHTS = np.searchsorted(
 ).astype(np.uint8)
 
 PACK_SCHEMA = "tree bigint, node bigint, share bigint, sample binary, asking binary, slots binary"
+VOTE_SCHEMA = "page bigint, places binary, votes binary"
 
 # A tree and a number in it; node ``i`` has the children ``2i`` and ``2i + 1``.
 Node = tuple[int, int]
@@ -59,6 +62,26 @@ def _unpacked(packs: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(packs.to_pylist()), dtype)
 
 
+def _by_page(slots: np.ndarray, votes: np.ndarray) -> pa.Table:
+    """Pack the votes for some rows into one record of ``VOTE_SCHEMA`` per page."""
+    order = np.argsort(slots, kind="stable")
+    pages, places = np.divmod(slots[order], PAGE_ROWS)
+    names, starts = np.unique(pages, return_index=True)
+
+    def packed(values: np.ndarray) -> pa.Array:
+        return pa.array([part.tobytes() for part in np.split(values, starts)[1:]], pa.binary())
+
+    return pa.table({"page": names, "places": packed(places.astype(np.uint16)), "votes": packed(votes[order])})
+
+
+def _tally(page: pa.Table) -> pa.Table:
+    """Add up the votes of all trees for every row of a page."""
+    places, totals = _unpacked(page["places"], np.uint16), np.zeros(PAGE_ROWS, np.int64)
+    np.add.at(totals, places, _unpacked(page["votes"], np.int64))
+    asked = np.flatnonzero(np.bincount(places))
+    return pa.table({"slot": page["page"][0].as_py() * PAGE_ROWS + asked, "total": totals[asked]})
+
+
 @dataclass
 class _Crowns:
     """The tops of one run's trees: the feature and cut of their ``splits``, and the estimates of their ``leaves``."""
@@ -178,7 +201,7 @@ class _Crowns:
         else:
             sample, asking = (_unpacked(packs[name], np.uint8) for name in ("sample", "asking"))
             estimates = self._grow(node, sample.reshape(-1, width + 2), asking.reshape(-1, width))
-        return pa.table({"slot": slots, "vote": np.rint(estimates * VOTE_PARTS).astype(np.int64)})
+        return _by_page(slots, np.rint(estimates * VOTE_PARTS).astype(np.int64))
 
 
 def _thresholds(examples: Examples, run: int, n_bins: int) -> np.ndarray:
@@ -229,8 +252,9 @@ def branched_forest_probabilities(
 
     def score_run(crowns: _Crowns) -> DataFrame:
         packs = rows.drop("id").mapInArrow(crowns.pack, PACK_SCHEMA).repartition(n_tasks, *branch)
-        votes = packs.groupBy(branch).applyInArrow(lambda group: crowns.vote(group), "slot bigint, vote bigint")
-        means = votes.groupBy("slot").agg((F.sum("vote") / (n_trees * VOTE_PARTS)).alias("probability"))
+        votes = packs.groupBy(branch).applyInArrow(lambda group: crowns.vote(group), VOTE_SCHEMA)
+        totals = votes.groupBy("page").applyInArrow(_tally, "slot bigint, total bigint")
+        means = totals.select("slot", (F.col("total") / (n_trees * VOTE_PARTS)).alias("probability"))
         scored = rows.where(F.col("run") == crowns.run).join(means.hint("merge"), "slot")
         return materialize(scored.select("id", "fold", "label", "probability"), spark)
 

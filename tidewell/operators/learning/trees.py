@@ -2,7 +2,8 @@
 
 MLlib assembles a model on the driver, and an unpruned one grows with the table. So its size is judged before the fit,
 and no more folds are fitted at once than the driver may hold; a fold's model is released once its rows are scored.
-A tree or forest that the driver cannot hold even alone is grown in branches on the executors.
+A tree or forest that the driver cannot hold even alone is grown in branches on the executors. So are those of a large
+table unless they are sure to fit, because there even a trial fit burdens the driver.
 """
 
 from collections.abc import Sequence
@@ -23,6 +24,7 @@ from tidewell.runtime import concurrently, discard, local_table, materialize
 # MLlib allows no deeper tree.
 MAX_DEPTH = 30
 MIN_TRIAL_ROWS = 1_000
+LARGE_TABLE_ROWS = 250_000
 TREE_BINS = 64
 
 # Declaring both classes spares MLlib a pass, and keeps a fit on a single label well formed.
@@ -61,6 +63,16 @@ def _forest(n_trees: int, pruning: Pruning) -> RandomForestClassifier:
     return forest.setCacheNodeIds(True)
 
 
+def _most_nodes(n_rows: int, n_trees: int, pruning: Pruning) -> int:
+    return n_trees * min(2 ** (pruning.max_depth + 1), 2 * n_rows // pruning.min_leaf_rows + 1)
+
+
+def _is_beyond_trial(examples: Examples, n_trees: int, pruning: Pruning) -> bool:
+    """Say whether the table is large, and the models of all runs together could exceed ``max_nodes``."""
+    n_rows = sum(examples.counts.values())
+    return n_rows > LARGE_TABLE_ROWS and _most_nodes(n_rows, n_trees, pruning) * len(examples.runs) > pruning.max_nodes
+
+
 def _expected_nodes(examples: Examples, n_trees: int, pruning: Pruning) -> int:
     """Judge the size of one run's model.
 
@@ -68,7 +80,7 @@ def _expected_nodes(examples: Examples, n_trees: int, pruning: Pruning) -> int:
     their tables, so this errs on the safe side.
     """
     n_rows = sum(examples.counts.values())
-    n_nodes = n_trees * min(2 ** (pruning.max_depth + 1), 2 * n_rows // pruning.min_leaf_rows + 1)
+    n_nodes = _most_nodes(n_rows, n_trees, pruning)
     if n_nodes * len(examples.runs) > pruning.max_nodes:
         share = min(max(pruning.max_nodes / 4, MIN_TRIAL_ROWS) / n_rows, 1.0)
         trial = _vectors(examples).sample(share, seed=0)
@@ -104,7 +116,8 @@ def _probabilities(examples: Examples, estimator: Estimator, at_once: int) -> Da
 
 def tree_probabilities(examples: Examples, pruning: Pruning = Pruning()) -> DataFrame:
     """Score every row with the Gini tree of its run."""
-    if at_once := pruning.max_nodes // _expected_nodes(examples, 1, pruning):
+    may_fit = not _is_beyond_trial(examples, 1, pruning)
+    if may_fit and (at_once := pruning.max_nodes // _expected_nodes(examples, 1, pruning)):
         return _probabilities(examples, _tree(pruning), at_once)
     limits = pruning.max_depth, pruning.min_leaf_rows
     return branched_forest_probabilities(examples, 1, *limits, n_bins=TREE_BINS, is_random=False)
@@ -112,7 +125,8 @@ def tree_probabilities(examples: Examples, pruning: Pruning = Pruning()) -> Data
 
 def forest_probabilities(examples: Examples, n_trees: int = 100, pruning: Pruning = Pruning()) -> DataFrame:
     """Score every row with the forest of its run: bootstrapped Gini trees on square-root feature subsets."""
-    if at_once := models_at_once(examples, n_trees, pruning):
+    may_fit = not _is_beyond_trial(examples, n_trees, pruning)
+    if may_fit and (at_once := models_at_once(examples, n_trees, pruning)):
         return _probabilities(examples, _forest(n_trees, pruning), at_once)
     return branched_forest_probabilities(examples, n_trees, pruning.max_depth, pruning.min_leaf_rows)
 
