@@ -5,13 +5,14 @@ Hessians of all folds and penalties together. A grid search thus costs as many p
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from tidewell.operators.convergence import report_limit
-from tidewell.operators.learning.examples import Examples, Model
+from tidewell.operators.learning.examples import Examples, Model, transformed
 
 MAX_PASSES = 100
 # What so many sweeps leave undone is taken up by the next Newton step, and that limit is the one that reports.
@@ -66,9 +67,16 @@ class LinearModel:
 def _derivatives(loss: Loss, weights: np.ndarray, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """For each row of ``weights``, return the summed loss, its gradient and its flattened Hessian."""
     x, signs = np.column_stack([features, np.ones(len(labels))]), 2.0 * labels - 1
+
+    def hessian(curvatures: np.ndarray) -> np.ndarray:
+        # Most rows lie beyond the margin of a machine, and add nothing.
+        curved = slice(None) if curvatures.all() else np.flatnonzero(curvatures)
+        rows = x[curved]
+        return rows.T * curvatures[curved] @ rows
+
     return np.array(
         [
-            np.r_[values.sum(), (slopes * signs) @ x, (x.T * curvatures @ x).ravel()]
+            np.r_[values.sum(), (slopes * signs) @ x, hessian(curvatures).ravel()]
             for values, slopes, curvatures in zip(*loss(weights @ x.T * signs))
         ]
     )
@@ -164,6 +172,8 @@ def fit_kernel_svm(
 
     The kernel width follows the variance of all training values.
     """
+    if not examples.runs:
+        return {}
     directions = np.random.default_rng(seed).normal(size=(examples.width, FOURIER_FEATURES // 2))
     kernels = {}
     for run, means, variances in zip(examples.runs, *examples.feature_moments()):
@@ -171,5 +181,7 @@ def fit_kernel_svm(
         kernels[run] = FourierFeatures(np.sqrt(2 * gamma) * directions)
     machines = _fit(examples, [Penalty(l2=1 / c)], _squared_hinge_loss, kernels, 1e-2, max_passes)
     margins = {run: machine.margin for run, (machine,) in machines.items()}
-    calibrated = _fit(examples, [Penalty()], _logistic_loss, margins, 1e-2, max_passes)
-    return {run: model for run, (model,) in calibrated.items()}
+    columns = {run: partial(np.take, indices=[place], axis=1) for place, run in enumerate(margins)}
+    with transformed(examples, list(margins.values())) as scored:
+        calibrated = _fit(scored, [Penalty()], _logistic_loss, columns, 1e-2, max_passes)
+    return {run: replace(model, expand=margins[run]) for run, (model,) in calibrated.items()}
