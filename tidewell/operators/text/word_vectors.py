@@ -1,55 +1,87 @@
 """Word vectors learnt from a collection's own texts.
 
-The frequent words are trained by skip-gram (Mikolov et al., 2013) in MLlib, which keeps the whole model in every task
-and on the driver. So the words are counted first, and only as many are trained as fit a stated size. Each of the others
-gets the mean vector of the words around it (after Khodak et al., 2018), by an aggregation that has no size limit.
+Skip-gram (Mikolov et al., 2013) implicitly factorises the pointwise mutual information of words and their neighbours
+(Levy and Goldberg, 2014). Here all pairs are counted once, and the positive part of that matrix is factorised directly,
+by subspace iteration (Halko et al., 2011). So an epoch reads each distinct pair once, however often it occurs.
+
+The vectors being trained are held in every task and on the driver. So the words are counted first, and only as many
+are trained as fit a stated size. Each of the others gets the mean vector of the words around it (after Khodak et al.,
+2018), by an aggregation that has no size limit.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewell.functions.arrow import from_matrix
 from tidewell.operators.joins import SaltedTable
-from tidewell.operators.learning.examples import task_count
+from tidewell.operators.text.cooccurrence import PairCounts
 from tidewell.operators.text.embeddings import WordVectors, mean_embedding
-from tidewell.operators.text.lexicon import Lexicon
-from tidewell.runtime import discard, local_table, materialize, materialize_counted, materialize_measured
+from tidewell.runtime import discard, local_table, materialize, materialize_counted
 
 LEARNT_SCHEMA = "token string, n_occurrences bigint, vector array<float>, is_trained boolean"
 # A trained word has an input and an output vector of single-precision numbers.
 BYTES_PER_DIMENSION = 8
+# A direction with a smaller share of the largest variance is lost in the rounding of such numbers.
+LEAST_VARIANCE = 1e-10
 
 
 @dataclass(frozen=True)
 class SkipGram:
-    """A word needs ``min_count`` occurrences, and learns from up to ``window`` words on either side."""
+    """A word needs ``min_count`` occurrences, and learns from up to ``window`` words on either side.
+
+    Each of the ``epochs`` is a pass over the counts of all pairs.
+    """
 
     width: int = 300
     min_count: int = 5
     window: int = 5
     epochs: int = 5
-    learning_rate: float = 0.025
     max_model_bytes: int = 256 << 20
 
 
-def _train(texts: DataFrame, key: str, trained: DataFrame, tasks: int, settings: SkipGram) -> DataFrame:
-    marked = Lexicon(trained.selectExpr("token as term", "true as value")).lookup(texts, key, "tokens", "marks")
-    model = Word2Vec(
-        vectorSize=settings.width,
-        minCount=1,
-        numPartitions=tasks,
-        stepSize=settings.learning_rate,
-        maxIter=settings.epochs,
-        seed=0,
-        inputCol="tokens",
-        windowSize=settings.window,
-    ).fit(sentences := materialize(marked.selectExpr("filter(tokens, (token, place) -> marks[place]) as tokens")))
-    discard(sentences)
-    return materialize(model.getVectors().select("word", vector_to_array("vector", "float32")).toDF("token", "vector"))
+def _orthonormal(matrix: np.ndarray) -> np.ndarray:
+    """Return the nearest orthonormal columns, which leaves the strongest directions spread over all of them."""
+    precise = matrix.astype(float)
+    variances, axes = np.linalg.eigh(precise.T @ precise)
+    kept = variances > LEAST_VARIANCE * variances[-1]
+    return matrix @ (axes[:, kept] / np.sqrt(variances[kept]) @ axes[:, kept].T).astype(np.float32)
+
+
+def _factorise(pairs: PairCounts, n_words: int, settings: SkipGram) -> np.ndarray:
+    """Return a unit vector per word; one whose neighbours tell nothing about it keeps its random start."""
+    totals = pairs.times(np.ones((n_words, 1))).ravel()
+    grand_total = totals.sum()
+
+    def information(counts: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return np.log(np.maximum(counts * grand_total / (totals[rows] * totals[columns]), 1))
+
+    vectors = start = np.random.default_rng(0).standard_normal((n_words, settings.width), np.float32)
+    for _ in range(settings.epochs):
+        vectors = pairs.times(_orthonormal(vectors), information)
+    vectors = np.where(vectors.any(axis=1, keepdims=True), vectors, start)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _train(texts: DataFrame, trained: DataFrame, settings: SkipGram) -> DataFrame:
+    vocabulary = trained.select("token").toArrow()["token"].combine_chunks()
+    pairs = PairCounts.of(texts, vocabulary, settings.window)
+    model = texts.sparkSession.sparkContext.broadcast((vocabulary, _factorise(pairs, len(vocabulary), settings)))
+    discard(pairs.tiles)
+
+    def look_up(tokens: pa.Array) -> pa.Array:
+        words, matrix = model.value
+        return from_matrix(matrix).take(pc.index_in(tokens, words))
+
+    vectors = materialize(trained.select("token", F.arrow_udf(look_up, "array<float>")("token").alias("vector")))
+    model.unpersist()
+    return vectors
 
 
 def _mean(vectors: Column | str, weight: Column) -> Column:
@@ -68,12 +100,8 @@ def _from_contexts(texts: DataFrame, key: str, others: DataFrame, vectors: DataF
 
 
 def learn_word_vectors(df: DataFrame, key: str, tokens: Column, settings: SkipGram = SkipGram()) -> DataFrame:
-    """Return a row of ``LEARNT_SCHEMA`` for every word that occurs often enough; ``key`` is unique.
-
-    The tasks of one executor update a shared model without locks, so the vectors differ a little from run to run.
-    """
-    sizes = {"n_texts": F.count("*"), "mean_length": F.coalesce(F.ceil(F.avg(F.size("tokens"))), F.lit(0))}
-    texts, (n_texts, mean_length) = materialize_measured(df.select(key, tokens.alias("tokens")), **sizes)
+    """Return a row of ``LEARNT_SCHEMA`` for every word that occurs often enough; ``key`` is unique."""
+    texts = materialize(df.select(key, tokens.alias("tokens")))
     counts = texts.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count("*").alias("n_occurrences"))
     frequent, n_words = materialize_counted(counts.where(F.col("n_occurrences") >= settings.min_count))
     if not n_words:
@@ -81,7 +109,7 @@ def learn_word_vectors(df: DataFrame, key: str, tokens: Column, settings: SkipGr
 
     n_trained = max(settings.max_model_bytes // (BYTES_PER_DIMENSION * settings.width), 1)
     trained = frequent.orderBy(F.desc("n_occurrences"), "token").limit(min(n_trained, n_words))
-    vectors = _train(texts, key, trained, task_count(n_texts, mean_length), settings)
+    vectors = _train(texts, trained, settings)
     learnt = vectors.withColumn("is_trained", F.lit(True))
     if n_words > n_trained:
         others = _from_contexts(texts, key, frequent.join(vectors, "token", "left_anti"), vectors, settings.window)
