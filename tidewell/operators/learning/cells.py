@@ -7,11 +7,16 @@ again inside a task, keep the work within a large cell near-linear.
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
 POINTS_PER_BLOCK = 128
 QUERIES_PER_CHUNK = 4_096
+# So many dot products stay in a processor's cache.
+PRODUCTS_AT_ONCE = 1 << 16
+# Where ties leave more points than this in the running, it is quicker to measure the whole block.
+MAX_SHORTLIST = 32
 
 
 @dataclass(frozen=True)
@@ -76,7 +81,7 @@ def _by_cell(numbers: np.ndarray, cells: np.ndarray) -> dict[int, np.ndarray]:
 
 @dataclass(frozen=True)
 class Meeting:
-    """Some queries and one block of points, with their row numbers."""
+    """Some queries and one block of points, with their row numbers; a shortlist has a row of points per query."""
 
     query_rows: np.ndarray
     point_rows: np.ndarray
@@ -85,54 +90,98 @@ class Meeting:
 
     def squared_distances(self) -> np.ndarray:
         """Return the matrix of distances, from differences rather than dot products, so that ties are exact."""
-        squares = np.zeros((len(self.queries), len(self.points)))
-        for query_axis, point_axis in zip(self.queries.T.copy(), self.points.T.copy()):
-            squares += np.subtract.outer(query_axis, point_axis) ** 2
+        squares = np.zeros((len(self.queries), self.points.shape[-2]))
+        for query_axis, point_axis in zip(self.queries.T.copy(), np.moveaxis(self.points, -1, 0).copy()):
+            squares += (query_axis[:, None] - point_axis) ** 2
         return squares
 
-    def within(self, squared_radii: np.ndarray) -> "Meeting":
-        """Drop the queries that, by dot products and with room for their rounding, have no point in their radius."""
+    def _factors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return two matrices whose product estimates the squared distances, and each query's room for rounding."""
         queries, points = self.queries - self.points[0], self.points - self.points[0]
         own, other = (np.einsum("ij,ij->i", side, side) for side in (queries, points))
-        gaps = -2 * points @ queries.T
-        gaps += other[:, None]
-        slack = 8 * (points.shape[1] + 2) * np.spacing(own + other.max())
-        near = ~(gaps.min(axis=0) + own > squared_radii + slack)
+        left = np.vstack([queries.T, own, np.ones(len(own))], dtype=np.float32).T
+        right = np.vstack([-2 * points.T, np.ones(len(other)), other], dtype=np.float32)
+        # No partial sum comes near this, so there is no finite room wherever one could overflow.
+        ceiling = (8 * (own + other.max())).astype(np.float32)
+        return left, right, len(right) * np.spacing(ceiling).astype(float)
+
+    def within(self, squared_radii: np.ndarray) -> "Meeting":
+        """Drop the queries that, by dot products and with room for their rounding, have no point in their radius."""
+        left, right, slack = self._factors()
+        step = math.ceil(PRODUCTS_AT_ONCE / len(self.points))
+        least = np.concatenate([(left[at : at + step] @ right).min(axis=1) for at in range(0, len(left), step)])
+        near = ~(least > squared_radii + slack)
         return Meeting(self.query_rows[near], self.point_rows, self.queries[near], self.points)
 
+    def shortlist(self, k: int, tie: float, is_barred: np.ndarray) -> "Meeting":
+        """Keep for each query, in their order, some points that include its ``k`` nearest that are not barred.
+
+        Points within ``tie`` of the k-th squared distance are included too.
+        """
+        left, right, slack = self._factors()
+        if len(self.points) <= k or not np.isfinite(slack).all():
+            return self
+        gaps, every = left @ right, np.arange(len(left))
+        # Barred points come last, but before those that are taken, so that none is listed twice.
+        last = np.finfo(gaps.dtype).max
+        np.putmask(gaps, is_barred, last)
+        taken, limits = [], np.inf
+        while len(taken) < min(k + MAX_SHORTLIST, len(self.points)):
+            places = gaps.argmin(axis=1)
+            least = gaps[every, places]
+            if len(taken) >= k and np.all((least > limits) | (least == last)):
+                places = np.sort(np.column_stack(taken))
+                return Meeting(self.query_rows, self.point_rows[places], self.queries, self.points.take(places, 0))
+            taken.append(places)
+            gaps[every, places] = np.inf
+            if len(taken) == k:
+                limits = least + (tie + 2 * slack)
+        return self
+
     def squared_span(self) -> float:
         """Return an upper bound on those distances."""
         return float(np.sum(np.ptp(np.vstack([self.queries, self.points]), axis=0) ** 2))
 
 
+class _Block(NamedTuple):
+    """Some points with their row numbers and their bounding box."""
+
+    rows: np.ndarray
+    points: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
 class BlockIndex:
-    """One task's points in small blocks, which queries meet a bounded number at a time."""
+    """One task's points in blocks of ``scale`` times the usual size, which queries meet a bounded number at a time."""
 
-    def __init__(self, points: np.ndarray):
-        self.points = points
-        self.cells = Cells().split(points, {0: len(points) / POINTS_PER_BLOCK})
-        self.blocks = _by_cell(np.arange(len(points)), self.cells.home(points))
+    def __init__(self, points: np.ndarray, scale: int = 1):
+        self.cells = Cells().split(points, {0: len(points) / (scale * POINTS_PER_BLOCK)})
+        self.blocks = {}
+        for cell, rows in _by_cell(np.arange(len(points)), self.cells.home(points)).items():
+            members = points[rows]
+            self.blocks[cell] = _Block(rows, members, members.min(axis=0), members.max(axis=0))
 
     def at_home(self, queries: np.ndarray) -> Iterator[Meeting]:
         """Bring each query together with the block that holds it."""
         for chunk in self._chunks(queries):
             for visitors, block in self._visits(chunk, self.cells.home(queries[chunk])):
-                yield Meeting(visitors, block, queries[visitors], self.points[block])
+                yield Meeting(visitors, block.rows, queries[visitors], block.points)
 
     def around(self, queries: np.ndarray, squared_radii: np.ndarray) -> Iterator[Meeting]:
         """Bring each query together with the other blocks whose bounding box lies within its radius."""
         for chunk in self._chunks(queries):
             owners, cells = self.cells.nearby(queries[chunk], squared_radii[chunk])
             for visitors, block in self._visits(chunk[owners], cells):
-                asking, points = queries[visitors], self.points[block]
-                gaps = asking - asking.clip(points.min(axis=0), points.max(axis=0))
+                asking = queries.take(visitors, 0)
+                gaps = asking - asking.clip(block.low, block.high)
                 near = (gaps**2).sum(axis=1) <= squared_radii[visitors]
                 if near.any():
-                    yield Meeting(visitors[near], block, asking[near], points)
+                    yield Meeting(visitors[near], block.rows, asking.compress(near, 0), block.points)
 
     def _chunks(self, queries: np.ndarray) -> list[np.ndarray]:
         by_place = np.argsort(self.cells.home(queries), kind="stable")
         return np.array_split(by_place, len(queries) // QUERIES_PER_CHUNK + 1)
 
-    def _visits(self, numbers: np.ndarray, cells: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    def _visits(self, numbers: np.ndarray, cells: np.ndarray) -> list[tuple[np.ndarray, _Block]]:
         return [(rows, self.blocks[cell]) for cell, rows in _by_cell(numbers, cells).items() if cell in self.blocks]

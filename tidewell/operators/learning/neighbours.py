@@ -23,6 +23,9 @@ from tidewell.operators.learning.spatial import Regions, cell_extents, cells_for
 from tidewell.operators.ordering import top_per_group
 from tidewell.runtime import discard, materialize, materialize_counted
 
+# Dot products rule out nearly all points of a block, so a few large blocks cost less than many small ones.
+BLOCK_SCALE = 4
+
 VISIT_SCHEMA = "features array<double>, run int, cell bigint, bound double"
 FOUND_SCHEMA = f"{VISIT_SCHEMA}, found array<struct<distance:double, id:bigint, label:int>>"
 
@@ -45,8 +48,11 @@ class Search:
 
     def in_cell(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Find each query's nearest ``candidates`` from other folds, looking only as far as its ``bound``."""
+        # In this order, the first of several tied points is the one with the smallest id.
+        candidates = candidates.sort_by("id")
         points, ids = to_matrix(queries["features"]), candidates["id"].to_numpy()
-        runs, folds = queries["run"].to_numpy(), candidates["fold"].to_numpy()
+        names, codes = np.unique(np.r_[queries["run"].to_numpy(), candidates["fold"].to_numpy()], return_inverse=True)
+        runs, folds = np.split(codes.astype(np.min_scalar_type(len(names))), [len(queries)])
         best, distances = np.zeros((len(queries), self.k), int), np.full((len(queries), self.k), np.inf)
         # A search that skips cells may need points beyond its bound to fill its list.
         limits = queries["bound"].to_numpy() if self.reach >= 1 else np.full(len(queries), np.inf)
@@ -57,22 +63,24 @@ class Search:
                 near = meeting.within(self.radius(farthest))
                 if not len(near.queries):
                     continue
-                by_id = np.argsort(ids[near.point_rows], kind="stable")
-                asking, offered, gaps = near.query_rows, near.point_rows[by_id], near.squared_distances().take(by_id, 1)
-                is_barred = (runs[asking, None] == folds[offered]) | np.isnan(gaps)
+                asking = near.query_rows
+                near = near.shortlist(self.k, self.radius(0.0), runs[asking, None] == folds[near.point_rows])
+                gaps = near.squared_distances()
+                is_barred = (runs[asking, None] == folds[near.point_rows]) | np.isnan(gaps)
+                offered = np.broadcast_to(near.point_rows, gaps.shape)
                 gaps, every = np.where(is_barred, np.inf, gaps.round(self.decimals)), np.arange(len(asking))
                 numbers, squares = [best[asking]], [distances[asking]]
                 for _ in range(self.k):
                     places = gaps.argmin(axis=1)
-                    numbers.append(offered[places])
+                    numbers.append(offered[every, places])
                     squares.append(gaps[every, places])
                     gaps[every, places] = np.inf
                 numbers, squares = np.column_stack(numbers), np.column_stack(squares)
-                order = np.lexsort((ids[numbers], squares))[:, : self.k]
+                order = np.lexsort((numbers, squares))[:, : self.k]
                 best[asking], distances[asking] = (np.take_along_axis(x, order, 1) for x in (numbers, squares))
 
         if len(queries) and len(candidates):
-            index = BlockIndex(to_matrix(candidates["features"]))
+            index = BlockIndex(to_matrix(candidates["features"]), BLOCK_SCALE)
             improve(index.at_home(points))
             improve(index.around(points, self.radius(np.minimum(distances[:, -1], queries["bound"].to_numpy()))))
         real = np.isfinite(distances)
