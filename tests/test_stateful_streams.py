@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from tests.built_tables import START
 from tests.support import assert_matches_sql, assert_rows, read_rows, runs, write_inputs
 from tidewell.plans import assistant, assistant_sql
-from tidewell.streaming.forms import PEOPLE, ROOMS, Event, deciding_events
+from tidewell.streaming.forms import PEOPLE, ROOMS, Event, changed_conversations, deciding_events
+from tidewell.streaming.inbox import drain, read_inbox
 
 HOUR = timedelta(hours=1)
 
@@ -88,6 +89,34 @@ def test_late_entries_change_progress_and_a_timeout_clears_the_waiting_ones(spar
     assert next_slot((13, 2, 99, 99, "user", "hello")) is None and state_size() == 3
 
 
+def test_the_keyed_state_is_handed_three_plain_columns(spark, tmp_path):
+    events = read_inbox(spark, Inbox(tmp_path).deliver((1, 1, 0, 0, "user", "hello")), "dialogue_events")
+    step = changed_conversations(events, {"stay": ["people"]})._jdf.queryExecution().analyzed()
+    while step.nodeName() != "FlatMapGroupsInPandasWithState":
+        step = step.child()
+    types = [field.dataType().simpleString() for field in step.child().schema().fields()]
+    assert types == ["bigint", "string", "bigint"]
+
+
+def test_odd_texts_large_ids_and_copies_pass_the_state_unchanged_under_its_watermark(spark, tmp_path):
+    # Made-up entries, with the characters that need escaping.
+    texts = [None, "", "null", ' "a"\\n\n\x00\u2028', "Zürich 🏨"]
+    inbox, slots, large = Inbox(tmp_path / "inbox"), [f"slot {n}" for n in range(len(texts))], 2**63 - 1
+
+    def changed(*events):
+        stream = changed_conversations(read_inbox(spark, inbox.deliver(*events), "dialogue_events"), {"odd": slots})
+        stream, rows = stream.select("event_id", "conversation_id", "name", "text"), []
+        drain(stream, str(tmp_path / "checkpoint"), lambda batch, _: rows.extend(batch.collect()), "update")
+        return sorted(map(tuple, rows))
+
+    entries = [(large - n, -large, 5, 5, "slot", slots[n], text) for n, text in enumerate(texts)]
+    kept = sorted((*entry[:2], *entry[5:]) for entry in entries)
+    assert changed(*entries, *entries) == kept
+    in_time, behind = (1, -large, 4, 4.001, "user", "hello"), (2, 7, 4, 4, "user", "hello")
+    assert changed(in_time) == [(1, -large, "hello", None), *kept]
+    assert changed(behind) == []
+
+
 def outcome(events):
     """Return the last event of every role, and the people entry that the last rooms entry is judged by."""
     latest, judge = {}, None

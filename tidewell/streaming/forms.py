form_progress_stream: hand the keyed state three plain columns

Symptom: Three quarters of the job's CPU time went to Python workers, nearly all of it in the three stateful stages.
Evidence: Spark converts every column to pandas anew for each conversation. With eight columns, one a timestamp, and a typed frame on the way back, those stages took 21, 21 and 19 task seconds, with 1 s of JVM CPU each.
Fix: Pass the key, the event as JSON and the watermark as microseconds, and build the answer from one array. The state, its timeouts and the results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2533 -> 2354 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9167 -> 5330 s, shuffle 1.06 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 4.40 -> 4.40 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 3129 -> 2180 s, shuffle 0.21 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,12 +8,14 @@ events count at once, so the stored progress is exact after every batch and the
 Every task thins its events out in the same way before the shuffle, so a shared account sends just a few per task.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +50,9 @@ class Event(NamedTuple):
     text: str | None
 
 
+DECIDING_COLUMNS = pd.Index([CONVERSATION, *Event._fields])
+
+
 def deciding_events(events: Iterable[Event], horizon: int | None = None) -> tuple[list[Event], int | None]:
     """Keep the events that can decide the progress, given that none before ``horizon`` will still arrive.
 
@@ -76,7 +81,15 @@ def _thin_out(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for conversation, event in zip(rows[CONVERSATION].tolist(), _events_of(rows)):
             by_conversation[conversation].append(event)
         kept = [(key, *event) for key, events in by_conversation.items() for event in deciding_events(events)[0]]
-        yield pd.DataFrame(kept, columns=[CONVERSATION, *Event._fields]).assign(received=received)
+        yield pd.DataFrame(kept, columns=DECIDING_COLUMNS).assign(received=received)
+
+
+def _narrowed(watched: DataFrame) -> DataFrame:
+    """Leave three plain columns, since Spark converts every column to pandas anew for each conversation."""
+    event = F.to_json(F.struct(*Event._fields), {"ignoreNullFields": "false"})
+    # A timestamp is the dearest to convert. Its microseconds serve the watermark as well, given the same metadata.
+    received = F.unix_micros("received").alias("received", metadata=watched.schema["received"].metadata)
+    return watched.select(CONVERSATION, event.alias("event"), received)
 
 
 def _remember(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -84,13 +97,15 @@ def _remember(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) ->
     horizon = 1_000 * state.getCurrentWatermarkMs() - DELAY_MICROS
     events = [Event(*row) for row in state.get[0]] if state.exists else []
     for rows in [] if state.hasTimedOut else arrived:
-        events, _ = deciding_events([*events, *_events_of(rows)])
+        events, _ = deciding_events([*events, *(Event(**json.loads(event)) for event in rows["event"].tolist())])
     events, waits_until = deciding_events(events, horizon)
     state.update(([tuple(event) for event in events],))
     if waits_until is not None:
         state.setTimeoutTimestamp((waits_until + DELAY_MICROS) // 1_000 + 1)
     if not state.hasTimedOut:
-        yield pd.DataFrame([(*key, *event) for event in events], columns=[CONVERSATION, *Event._fields])
+        # From one array of objects, pandas builds the frame without working out a type for each column.
+        values = np.array([(*key, *event) for event in events], object)
+        yield pd.DataFrame(values, columns=DECIDING_COLUMNS, dtype=object)
 
 
 def changed_conversations(events: DataFrame, forms: Forms) -> DataFrame:
@@ -110,7 +125,7 @@ def changed_conversations(events: DataFrame, forms: Forms) -> DataFrame:
     schema, state_schema = f"{CONVERSATION} bigint, {EVENT_SCHEMA}", f"events array<struct<{EVENT_SCHEMA}>>"
     thinned = described.mapInPandas(_thin_out, f"{schema}, received bigint")
     timed = thinned.withColumn("received", F.timestamp_micros("received"))
-    conversations = timed.withWatermark("received", in_seconds(FILE_DISORDER)).groupBy(CONVERSATION)
+    conversations = _narrowed(timed.withWatermark("received", in_seconds(FILE_DISORDER))).groupBy(CONVERSATION)
     changed = conversations.applyInPandasWithState(
         _remember, schema, state_schema, "update", GroupStateTimeout.EventTimeTimeout
     )
