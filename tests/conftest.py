@@ -4,12 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.built_tables import build_tables
 from tests.job_columns import COLUMNS
 from tests.plain_text import Lists
 from tests.plain_travel import Replay
-from tests.support import assert_columns, open_tables
+from tests.support import assert_columns, open_tables, physical_plan
 from tidewell.session import build_session
 
 
@@ -92,3 +93,17 @@ def result(finished, job):
 @pytest.fixture
 def out_dir(finished, job):
     return finished[job].result()[1]
+
+
+@pytest.fixture
+def plans(monkeypatch):
+    """The physical plan of every table that is stored, collected or counted during a test."""
+    seen = []
+
+    def recorded(action):
+        return lambda df: seen.append(physical_plan(df)) or action(df)
+
+    monkeypatch.setattr(DataFrame, "write", property(recorded(DataFrame.write.fget)))
+    for name in ("collect", "count"):
+        monkeypatch.setattr(DataFrame, name, recorded(getattr(DataFrame, name)))
+    return seen

@@ -47,11 +47,15 @@ def number_nodes(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns the edges, whose names move to ``src_name`` and ``dst_name``, and the nodes (name, id).
     """
-    named = SaltedTable.of(edges.withColumnsRenamed({"src": "src_name", "dst": "dst_name"}))
-    names = named.rows.selectExpr("explode(array(src_name, dst_name)) as name").dropna().distinct()
-    numbered = with_position(names, ["name"], position="id")
+    stored = materialize(edges.withColumnsRenamed({"src": "src_name", "dst": "dst_name"}))
+    # One pass gives the names and their degrees, which bound the rows to be joined and show the hot keys of both ends.
+    names = stored.selectExpr("explode(array(src_name, dst_name)) as name").dropna()
+    nodes = with_position(names.groupBy("name").count(), ["name"], position="id")
+    degrees, numbered = nodes.select("name", "count"), nodes.select("name", "id")
+    named = SaltedTable(stored, (degrees.agg(F.sum("count")).first()[0] or 0) // 2)
     for end in ("src", "dst"):
-        named = named.extend(numbered.toDF(f"{end}_name", end), [f"{end}_name"])
+        name = f"{end}_name"
+        named = named.sized_by(degrees.toDF(name, "count"), [name]).extend(numbered.toDF(name, end), [name])
     return named.rows.select(*edges.columns, "src_name", "dst_name"), numbered
 
 
