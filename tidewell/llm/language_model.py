@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewell.llm.token_blocks import UNKNOWN, TokenBlocks
+from tidewell.llm.token_blocks import UNKNOWN, WHOLE_BUCKETS, TokenBlocks
 from tidewell.operators.joins import append
 from tidewell.runtime import FREE_SHUFFLES, discard, local_table, materialize, session_with
 
@@ -103,7 +103,7 @@ class _Fit:
     """A tree in the making: its word counts, and the blocks that walk down it as it grows."""
 
     def __init__(self, docs: DataFrame, learns: Column, growth: Growth):
-        self.growth, session = growth, session_with(docs.sparkSession, FREE_SHUFFLES)
+        self.growth, session = growth, session_with(docs.sparkSession, FREE_SHUFFLES | WHOLE_BUCKETS)
         self.blocks = TokenBlocks.of(docs, learns, growth.min_count, session).descend()
         self.word_counts = materialize(self.blocks.found.select("key", "total"))
         self.n_tokens, self.n_words = self.word_counts.agg(F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()

@@ -6,12 +6,14 @@ fills a third of the corpus therefore weighs no more than one record per block.
 one value per key; the keys need not travel back, since the block can derive them again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -63,10 +65,31 @@ def _unpack(column: pa.ChunkedArray, dtype: DTypeLike = np.int64) -> np.ndarray:
     return flat_bytes(column)[0].view(dtype)
 
 
-def _evenly_grouped(df: DataFrame, number: str, n_groups: int) -> GroupedData:
+def _evenly_dealt(df: DataFrame, number: str, n_groups: int) -> DataFrame:
     # Hashing so few groups would give some tasks several and others none.
     n_tasks = min(n_groups, TASKS_PER_PARTITION * parallelism(df.sparkSession))
-    return df.repartitionById(n_tasks, number).groupBy(number)
+    return df.repartitionById(n_tasks, number)
+
+
+def _evenly_grouped(df: DataFrame, number: str, n_groups: int) -> GroupedData:
+    return _evenly_dealt(df, number, n_groups).groupBy(number)
+
+
+def _in_shards(known: DataFrame, n_shards: int) -> DataFrame:
+    shard = (F.pmod("key", F.lit(SHARD_PRIME)) % n_shards).cast("int")
+    return _evenly_dealt(known.withColumn("shard", shard), "shard", n_shards)
+
+
+@contextmanager
+def kept_in_shards(known: DataFrame, n_shards: int) -> Iterator[None]:
+    """Shuffle ``known`` once for all enclosed runs of ``answer_packets``, and keep it on the executors' disks."""
+    dealt = _in_shards(known, n_shards).persist(StorageLevel.DISK_ONLY)
+    try:
+        # Spark relies on the partitioning of a persisted table only once it is filled.
+        dealt.count()
+        yield
+    finally:
+        dealt.unpersist()
 
 
 def answer_packets(
@@ -92,8 +115,7 @@ def answer_packets(
     questions, schema = _evenly_grouped(sent, "shard", n_shards), sent.drop("keys").schema
     if known is None:
         return questions.applyInArrow(lambda packets: reply(packets), schema)
-    shard = (F.pmod("key", F.lit(SHARD_PRIME)) % n_shards).cast("int")
-    with_facts = questions.cogroup(_evenly_grouped(known.withColumn("shard", shard), "shard", n_shards))
+    with_facts = questions.cogroup(_in_shards(known, n_shards).groupBy("shard"))
     return with_facts.applyInArrow(lambda packets, facts: reply(packets, facts), schema)
 
 
